@@ -1,0 +1,32 @@
+"""Computing a result once, and running independent work side by side."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
+
+from storelens.sources.folders import shared_folder
+
+
+def materialize(frame: DataFrame) -> DataFrame:
+    """Compute a frame now and keep it in the shared folder, where it outlives any executor."""
+    shared_folder(frame.sparkSession)
+    return frame.checkpoint()
+
+
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    return reduce(lambda left, right: left.unionByName(right), frames)
+
+
+def concurrently[T](spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
+    """Run independent Spark actions at the same time, so that a small one does not idle the cluster.
+
+    Waits for all of them, then returns their results in order or raises the first failure.
+    """
+    with ThreadPoolExecutor() as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [action.result() for action in running]

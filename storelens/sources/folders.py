@@ -1,0 +1,66 @@
+"""Folders on the file system that the cluster shares. Nothing here deletes anything."""
+
+from __future__ import annotations
+
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from typing import NamedTuple
+
+from pyspark.sql import SparkSession
+
+_MARKER = "_COMPLETE"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder for intermediate results: ``spark.checkpoint.dir``, which a cluster has to name."""
+    context = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if context.getCheckpointDir() is None:
+        if not configured and context.master.partition("[")[0] != "local":
+            raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
+        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="storelens-"))
+    return (configured or context.getCheckpointDir()).rstrip("/")
+
+
+def full_uri(spark: SparkSession, path: str) -> str:
+    """A path as Spark understands it, so that one without a scheme is not mistaken for a local one."""
+    files, location = _locate(spark, path)
+    return files.makeQualified(location).toUri().toASCIIString()
+
+
+class Version(NamedTuple):
+    """A completely written subfolder."""
+
+    number: int
+    kind: str
+    path: str
+
+
+@contextmanager
+def new_version(spark: SparkSession, folder: str, number: int, kind: str) -> Iterator[str]:
+    """Give a fresh path to write to, and mark it complete if the block ends without an error.
+
+    Every attempt has a path of its own, so a stopped one never harms a version that readers rely on.
+    """
+    path = f"{folder}/{number:012d}-{kind}-{uuid.uuid4().hex}"
+    yield path
+    files, marker = _locate(spark, f"{path}/{_MARKER}")
+    files.create(marker).close()
+
+
+def complete_versions(spark: SparkSession, folder: str) -> list[Version]:
+    """The versions that were written to the end, oldest first."""
+    files, root = _locate(spark, folder)
+    found = []
+    for marker in files.globStatus(root.suffix(f"/*/{_MARKER}")) or ():
+        name = marker.getPath().getParent().getName()
+        number, kind, _ = name.split("-")
+        found.append(Version(int(number), kind, f"{folder}/{name}"))
+    return sorted(found)
+
+
+def _locate(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
