@@ -23,6 +23,11 @@ def is_usable(vector: str, width: int) -> Column:
     )
 
 
+def vector_sum(vector: str, width: int) -> Column:
+    """The aggregate that adds up vectors of ``width`` values, place by place."""
+    return F.expr(f"array({', '.join(f'sum({vector}[{place}])' for place in range(width))})")
+
+
 def hashed_embedding(text: Column | str) -> Column:
     """A unit vector of token counts, each token counted at the first byte of its MD5. Null without tokens.
 
@@ -75,3 +80,10 @@ def unit_rows(matrix: np.ndarray) -> np.ndarray:
     """Every row scaled to length 1. Rows of zeros stay as they are."""
     lengths = np.linalg.norm(matrix, axis=1, keepdims=True)
     return matrix / np.where(lengths > 0, lengths, 1)
+
+
+def sum_rows_by(groups: np.ndarray, matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct groups, how many rows of the matrix each has, and the sum of those rows."""
+    order = np.argsort(groups, kind="stable")
+    distinct, starts, counts = np.unique(groups[order], return_index=True, return_counts=True)
+    return distinct, counts, np.add.reduceat(matrix[order], starts)
