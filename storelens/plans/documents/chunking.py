@@ -29,11 +29,14 @@ CHUNKS, STAGED, QUARANTINE = "document_chunks", "staged_chunks", "quarantined_ch
 PRIMARY_KEY, CHANGE_TRACKING = "storelens.primaryKey", "storelens.changeTracking"
 
 
-def word_windows(documents: DataFrame, size: int = CHUNK_WORDS, overlap: int = OVERLAP_WORDS) -> DataFrame:
+def word_windows(
+    documents: DataFrame, size: int = CHUNK_WORDS, overlap: int = OVERLAP_WORDS, keep_wordless: bool = False
+) -> DataFrame:
     """Cut ``(file_name, text)`` into overlapping windows of words, the last one reaching the last word.
 
     Readers are shown the bare window. The text to embed starts with the file name, which often says what a
-    passage is about. Further columns are carried along, and nothing is shuffled.
+    passage is about. Further columns are carried along, and nothing is shuffled. A document without words
+    gives no row, or with ``keep_wordless`` one empty chunk.
     """
     if not 0 <= overlap < size:
         raise ValueError("The overlap must be shorter than a chunk")
@@ -42,9 +45,9 @@ def word_windows(documents: DataFrame, size: int = CHUNK_WORDS, overlap: int = O
     windows = f"""transform(sequence(1, greatest(size(words) - {overlap}, 1), {step}),
                             first -> array_join(slice(words, first, {size}), ' '))"""
     return (
-        documents.select("file_name", *carried, words("text").alias("words"))
+        documents.select("file_name", *carried, words(F.expr("coalesce(text, '')")).alias("words"))
         .selectExpr("file_name", *carried, f"posexplode({windows}) AS (chunk_position, chunk)")
-        .where("chunk <> ''")
+        .where(f"chunk <> '' OR {keep_wordless}")
         .selectExpr(
             "file_name || '#' || chunk_position AS chunk_id",
             "chunk_position",

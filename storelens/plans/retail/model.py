@@ -128,7 +128,7 @@ DIMENSIONS = (
     Term("category", "products", "products.category", ("product category", "categories")),
     Term("subcategory", "products", "products.subcategory", ("product subcategory", "subcategories")),
     Term("brand", "products", "products.brand", ("brands",)),
-    Term("product", "products", "concat_ws(' #', products.product_name, products.product_id)", ("products",)),
+    Term("product", "products", "coalesce(products.product_name, '') || ' #' || products.product_id", ("products",)),
     Term("is_organic", "products", "products.is_organic", ("organic",)),
     Term("list_price", "products", "products.unit_price"),
     Term("channel", "retail_orders", "retail_orders.channel", ("channels",)),
@@ -140,7 +140,7 @@ DIMENSIONS = (
     Term("loyalty_tier", "retail_customers", "retail_customers.loyalty_tier", ("tier", "tiers")),
     Term("skin_type", "retail_customers", "retail_customers.skin_type"),
     Term("customer_state", "retail_customers", "retail_customers.state", ("state", "states")),
-    Term("store", "stores", "concat_ws(' #', stores.store_name, stores.store_id)", ("stores",)),
+    Term("store", "stores", "coalesce(stores.store_name, '') || ' #' || stores.store_id", ("stores",)),
     Term("store_type", "stores", "stores.store_type", ("store format",)),
     Term("store_state", "stores", "stores.state", ("state", "states")),
 )

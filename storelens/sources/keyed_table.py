@@ -32,6 +32,10 @@ class KeyedTable:
     key: Sequence[str]
     compact_every: int = 16
 
+    @property
+    def columns(self) -> list[str]:
+        return StructType.fromDDL(self.schema).names
+
     def last_batch(self) -> int:
         """The number of the latest complete batch, or -1."""
         return max((version.number for version in self._versions()), default=-1)
