@@ -31,20 +31,20 @@ def full_uri(spark: SparkSession, path: str) -> str:
 
 
 class Version(NamedTuple):
-    """A completely written subfolder."""
+    """A completely written subfolder. It stands for the ``span`` numbers that end with ``number``."""
 
     number: int
-    kind: str
+    span: int
     path: str
 
 
 @contextmanager
-def new_version(spark: SparkSession, folder: str, number: int, kind: str) -> Iterator[str]:
+def new_version(spark: SparkSession, folder: str, number: int, span: int = 1) -> Iterator[str]:
     """Give a fresh path to write to, and mark it complete if the block ends without an error.
 
     Every attempt has a path of its own, so a stopped one never harms a version that readers rely on.
     """
-    path = f"{folder}/{number:012d}-{kind}-{uuid.uuid4().hex}"
+    path = f"{folder}/{number:012d}-{span}-{uuid.uuid4().hex}"
     yield path
     files, marker = _locate(spark, f"{path}/{_MARKER}")
     files.create(marker).close()
@@ -56,8 +56,8 @@ def complete_versions(spark: SparkSession, folder: str) -> list[Version]:
     found = []
     for marker in files.globStatus(root.suffix(f"/*/{_MARKER}")) or ():
         name = marker.getPath().getParent().getName()
-        number, kind, _ = name.split("-")
-        found.append(Version(int(number), kind, f"{folder}/{name}"))
+        number, span, _ = name.split("-")
+        found.append(Version(int(number), int(span), f"{folder}/{name}"))
     return sorted(found)
 
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 import math
 from collections.abc import Mapping, Sequence
 from datetime import date
@@ -12,6 +11,8 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from storelens.functions.expressions import constant_array
+
 _MANTISSA_BITS = 53
 
 
@@ -66,9 +67,3 @@ def cycle(number: str, records: Sequence[NamedTuple]) -> Column:
     """The records in turn as structs, the first one for row number 1."""
     structs = constant_array([record._asdict() for record in records])
     return F.get(structs, F.pmod(F.col(number) - 1, len(records)).cast("int"))
-
-
-def constant_array(values: Sequence) -> Column:
-    """Strings, numbers or dictionaries of them as one array constant instead of one expression per value."""
-    text = F.lit(json.dumps(list(values)))
-    return F.from_json(text, F.schema_of_json(text))

@@ -9,6 +9,8 @@ from operator import or_
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from storelens.functions.expressions import constant_array
+
 PREVIEW_LENGTH = 200
 
 # English words that carry no subject of their own.
@@ -36,7 +38,7 @@ def tokens(text: Column | str) -> Column:
 
 def subject_tokens(text: Column | str) -> Column:
     """The distinct tokens that say what a text is about."""
-    return F.array_except(tokens(text), F.split(F.lit(" ".join(FUNCTION_WORDS)), " "))
+    return F.array_except(tokens(text), constant_array(FUNCTION_WORDS))
 
 
 def trimmed(text: Column | str) -> Column:

@@ -8,6 +8,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from storelens.functions.expressions import evaluated_once
+
 
 def parse_strictly(text: Column | str) -> Column:
     """JSON text as a variant, or null if it is not valid JSON."""
@@ -17,11 +19,8 @@ def parse_strictly(text: Column | str) -> Column:
 
 
 def parsed_once(text: Column | str) -> Column:
-    """``parse_strictly`` as a one-row generator, for a result that later filters look at.
-
-    Catalyst would copy a plain expression into each of those filters, parsing every text several times.
-    """
-    return F.explode(F.array(parse_strictly(text)))
+    """``parse_strictly`` for a column that later filters look at, so that each text is parsed a single time."""
+    return evaluated_once(parse_strictly(text))
 
 
 def value_at(variant: Column | str, path: str) -> Column:

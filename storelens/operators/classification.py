@@ -10,9 +10,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storelens.operators.execution import materialize
-from storelens.sources.folders import complete_versions, new_version
-from storelens.sources.tables import small_frame
+from storelens.folders import complete_versions, new_version
+from storelens.operators.frames import materialize, small_frame
 
 # Cues are hashed to this many weights per label, so the model's size does not grow with the data.
 CUE_SLOTS = 2**15
@@ -56,7 +55,7 @@ class CueClassifier(NamedTuple):
     def save(self, spark: SparkSession, folder: str) -> None:
         """Store the classifier as a new version; earlier ones stay for a rollback."""
         number = max((version.number + 1 for version in complete_versions(spark, folder)), default=0)
-        with new_version(spark, folder, number, "model") as path:
+        with new_version(spark, folder, number) as path:
             small_frame(spark, [(self.labels,)], "labels array<string>").write.parquet(f"{path}/labels")
             if self.model:
                 self.model.save(f"{path}/weights")

@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storelens.operators.execution import union_all
+from storelens.operators.frames import union_all
 
 
 class BrokenKeyError(ValueError):

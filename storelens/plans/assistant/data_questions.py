@@ -12,10 +12,10 @@ from collections.abc import Iterator, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from storelens.functions.draws import constant_array
+from storelens.functions.expressions import constant_array
 from storelens.functions.money import ranking_amount
 from storelens.functions.text import tokens
-from storelens.operators.execution import materialize, union_all
+from storelens.operators.frames import materialize, small_frame, union_all
 from storelens.operators.joins import balanced_join
 from storelens.plans.retail.metrics import star
 from storelens.plans.retail.model import (
@@ -28,7 +28,7 @@ from storelens.plans.retail.model import (
     resolve,
     routes_from,
 )
-from storelens.sources.tables import Source, read_table, small_frame
+from storelens.sources.tables import Source, read_table
 
 # An answer is a ranking of this many rows, or of as many as the question asks for up to the longest.
 USUAL_ROWS, MOST_ROWS = 10, 100

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from storelens.functions import variants
 from storelens.functions.text import trimmed
 from storelens.functions.times import HOUR, time_slot
-from storelens.operators.execution import concurrently, materialize
+from storelens.operators.frames import concurrently, materialize
 from storelens.operators.joins import balanced_join
 from storelens.operators.running import with_position
 from storelens.sources.tables import Source, read_table

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from storelens.functions.expressions import constant_array
 from storelens.functions.text import subject_tokens, tokens
-from storelens.operators.execution import concurrently, materialize
+from storelens.operators.frames import concurrently, materialize
 from storelens.plans.assistant.data_questions import OVERALL, answer_from_data, interpret
 from storelens.plans.assistant.document_questions import answer_from_documents
 from storelens.plans.assistant.evaluation import score_runs, summarize
@@ -32,7 +33,7 @@ def route(questions: DataFrame) -> DataFrame:
     """Add ``route``: 'data', 'documents', 'both', or 'direct' for greetings and questions about the assistant."""
     wording = F.array_join(tokens("query_text"), " ")
     for_data = F.isnotnull("measure") | ((F.col("dimension") != OVERALL) & wording.rlike(_BREAKDOWN))
-    substance = F.array_except(subject_tokens("query_text"), F.split(F.lit(_SMALL_TALK), " "))
+    substance = F.array_except(subject_tokens("query_text"), constant_array(_SMALL_TALK.split()))
     chosen = (
         F.when(for_data & wording.rlike(_DOCUMENT_CUES), "both")
         .when(for_data, "data")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storelens.functions.times import HOUR, time_slot, utc_date, utc_month
-from storelens.operators.execution import materialize
+from storelens.operators.frames import materialize
 from storelens.operators.joins import balanced_join
 from storelens.operators.running import with_running_max
 from storelens.plans.search.feed import IS_DELETE

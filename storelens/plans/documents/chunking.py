@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from storelens.functions import variants
 from storelens.functions.text import preview, words
-from storelens.operators.execution import concurrently, materialize, union_all
+from storelens.operators.frames import concurrently, materialize, union_all
 from storelens.operators.joins import balanced_join
 from storelens.operators.quality import check_key, require_key
 from storelens.plans.documents.parsing import document_text, good_documents, store_parsed

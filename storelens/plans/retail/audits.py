@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storelens.operators import quality
-from storelens.operators.execution import union_all
+from storelens.operators.frames import union_all
 from storelens.plans.retail.model import IN_STORE, ONLINE, RELATIONS
 from storelens.sources.schemas import RETAIL_TABLES
 from storelens.sources.tables import Source, read_table

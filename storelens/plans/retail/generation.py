@@ -12,13 +12,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storelens.operators.execution import concurrently
+from storelens.operators.frames import concurrently, small_frame
 from storelens.operators.quality import count_rows
 from storelens.plans.retail import synthetic
 from storelens.plans.retail.publishing import publish
 from storelens.settings import DEFAULT_SEED, Settings
 from storelens.sources.schemas import CUSTOMERS, INVENTORY, ORDER_ITEMS, ORDERS, PRODUCTS, STORES
-from storelens.sources.tables import Source, read_table, small_frame
+from storelens.sources.tables import Source, read_table
 from storelens.sources.workspace import Workspace
 
 log = logging.getLogger(__name__)

@@ -10,10 +10,10 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
-from storelens.operators.execution import concurrently
+from storelens.operators.frames import concurrently, small_frame
 from storelens.operators.quality import count_rows
 from storelens.sources.schemas import RETAIL_TABLES, RetailTable
-from storelens.sources.tables import Source, read_checked, small_frame
+from storelens.sources.tables import Source, read_checked
 from storelens.sources.workspace import Workspace
 
 log = logging.getLogger(__name__)

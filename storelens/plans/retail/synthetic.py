@@ -9,7 +9,8 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storelens.functions.draws import Draws, constant_array, cycle
+from storelens.functions.draws import Draws, cycle
+from storelens.functions.expressions import constant_array
 from storelens.operators.running import with_position
 from storelens.plans.retail import vocabulary
 from storelens.plans.retail.model import IN_STORE, ONLINE, STOCK_DATE, STORE_FORMATS, StoreFormat

@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 
 from storelens.functions.vectors import to_lists, to_matrix, unit_rows
 from storelens.operators.clustering import Cells, fit_cells, nearest, sample_points, thinned
-from storelens.operators.execution import concurrently, materialize
+from storelens.operators.frames import concurrently, materialize, small_frame
 from storelens.operators.matching import top_matches, vector_cosine
 from storelens.plans.search.exact import EMBEDDING_WIDTH, HITS, SHOWN, vector_search_exact, with_vector_features
 from storelens.plans.search.feed import live_chunks
 from storelens.plans.search.indexing import READY, is_ready
-from storelens.sources.tables import Source, read_table, small_frame
+from storelens.sources.tables import Source, read_table
 from storelens.sources.workspace import Workspace
 
 CELL_INDEX, INDEX_CENTRES = "cell_index", "cell_index_centres"

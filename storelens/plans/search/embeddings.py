@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from storelens.functions.text import tokens
 from storelens.functions.vectors import count_terms, to_lists, to_matrix, unit_rows, vector_sum
-from storelens.operators.execution import materialize
+from storelens.operators.frames import materialize
 from storelens.plans.search.feed import live_chunks
 from storelens.sources.tables import Source, read_table
 from storelens.sources.workspace import Workspace

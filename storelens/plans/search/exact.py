@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from storelens.functions.text import distinct_phrases, folded, preview, tokens
 from storelens.functions.vectors import is_usable
-from storelens.operators.execution import materialize
+from storelens.operators.frames import materialize
 from storelens.operators.matching import token_cosine, top_matches, vector_cosine
 from storelens.plans.search.feed import live_chunks
 from storelens.sources.tables import Source, read_table

@@ -9,13 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storelens.functions.vectors import HASHED_WIDTH, hashed_embedding
+from storelens.operators.frames import small_frame
 from storelens.operators.matching import top_matches, vector_cosine
 from storelens.operators.quality import require_key
 from storelens.plans.documents.chunking import CHUNKS, parse_and_chunk_files, readiness
 from storelens.plans.search.exact import HITS, SHOWN, search_tokens, with_token_features, with_vector_features
 from storelens.plans.search.feed import MID_YEAR, changes_between, latest_changes, live_chunks
 from storelens.sources.keyed_table import KeyedTable
-from storelens.sources.tables import Source, read_table, small_frame
+from storelens.sources.tables import Source, read_table
 from storelens.sources.workspace import Workspace
 
 log = logging.getLogger(__name__)

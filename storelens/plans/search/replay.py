@@ -15,8 +15,9 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from storelens.functions.expressions import evaluated_once
 from storelens.functions.text import folded, tokens
-from storelens.operators.execution import concurrently, materialize
+from storelens.operators.frames import concurrently, materialize
 from storelens.operators.joins import balanced_join
 from storelens.plans.search.feed import live_chunks
 from storelens.sources.tables import Source, read_table
@@ -95,9 +96,8 @@ def _unit_terms(bags: DataFrame, key: str, rarity: DataFrame) -> DataFrame:
         .withColumn("weight", F.expr("count * rarity"))
         .groupBy(key)
         .agg(F.expr("sort_array(collect_list(struct(rarity, token, weight))) AS terms"))
-        .selectExpr("*", "sqrt(aggregate(terms, 0D, (total, term) -> total + term.weight * term.weight)) AS length")
-        .selectExpr(key, "explode(array(length)) AS length", "terms")
-        .selectExpr(key, "transform(terms, term -> struct(term.token AS token, term.weight / length AS weight)) AS terms")
+        .withColumn("length", evaluated_once(F.expr("sqrt(aggregate(terms.weight, 0D, (sum, w) -> sum + w * w))")))
+        .selectExpr(key, "transform(terms, t -> struct(t.token AS token, t.weight / length AS weight)) AS terms")
     )
 
 

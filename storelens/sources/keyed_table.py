@@ -9,28 +9,26 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from storelens.operators.execution import union_all
+from storelens.folders import Version, complete_versions, new_version
+from storelens.operators.frames import small_frame, union_all
 from storelens.operators.joins import having_keys, lacking_keys
-from storelens.sources.folders import Version, complete_versions, new_version
-from storelens.sources.tables import small_frame
-
-_BATCH, _SNAPSHOT = "batch", "snapshot"
 
 
 @dataclass(frozen=True)
 class KeyedTable:
     """A table written in numbered batches, each replacing all rows of the keys it holds.
 
-    An upsert writes its own rows only, however large the table is, and shows either wholly or not at
-    all. Every ``compact_every`` batches are folded into a snapshot to keep reads short. Folders older
-    than the latest snapshot are no longer read and are left to the storage's retention rules.
+    An upsert writes its own rows only, however large the table is, and shows either wholly or not at all.
+    To keep reads short, every ``fold_every`` batches are folded into one folder, every ``fold_every`` of
+    those again, and so on; a row is thus rewritten only logarithmically often. Folded folders are no longer
+    read and are left to the storage's retention rules.
     """
 
     spark: SparkSession
     folder: str
     schema: str
     key: Sequence[str]
-    compact_every: int = 16
+    fold_every: int = 8
 
     @property
     def columns(self) -> list[str]:
@@ -38,45 +36,58 @@ class KeyedTable:
 
     def last_batch(self) -> int:
         """The number of the latest complete batch, or -1."""
-        return max((version.number for version in self._versions()), default=-1)
+        return max((layer.number for layer in self._layers()), default=-1)
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
         """The current rows, or only those whose key occurs in ``keys``."""
-        versions = self._versions()
-        if not versions:
-            return small_frame(self.spark, [], self.schema)
-        start = max((i for i, version in enumerate(versions) if version.kind == _SNAPSHOT), default=0)
-        base, *later = versions[start:]
-        rows = self._scan(base)
-        if later:
-            patches = union_all(self._scan(v).withColumn("_batch", F.lit(v.number)) for v in later)
-            age = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc("_batch")))
-            newest = patches.withColumn("_age", age).where("_age = 1").drop("_batch", "_age")
-            rows = lacking_keys(rows, patches, self.key).unionByName(newest)
+        rows = self._resolve(self._layers())
         return rows if keys is None else having_keys(rows, keys, self.key)
 
+    def read_appended(self) -> DataFrame:
+        """``read`` as a plain scan, for a table in which no key is ever written twice."""
+        return self._scan(*self._layers())
+
     def read_batch(self, batch: int) -> DataFrame:
         """The rows that one batch wrote."""
-        return self._scan(next(v for v in self._versions() if (v.number, v.kind) == (batch, _BATCH)))
+        versions = complete_versions(self.spark, self.folder)
+        return self._scan(next(version for version in versions if (version.number, version.span) == (batch, 1)))
 
     def upsert(self, rows: DataFrame, batch: int) -> None:
-        """Store ``rows`` as the given batch. Replaying the latest batch changes nothing."""
+        """Store ``rows`` as the next batch. Replaying the latest batch changes nothing."""
         last = self.last_batch()
-        if batch < last:
-            raise ValueError(f"{self.folder} is at batch {last}; batch {batch} belongs to another history")
         if batch == last:
             return
-        self._write(rows, batch, _BATCH)
-        if batch > 0 and batch % self.compact_every == 0:
-            self._write(self.read(), batch, _SNAPSHOT)
-
-    def _write(self, rows: DataFrame, batch: int, kind: str) -> None:
-        with new_version(self.spark, self.folder, batch, kind) as path:
+        if batch != last + 1:
+            raise ValueError(f"{self.folder} is at batch {last}; batch {batch} belongs to another history")
+        self._write(rows, batch, 1)
+        span = 1
+        while batch and batch % (span * self.fold_every) == 0:
+            span *= self.fold_every
+        if span > 1:
+            self._write(self._resolve([layer for layer in self._layers() if layer.number > batch - span]), batch, span)
+
+    def _write(self, rows: DataFrame, batch: int, span: int) -> None:
+        with new_version(self.spark, self.folder, batch, span) as path:
             rows.to(StructType.fromDDL(self.schema)).write.parquet(path)
 
-    def _versions(self) -> list[Version]:
-        # Two attempts at one batch hold the same rows, so only one of them is read.
-        return list({(v.number, v.kind): v for v in complete_versions(self.spark, self.folder)}.values())
-
-    def _scan(self, version: Version) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(version.path)
+    def _layers(self) -> list[Version]:
+        """The fewest folders that hold every batch once, oldest first."""
+        layers: list[Version] = []
+        for version in reversed(complete_versions(self.spark, self.folder)):
+            if not layers or version.number == layers[0].number - layers[0].span:
+                layers.insert(0, version)
+        return layers
+
+    def _resolve(self, layers: Sequence[Version]) -> DataFrame:
+        """Each key's rows from the latest layer that has it. The oldest layer, usually the largest, is not sorted."""
+        if len(layers) < 2:
+            return self._scan(*layers)
+        patches = union_all(self._scan(layer).withColumn("_batch", F.lit(layer.number)) for layer in layers[1:])
+        age = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc("_batch")))
+        newest = patches if len(layers) == 2 else patches.withColumn("_age", age).where("_age = 1")
+        return lacking_keys(self._scan(layers[0]), patches, self.key).unionByName(newest.drop("_batch", "_age"))
+
+    def _scan(self, *layers: Version) -> DataFrame:
+        if not layers:
+            return small_frame(self.spark, [], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*(layer.path for layer in layers))

@@ -2,11 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from storelens.sources.schemas import SOURCE_SCHEMAS, short_name
@@ -40,10 +36,3 @@ def read_stream(spark: SparkSession, folder: str, name: str, batch_bytes: int) -
     # The braces make the path a glob. A plain path would have to be a folder; a glob may match one file.
     reader = spark.readStream.schema(SOURCE_SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
     return reader.parquet(f"{folder}/{{{name}.parquet}}")
-
-
-def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
-    """A few Python rows as a local relation, whose size Spark knows and which needs no Python worker."""
-    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)

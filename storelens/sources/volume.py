@@ -17,8 +17,8 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from storelens.folders import full_uri
 from storelens.session import shuffle_partitions
-from storelens.sources.folders import full_uri
 
 _LISTING = "file_name string, size_bytes bigint, modified_at timestamp"
 _LISTED_PER_BATCH = 10_000

@@ -12,9 +12,9 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storelens.operators.execution import materialize
+from storelens.folders import shared_folder
+from storelens.operators.frames import materialize
 from storelens.settings import Settings
-from storelens.sources.folders import shared_folder
 
 log = logging.getLogger(__name__)
 

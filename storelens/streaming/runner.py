@@ -47,7 +47,7 @@ def first_sightings(seen: KeyedTable, rows: DataFrame, batch: int, instant: str)
     unseen = rows.distinct()
     if seen.last_batch() >= 0:
         earliest = rows.agg(F.min(F.unix_micros(instant))).first()[0]
-        recent = seen.read().where(F.col(instant) >= F.timestamp_micros(F.lit(earliest or 0)))
+        recent = seen.read_appended().where(F.col(instant) >= F.timestamp_micros(F.lit(earliest or 0)))
         unseen = unseen.join(recent, list(seen.key), "left_anti")
     seen.upsert(unseen, batch)
     return seen.read_batch(batch)

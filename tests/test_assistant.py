@@ -5,6 +5,7 @@ import json
 import numpy as np
 import pytest
 
+from storelens.operators.frames import small_frame
 from storelens.plans.assistant import (
     classifiers,
     data_questions,
@@ -18,7 +19,7 @@ from storelens.plans.assistant import (
 from storelens.plans.assistant.traces_sql import TRACES
 from storelens.plans.search.exact import NO_HITS
 from storelens.sources.schemas import RETAIL_TABLES
-from storelens.sources.tables import read_table, small_frame
+from storelens.sources.tables import read_table
 from tests.odd_rows import change, trace, vector
 from tests.support import assert_same_rows, duck, records, tuples, write_tables
 

@@ -6,10 +6,10 @@ from pathlib import Path
 import pyarrow as pa
 import pytest
 
+from storelens.folders import shared_folder
 from storelens.plans.retail import publishing
 from storelens.plans.retail.metrics import register_add_numbers
 from storelens.settings import Settings
-from storelens.sources.folders import shared_folder
 from storelens.sources.schemas import RETAIL_TABLES
 from storelens.sources.tables import read_table
 from storelens.sources.workspace import Workspace

@@ -4,10 +4,11 @@ import zlib
 
 import pytest
 
+from storelens.operators.frames import small_frame
 from storelens.operators.quality import BrokenKeyError
 from storelens.plans.documents import chunking, layout, parsing, topics, uploads
 from storelens.sources import volume
-from storelens.sources.tables import read_table, small_frame
+from storelens.sources.tables import read_table
 from tests.odd_rows import numbered_words, parse_result, pdf
 from tests.support import physical_plan, records, tuples, write_tables
 

@@ -5,11 +5,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from storelens.operators.classification import CueClassifier, area_under_roc
+from storelens.operators.frames import small_frame
 from storelens.operators.joins import balanced_join
 from storelens.operators.matching import token_cosine, top_matches, vector_cosine
 from storelens.operators.quality import BrokenKeyError, require_key
 from storelens.operators.running import with_position, with_running_max
-from storelens.sources.tables import small_frame
 from tests.support import assert_same_rows, physical_plan, tuples
 
 

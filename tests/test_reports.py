@@ -5,9 +5,9 @@ import re
 import pytest
 
 from storelens.functions.money import rounded_mean, rounded_sum
+from storelens.operators.frames import small_frame
 from storelens.plans.retail import sales, sales_sql, stock
 from storelens.plans.retail.metrics import column_synonym_profile, metric
-from storelens.sources.tables import small_frame
 from tests.support import assert_same_rows, duck, physical_plan, records, tuples
 
 

@@ -7,11 +7,12 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from storelens.operators.frames import small_frame
 from storelens.operators.quality import BrokenKeyError
 from storelens.plans.documents.chunking import store_chunks
 from storelens.plans.search import approximate, embeddings, exact, exact_sql, indexing, replay
 from storelens.plans.search.feed_sql import LIVE_CHUNKS
-from storelens.sources.tables import read_table, small_frame
+from storelens.sources.tables import read_table
 from tests.odd_rows import change, trace, vector
 from tests.support import duck, records, tuples, write_tables
 

@@ -5,8 +5,8 @@ import pyarrow as pa
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from storelens.operators.frames import small_frame
 from storelens.sources.keyed_table import KeyedTable
-from storelens.sources.tables import small_frame
 from storelens.streaming import commerce, commerce_sql, monitoring, monitoring_sql, retrieval, retrieval_sql
 from tests.odd_rows import ODD_TABLES, change, pdf
 from tests.support import assert_matches_sql, at, duck, source_rows, tuples, write_tables
@@ -68,13 +68,15 @@ def test_a_broken_newer_upload_removes_the_chunks_and_is_recorded(spark, workspa
     assert tuples(retrieval.failed_files(workspace)) == [("rules.pdf", 3, "the file is empty")]
 
 
-def test_a_keyed_table_replaces_whole_keys_compacts_and_refuses_another_history(spark, workspace):
-    table = KeyedTable(spark, workspace.path("t"), "key string, value int", ["key"], compact_every=2)
-    batches = [[("a", 1), ("a", 2), (None, 3), ("b", 4)], [("a", 5), (None, 6)], [("a", 7), ("a", 8)], [("c", 9)]]
-    for number, rows in enumerate(batches):
+def test_a_keyed_table_replaces_whole_keys_folds_its_batches_and_refuses_another_history(spark, workspace):
+    table = KeyedTable(spark, workspace.path("t"), "key string, value int", ["key"], fold_every=2)
+    batches = [[("a", 1), ("a", 2), (None, 3), ("b", 4)], [("a", 5), (None, 6)], [("a", 7), ("a", 8)], [("c", 0)], []]
+    for number, rows in enumerate([*batches, [("c", 9)]]):
         table.upsert(small_frame(spark, rows, table.schema), number)
-    table.upsert(small_frame(spark, [("replayed", 0)], table.schema), 3)
+    table.upsert(small_frame(spark, [("replayed", 0)], table.schema), 5)
     assert tuples(table.read()) == [("a", 7), ("a", 8), ("b", 4), ("c", 9), (None, 6)]
-    assert len({path.rpartition("/")[0] for path in table.read().inputFiles()}) == 2
-    with pytest.raises(ValueError, match="another history"):
-        table.upsert(table.read(), 0)
+    # Batch 0, batches 1 to 4 as one, and batch 5.
+    assert len({path.rpartition("/")[0] for path in table.read().inputFiles()}) == 3
+    for number in (0, 7):
+        with pytest.raises(ValueError, match="another history"):
+            table.upsert(table.read(), number)
