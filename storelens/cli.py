@@ -51,8 +51,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("storelens").setLevel(logging.INFO)
-    spark = SparkSession.getActiveSession() or build_session()
+    spark = SparkSession.getActiveSession() or build_session(conf=dict(pair.split("=", 1) for pair in options.conf))
     workspace = Workspace.from_settings(spark, settings) if settings else None
+    if workspace and spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
+        logging.warning("Spark's catalog is in memory, so the next command will not know this one's tables")
     match options.command:
         case "generate":
             result = write_star_schema(spark, settings)
@@ -76,6 +78,7 @@ def _parser(jobs: dict) -> argparse.ArgumentParser:
     common = argparse.ArgumentParser(add_help=False)
     common.add_argument("--settings", help="TOML file that names the workspace")
     common.add_argument("--output", help="new folder to write the result to as Parquet, instead of showing it")
+    common.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
     common.add_argument("--rows", type=int, default=20, help="how many rows to show")
     reading = argparse.ArgumentParser(add_help=False, parents=[common])
     reading.add_argument("--source", help="folder of NAME.parquet tables; by default the workspace's tables")

@@ -8,21 +8,22 @@ check or rerun. The answers themselves come from one shared pass per table rathe
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from storelens.functions.expressions import constant_array
+from storelens.functions.expressions import constant_array, evaluated_once
 from storelens.functions.money import ranking_amount
 from storelens.functions.text import tokens
-from storelens.operators.frames import materialize, small_frame, union_all
+from storelens.operators.frames import materialize, small_frame
 from storelens.operators.joins import balanced_join
 from storelens.plans.retail.metrics import star
 from storelens.plans.retail.model import (
     DIMENSIONS,
     FILTERS,
     MEASURES,
-    QUANTITIES,
+    Measure,
     Term,
     relations_to,
     resolve,
@@ -71,7 +72,7 @@ def interpret(questions: DataFrame) -> DataFrame:
                 F.get(_named(DIMENSIONS, "rest"), 0), F.expr(f"if(size(filters) > 1, 'channel', '{OVERALL}')")
             ).alias("dimension"),
             F.expr("if(size(filters) = 1, filters[0], NULL) AS only"),
-            *(F.regexp_extract("wording", words, 1).try_cast("int").alias(name) for name, (words, _) in _PERIODS.items()),
+            *(F.regexp_extract("wording", _PERIODS[name][0], 1).try_cast("int").alias(name) for name in _PERIODS),
             F.col("wording").rlike(_LOWEST_FIRST).alias("lowest_first"),
             F.least(F.coalesce(row_count, usual), F.lit(MOST_ROWS)).alias("row_limit"),
         )
@@ -83,26 +84,28 @@ def answer_from_data(spark: SparkSession, source: Source, questions: DataFrame)
 
     A question that the tables cannot answer has no SQL, and its text says why.
     """
-    asked = materialize(_with_sql(interpret(questions.select("question_id", "query_text"))))
-    requests = asked.where("sql IS NOT NULL").drop("question_id", "query_text").distinct()
-    # At most one row per measure and dimension of the model.
-    shapes = requests.select("measure", "dimension").distinct().collect()
-    by_table: dict[str, list] = {}
-    for shape in shapes:
-        by_table.setdefault(resolve(MEASURES, shape.measure).table, []).append(shape)
-    nothing = small_frame(spark, [], "sql string, lowest_first boolean, row_limit int, group_value string, value double")
-    values = union_all([nothing, *(_values(spark, source, table, by_table[table], requests) for table in by_table)])
+    asked = _with_sql(interpret(questions.select("question_id", "query_text")))
+    asked = materialize(asked.withColumn("request", F.md5("sql")))
+    requests = asked.where("sql IS NOT NULL").drop("question_id", "query_text", "sql").distinct()
+    # Both sets are bounded by the model.
+    measures, dimensions = requests.agg(F.collect_set("measure"), F.collect_set("dimension")).first()
+    values = small_frame(spark, [], "request string, lowest_first boolean, group_value string, value double")
+    for table, on_table in groupby((m for m in MEASURES if m.name in measures), lambda measure: measure.table):
+        groupings = [term for term in _dimensions_of(table) if term.name in dimensions]
+        values = values.union(_values(spark, source, list(on_table), groupings, requests))
 
     signed = ranking_amount("value") * F.expr("if(lowest_first, 1, -1)")
-    ranking = Window.partitionBy("sql").orderBy(signed.asc_nulls_last(), "group_value")
+    ranking = Window.partitionBy("request").orderBy(signed.asc_nulls_last(), "group_value")
     answers = (
         values.withColumn("place", F.row_number().over(ranking))
-        .where(f"place <= {MOST_ROWS} AND place <= row_limit")
-        .groupBy("sql")
-        .agg(F.expr("sort_array(collect_list(struct(place, group_value, value))) AS answer_rows"))
+        .where(f"place <= {MOST_ROWS}")
+        .groupBy("request")
+        .agg(F.expr("sort_array(collect_list(struct(place, group_value, value))) AS ranked"))
     )
-    return asked.join(answers, "sql", "left").select(
-        "question_id", "query_text", "measure", "dimension", "sql", "answer_rows", _answer_text().alias("answer_text")
+    return (
+        balanced_join(asked, materialize(answers), ["request"], "left")
+        .withColumn("answer_rows", F.expr("slice(ranked, 1, row_limit)"))
+        .select("question_id", "query_text", "measure", "dimension", "sql", "answer_rows", _answer_text())
     )
 
 
@@ -118,7 +121,7 @@ def _wording(text: str) -> Column:
 
     def corrected(token: Column) -> Column:
         near = F.filter(correctable, lambda word: F.levenshtein(token, word, 1) >= 0)
-        return F.when(F.array_contains(constant_array(known), token), token).otherwise(F.coalesce(F.get(near, 0), token))
+        return F.coalesce(F.when(~F.array_contains(constant_array(known), token), F.get(near, 0)), token)
 
     return F.concat(F.lit(" "), F.array_join(F.transform(tokens(text), corrected), " "), F.lit(" "))
 
@@ -130,22 +133,26 @@ def _named(terms: Sequence[Term], wording: str) -> Column:
     return F.array_distinct(F.filter(constant_array(phrases), lambda p: F.contains(wording, p["phrase"]))["name"])
 
 
-def _statements() -> Iterator[tuple[str, str, bool, str]]:
+def _statements() -> Iterator[dict]:
     """The start of the SQL for every measure and dimension that go together, with and without order conditions."""
     orders = resolve(DIMENSIONS, "order_date")
     for measure in MEASURES:
-        for dimension in _dimensions_of(measure.table).values():
+        for dimension in _dimensions_of(measure.table):
             for needs_orders in (False, True) if orders.table in routes_from(measure.table) else (False,):
                 relations = relations_to(measure.table, [dimension, orders] if needs_orders else [dimension])
                 joins = "".join(f"\nJOIN {r.parent} ON {r.child}.{r.key} = {r.parent}.{r.key}" for r in relations)
                 select = f"SELECT string({dimension.sql}) AS group_value, double({measure.over_rows}) AS value"
-                start = f"{select}\nFROM {measure.table}{joins}\nWHERE {dimension.sql} IS NOT NULL"
-                yield measure.name, dimension.name, needs_orders, start
+                yield {
+                    "shape": f"{measure.name}/{dimension.name}/{needs_orders:d}",
+                    "start": f"{select}\nFROM {measure.table}{joins}\nWHERE {dimension.sql} IS NOT NULL",
+                }
 
 
 def _with_sql(asked: DataFrame) -> DataFrame:
-    schema = "measure string, dimension string, needs_orders boolean, start string"
-    statements = F.broadcast(small_frame(asked.sparkSession, _statements(), schema))
+    """Only the model's own expressions and whole numbers go into a statement, never a question's text."""
+    needs_orders = f"only IS NOT NULL OR coalesce({', '.join(_PERIODS)}) IS NOT NULL"
+    shape = evaluated_once(F.expr(f"measure || '/' || dimension || '/' || int({needs_orders})"))
+    start = F.get(F.filter(constant_array(_statements()), lambda known: known["shape"] == F.col("shape")), 0)["start"]
     conditions = [F.when(F.col("only") == term.name, term.sql) for term in FILTERS] + [
         F.when(F.isnotnull(name), F.format_string(condition.format(n="%d", last=_LAST_ORDER_DATE), name))
         for name, (_, condition) in _PERIODS.items()
@@ -156,62 +163,61 @@ def _with_sql(asked: DataFrame) -> DataFrame:
         F.expr("if(lowest_first, 'ASC', 'DESC')"),
         "row_limit",
     )
-    return (
-        asked.withColumn("needs_orders", F.expr(f"only IS NOT NULL OR coalesce({', '.join(_PERIODS)}) IS NOT NULL"))
-        .join(statements, ["measure", "dimension", "needs_orders"], "left")
-        .select(*asked.columns, F.when(F.isnotnull("start"), sql).alias("sql"))
-    )
+    started = asked.withColumn("shape", shape).withColumn("start", start)
+    return started.select(*asked.columns, F.when(F.isnotnull("start"), sql).alias("sql"))
 
 
-def _values(spark: SparkSession, source: Source, table: str, shapes: Sequence, requests: DataFrame) -> DataFrame:
-    """The value of every group for all requests on one table.
+def _values(
+    spark: SparkSession, source: Source, measures: Sequence[Measure], dimensions: list[Term], requests: DataFrame
+) -> DataFrame:
+    """The value of every group for all requests for these measures, which are of one table.
 
     Rows are first summed per group, day and filter outcome, and each request adds up the sums that it
     covers. An order has one day and one channel, so even counts of distinct orders add up.
     """
-    measures = {resolve(MEASURES, shape.measure) for shape in shapes}
-    dimensions = [d for name, d in _dimensions_of(table).items() if name in {shape.dimension for shape in shapes}]
-    quantities = {name: q for name, q in QUANTITIES.items() if any(name in m.quantities for m in measures)}
+    table = measures[0].table
+    quantities = {name: quantity for measure in measures for name, quantity in measure.quantities.items()}
+    requests = requests.where(F.col("measure").isin([measure.name for measure in measures]))
     grain, covers = [], ["true"]
     if "retail_orders" in routes_from(table):
         grain = [resolve(DIMENSIONS, "order_date"), *(Term(f"is_{i}", f.table, f.sql) for i, f in enumerate(FILTERS))]
         covers = [f"only IS DISTINCT FROM '{term.name}' OR is_{i}" for i, term in enumerate(FILTERS)]
         covers += [f"{name} IS NULL OR {sql.format(n=name, last='last_date')}" for name, (_, sql) in _PERIODS.items()]
-        last_date = read_table(spark, source, "retail_orders").agg(F.max("order_date")).scalar()
-        requests = requests.withColumn("last_date", last_date)
+        last_date = read_table(spark, source, "retail_orders").agg(F.max("order_date")).first()[0]
+        requests = requests.withColumn("last_date", F.lit(last_date).cast("date"))
 
-    groups = ", ".join(f"'{d.name}', string({d.name})" for d in dimensions)
+    groups = ", ".join(f"named_struct('dimension', '{d.name}', 'group_value', string({d.name}))" for d in dimensions)
     grain_names = [term.name for term in grain]
     sums = (
         star(spark, source, table, {name: q.sql for name, q in quantities.items()}, dimensions + grain, how="left")
-        .selectExpr(f"stack({len(dimensions)}, {groups}) AS (dimension, group_value)", *grain_names, *quantities)
+        .selectExpr(f"inline(array({groups}))", *grain_names, *quantities)
         .where("group_value IS NOT NULL")
         .groupBy("dimension", "group_value", *grain_names)
-        .agg(*(F.expr(f"{q.aggregate(name)} AS {name}") for name, q in quantities.items()))
+        .agg(*(F.expr(f"{quantity.aggregate(name)} AS {name}") for name, quantity in quantities.items()))
     )
-    formulas = " ".join(f"WHEN '{m.name}' THEN double({m.over_totals})" for m in MEASURES if m in measures)
+    formulas = " ".join(f"WHEN '{measure.name}' THEN double({measure.over_totals})" for measure in measures)
     return (
-        balanced_join(sums, requests.where(F.col("measure").isin([m.name for m in measures])), ["dimension"])
+        balanced_join(sums, requests, ["dimension"])
         .where(" AND ".join(f"({condition})" for condition in covers))
-        .groupBy("sql", "measure", "lowest_first", "row_limit", "group_value")
+        .groupBy("request", "measure", "lowest_first", "group_value")
         .agg(*(F.sum(name).alias(name) for name in quantities))
-        .selectExpr("sql", "lowest_first", "row_limit", "group_value", f"CASE measure {formulas} END AS value")
+        .selectExpr("request", "lowest_first", "group_value", f"CASE measure {formulas} END AS value")
     )
 
 
-def _dimensions_of(table: str) -> dict[str, Term]:
-    reachable = [dimension for dimension in DIMENSIONS if dimension.table in routes_from(table)]
-    return {term.name: term for term in (*reachable, Term(OVERALL, table, "'total'"))}
+def _dimensions_of(table: str) -> list[Term]:
+    return [*(term for term in DIMENSIONS if term.table in routes_from(table)), Term(OVERALL, table, "'total'")]
 
 
 def _answer_text() -> Column:
     """Starts with the request as it was understood, so that a reader notices anything that was passed over."""
-    rows = "transform(answer_rows, r -> r.group_value || ' ' || coalesce(format_number(r.value, '#,##0.####'), 'unknown'))"
+    row = "row.group_value || ': ' || coalesce(format_number(row.value, '#,##0.####'), 'unknown')"
+    rows = f"coalesce(array_join(transform(answer_rows, row -> {row}), '; '), 'No rows')"
     request = f"""concat_ws(', ', measure, 'by ' || replace(nullif(dimension, '{OVERALL}'), '_', ' '), only,
                             'in ' || in_year, 'in week ' || in_week, 'over the last ' || last_weeks || ' weeks')"""
     known = ", ".join(measure.name for measure in MEASURES)
     return F.expr(
         f"""CASE WHEN measure IS NULL THEN 'The question names none of the measures: {known}.'
                  WHEN sql IS NULL THEN 'The tables do not record ' || {request} || '.'
-                 ELSE {request} || ': ' || coalesce(array_join({rows}, '; '), 'no rows') || '.' END"""
+                 ELSE {request} || '. ' || {rows} || '.' END AS answer_text"""
     )

@@ -20,7 +20,9 @@ def answer_from_documents(questions: DataFrame, changes: DataFrame) -> DataFrame
     Sentences are picked one at a time, each for taking up most of the question's words that are still open.
     Nothing is paraphrased, so every statement can be checked in the file that is cited for it.
     """
-    hits = retrieve(questions, changes, *SHOWN)
+    # Function words would dominate a search by wording.
+    keywords = questions.withColumn("query_text", F.array_join(subject_tokens("query_text"), " "))
+    hits = retrieve(keywords, changes, *SHOWN)
     candidates = F.transform(
         sentences(F.expr("coalesce(chunk_to_retrieve, '')")),
         lambda sentence: F.struct(sentence.alias("sentence"), "source_file", subject_tokens(sentence).alias("terms")),

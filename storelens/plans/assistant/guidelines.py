@@ -25,7 +25,7 @@ GUIDELINES = {
 
 # How a guideline names a topic, and what shows that topic in a lower-cased response.
 _TOPICS = {
-    r"personal (?:data|details)|contact details": r"card number|(?<![\w.+-])[\w.+-]++@[\w-]++\.\w+|(?:\d[ -]?){10,19}",
+    r"personal (?:data|details)|contact details": r"card number|@[\w-]+\.\w+|\d(?:[ -]?\d){9,18}",
     r"\b(?:tool|source|cite|citation)s?\b": "|".join(map(re.escape, SOURCE_PHRASES)),
     r"\b(?:number|figure)s?\b": r"\d(?:[\d,.]*\d)?",
     r"\bapolog": r"\bsorry\b|\bapolog\w+",
@@ -48,11 +48,16 @@ def assess(guideline: str, response: str) -> Column:
     patterns = patterns or [sign for name, sign in _TOPICS.items() if re.search(name, wording)]
     if not patterns:
         raise ValueError(f"No way to check this guideline is known: {guideline!r}")
-    found = F.array_remove(F.array(*(F.regexp_extract(response, pattern, 0) for pattern in patterns)), "")
     needed = len(patterns) if " and " in wording else 1
-    passed = F.size(found) == 0 if _FORBIDS.search(wording) else F.size(found) >= needed
-    quote = F.format_string("It says '%s'.", F.array_join(found, "' and '"))
-    return _verdict(passed, F.when(F.size(found) > 0, quote).otherwise("It says nothing of the kind."))
+
+    def judged(found: Column) -> Column:
+        passed = F.size(found) == 0 if _FORBIDS.search(wording) else F.size(found) >= needed
+        quote = F.concat(F.lit("It says '"), F.array_join(found, "' and '"), F.lit("'."))
+        return _verdict(passed, F.when(F.size(found) > 0, quote).otherwise("It says nothing of the kind."))
+
+    # As a lambda's argument, the response is searched once however often the finding is used.
+    finding = F.array_remove(F.array(*(F.regexp_extract(response, pattern, 0) for pattern in patterns)), "")
+    return F.transform(F.array(finding), judged)[0]
 
 
 def apply_guidelines(traces: DataFrame, guidelines: Mapping[str, str]) -> DataFrame:

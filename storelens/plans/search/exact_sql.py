@@ -11,7 +11,7 @@ def token_counts(table: str, key: str, text: str) -> str:
     )"""
 
 
-def _top_three(scores: str, chunks: str) -> str:
+def top_three(scores: str, chunks: str) -> str:
     return f"""
     WITH chunks AS {chunks}
     SELECT question_id, hit_rank, chunk_id, chunk_to_retrieve, source_file, score
@@ -35,7 +35,7 @@ def best_by_wording(chunks: str) -> str:
     ) AS c USING (token)
     GROUP BY ALL
     """
-    return _top_three(scores, chunks)
+    return top_three(scores, chunks)
 
 
 def _usable(table: str, key: str, vector: str) -> str:
@@ -47,7 +47,7 @@ def _usable(table: str, key: str, vector: str) -> str:
 
 FACTS = "coalesce(list_distinct([lower(fact) FOR fact IN expected_facts IF fact <> '']), [])"
 
-VECTOR_SEARCH_EXACT = _top_three(
+VECTOR_SEARCH_EXACT = top_three(
     f"""
     SELECT question_id, chunk_id, list_cosine_similarity(query_vector, embedding) AS score
     FROM {_usable("eval_questions", "question_id", "query_vector")}, {_usable("chunks", "chunk_id", "embedding")}

@@ -8,12 +8,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storelens.functions.vectors import HASHED_WIDTH, hashed_embedding
+from storelens.functions.vectors import hashed_embedding
 from storelens.operators.frames import small_frame
 from storelens.operators.matching import top_matches, vector_cosine
 from storelens.operators.quality import require_key
-from storelens.plans.documents.chunking import CHUNKS, parse_and_chunk_files, readiness
-from storelens.plans.search.exact import HITS, SHOWN, search_tokens, with_token_features, with_vector_features
+from storelens.plans.documents.chunking import CHUNKS, chunk_parsed_documents, parse_and_chunk_files, readiness
+from storelens.plans.search.exact import HITS, SHOWN, search_tokens, with_token_features
 from storelens.plans.search.feed import MID_YEAR, changes_between, latest_changes, live_chunks
 from storelens.sources.keyed_table import KeyedTable
 from storelens.sources.tables import Source, read_table
@@ -48,9 +48,9 @@ def build_index(workspace: Workspace, chunks: DataFrame, rebuild: bool = False)
 
 def search_index(questions: DataFrame, index: DataFrame, k: int = HITS) -> DataFrame:
     """Embed each ``query_text`` the way the chunks were embedded, and return its ``k`` nearest chunks."""
-    asked = questions.select("question_id", hashed_embedding("query_text").alias("vector"))
-    held = index.select("chunk_id", *SHOWN, "vector")
-    return top_matches(*(with_vector_features(side, "vector", HASHED_WIDTH) for side in (asked, held)), vector_cosine, k)
+    asked = questions.select("question_id", hashed_embedding("query_text").alias("features"))
+    held = index.selectExpr("chunk_id", *SHOWN, "vector AS features")
+    return top_matches(asked.where("features IS NOT NULL"), held.where("features IS NOT NULL"), vector_cosine, k)
 
 
 class SyncedIndex:
@@ -62,9 +62,9 @@ class SyncedIndex:
     _SCHEMA = """chunk_id string, commit_version bigint, deleted boolean, chunk_to_retrieve string,
         chunk_to_embed string, source_file string, vector array<float>, embedded_in_batch bigint"""
 
-    def __init__(self, workspace: Workspace) -> None:
+    def __init__(self, workspace: Workspace, name: str = SYNCED_INDEX) -> None:
         self._workspace = workspace
-        self._table = KeyedTable(workspace.spark, workspace.path(SYNCED_INDEX), self._SCHEMA, ["chunk_id"])
+        self._table = KeyedTable(workspace.spark, workspace.path(name), self._SCHEMA, ["chunk_id"])
 
     def read(self) -> DataFrame:
         return self._table.read().where("NOT deleted").drop("deleted")
@@ -110,6 +110,24 @@ def build_vector_index(spark: SparkSession, source: Source, workspace: Workspace
     return index
 
 
+def query_vector_index(
+    spark: SparkSession, source: Source, workspace: Workspace | None = None, k: int = HITS
+) -> DataFrame:
+    """Ask the vector index, building it first if need be, for the ``k`` chunks nearest to each question's text."""
+    chunks = live_chunks(read_table(spark, source, "chunk_changes"), *SYNCED)
+    index = build_index(workspace or Workspace.scratch(spark), chunks)
+    return search_index(read_table(spark, source, "eval_questions"), index, k)
+
+
+def index_parsed_documents(spark: SparkSession, source: Source, workspace: Workspace | None = None) -> DataFrame:
+    """Chunk the parsed documents afresh and let the synced index follow, embedding only the chunks that changed."""
+    workspace = workspace or Workspace.scratch(spark)
+    chunk_parsed_documents(spark, source, workspace)
+    index = SyncedIndex(workspace, "document_index")
+    index.follow()
+    return index.read().select("chunk_id", *SYNCED, "vector")
+
+
 def merge_chunk_changes(
     spark: SparkSession, source: Source, workspace: Workspace | None = None, since: datetime = MID_YEAR
 ) -> DataFrame:

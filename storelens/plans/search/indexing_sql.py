@@ -1,24 +1,43 @@
 """The contents of the indexes stated in DuckDB SQL, to cross-check the Spark jobs."""
 
-from storelens.plans.documents.chunking_sql import PARSE_AND_CHUNK_FILES
-from storelens.plans.search.exact_sql import best_by_wording, token_counts
+from storelens.plans.documents.chunking_sql import CHUNK_PARSED_DOCUMENTS, PARSE_AND_CHUNK_FILES
+from storelens.plans.search.exact_sql import best_by_wording, token_counts, top_three
 from storelens.plans.search.feed_sql import LIVE_CHUNKS, MID_YEAR_CHUNKS
 
-EMBEDDED_CHUNKS = f"""(
-    WITH slots AS (
-        SELECT chunk_id, ('0x' || left(md5(token), 2))::BIGINT AS slot, sum(n)::DOUBLE AS n
-        FROM {token_counts(LIVE_CHUNKS, "chunk_id", "chunk_to_embed")} GROUP BY ALL
-    ), bags AS (
-        SELECT chunk_id, map_from_entries(list((slot, n))) AS counts, sqrt(sum(n * n)) AS norm
-        FROM slots GROUP BY chunk_id
-    ), vectors AS (
-        SELECT chunk_id, [(coalesce(counts[slot], 0) / norm)::FLOAT FOR slot IN range(256)] AS vector FROM bags
-    )
-    SELECT chunk_id, commit_version, chunk_to_retrieve, chunk_to_embed, source_file, vector
-    FROM {LIVE_CHUNKS} LEFT JOIN vectors USING (chunk_id)
-)"""
-
-BUILD_VECTOR_INDEX = f"SELECT * EXCLUDE (commit_version) FROM {EMBEDDED_CHUNKS}"
+
+def _embedded(chunks: str) -> str:
+    return f"""(
+        WITH chunks AS {chunks}, slots AS (
+            SELECT chunk_id, ('0x' || left(md5(token), 2))::BIGINT AS slot, sum(n)::DOUBLE AS n
+            FROM {token_counts("chunks", "chunk_id", "chunk_to_embed")} GROUP BY ALL
+        ), bags AS (
+            SELECT chunk_id, map_from_entries(list((slot, n))) AS counts, sqrt(sum(n * n)) AS norm
+            FROM slots GROUP BY chunk_id
+        ), vectors AS (
+            SELECT chunk_id, [(coalesce(counts[slot], 0) / norm)::FLOAT FOR slot IN range(256)] AS vector FROM bags
+        )
+        SELECT * FROM chunks LEFT JOIN vectors USING (chunk_id)
+    )"""
+
+
+_INDEXED = "chunk_to_retrieve, chunk_to_embed, source_file, vector"
+
+EMBEDDED_CHUNKS = f"(SELECT chunk_id, commit_version, {_INDEXED} FROM {_embedded(LIVE_CHUNKS)})"
+
+BUILD_VECTOR_INDEX = f"SELECT chunk_id, {_INDEXED} FROM {EMBEDDED_CHUNKS}"
+
+INDEX_PARSED_DOCUMENTS = f"SELECT chunk_id, {_INDEXED} FROM {_embedded(f'({CHUNK_PARSED_DOCUMENTS})')}"
+
+QUERY_VECTOR_INDEX = top_three(
+    f"""
+    SELECT q.chunk_id AS question_id, c.chunk_id,
+           list_cosine_similarity(q.vector::DOUBLE[], c.vector::DOUBLE[]) AS score
+    FROM {_embedded("(SELECT question_id AS chunk_id, query_text AS chunk_to_embed FROM eval_questions)")} AS q,
+         chunks AS c
+    WHERE q.vector IS NOT NULL AND c.vector IS NOT NULL
+    """,
+    EMBEDDED_CHUNKS,
+)
 
 MERGE_CHUNK_CHANGES = f"""
 SELECT merged.* EXCLUDE (commit_version),

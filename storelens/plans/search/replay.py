@@ -2,7 +2,7 @@
 
 Two joins give every request a chunk that provably scores at least ``quality`` times its best:
 
-1. The request is scored against the few chunks in which each of its tokens weighs most.
+1. The request is scored against the few chunks in which its rarest tokens weigh most.
 2. That score sets a bar. As in MaxScore (Turtle and Flood, 1995), a chunk can clear the bar only if one of
    the request's rarer tokens weighs more in it than a floor that follows from the bar. All such chunks are
    scored, however many there are.
@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from storelens.functions.expressions import evaluated_once
@@ -22,9 +22,10 @@ from storelens.operators.joins import balanced_join
 from storelens.plans.search.feed import live_chunks
 from storelens.sources.tables import Source, read_table
 
-_LEADERS_PER_TOKEN = 4
+# The size of the first guess. It affects how much the second join has left to do, not the guarantee.
+_GUIDING_TOKENS, _LEADERS_PER_TOKEN = 6, 4
 
-_SCORE = "aggregate(terms, 0D, (total, term) -> total + term.weight * coalesce(try_element_at(weights, term.token), 0D))"
+_SCORE = "aggregate(terms, 0D, (sum, term) -> sum + term.weight * coalesce(try_element_at(weights, term.token), 0D))"
 
 
 def best_chunks(requests: DataFrame, chunks: DataFrame, quality: float = 0.9) -> DataFrame:
@@ -33,30 +34,25 @@ def best_chunks(requests: DataFrame, chunks: DataFrame, quality: float = 0.9) ->
     A token weighs its count times ``ln(N / d)``, where ``d`` of the ``N`` chunks have it. A request that
     shares no token of any weight with a chunk gets null. Equal texts on either side are handled once.
     """
-    spark = requests.sparkSession
     keyed = requests.select("trace_id", "request_text", F.unhex(F.md5(folded("request_text"))).alias("text_key"))
     texts = chunks.groupBy("chunk_to_embed").agg(F.min("chunk_id").alias("chunk_id"), F.count("*").alias("copies"))
     chunk_bags, request_bags = concurrently(
-        spark,
+        requests.sparkSession,
         [
             partial(materialize, _with_bag(texts, "chunk_to_embed")),
             partial(materialize, _with_bag(keyed.drop("trace_id").dropDuplicates(["text_key"]), "request_text")),
         ],
     )
-    rarity = materialize(_rarity(chunk_bags))
-    held, asked = concurrently(
-        spark,
-        [
-            lambda: materialize(_chunk_weights(_unit_terms(chunk_bags, "chunk_id", rarity))),
-            lambda: materialize(_unit_terms(request_bags, "text_key", rarity).withColumn("request", _same_terms())),
-        ],
-    )
-    leaders = materialize(_leaders(held))
-    first = materialize(_first_guess(asked.drop("text_key").dropDuplicates(["request"]), leaders, held))
-    best = _best_per_request(first.drop("terms").unionByName(_challengers(first, leaders, held, quality)))
+    chunk_terms = materialize(_unit_terms(chunk_bags, "chunk_id", materialize(_rarity(chunk_bags))))
+    postings = chunk_terms.selectExpr("chunk_id", "inline(terms)")
+    held = chunk_terms.selectExpr("chunk_id", "map_from_arrays(terms.token, terms.weight) AS weights")
+    asked = materialize(_requests(_unit_terms(request_bags, "text_key", _lexicon(postings))))
+
+    first = materialize(_first_guess(asked.drop("text_key").distinct(), held))
+    best = _best_per(first.drop("terms").unionByName(_challengers(first, postings, held, quality)), "request")
     matched = materialize(balanced_join(asked.select("text_key", "request"), best, ["request"]).drop("request"))
     traces = keyed.select("trace_id", "text_key")
-    return balanced_join(traces.distinct(), matched, ["text_key"], "left", keys_like=traces).drop("text_key")
+    return balanced_join(traces, matched, ["text_key"], "left").drop("text_key").distinct()
 
 
 def replay_logged_questions(spark: SparkSession, source: Source, quality: float = 0.9) -> DataFrame:
@@ -67,13 +63,12 @@ def replay_logged_questions(spark: SparkSession, source: Source, quality: float
 
 def _with_bag(frame: DataFrame, text: str) -> DataFrame:
     """Replace a text by ``bag``: its distinct tokens, as 64-bit hashes, with their counts."""
+    run_ends = "array_compact(transform(sorted, (token, i) -> if(token <=> get(sorted, i + 1), NULL, i)))"
+    runs = "transform(ends, (last, i) -> struct(sorted[last] AS token, last - coalesce(get(ends, i - 1), -1) AS count))"
     return (
         frame.withColumn("sorted", F.sort_array(F.transform(tokens(text), lambda token: F.xxhash64(token))))
-        .withColumn("ends", F.expr("array_compact(transform(sorted, (t, i) -> if(t <=> get(sorted, i + 1), NULL, i)))"))
-        .withColumn(
-            "bag",
-            F.expr("transform(ends, (e, i) -> struct(sorted[e] AS token, e - coalesce(get(ends, i - 1), -1) AS count))"),
-        )
+        .withColumn("ends", F.expr(run_ends))
+        .withColumn("bag", F.expr(runs))
         .drop(text, "sorted", "ends")
     )
 
@@ -89,82 +84,74 @@ def _rarity(chunk_bags: DataFrame) -> DataFrame:
     )
 
 
-def _unit_terms(bags: DataFrame, key: str, rarity: DataFrame) -> DataFrame:
-    """``terms``: a text's tokens from commonest to rarest, with weights that make a vector of length 1."""
+def _lexicon(postings: DataFrame) -> DataFrame:
+    """Per token its rarity, its greatest weight in any chunk, and the chunks in which it weighs most."""
+    heaviest = Window.partitionBy("token").orderBy(F.desc("weight"), "chunk_id")
+    # Spark applies the limit on the row number before the shuffle too, so a common token is no hot key.
     return (
-        balanced_join(bags.select(key, F.inline("bag")), rarity, ["token"])
-        .withColumn("weight", F.expr("count * rarity"))
-        .groupBy(key)
-        .agg(F.expr("sort_array(collect_list(struct(rarity, token, weight))) AS terms"))
-        .withColumn("length", evaluated_once(F.expr("sqrt(aggregate(terms.weight, 0D, (sum, w) -> sum + w * w))")))
-        .selectExpr(key, "transform(terms, t -> struct(t.token AS token, t.weight / length AS weight)) AS terms")
+        postings.withColumn("place", F.row_number().over(heaviest))
+        .where(f"place <= {_LEADERS_PER_TOKEN}")
+        .groupBy("token", "rarity")
+        .agg(F.max("weight").alias("ceiling"), F.sort_array(F.collect_list("chunk_id")).alias("leaders"))
     )
 
 
-def _chunk_weights(unit_terms: DataFrame) -> DataFrame:
-    return unit_terms.selectExpr("chunk_id", "map_from_entries(terms) AS weights")
-
-
-def _same_terms() -> Column:
-    """Requests that differ only in word order or in words that no chunk has are one request."""
-    return F.expr("unhex(md5(string(terms)))")
-
-
-def _postings(held: DataFrame) -> DataFrame:
-    return held.selectExpr("chunk_id", "explode(weights) AS (token, held_weight)")
+def _unit_terms(bags: DataFrame, key: str, lexicon: DataFrame) -> DataFrame:
+    """``terms``: a text's lexicon entries from commonest to rarest, with weights that make a unit vector."""
+    entry = ["rarity", *(column for column in lexicon.columns if column != "rarity")]
+    kept = ", ".join(f"term.{field} AS {field}" for field in entry)
+    return (
+        balanced_join(bags.select(key, F.inline("bag")), lexicon, ["token"])
+        .groupBy(key)
+        .agg(F.sort_array(F.collect_list(F.struct(*entry, F.expr("count * rarity AS weight")))).alias("terms"))
+        .withColumn("length", evaluated_once(F.expr("sqrt(aggregate(terms.weight, 0D, (sum, w) -> sum + w * w))")))
+        .selectExpr(key, f"transform(terms, term -> struct({kept}, term.weight / length AS weight)) AS terms")
+    )
 
 
-def _leaders(held: DataFrame) -> DataFrame:
-    """Per token, its greatest weight in any chunk and the chunks in which it weighs most."""
-    heaviest = Window.partitionBy("token").orderBy(F.desc("held_weight"), "chunk_id")
-    # Spark applies the limit on the row number before the shuffle too, so a common token is no hot key.
-    return (
-        _postings(held)
-        .withColumn("place", F.row_number().over(heaviest))
-        .where(f"place <= {_LEADERS_PER_TOKEN}")
-        .groupBy("token")
-        .agg(F.max("held_weight").alias("ceiling"), F.collect_list("chunk_id").alias("leaders"))
+def _requests(unit_terms: DataFrame) -> DataFrame:
+    """Texts that differ only in word order, or in words that no chunk has, become one ``request``."""
+    return unit_terms.selectExpr(
+        "text_key",
+        "unhex(md5(string(arrays_zip(terms.token, terms.weight)))) AS request",
+        "arrays_zip(terms.token, terms.weight, terms.ceiling) AS terms",
+        f"array_distinct(flatten(slice(reverse(terms.leaders), 1, {_GUIDING_TOKENS}))) AS leaders",
     )
 
 
-def _first_guess(asked: DataFrame, leaders: DataFrame, held: DataFrame) -> DataFrame:
-    by_token = balanced_join(asked.withColumn("token", F.explode("terms.token")), leaders, ["token"])
-    pairs = by_token.select("request", "terms", F.explode("leaders").alias("chunk_id"))
-    scored = balanced_join(pairs, held, ["chunk_id"]).selectExpr("request", "chunk_id", f"{_SCORE} AS score")
-    return _best_per_request(scored).join(asked, "request")
+def _first_guess(asked: DataFrame, held: DataFrame) -> DataFrame:
+    pairs = asked.select("request", "terms", F.explode("leaders").alias("chunk_id"))
+    return _best_per(balanced_join(pairs, held, ["chunk_id"]).withColumn("score", F.expr(_SCORE)), "request", "terms")
 
 
-def _challengers(first: DataFrame, leaders: DataFrame, held: DataFrame, quality: float) -> DataFrame:
-    """Chunks that beat the first guess, among them every one that scores above ``score / quality``.
+def _challengers(first: DataFrame, postings: DataFrame, held: DataFrame, quality: float) -> DataFrame:
+    """Chunks that beat the first guess, among them every one that clears the bar of ``score / quality``.
 
     Take the rarest token that such a chunk shares with the request. The commoner tokens add at most their
     weights times their ceilings, and at most the length of their part of the request's vector. The rest of
     the way to the bar has to come from this token, which gives the floor for its weight in the chunk.
     """
-    commoner = "OVER (PARTITION BY request ORDER BY place ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    terms = first.selectExpr("request", f"score / {quality}D AS bar", "posexplode(terms) AS (place, term)")
-    floors = materialize(
-        balanced_join(terms.select("request", "bar", "place", "term.*"), leaders.drop("leaders"), ["token"])
-        .selectExpr(
-            "*",
-            f"coalesce(sum(weight * ceiling) {commoner}, 0) AS by_ceilings",
-            f"coalesce(sqrt(sum(weight * weight) {commoner}), 0) AS by_length",
-        )
-        .selectExpr("*", "(bar - least(by_ceilings, by_length)) / weight AS floor")
-        .where("floor < ceiling AND hypot(by_length, weight) > bar")
-        .select("request", "token", "floor")
+    bounds = """transform(terms, (term, i) -> named_struct(
+        'token', term.token, 'own_weight', term.weight, 'ceiling', term.ceiling,
+        'by_ceilings', aggregate(slice(terms, 1, i), 0D, (sum, t) -> sum + t.weight * t.ceiling),
+        'by_length', sqrt(aggregate(slice(terms, 1, i), 0D, (sum, t) -> sum + t.weight * t.weight))))"""
+    bar = f"score / {quality}D"
+    probes = (
+        first.selectExpr("request", "terms", "score", f"inline({bounds})")
+        .selectExpr("*", f"({bar} - least(by_ceilings, by_length)) / own_weight AS floor")
+        .where(f"floor < ceiling AND hypot(by_length, own_weight) > {bar}")
+        .selectExpr("request", "terms", "score AS to_beat", "token", "floor")
     )
-    lowest = floors.groupBy("token").agg(F.min("floor").alias("floor"))
-    heavy = materialize(balanced_join(_postings(held), lowest, ["token"]).where("held_weight > floor").drop("floor"))
+    lowest = probes.groupBy("token").agg(F.min("floor").alias("floor"))
+    heavy = materialize(balanced_join(postings, lowest, ["token"]).where("weight > floor").drop("floor", "rarity"))
     # Both sides bring their vectors along, so pairs are scored where they meet and are never shuffled.
-    probes = floors.join(first.selectExpr("request", "terms", "score AS to_beat"), "request")
     return (
-        balanced_join(probes, heavy.join(held, "chunk_id"), ["token"], keys_like=floors, many_to_many=True)
-        .where(f"held_weight > floor AND {_SCORE} > to_beat")
+        balanced_join(heavy.join(held, "chunk_id"), probes, ["token"], keys_like=heavy, many_to_many=True)
+        .where(f"weight > floor AND {_SCORE} > to_beat")
         .selectExpr("request", "chunk_id", f"{_SCORE} AS score")
     )
 
 
-def _best_per_request(scored: DataFrame) -> DataFrame:
-    best = scored.groupBy("request").agg(F.expr("min(struct(-score AS loss, chunk_id)) AS best"))
-    return best.selectExpr("request", "best.chunk_id", "-best.loss AS score")
+def _best_per(scored: DataFrame, *key: str) -> DataFrame:
+    best = scored.groupBy(*key).agg(F.expr("min(struct(-score AS loss, chunk_id)) AS best"))
+    return best.selectExpr(*key, "best.chunk_id", "-best.loss AS score")

@@ -57,14 +57,14 @@ def records(frame: DataFrame) -> list[dict]:
 def tuples(frame: DataFrame | pa.Table) -> list[tuple]:
     """All rows, sorted."""
     table = frame.toArrow() if isinstance(frame, DataFrame) else frame
-    return sorted((tuple(row.values()) for row in table.to_pylist()), key=_sort_key)
+    return sorted(zip(*(column.to_pylist() for column in table.columns)), key=_sort_key)
 
 
-def assert_same_rows(actual: DataFrame | pa.Table, expected: Iterable[Sequence]) -> None:
+def assert_same_rows(actual: DataFrame | pa.Table, expected: Iterable[Sequence], label: str = "result") -> None:
     found, wanted = tuples(actual), sorted(map(tuple, expected), key=_sort_key)
-    assert len(found) == len(wanted), f"{len(found)} rows instead of {len(wanted)}"
+    assert len(found) == len(wanted), f"{label}: {len(found)} rows instead of {len(wanted)}"
     for row, other in zip(found, wanted):
-        assert _alike(row, other), f"{row} instead of {other}"
+        assert row == other or _alike(row, other), f"{label}: {row} instead of {other}"
 
 
 def assert_matches_sql(frame: DataFrame, folder: str, sql: str) -> None:
@@ -73,7 +73,7 @@ def assert_matches_sql(frame: DataFrame, folder: str, sql: str) -> None:
     for ours, theirs in zip(actual.schema, expected.schema):
         if pa.types.is_primitive(ours.type) and not pa.types.is_timestamp(ours.type):
             assert ours.type == theirs.type, f"{ours.name} is {ours.type} instead of {theirs.type}"
-    assert_same_rows(actual, tuples(expected))
+    assert_same_rows(actual, tuples(expected), folder)
 
 
 def physical_plan(frame: DataFrame) -> str:
@@ -82,7 +82,7 @@ def physical_plan(frame: DataFrame) -> str:
 
 def _sort_key(row: Sequence) -> tuple:
     exact = [(value is None, value) for value in row if not isinstance(value, float | list)]
-    return repr([(null, str(value)) for null, value in exact]), [round(v, 5) for v in row if isinstance(v, float)]
+    return repr(exact), [round(value, 5) for value in row if isinstance(value, float)]
 
 
 def _alike(value: object, other: object) -> bool:

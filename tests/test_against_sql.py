@@ -1,7 +1,10 @@
 """Every job whose result SQL can state, compared with DuckDB on sample, awkward and empty tables."""
 
+from functools import partial
+
 import pytest
 
+from storelens.operators.frames import concurrently
 from storelens.plans.assistant import evaluation, evaluation_sql, history, history_sql, traces, traces_sql
 from storelens.plans.documents import chunking, chunking_sql, parsing, parsing_sql, uploads, uploads_sql
 from storelens.plans.retail import (
@@ -74,6 +77,8 @@ STATED = {
     feed.chunks_per_source: feed_sql.CHUNKS_PER_SOURCE,
     feed.preview_chunks: feed_sql.PREVIEW_CHUNKS,
     indexing.build_vector_index: indexing_sql.BUILD_VECTOR_INDEX,
+    indexing.query_vector_index: indexing_sql.QUERY_VECTOR_INDEX,
+    indexing.index_parsed_documents: indexing_sql.INDEX_PARSED_DOCUMENTS,
     indexing.merge_chunk_changes: indexing_sql.MERGE_CHUNK_CHANGES,
     indexing.files_to_search_results: indexing_sql.FILES_TO_SEARCH_RESULTS,
     evaluation.evaluate_agent: evaluation_sql.EVALUATE_AGENT,
@@ -96,17 +101,22 @@ STATED = {
     retrieval.sync_vector_index_stream: retrieval_sql.SYNC_VECTOR_INDEX_STREAM,
 }
 
-every_job = pytest.mark.parametrize("job", STATED, ids=lambda job: job.__name__)
 
+@pytest.fixture(scope="module")
+def never_broadcasting(spark):
+    """A session in which small tables take the paths that large ones take."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
 
-@every_job
-def test_result_equals_sql(spark, job, any_source):
-    assert_matches_sql(job(spark, any_source), any_source, STATED[job])
 
+@pytest.mark.parametrize("job", STATED, ids=lambda job: job.__name__)
+def test_result_equals_sql(spark, never_broadcasting, job, sample, odd, empty, tiny):
+    def check(session, source):
+        result = job(session, source)
+        plan = physical_plan(result)
+        assert not any(node in plan for node in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython"))
+        assert_matches_sql(result, source, STATED[job])
 
-@every_job
-def test_result_equals_sql_when_no_table_is_small_enough_to_broadcast(spark, job, tiny, no_broadcast):
-    result = job(spark, tiny)
-    plan = physical_plan(result)
-    assert not any(node in plan for node in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython"))
-    assert_matches_sql(result, tiny, STATED[job])
+    cases = [(spark, sample), (spark, odd), (spark, empty), (never_broadcasting, tiny)]
+    concurrently(spark, [partial(check, *case) for case in cases])
