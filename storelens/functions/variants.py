@@ -12,7 +12,7 @@ from storelens.functions.expressions import evaluated_once
 
 
 def parse_strictly(text: Column | str) -> Column:
-    """JSON text as a variant, or null if it is not valid JSON."""
+    """JSON text as a variant, or null if it is not valid JSON or has an object with a key twice."""
     # The parser stops after the first value. Inside brackets, leftovers after that value are an error.
     enclosed = F.concat(F.lit('[{"value":'), text, F.lit("}]"))
     return value_at(F.try_parse_json(enclosed), "$[0].value")

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
+from storelens.operators.frames import small_frame
 from storelens.session import shuffle_partitions
 
 # The share of rows that is looked at to spot hot keys. It decides how work is spread, never what is joined.
@@ -24,7 +26,7 @@ def balanced_join(
     """An inner or left join that splits hot keys, the null key included, over several tasks.
 
     A right side under the session's broadcast threshold is left to Spark, which does not shuffle at all.
-    Otherwise every key with more than one task's share of the left rows gets as many lanes as it needs,
+    Otherwise every key that would crowd a task with left rows gets as many lanes as it needs,
     and its right rows are copied to each. With ``many_to_many`` the right side is split likewise.
     Finding the hot keys reads the key columns once more: ``keys_like`` may name a frame with the same keys
     as ``left`` that is cheaper to read.
@@ -53,19 +55,15 @@ def fits_broadcast(frame: DataFrame) -> bool:
 
 
 def hot_key_lanes(frame: DataFrame, key: Sequence[str]) -> DataFrame | None:
-    """``(_key_hash, _lanes)`` for the keys that would overfill a shuffle partition; None if none would.
+    """``(_key_hash, _lanes)`` for the keys that would fill over half a shuffle partition; None if none would.
 
-    At most one key per shuffle partition can be that large, which bounds what is collected and broadcast.
+    At most two keys per shuffle partition can be that large, which bounds what is collected and broadcast.
     """
-    spark = frame.sparkSession
-    partitions = shuffle_partitions(spark)
-    hashes = frame.select(_key_hash(key)).sample(fraction=_PROFILED_SHARE, seed=0)
-    # The rollup adds the total as the row with a null hash; no key's hash is null.
-    counts = dict(hashes.rollup("_key_hash").count().orderBy(F.desc("count")).limit(partitions + 1).collect())
-    total = counts.pop(None, 0)
-    # Lanes are a quarter of a partition each, so that a few meeting in one partition do no harm.
-    hot = [f"({h}L, {4 * partitions * rows // total})" for h, rows in counts.items() if rows * partitions > total]
-    return spark.sql(f"VALUES {', '.join(hot)} AS hot(_key_hash, _lanes)") if hot else None
+    counts = frame.select(_key_hash(key)).sample(fraction=_PROFILED_SHARE, seed=0).groupBy("_key_hash").count()
+    filled = F.col("count") * shuffle_partitions(frame.sparkSession) / counts.agg(F.sum("count")).scalar()
+    # Lanes are an eighth of a partition each, so that a few meeting in one partition do no harm.
+    hot = counts.where(filled > 0.5).select("_key_hash", F.ceil(filled * 8)).collect()
+    return small_frame(frame.sparkSession, hot, "_key_hash bigint, _lanes bigint") if hot else None
 
 
 def having_keys(frame: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -83,7 +81,7 @@ def _filter_by_keys(frame: DataFrame, keys: DataFrame, on: Sequence[str], how: s
     return frame.join(wanted, F.expr(" AND ".join(f"{column} <=> _key_{column}" for column in on)), how)
 
 
-def _key_hash(key: Sequence[str]):
+def _key_hash(key: Sequence[str]) -> Column:
     # Hashed as text, so that sides whose key types differ (int and bigint) agree on the lanes.
     return F.xxhash64(*(F.col(column).cast("string") for column in key)).alias("_key_hash")
 
@@ -95,9 +93,10 @@ def _split(
         counted = frame.select("*", _key_hash(key)).join(F.broadcast(lanes), "_key_hash", "left")
         return counted.withColumn(name, F.expr(lane)).drop("_key_hash", "_lanes")
 
-    # A row's lane follows from the partition it is read in. Unlike a hash of its values, that also
-    # separates exact copies; unlike a random number, it is the same when a lost task is run again.
+    # A row's lane follows from its whole numbers, which usually include an id, and from the partition it is
+    # read in, which separates exact copies. Unlike a random number, both are the same when a lost task is rerun.
+    numbers = [f"`{field.name}`" for field in divided.schema if isinstance(field.dataType, IntegralType)]
     return (
-        with_lane(divided, "spark_partition_id() % coalesce(_lanes, 1)"),
+        with_lane(divided, f"pmod(xxhash64({', '.join([*numbers, 'spark_partition_id()'])}), coalesce(_lanes, 1))"),
         with_lane(copied, "explode(sequence(0, coalesce(_lanes, 1) - 1))"),
     )

@@ -57,4 +57,5 @@ def answer_from_documents(questions: DataFrame, changes: DataFrame) -> DataFrame
 
 def answer_document_questions(spark: SparkSession, source: Source) -> DataFrame:
     """Answer every test question from its three retrieved chunks, citing the source documents."""
-    return answer_from_documents(read_table(spark, source, "eval_questions"), read_table(spark, source, "chunk_changes"))
+    questions = read_table(spark, source, "eval_questions")
+    return answer_from_documents(questions, read_table(spark, source, "chunk_changes"))

@@ -33,7 +33,9 @@ def latency_rationale(limit_ms: int = LATENCY_LIMIT_MS) -> Column:
     return F.concat(F.lit("Latency "), seconds, verdict, F.lit(f"{limit_ms / 1000:g}s threshold"))
 
 
-def score_runs(traces: DataFrame, questions: DataFrame, *keep: str, sources: Sequence[str] = SOURCE_PHRASES) -> DataFrame:
+def score_runs(
+    traces: DataFrame, questions: DataFrame, *keep: str, sources: Sequence[str] = SOURCE_PHRASES
+) -> DataFrame:
     """One row of scores per trace of a test question, with the columns to ``keep``.
 
     A failed request is scored like any other, its missing response counting as empty. Repeated traces are

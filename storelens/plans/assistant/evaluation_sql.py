@@ -31,7 +31,8 @@ FROM (
 
 LATENCY_SCORES = f"""
 SELECT trace_id, duration_ms, duration_ms <= 15000 AS passed,
-       'Latency ' || round(duration_ms * 0.001, 1) || if(passed, 's within', 's exceeds') || ' 15s threshold' AS rationale
+       'Latency ' || round(duration_ms * 0.001, 1) || if(passed, 's within', 's exceeds') || ' 15s threshold'
+           AS rationale
 FROM {TRACES}
 """
 

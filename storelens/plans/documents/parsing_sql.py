@@ -5,7 +5,7 @@ from storelens.plans.documents.uploads_sql import NEWEST_UPLOADS
 PARSED_FILES = rf"""(
     WITH decoded AS (
         SELECT upload_id, file_name, coalesce(
-                   array_to_string([chr(('0x' || byte)::INT) FOR byte IN regexp_extract_all(hex(content), '..')], ''), ''
+                   array_to_string([chr(('0x' || b)::INT) FOR b IN regexp_extract_all(hex(content), '..')], ''), ''
                ) AS raw
         FROM {NEWEST_UPLOADS} WHERE ends_with(file_name, '.pdf')
     ), judged AS (

@@ -42,7 +42,8 @@ def subject_chunks(parsed: DataFrame, target_words: int = 160) -> DataFrame:
             f"sum(word_count) OVER ({subject} ORDER BY place) - word_count AS words_before",
             f"sum(word_count) OVER ({subject}) AS subject_words",
         )
-        .groupBy("file_name", "subject", F.expr(f"words_before * ceil(subject_words / {target_words}) div subject_words"))
+        .withColumn("part", F.expr(f"words_before * ceil(subject_words / {target_words:d}) div subject_words"))
+        .groupBy("file_name", "subject", "part")
         .agg(F.expr("sort_array(collect_list(struct(place, sentence, page_id, title, heading))) AS parts"))
         .selectExpr("file_name", "parts[0] AS opening", "array_join(parts.sentence, ' ') AS chunk")
         .selectExpr("*", f"row_number() OVER ({_DOCUMENT} ORDER BY opening.place) - 1 AS chunk_position")
@@ -98,6 +99,7 @@ def _subjects(rows: DataFrame) -> DataFrame:
         return f"OVER ({_IN_ORDER} ROWS BETWEEN {first} FOLLOWING AND {last} FOLLOWING)"
 
     before, after = around(-_BLOCK, -1), around(0, _BLOCK - 1)
+    cosine = "try_divide(size(array_intersect(earlier, later)), sqrt(size(earlier)) * sqrt(size(later)))"
     valley = f"""cohesion < {_VALLEY} * avg(cohesion) OVER ({_DOCUMENT})
                  AND cohesion < coalesce(min(cohesion) {before}, 1) AND cohesion <= min(cohesion) {after}"""
     previous_type = f"lag(type) OVER ({_IN_ORDER})"
@@ -108,11 +110,7 @@ def _subjects(rows: DataFrame) -> DataFrame:
             f"array_distinct(flatten(collect_list(terms) {after})) AS later",
             f"count(*) {around(-_BLOCK, _BLOCK - 1)} = {2 * _BLOCK} AS inside",
         )
-        .selectExpr(
-            "* EXCEPT (earlier, later)",
-            "if(inside, try_divide(size(array_intersect(earlier, later)), sqrt(size(earlier)) * sqrt(size(later))), NULL)"
-            " AS cohesion",
-        )
+        .selectExpr("* EXCEPT (earlier, later)", f"if(inside, {cosine}, NULL) AS cohesion")
         .selectExpr(
             "*",
             f"""{previous_type} NOT IN {_HEADINGS}

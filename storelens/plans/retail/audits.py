@@ -27,7 +27,7 @@ BUSINESS_RULES = {
 
 def table_row_counts(spark: SparkSession, source: Source) -> DataFrame:
     """The size of every retail table."""
-    return quality.count_rows({name: read_table(spark, source, name) for name in RETAIL_TABLES})
+    return quality.count_rows(_tables(spark, source))
 
 
 def null_audit(spark: SparkSession, source: Source) -> DataFrame:
@@ -47,9 +47,10 @@ def duplicate_key_report(spark: SparkSession, source: Source) -> DataFrame:
 
 def orphan_key_report(spark: SparkSession, source: Source) -> DataFrame:
     """Foreign keys without a parent, for every declared relation."""
+    tables = _tables(spark, source)
     return union_all(
         _labelled(
-            quality.check_foreign_key(read_table(spark, source, child), read_table(spark, source, parent), key),
+            quality.check_foreign_key(tables[child], tables[parent], key),
             child_table=child,
             key_column=key,
             parent_table=parent,
@@ -65,5 +66,9 @@ def business_rule_report(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def _tables(spark: SparkSession, source: Source) -> dict[str, DataFrame]:
+    return {name: read_table(spark, source, name) for name in RETAIL_TABLES}
+
+
 def _labelled(findings: DataFrame, **labels: str) -> DataFrame:
     return findings.select(*(F.lit(text).alias(name) for name, text in labels.items()), "*")

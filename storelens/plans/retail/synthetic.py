@@ -177,9 +177,9 @@ def inventory(
     At least 40% of all store and product pairs are output, so the work is in proportion to the result. The
     products are dealt into lanes and each lane meets a copy of the stores; neither side has to be small.
     """
-    lanes = 4 * shuffle_partitions(stores.sparkSession)
+    lanes = shuffle_partitions(stores.sparkSession)
     formats = stores.select(
-        F.expr(f"explode(sequence(0L, {lanes - 1}L))").alias("lane"),
+        F.expr(f"explode(sequence(0, {lanes - 1}))").alias("lane"),
         "store_id",
         _by_format(lambda f: f.catalog_share).alias("catalog_share"),
         _by_format(lambda f: f.least_stock).alias("least_stock"),
@@ -188,9 +188,9 @@ def inventory(
     draw = Draws(seed, "store_id", "product_id")
     on_hand = draw.integer("stock", F.col("least_stock"), F.col("most_stock"))
     return (
-        products.selectExpr("product_id", f"pmod(xxhash64(product_id), {lanes}) AS lane")
-        .repartition(shuffle_partitions(stores.sparkSession), "lane")
-        .join(formats, "lane")
+        products.selectExpr("product_id", f"pmod(hash(product_id), {lanes}) AS lane")
+        .repartitionById(lanes, "lane")
+        .join(formats.repartitionById(lanes, "lane").hint("merge"), "lane")
         .where(draw.chance("carried", F.col("catalog_share")))
         .withColumn("quantity_on_hand", on_hand.cast("int"))
         .select(

@@ -45,7 +45,7 @@ class Category(NamedTuple):
 CATEGORIES = (
     Category("Skincare", 33, 899, 6800, ("Face Wash", "Day Cream", "Elixir", "Sun Fluid", "Tonic", "Eye Balm", "Peel")),
     Category("Haircare", 22, 799, 4800, ("Hair Wash", "Rinse", "Scalp Drops", "Pomade", "Hair Pack")),
-    Category("Makeup", 32, 599, 5500, ("Skin Tint", "Cover Stick", "Lip Colour", "Lash Coat", "Liner", "Rouge", "Base")),
+    Category("Makeup", 32, 599, 5500, ("Tint", "Cover Stick", "Lip Colour", "Lash Coat", "Liner", "Rouge", "Base")),
     Category("Nails", 16, 399, 2400, ("Enamel", "Cuticle Care", "Nail Decal", "Soak")),
     Category("Fragrance", 14, 1299, 9500, ("Scent", "Body Spray", "Splash", "Scent Oil")),
     Category("Tools & Accessories", 17, 499, 7500, ("Applicator", "Tweezers", "Comb", "Pouch")),

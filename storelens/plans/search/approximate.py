@@ -58,7 +58,9 @@ def build_cell_index(workspace: Workspace, chunks: DataFrame, rebuild: bool = Fa
     workspace.set_properties(CELL_INDEX, {PROBES: str(probes), READY: "true"})
 
 
-def search_cell_index(workspace: Workspace, questions: DataFrame, k: int = HITS, probes: int | None = None) -> DataFrame:
+def search_cell_index(
+    workspace: Workspace, questions: DataFrame, k: int = HITS, probes: int | None = None
+) -> DataFrame:
     """The ``k`` best chunks, with true cosines, of the ``probes`` cells nearest to each ``query_vector``.
 
     No cell is empty and at least ``k`` are visited, so a question gets ``k`` hits whenever there are that many.

@@ -30,6 +30,9 @@ WIDTH = 32
 # The model holds the most widespread tokens only, which bounds what is sent to every task.
 VOCABULARY_SIZE = 50_000
 
+# A token in a smaller share of the texts has no say in the leading directions, and is not even ranked.
+_RAREST_SHARE = 1e-6
+
 _SPARE_DIRECTIONS, _ITERATIONS = 8, 2
 _HAS_TOKEN = r"[\p{L}\p{N}]"
 
@@ -45,15 +48,17 @@ class EmbeddingModel(NamedTuple):
     def train(cls, texts: DataFrame, text: str, width: int = WIDTH) -> EmbeddingModel:
         """Learn from the distinct texts, so that a notice repeated in many files counts once."""
         corpus = materialize(texts.select(text).distinct().select(tokens(text).alias("tokens")))
+        size = corpus.count()
         common = (
             corpus.select(F.explode(F.array_distinct("tokens")).alias("token"))
             .groupBy("token")
             .count()
+            .where(F.col("count") >= _RAREST_SHARE * size)
             .orderBy(F.desc("count"), "token")
             .limit(VOCABULARY_SIZE)
             .toArrow()
         )
-        rarity = np.log((corpus.count() + 1) / common["count"].to_numpy())
+        rarity = np.log((size + 1) / common["count"].to_numpy())
         start = np.random.default_rng(0).normal(size=(len(common), width + _SPARE_DIRECTIONS))
         model = cls(common["token"].combine_chunks(), rarity, start)
         for _ in range(_ITERATIONS if len(common) else 0):

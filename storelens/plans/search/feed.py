@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storelens.functions.text import preview
-from storelens.operators.latest import latest_per_key
 from storelens.sources.tables import Source, read_table
 
 MID_YEAR = datetime(2024, 7, 1, tzinfo=UTC)
@@ -27,8 +26,9 @@ _NET_CHANGE = """CASE WHEN old.digest <=> new.digest THEN NULL
 
 def latest_changes(changes: DataFrame, *columns: str) -> DataFrame:
     """The deciding change of each chunk: its version, whether it ``deleted`` the chunk, and the given columns."""
-    narrow = changes.selectExpr("chunk_id", "commit_version", f"{IS_DELETE} AS deleted", *columns)
-    return latest_per_key(narrow, ["chunk_id"], ["commit_version"])
+    deciding = (F.expr(f"max_by({column}, commit_version) AS {column}") for column in columns)
+    deleted = F.expr(f"max_by({IS_DELETE}, commit_version) AS deleted")
+    return changes.groupBy("chunk_id").agg(F.expr("max(commit_version) AS commit_version"), deleted, *deciding)
 
 
 def live_chunks(changes: DataFrame, *columns: str) -> DataFrame:

@@ -92,9 +92,13 @@ class SyncedIndex:
         return batch
 
     def follow(self, table: str = CHUNKS) -> int:
-        """Catch up with a chunk table that was replaced as a whole, by merging what differs from the index."""
+        """Catch up with a chunk table that was replaced as a whole, by merging what differs from the index.
+
+        A table that is not ready is refused, so that a load which came up empty cannot wipe out the index.
+        """
         state = readiness(self._workspace, table).first()
-        if not state.ready:
+        both_empty = state.chunk_count == 0 and self.read().isEmpty()
+        if not (state.ready or both_empty):
             raise ValueError(f"{self._workspace.table(table)} is not ready to feed an index: {state.asDict()}")
         version = self._table.read().selectExpr("coalesce(max(commit_version), 0) + 1").first()[0]
         changes = changes_between(self.read(), self._workspace.read(table), SYNCED)

@@ -69,7 +69,10 @@ def list_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFram
 
 
 def read_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
-    """``list_files`` with each file's bytes as ``content``."""
+    """``list_files`` with each file's bytes as ``content``.
+
+    Spark cannot estimate the size of this frame, so store it before using it in a join.
+    """
     uri = _arrow_uri(spark, folder)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

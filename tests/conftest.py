@@ -17,7 +17,7 @@ from tests.support import write_tables
 def spark() -> SparkSession:
     # Half an hour off UTC, so that any dependence on the session's time zone shows.
     conf = {"spark.sql.shuffle.partitions": "8", "spark.sql.session.timeZone": "Asia/Kolkata"}
-    session = build_session("local[*]", conf | {"spark.driver.memory": "4g"})
+    session = build_session("local[*]", conf | {"spark.driver.memory": "6g"})
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -60,6 +60,9 @@ def _tool(kind: str, **rest: object) -> str:
 
 _NEW_YEAR, _YEAR_END = date(2024, 1, 1), date(2024, 12, 31)
 _DEEP_CHAIN = [span(n, n - 1, "CHAIN", duration_ms=n) for n in range(70, 1, -1)] + [span(1, None, "AGENT", "root")]
+_REPEATED_TRACE = trace(
+    1, 10, session_id=1, question_id=1, duration_ms=15000, response_text="REFUND, see A.PDF", spans=_DEEP_CHAIN
+)
 
 ODD_TABLES = {
     "retail_customers": [
@@ -114,6 +117,7 @@ ODD_TABLES = {
         (3, 404, None, None, None, True),
         (99, 1, 0, 1, _NEW_YEAR, True),
     ],
+    # File contents, some corrupted on purpose, made up for the tests.
     "doc_files": [
         (1, "rules.pdf", at(1), pdf([numbered_words(300)])),
         (2, "rules.pdf", at(2), pdf(["older twin"])),
@@ -190,6 +194,7 @@ ODD_TABLES = {
         (5, " ? ", [" days"], vector()),
         (6, "same notice", ["same"], [1.0] * 32),
     ],
+    # Chat turns and corrupted JSON, made up for the tests.
     "chat_items": [
         (1, 1, at(), message("user", "Hello")),
         (3, 1, at(), message("assistant", [_output("a"), {"type": "refusal"}, 5, _output(7), _output("b ")])),
@@ -199,7 +204,7 @@ ODD_TABLES = {
         (5, 1, at(minutes=30), _tool("function_call", call_id="c", name=5)),
         (6, 1, at(minutes=60, microseconds=1), message("assistant", [_output("kept")], id=None)),
         (7, 1, at(2), message("assistant", ' \t{"a": 1} \n', id="m")),
-        (8, 1, at(3), message("assistant", " 　")),
+        (8, 1, at(3), message("assistant", "\xa0　")),
         (9, 1, at(3), message("Assistant", "wrong case")),
         (10, 1, at(3), message("assistant", [])),
         (11, 2, at(), '{"role": "assistant", "type": null, "content": "untyped"}'),
@@ -217,8 +222,8 @@ ODD_TABLES = {
         (23, 4, at(-20000), message("assistant", "null")),
     ],
     "agent_traces": [
-        trace(1, 10, session_id=1, question_id=1, duration_ms=15000, response_text="REFUND, see A.PDF", spans=_DEEP_CHAIN),
-        trace(1, 10, session_id=1, question_id=1, duration_ms=15000, response_text="REFUND, see A.PDF", spans=_DEEP_CHAIN),
+        _REPEATED_TRACE,
+        _REPEATED_TRACE,
         trace(2, 10.99, question_id=2, duration_ms=15001, request_text="Refund days", spans=[]),
         trace(3, 10.99, question_id=2, duration_ms=1250, deployment="tool_calling", request_text="refund DAYS zzz"),
         trace(4, 11, question_id=3, deployment=None, trace_state="ERROR", request_text="zzz", spans=[None]),

@@ -97,7 +97,8 @@ def test_later_labels_never_reach_the_training(spark, tmp_path):
     early = trace(1, 0, request_text="hi", route_label="direct", safe_label=False)
     later = trace(2, 274, request_text="hi", route_label="data", safe_label=True, relevant_label=True)
     source = write_tables(tmp_path, agent_traces=[early, later, later, trace(3, 300)])
-    assert tuples(classifiers.learn_question_router(spark, source)) == [(2, "direct", 1, "data"), (3, "direct", 1, None)]
+    routed = classifiers.learn_question_router(spark, source)
+    assert tuples(routed) == [(2, "direct", 1, "data"), (3, "direct", 1, None)]
     assert tuples(classifiers.learn_safety_judge(spark, source)) == [(2, 0, False, True), (3, 0, False, None)]
     assert tuples(classifiers.learn_relevance_judge(spark, source)) == [(2, 0.5, True, True), (3, 0.5, True, None)]
 
@@ -151,13 +152,14 @@ def test_data_questions_are_understood_and_answered_as_their_sql_would(spark, ti
             continue
         measure, dimension, clause = expected[answer["query_text"]]
         assert (answer["measure"], answer["dimension"]) == (measure, dimension) and clause in answer["sql"]
-        assert_same_rows(spark.sql(answer["sql"]), [(row["group_value"], row["value"]) for row in answer["answer_rows"]])
+        given = [(row["group_value"], row["value"]) for row in answer["answer_rows"]]
+        assert_same_rows(spark.sql(answer["sql"]), given)
 
 
 def test_document_answers_quote_the_fitting_sentences_with_their_sources(spark, tmp_path):
     chunks = [
         change("a", 1, "insert", "We open at nine. Refunds take 30 days.", embedding=vector(1), source_file="a.pdf"),
-        change("b", 1, "insert", "Refunds take 30 days. Keep the receipt.", embedding=vector(1, 0.1), source_file="b.pdf"),
+        change("b", 1, "insert", "Refunds take 30 days. Keep the receipt.", embedding=vector(2), source_file="b.pdf"),
     ]
     questions = [(1, "How many days do refunds take without a receipt?", [], vector(1)), (2, "Ladders?", [], vector(1))]
     source = write_tables(tmp_path, chunk_changes=chunks, eval_questions=[*questions, {"question_id": 3}])
@@ -170,7 +172,8 @@ def test_document_answers_quote_the_fitting_sentences_with_their_sources(spark,
 
 
 def test_the_supervisor_routes_like_the_labelled_traces(spark, sample):
-    labelled = read_table(spark, sample, "agent_traces").selectExpr("request_text AS query_text", "route_label").dropna()
+    requests = read_table(spark, sample, "agent_traces")
+    labelled = requests.selectExpr("request_text AS query_text", "route_label").dropna()
     assert supervisor.route(labelled).selectExpr("avg(int(route = route_label))").first()[0] >= 0.85
 
 
@@ -178,7 +181,7 @@ def test_the_batch_assistant_leaves_traces_that_the_trace_reports_can_read(spark
     scores = {row[:2]: row[3] for row in tuples(supervisor.evaluate_batch_agent(spark, sample, workspace))}
     assert scores["data", "citation"] == scores["documents", "citation"] == 1
     assert all(scores[route, "fact_coverage"] > 0.5 for route in ("data", "documents", "both", "direct"))
-    spans = {row["agent_name"]: row["span_count"] for row in records(traces.specialist_cost_attribution(spark, workspace))}
+    spans = dict(traces.specialist_cost_attribution(spark, workspace).select("agent_name", "span_count").collect())
     assert spans.keys() == {"supervisor", "data_specialist", "document_specialist"} and spans["supervisor"] == 200
 
 

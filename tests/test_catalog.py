@@ -22,7 +22,9 @@ def test_the_example_settings_are_refused_until_they_are_filled_in():
         Settings.load(Path(__file__).parents[1] / "settings.example.toml")
 
 
-@pytest.mark.parametrize(("line", "complaint"), [("ordrs = 5", "Unknown settings: ordrs"), ("orders = -1", "row count")])
+@pytest.mark.parametrize(
+    ("line", "complaint"), [("ordrs = 5", "Unknown settings: ordrs"), ("orders = -1", "row count")]
+)
 def test_mistaken_settings_are_refused(tmp_path, line, complaint):
     (tmp_path / "settings.toml").write_text(f'schema = "s"\nfolder = "f"\n{line}')
     with pytest.raises(ValueError, match=complaint):

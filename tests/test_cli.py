@@ -23,7 +23,8 @@ def test_a_job_writes_its_result(spark, odd, tmp_path):
 
 def test_generate_query_and_drop_from_a_settings_file(workspace, tmp_path, capsys):
     path = tmp_path / "settings.toml"
-    path.write_text(f'schema = "{workspace.schema}"\nfolder = "{workspace.folder}"\ncustomers = 9\norders = 50\nstores = 2')
+    sizes = "customers = 9\norders = 50\nstores = 2"
+    path.write_text(f'schema = "{workspace.schema}"\nfolder = "{workspace.folder}"\n{sizes}')
     main(["generate", "--settings", str(path)])
     main(["metric", "sales", "--by", "category", "--where", "online", "--settings", str(path)])
     assert "Skincare" in capsys.readouterr().out

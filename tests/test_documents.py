@@ -21,7 +21,8 @@ def test_files_come_back_byte_for_byte_and_newer_copies_replace_older(spark, tmp
     assert volume.write_files(small_frame(spark, files.items(), FILES), folder) == 4
     volume.write_files(small_frame(spark, [("y.PDF", b"short")], FILES), folder)
     assert dict(tuples(volume.read_files(spark, folder).select("file_name", "content"))) == files | {"y.PDF": b"short"}
-    assert tuples(volume.list_files(spark, folder, "*.pdf").drop("modified_at")) == [(".é #%41:*.pdf", 2), ("empty.pdf", 0)]
+    listed = volume.list_files(spark, folder, "*.pdf").drop("modified_at")
+    assert tuples(listed) == [(".é #%41:*.pdf", 2), ("empty.pdf", 0)]
 
 
 def test_a_file_name_cannot_leave_the_volume(spark, tmp_path):
@@ -36,7 +37,8 @@ def test_a_folder_of_files_becomes_a_keyed_chunk_table(spark, workspace, tmp_pat
     assert uploads.ingest_folder(workspace, str(tmp_path), "*.pdf").count() == 2
     chunks = chunking.parse_and_chunk_files(spark, workspace, workspace)
     assert tuples(chunks) == [("a.pdf#0", 0, "one two three", "a.pdf\none two three", "a.pdf")]
-    assert tuples(parsing.parse_status_report(spark, workspace)) == [("a.pdf", "2.0", True), ("broken.pdf", "2.0", False)]
+    statuses = parsing.parse_status_report(spark, workspace)
+    assert tuples(statuses) == [("a.pdf", "2.0", True), ("broken.pdf", "2.0", False)]
     assert workspace.properties(chunking.CHUNKS)[chunking.PRIMARY_KEY] == "chunk_id"
     assert chunking.readiness(workspace).first().ready
 
@@ -68,7 +70,8 @@ def test_a_chunk_table_with_a_broken_key_is_never_marked_ready(spark, workspace)
 
 def test_chunks_with_a_null_or_repeated_id_go_into_quarantine(spark, odd, workspace):
     chunking.explode_prepared_chunks(spark, odd, workspace)
-    assert tuples(workspace.read(chunking.CHUNKS).select("chunk_id", "chunk_position")) == [("12", -1), ("A", 7), ("a", 0)]
+    keyed = workspace.read(chunking.CHUNKS).select("chunk_id", "chunk_position")
+    assert tuples(keyed) == [("12", -1), ("A", 7), ("a", 0)]
     assert {row["chunk_id"] for row in records(workspace.read(chunking.QUARANTINE))} == {"twice", None}
 
 
@@ -105,7 +108,8 @@ def test_layout_finds_titles_paragraphs_tables_and_figures(spark):
 
 def test_layout_keeps_every_word_of_the_plain_parse_in_order(spark, sample):
     laid_out = {}
-    for row in sorted(records(layout.parse_pdf_layout(spark, sample)), key=lambda r: (r["page_id"] or 0, r["element_position"])):
+    elements = records(layout.parse_pdf_layout(spark, sample))
+    for row in sorted(elements, key=lambda element: (element["page_id"] or 0, element["element_position"])):
         if row["element_type"] != "error":
             laid_out.setdefault(row["file_name"], []).extend((row["content"] or "").split())
     plain = records(parsing.parse_pdf_files(spark, sample).where("parse_ok"))
@@ -131,5 +135,6 @@ def test_subject_chunks_hold_every_word_once(spark, any_source):
     for row in sorted(records(topics.chunk_documents_by_meaning(spark, any_source)), key=lambda r: r["chunk_position"]):
         assert len(row["chunk_to_retrieve"].split()) <= 200
         chunked[row["source_file"]] = chunked.get(row["source_file"], "") + "".join(row["chunk_to_retrieve"].split())
-    whole = parsing.good_documents(read_table(spark, any_source, "parsed_docs")).select("file_name", parsing.document_text())
+    documents = parsing.good_documents(read_table(spark, any_source, "parsed_docs"))
+    whole = documents.select("file_name", parsing.document_text())
     assert chunked == {name: "".join(text.split()) for name, text in whole.collect() if text and text.strip()}

@@ -94,7 +94,8 @@ def test_orders(spark):
     assert_share(rows.total_amount < math.exp(3.5 + 0.7), 0.8413)
     assert_share(rows.discount_amount == 0, 0.7)
     reduced = rows[rows.discount_amount > 0]
-    assert reduced.discount_amount.between(0.05 * reduced.total_amount - 0.006, 0.25 * reduced.total_amount + 0.006).all()
+    least, most = 0.05 * reduced.total_amount - 0.006, 0.25 * reduced.total_amount + 0.006
+    assert reduced.discount_amount.between(least, most).all()
 
 
 def test_a_season_makes_its_days_busier(spark):
@@ -143,10 +144,12 @@ def test_rows_depend_on_the_seed_but_not_on_the_partitioning(spark):
             table.repartition(partitions)
             for table in (synthetic.orders(spark, 200, 9, 5), synthetic.products(spark, 50), synthetic.stores(spark, 5))
         )
-        return tuples(synthetic.order_items(orders, products, seed)), tuples(synthetic.inventory(stores, products, seed))
+        lines, stock = synthetic.order_items(orders, products, seed), synthetic.inventory(stores, products, seed)
+        return tuples(lines), tuples(stock)
 
     assert generate(1, seed=7) == generate(7, seed=7) != generate(1, seed=8)
-    assert tuples(synthetic.customers(spark, 400_000).where("customer_id <= 50")) == tuples(synthetic.customers(spark, 50))
+    in_many_tasks = synthetic.customers(spark, 400_000).where("customer_id <= 50")
+    assert tuples(in_many_tasks) == tuples(synthetic.customers(spark, 50))
 
 
 @pytest.mark.parametrize(
@@ -178,9 +181,9 @@ def test_a_generated_star_schema_passes_its_own_audits(spark, tiny, workspace):
     }
     assert report["demo_order_items_a"]["row_count"] == pytest.approx(3500, rel=0.08)
     assert report["demo_inventory_a"]["row_count"] == pytest.approx(0.63 * 40 * 60, rel=0.2)
-    assert not any(r["null_key_rows"] or r["repeated_keys"] for r in records(audits.duplicate_key_report(spark, workspace)))
+    assert audits.duplicate_key_report(spark, workspace).where("null_key_rows + repeated_keys > 0").collect() == []
     assert not any(r["orphan_rows"] for r in records(audits.orphan_key_report(spark, workspace)))
-    assert not any(r["failed_rows"] or r["unknown_rows"] for r in records(audits.business_rule_report(spark, workspace)))
+    assert audits.business_rule_report(spark, workspace).where("failed_rows + unknown_rows > 0").collect() == []
     # Forty products reach only into the second category of the taxonomy.
     assert {row["category"] for row in records(sales.revenue_by_category(spark, workspace))} == {"Skincare", "Haircare"}
 

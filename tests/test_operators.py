@@ -28,7 +28,8 @@ def test_a_balanced_join_equals_a_plain_one(spark, skewed, no_broadcast, how):
 
 def test_a_balanced_join_may_split_both_sides(spark, no_broadcast):
     left, right = (
-        spark.range(0, 400, numPartitions=8).selectExpr(f"id AS {name}", "if(id % 2 = 0, 0, id) AS key") for name in "ab"
+        spark.range(0, 400, numPartitions=8).selectExpr(f"id AS {name}", "if(id % 2 = 0, 0, id) AS key")
+        for name in "ab"
     )
     balanced = balanced_join(left, right, ["key"], many_to_many=True)
     assert "_right_lane" in physical_plan(balanced)
@@ -75,7 +76,8 @@ def _best_by_brute_force(queries, items, cosine, meets):
 def test_top_vector_matches_equal_brute_force(spark, part_values, blocked):
     random = np.random.default_rng(1)
     vectors = random.normal(size=(40, 4)).tolist()
-    items = [(f"{'éZa'[i % 3]}{i}", vectors[0 if i % 3 == 0 else i % 40], i % 4) for i in range(90)] + [("x", vectors[1], 4)]
+    items = [(f"{'éZa'[i % 3]}{i}", vectors[0 if i % 3 == 0 else i % 40], i % 4) for i in range(90)]
+    items.append(("alone in its block", vectors[1], 4))
     queries = [(i, vectors[i], i % 6) for i in range(30)]
     frames = [
         small_frame(spark, rows, f"{key}, features array<double>, block int").drop("" if blocked else "block")
@@ -120,5 +122,6 @@ def test_the_latest_saved_classifier_is_loaded(spark, workspace):
     with pytest.raises(LookupError):
         CueClassifier.load(spark, folder)
     for label in ("old", "new"):
-        CueClassifier.fit(small_frame(spark, [(["x"], label)], "cues array<string>, kind string"), "kind").save(spark, folder)
+        examples = small_frame(spark, [(["x"], label)], "cues array<string>, kind string")
+        CueClassifier.fit(examples, "kind").save(spark, folder)
     assert CueClassifier.load(spark, folder).labels == ["new"]

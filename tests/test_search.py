@@ -3,6 +3,7 @@
 import math
 import re
 from collections import Counter
+from operator import itemgetter
 
 import numpy as np
 import pytest
@@ -40,7 +41,9 @@ def test_equal_scores_are_ranked_by_the_bytes_of_the_chunk_id(spark, odd):
 
 def test_hits_are_rendered_for_the_assistant(spark, odd):
     texts = {row["question_id"]: row["context_text"] for row in records(exact.format_search_hits(spark, odd))}
-    assert texts[2].startswith("Result 1 | Source: b.pdf | Score: 1.0000\nNOTICE...\n\nResult 2 | Source:  | Score: 1.0000\n...")
+    first, second, _ = texts[2].split("\n\n")
+    assert first == "Result 1 | Source: b.pdf | Score: 1.0000\nNOTICE..."
+    assert second == "Result 2 | Source:  | Score: 1.0000\n..."
     assert texts[4] == "No matching document chunks were found."
 
 
@@ -93,11 +96,13 @@ def test_an_index_follows_a_replaced_chunk_table_and_embeds_only_what_changed(sp
 def _assert_near_exact(spark, source):
     hits = records(approximate.vector_search_approx(spark, source))
     truth = duck(source, exact_sql.VECTOR_SEARCH_EXACT).to_pylist()
-    assert sorted((h["question_id"], h["hit_rank"]) for h in hits) == sorted((t["question_id"], t["hit_rank"]) for t in truth)
+    places = itemgetter("question_id", "hit_rank")
+    assert sorted(map(places, hits)) == sorted(map(places, truth))
     assert len({(hit["question_id"], hit["chunk_id"]) for hit in hits}) == len(hits)
     chunks = _unit_vectors(_live(source), "chunk_id", "embedding")
     questions = _unit_vectors(duck(source, "FROM eval_questions").to_pylist(), "question_id", "query_vector")
-    assert all(math.isclose(h["score"], chunks[h["chunk_id"]] @ questions[h["question_id"]], abs_tol=1e-9) for h in hits)
+    for hit in hits:
+        assert math.isclose(hit["score"], chunks[hit["chunk_id"]] @ questions[hit["question_id"]], abs_tol=1e-9)
     bar = {row["question_id"]: row["score"] for row in sorted(truth, key=lambda row: row["hit_rank"])}
     assert sum(hit["score"] >= bar[hit["question_id"]] - 1e-6 for hit in hits) >= 0.9 * len(hits)
 
@@ -136,7 +141,8 @@ def _assert_settled_cells(spark, source, workspace):
     distances = np.linalg.norm(points[:, None] - centres, axis=2)
     assert [row["centre_distance"] for row in rows] == pytest.approx(distances[np.arange(len(rows)), cells], abs=1e-9)
     assert (distances.argmin(axis=1) == cells).mean() >= 0.95
-    assert np.allclose([row.centre for row in workspace.read(approximate.CELL_CENTRES).orderBy("cell").collect()], centres)
+    stored = workspace.read(approximate.CELL_CENTRES).orderBy("cell")
+    assert np.allclose([row.centre for row in stored.collect()], centres)
     assert int(workspace.properties(approximate.CELL_CENTRES)[approximate.ITERATIONS]) >= 2
 
 
@@ -151,8 +157,9 @@ def test_no_cell_stays_empty_when_nearly_all_vectors_are_copies(spark, tmp_path,
 
 
 def test_learned_vectors_put_neighbouring_chunks_closer_than_strangers(spark, sample, workspace):
-    learned = {r["chunk_id"]: np.array(r["vector"]) for r in records(embeddings.learn_chunk_embeddings(spark, sample, workspace))}
-    chunks = [c for c in _live(sample) if c["chunk_id"] in learned and c["source_file"] and c["chunk_position"] is not None]
+    learned = dict(embeddings.learn_chunk_embeddings(spark, sample, workspace).collect())
+    placed = (chunk for chunk in _live(sample) if chunk["source_file"] and chunk["chunk_position"] is not None)
+    chunks = [chunk for chunk in placed if chunk["chunk_id"] in learned]
     matrix = np.array([learned[chunk["chunk_id"]] for chunk in chunks])
     files, places = (np.array([chunk[column] for chunk in chunks]) for column in ("source_file", "chunk_position"))
     cosines, same_file = matrix @ matrix.T, files[:, None] == files
@@ -166,8 +173,10 @@ def test_learned_vectors_put_neighbouring_chunks_closer_than_strangers(spark, sa
 
 def test_every_worded_chunk_gets_a_unit_vector(spark, any_source):
     learned = {row["chunk_id"]: row["vector"] for row in records(embeddings.learn_chunk_embeddings(spark, any_source))}
-    assert learned.keys() == {c["chunk_id"] for c in _live(any_source) if re.search(r"[^\W_]", c["chunk_to_retrieve"] or "")}
-    assert all(len(values) == 32 and math.isclose(np.linalg.norm(values), 1, abs_tol=1e-6) for values in learned.values())
+    worded = (chunk for chunk in _live(any_source) if re.search(r"[^\W_]", chunk["chunk_to_retrieve"] or ""))
+    assert learned.keys() == {chunk["chunk_id"] for chunk in worded}
+    for values in learned.values():
+        assert len(values) == 32 and math.isclose(np.linalg.norm(values), 1, abs_tol=1e-6)
 
 
 def _assert_matches_within(spark, source, quality):

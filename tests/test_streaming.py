@@ -22,7 +22,9 @@ STREAMS = [
 
 
 @pytest.mark.parametrize(("stream", "table", "sql"), STREAMS, ids=[table for _, table, _ in STREAMS])
-def test_a_stream_that_is_stopped_after_a_write_carries_on(spark, tiny, workspace, tmp_path, monkeypatch, stream, table, sql):
+def test_a_stream_that_is_stopped_after_a_write_carries_on(
+    spark, tiny, workspace, tmp_path, monkeypatch, stream, table, sql
+):
     rows = source_rows(table, duck(tiny, f"FROM {table}").to_pylist())
     deliveries = [rows.take(part) for part in np.array_split(np.random.default_rng(5).permutation(len(rows)), 3)]
     if table != "order_items":
