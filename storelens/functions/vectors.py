@@ -7,6 +7,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -37,29 +38,49 @@ def hashed_embedding(text: Column | str) -> Column:
 
 
 def _hashed_vectors(token_lists: pa.Array) -> pa.Array:
-    bags = count_terms(token_lists)
+    bags = Bags.of(token_lists)
     digests = (hashlib.md5(term.encode(), usedforsecurity=False).digest() for term in bags.terms.to_pylist())
     slots = np.fromiter((digest[0] for digest in digests), np.int64)
     cells = bags.row * HASHED_WIDTH + slots[bags.term]
-    counts = np.bincount(cells, bags.count, len(token_lists) * HASHED_WIDTH).reshape(-1, HASHED_WIDTH)
+    counts = np.bincount(cells, bags.weight, len(token_lists) * HASHED_WIDTH).reshape(-1, HASHED_WIDTH)
     return to_lists(unit_rows(counts).astype(np.float32), missing=~counts.any(axis=1))
 
 
-class TermCounts(NamedTuple):
-    """A sparse matrix, sorted by term: list ``row[i]`` holds ``terms[term[i]]`` ``count[i]`` times."""
+class Bags(NamedTuple):
+    """A sparse matrix of ``height`` rows, sorted by term: ``terms[term[i]]`` weighs ``weight[i]`` in ``row[i]``."""
 
+    height: int
     terms: pa.Array
     term: np.ndarray
     row: np.ndarray
-    count: np.ndarray
-
-
-def count_terms(lists: pa.Array) -> TermCounts:
-    encoded = lists.flatten().dictionary_encode()
-    rows = np.repeat(np.arange(len(lists)), lists.value_lengths().fill_null(0).to_numpy())
-    stride = max(len(lists), 1)
-    pairs, counts = np.unique(encoded.indices.to_numpy().astype(np.int64) * stride + rows, return_counts=True)
-    return TermCounts(encoded.dictionary, *np.divmod(pairs, stride), counts.astype(np.float64))
+    weight: np.ndarray
+
+    @classmethod
+    def of(cls, lists: pa.Array) -> Bags:
+        """From lists of tokens, each occurrence weighing 1, or from lists of ``struct<token, weight>``."""
+        values, weights = lists.flatten(), None
+        if pa.types.is_struct(values.type):
+            values, weights = values.field("token"), values.field("weight").to_numpy()
+        encoded = values.dictionary_encode()
+        rows = np.repeat(np.arange(len(lists)), lists.value_lengths().fill_null(0).to_numpy())
+        stride = max(len(lists), 1)
+        cells, occurrences = np.unique(encoded.indices.to_numpy().astype(np.int64) * stride + rows, return_inverse=True)
+        return cls(len(lists), encoded.dictionary, *np.divmod(cells, stride), np.bincount(occurrences, weights) * 1.0)
+
+    def unit(self) -> Bags:
+        """Every row scaled to length 1."""
+        return self._replace(weight=self.weight / np.sqrt(np.bincount(self.row, self.weight**2))[self.row])
+
+    def within(self, vocabulary: pa.Array) -> Bags:
+        """Only the terms of a vocabulary, numbered and sorted as they are there."""
+        term = pc.index_in(self.terms, vocabulary).fill_null(-1).to_numpy()[self.term]
+        known = np.argsort(term, kind="stable")[np.count_nonzero(term < 0) :]
+        return Bags(self.height, vocabulary, term[known], self.row[known], self.weight[known])
+
+    def dense(self) -> np.ndarray:
+        matrix = np.zeros((self.height, len(self.terms)))
+        matrix[self.row, self.term] = self.weight
+        return matrix
 
 
 def to_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:

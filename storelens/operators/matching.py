@@ -11,12 +11,11 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from storelens.functions.vectors import TermCounts, count_terms, to_matrix, unit_rows
+from storelens.functions.vectors import Bags, to_matrix, unit_rows
 
 Similarity = Callable[[pa.Array, pa.Array], np.ndarray]
 
@@ -27,6 +26,7 @@ TIE_DECIMALS = 9
 PART_VALUES = 2_000_000
 
 _SCORES_AT_ONCE = 4_000_000
+_DENSE_SHARE = 0.01
 _ROW_VALUES = "size(features) + 8"
 
 
@@ -35,15 +35,18 @@ def vector_cosine(queries: pa.Array, items: pa.Array) -> np.ndarray:
 
 
 def token_cosine(queries: pa.Array, items: pa.Array) -> np.ndarray:
-    """The cosine between the token counts of lists, added up over the tokens that both sides have."""
-    asked, held = count_terms(queries), count_terms(items)
-    asked_from, held_from = (np.searchsorted(bag.term, np.arange(len(bag.terms) + 1)) for bag in (asked, held))
-    held_as = pc.index_in(asked.terms, held.terms).fill_null(-1).to_numpy()
-    products = np.zeros((len(queries), len(items)))
-    for term in np.flatnonzero(held_as >= 0):
-        q, i = slice(*asked_from[term : term + 2]), slice(*held_from[held_as[term] : held_as[term] + 2])
-        products[np.ix_(asked.row[q], held.row[i])] += np.outer(asked.count[q], held.count[i])
-    return products / np.outer(_lengths(asked, len(queries)), _lengths(held, len(items)))
+    """The cosine between bags of tokens: a dense product for the few tokens that most pairs share, then the rest."""
+    asked, held = Bags.of(queries).unit(), Bags.of(items).unit()
+    held = held.within(asked.terms)
+    asked_from, held_from = (np.searchsorted(bags.term, np.arange(len(asked.terms) + 1)) for bags in (asked, held))
+    pairs = np.diff(asked_from) * np.diff(held_from)
+    common = pairs > _DENSE_SHARE * len(queries) * len(items)
+    common_terms = asked.terms.filter(common)
+    cosines = asked.within(common_terms).dense() @ held.within(common_terms).dense().T
+    for term in np.flatnonzero((pairs > 0) & ~common):
+        q, i = slice(*asked_from[term : term + 2]), slice(*held_from[term : term + 2])
+        cosines[asked.row[q, None], held.row[i]] += np.outer(asked.weight[q], held.weight[i])
+    return cosines
 
 
 def top_matches(
@@ -70,7 +73,7 @@ def top_matches(
     else:
         candidates = _match_in_parts(queries, items, similarity, k, found, part_values)
 
-    best_first = Window.partitionBy(query_id).orderBy(F.expr(f"-rint(score * 1e{TIE_DECIMALS}) + 0D"), item_id)
+    best_first = Window.partitionBy(query_id).orderBy(F.expr(f"-bigint(rint(score * 1e{TIE_DECIMALS}))"), item_id)
     ranked = candidates.select(query_id, F.row_number().over(best_first).alias("hit_rank"), *shown.names, "score")
     return ranked.where(f"hit_rank <= {k:d}")
 
@@ -99,12 +102,13 @@ def _match_in_parts(
     # One row per block, and a block number has 16 bits.
     grid = F.broadcast(part_counts(queries, "query").join(part_counts(items, "item"), "block"))
 
-    def in_parts(frame: DataFrame, own: str, other: str):
+    def in_parts(frame: DataFrame, own: str, other: str) -> GroupedData:
         placed = frame.join(grid, "block").selectExpr(
             *frame.columns,
             f"pmod(xxhash64({frame.columns[0]}), {own}_parts) AS {own}_part",
             f"explode(sequence(0L, {other}_parts - 1)) AS {other}_part",
         )
+        # Fresh column ids, since both sides descend from the grid and a cogroup could not tell them apart.
         return placed.toDF(*placed.columns).groupBy("block", "query_part", "item_part")
 
     def match(some_queries: pa.Table, some_items: pa.Table) -> pa.Table:
@@ -135,7 +139,3 @@ def _by_block(table: pa.Table) -> Iterator[tuple[int, pa.Table]]:
     table = table.sort_by("block")
     for block, start, count in zip(*np.unique(table["block"].to_numpy(), return_index=True, return_counts=True)):
         yield block, table.slice(start, count)
-
-
-def _lengths(bag: TermCounts, rows: int) -> np.ndarray:
-    return np.sqrt(np.maximum(np.bincount(bag.row, bag.count**2, rows), 1))

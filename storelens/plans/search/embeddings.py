@@ -12,12 +12,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storelens.functions.text import tokens
-from storelens.functions.vectors import count_terms, to_lists, to_matrix, unit_rows, vector_sum
+from storelens.functions.vectors import Bags, to_lists, to_matrix, unit_rows, vector_sum
 from storelens.operators.frames import materialize
 from storelens.plans.search.feed import live_chunks
 from storelens.sources.tables import Source, read_table
@@ -81,22 +80,17 @@ class EmbeddingModel(NamedTuple):
         """The unit vector of a chunk or a question. All texts without a known token get one and the same."""
 
         def project(token_lists: pa.Array) -> pa.Array:
-            rows, terms, weights = self._weigh(token_lists)
-            vectors = _multiply(rows, terms, weights, self.directions, len(token_lists))
+            bags = self._weigh(token_lists)
+            vectors = _multiply(bags.row, bags.term, bags.weight, self.directions, bags.height)
             vectors[~vectors.any(axis=1), -1] = 1
             return to_lists(unit_rows(vectors).astype(np.float32))
 
         return F.arrow_udf(project, "array<float>")(tokens(text))
 
-    def _weigh(self, token_lists: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The sparse TF-IDF matrix of a batch, with rows of unit length, as (row, term, weight)."""
-        bags = count_terms(token_lists)
-        terms = pc.index_in(bags.terms, self.vocabulary).fill_null(-1).to_numpy()[bags.term]
-        # In vocabulary order, a text adds up to the same bits whichever batch it is in.
-        known = np.argsort(terms, kind="stable")[np.count_nonzero(terms < 0) :]
-        rows, terms = bags.row[known], terms[known]
-        weights = (1 + np.log(bags.count[known])) * self.rarity[terms]
-        return rows, terms, weights / np.sqrt(np.bincount(rows, weights**2))[rows]
+    def _weigh(self, token_lists: pa.Array) -> Bags:
+        """A batch's TF-IDF matrix. In vocabulary order, a text adds up to the same bits whichever batch it is in."""
+        bags = Bags.of(token_lists).within(self.vocabulary)
+        return bags._replace(weight=(1 + np.log(bags.weight)) * self.rarity[bags.term]).unit()
 
     def _through_corpus(self, corpus: DataFrame) -> np.ndarray:
         """``A.T @ A @ directions`` for the corpus's TF-IDF matrix ``A``, which is never held anywhere."""
@@ -104,9 +98,9 @@ class EmbeddingModel(NamedTuple):
         def accumulate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             total = np.zeros_like(self.directions)
             for batch in batches:
-                rows, terms, weights = self._weigh(batch["tokens"])
-                projected = _multiply(rows, terms, weights, self.directions, len(batch))
-                total += _multiply(terms, rows, weights, projected, len(total))
+                bags = self._weigh(batch["tokens"])
+                projected = _multiply(bags.row, bags.term, bags.weight, self.directions, bags.height)
+                total += _multiply(bags.term, bags.row, bags.weight, projected, len(total))
             yield pa.record_batch([np.arange(len(total)), to_lists(total)], ["term", "total"]).filter(total.any(axis=1))
 
         sums = (

@@ -1,11 +1,13 @@
 """A best chunk for every logged request, by TF-IDF cosine, when both sides are too large to compare all pairs.
 
-Two joins give every request a chunk that provably scores at least ``quality`` times its best:
+Every request gets a chunk that provably scores at least ``quality`` times its best:
 
-1. The request is scored against the few chunks in which its rarest tokens weigh most.
+1. The request is scored against the few chunks in which its heaviest tokens weigh most.
 2. That score sets a bar. As in MaxScore (Turtle and Flood, 1995), a chunk can clear the bar only if one of
    the request's rarer tokens weighs more in it than a floor that follows from the bar. All such chunks are
-   scored, however many there are.
+   found by a join on tokens and scored, however many there are.
+3. For the rare request whose bar rules out little, typically a long paste, exact search is cheaper than
+   that join and takes its place.
 """
 
 from __future__ import annotations
@@ -17,14 +19,18 @@ from pyspark.sql import functions as F
 
 from storelens.functions.expressions import evaluated_once
 from storelens.functions.text import folded, tokens
-from storelens.operators.frames import concurrently, materialize
+from storelens.operators.frames import concurrently, materialize, union_all
 from storelens.operators.joins import balanced_join
+from storelens.operators.matching import token_cosine, top_matches
 from storelens.plans.search.feed import live_chunks
 from storelens.sources.tables import Source, read_table
 
-# The size of the first guess. It affects how much the second join has left to do, not the guarantee.
-_GUIDING_TOKENS, _LEADERS_PER_TOKEN = 6, 4
+# These only shift work between the steps; the guarantee holds for any values. They are the size of the first
+# guess, and the token lookups per chunk of the corpus beyond which exact search is cheaper than the join.
+_GUIDING_TOKENS, _LEADERS_PER_TOKEN = 4, 3
+_LOOKUPS_PER_CHUNK = 0.5
 
+_VECTOR = "arrays_zip(terms.token, terms.weight)"
 _SCORE = "aggregate(terms, 0D, (sum, term) -> sum + term.weight * coalesce(try_element_at(weights, term.token), 0D))"
 
 
@@ -48,8 +54,10 @@ def best_chunks(requests: DataFrame, chunks: DataFrame, quality: float = 0.9) ->
     held = chunk_terms.selectExpr("chunk_id", "map_from_arrays(terms.token, terms.weight) AS weights")
     asked = materialize(_requests(_unit_terms(request_bags, "text_key", _lexicon(postings))))
 
-    first = materialize(_first_guess(asked.drop("text_key").distinct(), held))
-    best = _best_per(first.drop("terms").unionByName(_challengers(first, postings, held, quality)), "request")
+    first = materialize(_with_floors(_first_guess(asked.drop("text_key").distinct(), held), quality))
+    prunable = F.col("lookups") <= _LOOKUPS_PER_CHUNK
+    scored = [first, _challengers(first.where(prunable), postings, held), _exactly(first.where(~prunable), chunk_terms)]
+    best = _best_per_request(union_all(frame.select("request", "chunk_id", "score") for frame in scored))
     matched = materialize(balanced_join(asked.select("text_key", "request"), best, ["request"]).drop("request"))
     traces = keyed.select("trace_id", "text_key")
     return balanced_join(traces, matched, ["text_key"], "left").drop("text_key").distinct()
@@ -111,47 +119,62 @@ def _unit_terms(bags: DataFrame, key: str, lexicon: DataFrame) -> DataFrame:
 
 def _requests(unit_terms: DataFrame) -> DataFrame:
     """Texts that differ only in word order, or in words that no chunk has, become one ``request``."""
+    heaviest = f"slice(sort_array(arrays_zip(terms.weight, terms.leaders), false), 1, {_GUIDING_TOKENS})"
     return unit_terms.selectExpr(
         "text_key",
-        "unhex(md5(string(arrays_zip(terms.token, terms.weight)))) AS request",
-        "arrays_zip(terms.token, terms.weight, terms.ceiling) AS terms",
-        f"array_distinct(flatten(slice(reverse(terms.leaders), 1, {_GUIDING_TOKENS}))) AS leaders",
+        f"unhex(md5(string({_VECTOR}))) AS request",
+        "arrays_zip(terms.token, terms.weight, terms.ceiling, terms.rarity) AS terms",
+        f"array_distinct(flatten({heaviest}.leaders)) AS leaders",
     )
 
 
 def _first_guess(asked: DataFrame, held: DataFrame) -> DataFrame:
-    pairs = asked.select("request", "terms", F.explode("leaders").alias("chunk_id"))
-    return _best_per(balanced_join(pairs, held, ["chunk_id"]).withColumn("score", F.expr(_SCORE)), "request", "terms")
+    pairs = asked.selectExpr("request", f"{_VECTOR} AS terms", "explode(leaders) AS chunk_id")
+    scored = balanced_join(pairs, held, ["chunk_id"]).withColumn("score", F.expr(_SCORE))
+    return _best_per_request(scored).join(asked.drop("leaders"), "request")
 
 
-def _challengers(first: DataFrame, postings: DataFrame, held: DataFrame, quality: float) -> DataFrame:
-    """Chunks that beat the first guess, among them every one that clears the bar of ``score / quality``.
+def _with_floors(first: DataFrame, quality: float) -> DataFrame:
+    """Add ``floors``, the tokens through which a chunk could clear the bar, and a guess at the ``lookups`` needed.
 
-    Take the rarest token that such a chunk shares with the request. The commoner tokens add at most their
+    Take the rarest token that a chunk shares with the request. The commoner tokens add at most their
     weights times their ceilings, and at most the length of their part of the request's vector. The rest of
     the way to the bar has to come from this token, which gives the floor for its weight in the chunk.
     """
-    bounds = """transform(terms, (term, i) -> named_struct(
-        'token', term.token, 'own_weight', term.weight, 'ceiling', term.ceiling,
-        'by_ceilings', aggregate(slice(terms, 1, i), 0D, (sum, t) -> sum + t.weight * t.ceiling),
-        'by_length', sqrt(aggregate(slice(terms, 1, i), 0D, (sum, t) -> sum + t.weight * t.weight))))"""
     bar = f"score / {quality}D"
-    probes = (
-        first.selectExpr("request", "terms", "score", f"inline({bounds})")
-        .selectExpr("*", f"({bar} - least(by_ceilings, by_length)) / own_weight AS floor")
-        .where(f"floor < ceiling AND hypot(by_length, own_weight) > {bar}")
-        .selectExpr("request", "terms", "score AS to_beat", "token", "floor")
+    by_ceilings = "aggregate(slice(terms, 1, i), 0D, (sum, t) -> sum + t.weight * t.ceiling)"
+    by_length = "sqrt(aggregate(slice(terms, 1, i), 0D, (sum, t) -> sum + t.weight * t.weight))"
+    floors = f"""transform(terms, (term, i) -> named_struct(
+        'token', term.token, 'ceiling', term.ceiling, 'chunk_share', exp(-term.rarity),
+        'floor', ({bar} - least({by_ceilings}, {by_length})) / term.weight,
+        'reach', hypot({by_length}, term.weight)))"""
+    chunk_share = "aggregate(floors, 0D, (sum, f) -> sum + f.chunk_share * least(1 - f.floor / f.ceiling, 1))"
+    return first.selectExpr(
+        "*",
+        f"filter({floors}, f -> f.floor < f.ceiling AND f.reach > {bar}) AS floors",
+        f"size(terms) * {chunk_share} AS lookups",
     )
+
+
+def _challengers(first: DataFrame, postings: DataFrame, held: DataFrame) -> DataFrame:
+    """The chunks above a floor that beat the first guess."""
+    probes = first.selectExpr("request", "terms", "score AS to_beat", "inline(arrays_zip(floors.token, floors.floor))")
     lowest = probes.groupBy("token").agg(F.min("floor").alias("floor"))
     heavy = materialize(balanced_join(postings, lowest, ["token"]).where("weight > floor").drop("floor", "rarity"))
     # Both sides bring their vectors along, so pairs are scored where they meet and are never shuffled.
     return (
         balanced_join(heavy.join(held, "chunk_id"), probes, ["token"], keys_like=heavy, many_to_many=True)
         .where(f"weight > floor AND {_SCORE} > to_beat")
-        .selectExpr("request", "chunk_id", f"{_SCORE} AS score")
+        .withColumn("score", F.expr(_SCORE))
     )
 
 
-def _best_per(scored: DataFrame, *key: str) -> DataFrame:
-    best = scored.groupBy(*key).agg(F.expr("min(struct(-score AS loss, chunk_id)) AS best"))
-    return best.selectExpr(*key, "best.chunk_id", "-best.loss AS score")
+def _exactly(first: DataFrame, chunk_terms: DataFrame) -> DataFrame:
+    features = f"{_VECTOR} AS features"
+    asked, held = first.selectExpr("request", features), chunk_terms.selectExpr("chunk_id", features)
+    return top_matches(asked, held, token_cosine, k=1)
+
+
+def _best_per_request(scored: DataFrame) -> DataFrame:
+    best = scored.groupBy("request").agg(F.expr("min(struct(-score AS loss, chunk_id)) AS best"))
+    return best.selectExpr("request", "best.chunk_id", "-best.loss AS score")
