@@ -1,23 +1,22 @@
 """Answering free-text business questions from the star schema.
 
-A question is searched for the names and synonyms of the model's measures, dimensions and filters, and for
-a period, a direction and a row count. That fixes one SQL statement, which is returned for the reader to
-check or rerun. The answers themselves come from one shared pass per table rather than one per question.
+What a question asks for fixes one SQL statement, which is returned for the reader to check or rerun. The
+statements are answered together, from one shared pass per table rather than one pass per question.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from itertools import groupby
+from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from storelens.functions.expressions import constant_array, evaluated_once
+from storelens.functions.expressions import constant_array
 from storelens.functions.money import ranking_amount
-from storelens.functions.text import tokens
 from storelens.operators.frames import materialize, small_frame
 from storelens.operators.joins import balanced_join
+from storelens.plans.assistant.intents import BY_NAME, LOWEST_FIRST, MOST_ROWS, PERIODS, interpret
 from storelens.plans.retail.metrics import star
 from storelens.plans.retail.model import (
     DIMENSIONS,
@@ -31,52 +30,31 @@ from storelens.plans.retail.model import (
 )
 from storelens.sources.tables import Source, read_table
 
-# An answer is a ranking of this many rows, or of as many as the question asks for up to the longest.
-USUAL_ROWS, MOST_ROWS = 10, 100
+_ORDER_DATE = resolve(DIMENSIONS, "order_date")
+_LAST_ORDER_DATE = "(SELECT max(order_date) FROM retail_orders)"
+_SHAPE = ["measure", "dimensions", "narrowed"]
 
-# The dimension of a question that names none.
-OVERALL = "overall"
 
-_LAST_ORDER_DATE = "(SELECT max(order_date) FROM retail_orders)"
+class _Shape(NamedTuple):
+    """A request without its numbers. It is ``narrowed`` if it has a filter or a period, which are about orders."""
 
-# Per way of naming a period: how it is worded, and its condition for a number n.
-_PERIODS = {
-    "in_year": (r" (20\d\d) ", "year(order_date) = {n}"),
-    "in_week": (r" week (\d\d?) ", "weekofyear(order_date) = {n}"),
-    "last_weeks": (r" (?:over|last|past) (\d{1,4}) weeks ", "order_date > date_sub({last}, 7 * {n})"),
-}
-_ROW_COUNT = r"(?<= top | first )\d{1,9}(?= )|(?<= )\d{1,9}(?= rows )"
-_LOWEST_FIRST = r" (?:lowest|least|worst|fewest|smallest) "
-_EVERY_GROUP = r" (?:every|each|all|trend) "
-_SHORTEST_CORRECTED = 6
-
-
-def interpret(questions: DataFrame) -> DataFrame:
-    """Add what each ``query_text`` asks for. ``measure`` is null if it names none."""
-    filter_phrases = "|".join(sorted({phrase for term in FILTERS for phrase in term.phrases}, key=len))
-    row_count = F.regexp_extract("wording", _ROW_COUNT, 0).try_cast("int")
-    usual = F.when(F.col("wording").rlike(_EVERY_GROUP), MOST_ROWS).otherwise(USUAL_ROWS)
-    return (
-        questions.withColumn("wording", _wording("query_text"))
-        .withColumns(
-            {
-                "filters": _named(FILTERS, "wording"),
-                # Without this, "in-store" would also name the dimension "store".
-                "rest": F.regexp_replace("wording", f" (?:{filter_phrases})(?= )", ""),
-            }
-        )
-        .select(
-            *questions.columns,
-            F.get(_named(MEASURES, "rest"), 0).alias("measure"),
-            F.coalesce(
-                F.get(_named(DIMENSIONS, "rest"), 0), F.expr(f"if(size(filters) > 1, 'channel', '{OVERALL}')")
-            ).alias("dimension"),
-            F.expr("if(size(filters) = 1, filters[0], NULL) AS only"),
-            *(F.regexp_extract("wording", _PERIODS[name][0], 1).try_cast("int").alias(name) for name in _PERIODS),
-            F.col("wording").rlike(_LOWEST_FIRST).alias("lowest_first"),
-            F.least(F.coalesce(row_count, usual), F.lit(MOST_ROWS)).alias("row_limit"),
-        )
-    )
+    measure: Measure
+    dimensions: tuple[Term, ...]
+    narrowed: bool
+
+    @property
+    def names(self) -> list[str]:
+        return [dimension.name for dimension in self.dimensions]
+
+    def statement(self) -> str | None:
+        """The SQL up to its conditions, or None if the measure's table is not related to what is asked."""
+        table, needed = self.measure.table, [*self.dimensions, *([_ORDER_DATE] if self.narrowed else [])]
+        if any(term.table not in routes_from(table) for term in needed):
+            return None
+        group = _group_value([dimension.sql for dimension in self.dimensions])
+        joins = (f"JOIN {r.parent} ON {r.child}.{r.key} = {r.parent}.{r.key}" for r in relations_to(table, needed))
+        select = f"SELECT {group} AS group_value, double({self.measure.over_rows}) AS value"
+        return "\n".join([select, f"FROM {table}", *joins, f"WHERE {group} IS NOT NULL"])
 
 
 def answer_from_data(spark: SparkSession, source: Source, questions: DataFrame) -> DataFrame:
@@ -84,28 +62,22 @@ def answer_from_data(spark: SparkSession, source: Source, questions: DataFrame)
 
     A question that the tables cannot answer has no SQL, and its text says why.
     """
-    asked = _with_sql(interpret(questions.select("question_id", "query_text")))
-    asked = materialize(asked.withColumn("request", F.md5("sql")))
-    requests = asked.where("sql IS NOT NULL").drop("question_id", "query_text", "sql").distinct()
-    # Both sets are bounded by the model.
-    measures, dimensions = requests.agg(F.collect_set("measure"), F.collect_set("dimension")).first()
-    values = small_frame(spark, [], "request string, lowest_first boolean, group_value string, value double")
-    for table, on_table in groupby((m for m in MEASURES if m.name in measures), lambda measure: measure.table):
-        groupings = [term for term in _dimensions_of(table) if term.name in dimensions]
-        values = values.union(_values(spark, source, list(on_table), groupings, requests))
-
-    signed = ranking_amount("value") * F.expr("if(lowest_first, 1, -1)")
-    ranking = Window.partitionBy("request").orderBy(signed.asc_nulls_last(), "group_value")
-    answers = (
-        values.withColumn("place", F.row_number().over(ranking))
-        .where(f"place <= {MOST_ROWS}")
-        .groupBy("request")
-        .agg(F.expr("sort_array(collect_list(struct(place, group_value, value))) AS ranked"))
-    )
+    narrowed = F.expr(f"only IS NOT NULL OR coalesce({', '.join(PERIODS)}) IS NOT NULL")
+    asked = materialize(interpret(questions.select("question_id", "query_text")).withColumn("narrowed", narrowed))
+    # The model bounds the number of shapes, however many questions there are.
+    named = asked.where("measure IS NOT NULL").select(_SHAPE).distinct().collect()
+    shapes = [_Shape(resolve(MEASURES, m), tuple(resolve(DIMENSIONS, d) for d in ds), n) for m, ds, n in sorted(named)]
+    shapes = [shape for shape in shapes if shape.statement()]
+    asked = _with_sql(asked, shapes).withColumn("request", F.md5("sql"))
+    requests = asked.where("sql IS NOT NULL").select("request", *_SHAPE, "only", *PERIODS, "direction").distinct()
+
+    values = small_frame(spark, [], "request string, direction int, group_value string, value double")
+    for table in dict.fromkeys(shape.measure.table for shape in shapes):
+        values = values.union(_values(spark, source, [s for s in shapes if s.measure.table == table], requests))
     return (
-        balanced_join(asked, materialize(answers), ["request"], "left")
+        balanced_join(asked, materialize(_ranked(values)), ["request"], "left")
         .withColumn("answer_rows", F.expr("slice(ranked, 1, row_limit)"))
-        .select("question_id", "query_text", "measure", "dimension", "sql", "answer_rows", _answer_text())
+        .select("question_id", "query_text", "measure", "dimensions", "sql", "answer_rows", _answer_text())
     )
 
 
@@ -114,107 +86,84 @@ def answer_data_questions(spark: SparkSession, source: Source) -> DataFrame:
     return answer_from_data(spark, source, read_table(spark, source, "eval_questions"))
 
 
-def _wording(text: str) -> Column:
-    """The tokens between single spaces, with slips of one letter in the model's longer words put right."""
-    known = sorted({word for term in (*MEASURES, *DIMENSIONS) for phrase in term.phrases for word in phrase.split()})
-    correctable = constant_array([word for word in known if len(word) >= _SHORTEST_CORRECTED])
-
-    def corrected(token: Column) -> Column:
-        near = F.filter(correctable, lambda word: F.levenshtein(token, word, 1) >= 0)
-        return F.coalesce(F.when(~F.array_contains(constant_array(known), token), F.get(near, 0)), token)
-
-    return F.concat(F.lit(" "), F.array_join(F.transform(tokens(text), corrected), " "), F.lit(" "))
-
-
-def _named(terms: Sequence[Term], wording: str) -> Column:
-    """The terms that the wording names, the one with the longest phrase first, then in the model's order."""
-    phrases = [{"phrase": f" {phrase} ", "name": term.name} for term in terms for phrase in sorted(term.phrases)]
-    phrases.sort(key=lambda entry: -len(entry["phrase"]))
-    return F.array_distinct(F.filter(constant_array(phrases), lambda p: F.contains(wording, p["phrase"]))["name"])
-
-
-def _statements() -> Iterator[dict]:
-    """The start of the SQL for every measure and dimension that go together, with and without order conditions."""
-    orders = resolve(DIMENSIONS, "order_date")
-    for measure in MEASURES:
-        for dimension in _dimensions_of(measure.table):
-            for needs_orders in (False, True) if orders.table in routes_from(measure.table) else (False,):
-                relations = relations_to(measure.table, [dimension, orders] if needs_orders else [dimension])
-                joins = "".join(f"\nJOIN {r.parent} ON {r.child}.{r.key} = {r.parent}.{r.key}" for r in relations)
-                select = f"SELECT string({dimension.sql}) AS group_value, double({measure.over_rows}) AS value"
-                yield {
-                    "shape": f"{measure.name}/{dimension.name}/{needs_orders:d}",
-                    "start": f"{select}\nFROM {measure.table}{joins}\nWHERE {dimension.sql} IS NOT NULL",
-                }
-
-
-def _with_sql(asked: DataFrame) -> DataFrame:
+def _with_sql(asked: DataFrame, shapes: Sequence[_Shape]) -> DataFrame:
     """Only the model's own expressions and whole numbers go into a statement, never a question's text."""
-    needs_orders = f"only IS NOT NULL OR coalesce({', '.join(_PERIODS)}) IS NOT NULL"
-    shape = evaluated_once(F.expr(f"measure || '/' || dimension || '/' || int({needs_orders})"))
-    start = F.get(F.filter(constant_array(_statements()), lambda known: known["shape"] == F.col("shape")), 0)["start"]
+    starts = {" ".join([s.measure.name, *s.names, f"{s.narrowed:d}"]): s.statement() for s in shapes}
+    lookup = F.map_from_arrays(constant_array(starts), constant_array(starts.values()))
+    start = F.try_element_at(lookup, F.expr("concat_ws(' ', measure, dimensions, int(narrowed))"))
     conditions = [F.when(F.col("only") == term.name, term.sql) for term in FILTERS] + [
-        F.when(F.isnotnull(name), F.format_string(condition.format(n="%d", last=_LAST_ORDER_DATE), name))
-        for name, (_, condition) in _PERIODS.items()
+        F.when(F.isnotnull(name), F.format_string(period.condition.format(n="%d", last=_LAST_ORDER_DATE), name))
+        for name, period in PERIODS.items()
     ]
-    sql = F.format_string(
-        "%s\nGROUP BY 1\nORDER BY round(value, 6) %s NULLS LAST, group_value\nLIMIT %d",
-        F.concat_ws(" AND ", "start", *conditions),
-        F.expr("if(lowest_first, 'ASC', 'DESC')"),
-        "row_limit",
-    )
-    started = asked.withColumn("shape", shape).withColumn("start", start)
-    return started.select(*asked.columns, F.when(F.isnotnull("start"), sql).alias("sql"))
+    by_value = f"""CASE direction WHEN {BY_NAME} THEN '' WHEN {LOWEST_FIRST} THEN 'round(value, 6) NULLS LAST, '
+                                  ELSE 'round(value, 6) DESC, ' END"""
+    rest = F.format_string("\nGROUP BY 1\nORDER BY %sgroup_value\nLIMIT %d", F.expr(by_value), "row_limit")
+    return asked.withColumn("sql", F.concat(start, F.concat_ws(" AND ", F.lit(""), *conditions), rest))
 
 
-def _values(
-    spark: SparkSession, source: Source, measures: Sequence[Measure], dimensions: list[Term], requests: DataFrame
-) -> DataFrame:
-    """The value of every group for all requests for these measures, which are of one table.
+def _values(spark: SparkSession, source: Source, shapes: Sequence[_Shape], requests: DataFrame) -> DataFrame:
+    """The value of every group for all requests of these shapes, whose measures are of one table.
 
     Rows are first summed per group, day and filter outcome, and each request adds up the sums that it
     covers. An order has one day and one channel, so even counts of distinct orders add up.
     """
-    table = measures[0].table
+    measures = list(dict.fromkeys(shape.measure for shape in shapes))
+    dimensions = list(dict.fromkeys(dimension for shape in shapes for dimension in shape.dimensions))
     quantities = {name: quantity for measure in measures for name, quantity in measure.quantities.items()}
     requests = requests.where(F.col("measure").isin([measure.name for measure in measures]))
     grain, covers = [], ["true"]
-    if "retail_orders" in routes_from(table):
-        grain = [resolve(DIMENSIONS, "order_date"), *(Term(f"is_{i}", f.table, f.sql) for i, f in enumerate(FILTERS))]
+    if any(shape.narrowed for shape in shapes):
+        grain = [_ORDER_DATE, *(Term(f"is_{i}", term.table, term.sql) for i, term in enumerate(FILTERS))]
         covers = [f"only IS DISTINCT FROM '{term.name}' OR is_{i}" for i, term in enumerate(FILTERS)]
-        covers += [f"{name} IS NULL OR {sql.format(n=name, last='last_date')}" for name, (_, sql) in _PERIODS.items()]
+        covers += [f"{name} IS NULL OR {p.condition.format(n=name, last='last_date')}" for name, p in PERIODS.items()]
         last_date = read_table(spark, source, "retail_orders").agg(F.max("order_date")).first()[0]
         requests = requests.withColumn("last_date", F.lit(last_date).cast("date"))
 
-    groups = ", ".join(f"named_struct('dimension', '{d.name}', 'group_value', string({d.name}))" for d in dimensions)
-    grain_names = [term.name for term in grain]
+    groups = dict.fromkeys(
+        f"named_struct('breakdown', '{' '.join(shape.names)}', 'group_value', {_group_value(shape.names)})"
+        for shape in shapes
+    )
+    values, grain_names = {name: quantity.sql for name, quantity in quantities.items()}, [term.name for term in grain]
     sums = (
-        star(spark, source, table, {name: q.sql for name, q in quantities.items()}, dimensions + grain, how="left")
-        .selectExpr(f"inline(array({groups}))", *grain_names, *quantities)
+        star(spark, source, measures[0].table, values, dimensions + grain, how="left")
+        .selectExpr(f"inline(array({', '.join(groups)}))", *grain_names, *quantities)
         .where("group_value IS NOT NULL")
-        .groupBy("dimension", "group_value", *grain_names)
+        .groupBy("breakdown", "group_value", *grain_names)
         .agg(*(F.expr(f"{quantity.aggregate(name)} AS {name}") for name, quantity in quantities.items()))
     )
     formulas = " ".join(f"WHEN '{measure.name}' THEN double({measure.over_totals})" for measure in measures)
     return (
-        balanced_join(sums, requests, ["dimension"])
+        balanced_join(sums, requests.withColumn("breakdown", F.array_join("dimensions", " ")), ["breakdown"])
         .where(" AND ".join(f"({condition})" for condition in covers))
-        .groupBy("request", "measure", "lowest_first", "group_value")
+        .groupBy("request", "measure", "direction", "group_value")
         .agg(*(F.sum(name).alias(name) for name in quantities))
-        .selectExpr("request", "lowest_first", "group_value", f"CASE measure {formulas} END AS value")
+        .selectExpr("request", "direction", "group_value", f"CASE measure {formulas} END AS value")
+    )
+
+
+def _ranked(values: DataFrame) -> DataFrame:
+    by_value = F.when(F.col("direction") != BY_NAME, ranking_amount("value") * F.col("direction"))
+    ranking = Window.partitionBy("request").orderBy(by_value.asc_nulls_last(), "group_value")
+    return (
+        values.withColumn("place", F.row_number().over(ranking))
+        .where(f"place <= {MOST_ROWS}")
+        .groupBy("request")
+        .agg(F.expr("sort_array(collect_list(struct(place, group_value, value))) AS ranked"))
     )
 
 
-def _dimensions_of(table: str) -> list[Term]:
-    return [*(term for term in DIMENSIONS if term.table in routes_from(table)), Term(OVERALL, table, "'total'")]
+def _group_value(parts: Sequence[str]) -> str:
+    """A group's label. It is null, and the group is no answer, if one of its parts is unknown."""
+    return " || ' / ' || ".join(f"string({part})" for part in parts) or "'total'"
 
 
 def _answer_text() -> Column:
-    """Starts with the request as it was understood, so that a reader notices anything that was passed over."""
+    """Starts with the request as it was understood, so that a reader notices a misunderstanding."""
     row = "row.group_value || ': ' || coalesce(format_number(row.value, '#,##0.####'), 'unknown')"
     rows = f"coalesce(array_join(transform(answer_rows, row -> {row}), '; '), 'No rows')"
-    request = f"""concat_ws(', ', measure, 'by ' || replace(nullif(dimension, '{OVERALL}'), '_', ' '), only,
-                            'in ' || in_year, 'in week ' || in_week, 'over the last ' || last_weeks || ' weeks')"""
+    request = """concat_ws(', ', measure, 'by ' || replace(nullif(array_join(dimensions, ' and '), ''), '_', ' '), only,
+                           'in ' || in_year, 'in week ' || in_week, 'over the last ' || last_weeks || ' weeks',
+                           'not narrowed to ' || passed_over)"""
     known = ", ".join(measure.name for measure in MEASURES)
     return F.expr(
         f"""CASE WHEN measure IS NULL THEN 'The question names none of the measures: {known}.'

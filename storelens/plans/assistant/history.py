@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storelens.functions import variants
-from storelens.functions.text import trimmed
+from storelens.functions.text import contains_any, trimmed
 from storelens.functions.times import HOUR, time_slot
 from storelens.operators.frames import concurrently, materialize
 from storelens.operators.joins import balanced_join
@@ -27,9 +27,16 @@ HISTORY, UNREADABLE = "chat_history", "unreadable_chat_items"
 _IS_MESSAGE = "coalesce(type, 'message') = 'message'"
 
 
-def read_items(items: DataFrame) -> DataFrame:
-    """Add the parsed ``item``, whether it is ``readable`` as a JSON object, and its ``type`` and ``role``."""
-    return items.withColumn("item", variants.parsed_once("item_json")).withColumns(
+def read_items(items: DataFrame, mentioning: str | None = None) -> DataFrame:
+    """Add the parsed ``item``, whether it is ``readable`` as a JSON object, and its ``type`` and ``role``.
+
+    A job that looks for one word can save most of the parsing: items that cannot be ``mentioning`` it,
+    neither plainly nor in escapes, are then treated as unreadable.
+    """
+    text = F.col("item_json")
+    if mentioning:
+        text = F.when(contains_any(text, [mentioning, "\\u"]), text)
+    return items.withColumn("item", variants.parsed_once(text)).withColumns(
         {
             "readable": variants.is_object("item"),
             "type": variants.text_at("item", "$.type"),
@@ -97,7 +104,7 @@ def final_answers(spark: SparkSession, source: Source) -> DataFrame:
     """The last assistant message with any text in it, trimmed, of every session."""
     answer = trimmed(F.when(F.expr(f"{_IS_MESSAGE} AND role = 'assistant'"), message_text()))
     return (
-        read_items(read_table(spark, source, "chat_items"))
+        read_items(read_table(spark, source, "chat_items"), mentioning="assistant")
         .withColumn("answer", answer)
         .groupBy("session_id")
         .agg(F.expr("max(if(answer <> '', struct(created_at, item_id, answer), NULL)) AS last"))
@@ -132,7 +139,7 @@ def session_stats(spark: SparkSession, source: Source) -> DataFrame:
 def orphan_tool_calls(spark: SparkSession, source: Source) -> DataFrame:
     """Tool calls that no later output of their session answers. Such a call breaks the replay of a history."""
     traffic = materialize(
-        read_items(read_table(spark, source, "chat_items"))
+        read_items(read_table(spark, source, "chat_items"), mentioning=TOOL_CALL)
         .where(F.col("type").isin(TOOL_CALL, TOOL_OUTPUT))
         .select(
             "session_id",

@@ -11,9 +11,10 @@ from pyspark.sql.types import StructType
 from storelens.functions.expressions import constant_array
 from storelens.functions.text import subject_tokens, tokens
 from storelens.operators.frames import concurrently, materialize
-from storelens.plans.assistant.data_questions import OVERALL, answer_from_data, interpret
+from storelens.plans.assistant.data_questions import answer_from_data
 from storelens.plans.assistant.document_questions import answer_from_documents
 from storelens.plans.assistant.evaluation import score_runs, summarize
+from storelens.plans.assistant.intents import interpret
 from storelens.sources.schemas import SOURCE_SCHEMAS, SPAN
 from storelens.sources.tables import Source, read_table
 from storelens.sources.workspace import Workspace
@@ -32,7 +33,7 @@ _SMALL_TALK = "hi hello hey good morning afternoon evening thanks thank bye anyo
 def route(questions: DataFrame) -> DataFrame:
     """Add ``route``: 'data', 'documents', 'both', or 'direct' for greetings and questions about the assistant."""
     wording = F.array_join(tokens("query_text"), " ")
-    for_data = F.isnotnull("measure") | ((F.col("dimension") != OVERALL) & wording.rlike(_BREAKDOWN))
+    for_data = F.isnotnull("measure") | ((F.size("dimensions") > 0) & wording.rlike(_BREAKDOWN))
     substance = F.array_except(subject_tokens("query_text"), constant_array(_SMALL_TALK.split()))
     chosen = (
         F.when(for_data & wording.rlike(_DOCUMENT_CUES), "both")

@@ -108,14 +108,14 @@ class Measure(Term):
 
 
 MEASURES = (
-    Measure("Line Item Revenue", "order_items", "{revenue}", ("revenue", "sales", "net revenue", "spending")),
+    Measure("Line Item Revenue", "order_items", "{revenue}", ("revenue", "sales", "net revenue", "spend", "spending")),
     Measure("Units", "order_items", "{units}", ("units sold", "popular")),
     Measure("Orders", "order_items", "{orders}", ("order count",)),
     Measure("Order Value", "order_items", "try_divide({revenue}, {orders})"),
     Measure("Basket Size", "order_items", "try_divide({units}, {orders})"),
     Measure("Discount", "order_items", "try_divide({discounts}, {discount_values})", ("discount rate",)),
     Measure("Stock Level", "inventory", "{stock}", ("stock", "inventory level")),
-    Measure("Inventory Reorders", "inventory", "{reorders}", ("reorder", "reorders")),
+    Measure("Inventory Reorders", "inventory", "{reorders}", ("reorder", "reorders", "reordered")),
     Measure("Rating", "products", "try_divide({ratings}, {rating_values})"),
 )
 
@@ -125,17 +125,17 @@ FILTERS = (
 )
 
 DIMENSIONS = (
-    Term("category", "products", "products.category", ("product category", "categories")),
+    Term("category", "products", "products.category", ("categories", "product category", "product categories")),
     Term("subcategory", "products", "products.subcategory", ("product subcategory", "subcategories")),
     Term("brand", "products", "products.brand", ("brands",)),
     Term("product", "products", "coalesce(products.product_name, '') || ' #' || products.product_id", ("products",)),
-    Term("is_organic", "products", "products.is_organic", ("organic",)),
+    Term("is_organic", "products", "products.is_organic", ("organic", "organic products")),
     Term("list_price", "products", "products.unit_price"),
     Term("channel", "retail_orders", "retail_orders.channel", ("channels",)),
     Term("payment_method", "retail_orders", "retail_orders.payment_method"),
     Term("order_date", "retail_orders", "retail_orders.order_date"),
     Term("order_month", "retail_orders", "trunc(retail_orders.order_date, 'month')", ("month", "monthly")),
-    Term("customer_id", "retail_orders", "retail_orders.customer_id"),
+    Term("customer_id", "retail_orders", "retail_orders.customer_id", ("customers",)),
     Term("store_id", "retail_orders", "retail_orders.store_id"),
     Term("loyalty_tier", "retail_customers", "retail_customers.loyalty_tier", ("tier", "tiers")),
     Term("skin_type", "retail_customers", "retail_customers.skin_type"),

@@ -139,7 +139,7 @@ ODD_TABLES = {
     "parsed_docs": [
         (
             "good.pdf",
-            parse_result(numbered_words(180), None, 7, ["x"], {"content": "💄 end"}, metadata={"schema_version": 2.0}),
+            parse_result(numbered_words(180), None, 7, ["x"], {"content": "💄\u00a0end"}, metadata={"schema_version": 2.0}),
             prepared(
                 {"chunk_id": "a", "chunk_position": 0, "chunk_to_retrieve": 'é "q"\n', "chunk_to_embed": ""},
                 {"chunk_id": "A", "chunk_position": "007", "chunk_to_retrieve": [1, 2], "chunk_to_embed": True},
@@ -203,8 +203,8 @@ ODD_TABLES = {
         (4, 1, at(), _tool("function_call_output", call_id="c")),
         (5, 1, at(minutes=30), _tool("function_call", call_id="c", name=5)),
         (6, 1, at(minutes=60, microseconds=1), message("assistant", [_output("kept")], id=None)),
-        (7, 1, at(2), message("assistant", ' \t{"a": 1} \n', id="m")),
-        (8, 1, at(3), message("assistant", "\xa0　")),
+        (7, 1, at(2), message("assistant", '\u00a0\t{"a": 1}\u2003\n', id="m")),
+        (8, 1, at(3), message("assistant", "\xa0\u3000")),
         (9, 1, at(3), message("Assistant", "wrong case")),
         (10, 1, at(3), message("assistant", [])),
         (11, 2, at(), '{"role": "assistant", "type": null, "content": "untyped"}'),
@@ -220,6 +220,7 @@ ODD_TABLES = {
         (21, 3, at(), message("assistant", "late") + " junk"),
         (22, 3, at(), " {} "),
         (23, 4, at(-20000), message("assistant", "null")),
+        (24, 5, at(), r'{"role": "\u0061ssistant", "content": "escaped role"}'),
     ],
     "agent_traces": [
         _REPEATED_TRACE,

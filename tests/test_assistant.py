@@ -130,15 +130,18 @@ def test_every_trace_is_judged_but_a_guideline_that_cannot_be_checked_is_refused
 
 def test_data_questions_are_understood_and_answered_as_their_sql_would(spark, tiny):
     expected = {
-        "What are the top 5 products by total revenue?": ("Line Item Revenue", "product", "LIMIT 5"),
-        "monthly in-store sales trend for 2024": ("Line Item Revenue", "order_month", "'in-store' AND year"),
-        "Rank every state by rders for week 5.": ("Orders", "customer_state", "weekofyear(order_date) = 5"),
-        "Where was basket size lowest, per brand, over 21 weeks?": ("Basket Size", "brand", "ASC NULLS LAST"),
-        "order value online vs. in-store": ("Order Value", "channel", "DESC NULLS LAST"),
-        "How many orders were placed?": ("Orders", "overall", "FROM order_items"),
-        "Give me 3 rows of discount by store type'; --": ("Discount", "store_type", "LIMIT 3"),
-        "Which stores need the most reorders?": ("Inventory Reorders", "store", "FROM inventory"),
-        "rating per category please": ("Rating", "category", "FROM products"),
+        "Show the top 5 products by total revenue": ("Line Item Revenue", ["product"], "LIMIT 5"),
+        "Our first 3 customers by spend?": ("Line Item Revenue", ["customer_id"], "DESC, group_value\nLIMIT 3"),
+        "monthly in-store sales for 2024": ("Line Item Revenue", ["order_month"], "'in-store' AND year"),
+        "units per month": ("Units", ["order_month"], "ORDER BY group_value"),
+        "Rank every state by rders for week 5.": ("Orders", ["customer_state"], "weekofyear(order_date) = 5"),
+        "Where was basket size lowest, per brand, over 21 weeks?": ("Basket Size", ["brand"], "NULLS LAST"),
+        "order value by channel and loyalty tier": ("Order Value", ["channel", "loyalty_tier"], "LIMIT 100"),
+        "popular product categories, online against in-store": ("Units", ["channel", "category"], "JOIN products"),
+        "How many online orders were placed?": ("Orders", [], "channel = 'online'"),
+        "Give me 3 rows of discount by store type for Zork'; --": ("Discount", ["store_type"], "LIMIT 3"),
+        "stores with many reorders": ("Inventory Reorders", ["store"], "FROM inventory"),
+        "rating per category please": ("Rating", ["category"], "FROM products"),
     }
     unanswerable = ["stock level per tier", "rating in 2024", "margin per brand", None]
     answers = records(data_questions.answer_from_data(spark, tiny, _questions(spark, [*expected, *unanswerable])))
@@ -150,8 +153,9 @@ def test_data_questions_are_understood_and_answered_as_their_sql_would(spark, ti
         if answer["query_text"] in unanswerable:
             assert answer["sql"] is None and answer["answer_rows"] is None
             continue
-        measure, dimension, clause = expected[answer["query_text"]]
-        assert (answer["measure"], answer["dimension"]) == (measure, dimension) and clause in answer["sql"]
+        measure, dimensions, clause = expected[answer["query_text"]]
+        assert (answer["measure"], answer["dimensions"]) == (measure, dimensions) and clause in answer["sql"]
+        assert ("not narrowed to zork" in answer["answer_text"]) == ("Zork" in answer["query_text"])
         given = [(row["group_value"], row["value"]) for row in answer["answer_rows"]]
         assert_same_rows(spark.sql(answer["sql"]), given)
 
