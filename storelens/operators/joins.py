@@ -26,8 +26,10 @@ def balanced_join(
     """An inner or left join that splits hot keys, the null key included, over several tasks.
 
     A right side under the session's broadcast threshold is left to Spark, which does not shuffle at all.
-    Otherwise every key that would crowd a task with left rows gets as many lanes as it needs,
-    and its right rows are copied to each. With ``many_to_many`` the right side is split likewise.
+    Otherwise every key that would crowd a task with left rows gets as many lanes as it needs, and its right
+    rows are copied to each. With ``many_to_many`` the right side is split likewise. Adaptive skew handling
+    is not enough here, as Spark skips it when a side comes out of an aggregation by the same key.
+
     Finding the hot keys reads the key columns once more: ``keys_like`` may name a frame with the same keys
     as ``left`` that is cheaper to read.
     """

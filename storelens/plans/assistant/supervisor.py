@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from storelens.folders import complete_versions
 from storelens.functions.expressions import constant_array
 from storelens.functions.text import subject_tokens, tokens
 from storelens.operators.frames import concurrently, materialize
+from storelens.plans.assistant.classifiers import ROUTER, route_requests
 from storelens.plans.assistant.data_questions import answer_from_data
 from storelens.plans.assistant.document_questions import answer_from_documents
 from storelens.plans.assistant.evaluation import score_runs, summarize
@@ -84,9 +86,18 @@ def respond(spark: SparkSession, source: Source, routed: DataFrame) -> DataFrame
 
 
 def run_agent_on_questions(spark: SparkSession, source: Source, workspace: Workspace | None = None) -> DataFrame:
-    """Send every test question through the supervisor, and store responses and traces for evaluation."""
-    traces = respond(spark, source, route(read_table(spark, source, "eval_questions")))
-    stored = (workspace or Workspace.scratch(spark)).replace("agent_traces", traces, "The batch assistant's traces.")
+    """Send every test question through the supervisor, and store responses and traces for evaluation.
+
+    The supervisor routes by the workspace's learned router if there is one, and otherwise by wording.
+    """
+    workspace = workspace or Workspace.scratch(spark)
+    questions = read_table(spark, source, "eval_questions")
+    if complete_versions(spark, workspace.path(ROUTER)):
+        requests = questions.withColumn("request_text", F.col("query_text"))
+        routed = route_requests(workspace, requests).selectExpr(*questions.columns, "predicted_route AS route")
+    else:
+        routed = route(questions)
+    stored = workspace.replace("agent_traces", respond(spark, source, routed), "The batch assistant's traces.")
     return stored.withColumnRenamed("route_label", "route").select(
         "trace_id", "question_id", "deployment", "route", "request_text", "response_text", "duration_ms", "spans"
     )

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from datetime import date, timedelta
+from functools import partial
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,10 +12,11 @@ from pyspark.sql import functions as F
 
 from storelens.functions.draws import Draws, cycle
 from storelens.functions.expressions import constant_array
+from storelens.operators.frames import concurrently
 from storelens.operators.running import with_position
 from storelens.plans.retail import vocabulary
 from storelens.plans.retail.model import IN_STORE, ONLINE, STOCK_DATE, STORE_FORMATS, StoreFormat
-from storelens.session import shuffle_partitions
+from storelens.session import shuffle_partitions, task_count
 from storelens.settings import DEFAULT_SEED
 
 # How often each value is drawn, in percent.
@@ -30,8 +32,7 @@ OPENING_PERIOD = (date(2010, 1, 1), date(2024, 6, 30))
 ORDER_PERIOD = (date(2023, 1, 1), date(2024, 12, 31))
 
 MOST_LINES = 6
-_ROWS_PER_TASK = 2_000_000
-_FEWEST_ROWS_PER_TASK = 50_000
+_SLICES = 4096
 
 
 def customers(spark: SparkSession, count: int, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -140,19 +141,19 @@ def order_items(orders: DataFrame, products: DataFrame, seed: int = DEFAULT_SEED
     """One to six lines for every order, each for a product of the catalog at its list price.
 
     Product ids may have gaps, so a line draws a position in the catalog. Those draws are uniform, which
-    leaves the join without a hot key. A line's id is its order's id followed by the line number.
+    leaves the join without a hot key. A line's id is its order's number followed by one digit.
     """
-    slices = F.expr("pmod(xxhash64(bigint(product_id)), 4096)")
-    catalog = with_position(products.select("product_id", "unit_price"), "shelf", [], slices, ["product_id"])
+    numbered, catalog_size = concurrently(orders.sparkSession, [partial(_order_numbers, orders), products.count])
+    catalog = _enumerated(products.select("product_id", "unit_price"), "product_id", "shelf")
     line_count = Draws(seed, "order_id").integer("lines", 1, MOST_LINES)
     draw = Draws(seed, "order_id", "line")
     discount = F.when(draw.chance("discounted", 0.20), _to_places(draw.uniform("discount", 0.05, 0.30), 2))
     return (
-        orders.select("order_id", F.explode(F.sequence(F.lit(1), line_count)).alias("line"))
-        .withColumn("shelf", draw.integer("product", 0, products.count() - 1))
+        numbered.withColumn("line", F.explode(F.sequence(F.lit(1), line_count)))
+        .withColumn("shelf", draw.integer("product", 0, catalog_size - 1))
         .join(catalog, "shelf")
         .select(
-            F.expr("bigint(order_id) * 10 + line AS order_item_id"),
+            F.expr("order_number * 10 + line AS order_item_id"),
             "order_id",
             "product_id",
             draw.weighted("quantity", QUANTITY_SHARES).alias("quantity"),
@@ -205,9 +206,20 @@ def inventory(
 
 
 def _numbers(spark: SparkSession, count: int, name: str) -> DataFrame:
-    """1 to ``count``, in enough tasks to use the cluster but not so many that the files become tiny."""
-    busy = min(spark.sparkContext.defaultParallelism, count // _FEWEST_ROWS_PER_TASK)
-    return spark.range(1, count + 1, numPartitions=max(1, busy, count // _ROWS_PER_TASK)).toDF(name)
+    tasks = task_count(spark, count, least=50_000, most=2_000_000)
+    return spark.range(1, count + 1, numPartitions=tasks).toDF(name)
+
+
+def _enumerated(frame: DataFrame, key: str, name: str) -> DataFrame:
+    """Number the rows from 0 without gaps, in an order that depends on their keys alone."""
+    return with_position(frame, name, [], F.expr(f"pmod(xxhash64(bigint({key})), {_SLICES})"), [key])
+
+
+def _order_numbers(orders: DataFrame) -> DataFrame:
+    """An order's number is its id, unless some ids are too long to take another digit."""
+    if orders.where(f"order_id NOT BETWEEN {-(10**17)} AND {10**17}").isEmpty():
+        return orders.selectExpr("order_id", "bigint(order_id) AS order_number")
+    return _enumerated(orders.select("order_id"), "order_id", "order_number")
 
 
 def _by_format(figure: Callable[[StoreFormat], float]) -> Column:

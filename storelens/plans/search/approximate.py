@@ -74,7 +74,7 @@ def search_cell_index(
     probes = max(k, probes or int(workspace.properties(CELL_INDEX)[PROBES]))
 
     def nearest_cells(vectors: pa.Array) -> pa.Array:
-        ranked = [np.argsort(-directions @ vector)[:probes].astype(np.int32) for vector in to_matrix(vectors)]
+        ranked = [np.argsort(directions @ -vector)[:probes].astype(np.int32) for vector in to_matrix(vectors)]
         return to_lists(np.array(ranked))
 
     visits = materialize(asked.withColumn("block", F.explode(F.arrow_udf(nearest_cells, "array<int>")("features"))))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -30,3 +31,8 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks the session spreads a shuffle over."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def task_count(spark: SparkSession, work: int, least: int, most: int) -> int:
+    """Tasks for an amount of work: enough to use the cluster, each with ``least`` to ``most`` of it."""
+    return max(1, min(spark.sparkContext.defaultParallelism, work // least), math.ceil(work / most))

@@ -33,6 +33,8 @@ def read_checked(spark: SparkSession, source: Source, name: str) -> DataFrame:
 
 def read_stream(spark: SparkSession, folder: str, name: str, batch_bytes: int) -> DataFrame:
     """A source table as a stream of the files that arrive in it, about ``batch_bytes`` at a time."""
+    if isinstance(folder, Workspace):
+        raise TypeError("A workspace's tables are replaced as a whole; a stream needs a folder that files arrive in")
     # The braces make the path a glob. A plain path would have to be a folder; a glob may match one file.
     reader = spark.readStream.schema(SOURCE_SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
     return reader.parquet(f"{folder}/{{{name}.parquet}}")

@@ -18,11 +18,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storelens.folders import full_uri
-from storelens.session import shuffle_partitions
+from storelens.operators.frames import materialize
+from storelens.session import task_count
 
 _LISTING = "file_name string, size_bytes bigint, modified_at timestamp"
 _LISTED_PER_BATCH = 10_000
-_BYTES_PER_BATCH = 32 * 2**20
+_BYTES_PER_BATCH, _BYTES_PER_TASK = 32 * 2**20, 2**30
+# Opening a file costs about as much as reading this much of it.
+_BYTES_PER_OPENING = 2**17
 _UNFINISHED = "_unfinished"
 
 
@@ -71,6 +74,7 @@ def list_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFram
 def read_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
     """``list_files`` with each file's bytes as ``content``.
 
+    The folder is listed once, now, so a rerun task reads the same files, and tasks are sized by the listing.
     Spark cannot estimate the size of this frame, so store it before using it in a join.
     """
     uri = _arrow_uri(spark, folder)
@@ -88,8 +92,10 @@ def read_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFram
                     yield listed.append_column("content", pa.array(contents, pa.binary()))
                     contents, size = [], 0
 
-    names = list_files(spark, folder, pattern).repartition(shuffle_partitions(spark), "file_name")
-    return names.mapInArrow(read, f"{_LISTING}, content binary")
+    names = materialize(list_files(spark, folder, pattern).repartition("file_name"))
+    work = names.selectExpr(f"coalesce(sum(size_bytes + {_BYTES_PER_OPENING}), 0)").first()[0]
+    tasks = task_count(spark, work, least=_BYTES_PER_BATCH, most=_BYTES_PER_TASK)
+    return names.repartition(tasks, "file_name").mapInArrow(read, f"{_LISTING}, content binary")
 
 
 def _arrow_uri(spark: SparkSession, folder: str) -> str:

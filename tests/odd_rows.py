@@ -139,7 +139,9 @@ ODD_TABLES = {
     "parsed_docs": [
         (
             "good.pdf",
-            parse_result(numbered_words(180), None, 7, ["x"], {"content": "💄\u00a0end"}, metadata={"schema_version": 2.0}),
+            parse_result(
+                numbered_words(180), None, 7, ["x"], {"content": "💄\u00a0end"}, metadata={"schema_version": 2.0}
+            ),
             prepared(
                 {"chunk_id": "a", "chunk_position": 0, "chunk_to_retrieve": 'é "q"\n', "chunk_to_embed": ""},
                 {"chunk_id": "A", "chunk_position": "007", "chunk_to_retrieve": [1, 2], "chunk_to_embed": True},

@@ -189,5 +189,12 @@ def test_the_batch_assistant_leaves_traces_that_the_trace_reports_can_read(spark
     assert spans.keys() == {"supervisor", "data_specialist", "document_specialist"} and spans["supervisor"] == 200
 
 
+def test_the_supervisor_prefers_a_learned_router(spark, odd, workspace, tmp_path):
+    only_direct = write_tables(tmp_path, agent_traces=[trace(1, 0, route_label="direct")])
+    classifiers.learn_question_router(spark, only_direct, workspace)
+    responses = supervisor.run_agent_on_questions(spark, odd, workspace).select("route", "response_text")
+    assert tuples(responses) == [("direct", supervisor.DIRECT_ANSWER)] * 6
+
+
 def test_the_batch_assistant_copes_with_empty_tables(spark, empty):
     assert supervisor.run_agent_on_questions(spark, empty).isEmpty()

@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 from pathlib import Path
+from unittest.mock import Mock
 
 import pyarrow as pa
 import pytest
@@ -42,6 +43,13 @@ def test_scratch_workspaces_lie_apart_in_the_shared_folder(spark, workspace):
     assert Workspace.scratch(spark).folder != workspace.folder
 
 
+def test_a_cluster_without_a_shared_folder_is_refused_rather_than_given_a_local_one():
+    cluster = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
+    cluster.sparkContext.master = "yarn"
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(cluster)
+
+
 def test_comments_and_properties_survive_quotes_and_backslashes(spark, workspace):
     text = """it's "so" \\ ? :name"""
     stored = workspace.replace("t", spark.range(2), text, {"id": text})

@@ -6,6 +6,7 @@ from datetime import date
 
 import pytest
 
+from storelens.operators.frames import small_frame
 from storelens.plans.retail import audits, generation, sales, synthetic
 from storelens.settings import Settings
 from storelens.sources.schemas import RETAIL_TABLES
@@ -122,6 +123,12 @@ def test_order_items_draw_from_a_catalog_with_gaps_and_null_prices(spark, odd):
     assert set(rows.discount_pct) == {0, *(percent / 100 for percent in range(5, 31))}
 
 
+def test_line_ids_stay_unique_for_the_largest_order_ids(spark, odd):
+    orders = small_frame(spark, [(2**63 - 1,), (-(2**63),), (0,)], "order_id bigint")
+    rows = synthetic.order_items(orders, read_table(spark, odd, "products")).toPandas()
+    assert rows.order_item_id.is_unique and rows.order_id.nunique() == 3
+
+
 def test_inventory_follows_the_store_format(spark):
     formats = [(1, "Flagship"), (2, "Standard"), (3, "flagship"), (4, None)]
     stores = spark.createDataFrame(formats, "store_id bigint, store_type string")
