@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 
@@ -37,7 +37,7 @@ def _with_earlier(
     order_by: Sequence[str],
     value: Column | str,
     combine: Callable[[Column | str], Column],
-):
+) -> tuple[DataFrame, WindowSpec]:
     sliced = frame.withColumn("_slice", slice_by)
     slice_key = [*group_by, "_slice"]
     before = Window.partitionBy(*group_by).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)

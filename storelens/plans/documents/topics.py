@@ -28,15 +28,16 @@ _IN_ORDER = f"{_DOCUMENT} ORDER BY place"
 
 
 def subject_chunks(parsed: DataFrame, target_words: int = 160) -> DataFrame:
-    """Cut documents at headings, around tables and at changes of subject, never within a sentence.
+    """Cut documents at headings, around tables and at changes of subject.
 
-    A subject longer than ``target_words`` is cut into even parts. Every word lands in exactly one chunk.
-    The text to embed starts with the file name, title and section, so a chunk can be found out of context.
+    A subject longer than ``target_words`` is cut into even parts between sentences. Every word lands in
+    exactly one chunk. The text to embed starts with the file name, title and section, so a chunk can be
+    found out of context.
     """
     subject = f"{_DOCUMENT}, subject"
     header = "concat_ws(' > ', array_distinct(array(file_name, opening.title, opening.heading)))"
     return (
-        _subjects(_sentences(good_documents(parsed)))
+        _subjects(_sentences(good_documents(parsed), target_words))
         .selectExpr(
             "*",
             f"sum(word_count) OVER ({subject} ORDER BY place) - word_count AS words_before",
@@ -64,10 +65,12 @@ def chunk_documents_by_meaning(spark: SparkSession, source: Source, workspace: W
     return store_chunks(workspace or Workspace.scratch(spark), chunks)
 
 
-def _sentences(documents: DataFrame) -> DataFrame:
-    """One row per sentence. A heading or a table stays in one piece."""
+def _sentences(documents: DataFrame, most_words: int) -> DataFrame:
+    """One row per sentence, heading or table. One of more than ``most_words`` words becomes several rows."""
     text = F.col("text")
-    pieces = F.when(F.col("type").isin("table", *_HEADINGS), F.array(text)).otherwise(sentences(text))
+    wholes = F.when(F.col("type").isin("table", *_HEADINGS), F.array(text)).otherwise(sentences(text))
+    run_of_words = F.lit(rf"\S++(?:\s++\S++){{0,{most_words - 1}}}+")
+    pieces = F.flatten(F.transform(wholes, lambda whole: F.regexp_extract_all(whole, run_of_words, 0)))
     return (
         documents.select("file_name", F.posexplode(elements()).alias("element_number", "element"))
         .select(
@@ -88,7 +91,6 @@ def _sentences(documents: DataFrame) -> DataFrame:
             F.size(words("sentence")).alias("word_count"),
             subject_tokens("sentence").alias("terms"),
         )
-        .where(F.col("sentence").rlike(r"\S"))
     )
 
 

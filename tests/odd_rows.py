@@ -8,7 +8,10 @@ from __future__ import annotations
 import json
 from datetime import date
 
-from tests.support import at
+import numpy as np
+import pyarrow as pa
+
+from tests.support import at, source_rows
 
 
 def pdf(*pages: list[str], trailer: str = "%%EOF") -> bytes:
@@ -249,3 +252,19 @@ ODD_TABLES = {
         trace(7, 301, spans=[span(1, None, "RETRIEVER", chunk_ids=["back", "gone", "clock", "Gone"])]),
     ],
 }
+
+
+def recombined(name: str, seed: int, size: int = 150) -> pa.Table:
+    """A table's awkward values in random new combinations, which makes for many ties and hot keys.
+
+    A row's identity stays unique, except that delivered rows come again as exact copies.
+    """
+    random = np.random.default_rng([seed, *name.encode()])
+    odd = source_rows(name, ODD_TABLES[name])
+    columns = {column: odd[column].take(random.integers(len(odd), size=size)) for column in odd.column_names}
+    identity = {"inventory": None, "chunk_changes": "commit_version"}.get(name, odd.column_names[0])
+    if identity:
+        columns[identity] = pa.array(random.permutation(size)).cast(odd[identity].type)
+    table = pa.table(columns)
+    delivered = name in ("inventory", "chunk_changes", "chat_items", "agent_traces")
+    return pa.concat_tables([table, table.take(random.integers(3, size=size // 2))]) if delivered else table

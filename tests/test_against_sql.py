@@ -1,4 +1,4 @@
-"""Every job whose result SQL can state, compared with DuckDB on sample, awkward and empty tables."""
+"""Every job whose result SQL can state, compared with DuckDB on sample, awkward, random and empty tables."""
 
 from functools import partial
 
@@ -21,7 +21,8 @@ from storelens.plans.retail import (
 )
 from storelens.plans.search import exact, exact_sql, feed, feed_sql, indexing, indexing_sql
 from storelens.streaming import commerce, commerce_sql, monitoring, monitoring_sql, retrieval, retrieval_sql
-from tests.support import assert_matches_sql, physical_plan
+from tests.odd_rows import ODD_TABLES, recombined
+from tests.support import assert_matches_sql, physical_plan, write_tables
 
 STATED = {
     audits.table_row_counts: audits_sql.TABLE_ROW_COUNTS,
@@ -110,13 +111,18 @@ def never_broadcasting(spark):
     return session
 
 
+@pytest.fixture(scope="module")
+def scrambled(spark, tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("scrambled"), **{name: recombined(name, 1) for name in ODD_TABLES})
+
+
 @pytest.mark.parametrize("job", STATED, ids=lambda job: job.__name__)
-def test_result_equals_sql(spark, never_broadcasting, job, sample, odd, empty, tiny):
+def test_result_equals_sql(spark, never_broadcasting, job, sample, odd, empty, tiny, scrambled):
     def check(session, source):
         result = job(session, source)
         plan = physical_plan(result)
         assert not any(node in plan for node in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython"))
         assert_matches_sql(result, source, STATED[job])
 
-    cases = [(spark, sample), (spark, odd), (spark, empty), (never_broadcasting, tiny)]
+    cases = [(spark, sample), (spark, odd), (spark, empty), (never_broadcasting, tiny), (never_broadcasting, scrambled)]
     concurrently(spark, [partial(check, *case) for case in cases])

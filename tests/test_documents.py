@@ -130,6 +130,11 @@ def test_documents_are_cut_where_the_subject_changes(spark, tmp_path):
     ]
 
 
+def test_an_endless_sentence_is_cut_too(spark, tmp_path):
+    source = write_tables(tmp_path, parsed_docs=[("a.pdf", parse_result(numbered_words(800)), None)])
+    assert [len(row[2].split()) for row in tuples(topics.chunk_documents_by_meaning(spark, source))] == [160] * 5
+
+
 def test_subject_chunks_hold_every_word_once(spark, any_source):
     chunked = {}
     for row in sorted(records(topics.chunk_documents_by_meaning(spark, any_source)), key=lambda r: r["chunk_position"]):
