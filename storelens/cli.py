@@ -7,6 +7,7 @@ import importlib
 import inspect
 import logging
 import pkgutil
+import tomllib
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -65,15 +66,21 @@ def main(arguments: Sequence[str] | None = None) -> None:
         case "metric":
             result = metric(spark, options.source or workspace, options.measure, options.by, options.where)
         case _:
-            job = jobs[options.job]
-            stores = "workspace" in inspect.signature(job).parameters
-            result = job(spark, options.source or workspace, **({"workspace": workspace} if stores else {}))
+            job, parameters = jobs[options.job], dict(options.set)
+            if "workspace" in inspect.signature(job).parameters:
+                parameters["workspace"] = workspace
+            result = job(spark, options.source or workspace, **parameters)
     if options.output:
         result.write.parquet(options.output)
     else:
         result.show(options.rows, truncate=60)
 
 
+def _assignment(text: str) -> tuple[str, object]:
+    [pair] = tomllib.loads(text).items()
+    return pair
+
+
 def _parser(jobs: dict) -> argparse.ArgumentParser:
     common = argparse.ArgumentParser(add_help=False)
     common.add_argument("--settings", help="TOML file that names the workspace")
@@ -86,7 +93,9 @@ def _parser(jobs: dict) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="storelens", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="list the jobs")
-    commands.add_parser("run", parents=[reading], help="run one job").add_argument("job", choices=jobs, metavar="JOB")
+    run = commands.add_parser("run", parents=[reading], help="run one job")
+    run.add_argument("job", choices=jobs, metavar="JOB")
+    run.add_argument("--set", action="append", default=[], type=_assignment, help="a job's parameter in TOML, as k=5")
     commands.add_parser("generate", parents=[common], help="generate the star schema at the configured sizes")
     commands.add_parser("drop", parents=[common], help="drop the workspace's retail and document tables")
     ingest = commands.add_parser("ingest", parents=[common], help="load a folder of files as the doc_files table")

@@ -41,5 +41,5 @@ def rounded_ratio(total: Column, count: Column, places: int) -> Column:
 
 
 def ranking_amount(column: str) -> Column:
-    """A sum of doubles without the noise in its last bits, so that equal amounts tie when ranked."""
-    return F.round(column, 6)
+    """A sum of doubles in whole millionths. Without the noise in its last bits, equal amounts tie when ranked."""
+    return F.expr(f"rint({column} * 1e6)")

@@ -139,8 +139,7 @@ def build_star_schema(
     """Generate a whole synthetic star schema as large as the source, and report the size of each table."""
     workspace = workspace or Workspace.scratch(spark)
     sizes = _sizes(**{t.name: read_table(spark, source, t.source_name) for t in (CUSTOMERS, PRODUCTS, STORES, ORDERS)})
-    settings = Settings(workspace.schema, workspace.folder, workspace.prefix, workspace.postfix, seed=seed, **sizes)
-    return write_star_schema(spark, settings)
+    return write_star_schema(spark, workspace.settings(seed=seed, **sizes))
 
 
 def _sizes(**tables: DataFrame) -> dict[str, int]:

@@ -27,7 +27,8 @@ _DICTIONARY = """table_name string, column_name string, ordinal int, data_type s
 
 def publish(workspace: Workspace, table: RetailTable, rows: DataFrame) -> DataFrame:
     """Create or replace one retail table, with a comment on the table and on every column."""
-    return workspace.replace(table.name, rows, table.comment, table.column_comments)
+    bucket_by = "order_id" if "order_id" in table.columns else None
+    return workspace.replace(table.name, rows, table.comment, table.column_comments, bucket_by)
 
 
 def publish_tables(workspace: Workspace, source: Source) -> None:

@@ -12,6 +12,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from storelens.functions.expressions import evaluated_once
 from storelens.functions.money import ranking_amount
 from storelens.plans.retail.metrics import star
 from storelens.plans.retail.model import DIMENSIONS, IN_STORE, LINE_REVENUE, resolve
@@ -216,7 +217,7 @@ def order_total_reconciliation(spark: SparkSession, source: Source) -> DataFrame
     return (
         line_totals(read_table(spark, source, "order_items"), "order_id")
         .join(headers, "order_id", "full")
-        .selectExpr("*", "round(total_amount - revenue, 4) AS difference")
+        .withColumn("difference", evaluated_once(F.expr("round(total_amount - revenue, 4)")))
         .selectExpr(
             "order_id",
             "coalesce(lines, 0) AS line_count",

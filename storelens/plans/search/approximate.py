@@ -84,11 +84,11 @@ def search_cell_index(
 
 
 def vector_search_approx(
-    spark: SparkSession, source: Source, workspace: Workspace | None = None, k: int = HITS
+    spark: SparkSession, source: Source, workspace: Workspace | None = None, k: int = HITS, rebuild: bool = False
 ) -> DataFrame:
     """Build the cell index of the current chunks once, and find ``k`` near chunks per test question in it."""
     workspace = workspace or Workspace.scratch(spark)
-    build_cell_index(workspace, live_chunks(read_table(spark, source, "chunk_changes"), "embedding", *SHOWN))
+    build_cell_index(workspace, live_chunks(read_table(spark, source, "chunk_changes"), "embedding", *SHOWN), rebuild)
     return search_cell_index(workspace, read_table(spark, source, "eval_questions"), k)
 
 

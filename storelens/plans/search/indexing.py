@@ -105,10 +105,12 @@ class SyncedIndex:
         return self.merge(changes.withColumn("commit_version", F.lit(version)))
 
 
-def build_vector_index(spark: SparkSession, source: Source, workspace: Workspace | None = None) -> DataFrame:
+def build_vector_index(
+    spark: SparkSession, source: Source, workspace: Workspace | None = None, rebuild: bool = False
+) -> DataFrame:
     """Embed every current chunk into the vector index, and try one search on it."""
     chunks = live_chunks(read_table(spark, source, "chunk_changes"), *SYNCED)
-    index = build_index(workspace or Workspace.scratch(spark), chunks)
+    index = build_index(workspace or Workspace.scratch(spark), chunks, rebuild)
     trial = small_frame(spark, [(1, _TRIAL_QUESTION)], "question_id bigint, query_text string")
     log.info("%r finds %s", _TRIAL_QUESTION, search_index(trial, index).select("source_file", "score").collect())
     return index

@@ -25,15 +25,16 @@ class Settings:
     stores: int = 50
     orders: int = 100_000
     seed: int = DEFAULT_SEED
+    buckets: int = 0
 
     def __post_init__(self) -> None:
         unfilled = [name for name, value in asdict(self).items() if _PLACEHOLDER.search(str(value))]
         if unfilled:
             raise ValueError(f"Fill in the placeholder settings: {', '.join(unfilled)}")
-        for name in ("customers", "products", "stores", "orders"):
+        for name in ("customers", "products", "stores", "orders", "buckets"):
             size = getattr(self, name)
             if not isinstance(size, int) or size < 0:
-                raise ValueError(f"The setting {name} must be a row count, not {size!r}")
+                raise ValueError(f"The setting {name} must be a count, not {size!r}")
 
     @classmethod
     def load(cls, path: str | Path) -> Settings:

@@ -21,7 +21,7 @@ class KeyedTable:
     An upsert writes its own rows only, however large the table is, and shows either wholly or not at all.
     To keep reads short, every ``fold_every`` batches are folded into one folder, every ``fold_every`` of
     those again, and so on; a row is thus rewritten only logarithmically often. Folded folders are no longer
-    read and are left to the storage's retention rules.
+    read and are left to the storage's retention rules. A table has one writer at a time.
     """
 
     spark: SparkSession

@@ -21,20 +21,25 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Workspace:
-    """Stores tables as ``{schema}.{prefix}_{name}{postfix}``, so that users can share a schema."""
+    """Stores tables as ``{schema}.{prefix}_{name}{postfix}``, so that users can share a schema.
+
+    With ``buckets``, tables that are mostly joined to each other are stored in that many buckets by their key.
+    """
 
     spark: SparkSession
     schema: str
     folder: str
     prefix: str = Settings.prefix
     postfix: str = Settings.postfix
+    buckets: int = Settings.buckets
 
     def __post_init__(self) -> None:
+        # Refuses an unusable schema, prefix or postfix before any work is done.
         self.table("table")
 
     @classmethod
     def from_settings(cls, spark: SparkSession, settings: Settings) -> Workspace:
-        return cls(spark, settings.schema, settings.folder, settings.prefix, settings.postfix)
+        return cls(spark, settings.schema, settings.folder, settings.prefix, settings.postfix, settings.buckets)
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Workspace:
@@ -42,6 +47,9 @@ class Workspace:
         name = f"storelens_{uuid.uuid4().hex}"
         return cls(spark, name, f"{shared_folder(spark)}/{name}")
 
+    def settings(self, **sizes: int) -> Settings:
+        return Settings(self.schema, self.folder, self.prefix, self.postfix, buckets=self.buckets, **sizes)
+
     def stored_name(self, name: str) -> str:
         return f"{self.prefix}_{name}{self.postfix}"
 
@@ -72,12 +80,13 @@ class Workspace:
         rows: DataFrame,
         comment: str,
         column_comments: Mapping[str, str] | None = None,
+        bucket_by: str | None = None,
     ) -> DataFrame:
         """Create or replace a described table, and return it as read back from the catalog."""
         self.ensure_schema()
         if column_comments:
             rows = rows.select([F.col(c).alias(c, metadata={"comment": column_comments[c]}) for c in rows.columns])
-        self._overwrite(name, rows)
+        self._overwrite(name, rows, bucket_by if self.buckets else None)
         self.spark.sql(f"COMMENT ON TABLE {self.table(name)} IS ?", [comment])
         return self.read(name)
 
@@ -102,19 +111,26 @@ class Workspace:
         listed = self.spark.sql(f"SHOW TABLES IN {self.schema}").collect()
         return sorted(row.tableName for row in listed if not row.isTemporary)
 
-    def _overwrite(self, name: str, rows: DataFrame) -> None:
+    def _overwrite(self, name: str, rows: DataFrame, bucket_by: str | None) -> None:
         table = self.table(name)
+
+        def save(frame: DataFrame, **options: str) -> None:
+            writer = frame.write
+            if bucket_by:
+                writer = frame.repartition(self.buckets, bucket_by).write.bucketBy(self.buckets, bucket_by)
+            writer.saveAsTable(table, mode="overwrite", **options)
+
         try:
-            rows.write.saveAsTable(table, mode="overwrite")
+            save(rows)
         except PySparkException as error:
             condition = error.getCondition() or ""
             if condition.startswith("UNSUPPORTED_OVERWRITE"):
                 # The rows are computed from the table that they replace.
-                materialize(rows).write.saveAsTable(table, mode="overwrite")
+                save(materialize(rows))
             elif condition == "LOCATION_ALREADY_EXISTS":
                 # Probably left by a stopped write, but the catalog cannot vouch for that, so they stay.
                 log.warning("Files unknown to the catalog lie in the folder of %s; writing beside them", table)
                 beside = f"{self.folder}/tables/{self.stored_name(name)}-{uuid.uuid4().hex}"
-                rows.write.saveAsTable(table, mode="overwrite", path=beside)
+                save(rows, path=beside)
             else:
                 raise

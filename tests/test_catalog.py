@@ -8,14 +8,14 @@ import pyarrow as pa
 import pytest
 
 from storelens.folders import shared_folder
-from storelens.plans.retail import publishing
+from storelens.plans.retail import publishing, sales, sales_sql
 from storelens.plans.retail.metrics import register_add_numbers
 from storelens.settings import Settings
 from storelens.sources.schemas import RETAIL_TABLES
 from storelens.sources.tables import read_table
 from storelens.sources.workspace import Workspace
 from tests.odd_rows import ODD_TABLES
-from tests.support import records, tuples, write_tables
+from tests.support import assert_matches_sql, physical_plan, records, tuples, write_tables
 
 
 def test_the_example_settings_are_refused_until_they_are_filled_in():
@@ -24,7 +24,7 @@ def test_the_example_settings_are_refused_until_they_are_filled_in():
 
 
 @pytest.mark.parametrize(
-    ("line", "complaint"), [("ordrs = 5", "Unknown settings: ordrs"), ("orders = -1", "row count")]
+    ("line", "complaint"), [("ordrs = 5", "Unknown settings: ordrs"), ("orders = -1", "must be a count")]
 )
 def test_mistaken_settings_are_refused(tmp_path, line, complaint):
     (tmp_path / "settings.toml").write_text(f'schema = "s"\nfolder = "f"\n{line}')
@@ -83,6 +83,14 @@ def test_publishing_keeps_every_row_and_describes_every_column(spark, odd, works
         assert tuples(read_table(spark, workspace, name)) == tuples(read_table(spark, odd, name))
 
 
+def test_bucketed_orders_and_lines_are_summed_and_joined_without_a_shuffle(spark, tiny, workspace, no_broadcast):
+    bucketed = replace(workspace, buckets=4)
+    publishing.publish_tables(bucketed, tiny)
+    assert "hashpartitioning(order_id" in physical_plan(sales.revenue_by_channel(spark, tiny))
+    assert "hashpartitioning(order_id" not in physical_plan(sales.revenue_by_channel(spark, bucketed))
+    assert_matches_sql(sales.revenue_by_channel(spark, bucketed), tiny, sales_sql.REVENUE_BY_CHANNEL)
+
+
 def test_a_source_with_another_schema_stops_publishing_before_it_starts(spark, workspace, tmp_path):
     source = write_tables(tmp_path, **ODD_TABLES | {"inventory": pa.table({"store_id": ["1"]})})
     with pytest.raises(ValueError, match="inventory holds struct<store_id:string>"):

@@ -1,5 +1,6 @@
 """The command line."""
 
+from datetime import date
 from pathlib import Path
 
 import pytest
@@ -16,9 +17,9 @@ def test_every_job_is_listed_and_is_in_the_readme(capsys):
     assert [name for name in listed if f"`{name}`" not in readme] == []
 
 
-def test_a_job_writes_its_result(spark, odd, tmp_path):
-    main(["run", "order_count", "--source", odd, "--output", str(tmp_path / "out")])
-    assert tuples(spark.read.parquet(str(tmp_path / "out"))) == [(8,)]
+def test_a_job_takes_parameters_and_writes_its_result(spark, odd, tmp_path):
+    main(["run", "monthly_revenue_for_year", "--set", "year=2023", "--source", odd, "--output", str(tmp_path / "out")])
+    assert tuples(spark.read.parquet(str(tmp_path / "out"))) == [(date(2023, 12, 1), 0)]
 
 
 def test_generate_query_and_drop_from_a_settings_file(workspace, tmp_path, capsys):
