@@ -46,7 +46,10 @@ class Cells(NamedTuple):
 
 
 def thinned(vectors: DataFrame, total: int, wanted: int) -> DataFrame:
-    """About ``wanted`` of the ``total`` rows, chosen by a hash of the first column and so the same every time."""
+    """About ``wanted`` of the ``total`` rows to place centres by, the same ones every time.
+
+    Only centres are ever derived from these; every row is still assigned to a cell afterwards.
+    """
     return vectors.where(f"pmod(xxhash64({vectors.columns[0]}), {max(total, 1)}) < {wanted}")
 
 

@@ -11,8 +11,7 @@ _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Hash instead of sort in joins whose partitions turn out small, and in sketch aggregations with few groups.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Lets an aggregation into a few hundred sketches hash its rows instead of sorting them.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Jobs run many short queries; these two let them share the code that Spark has compiled.

@@ -15,9 +15,15 @@ from tests.support import write_tables
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    # Half an hour off UTC, so that any dependence on the session's time zone shows.
-    conf = {"spark.sql.shuffle.partitions": "8", "spark.sql.session.timeZone": "Asia/Kolkata"}
-    session = build_session("local[*]", conf | {"spark.driver.memory": "6g"})
+    conf = {
+        "spark.sql.shuffle.partitions": "8",
+        # Not a whole number of hours off UTC, so that any dependence on the session's time zone shows.
+        "spark.sql.session.timeZone": "Asia/Kolkata",
+        "spark.driver.memory": "6g",
+        # Thousands of tiny queries never repay the optimizing compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:+UseParallelGC -XX:ReservedCodeCacheSize=400m",
+    }
+    session = build_session("local[*]", conf)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
