@@ -68,6 +68,16 @@ def hot_key_lanes(frame: DataFrame, key: Sequence[str]) -> DataFrame | None:
     return small_frame(frame.sparkSession, hot, "_key_hash bigint, _lanes bigint") if hot else None
 
 
+def within_key_range(frame: DataFrame, partner: DataFrame, key: str) -> DataFrame:
+    """Leave out the rows whose key is below or above all of the partner's, and so cannot join it.
+
+    Where ids grow with time, this keeps most older rows out of the shuffle of a join with recent ones. The
+    bounds are fetched now, so that they reach the scan as constants and can rule out whole files.
+    """
+    lowest, highest = partner.agg(F.min(key), F.max(key)).first()
+    return frame.where((F.col(key) >= F.lit(lowest)) & (F.col(key) <= F.lit(highest)))
+
+
 def having_keys(frame: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in ``keys``; null equals null."""
     return _filter_by_keys(frame, keys, on, "left_semi")

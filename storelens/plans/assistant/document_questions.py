@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storelens.functions.text import sentences, subject_tokens
@@ -17,32 +17,22 @@ NOT_COVERED = "The retrieved documents do not cover this question."
 def answer_from_documents(questions: DataFrame, changes: DataFrame) -> DataFrame:
     """Per question an ``answer_text`` of quotations with their sources, and the chunks that were retrieved.
 
-    Sentences are picked one at a time, each for taking up most of the question's words that are still open.
     Nothing is paraphrased, so every statement can be checked in the file that is cited for it.
     """
     # Function words would dominate a search by wording.
     keywords = questions.withColumn("query_text", F.array_join(subject_tokens("query_text"), " "))
-    hits = retrieve(keywords, changes, *SHOWN)
-    candidates = F.transform(
-        sentences(F.expr("coalesce(chunk_to_retrieve, '')")),
-        lambda sentence: F.struct(sentence.alias("sentence"), "source_file", subject_tokens(sentence).alias("terms")),
+    hit = F.struct("hit_rank", "chunk_id", _quotable().alias("quotable"))
+    retrieved = (
+        retrieve(keywords, changes, *SHOWN)
+        .groupBy("question_id", "strategy")
+        .agg(F.sort_array(F.collect_list(hit)).alias("hits"))
     )
-    retrieved = hits.groupBy("question_id", "strategy").agg(
-        F.sort_array(F.collect_list(F.struct("hit_rank", "chunk_id", candidates.alias("candidates")))).alias("hits")
-    )
-    ranked = """sort_array(transform(flatten(hits.candidates), (c, i) -> named_struct(
-                    'fresh', size(array_intersect(c.terms, array_except(asked, flatten(picked.terms)))),
-                    'shared', size(array_intersect(c.terms, asked)), 'earliness', -i, 'quote', c)), false)"""
-    usable = f"filter({ranked}, r -> r.shared > 0 AND NOT array_contains(picked.sentence, r.quote.sentence))"
-    quotes = f"""aggregate(sequence(1, {QUOTED_SENTENCES}),
-                           cast(array() AS array<struct<sentence: string, source_file: string, terms: array<string>>>),
-                           (picked, turn) -> concat(picked, slice({usable}, 1, 1).quote))"""
     cited = "transform(quotes, q -> q.sentence || ' (Source: ' || coalesce(q.source_file, 'unknown') || ')')"
     return (
         questions.select("question_id", "query_text")
         .join(retrieved, "question_id", "left")
         .withColumn("asked", subject_tokens("query_text"))
-        .withColumn("quotes", F.expr(quotes))
+        .withColumn("quotes", _best_quotes(F.flatten("hits.quotable"), F.col("asked")))
         .selectExpr(
             "question_id",
             "query_text",
@@ -59,3 +49,32 @@ def answer_document_questions(spark: SparkSession, source: Source) -> DataFrame:
     """Answer every test question from its three retrieved chunks, citing the source documents."""
     questions = read_table(spark, source, "eval_questions")
     return answer_from_documents(questions, read_table(spark, source, "chunk_changes"))
+
+
+def _quotable() -> Column:
+    """A hit's sentences, each with its source and its subject ``terms``."""
+    return F.transform(
+        sentences(F.expr("coalesce(chunk_to_retrieve, '')")),
+        lambda sentence: F.struct(sentence.alias("sentence"), "source_file", subject_tokens(sentence).alias("terms")),
+    )
+
+
+def _best_quotes(quotable: Column, asked: Column) -> Column:
+    """Pick sentences one at a time, each for taking up most of the ``asked`` words that are still open.
+
+    Ties go to the sentence with more asked words in all, then to the better hit. One without any is never picked.
+    """
+
+    def pick_one(picked: Column, _: Column) -> Column:
+        still_open = F.array_except(asked, F.flatten(picked["terms"]))
+
+        def merit(quote: Column, place: Column) -> Column:
+            fresh, shared = (F.size(F.array_intersect(quote["terms"], words)) for words in (still_open, asked))
+            return F.struct(fresh, shared, -place, quote.alias("quote"))
+
+        unused = F.filter(quotable, lambda quote: ~F.array_contains(picked["sentence"], quote["sentence"]))
+        fitting = F.filter(unused, lambda quote: F.arrays_overlap(quote["terms"], asked))
+        return F.concat(picked, F.slice(F.sort_array(F.transform(fitting, merit), asc=False), 1, 1)["quote"])
+
+    nothing = F.array().cast("array<struct<sentence: string, source_file: string, terms: array<string>>>")
+    return F.aggregate(F.array_repeat(F.lit(0), QUOTED_SENTENCES), nothing, pick_one)

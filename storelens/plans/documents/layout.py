@@ -22,15 +22,17 @@ _OBJECT = re.compile(rb"(?<!\d)(\d+)\s+\d+\s+obj\b(.*?)(?:endobj|\Z)", re.DOTALL
 _POINTER = re.compile(rb"(?<!\d)(\d+)\s+\d+\s+R\b")
 _STREAM = re.compile(rb"(.*?)stream\r?\n(.*)endstream", re.DOTALL)
 
+# A string operand: in round brackets, which may nest once, or as hexadecimal digits in angle brackets.
 _STRING = r"\((?:[^()\\]++|\\.|\([^()]*+\))*+\)|<[0-9A-Fa-f\s]*+>"
-_OPERATOR = "(?s)" + "|".join(
-    (
-        r"\bBI\s.*?\sEI\b",
-        rf"(?:{_STRING}|\[(?:{_STRING}|[-+\d.\s]++)*+\])\s*+(?:T[jJ]|['\x22])",
-        r"(?<![-\w.])(?:[-+]?[\d.]++\s++){1,6}+T[dDmfL]",
-        r"\bT\*|\bBT\b|\sDo\b",
-    )
-)
+
+# The drawing operators that matter for layout, each with the operands that precede it.
+_INLINE_IMAGE = r"\bBI\s.*?\sEI\b"
+_EXTERNAL_IMAGE = r"\sDo\b"
+_SHOW_TEXT = rf"(?:{_STRING}|\[(?:{_STRING}|[-+\d.\s]++)*+\])\s*+(?:T[jJ]|['\x22])"
+# Td and TD move the pen, Tm places it anew, Tf sets the type size and TL the line spacing.
+_SET_TEXT_STATE = r"(?<![-\w.])(?:[-+]?[\d.]++\s++){1,6}+T[dDmfL]"
+_NEXT_LINE, _BEGIN_TEXT = r"\bT\*", r"\bBT\b"
+_OPERATOR = "(?s)" + "|".join((_INLINE_IMAGE, _EXTERNAL_IMAGE, _SHOW_TEXT, _SET_TEXT_STATE, _NEXT_LINE, _BEGIN_TEXT))
 
 # A line is a title if its type is this much larger than the page's usual size.
 _TITLE_SIZE = 1.15
@@ -49,7 +51,7 @@ def page_elements(files: DataFrame) -> DataFrame:
         "coalesce(error, if(size(streams) = 0, 'no readable page', NULL)) AS error",
         "posexplode_outer(if(error IS NULL, streams, NULL)) AS (page_id, stream)",
     )
-    return _blocks(_lines(_marks(pages)))
+    return _blocks(_lines(_marks(_operators(pages))))
 
 
 def parse_pdf_layout(spark: SparkSession, source: Source) -> DataFrame:
@@ -57,23 +59,25 @@ def parse_pdf_layout(spark: SparkSession, source: Source) -> DataFrame:
     return page_elements(newest_pdfs(read_table(spark, source, "doc_files")))
 
 
-def _marks(pages: DataFrame) -> DataFrame:
-    """Every piece of text and every image, with its position and type size."""
-    operators = F.regexp_extract_all("stream", F.lit(_OPERATOR), 0)
-    so_far = "OVER (PARTITION BY file_name, page_id ORDER BY step ROWS UNBOUNDED PRECEDING)"
-    since_origin = "OVER (PARTITION BY file_name, page_id, origin ORDER BY step ROWS UNBOUNDED PRECEDING)"
+def _operators(pages: DataFrame) -> DataFrame:
+    """One row per operator ``op``, with the ``text`` it shows or its numbers as ``args``."""
+    codes = F.regexp_extract_all("stream", F.lit(_OPERATOR), 0)
     return (
         pages.repartition("file_name", "page_id")
-        .select("file_name", "page_id", "error", F.posexplode_outer(operators).alias("step", "code"))
+        .select("file_name", "page_id", "error", F.posexplode_outer(codes).alias("step", "code"))
+        # The two quote operators go to the next line before they show their text.
         .withColumn("op", F.expr("""if(right(code, 1) IN ("'", '"'), 'T*', right(code, 2))"""))
-        .withColumns(
-            {
-                "text": F.when(F.expr("left(code, 1) IN ('(', '<', '[')"), _shown_text("code")),
-                "args": F.when(F.expr("op IN ('Td', 'TD', 'Tm', 'Tf', 'TL')"), F.split("code", r"\s+")),
-            }
-        )
-        .withColumn("args", F.expr("try_cast(args AS array<double>)"))
-        .selectExpr(
+        .withColumn("text", F.when(F.expr("left(code, 1) IN ('(', '<', '[')"), _shown_text("code")))
+        .withColumn("args", F.when(F.expr("op IN ('Td', 'TD', 'Tm', 'Tf', 'TL')"), _numbers("code")))
+    )
+
+
+def _marks(operators: DataFrame) -> DataFrame:
+    """Every piece of text and every image, with its type size and its position, the sum of the moves so far."""
+    so_far = "OVER (PARTITION BY file_name, page_id ORDER BY step ROWS UNBOUNDED PRECEDING)"
+    since_origin = "OVER (PARTITION BY file_name, page_id, origin ORDER BY step ROWS UNBOUNDED PRECEDING)"
+    return (
+        operators.selectExpr(
             "* EXCEPT (code)",
             f"count_if(op IN ('BT', 'Tm')) {so_far} AS origin",
             f"last(CASE op WHEN 'TL' THEN get(args, 0) WHEN 'TD' THEN -get(args, 1) END, true) {so_far} AS leading",
@@ -140,6 +144,10 @@ def _blocks(lines: DataFrame) -> DataFrame:
     )
 
 
+def _numbers(code: str) -> Column:
+    return F.regexp_extract_all(code, F.lit(r"[-+\d.]+"), 0).try_cast("array<double>")
+
+
 def _shown_text(code: str) -> Column:
     """The text of a showing operator. In a list of strings, a wide step between two stands for a space."""
 

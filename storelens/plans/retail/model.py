@@ -68,7 +68,6 @@ class Term:
 class Quantity(NamedTuple):
     """Something to add up over a table's rows; or, if ``distinct``, to count the different values of."""
 
-    table: str
     sql: str
     distinct: bool = False
 
@@ -77,15 +76,16 @@ class Quantity(NamedTuple):
 
 
 QUANTITIES = {
-    "revenue": Quantity("order_items", LINE_REVENUE),
-    "units": Quantity("order_items", "order_items.quantity"),
-    "orders": Quantity("order_items", "order_items.order_id", distinct=True),
-    "discounts": Quantity("order_items", "order_items.discount_pct"),
-    "discount_values": Quantity("order_items", "int(order_items.discount_pct IS NOT NULL)"),
-    "stock": Quantity("inventory", "inventory.quantity_on_hand"),
-    "reorders": Quantity("inventory", "int(inventory.needs_reorder)"),
-    "ratings": Quantity("products", "products.rating"),
-    "rating_values": Quantity("products", "int(products.rating IS NOT NULL)"),
+    "revenue": Quantity(LINE_REVENUE),
+    "units": Quantity("order_items.quantity"),
+    "orders": Quantity("order_items.order_id", distinct=True),
+    "discounts": Quantity("order_items.discount_pct"),
+    "discount_values": Quantity("int(order_items.discount_pct IS NOT NULL)"),
+    "placed": Quantity("1"),
+    "stock": Quantity("inventory.quantity_on_hand"),
+    "reorders": Quantity("int(inventory.needs_reorder)"),
+    "ratings": Quantity("products.rating"),
+    "rating_values": Quantity("int(products.rating IS NOT NULL)"),
 }
 
 
@@ -110,7 +110,8 @@ class Measure(Term):
 MEASURES = (
     Measure("Line Item Revenue", "order_items", "{revenue}", ("revenue", "sales", "net revenue", "spend", "spending")),
     Measure("Units", "order_items", "{units}", ("units sold", "popular")),
-    Measure("Orders", "order_items", "{orders}", ("order count",)),
+    Measure("Orders With Lines", "order_items", "{orders}", ("orders", "order count")),
+    Measure("All Orders", "retail_orders", "{placed}", ("orders are there", "orders placed")),
     Measure("Order Value", "order_items", "try_divide({revenue}, {orders})"),
     Measure("Basket Size", "order_items", "try_divide({units}, {orders})"),
     Measure("Discount", "order_items", "try_divide({discounts}, {discount_values})", ("discount rate",)),

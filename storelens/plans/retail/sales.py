@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from storelens.functions.expressions import evaluated_once
 from storelens.functions.money import ranking_amount
+from storelens.operators.joins import within_key_range
 from storelens.plans.retail.metrics import star
 from storelens.plans.retail.model import DIMENSIONS, IN_STORE, LINE_REVENUE, resolve
 from storelens.sources.tables import Source, read_table
@@ -93,7 +94,9 @@ def monthly_revenue_for_year(spark: SparkSession, source: Source, year: int = 20
     """Revenue per month of one year."""
     # Unlike year(order_date), a range of dates reaches the Parquet scan.
     in_year = F.col("order_date").between(date(year, 1, 1), date(year, 12, 31))
-    return _per_month(_order_sales(spark, source).where(in_year))
+    orders = read_table(spark, source, "retail_orders").where(in_year)
+    lines = within_key_range(read_table(spark, source, "order_items"), orders, "order_id")
+    return _per_month(line_totals(lines, "order_id").join(orders, "order_id"))
 
 
 def revenue_by_channel(spark: SparkSession, source: Source) -> DataFrame:

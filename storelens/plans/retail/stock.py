@@ -7,7 +7,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from storelens.operators.joins import balanced_join
+from storelens.operators.joins import balanced_join, within_key_range
 from storelens.plans.retail.model import IN_STORE, STOCK_DATE, STORE_FORMATS
 from storelens.sources.tables import Source, read_table
 
@@ -46,7 +46,7 @@ def reorder_days_of_cover(spark: SparkSession, source: Source, as_of: date = STO
     orders = read_table(spark, source, "retail_orders").where(in_period & (F.col("channel") == IN_STORE))
     lines = read_table(spark, source, "order_items").select("order_id", "product_id", "quantity")
     sold = (
-        balanced_join(lines, orders.select("order_id", "store_id"), ["order_id"])
+        balanced_join(within_key_range(lines, orders, "order_id"), orders.select("order_id", "store_id"), ["order_id"])
         .groupBy("store_id", "product_id")
         .agg(F.sum("quantity").alias("units"))
     )

@@ -109,6 +109,7 @@ def test_a_metric_reads_only_the_tables_and_columns_it_needs(spark, tiny):
     [
         (sales.monthly_revenue_for_year, "GreaterThanOrEqual(order_date,2024-01-01)"),
         (sales.top_store_by_order_value, "EqualTo(channel,in-store)"),
+        (stock.reorder_days_of_cover, "GreaterThanOrEqual(order_id,"),
         (stock.reorder_list, "EqualTo(needs_reorder,true)"),
     ],
 )
