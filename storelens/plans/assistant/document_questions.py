@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from storelens.functions.expressions import evaluated_once
 from storelens.functions.text import sentences, subject_tokens
 from storelens.plans.search.exact import NO_HITS, SHOWN, retrieve
 from storelens.sources.tables import Source, read_table
@@ -31,8 +32,9 @@ def answer_from_documents(questions: DataFrame, changes: DataFrame) -> DataFrame
     return (
         questions.select("question_id", "query_text")
         .join(retrieved, "question_id", "left")
-        .withColumn("asked", subject_tokens("query_text"))
-        .withColumn("quotes", _best_quotes(F.flatten("hits.quotable"), F.col("asked")))
+        .withColumn("asked", evaluated_once(subject_tokens("query_text")))
+        .withColumn("fitting", evaluated_once(_fitting(F.flatten("hits.quotable"), F.col("asked"))))
+        .withColumn("quotes", _best_quotes(F.col("fitting")))
         .selectExpr(
             "question_id",
             "query_text",
@@ -59,22 +61,25 @@ def _quotable() -> Column:
     )
 
 
-def _best_quotes(quotable: Column, asked: Column) -> Column:
-    """Pick sentences one at a time, each for taking up most of the ``asked`` words that are still open.
+def _fitting(quotable: Column, asked: Column) -> Column:
+    """The sentences that have any of the ``asked`` words, with only those words left as their ``terms``."""
+    narrowed = F.transform(quotable, lambda quote: quote.withField("terms", F.array_intersect(asked, quote["terms"])))
+    return F.filter(narrowed, lambda quote: F.size(quote["terms"]) > 0)
 
-    Ties go to the sentence with more asked words in all, then to the better hit. One without any is never picked.
+
+def _best_quotes(fitting: Column) -> Column:
+    """Pick sentences one at a time, each for taking up most of the asked words that are still open.
+
+    Ties go to the sentence with more asked words in all, then to the better hit.
     """
 
     def pick_one(picked: Column, _: Column) -> Column:
-        still_open = F.array_except(asked, F.flatten(picked["terms"]))
-
         def merit(quote: Column, place: Column) -> Column:
-            fresh, shared = (F.size(F.array_intersect(quote["terms"], words)) for words in (still_open, asked))
-            return F.struct(fresh, shared, -place, quote.alias("quote"))
+            still_open = F.array_except(quote["terms"], F.flatten(picked["terms"]))
+            return F.struct(F.size(still_open), F.size(quote["terms"]), -place, quote.alias("quote"))
 
-        unused = F.filter(quotable, lambda quote: ~F.array_contains(picked["sentence"], quote["sentence"]))
-        fitting = F.filter(unused, lambda quote: F.arrays_overlap(quote["terms"], asked))
-        return F.concat(picked, F.slice(F.sort_array(F.transform(fitting, merit), asc=False), 1, 1)["quote"])
+        unused = F.filter(fitting, lambda quote: ~F.array_contains(picked["sentence"], quote["sentence"]))
+        return F.concat(picked, F.slice(F.sort_array(F.transform(unused, merit), asc=False), 1, 1)["quote"])
 
     nothing = F.array().cast("array<struct<sentence: string, source_file: string, terms: array<string>>>")
     return F.aggregate(F.array_repeat(F.lit(0), QUOTED_SENTENCES), nothing, pick_one)

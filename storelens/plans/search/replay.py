@@ -26,9 +26,9 @@ from storelens.plans.search.feed import live_chunks
 from storelens.sources.tables import Source, read_table
 
 # These only shift work between the steps; the guarantee holds for any values. They are the size of the first
-# guess, and the token lookups per chunk of the corpus beyond which exact search is cheaper than the join.
+# guess, and the request length and token lookups per chunk of the corpus beyond which exact search is cheaper.
 _GUIDING_TOKENS, _LEADERS_PER_TOKEN = 4, 3
-_LOOKUPS_PER_CHUNK = 0.5
+_MOST_TERMS, _LOOKUPS_PER_CHUNK = 128, 0.5
 
 _VECTOR = "arrays_zip(terms.token, terms.weight)"
 _SCORE = "aggregate(terms, 0D, (sum, term) -> sum + term.weight * coalesce(try_element_at(weights, term.token), 0D))"
@@ -54,9 +54,11 @@ def best_chunks(requests: DataFrame, chunks: DataFrame, quality: float = 0.9) ->
     held = chunk_terms.selectExpr("chunk_id", "map_from_arrays(terms.token, terms.weight) AS weights")
     asked = materialize(_requests(_unit_terms(request_bags, "text_key", _lexicon(postings))))
 
-    first = materialize(_with_floors(_first_guess(asked.drop("text_key").distinct(), held), quality))
+    distinct, short = asked.drop("text_key").distinct(), F.size("terms") <= _MOST_TERMS
+    first = materialize(_with_floors(_first_guess(distinct.where(short), held), quality))
     prunable = F.col("lookups") <= _LOOKUPS_PER_CHUNK
-    scored = [first, _challengers(first.where(prunable), postings, held), _exactly(first.where(~prunable), chunk_terms)]
+    rest = union_all(frame.select("request", "terms") for frame in (distinct.where(~short), first.where(~prunable)))
+    scored = [first, _challengers(first.where(prunable), postings, held), _exactly(rest, chunk_terms)]
     best = _best_per_request(union_all(frame.select("request", "chunk_id", "score") for frame in scored))
     matched = materialize(balanced_join(asked.select("text_key", "request"), best, ["request"]).drop("request"))
     traces = keyed.select("trace_id", "text_key")

@@ -14,7 +14,7 @@ from storelens.plans.documents.chunking import store_chunks
 from storelens.plans.search import approximate, embeddings, exact, exact_sql, indexing, replay
 from storelens.plans.search.feed_sql import LIVE_CHUNKS
 from storelens.sources.tables import read_table
-from tests.odd_rows import change, trace, vector
+from tests.odd_rows import change, numbered_words, trace, vector
 from tests.support import duck, records, tuples, write_tables
 
 QUESTIONS = "question_id bigint, query_text string"
@@ -215,4 +215,6 @@ def test_matching_can_be_exact_even_with_hot_tokens_and_no_broadcast(spark, tmp_
 
     chunks = [change(f"c{i}", 1, "insert", "everywhere " + (text(30) if i % 3 else "t1 t2")) for i in range(600)]
     traces = [trace(i, 0, request_text=text(8) if i % 3 else "everywhere") for i in range(300)]
+    chunks.append(change("long", 1, "insert", f"everywhere {numbered_words(300)}"))
+    traces.append(trace(300, 0, request_text=f"t1 {numbered_words(200)}"))
     _assert_matches_within(spark, write_tables(tmp_path, chunk_changes=chunks, agent_traces=traces), 1)
