@@ -20,8 +20,6 @@ def spark() -> SparkSession:
         # Not a whole number of hours off UTC, so that any dependence on the session's time zone shows.
         "spark.sql.session.timeZone": "Asia/Kolkata",
         "spark.driver.memory": "6g",
-        # Thousands of tiny queries never repay the optimizing compiler.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:+UseParallelGC -XX:ReservedCodeCacheSize=400m",
     }
     session = build_session("local[*]", conf)
     session.sparkContext.setLogLevel("ERROR")
