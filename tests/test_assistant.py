@@ -134,7 +134,11 @@ def test_data_questions_are_understood_and_answered_as_their_sql_would(spark, ti
         "Our first 3 customers by spend?": ("Line Item Revenue", ["customer_id"], "DESC, group_value\nLIMIT 3"),
         "monthly in-store sales for 2024": ("Line Item Revenue", ["order_month"], "'in-store' AND year"),
         "units per month": ("Units", ["order_month"], "ORDER BY group_value"),
-        "Rank every state by rders for week 5.": ("Orders With Lines", ["customer_state"], "weekofyear(order_date) = 5"),
+        "Rank every state by rders for week 5.": (
+            "Orders With Lines",
+            ["customer_state"],
+            "weekofyear(order_date) = 5",
+        ),
         "Where was basket size lowest, per brand, over 21 weeks?": ("Basket Size", ["brand"], "NULLS LAST"),
         "order value by channel and loyalty tier": ("Order Value", ["channel", "loyalty_tier"], "LIMIT 100"),
         "popular product categories, online against in-store": ("Units", ["channel", "category"], "JOIN products"),
