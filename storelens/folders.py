@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -15,13 +14,11 @@ _MARKER = "_COMPLETE"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder for intermediate results: ``spark.checkpoint.dir``, which a cluster has to name."""
+    """The folder for intermediate results: ``spark.checkpoint.dir`` or, where that is unset, one in the warehouse."""
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if context.getCheckpointDir() is None:
-        if not configured and context.master.partition("[")[0] != "local":
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="storelens-"))
+        context.setCheckpointDir(configured or f"{spark.conf.get('spark.sql.warehouse.dir')}/checkpoints")
     return (configured or context.getCheckpointDir()).rstrip("/")
 
 

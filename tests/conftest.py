@@ -14,8 +14,9 @@ from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")
-def spark() -> SparkSession:
+def spark(tmp_path_factory) -> SparkSession:
     conf = {
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.sql.shuffle.partitions": "8",
         # Not a whole number of hours off UTC, so that any dependence on the session's time zone shows.
         "spark.sql.session.timeZone": "Asia/Kolkata",
@@ -28,14 +29,20 @@ def spark() -> SparkSession:
     return session
 
 
+def _test_data(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytest.ExitCode.USAGE_ERROR)
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 @pytest.fixture(scope="session")
 def sample() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _test_data("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def tiny() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _test_data("sf0.001")
 
 
 @pytest.fixture(scope="session")
