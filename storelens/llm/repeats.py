@@ -65,8 +65,8 @@ def remove_repeats(
     character. Null text is empty. Rows without an id are left out, and of rows that share one the first text in byte
     order counts. ``crowded`` and ``shard_bytes`` bound a task's memory and do not affect the result.
     """
-    if length < 1:
-        raise ValueError("A repeat has at least one byte")
+    if length < 2:
+        raise ValueError("A repeat has at least two bytes")
     shards = Shards(documents, shard_bytes=shard_bytes)
 
     def anchors(shard: Shard) -> tuple[np.ndarray, np.ndarray]:
@@ -83,7 +83,7 @@ def remove_repeats(
 
 
 def _anchor_bytes(length: int) -> int:
-    return max(1, length * 2 // 5)
+    return (2 * length + 4) // 5
 
 
 def _rolling_hashes(data: np.ndarray, width: int, overlap: int = 0) -> Iterator[tuple[int, np.ndarray]]:
