@@ -21,8 +21,9 @@ from storelens.functions.expressions import evaluated_once
 from storelens.llm.columns import bind, gram_hashes, indexes, or_empty, spaced_words
 
 BUCKETS = 1 << 14
-# Ordinary prose scores about zero, being most of the corpus as well as of the trusted text.
-THRESHOLD = -0.15
+# Prose scores about zero, being most of the corpus as well as of the trusted text, and junk below -1. Halfway leaves
+# room for a language of which few documents are trusted.
+THRESHOLD = -0.5
 FEWEST_WORDS = 10
 MOST_REPEATED_PERCENT = 20
 REPEAT_WINDOW = 5
