@@ -2,8 +2,10 @@
 
 Lines are parsed like log messages, in a tree of fixed depth (He et al., "Drain", 2017): the first level is the
 number of tokens and the next ones are the leading tokens, where a token with a digit or an address is a field.
-That parser merges the lines of a leaf one after another. Here they vote, so that order does not matter: a line's
-core is its best-supported tokens, and any token with under half the support of the core becomes a field too.
+That parser merges the lines of a leaf one after another. Here they vote, so that order does not matter. A token's
+support is the number of lines in the leaf that have it at that position, and a line's core is its best-supported
+tokens. The lines whose core has a majority form one template, with a field wherever they differ. In any other line,
+a token with under half the support of the core is a field, which lets smaller templates share the leaf.
 
 Every line is tokenized once, into a narrow row. Only the lines of leaves large enough to recur are looked at again.
 """
@@ -50,7 +52,7 @@ def find_boilerplate(documents: DataFrame, parsing: Parsing = Parsing()) -> Data
     texts = documents.select(_identity().alias("document"), "text")
     with Scratch(documents.sparkSession) as scratch:
         lines = scratch.store(_lines_of_large_leaves(scratch, texts, parsing))
-        templates = scratch.store(_templates(scratch, lines, parsing))
+        templates = scratch.store(_templates(scratch.store(_voted_shapes(scratch, lines, parsing))))
         uses = scratch.store(
             balanced_join(lines.select("document", "number", "share", "shape"), templates, ["shape"])
             .groupBy("document", "template")
@@ -95,7 +97,7 @@ def _masked(tokens: Column) -> Column:
 
 
 def _lines_of_large_leaves(scratch: Scratch, texts: DataFrame, parsing: Parsing) -> DataFrame:
-    """``(document, number, leaf, share, tokens, shape)``: a line's part of its text, masked tokens and their hash."""
+    """Per line its place, its ``leaf`` and ``leaf_size``, its ``share`` of the text, masked ``tokens`` and their hash."""
     path = F.xxhash64(F.size("tokens"), _masked(F.slice("tokens", 1, parsing.leading_tokens)))
     placed = scratch.store(
         texts.select("document", F.posexplode(F.split("text", "\n")).alias("number", "line"))
@@ -107,7 +109,7 @@ def _lines_of_large_leaves(scratch: Scratch, texts: DataFrame, parsing: Parsing)
     wanted = (
         balanced_join(placed, large, ["leaf"])
         .groupBy("document")
-        .agg(F.collect_set(F.struct("number", "leaf")).alias("places"))
+        .agg(F.collect_set(F.struct("number", "leaf", F.col("count").alias("leaf_size"))).alias("places"))
     )
 
     def fetch(lines: Column) -> Column:
@@ -127,27 +129,36 @@ def _lines_of_large_leaves(scratch: Scratch, texts: DataFrame, parsing: Parsing)
         .withColumn("size", F.length("text") + 1)
         .select("document", F.inline(bind(F.split("text", "\n"), fetch)))
         .distinct()
-        .select("document", "number", "leaf", "share", evaluated_once(tokens).alias("tokens"))
+        .select("document", "number", "leaf", "leaf_size", "share", evaluated_once(tokens).alias("tokens"))
         .withColumn("shape", F.xxhash64("tokens"))
     )
 
 
-def _templates(scratch: Scratch, lines: DataFrame, parsing: Parsing) -> DataFrame:
-    """``(shape, template)``. A token's support is the number of lines in its leaf that have it at that position."""
-    shapes = scratch.store(lines.groupBy("leaf", "shape", "tokens").count())
-    votes = shapes.select("leaf", "shape", "count", F.posexplode("tokens").alias("at", "token")).select(
-        "shape", "count", "at", "token", F.xxhash64("leaf", "at", "token").alias("choice")
-    )
+def _voted_shapes(scratch: Scratch, lines: DataFrame, parsing: Parsing) -> DataFrame:
+    """Per distinct ``shape`` of line, the ``votes`` for its tokens in order and the support of its ``core``."""
+    shapes = scratch.store(lines.groupBy("leaf", "leaf_size", "shape", "tokens").count())
+    votes = shapes.select("*", F.posexplode("tokens").alias("at", "token")).drop("tokens")
+    votes = votes.withColumn("choice", F.xxhash64("leaf", "at", "token"))
     supports = votes.groupBy("choice").agg(F.sum("count").alias("support"))
     core_size = F.ceil(F.size("votes") * parsing.core_percent / 100).cast("int")
-    core_support = F.element_at(F.sort_array("votes.support", asc=False), core_size)
-
-    def generalised(core: Column) -> Column:
-        return F.transform("votes", lambda vote: F.when(2 * vote["support"] < core, FIELD).otherwise(vote["token"]))
-
     return (
         balanced_join(votes, supports, ["choice"])
-        .groupBy("shape")
+        .groupBy("leaf", "leaf_size", "shape")
         .agg(F.sort_array(F.collect_list(F.struct("at", "token", "support"))).alias("votes"))
-        .select("shape", F.concat_ws(" ", bind(core_support, generalised)).alias("template"))
+        .withColumn("core", F.element_at(F.sort_array("votes.support", asc=False), core_size))
+    )
+
+
+def _templates(shapes: DataFrame) -> DataFrame:
+    """``(shape, template)``."""
+    main, minor = shapes.where("2 * core > leaf_size"), shapes.where("2 * core <= leaf_size")
+    merged = (
+        main.select("leaf", F.inline("votes"))
+        .groupBy("leaf", "at")
+        .agg(F.when(F.min("token") == F.max("token"), F.min("token")).otherwise(FIELD).alias("token"))
+        .groupBy("leaf")
+        .agg(F.concat_ws(" ", F.sort_array(F.collect_list(F.struct("at", "token")))["token"]).alias("template"))
     )
+    own = F.transform("votes", lambda vote: F.when(2 * vote["support"] < F.col("core"), FIELD).otherwise(vote["token"]))
+    in_main = balanced_join(main.select("leaf", "shape"), merged, ["leaf"]).drop("leaf")
+    return in_main.unionByName(minor.select("shape", F.concat_ws(" ", own).alias("template")))
