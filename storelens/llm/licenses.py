@@ -31,7 +31,8 @@ def match_licenses(
     Ties go to the stricter terms, then to the later name. Null text, and a passage or template of under two words,
     match nothing. Repeated rows count once.
     """
-    rows = [(number, *template) for number, template in enumerate(common_templates() if templates is None else templates)]
+    templates = common_templates() if templates is None else templates
+    rows = [(number, *template) for number, template in enumerate(templates)]
     known = small_frame(documents.sparkSession, rows, "template int, license string, terms string, text string")
     known = known.select("*", evaluated_once(bind(_normalised(F.col("text")), _bigrams)).alias("bigrams"))
     postings = known.select(

@@ -97,7 +97,7 @@ def _masked(tokens: Column) -> Column:
 
 
 def _lines_of_large_leaves(scratch: Scratch, texts: DataFrame, parsing: Parsing) -> DataFrame:
-    """Per line its place, its ``leaf`` and ``leaf_size``, its ``share`` of the text, masked ``tokens`` and their hash."""
+    """Per line its place, ``leaf`` and ``leaf_size``, ``share`` of the text, masked ``tokens`` and their hash."""
     path = F.xxhash64(F.size("tokens"), _masked(F.slice("tokens", 1, parsing.leading_tokens)))
     placed = scratch.store(
         texts.select("document", F.posexplode(F.split("text", "\n")).alias("number", "line"))

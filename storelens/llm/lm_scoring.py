@@ -20,7 +20,8 @@ from storelens.llm.shards import SHARD_BYTES, Shard, Shards
 from storelens.operators.frames import materialize
 
 ORDER = 4
-_SCORES = "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, log_counts double, bits double, size bigint"
+_SCORES = """doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, log_counts double, bits double,
+    size bigint"""
 
 
 def score_documents(
@@ -85,7 +86,8 @@ def _tokens(words: pa.ListArray) -> Encoded:
     """Each text's words and its end, for which the empty word stands."""
     ids, offsets, distinct = encode(words.values, words.offsets.to_numpy())
     ended = np.insert(ids, offsets[1:], len(distinct))
-    return Encoded(ended, offsets + np.arange(len(offsets)), pa.concat_arrays([distinct, pa.array([""], distinct.type)]))
+    with_end = pa.concat_arrays([distinct, pa.array([""], distinct.type)])
+    return Encoded(ended, offsets + np.arange(len(offsets)), with_end)
 
 
 def _grams(words: pa.ListArray, order: int) -> Encoded:

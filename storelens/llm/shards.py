@@ -136,7 +136,7 @@ class Census:
         return self.reports.groupBy("part").applyInArrow(add_up, "key bigint, count bigint")
 
     def lookup(self, values: DataFrame) -> DataFrame:
-        """Replies from a table ``(key, value)`` that has binary values of one size for all keys, which fit the width."""
+        """Replies from a table ``(key, value)`` with binary values of one size. Keys have to fit the width."""
         width = self.width
 
         def answer(reports: pa.Table, known: pa.Table) -> pa.Table:
