@@ -1,8 +1,8 @@
 """Running values over ordered groups that are too large for one task.
 
-A window over a group sends the whole group to one task. Here the group is cut into consecutive slices,
-such as hours. Each slice is scanned on its own, and only one summary per slice passes through a window
-over the group, to tell the slice what came before it. Group and slice values must not be null.
+A window over a group sends the whole group to one task. Here the rows are first cut into slices of about equal size
+along their full order. Each slice is scanned on its own, and only one summary per slice passes through a window
+over the group, to tell the slice what came before it. Group values must not be null.
 """
 
 from __future__ import annotations
@@ -12,35 +12,43 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from storelens.operators.frames import materialize
 
-def with_position(
-    frame: DataFrame, name: str, group_by: Sequence[str], slice_by: Column, order_by: Sequence[str]
-) -> DataFrame:
-    """Number the rows of each group from 0, by slice and then by ``order_by``, which must be unique."""
-    rows, within_slice = _with_earlier(frame, group_by, slice_by, order_by, F.lit(1), F.sum)
+SLICE = "_slice"
+
+
+def in_slices(frame: DataFrame, order_by: Sequence[str]) -> DataFrame:
+    """Store the rows with the number of their slice. ``order_by`` is the group's columns and then its order.
+
+    The borders are quantiles that Spark estimates, so storing the rows is what keeps them the same for every reader.
+    """
+    return materialize(frame.repartitionByRange(*order_by).withColumn(SLICE, F.spark_partition_id()))
+
+
+def with_position(sliced: DataFrame, name: str, group_by: Sequence[str], order_by: Sequence[str]) -> DataFrame:
+    """Number the rows of each group from 0 by ``order_by``, which must be unique."""
+    rows, within_slice = _with_earlier(sliced, group_by, order_by, F.lit(1), F.sum)
     position = F.expr("coalesce(_earlier, 0) - 1") + F.row_number().over(within_slice)
-    return rows.select(*frame.columns, position.alias(name))
+    return rows.select(*sliced.columns, position.alias(name)).drop(SLICE)
 
 
 def with_running_max(
-    frame: DataFrame, name: str, value: str, group_by: Sequence[str], slice_by: Column, order_by: Sequence[str]
+    sliced: DataFrame, name: str, value: str, group_by: Sequence[str], order_by: Sequence[str]
 ) -> DataFrame:
     """Add the greatest ``value`` of each row's group up to and including that row."""
-    rows, within_slice = _with_earlier(frame, group_by, slice_by, order_by, value, F.max)
-    return rows.select(*frame.columns, F.greatest("_earlier", F.max(value).over(within_slice)).alias(name))
+    rows, within_slice = _with_earlier(sliced, group_by, order_by, value, F.max)
+    return rows.select(*sliced.columns, F.greatest("_earlier", F.max(value).over(within_slice)).alias(name)).drop(SLICE)
 
 
 def _with_earlier(
-    frame: DataFrame,
+    sliced: DataFrame,
     group_by: Sequence[str],
-    slice_by: Column,
     order_by: Sequence[str],
     value: Column | str,
     combine: Callable[[Column | str], Column],
 ) -> tuple[DataFrame, WindowSpec]:
-    sliced = frame.withColumn("_slice", slice_by)
-    slice_key = [*group_by, "_slice"]
-    before = Window.partitionBy(*group_by).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    slice_key = [*group_by, SLICE]
+    before = Window.partitionBy(*group_by).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
     earlier = (
         sliced.groupBy(slice_key)
         .agg(combine(value).alias("_summary"))
@@ -50,4 +58,5 @@ def _with_earlier(
     within_slice = (
         Window.partitionBy(slice_key).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    return sliced.join(earlier, slice_key, "left"), within_slice
+    # Only the first group of a slice can have begun before it, so this is one row per shuffle partition at most.
+    return sliced.join(F.broadcast(earlier), slice_key, "left"), within_slice

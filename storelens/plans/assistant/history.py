@@ -12,10 +12,9 @@ from pyspark.sql import functions as F
 
 from storelens.functions import variants
 from storelens.functions.text import contains_any, trimmed
-from storelens.functions.times import HOUR, time_slot
 from storelens.operators.frames import concurrently, materialize
 from storelens.operators.joins import balanced_join
-from storelens.operators.running import with_position
+from storelens.operators.running import SLICE, in_slices, with_position
 from storelens.sources.tables import Source, read_table
 from storelens.sources.workspace import Workspace
 
@@ -63,7 +62,7 @@ def normalize_history(spark: SparkSession, source: Source, workspace: Workspace
     replayable = variants.list_at("item", "$.content").isNotNull() & variants.value_at("item", "$.id").isNotNull()
     text = F.when(F.expr("type = 'message' AND role = 'assistant'") & ~replayable, message_text())
     collapsed = "to_json(named_struct('role', 'assistant', 'content', text))"
-    kept = materialize(
+    items = (
         read_items(read_table(spark, source, "chat_items"))
         .where(f"(type IN ('{TOOL_CALL}', '{TOOL_OUTPUT}')) IS NOT TRUE")
         .withColumn("text", text)
@@ -77,13 +76,13 @@ def normalize_history(spark: SparkSession, source: Source, workspace: Workspace
         )
         .distinct()
     )
-    by_hour = time_slot("created_at", HOUR)
+    kept = in_slices(items, ["session_id", "created_at", "item_id"])
     history = (
-        with_position(kept.where("readable"), "position", ["session_id"], by_hour, ["created_at", "item_id"])
+        with_position(kept.where("readable"), "position", ["session_id"], ["created_at", "item_id"])
         .selectExpr("item_id", "session_id", "int(position) AS item_position", "collapsed", "item_json")
         .orderBy("session_id", "item_position")
     )
-    unreadable = kept.where("NOT readable").drop("readable", "collapsed")
+    unreadable = kept.where("NOT readable").drop("readable", "collapsed", SLICE)
     stored, _ = concurrently(
         spark,
         [

@@ -8,10 +8,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storelens.functions.times import HOUR, time_slot, utc_date, utc_month
+from storelens.functions.times import utc_date, utc_month
 from storelens.operators.frames import materialize
 from storelens.operators.joins import balanced_join
-from storelens.operators.running import with_running_max
+from storelens.operators.running import in_slices, with_running_max
 from storelens.plans.search.feed import IS_DELETE
 from storelens.sources.tables import Source, read_table
 
@@ -103,10 +103,11 @@ def stale_retrievals(spark: SparkSession, source: Source) -> DataFrame:
     )
     ever_deleted = feed.where(IS_DELETE).select("chunk_id").distinct()
     events = changes.unionByName(retrievals, allowMissingColumns=True)
-    timeline = materialize(balanced_join(events, ever_deleted, ["chunk_id"]).distinct())
     # A change has a null trace_id, which sorts it before the retrievals of the same instant.
+    order = ["moment", "trace_id"]
+    timeline = in_slices(balanced_join(events, ever_deleted, ["chunk_id"]).distinct(), ["chunk_id", *order])
     return (
-        with_running_max(timeline, "state", "change", ["chunk_id"], time_slot("moment", HOUR), ["moment", "trace_id"])
+        with_running_max(timeline, "state", "change", ["chunk_id"], order)
         .where("trace_id IS NOT NULL AND state.deleted")
         .selectExpr(
             "trace_id", "chunk_id", "moment AS request_time", "state.source_file", "state.committed_at AS deleted_at"

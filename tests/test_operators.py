@@ -9,7 +9,7 @@ from storelens.operators.frames import small_frame
 from storelens.operators.joins import balanced_join
 from storelens.operators.matching import token_cosine, top_matches, vector_cosine
 from storelens.operators.quality import BrokenKeyError, require_key
-from storelens.operators.running import with_position, with_running_max
+from storelens.operators.running import SLICE, in_slices, with_position, with_running_max
 from tests.support import assert_same_rows, physical_plan, tuples
 
 
@@ -47,13 +47,16 @@ def test_a_balanced_join_spreads_even_exact_copies(spark, skewed, no_broadcast):
 
 
 def test_running_values_equal_a_window_over_the_whole_group(spark):
-    rows = spark.range(3_000).selectExpr("id", "least(id % 7, 2) AS key", "nullif(hash(id) % 500, 0) AS value")
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = session.range(3_000).selectExpr("id", "least(id % 7, 2) AS key", "nullif(hash(id) % 500, 0) AS value")
     whole = "OVER (PARTITION BY key ORDER BY id)"
-    slices = F.expr("id div 100")
-    assert tuples(with_position(rows, "n", ["key"], slices, ["id"])) == tuples(
+    sliced = in_slices(rows, ["key", "id"])
+    assert sliced.groupBy(SLICE).count().agg(F.max("count")).first()[0] < 3_000 / 4
+    assert tuples(with_position(sliced, "n", ["key"], ["id"])) == tuples(
         rows.selectExpr("*", f"row_number() {whole} - 1")
     )
-    assert tuples(with_running_max(rows, "m", "value", ["key"], slices, ["id"])) == tuples(
+    assert tuples(with_running_max(sliced, "m", "value", ["key"], ["id"])) == tuples(
         rows.selectExpr("*", f"max(value) {whole}")
     )
 
