@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storelens.folders import shared_folder
-from storelens.operators.frames import materialize
 from storelens.settings import Settings
 
 log = logging.getLogger(__name__)
@@ -91,8 +90,9 @@ class Workspace:
         return self.read(name)
 
     def set_properties(self, name: str, properties: Mapping[str, str]) -> None:
-        pairs = ", ".join("? = ?" for _ in properties)
-        values = [text for pair in properties.items() for text in pair]
+        pairs = ", ".join(f":key{number} = :value{number}" for number in range(len(properties)))
+        values = {f"key{number}": key for number, key in enumerate(properties)}
+        values |= {f"value{number}": value for number, value in enumerate(properties.values())}
         self.spark.sql(f"ALTER TABLE {self.table(name)} SET TBLPROPERTIES ({pairs})", values)
 
     def properties(self, name: str) -> dict[str, str]:
@@ -112,25 +112,28 @@ class Workspace:
         return sorted(row.tableName for row in listed if not row.isTemporary)
 
     def _overwrite(self, name: str, rows: DataFrame, bucket_by: str | None) -> None:
-        table = self.table(name)
-
-        def save(frame: DataFrame, **options: str) -> None:
-            writer = frame.write
-            if bucket_by:
-                writer = frame.repartition(self.buckets, bucket_by).write.bucketBy(self.buckets, bucket_by)
-            writer.saveAsTable(table, mode="overwrite", **options)
-
+        """An existing table is given up only once its successor is completely written under another name."""
+        if not self.exists(name):
+            self._create(name, rows, bucket_by, beside=False)
+            return
+        draft = f"{name}_{uuid.uuid4().hex}"
+        lies_beside = self.spark.catalog.getTable(self.table(name)).tableType == "EXTERNAL"
+        self._create(draft, rows, bucket_by, lies_beside)
+        self.drop(name)
+        self.spark.sql(f"ALTER TABLE {self.table(draft)} RENAME TO {self.table(name)}")
+        self.spark.catalog.refreshTable(self.table(name))
+
+    def _create(self, name: str, rows: DataFrame, bucket_by: str | None, beside: bool) -> None:
+        writer = rows.write
+        if bucket_by:
+            writer = rows.repartition(self.buckets, bucket_by).write.bucketBy(self.buckets, bucket_by)
+        if beside:
+            writer = writer.option("path", f"{self.folder}/tables/{self.stored_name(name)}-{uuid.uuid4().hex}")
         try:
-            save(rows)
+            writer.saveAsTable(self.table(name))
         except PySparkException as error:
-            condition = error.getCondition() or ""
-            if condition.startswith("UNSUPPORTED_OVERWRITE"):
-                # The rows are computed from the table that they replace.
-                save(materialize(rows))
-            elif condition == "LOCATION_ALREADY_EXISTS":
-                # Probably left by a stopped write, but the catalog cannot vouch for that, so they stay.
-                log.warning("Files unknown to the catalog lie in the folder of %s; writing beside them", table)
-                beside = f"{self.folder}/tables/{self.stored_name(name)}-{uuid.uuid4().hex}"
-                save(rows, path=beside)
-            else:
+            if error.getCondition() != "LOCATION_ALREADY_EXISTS":
                 raise
+            # Probably left by a stopped write, but the catalog cannot vouch for that, so they stay.
+            log.warning("Files unknown to the catalog lie in the folder of %s; writing beside them", self.table(name))
+            self._create(name, rows, bucket_by, beside=True)

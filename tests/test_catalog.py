@@ -43,11 +43,19 @@ def test_scratch_workspaces_lie_apart_in_the_shared_folder(spark, workspace):
     assert Workspace.scratch(spark).folder != workspace.folder
 
 
-def test_a_cluster_without_a_shared_folder_is_refused_rather_than_given_a_local_one():
-    cluster = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
-    cluster.sparkContext.master = "yarn"
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(cluster)
+def test_the_shared_folder_is_the_configured_one_or_else_lies_in_the_warehouse():
+    unset = Mock(conf={"spark.sql.warehouse.dir": "hdfs:///warehouse"})
+    unset.sparkContext.getCheckpointDir.side_effect = [None, "hdfs:///warehouse/checkpoints/1"]
+    assert shared_folder(unset) == "hdfs:///warehouse/checkpoints/1"
+    unset.sparkContext.setCheckpointDir.assert_called_once_with("hdfs:///warehouse/checkpoints")
+    assert shared_folder(Mock(**{"conf.get.return_value": "hdfs:///shared/"})) == "hdfs:///shared"
+
+
+def test_a_failed_replacement_leaves_the_old_table_as_it_was(spark, workspace):
+    workspace.replace("t", spark.range(3), "numbers")
+    with pytest.raises(Exception, match="lost executor"):
+        workspace.replace("t", spark.range(9).selectExpr("if(id = 7, raise_error('lost executor'), id) AS id"), "other")
+    assert tuples(workspace.read("t")) == [(0,), (1,), (2,)] and workspace.schema_tables() == ["demo_t_a"]
 
 
 def test_comments_and_properties_survive_quotes_and_backslashes(spark, workspace):
@@ -67,7 +75,8 @@ def test_files_left_by_a_stopped_write_neither_block_a_rerun_nor_get_deleted(spa
     leftover = tmp_path / "tables" / "demo_t_a" / "part-0.parquet"
     leftover.parent.mkdir(parents=True)
     leftover.write_bytes(b"half a file")
-    assert replace(workspace, folder=str(tmp_path)).replace("t", spark.range(3), "numbers").count() == 3
+    for size in (3, 4):
+        assert replace(workspace, folder=str(tmp_path)).replace("t", spark.range(size), "numbers").count() == size
     assert leftover.exists()
 
 
