@@ -12,10 +12,20 @@ from storelens.functions.expressions import evaluated_once
 
 
 def parse_strictly(text: Column | str) -> Column:
-    """JSON text as a variant, or null if it is not valid JSON or has an object with a key twice."""
-    # The parser stops after the first value. Inside brackets, leftovers after that value are an error.
-    enclosed = F.concat(F.lit('[{"value":'), text, F.lit("}]"))
-    return value_at(F.try_parse_json(enclosed), "$[0].value")
+    """JSON text as a variant, or null if it is not valid JSON.
+
+    Of a key that an object has twice the last value counts, if the session has ``spark.sql.variant.allowDuplicateKeys``
+    on, as the library's own does; otherwise Spark takes such text for invalid.
+    """
+    # The parser stops after the first value, so the text is parsed as a list's first element. Only if the second is a
+    # hash of the text, which the text cannot hold itself, was all of it that one value.
+    seal = F.xxhash64(text).cast("string")
+    parsed = list_at(F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]"))), "$")
+
+    def sealed(values: Column) -> Column:
+        return F.when((F.size(values) == 2) & (text_at(F.get(values, 1), "$") == seal), value_at(values[0], "$"))
+
+    return F.transform(F.array(parsed), sealed)[0]
 
 
 def parsed_once(text: Column | str) -> Column:

@@ -19,13 +19,15 @@ _DEFAULTS = {
     "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column expression triples the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # JSON allows an object to have a key twice.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
 
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or reuse a session. No result depends on these settings, so any other session works too."""
+    """Start or reuse a session. Any other works too, except that it rejects JSON with a repeated key."""
     builder = SparkSession.builder.appName("storelens").config(map={**_DEFAULTS, **(conf or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
