@@ -7,6 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from storelens.operators.frames import materialize
 from storelens.operators.latest import latest_per_key
 from storelens.sources import volume
 from storelens.sources.tables import Source, read_table
@@ -20,16 +21,30 @@ VOLUME = "pdf_files"
 # Of two uploads of one name, the greater by these columns is the newer.
 UPLOAD_ORDER = ("modified_at", "upload_id")
 
+_BROADCAST_IDS = 2_000_000
+
 
 def newest_pdfs(uploads: DataFrame) -> DataFrame:
     """The newest upload of every name that ends in '.pdf', even if it is broken and an older one is not."""
     return latest_per_key(uploads.where(F.col("file_name").endswith(PDF_SUFFIX)), ["file_name"], UPLOAD_ORDER)
 
 
+def current_pdfs(uploads: DataFrame) -> DataFrame:
+    """``newest_pdfs`` of a table with one row per upload. Names and times decide, so the bytes stay where they are.
+
+    Only if too many uploads are superseded for their ids to be broadcast do the bytes go through a shuffle.
+    """
+    pdfs = uploads.where(F.col("file_name").endswith(PDF_SUFFIX))
+    versions = pdfs.select("file_name", *UPLOAD_ORDER)
+    superseded = materialize(versions.select("upload_id").join(newest_pdfs(versions), "upload_id", "left_anti"))
+    few = superseded.count() <= _BROADCAST_IDS
+    return pdfs.join(F.broadcast(superseded) if few else superseded, "upload_id", "left_anti")
+
+
 def fill_volume(workspace: Workspace, uploads: DataFrame) -> DataFrame:
     """Copy the newest PDF uploads into the workspace's volume; return all its PDF files as read back."""
     folder = workspace.path(VOLUME)
-    log.info("Copied %d files to %s", volume.write_files(newest_pdfs(uploads), folder), folder)
+    log.info("Copied %d files to %s", volume.write_files(current_pdfs(uploads), folder), folder)
     return volume.read_files(workspace.spark, folder, f"*{PDF_SUFFIX}")
 
 

@@ -1,13 +1,15 @@
-"""A volume: a flat, shared folder of files that tasks write and read in parallel.
+"""A volume: a shared folder of files that tasks write, list and read in parallel.
 
 Spark has no writer for named files, and its ``binaryFile`` reader passes over empty files and names that
 start with a dot or an underscore. A volume has to account for every upload, so tasks use Arrow's file
-systems (local or mounted folders, HDFS, S3, GCS, Azure) instead.
+systems (local or mounted folders, HDFS, S3, GCS, Azure) instead. Files lie on shelves: subfolders
+chosen by a hash of their name, since a file system lists one folder in one sequence of calls.
 """
 
 from __future__ import annotations
 
 import uuid
+import zlib
 from collections.abc import Iterator
 from fnmatch import fnmatchcase
 from itertools import batched
@@ -27,6 +29,9 @@ _BYTES_PER_BATCH, _BYTES_PER_TASK = 32 * 2**20, 2**30
 # Opening a file costs about as much as reading this much of it.
 _BYTES_PER_OPENING = 2**17
 _UNFINISHED = "_unfinished"
+SHELVES = 1024
+# Stands for the folder itself, where other programs put their files.
+_NO_SHELF = -1
 
 
 def write_files(files: DataFrame, folder: str) -> int:
@@ -47,7 +52,9 @@ def write_files(files: DataFrame, folder: str) -> int:
                     raise ValueError(f"Not a file name: {name!r}")
                 with system.open_output_stream(draft, compression=None) as stream:
                     stream.write(content.as_buffer())
-                system.move(draft, f"{root}/{name}")
+                shelf = _shelf(root, zlib.crc32(name.encode()) % SHELVES)
+                system.create_dir(shelf)
+                system.move(draft, f"{shelf}/{name}")
             yield pa.record_batch({"written": [batch.num_rows]})
 
     written = files.select("file_name", "content").mapInArrow(write, "written bigint")
@@ -56,19 +63,7 @@ def write_files(files: DataFrame, folder: str) -> int:
 
 def list_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
     """Name, size and modification time of the files that match a case-sensitive glob. Opens none."""
-    uri = _arrow_uri(spark, folder)
-
-    def listing(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = fs.FileSystem.from_uri(uri)
-        entries = system.get_file_info(fs.FileSelector(root))
-        matching = (entry for entry in entries if entry.is_file and fnmatchcase(entry.base_name, pattern))
-        for page in batched(matching, _LISTED_PER_BATCH):
-            yield pa.RecordBatch.from_pylist(
-                [{"file_name": e.base_name, "size_bytes": e.size, "modified_at": e.mtime} for e in page]
-            )
-
-    # A file system lists a folder in one sequence of calls. All work on the files is spread out after it.
-    return spark.range(1, numPartitions=1).mapInArrow(listing, _LISTING)
+    return _shelved_files(spark, folder, pattern).drop("shelf")
 
 
 def read_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
@@ -83,21 +78,44 @@ def read_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFram
         system, root = fs.FileSystem.from_uri(uri)
         for batch in batches:
             contents, size = [], 0
-            for end, name in enumerate(batch["file_name"].to_pylist(), start=1):
-                with system.open_input_file(f"{root}/{name}") as stream:
+            for end, file in enumerate(batch.select(["shelf", "file_name"]).to_pylist(), start=1):
+                with system.open_input_file(f"{_shelf(root, file['shelf'])}/{file['file_name']}") as stream:
                     contents.append(stream.read())
                 size += len(contents[-1])
                 if size >= _BYTES_PER_BATCH or end == batch.num_rows:
-                    listed = batch.slice(end - len(contents), len(contents))
+                    listed = batch.slice(end - len(contents), len(contents)).drop_columns("shelf")
                     yield listed.append_column("content", pa.array(contents, pa.binary()))
                     contents, size = [], 0
 
-    names = materialize(list_files(spark, folder, pattern).repartition("file_name"))
+    names = materialize(_shelved_files(spark, folder, pattern))
     work = names.selectExpr(f"coalesce(sum(size_bytes + {_BYTES_PER_OPENING}), 0)").first()[0]
     tasks = task_count(spark, work, least=_BYTES_PER_BATCH, most=_BYTES_PER_TASK)
     return names.repartition(tasks, "file_name").mapInArrow(read, f"{_LISTING}, content binary")
 
 
+def _shelved_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+    uri = _arrow_uri(spark, folder)
+
+    def listing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, root = fs.FileSystem.from_uri(uri)
+        matching = (
+            {"file_name": entry.base_name, "size_bytes": entry.size, "modified_at": entry.mtime, "shelf": shelf}
+            for batch in batches
+            for shelf in batch["id"].to_pylist()
+            for entry in system.get_file_info(fs.FileSelector(_shelf(root, shelf), allow_not_found=shelf != _NO_SHELF))
+            if entry.is_file and fnmatchcase(entry.base_name, pattern)
+        )
+        for page in batched(matching, _LISTED_PER_BATCH):
+            yield pa.RecordBatch.from_pylist(page)
+
+    shelves = spark.range(_NO_SHELF, SHELVES, numPartitions=min(SHELVES, spark.sparkContext.defaultParallelism))
+    return shelves.mapInArrow(listing, f"{_LISTING}, shelf bigint")
+
+
+def _shelf(root: str, number: int) -> str:
+    return root if number == _NO_SHELF else f"{root}/shelf-{number:04d}"
+
+
 def _arrow_uri(spark: SparkSession, folder: str) -> str:
     scheme, _, rest = full_uri(spark, folder).partition(":")
     return f"{'s3' if scheme == 's3a' else scheme}:{rest}"
