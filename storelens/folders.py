@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from typing import NamedTuple
 
@@ -28,6 +28,11 @@ def full_uri(spark: SparkSession, path: str) -> str:
     return files.makeQualified(location).toUri().toASCIIString()
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    files, location = _locate(spark, path)
+    return files.exists(location)
+
+
 class Version(NamedTuple):
     """A completely written subfolder. It stands for the ``span`` numbers that end with ``number``."""
 
@@ -48,15 +53,16 @@ def new_version(spark: SparkSession, folder: str, number: int, span: int = 1) ->
     files.create(marker).close()
 
 
-def complete_versions(spark: SparkSession, folder: str) -> list[Version]:
-    """The versions that were written to the end, oldest first."""
+def newest_versions(
+    spark: SparkSession, folder: str, wanted: Callable[[Version], bool] = lambda version: True
+) -> Iterator[Version]:
+    """The wanted versions that were written to the end, newest first. Only wanted ones are looked into."""
     files, root = _locate(spark, folder)
-    found = []
-    for marker in files.globStatus(root.suffix(f"/*/{_MARKER}")) or ():
-        name = marker.getPath().getParent().getName()
-        number, span, _ = name.split("-")
-        found.append(Version(int(number), int(span), f"{folder}/{name}"))
-    return sorted(found)
+    entries = (entry.getPath().getName() for entry in files.globStatus(root.suffix("/[0-9]*-*-*")) or ())
+    versions = (Version(*map(int, name.split("-")[:2]), f"{folder}/{name}") for name in entries)
+    for version in sorted(versions, reverse=True):
+        if wanted(version) and exists(spark, f"{version.path}/{_MARKER}"):
+            yield version
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:

@@ -10,7 +10,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storelens.folders import complete_versions, new_version
+from storelens.folders import new_version, newest_versions
 from storelens.operators.frames import materialize, small_frame
 
 # Cues are hashed to this many weights per label, so the model's size does not grow with the data.
@@ -45,16 +45,16 @@ class CueClassifier(NamedTuple):
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> CueClassifier:
         """The latest completely saved classifier."""
-        versions = complete_versions(spark, folder)
-        if not versions:
+        latest = next(newest_versions(spark, folder), None)
+        if not latest:
             raise LookupError(f"No model has been saved in {folder}")
-        path = versions[-1].path
+        path = latest.path
         labels = spark.read.schema("labels array<string>").parquet(f"{path}/labels").first().labels
         return cls(labels, LogisticRegressionModel.load(f"{path}/weights") if len(labels) > 1 else None)
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Store the classifier as a new version; earlier ones stay for a rollback."""
-        number = max((version.number + 1 for version in complete_versions(spark, folder)), default=0)
+        number = next((version.number + 1 for version in newest_versions(spark, folder)), 0)
         with new_version(spark, folder, number) as path:
             small_frame(spark, [(self.labels,)], "labels array<string>").write.parquet(f"{path}/labels")
             if self.model:

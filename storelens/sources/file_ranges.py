@@ -1,0 +1,39 @@
+"""The range of keys in each file of a folder, so that a few keys can be looked up without opening the other files."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from urllib.parse import unquote
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def key_ranges(files: DataFrame, key: str) -> DataFrame:
+    """Per ``file`` of a scan, its ``lowest`` and ``highest`` key and whether it ``has_null``."""
+    return files.groupBy(F.col("_metadata.file_path").alias("file")).agg(
+        F.min(key).alias("lowest"), F.max(key).alias("highest"), F.bool_or(F.isnull(key)).alias("has_null")
+    )
+
+
+def touched_files(ranges: DataFrame, keys: DataFrame, key: str) -> list[str]:
+    """The files whose range holds one of the keys. A stray key adds its own file only, not those on the way to it.
+
+    One row per file is broadcast, which is as much as Spark holds to plan a scan of them.
+    """
+    files = ranges.toArrow()
+    filled = np.flatnonzero(files["lowest"].is_valid().to_numpy())
+    bounds = [files[name].take(filled).to_numpy() for name in ("lowest", "highest")]
+    shared = keys.sparkSession.sparkContext.broadcast((filled, *bounds, np.flatnonzero(files["has_null"].to_numpy())))
+
+    def touch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        numbers, lowest, highest, with_null = shared.value
+        for batch in batches:
+            wanted = np.sort(batch[key].drop_null().to_numpy(zero_copy_only=False))
+            held = numbers[np.searchsorted(wanted, highest, side="right") > np.searchsorted(wanted, lowest)]
+            yield pa.record_batch({"number": np.union1d(held, with_null) if batch[key].null_count else held})
+
+    touched = keys.select(key).mapInArrow(touch, "number bigint").distinct().toArrow()
+    return [unquote(file) for file in files["file"].take(touched["number"]).to_pylist()]

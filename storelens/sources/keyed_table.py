@@ -9,9 +9,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from storelens.folders import Version, complete_versions, new_version
-from storelens.operators.frames import small_frame, union_all
+from storelens.folders import Version, exists, new_version, newest_versions
+from storelens.operators.frames import materialize, small_frame, union_all
 from storelens.operators.joins import having_keys, lacking_keys
+from storelens.sources.file_ranges import key_ranges, touched_files
+
+# Spark passes over a subfolder of this kind of name when it scans a batch.
+_RANGES = "_index/ranges"
 
 
 @dataclass(frozen=True)
@@ -22,6 +26,9 @@ class KeyedTable:
     To keep reads short, every ``fold_every`` batches are folded into one folder, every ``fold_every`` of
     those again, and so on; a row is thus rewritten only logarithmically often. Folded folders are no longer
     read and are left to the storage's retention rules. A table has one writer at a time.
+
+    A batch that comes from over ``ranged_bytes`` of input is stored in the order of its key, with each file's range
+    of the first key column. Looking up keys then opens only the files that can hold them.
     """
 
     spark: SparkSession
@@ -29,6 +36,7 @@ class KeyedTable:
     schema: str
     key: Sequence[str]
     fold_every: int = 8
+    ranged_bytes: int = 128 * 2**20
 
     @property
     def columns(self) -> list[str]:
@@ -40,17 +48,16 @@ class KeyedTable:
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
         """The current rows, or only those whose key occurs in ``keys``."""
-        rows = self._resolve(self._layers())
+        rows = self._resolve(self._layers(), keys)
         return rows if keys is None else having_keys(rows, keys, self.key)
 
-    def read_appended(self) -> DataFrame:
-        """``read`` as a plain scan, for a table in which no key is ever written twice."""
-        return self._scan(*self._layers())
+    def read_appended(self, keys: DataFrame) -> DataFrame:
+        """A plain scan of the files that can hold the keys, for a table in which no key is ever written twice."""
+        return self._scan(*self._layers(), keys=keys)
 
     def read_batch(self, batch: int) -> DataFrame:
         """The rows that one batch wrote."""
-        versions = complete_versions(self.spark, self.folder)
-        return self._scan(next(version for version in versions if (version.number, version.span) == (batch, 1)))
+        return self._scan(next(newest_versions(self.spark, self.folder, lambda version: version[:2] == (batch, 1))))
 
     def upsert(self, rows: DataFrame, batch: int) -> None:
         """Store ``rows`` as the next batch. Replaying the latest batch changes nothing."""
@@ -67,27 +74,50 @@ class KeyedTable:
             self._write(self._resolve([layer for layer in self._layers() if layer.number > batch - span]), batch, span)
 
     def _write(self, rows: DataFrame, batch: int, span: int) -> None:
+        rows = rows.to(StructType.fromDDL(self.schema))
         with new_version(self.spark, self.folder, batch, span) as path:
-            rows.to(StructType.fromDDL(self.schema)).write.parquet(path)
+            if _input_bytes(rows) <= self.ranged_bytes:
+                rows.write.parquet(path)
+            else:
+                materialize(rows).orderBy(*self.key).write.parquet(path)
+                key_ranges(self._scan(Version(batch, span, path)), self.key[0]).write.parquet(f"{path}/{_RANGES}")
 
     def _layers(self) -> list[Version]:
         """The fewest folders that hold every batch once, oldest first."""
         layers: list[Version] = []
-        for version in reversed(complete_versions(self.spark, self.folder)):
-            if not layers or version.number == layers[0].number - layers[0].span:
-                layers.insert(0, version)
+
+        def comes_before(version: Version) -> bool:
+            return not layers or version.number == layers[0].number - layers[0].span
+
+        for version in newest_versions(self.spark, self.folder, comes_before):
+            layers.insert(0, version)
         return layers
 
-    def _resolve(self, layers: Sequence[Version]) -> DataFrame:
-        """Each key's rows from the latest layer that has it. The oldest layer, usually the largest, is not sorted."""
+    def _resolve(self, layers: Sequence[Version], keys: DataFrame | None = None) -> DataFrame:
+        """Each key's rows from the latest layer that has it. The oldest layer, usually the largest, is not sorted.
+
+        With ``keys``, this holds for those keys only.
+        """
         if len(layers) < 2:
-            return self._scan(*layers)
-        patches = union_all(self._scan(layer).withColumn("_batch", F.lit(layer.number)) for layer in layers[1:])
+            return self._scan(*layers, keys=keys)
+        oldest, *later = (self._scan(layer, keys=keys).withColumn("_batch", F.lit(layer.number)) for layer in layers)
+        patches = union_all(later)
         age = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc("_batch")))
-        newest = patches if len(layers) == 2 else patches.withColumn("_age", age).where("_age = 1")
-        return lacking_keys(self._scan(layers[0]), patches, self.key).unionByName(newest.drop("_batch", "_age"))
-
-    def _scan(self, *layers: Version) -> DataFrame:
-        if not layers:
+        newest = patches if len(later) == 1 else patches.withColumn("_age", age).where("_age = 1")
+        return lacking_keys(oldest, patches, self.key).unionByName(newest.drop("_age")).drop("_batch")
+
+    def _scan(self, *layers: Version, keys: DataFrame | None = None) -> DataFrame:
+        paths = []
+        for layer in layers:
+            if keys is not None and exists(self.spark, ranges := f"{layer.path}/{_RANGES}"):
+                paths += touched_files(self.spark.read.parquet(ranges), keys, self.key[0])
+            else:
+                paths.append(layer.path)
+        if not paths:
             return small_frame(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*(layer.path for layer in layers))
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+
+def _input_bytes(frame: DataFrame) -> int:
+    leaves = frame._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(int(str(leaves.apply(number).stats().sizeInBytes())) for number in range(leaves.size()))

@@ -42,12 +42,12 @@ def catch_up(
 def first_sightings(seen: KeyedTable, rows: DataFrame, batch: int, instant: str) -> DataFrame:
     """The batch's distinct rows that no earlier batch brought. A replay of the batch gets the same rows.
 
-    A repeat carries the same ``instant`` as its original, so only that stretch of the record is searched.
+    A repeat carries the same key and ``instant`` as its original, so only that part of the record is searched.
     """
     unseen = rows.distinct()
     if seen.last_batch() >= 0:
         earliest = rows.agg(F.min(F.unix_micros(instant))).first()[0]
-        recent = seen.read_appended().where(F.col(instant) >= F.timestamp_micros(F.lit(earliest or 0)))
+        recent = seen.read_appended(rows).where(F.col(instant) >= F.timestamp_micros(F.lit(earliest or 0)))
         unseen = unseen.join(recent, list(seen.key), "left_anti")
     seen.upsert(unseen, batch)
     return seen.read_batch(batch)

@@ -82,3 +82,14 @@ def test_a_keyed_table_replaces_whole_keys_folds_its_batches_and_refuses_another
     for number in (0, 7):
         with pytest.raises(ValueError, match="another history"):
             table.upsert(table.read(), number)
+
+
+def test_a_few_keys_are_looked_up_in_their_own_files_only(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    table = KeyedTable(session, str(tmp_path / "a table"), "key string, value bigint", ["key"], ranged_bytes=0)
+    table.upsert(session.range(4000).selectExpr("nullif(format_string('é%04d', id), 'é0007') AS key", "id AS value"), 0)
+    table.upsert(small_frame(session, [("é0001", -1), ("é2000", -2)], table.schema), 1)
+    found = table.read(keys=small_frame(session, [("é0001",), ("é3999",), ("unknown",), (None,)], "key string"))
+    assert tuples(found) == [("é0001", -1), ("é3999", 3999), (None, 7)]
+    assert len(found.inputFiles()) == 3 and len(table.read().inputFiles()) >= 9
