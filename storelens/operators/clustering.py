@@ -22,7 +22,7 @@ log = logging.getLogger(__name__)
 
 # Vectors closer than this differ by no more than their 32-bit storage does.
 _SAME_VECTOR = 1e-6
-_SAMPLE_ITERATIONS = 8
+_LOCAL_ITERATIONS = 8
 _DISTANCES_AT_ONCE = 4_000_000
 
 
@@ -45,17 +45,9 @@ class Cells(NamedTuple):
         return F.arrow_udf(locate, "cell int, centre_distance double")(vector)
 
 
-def thinned(vectors: DataFrame, total: int, wanted: int) -> DataFrame:
-    """About ``wanted`` of the ``total`` rows to place centres by, the same ones every time.
-
-    Only centres are ever derived from these; every row is still assigned to a cell afterwards.
-    """
-    return vectors.where(f"pmod(xxhash64({vectors.columns[0]}), {max(total, 1)}) < {wanted}")
-
-
-def sample_points(vectors: DataFrame, vector: str, total: int, wanted: int) -> np.ndarray:
-    """The distinct unit vectors among about ``wanted`` rows, and never of more than twice as many."""
-    sample = thinned(vectors, total, wanted).select(vector).limit(2 * wanted).toArrow()
+def sample_points(vectors: DataFrame, vector: str, wanted: int) -> np.ndarray:
+    """The distinct unit vectors among ``wanted`` rows, the same ones every time, to start from or try out with."""
+    sample = vectors.orderBy(F.xxhash64(vectors.columns[0])).limit(wanted).select(vector).toArrow()
     return np.unique(unit_rows(to_matrix(sample[vector])), axis=0)
 
 
@@ -67,7 +59,7 @@ def fit_cells(
     There are fewer cells only if there are fewer distinct vectors. ``vectors`` is read once per iteration,
     so it should be stored.
     """
-    centres, sites = _starting_centres(sample, count), None
+    centres, sites = local_centres(sample, np.ones(len(sample)), count)[0], None
     for iteration in range(1, most_iterations + 1):
         cells = _summarize(vectors, vector, centres, sites)
         members = cells["members"].to_numpy()
@@ -89,17 +81,18 @@ def nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return np.concatenate([(part @ centres.T - half_squares).argmax(axis=1) for part in parts])
 
 
-def _starting_centres(sample: np.ndarray, count: int) -> np.ndarray:
-    random = np.random.default_rng(0)
-    chosen, squared_gap = [], np.full(len(sample), 4.0)
+def local_centres(points: np.ndarray, weights: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Up to ``count`` k-means centres of weighted points that fit in memory, and the weight of each."""
+    random, squares = np.random.default_rng(0), (points**2).sum(axis=1)
+    chosen, squared_gap = [], np.full(len(points), 4.0)
     while len(chosen) < count and squared_gap.max() > _SAME_VECTOR**2:
-        chosen.append(sample[random.choice(len(sample), p=squared_gap / squared_gap.sum())])
-        squared_gap = np.clip(2 - 2 * sample @ chosen[-1], 0, squared_gap)
-    centres = np.array(chosen)
-    for _ in range(_SAMPLE_ITERATIONS):
-        _, members, totals = sum_rows_by(nearest(sample, centres), sample)
-        centres = totals / members[:, None]
-    return centres
+        chosen.append(random.choice(len(points), p=weights * squared_gap / (weights @ squared_gap)))
+        squared_gap = np.clip(squares + squares[chosen[-1]] - 2 * (points @ points[chosen[-1]]), 0, squared_gap)
+    centres, weighted = points[chosen], np.column_stack([points * weights[:, None], weights])
+    for _ in range(_LOCAL_ITERATIONS):
+        _, _, totals = sum_rows_by(nearest(points, centres), weighted)
+        centres = totals[:, :-1] / totals[:, -1:]
+    return centres, totals[:, -1]
 
 
 def _summarize(vectors: DataFrame, vector: str, centres: np.ndarray, sites: np.ndarray | None) -> pa.Table:

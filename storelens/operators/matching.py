@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from storelens.functions.vectors import Bags, to_matrix, unit_rows
+from storelens.operators.frames import materialize
+from storelens.operators.joins import balanced_join
 
 Similarity = Callable[[pa.Array, pa.Array], np.ndarray]
 
@@ -50,17 +52,23 @@ def token_cosine(queries: pa.Array, items: pa.Array) -> np.ndarray:
 
 
 def top_matches(
-    queries: DataFrame, items: DataFrame, similarity: Similarity, k: int, part_values: int = PART_VALUES
+    queries: DataFrame,
+    items: DataFrame,
+    similarity: Similarity,
+    k: int,
+    part_values: int = PART_VALUES,
+    overlapping: bool = False,
 ) -> DataFrame:
     """The ``k`` items most similar to each query: query id, ``hit_rank``, the item's columns and ``score``.
 
     Both frames start with their id and have a non-null array column ``features``. If they have a ``block``
     column, a query meets only the items of its block, and may be listed once for each block it is to meet.
+    With ``overlapping`` an item may be in several blocks too.
     """
     if k < 1:
         raise ValueError("At least one match must be asked for")
     query_id, item_id = queries.columns[0], items.columns[0]
-    block = F.expr("smallint(block)" if "block" in items.columns else "smallint(0)")
+    block = F.expr("bigint(block)" if "block" in items.columns else "0L")
     queries, items = queries.select(query_id, "features", block.alias("block")), items.withColumn("block", block)
     shown = items.drop("features", "block").schema
     found = StructType([queries.schema[query_id], *shown]).add("score", "double").toNullable()
@@ -72,6 +80,8 @@ def top_matches(
         candidates = _match_broadcast(queries, items, similarity, k, found)
     else:
         candidates = _match_in_parts(queries, items, similarity, k, found, part_values)
+    if overlapping:
+        candidates = candidates.dropDuplicates([query_id, item_id])
 
     best_first = Window.partitionBy(query_id).orderBy(F.expr(f"-bigint(rint(score * 1e{TIE_DECIMALS}))"), item_id)
     ranked = candidates.select(query_id, F.row_number().over(best_first).alias("hit_rank"), *shown.names, "score")
@@ -99,11 +109,10 @@ def _match_in_parts(
     def part_counts(frame: DataFrame, name: str) -> DataFrame:
         return frame.groupBy("block").agg(F.expr(f"ceil(sum({_ROW_VALUES}) / {part_values}) AS {name}_parts"))
 
-    # One row per block, and a block number has 16 bits.
-    grid = F.broadcast(part_counts(queries, "query").join(part_counts(items, "item"), "block"))
+    grid = materialize(part_counts(queries, "query").join(part_counts(items, "item"), "block"))
 
     def in_parts(frame: DataFrame, own: str, other: str) -> GroupedData:
-        placed = frame.join(grid, "block").selectExpr(
+        placed = balanced_join(frame, grid, ["block"]).selectExpr(
             *frame.columns,
             f"pmod(xxhash64({frame.columns[0]}), {own}_parts) AS {own}_part",
             f"explode(sequence(0L, {other}_parts - 1)) AS {other}_part",

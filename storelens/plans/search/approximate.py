@@ -6,12 +6,12 @@ import math
 from functools import partial
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storelens.functions.vectors import to_lists, to_matrix, unit_rows
-from storelens.operators.clustering import Cells, fit_cells, nearest, sample_points, thinned
+from storelens.functions.vectors import unit_rows
+from storelens.operators.cell_tree import PART_ROWS, WIDEST, grow_tree, nearest_leaves, tree_shape
+from storelens.operators.clustering import Cells, fit_cells, sample_points
 from storelens.operators.frames import concurrently, materialize, small_frame
 from storelens.operators.matching import top_matches, vector_cosine
 from storelens.plans.search.exact import EMBEDDING_WIDTH, HITS, SHOWN, vector_search_exact, with_vector_features
@@ -23,64 +23,59 @@ from storelens.sources.workspace import Workspace
 CELL_INDEX, INDEX_CENTRES = "cell_index", "cell_index_centres"
 CHUNK_CELLS, CELL_CENTRES = "chunk_cells", "cell_centres"
 
-PROBES, ITERATIONS = "storelens.probes", "storelens.iterations"
-
-# The centres go to every task, so their number has a bound. Beyond it, cells grow instead.
-MOST_CELLS = 4096
+PROBES, LEVELS, ITERATIONS = "storelens.probes", "storelens.levels", "storelens.iterations"
 
 # The share of true neighbours that the visited cells have to hold when the index is tuned.
 TARGET_RECALL = 0.98
 
-_TRAINING_PER_CELL, _SAMPLE_PER_CELL, _SMALLEST_SAMPLE, _TRIAL_QUESTIONS = 256, 8, 1024, 256
+_SAMPLE_PER_CELL, _SMALLEST_SAMPLE, _TRIAL_QUESTIONS = 8, 1024, 256
 _NO_CELLS = Cells(np.empty((0, EMBEDDING_WIDTH)), np.empty((0, EMBEDDING_WIDTH)), 0)
+# A search names the cells that it visits to the scan, which then skips the other files, if they are no more than this.
+_LISTED_CELLS = 2000
 
 
-def build_cell_index(workspace: Workspace, chunks: DataFrame, rebuild: bool = False) -> None:
+def build_cell_index(
+    workspace: Workspace, chunks: DataFrame, rebuild: bool = False, widest: int = WIDEST, part_rows: int = PART_ROWS
+) -> None:
     """Store the chunks that have a usable ``embedding`` by cell, unless a finished index is there already.
 
-    Rows are laid out by cell and then by id: a search skips the files of cells it does not visit, and a cell
-    full of copies of one vector is spread over many files.
+    The cells are fitted to all vectors, and their number grows with them. Rows are laid out by cell and then by id:
+    a search skips the files of cells it does not visit, and a cell full of copies is spread over many files.
     """
     if is_ready(workspace, CELL_INDEX) and not rebuild:
         return
     vectors = materialize(with_vector_features(chunks, "embedding"))
     total = vectors.count()
-    cells, probes = _NO_CELLS, 0
-    if total:
-        count = min(MOST_CELLS, math.ceil(2 * math.sqrt(total)))
-        sample = sample_points(vectors, "features", total, max(_SMALLEST_SAMPLE, _SAMPLE_PER_CELL * count))
-        enough = _TRAINING_PER_CELL * count
-        training = vectors if total <= enough else materialize(thinned(vectors, total, enough).repartition("chunk_id"))
-        cells = fit_cells(training, "features", sample, count, settled=0.8)
-        probes = _probes_needed(sample, cells)
-    members = vectors.withColumn("cell", cells.place("features")["cell"]).orderBy("cell", "chunk_id")
-    _store_cells(workspace, CELL_INDEX, members, INDEX_CENTRES, cells)
-    workspace.set_properties(CELL_INDEX, {PROBES: str(probes), READY: "true"})
+    levels, children = tree_shape(total, widest)
+    members, tree = grow_tree(vectors, total, widest, part_rows)
+    members = materialize(members)
+    *_, probes = concurrently(
+        workspace.spark,
+        [
+            partial(workspace.replace, CELL_INDEX, members.orderBy("cell", "chunk_id"), "The cell of each chunk."),
+            partial(workspace.replace, INDEX_CENTRES, tree, "The tree of cells, with the mean unit vector of each."),
+            lambda: _probes_needed(members, tree, levels, children) if total else 1,
+        ],
+    )
+    workspace.set_properties(CELL_INDEX, {PROBES: str(probes), LEVELS: str(levels), READY: "true"})
 
 
 def search_cell_index(
     workspace: Workspace, questions: DataFrame, k: int = HITS, probes: int | None = None
 ) -> DataFrame:
-    """The ``k`` best chunks, with true cosines, of the ``probes`` cells nearest to each ``query_vector``.
-
-    No cell is empty and at least ``k`` are visited, so a question gets ``k`` hits whenever there are that many.
-    """
-    if not is_ready(workspace, CELL_INDEX):
+    """The ``k`` best chunks, with true cosines, of the ``probes`` cells nearest to each ``query_vector``."""
+    properties = workspace.properties(CELL_INDEX)
+    if properties.get(READY) != "true":
         raise LookupError(f"{workspace.table(CELL_INDEX)} has not been built")
     asked = with_vector_features(questions.select("question_id", "query_vector"), "query_vector")
+    # A few cells may have come out empty, so more than k are visited.
+    width, levels = max(2 * k, probes or int(properties[PROBES])), int(properties[LEVELS])
+    visits = nearest_leaves(asked, workspace.read(INDEX_CENTRES), levels, width)
     members = workspace.read(CELL_INDEX).withColumnRenamed("cell", "block")
-    stored = workspace.read(INDEX_CENTRES).toArrow().sort_by("cell")
-    directions = unit_rows(to_matrix(stored["centre"]) if len(stored) else _NO_CELLS.centres)
-    probes = max(k, probes or int(workspace.properties(CELL_INDEX)[PROBES]))
-
-    def nearest_cells(vectors: pa.Array) -> pa.Array:
-        ranked = [np.argsort(directions @ -vector)[:probes].astype(np.int32) for vector in to_matrix(vectors)]
-        return to_lists(np.array(ranked))
-
-    visits = materialize(asked.withColumn("block", F.explode(F.arrow_udf(nearest_cells, "array<int>")("features"))))
-    visited = visits.agg(F.collect_set("block")).first()[0]
-    in_visited = f"block IN ({', '.join(map(str, visited))})" if visited else "false"
-    return top_matches(visits, members.where(in_visited), vector_cosine, k)
+    visited = [row.block for row in visits.select("block").distinct().take(_LISTED_CELLS + 1)]
+    if len(visited) <= _LISTED_CELLS:
+        members = members.where(f"block IN ({', '.join(map(str, visited)) or 'NULL'})")
+    return top_matches(visits, members, vector_cosine, k)
 
 
 def vector_search_approx(
@@ -110,36 +105,40 @@ def cluster_index_vectors(
     chunks = live_chunks(read_table(spark, source, "chunk_changes"), "embedding")
     vectors = materialize(with_vector_features(chunks, "embedding"))
     cells = _NO_CELLS
-    if total := vectors.count():
-        sample = sample_points(vectors, "features", total, max(_SMALLEST_SAMPLE, _SAMPLE_PER_CELL * count))
+    if not vectors.isEmpty():
+        sample = sample_points(vectors, "features", max(_SMALLEST_SAMPLE, _SAMPLE_PER_CELL * count))
         cells = fit_cells(vectors, "features", sample, count, settled=0.97)
     members = vectors.select("chunk_id", cells.place("features").alias("place")).select("chunk_id", "place.*")
-    return _store_cells(workspace or Workspace.scratch(spark), CHUNK_CELLS, members, CELL_CENTRES, cells)
+    return _store_cells(workspace or Workspace.scratch(spark), members, cells)
 
 
-def _store_cells(workspace: Workspace, name: str, members: DataFrame, centres_name: str, cells: Cells) -> DataFrame:
+def _store_cells(workspace: Workspace, members: DataFrame, cells: Cells) -> DataFrame:
     centres = small_frame(workspace.spark, enumerate(cells.centres.tolist()), "cell int, centre array<double>")
     stored, _ = concurrently(
         workspace.spark,
         [
-            partial(workspace.replace, name, members, "The cell of each chunk."),
-            partial(workspace.replace, centres_name, centres.coalesce(1), "The mean unit vector of each cell."),
+            partial(workspace.replace, CHUNK_CELLS, members, "The cell of each chunk."),
+            partial(workspace.replace, CELL_CENTRES, centres.coalesce(1), "The mean unit vector of each cell."),
         ],
     )
-    workspace.set_properties(centres_name, {ITERATIONS: str(cells.iterations)})
+    workspace.set_properties(CELL_CENTRES, {ITERATIONS: str(cells.iterations)})
     return stored
 
 
-def _probes_needed(sample: np.ndarray, cells: Cells) -> int:
+def _probes_needed(members: DataFrame, tree: DataFrame, levels: int, children: int) -> int:
     """How many cells a question has to visit on this data: few if it is clustered, most if it is not.
 
-    Sampled vectors with as much noise added stand in for questions. Neighbours lie farther off in the sample
-    than in the whole index, so the answer errs on the safe side.
+    Stored vectors with as much noise added stand in for questions, and are searched exactly in the whole index.
     """
-    random = np.random.default_rng(0)
-    trials = sample[random.integers(len(sample), size=_TRIAL_QUESTIONS)]
-    trials = trials + unit_rows(random.normal(size=trials.shape))
-    neighbours = np.argsort(-trials @ sample.T, axis=1)[:, :HITS]
-    visit_number = np.argsort(-trials @ unit_rows(cells.centres).T, axis=1).argsort(axis=1) + 1
-    needed = np.take_along_axis(visit_number, nearest(sample, cells.sites)[neighbours], axis=1)
-    return math.ceil(max(np.quantile(needed, TARGET_RECALL), 2 * math.sqrt(len(cells.centres))))
+    random, sample = np.random.default_rng(0), sample_points(members, "features", _TRIAL_QUESTIONS)
+    points = sample[random.integers(len(sample), size=_TRIAL_QUESTIONS)]
+    points = points + unit_rows(random.normal(size=points.shape))
+    trials = small_frame(members.sparkSession, enumerate(points.tolist()), "trial int, features array<double>")
+    neighbours = top_matches(trials, members.select("chunk_id", "cell", "features"), vector_cosine, HITS)
+    neighbours, width = neighbours.selectExpr("trial", "cell AS block"), children
+    while True:
+        reached = neighbours.join(nearest_leaves(trials, tree, levels, width), ["trial", "block"], "left")
+        widths = reached.select("width_needed").toArrow()[0].fill_null(width + 1).to_numpy()
+        if (needed := np.quantile(widths, TARGET_RECALL)) <= width:
+            return math.ceil(max(needed, 2 * math.sqrt(children)))
+        width *= 4
