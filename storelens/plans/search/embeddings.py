@@ -1,8 +1,8 @@
 """Dense text embeddings learned from the chunks themselves, by latent semantic analysis.
 
 A token's vector is its row in the leading singular vectors of the TF-IDF matrix, found by subspace
-iteration (Halko, Martinsson and Tropp, 2011). Each iteration is one pass over the texts, and only
-vocabulary-sized sums come back from it.
+iteration (Halko, Martinsson and Tropp, 2011). Each iteration is one pass over the texts. Every token is
+hashed to one of a fixed number of slots, so none is left out, and the model and the sums of a pass keep their size.
 """
 
 from __future__ import annotations
@@ -18,26 +18,25 @@ from pyspark.sql import functions as F
 from storelens.functions.text import tokens
 from storelens.functions.vectors import Bags, to_lists, to_matrix, unit_rows, vector_sum
 from storelens.operators.frames import materialize
+from storelens.operators.joins import balanced_join
+from storelens.operators.matching import top_matches, vector_cosine
+from storelens.plans.search.exact import HITS, SHOWN
 from storelens.plans.search.feed import live_chunks
 from storelens.sources.tables import Source, read_table
 from storelens.sources.workspace import Workspace
 
 MODEL, VECTORS = "embedding_model", "learned_vectors"
+SEARCH_MODEL, SEARCH_WORDS, SEARCH_VECTORS = "search_model", "search_words", "search_vectors"
 
 WIDTH = 32
-
-# The model holds the most widespread tokens only, which bounds what is sent to every task.
-VOCABULARY_SIZE = 50_000
-
-# A token in a smaller share of the texts has no say in the leading directions, and is not even ranked.
-_RAREST_SHARE = 1e-6
+SLOTS = 2**16
 
 _SPARE_DIRECTIONS, _ITERATIONS = 8, 2
 _HAS_TOKEN = r"[\p{L}\p{N}]"
 
 
 class EmbeddingModel(NamedTuple):
-    """Row ``i`` of ``directions`` is the vector of ``vocabulary[i]``, which weighs ``rarity[i]``."""
+    """Row ``i`` of ``directions`` is the vector of the slot ``vocabulary[i]``, which weighs ``rarity[i]``."""
 
     vocabulary: pa.Array
     rarity: np.ndarray
@@ -46,38 +45,36 @@ class EmbeddingModel(NamedTuple):
     @classmethod
     def train(cls, texts: DataFrame, text: str, width: int = WIDTH) -> EmbeddingModel:
         """Learn from the distinct texts, so that a notice repeated in many files counts once."""
-        corpus = materialize(texts.select(text).distinct().select(tokens(text).alias("tokens")))
+        corpus = materialize(texts.select(text).distinct().select(_slots(text).alias("tokens")))
         size = corpus.count()
-        common = (
+        used = (
             corpus.select(F.explode(F.array_distinct("tokens")).alias("token"))
             .groupBy("token")
             .count()
-            .where(F.col("count") >= _RAREST_SHARE * size)
-            .orderBy(F.desc("count"), "token")
-            .limit(VOCABULARY_SIZE)
             .toArrow()
+            .sort_by("token")
         )
-        rarity = np.log((size + 1) / common["count"].to_numpy())
-        start = np.random.default_rng(0).normal(size=(len(common), width + _SPARE_DIRECTIONS))
-        model = cls(common["token"].combine_chunks(), rarity, start)
-        for _ in range(_ITERATIONS if len(common) else 0):
+        rarity = np.log((size + 1) / used["count"].to_numpy())
+        start = np.random.default_rng(0).normal(size=(len(used), width + _SPARE_DIRECTIONS))
+        model = cls(used["token"].combine_chunks(), rarity, start)
+        for _ in range(_ITERATIONS if len(used) else 0):
             basis, _, _ = np.linalg.svd(model._through_corpus(corpus), full_matrices=False)
             model = model._replace(directions=basis)
         leading = model.directions[:, :width]
         return model._replace(directions=np.pad(leading, ((0, 0), (0, width - leading.shape[1]))))
 
     @classmethod
-    def load(cls, workspace: Workspace) -> EmbeddingModel:
-        stored = workspace.read(MODEL).toArrow()
+    def load(cls, workspace: Workspace, name: str = MODEL) -> EmbeddingModel:
+        stored = workspace.read(name).toArrow().sort_by("token")
         directions = to_matrix(stored["direction"]) if len(stored) else np.empty((0, WIDTH))
         return cls(stored["token"].combine_chunks(), stored["rarity"].to_numpy(), directions)
 
-    def save(self, workspace: Workspace) -> None:
+    def save(self, workspace: Workspace, name: str = MODEL) -> None:
         rows = pa.table({"token": self.vocabulary, "rarity": self.rarity, "direction": to_lists(self.directions)})
-        workspace.replace(MODEL, workspace.spark.createDataFrame(rows).coalesce(1), "The learned vector of each token.")
+        workspace.replace(name, workspace.spark.createDataFrame(rows).coalesce(1), "The learned vector of each slot.")
 
     def embed(self, text: Column | str) -> Column:
-        """The unit vector of a chunk or a question. All texts without a known token get one and the same."""
+        """The unit vector of a chunk or a question. All texts without a known slot get one and the same."""
 
         def project(token_lists: pa.Array) -> pa.Array:
             bags = self._weigh(token_lists)
@@ -85,7 +82,7 @@ class EmbeddingModel(NamedTuple):
             vectors[~vectors.any(axis=1), -1] = 1
             return to_lists(unit_rows(vectors).astype(np.float32))
 
-        return F.arrow_udf(project, "array<float>")(tokens(text))
+        return F.arrow_udf(project, "array<float>")(_slots(text))
 
     def _weigh(self, token_lists: pa.Array) -> Bags:
         """A batch's TF-IDF matrix. In vocabulary order, a text adds up to the same bits whichever batch it is in."""
@@ -124,6 +121,37 @@ def learn_chunk_embeddings(spark: SparkSession, source: Source, workspace: Works
     return workspace.replace(VECTORS, vectors, "The learned vector of each chunk.")
 
 
+def search_learned_embeddings(
+    spark: SparkSession, source: Source, workspace: Workspace | None = None, k: int = HITS
+) -> DataFrame:
+    """Learn and store a model of the current chunks with their vectors, and search those by each question's meaning.
+
+    A question's words that no chunk has are ignored, and a question of only such words has no hits.
+    """
+    workspace = workspace or Workspace.scratch(spark)
+    chunks = live_chunks(read_table(spark, source, "chunk_changes"), "chunk_to_embed", *SHOWN)
+    worded = materialize(chunks.where(F.col("chunk_to_embed").rlike(_HAS_TOKEN)))
+    EmbeddingModel.train(worded, "chunk_to_embed").save(workspace, SEARCH_MODEL)
+    model = EmbeddingModel.load(workspace, SEARCH_MODEL)
+    vectors = worded.select("chunk_id", *SHOWN, model.embed("chunk_to_embed").alias("chunk_vector"))
+    vectors = workspace.replace(SEARCH_VECTORS, vectors, "The learned vector of each chunk's text to embed.")
+    words = worded.select(F.explode(tokens("chunk_to_embed")).alias("word")).distinct()
+    words = workspace.replace(SEARCH_WORDS, words, "The words that the search model was learned from.")
+
+    questions = read_table(spark, source, "eval_questions")
+    said = questions.select("question_id", F.explode(tokens("query_text")).alias("word"))
+    known = balanced_join(said, words, ["word"]).groupBy("question_id").agg(F.collect_list("word").alias("words"))
+    asked = materialize(known.select("question_id", model.embed(F.array_join("words", " ")).alias("features")))
+    hits = top_matches(asked, vectors.withColumn("features", F.col("chunk_vector")), vector_cosine, k)
+    return hits.join(asked, "question_id").selectExpr(
+        "question_id", "hit_rank", "chunk_id", *SHOWN, "score", "features AS question_vector", "chunk_vector"
+    )
+
+
+def _slots(text: Column | str) -> Column:
+    return F.transform(tokens(text), lambda token: F.pmod(F.hash(token), F.lit(SLOTS)))
+
+
 def _multiply(rows: np.ndarray, columns: np.ndarray, values: np.ndarray, dense: np.ndarray, height: int) -> np.ndarray:
     """A sparse matrix of ``height`` rows times a dense one, one output column at a time to save memory."""
     sums = [np.bincount(rows, values * column[columns], height) for column in np.ascontiguousarray(dense.T)]
