@@ -1,17 +1,17 @@
 """A best chunk for every logged request, by TF-IDF cosine, when both sides are too large to compare all pairs.
 
-Every request gets a chunk that provably scores at least ``quality`` times its best:
-
-1. The request is scored against the few chunks in which its heaviest tokens weigh most.
-2. That score sets a bar. As in MaxScore (Turtle and Flood, 1995), a chunk can clear the bar only if one of
-   the request's rarer tokens weighs more in it than a floor that follows from the bar. All such chunks are
-   found by a join on tokens and scored, however many there are.
-3. For the rare request whose bar rules out little, typically a long paste, exact search is cheaper than
-   that join and takes its place.
+Each token's chunks are ordered by its weight in them and cut into tiers of doubling size. A request shares a budget
+among all its tokens by their weight, and reads each token's tiers as deep as its share allows (Anh and Moffat, 2006).
+The chunks that gather most this way are scored in full. Work is thus the budget plus the request's length, however
+many chunks there are and however long the request is.
+
+The budget is not guessed. A fixed number of requests is searched exactly, and it grows until enough of those come
+close enough to their best.
 """
 
 from __future__ import annotations
 
+import logging
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -19,56 +19,58 @@ from pyspark.sql import functions as F
 
 from storelens.functions.expressions import evaluated_once
 from storelens.functions.text import folded, tokens
-from storelens.operators.frames import concurrently, materialize, union_all
+from storelens.operators.frames import concurrently, materialize
 from storelens.operators.joins import balanced_join
 from storelens.operators.matching import token_cosine, top_matches
 from storelens.plans.search.feed import live_chunks
 from storelens.sources.tables import Source, read_table
 
-# These only shift work between the steps; the guarantee holds for any values. They are the size of the first
-# guess, and the request length and token lookups per chunk of the corpus beyond which exact search is cheaper.
-_GUIDING_TOKENS, _LEADERS_PER_TOKEN = 4, 3
-_MOST_TERMS, _LOOKUPS_PER_CHUNK = 128, 0.5
+log = logging.getLogger(__name__)
+
+# A request is served well if it scores this part of its best. This share of so many audited requests has to be.
+QUALITY, WELL_SERVED, AUDITED = 0.9, 0.97, 400
 
-_VECTOR = "arrays_zip(terms.token, terms.weight)"
-_SCORE = "aggregate(terms, 0D, (sum, term) -> sum + term.weight * coalesce(try_element_at(weights, term.token), 0D))"
+_FIRST_BUDGET, _POSTINGS_PER_CANDIDATE = 128, 8
+_SCORE = "aggregate(held, 0D, (sum, term) -> sum + term.weight * coalesce(try_element_at(weights, term.token), 0D))"
 
 
-def best_chunks(requests: DataFrame, chunks: DataFrame, quality: float = 0.9) -> DataFrame:
-    """Match ``(trace_id, request_text)`` with ``(chunk_id, chunk_to_embed)``; ``quality=1`` gives the very best.
+def best_chunks(
+    requests: DataFrame, chunks: DataFrame, quality: float = QUALITY, share: float = WELL_SERVED, audited: int = AUDITED
+) -> DataFrame:
+    """Match ``(trace_id, request_text)`` with ``(chunk_id, chunk_to_embed)``; every score is the pair's true cosine.
 
     A token weighs its count times ``ln(N / d)``, where ``d`` of the ``N`` chunks have it. A request that
     shares no token of any weight with a chunk gets null. Equal texts on either side are handled once.
     """
-    keyed = requests.select("trace_id", "request_text", F.unhex(F.md5(folded("request_text"))).alias("text_key"))
+    keyed = requests.select("trace_id", "request_text", F.unhex(F.md5(folded("request_text"))).alias("request"))
     texts = chunks.groupBy("chunk_to_embed").agg(F.min("chunk_id").alias("chunk_id"), F.count("*").alias("copies"))
-    chunk_bags, request_bags = concurrently(
-        requests.sparkSession,
-        [
-            partial(materialize, _with_bag(texts, "chunk_to_embed")),
-            partial(materialize, _with_bag(keyed.drop("trace_id").dropDuplicates(["text_key"]), "request_text")),
-        ],
-    )
-    chunk_terms = materialize(_unit_terms(chunk_bags, "chunk_id", materialize(_rarity(chunk_bags))))
-    postings = chunk_terms.selectExpr("chunk_id", "inline(terms)")
-    held = chunk_terms.selectExpr("chunk_id", "map_from_arrays(terms.token, terms.weight) AS weights")
-    asked = materialize(_requests(_unit_terms(request_bags, "text_key", _lexicon(postings))))
-
-    distinct, short = asked.drop("text_key").distinct(), F.size("terms") <= _MOST_TERMS
-    first = materialize(_with_floors(_first_guess(distinct.where(short), held), quality))
-    prunable = F.col("lookups") <= _LOOKUPS_PER_CHUNK
-    rest = union_all(frame.select("request", "terms") for frame in (distinct.where(~short), first.where(~prunable)))
-    scored = [first, _challengers(first.where(prunable), postings, held), _exactly(rest, chunk_terms)]
-    best = _best_per_request(union_all(frame.select("request", "chunk_id", "score") for frame in scored))
-    matched = materialize(balanced_join(asked.select("text_key", "request"), best, ["request"]).drop("request"))
-    traces = keyed.select("trace_id", "text_key")
-    return balanced_join(traces, matched, ["text_key"], "left").drop("text_key").distinct()
-
-
-def replay_logged_questions(spark: SparkSession, source: Source, quality: float = 0.9) -> DataFrame:
+    spark, distinct = requests.sparkSession, keyed.drop("trace_id").dropDuplicates(["request"])
+    bags = _with_bag(texts, "chunk_to_embed"), _with_bag(distinct, "request_text")
+    chunk_bags, request_bags = concurrently(spark, [partial(materialize, frame) for frame in bags])
+    rarity = materialize(_rarity(chunk_bags))
+    vectors = _unit_terms(chunk_bags, "chunk_id", rarity), _unit_terms(request_bags, "request", rarity)
+    held, asked = concurrently(spark, [partial(materialize, frame) for frame in vectors])
+    postings, traces = materialize(_tiered_postings(held)), materialize(keyed.select("trace_id", "request").distinct())
+
+    drawn = traces.orderBy(F.xxhash64("trace_id")).limit(audited).groupBy("request").count()
+    trials = materialize(asked.join(F.broadcast(drawn), "request"))
+    exact = top_matches(*(frame.withColumnRenamed("terms", "features") for frame in (trials, held)), token_cosine, k=1)
+    bar = (quality * F.col("score") - 1e-9).alias("bar")
+    bars = materialize(exact.join(trials, "request").select("request", "count", bar))
+    budget = _FIRST_BUDGET
+    while (served := _well_served(bars, _search(trials.drop("count"), postings, held, budget))) < share:
+        budget *= 4
+    log.info("With %d postings per request, %.1f%% of the audited requests are served well", budget, 100 * served)
+    matched = materialize(_search(asked, postings, held, budget))
+    return balanced_join(traces, matched, ["request"], "left").drop("request")
+
+
+def replay_logged_questions(
+    spark: SparkSession, source: Source, quality: float = QUALITY, share: float = WELL_SERVED, audited: int = AUDITED
+) -> DataFrame:
     """Match every logged request to a best current chunk. Low scores show what the documents fail to cover."""
     chunks = live_chunks(read_table(spark, source, "chunk_changes"), "chunk_to_embed")
-    return best_chunks(read_table(spark, source, "agent_traces"), chunks, quality)
+    return best_chunks(read_table(spark, source, "agent_traces"), chunks, quality, share, audited)
 
 
 def _with_bag(frame: DataFrame, text: str) -> DataFrame:
@@ -94,89 +96,55 @@ def _rarity(chunk_bags: DataFrame) -> DataFrame:
     )
 
 
-def _lexicon(postings: DataFrame) -> DataFrame:
-    """Per token its rarity, its greatest weight in any chunk, and the chunks in which it weighs most."""
-    heaviest = Window.partitionBy("token").orderBy(F.desc("weight"), "chunk_id")
-    # Spark applies the limit on the row number before the shuffle too, so a common token is no hot key.
-    return (
-        postings.withColumn("place", F.row_number().over(heaviest))
-        .where(f"place <= {_LEADERS_PER_TOKEN}")
-        .groupBy("token", "rarity")
-        .agg(F.max("weight").alias("ceiling"), F.sort_array(F.collect_list("chunk_id")).alias("leaders"))
-    )
-
-
-def _unit_terms(bags: DataFrame, key: str, lexicon: DataFrame) -> DataFrame:
-    """``terms``: a text's lexicon entries from commonest to rarest, with weights that make a unit vector."""
-    entry = ["rarity", *(column for column in lexicon.columns if column != "rarity")]
-    kept = ", ".join(f"term.{field} AS {field}" for field in entry)
+def _unit_terms(bags: DataFrame, key: str, rarity: DataFrame) -> DataFrame:
+    """``terms``: a text's ``(token, weight)``, with weights that make a unit vector."""
     return (
-        balanced_join(bags.select(key, F.inline("bag")), lexicon, ["token"])
+        balanced_join(bags.select(key, F.inline("bag")), rarity, ["token"])
         .groupBy(key)
-        .agg(F.sort_array(F.collect_list(F.struct(*entry, F.expr("count * rarity AS weight")))).alias("terms"))
+        .agg(F.expr("sort_array(collect_list(struct(token, count * rarity AS weight))) AS terms"))
         .withColumn("length", evaluated_once(F.expr("sqrt(aggregate(terms.weight, 0D, (sum, w) -> sum + w * w))")))
-        .selectExpr(key, f"transform(terms, term -> struct({kept}, term.weight / length AS weight)) AS terms")
+        .selectExpr(key, "transform(terms, t -> struct(t.token AS token, t.weight / length AS weight)) AS terms")
     )
 
 
-def _requests(unit_terms: DataFrame) -> DataFrame:
-    """Texts that differ only in word order, or in words that no chunk has, become one ``request``."""
-    heaviest = f"slice(sort_array(arrays_zip(terms.weight, terms.leaders), false), 1, {_GUIDING_TOKENS})"
-    return unit_terms.selectExpr(
-        "text_key",
-        f"unhex(md5(string({_VECTOR}))) AS request",
-        "arrays_zip(terms.token, terms.weight, terms.ceiling, terms.rarity) AS terms",
-        f"array_distinct(flatten({heaviest}.leaders)) AS leaders",
+def _tiered_postings(held: DataFrame) -> DataFrame:
+    """``(token, tier, chunk_id, weight)``. Only counts per narrow band of weights are ordered, so no token is hot."""
+    postings = held.selectExpr("chunk_id", "inline(terms)").withColumn("band", F.expr("floor(-16 * log2(weight))"))
+    bands = (
+        postings.groupBy("token", "band")
+        .agg(F.count("*").alias("size"), F.min(F.xxhash64("chunk_id")).alias("first"))
+        .selectExpr("*", "sum(size) OVER (PARTITION BY token ORDER BY band) - size AS ahead")
     )
+    depth = "ahead + if(xxhash64(chunk_id) = first, 0, pmod(xxhash64(chunk_id), size))"
+    banded = balanced_join(postings, bands, ["token", "band"])
+    return banded.selectExpr("token", f"int(log2({depth} + 1)) AS tier", "chunk_id", "weight")
 
 
-def _first_guess(asked: DataFrame, held: DataFrame) -> DataFrame:
-    pairs = asked.selectExpr("request", f"{_VECTOR} AS terms", "explode(leaders) AS chunk_id")
-    scored = balanced_join(pairs, held, ["chunk_id"]).withColumn("score", F.expr(_SCORE))
-    return _best_per_request(scored).join(asked.drop("leaders"), "request")
-
-
-def _with_floors(first: DataFrame, quality: float) -> DataFrame:
-    """Add ``floors``, the tokens through which a chunk could clear the bar, and a guess at the ``lookups`` needed.
-
-    Take the rarest token that a chunk shares with the request. The commoner tokens add at most their
-    weights times their ceilings, and at most the length of their part of the request's vector. The rest of
-    the way to the bar has to come from this token, which gives the floor for its weight in the chunk.
-    """
-    bar = f"score / {quality}D"
-    by_ceilings = "aggregate(slice(terms, 1, i), 0D, (sum, t) -> sum + t.weight * t.ceiling)"
-    by_length = "sqrt(aggregate(slice(terms, 1, i), 0D, (sum, t) -> sum + t.weight * t.weight))"
-    floors = f"""transform(terms, (term, i) -> named_struct(
-        'token', term.token, 'ceiling', term.ceiling, 'chunk_share', exp(-term.rarity),
-        'floor', ({bar} - least({by_ceilings}, {by_length})) / term.weight,
-        'reach', hypot({by_length}, term.weight)))"""
-    chunk_share = "aggregate(floors, 0D, (sum, f) -> sum + f.chunk_share * least(1 - f.floor / f.ceiling, 1))"
-    return first.selectExpr(
-        "*",
-        f"filter({floors}, f -> f.floor < f.ceiling AND f.reach > {bar}) AS floors",
-        f"size(terms) * {chunk_share} AS lookups",
+def _gathered(asked: DataFrame, postings: DataFrame, budget: int) -> DataFrame:
+    """``(request, chunk_id, gathered)``: the part of each cosine that lies within the request's budget."""
+    deepest = f"int(log2(2 + {budget} * weight * weight))"
+    probes = asked.selectExpr("request", "inline(terms)").selectExpr(
+        "request", "token", "weight AS asked", f"explode(sequence(0, {deepest})) AS tier"
     )
+    # A tier is no larger than the budget, so the requests' side is the one to split.
+    met = balanced_join(probes, postings.where(f"tier <= log2(2 + {budget})"), ["token", "tier"])
+    return met.groupBy("request", "chunk_id").agg(F.expr("round(sum(asked * weight), 9) AS gathered"))
 
 
-def _challengers(first: DataFrame, postings: DataFrame, held: DataFrame) -> DataFrame:
-    """The chunks above a floor that beat the first guess."""
-    probes = first.selectExpr("request", "terms", "score AS to_beat", "inline(arrays_zip(floors.token, floors.floor))")
-    lowest = probes.groupBy("token").agg(F.min("floor").alias("floor"))
-    heavy = materialize(balanced_join(postings, lowest, ["token"]).where("weight > floor").drop("floor", "rarity"))
-    # Both sides bring their vectors along, so pairs are scored where they meet and are never shuffled.
+def _search(asked: DataFrame, postings: DataFrame, held: DataFrame, budget: int) -> DataFrame:
+    """``(request, chunk_id, score)``: the best of the chunks that gathered most."""
+    most_first = Window.partitionBy("request").orderBy(F.desc("gathered"), "chunk_id")
+    placed = _gathered(asked, postings, budget).withColumn("place", F.row_number().over(most_first))
+    candidates = materialize(placed.where(F.col("place") <= budget // _POSTINGS_PER_CANDIDATE))
     return (
-        balanced_join(heavy.join(held, "chunk_id"), probes, ["token"], keys_like=heavy, many_to_many=True)
-        .where(f"weight > floor AND {_SCORE} > to_beat")
-        .withColumn("score", F.expr(_SCORE))
+        balanced_join(candidates, held.withColumnRenamed("terms", "held"), ["chunk_id"])
+        .join(asked.selectExpr("request", "map_from_entries(terms) AS weights"), "request")
+        .groupBy("request")
+        .agg(F.expr(f"min(struct(-{_SCORE} AS loss, chunk_id)) AS best"))
+        .selectExpr("request", "best.chunk_id", "-best.loss AS score")
     )
 
 
-def _exactly(first: DataFrame, chunk_terms: DataFrame) -> DataFrame:
-    features = f"{_VECTOR} AS features"
-    asked, held = first.selectExpr("request", features), chunk_terms.selectExpr("chunk_id", features)
-    return top_matches(asked, held, token_cosine, k=1)
-
-
-def _best_per_request(scored: DataFrame) -> DataFrame:
-    best = scored.groupBy("request").agg(F.expr("min(struct(-score AS loss, chunk_id)) AS best"))
-    return best.selectExpr("request", "best.chunk_id", "-best.loss AS score")
+def _well_served(bars: DataFrame, found: DataFrame) -> float:
+    served = bars.join(found, "request", "left").selectExpr("coalesce(sum(if(score >= bar, count, 0)) / sum(count), 1)")
+    return served.first()[0]
