@@ -1,211 +1,161 @@
-"""The layout of PDF pages: titles, paragraphs, tables and figures, from where and how large text is drawn.
+"""The layout of PDF pages: titles, paragraphs, tables and figures, from where and how large things are drawn.
 
-Python only finds and inflates each page's content stream. The drawing operators in it become rows, and
-windows over one page at a time turn them into positions, lines and blocks. There is no text recognition:
-a scanned page is reported as a figure that ``needs_ocr``. Text is read as Latin-1 in a single column.
+Pages may have one column, or two that part at the middle. There is no text recognition: a scanned page is reported
+as a figure that ``needs_ocr``. All windows are over one file, which was a single input row to begin with, so the
+marks are shuffled once.
 """
 
 from __future__ import annotations
 
-import re
-import zlib
-
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from storelens.functions.expressions import evaluated_once
 from storelens.functions.pdf import pdf_error
-from storelens.plans.documents.uploads import newest_pdfs
+from storelens.plans.documents.drawing import drawn_marks, page_streams
+from storelens.plans.documents.uploads import current_pdfs
 from storelens.sources.tables import Source, read_table
 
-_OBJECT = re.compile(rb"(?<!\d)(\d+)\s+\d+\s+obj\b(.*?)(?:endobj|\Z)", re.DOTALL)
-_POINTER = re.compile(rb"(?<!\d)(\d+)\s+\d+\s+R\b")
-_STREAM = re.compile(rb"(.*?)stream\r?\n(.*)endstream", re.DOTALL)
-
-# A string operand: in round brackets, which may nest once, or as hexadecimal digits in angle brackets.
-_STRING = r"\((?:[^()\\]++|\\.|\([^()]*+\))*+\)|<[0-9A-Fa-f\s]*+>"
-
-# The drawing operators that matter for layout, each with the operands that precede it.
-_INLINE_IMAGE = r"\bBI\s.*?\sEI\b"
-_EXTERNAL_IMAGE = r"\sDo\b"
-_SHOW_TEXT = rf"(?:{_STRING}|\[(?:{_STRING}|[-+\d.\s]++)*+\])\s*+(?:T[jJ]|['\x22])"
-# Td and TD move the pen, Tm places it anew, Tf sets the type size and TL the line spacing.
-_SET_TEXT_STATE = r"(?<![-\w.])(?:[-+]?[\d.]++\s++){1,6}+T[dDmfL]"
-_NEXT_LINE, _BEGIN_TEXT = r"\bT\*", r"\bBT\b"
-_OPERATOR = "(?s)" + "|".join((_INLINE_IMAGE, _EXTERNAL_IMAGE, _SHOW_TEXT, _SET_TEXT_STATE, _NEXT_LINE, _BEGIN_TEXT))
+UNREADABLE_PAGE = "a page is damaged or has an unknown filter"
 
-# A line is a title if its type is this much larger than the page's usual size.
-_TITLE_SIZE = 1.15
+_USUAL_PAGE_WIDTH = 612
 # A paragraph ends before a gap this much wider than usual, or with a sentence in a line this much shorter.
 _PARAGRAPH_GAP, _SHORT_LINE = 1.4, 0.85
 
 
 def page_elements(files: DataFrame) -> DataFrame:
-    """The typed elements of ``(file_name, content)``, in reading order per page.
+    """The typed elements of files, which start with a key and have ``content``, in reading order per page.
 
-    A file that cannot be parsed gives one element of type 'error', whose content is the reason.
+    ``emphasis`` is 1, 0 or -1 for type larger than, equal to or smaller than the file's body size, which is the one
+    with the most characters. A ruled table has its ``cells`` by row. A file that cannot be parsed gives one element
+    of type 'error', whose content is the reason.
     """
-    streams = F.arrow_udf(_page_streams, "array<string>")("content")
-    pages = files.select("file_name", pdf_error("content").alias("error"), streams.alias("streams")).selectExpr(
-        "file_name",
-        "coalesce(error, if(size(streams) = 0, 'no readable page', NULL)) AS error",
-        "posexplode_outer(if(error IS NULL, streams, NULL)) AS (page_id, stream)",
+    key = files.columns[0]
+    error = f"""CASE WHEN size(streams) = 0 THEN 'no readable page'
+                     WHEN exists(streams, stream -> stream IS NULL) THEN '{UNREADABLE_PAGE}' END"""
+    box = F.regexp_extract(F.decode("content", "ISO-8859-1"), r"/MediaBox\s*\[\s*\S+\s+\S+\s+([\d.]+)", 1)
+    pages = (
+        files.select(
+            F.col(key).alias("file"),
+            (F.coalesce(box.try_cast("double"), F.lit(_USUAL_PAGE_WIDTH)) / 2).alias("middle"),
+            pdf_error("content").alias("error"),
+            page_streams("content").alias("streams"),
+        )
+        .withColumn("error", F.expr(f"coalesce(error, {error})"))
+        .selectExpr("* EXCEPT (streams)", "posexplode_outer(if(error IS NULL, streams, NULL)) AS (page_id, stream)")
+        .withColumn("marks", evaluated_once(drawn_marks("stream")))
     )
-    return _blocks(_lines(_marks(_operators(pages))))
+    return _blocks(_lines(_in_columns(_marks(pages).repartition("file")))).withColumnRenamed("file", key)
 
 
 def parse_pdf_layout(spark: SparkSession, source: Source) -> DataFrame:
     """The titles, paragraphs, tables and figures of every current PDF file, by page."""
-    return page_elements(newest_pdfs(read_table(spark, source, "doc_files")))
-
-
-def _operators(pages: DataFrame) -> DataFrame:
-    """One row per operator ``op``, with the ``text`` it shows or its numbers as ``args``."""
-    codes = F.regexp_extract_all("stream", F.lit(_OPERATOR), 0)
+    files = current_pdfs(read_table(spark, source, "doc_files")).select("file_name", "content")
+    return page_elements(files).drop("emphasis", "type_size", "cells")
+
+
+def _marks(pages: DataFrame) -> DataFrame:
+    """One row per mark. Text in a rectangle that touches another belongs to that cell, and takes its place."""
+    boxes = "filter(marks, mark -> mark.kind = 'box' AND least(mark.width, mark.size) > 2)"
+    apart = """greatest(other.x - box.x - box.width, box.x - other.x - other.width,
+                        other.y - box.y - box.size, box.y - other.y - other.size)"""
+    cells = f"filter(boxes, box -> exists(boxes, other -> abs({apart}) < 1))"
+    around = "box -> mark.x + 0.5 - box.x BETWEEN 0 AND box.width AND mark.y + 0.5 - box.y BETWEEN 0 AND box.size"
+    cell = f"array_min(transform(filter(cells, {around}), box -> struct(box.width * box.size, box AS box))).box"
+    placed = f"transform(marks, mark -> struct(mark AS mark, if(mark.kind = 'figure', NULL, {cell}) AS cell))"
     return (
-        pages.repartition("file_name", "page_id")
-        .select("file_name", "page_id", "error", F.posexplode_outer(codes).alias("step", "code"))
-        # The two quote operators go to the next line before they show their text.
-        .withColumn("op", F.expr("""if(right(code, 1) IN ("'", '"'), 'T*', right(code, 2))"""))
-        .withColumn("text", F.when(F.expr("left(code, 1) IN ('(', '<', '[')"), _shown_text("code")))
-        .withColumn("args", F.when(F.expr("op IN ('Td', 'TD', 'Tm', 'Tf', 'TL')"), _numbers("code")))
+        pages.withColumn("boxes", evaluated_once(F.expr(boxes)))
+        .withColumn("cells", evaluated_once(F.expr(cells)))
+        .selectExpr("*", f"posexplode_outer({placed}) AS (step, placed)")
+        .selectExpr("file", "page_id", "middle", "step", "error", "placed.mark.*", "placed.cell")
+        .where("error IS NOT NULL OR kind = 'figure' OR trim(text) <> '' OR cell IS NOT NULL")
+        .selectExpr(
+            *("file", "page_id", "middle", "step", "x", "y"),
+            "CASE WHEN error IS NOT NULL THEN 'error' WHEN kind = 'figure' THEN kind ELSE '' END AS kind",
+            "coalesce(error, text) AS text",
+            "if(kind = 'text', size, NULL) AS size",
+            "cell IS NOT NULL AS ruled",
+            "coalesce(cell.x, x) AS start",
+            "coalesce(cell.x + cell.width, x + width) AS end",
+            "x + width AS pen",
+            "if(kind = 'figure', -step, floor(coalesce(cell.y + cell.size, y) + 0.31)) AS height",
+        )
     )
 
 
-def _marks(operators: DataFrame) -> DataFrame:
-    """Every piece of text and every image, with its type size and its position, the sum of the moves so far."""
-    so_far = "OVER (PARTITION BY file_name, page_id ORDER BY step ROWS UNBOUNDED PRECEDING)"
-    since_origin = "OVER (PARTITION BY file_name, page_id, origin ORDER BY step ROWS UNBOUNDED PRECEDING)"
+def _in_columns(marks: DataFrame) -> DataFrame:
+    """The right column begins with a mark beyond the middle that does not carry on from the one before it."""
+    across = "OVER (PARTITION BY file, page_id, kind, ruled, height ORDER BY start, step ROWS {})"
+    previous, so_far = across.format("BETWEEN 1 PRECEDING AND 1 PRECEDING"), across.format("UNBOUNDED PRECEDING")
+    gap = f"(start - max(end) {previous})"
+    carries_on = f"if(ruled, {gap} < 1, try_divide({gap}, size) BETWEEN -0.2 AND 0.7)"
+    opens = f"start >= middle AND (max(start) {previous} >= middle OR {carries_on}) IS NOT TRUE"
     return (
-        operators.selectExpr(
-            "* EXCEPT (code)",
-            f"count_if(op IN ('BT', 'Tm')) {so_far} AS origin",
-            f"last(CASE op WHEN 'TL' THEN get(args, 0) WHEN 'TD' THEN -get(args, 1) END, true) {so_far} AS leading",
-            f"last(CASE op WHEN 'BT' THEN 1 WHEN 'Tm' THEN get(args, 3) END, true) {so_far} AS scale",
-            f"last(CASE op WHEN 'Tf' THEN get(args, 0) END, true) {so_far} AS font",
-        )
+        marks.selectExpr("*", "sum(length(text)) OVER (PARTITION BY file, size) AS characters", f"{opens} AS opens")
         .selectExpr(
-            "file_name",
-            "page_id",
-            "step",
-            "CASE WHEN error IS NOT NULL THEN 'error' WHEN op IN ('EI', 'Do') THEN 'figure' END AS kind",
-            "coalesce(error, text) AS text",
-            "abs(font * scale) AS size",
-            f"""sum(CASE WHEN op = 'Tm' THEN get(args, 4)
-                         WHEN op IN ('Td', 'TD') THEN get(args, 0) * scale ELSE 0 END) {since_origin} AS x""",
-            f"""sum(CASE WHEN op = 'Tm' THEN get(args, 5) WHEN op = 'T*' THEN -coalesce(leading, font, 1) * scale
-                         WHEN op IN ('Td', 'TD') THEN get(args, 1) * scale ELSE 0 END) {since_origin} AS y""",
+            "*",
+            "min(if(size IS NULL, NULL, struct(-characters, size))) OVER (PARTITION BY file).size AS body_size",
+            f"bool_or(opens) {so_far} AS in_right",
         )
-        .where("kind IS NOT NULL OR trim(text) <> ''")
     )
 
 
 def _lines(marks: DataFrame) -> DataFrame:
-    """Marks at one height form a line. A mark that starts well beyond the one before opens a table cell."""
-    gap = "mark.x - marks[i - 1].x - length(marks[i - 1].text) * mark.size / 2"
-    joint = f"CASE WHEN i = 0 OR mark.x = marks[i - 1].x THEN '' WHEN {gap} > 2 * mark.size THEN ' | ' ELSE ' ' END"
+    """A column's marks at one height form a line of ``cells``, which a rectangle or a wide gap parts."""
+    gap = "try_divide(mark.x - marks[i - 1].pen, mark.size)"
+    parts = f"if(ruled, mark.start <> marks[i - 1].start, {gap} > 2)"
+    joint = f"if(mark.depth = marks[i - 1].depth AND abs({gap}) < 0.2, '', ' ')"
+    # No Latin-1 text has this character.
+    border = "│"
+    before = f"if(i = 0, '', if({parts}, '{border}', {joint}))"
+    joined = f"concat_ws('', transform(marks, (mark, i) -> {before} || mark.text))"
+    cells = rf"transform(split({joined}, '{border}'), cell -> trim(regexp_replace(cell, '\\s+', ' ')))"
+    mark = "struct(start, -rint(y) AS depth, x, step, pen, size, coalesce(text, '') AS text)"
     return (
-        marks.groupBy("file_name", "page_id", "kind", F.expr("if(kind IS NULL, rint(y), -step) AS y"))
-        .agg(F.expr("sort_array(collect_list(struct(x, step, text, size))) AS marks"), F.max("size").alias("size"))
-        .selectExpr("*", f"array_join(transform(marks, (mark, i) -> {joint} || mark.text), '') AS text")
+        marks.groupBy("file", "page_id", "middle", "body_size", "kind", "ruled", "height", "in_right")
+        .agg(*map(F.expr, (f"sort_array(collect_list({mark})) AS marks", "max(size) AS size", "max(end) AS end")))
+        .withColumn("cells", F.expr(cells))
+        .withColumn("tabbed", F.expr("exists(marks, mark -> regexp_count(mark.text, chr(9)) > 1)"))
+        .withColumns({"text": F.array_join("cells", " | "), "size": F.coalesce("size", "body_size")})
         .drop("marks")
     )
 
 
 def _blocks(lines: DataFrame) -> DataFrame:
-    """Neighbouring lines of one type form an element. Figures follow the page's text."""
-    page = "OVER (PARTITION BY file_name, page_id)"
-    downward = "OVER (PARTITION BY file_name, page_id ORDER BY kind, y DESC)"
-    line_type = f"""CASE WHEN kind IS NOT NULL THEN kind
-                         WHEN contains(text, ' | ') OR regexp_count(text, chr(9)) > 1 THEN 'table'
-                         WHEN size > {_TITLE_SIZE} * usual_size THEN 'title'
-                         WHEN page_id = 0 AND line = 1 AND short AND NOT ends_sentence THEN 'title'
-                         ELSE 'paragraph' END"""
-    continues = f"""element_type = lag(element_type) {downward} AND kind IS NULL AND gap <= {_PARAGRAPH_GAP} * usual_gap
-                    AND NOT lag(element_type = 'paragraph' AND short AND ends_sentence) {downward}"""
-    in_page = Window.partitionBy("file_name", "page_id")
+    """Neighbouring lines of one type form an element. Small print and then figures follow the page's other text."""
+    page = "OVER (PARTITION BY file, page_id)"
+    # A line across both columns parts what is above it from what is below.
+    band = "count_if(spans) OVER (PARTITION BY file, page_id ORDER BY height DESC)"
+    onward = "OVER (PARTITION BY file, page_id ORDER BY kind, emphasis < 0, band, in_right, height DESC, ruled)"
+    line_type = """CASE WHEN kind <> '' THEN kind WHEN emphasis > 0 THEN 'title' WHEN emphasis < 0 THEN 'small_print'
+                        WHEN ruled OR tabbed OR size(cells) > 1 THEN 'table'
+                        WHEN page_id = 0 AND line = 1 AND short AND NOT ends_sentence THEN 'title'
+                        ELSE 'paragraph' END"""
+    style = "struct(element_type, size, ruled, in_right)"
+    continues = f"""{style} = lag({style}) {onward} AND kind = ''
+                    AND (ruled OR emphasis > 0 OR gap <= {_PARAGRAPH_GAP} * usual_gap)
+                    AND NOT lag(element_type = 'paragraph' AND short AND ends_sentence) {onward}"""
     return (
-        lines.selectExpr("*", f"row_number() {downward} AS line", f"lag(y) {downward} - y AS gap")
+        lines.selectExpr("*", "int(sign(size - body_size)) AS emphasis", "NOT in_right AND end > 1.5 * middle AS spans")
+        .selectExpr("*", f"{band} AS band")
+        .selectExpr("*", f"row_number() {onward} AS line", f"lag(if(ruled, NULL, height)) {onward} - height AS gap")
         .selectExpr(
             "*",
-            f"max_by(size, struct(length(text), size)) {page} AS usual_size",
-            f"min(if(kind IS NULL, gap, NULL)) {page} AS usual_gap",
+            f"least(min(if(kind = '' AND NOT ruled AND gap > 0, gap, NULL)) {page}, 2 * size) AS usual_gap",
             f"length(text) < {_SHORT_LINE} * avg(length(text)) {page} AS short",
-            "right(rtrim(text), 1) IN ('.', '!', '?') AS ends_sentence",
+            "right(text, 1) IN ('.', '!', '?') AS ends_sentence",
         )
         .selectExpr("*", f"{line_type} AS element_type")
         .selectExpr("*", f"({continues}) IS NOT TRUE AS opens")
-        .selectExpr("*", f"int(count_if(opens) {downward} - 1) AS element_position")
-        .groupBy("file_name", "page_id", "element_position", "element_type")
-        .agg(F.expr("sort_array(collect_list(struct(line, text))).text AS texts"))
-        .withColumn("content", F.expr("nullif(array_join(texts, if(element_type = 'table', chr(10), ' ')), '')"))
-        .withColumn("needs_ocr", F.expr("bool_and(element_type = 'figure')").over(in_page))
-        .drop("texts")
-    )
-
-
-def _numbers(code: str) -> Column:
-    return F.regexp_extract_all(code, F.lit(r"[-+\d.]+"), 0).try_cast("array<double>")
-
-
-def _shown_text(code: str) -> Column:
-    """The text of a showing operator. In a list of strings, a wide step between two stands for a space."""
-
-    def piece_text(piece: Column) -> Column:
-        inner = F.substring(piece, 2, F.length(piece) - 2)
-        from_hex = F.decode(F.unhex(F.regexp_replace(inner, r"\s", "")), "ISO-8859-1")
-        return F.when(piece.startswith("("), _unescaped(inner)).when(piece.startswith("<"), from_hex).otherwise(" ")
-
-    pieces = F.regexp_extract_all(code, F.lit(rf"(?s){_STRING}|-(?:[2-9]\d\d|\d{{4,}})"), 0)
-    return F.array_join(F.transform(pieces, piece_text), "")
-
-
-def _unescaped(literal: Column) -> Column:
-    def character(part: Column) -> Column:
-        escaped = F.substring(part, 2, 3)
-        return (
-            F.when(~part.startswith("\\"), part)
-            .when(escaped.rlike("^[0-7]"), F.char(F.conv(escaped, 8, 10).cast("int")))
-            .otherwise(F.translate(escaped, "nrt\n", "  \t"))
+        .selectExpr("*", f"int(count_if(opens) {onward} - 1) AS element_position")
+        .groupBy("file", "page_id", "element_position", "element_type", "emphasis", "size", "ruled")
+        .agg(F.expr("sort_array(collect_list(struct(line, text, cells))) AS lines"))
+        .selectExpr(
+            *("file", "page_id", "element_position", "element_type"),
+            "nullif(array_join(lines.text, if(element_type = 'table', chr(10), ' ')), '') AS content",
+            f"bool_and(element_type = 'figure') {page} AS needs_ocr",
+            "emphasis",
+            "size AS type_size",
+            "if(ruled, lines.cells, NULL) AS cells",
         )
-
-    parts = F.regexp_extract_all(literal, F.lit(r"(?s)[^\\]++|\\[0-7]{1,3}|\\."), 0)
-    return F.when(literal.contains("\\"), F.array_join(F.transform(parts, character), "")).otherwise(literal)
-
-
-def _page_streams(contents: pa.Array) -> pa.Array:
-    return pa.array([_streams_of(content) for content in contents.to_pylist()], pa.list_(pa.string()))
-
-
-def _streams_of(content: bytes) -> list[str]:
-    """Each page's content stream, in the order of the page tree."""
-    objects = dict(_OBJECT.findall(content))
-    waiting = [root for body in objects.values() if b"/Catalog" in body for root in _pointers(body, b"/Pages")]
-    pages, visited = [], set()
-    while waiting:
-        number = waiting.pop()
-        if number in visited or number not in objects:
-            continue
-        visited.add(number)
-        if b"/Kids" in objects[number]:
-            waiting += reversed(_pointers(objects[number], b"/Kids"))
-        else:
-            parts = (_inflated(objects.get(part, b"")) for part in _pointers(objects[number], b"/Contents"))
-            pages.append(b"\n".join(parts).decode("latin-1"))
-    return pages
-
-
-def _pointers(body: bytes, key: bytes) -> list[bytes]:
-    value = re.search(key + rb"\s*(\[[^\]]*\]|\d+\s+\d+\s+R)", body)
-    return _POINTER.findall(value[1]) if value else []
-
-
-def _inflated(body: bytes) -> bytes:
-    stream = _STREAM.match(body)
-    if not stream or b"/Filter" not in stream[1]:
-        return stream[2] if stream else b""
-    try:
-        return zlib.decompressobj().decompress(stream[2])
-    except zlib.error:
-        # A page whose drawing cannot be read is as good as a picture: only text recognition can get at it.
-        return b" Do"
+    )

@@ -3,16 +3,25 @@
 from __future__ import annotations
 
 import logging
+import math
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from storelens.functions.vectors import hashed_embedding
-from storelens.operators.frames import small_frame
+from storelens.operators.frames import materialize, small_frame
 from storelens.operators.matching import top_matches, vector_cosine
 from storelens.operators.quality import require_key
-from storelens.plans.documents.chunking import CHUNKS, chunk_parsed_documents, parse_and_chunk_files, readiness
+from storelens.plans.documents.chunking import (
+    CHUNKS,
+    chunk_parsed_documents,
+    parse_and_chunk_files,
+    readiness,
+    store_chunks,
+)
+from storelens.plans.documents.layout import page_elements
+from storelens.plans.documents.sections import section_chunks
 from storelens.plans.search.exact import HITS, SHOWN, search_tokens, with_token_features
 from storelens.plans.search.feed import MID_YEAR, changes_between, latest_changes, live_chunks
 from storelens.sources.keyed_table import KeyedTable
@@ -22,6 +31,7 @@ from storelens.sources.workspace import Workspace
 log = logging.getLogger(__name__)
 
 VECTOR_INDEX, TOKEN_INDEX, SYNCED_INDEX = "vector_index", "token_index", "synced_index"
+LAYOUT_ELEMENTS, FAILED_FILES = "layout_elements", "failed_layout_files"
 
 # The property that is set on an index as the last step of building it.
 READY = "storelens.ready"
@@ -31,6 +41,11 @@ SYNCED = ("chunk_to_retrieve", "chunk_to_embed", "source_file")
 
 _TRIAL_QUESTION = "How many days do I have to return a purchase?"
 
+# A posting is a vector's slot and the band of its weight there, as one number.
+_BANDS = 128
+_POSTINGS = f"array_compact(transform(vector, (w, slot) -> if(w > 0, slot * {_BANDS} + int(w * {_BANDS - 1}), NULL)))"
+_LEAST_DEPTH = 16
+
 
 def is_ready(workspace: Workspace, index: str) -> bool:
     return workspace.properties(index).get(READY) == "true"
@@ -56,18 +71,44 @@ def search_index(questions: DataFrame, index: DataFrame, k: int = HITS) -> DataF
 class SyncedIndex:
     """A vector index that takes changes in any order, any number of times, and embeds only new text.
 
-    A deleted chunk stays as an empty row with its version, so that a late, older change cannot revive it.
+    A deleted chunk stays as an empty row with its version, so that a late, older change cannot revive it. Each row
+    holds its own postings, so inserts, updates and deletes keep the inverted index current with no training or rebuild.
     """
 
     _SCHEMA = """chunk_id string, commit_version bigint, deleted boolean, chunk_to_retrieve string,
-        chunk_to_embed string, source_file string, vector array<float>, embedded_in_batch bigint"""
+        chunk_to_embed string, source_file string, vector array<float>, embedded_in_batch bigint, postings array<int>"""
 
     def __init__(self, workspace: Workspace, name: str = SYNCED_INDEX) -> None:
         self._workspace = workspace
         self._table = KeyedTable(workspace.spark, workspace.path(name), self._SCHEMA, ["chunk_id"])
 
     def read(self) -> DataFrame:
-        return self._table.read().where("NOT deleted").drop("deleted")
+        return self._table.read().where("NOT deleted").drop("deleted", "postings")
+
+    def search(self, questions: DataFrame, k: int = HITS) -> DataFrame:
+        """About the ``k`` nearest chunks to each ``query_text``, with their true cosines.
+
+        For each slot of its vector, a question meets the chunks in which that slot weighs most: whole bands, until
+        they hold about the square root of all distinct vectors. Copies of one vector thus crowd out nothing.
+        """
+        rows = self._table.read().where("postings IS NOT NULL")
+        listed = rows.selectExpr("chunk_id", *SHOWN, "vector AS features", "postings", "explode(postings) AS posting")
+        depth = max(_LEAST_DEPTH, k, math.sqrt(rows.count()))
+        heavier = Window.partitionBy("block").orderBy(F.desc("posting")).rowsBetween(Window.unboundedPreceding, -1)
+        leading = materialize(
+            listed.groupBy("posting")
+            .agg(F.approx_count_distinct(F.xxhash64("postings"), 0.15).alias("vectors"))
+            .withColumn("block", F.expr(f"posting div {_BANDS}"))
+            .withColumn("ahead", F.sum("vectors").over(heavier))
+            .where(F.coalesce("ahead", F.lit(0)) < depth)
+        )
+        # There are at most 256 slots times 128 bands. Block -1 is for a question that shares slots with too few chunks.
+        held = listed.join(F.broadcast(leading), "posting").select("chunk_id", *SHOWN, "features", "block")
+        spare = rows.orderBy("chunk_id").limit(k).selectExpr("chunk_id", *SHOWN, "vector", "-1")
+        asked = questions.select("question_id", hashed_embedding("query_text").alias("vector")).dropna(subset="vector")
+        blocks = f"explode(array_append(transform({_POSTINGS}, posting -> posting div {_BANDS}), -1L)) AS block"
+        visits = materialize(asked.selectExpr("question_id", "vector AS features", blocks))
+        return top_matches(visits, held.union(spare), vector_cosine, k, overlapping=True)
 
     def merge(self, changes: DataFrame) -> int:
         """Apply feed rows as the next batch and return its number. Readers see all of it or none."""
@@ -88,7 +129,7 @@ class SyncedIndex:
                 f"if(same_text, stored.embedded_in_batch, {batch}) AS embedded_in_batch",
             )
         )
-        self._table.upsert(newer, batch)
+        self._table.upsert(newer.withColumn("postings", F.expr(_POSTINGS)), batch)
         return batch
 
     def follow(self, table: str = CHUNKS) -> int:
@@ -111,8 +152,7 @@ def build_vector_index(
     """Embed every current chunk into the vector index, and try one search on it."""
     chunks = live_chunks(read_table(spark, source, "chunk_changes"), *SYNCED)
     index = build_index(workspace or Workspace.scratch(spark), chunks, rebuild)
-    trial = small_frame(spark, [(1, _TRIAL_QUESTION)], "question_id bigint, query_text string")
-    log.info("%r finds %s", _TRIAL_QUESTION, search_index(trial, index).select("source_file", "score").collect())
+    _try_search(index)
     return index
 
 
@@ -137,12 +177,15 @@ def index_parsed_documents(spark: SparkSession, source: Source, workspace: Works
 def merge_chunk_changes(
     spark: SparkSession, source: Source, workspace: Workspace | None = None, since: datetime = MID_YEAR
 ) -> DataFrame:
-    """Index the feed up to an instant, merge the rest into that, and say which chunks had to be embedded anew."""
+    """Index the feed up to an instant, merge the rest into that, and say which chunks had to be embedded anew.
+
+    The base is batch 0 of the job's own table, so a rerun merges nothing new and gives the same rows.
+    """
     changes = read_table(spark, source, "chunk_changes")
-    index = SyncedIndex(workspace or Workspace.scratch(spark))
+    index = SyncedIndex(workspace or Workspace.scratch(spark), "merged_index")
     index.merge(changes.where(F.col("committed_at") < since))
-    batch = index.merge(changes.where(F.col("committed_at") >= since))
-    return index.read().selectExpr("chunk_id", *SYNCED, "vector", f"embedded_in_batch = {batch} AS embedded_anew")
+    index.merge(changes.where(F.col("committed_at") >= since))
+    return index.read().selectExpr("chunk_id", *SYNCED, "vector", "embedded_in_batch > 0 AS embedded_anew")
 
 
 def files_to_search_results(spark: SparkSession, source: Source, workspace: Workspace | None = None) -> DataFrame:
@@ -155,3 +198,24 @@ def files_to_search_results(spark: SparkSession, source: Source, workspace: Work
     tokenized = with_token_features(chunks, "chunk_to_embed")
     index = workspace.replace(TOKEN_INDEX, tokenized, "One row per chunk, with the tokens of its chunk_to_embed.")
     return search_tokens(read_table(spark, source, "eval_questions"), index)
+
+
+def index_pdf_sections(spark: SparkSession, source: Source, workspace: Workspace | None = None) -> DataFrame:
+    """Make typeset PDF files searchable: store their layout, one chunk per section in reading order, and an index.
+
+    A file that cannot be read is recorded with its reason and gives no chunks.
+    """
+    workspace = workspace or Workspace.scratch(spark)
+    files = read_table(spark, source, "layout_files").select(F.struct("file_id", "file_name").alias("file"), "content")
+    laid_out = page_elements(files).select("file.*", "*").drop("file")
+    elements = workspace.replace(LAYOUT_ELEMENTS, laid_out, "The typed elements of each file, by page.")
+    failed = elements.where("element_type = 'error'").selectExpr("file_id", "file_name", "content AS reason")
+    workspace.replace(FAILED_FILES, failed, "The files that could not be read, and why.")
+    chunks = store_chunks(workspace, section_chunks(elements))
+    _try_search(build_index(workspace, chunks, rebuild=True))
+    return chunks
+
+
+def _try_search(index: DataFrame) -> None:
+    trial = small_frame(index.sparkSession, [(1, _TRIAL_QUESTION)], "question_id bigint, query_text string")
+    log.info("%r finds %s", _TRIAL_QUESTION, search_index(trial, index).select("source_file", "score").collect())

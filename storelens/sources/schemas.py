@@ -140,4 +140,8 @@ SOURCE_SCHEMAS = {
         spans array<{SPAN}>, route_label string, relevant_label boolean, safe_label boolean""",
     "eval_questions": """question_id bigint, query_text string, expected_facts array<string>,
         query_vector array<float>""",
+    "product_costs": "product_id bigint, unit_cost double",
+    "guideline_reviews": """review_id bigint, trace_id bigint, guideline_id bigint, guideline_name string,
+        guideline_text string, passed_label boolean""",
+    "layout_files": "file_id bigint, file_name string, content binary",
 }

@@ -191,6 +191,15 @@ ODD_TABLES = {
         change("short", 9, "insert", "?!", embedding=[1.0] * 32),
         change("holed", 9, "insert", "cafe", embedding=vector(1, None)),
     ],
+    "product_costs": [(1, 4.0), (2, None), (99, 0.0)],
+    "guideline_reviews": [
+        (1, 1, 1, "kind", "Be kind.", True),
+        (2, 98, 1, "kind", "Be kind.", False),
+        (3, 1, 2, "short", "Use at most 2 words.", None),
+        (4, 1, 3, "witty", "Be witty.", None),
+        (5, 1, 9, None, None, True),
+    ],
+    "layout_files": [(1, "a.pdf", b""), (2, "a.pdf", pdf(["no page tree"]))],
     "eval_questions": [
         (1, "days REFUND?", ["Refund", "refund", None, "", "100%"], vector(1)),
         (2, "notice", [], vector(3, 3)),

@@ -1,12 +1,15 @@
 """The volume, parsing, chunking and page layout. All file contents are made up for the tests."""
 
+import re
 import zlib
 
 import pytest
 
+from storelens.functions.variants import parse_strictly
 from storelens.operators.frames import small_frame
 from storelens.operators.quality import BrokenKeyError
 from storelens.plans.documents import chunking, layout, parsing, topics, uploads
+from storelens.plans.search import indexing
 from storelens.sources import volume
 from storelens.sources.tables import read_table
 from tests.odd_rows import numbered_words, parse_result, pdf
@@ -25,6 +28,12 @@ def test_files_come_back_byte_for_byte_and_newer_copies_replace_older(spark, tmp
     assert tuples(listed) == [(".é #%41:*.pdf", 2), ("empty.pdf", 0)]
 
 
+def test_a_volume_is_listed_by_many_tasks(spark, tmp_path):
+    volume.write_files(spark.range(300).selectExpr("id || '.pdf' AS file_name", "binary('') AS content"), str(tmp_path))
+    shares = volume.list_files(spark, str(tmp_path)).selectExpr("spark_partition_id()").toPandas().value_counts()
+    assert shares.sum() == 300 and len(shares) == spark.sparkContext.defaultParallelism
+
+
 def test_a_file_name_cannot_leave_the_volume(spark, tmp_path):
     with pytest.raises(Exception, match="Not a file name"):
         volume.write_files(small_frame(spark, [("../out.pdf", b"x")], FILES), str(tmp_path / "volume"))
@@ -50,6 +59,23 @@ def test_pdf_text_is_unescaped_and_only_line_feeds_end_lines(spark, odd):
     assert parsed["cut.pdf"] == parsed["empty.pdf"] == parsed["locked.pdf"] == (False, None, None)
 
 
+@pytest.mark.parametrize(
+    ("text", "valid"),
+    [
+        ('{"error_status":null},"x":1', False),
+        ('{"error_status":null}}] and more', False),
+        ("1,2", False),
+        ("1],[2", False),
+        ("", False),
+        ('{"error_status":null,"a":{"k":1,"k":2}}', True),
+        (" null ", True),
+    ],
+)
+def test_only_a_single_whole_json_value_is_valid(spark, text, valid):
+    parsed = small_frame(spark, [(text,)], "json string").select(parse_strictly("json").isNotNull())
+    assert parsed.first()[0] == valid
+
+
 def test_windows_rebuild_their_document_without_a_shuffle(spark):
     lengths = {0: 0, 1: 1, 100: 1, 101: 2, 180: 2, 181: 3, 20_000: 250}
     documents = small_frame(spark, [(str(n), numbered_words(n)) for n in lengths], "file_name string, text string")
@@ -94,7 +120,7 @@ def test_layout_finds_titles_paragraphs_tables_and_figures(spark):
         0 -30 Td (Opened goods are not taken back.) Tj ET
         q /Logo Do Q"""
     files = [("a.pdf", _paged_pdf(first_page, b"BI /W 1 ID (junk) Tj EI")), ("b.pdf", b"?"), ("c.pdf", pdf(["x"]))]
-    assert tuples(layout.page_elements(small_frame(spark, files, FILES))) == [
+    assert tuples(layout.page_elements(small_frame(spark, files, FILES)).drop("emphasis", "type_size", "cells")) == [
         ("a.pdf", 0, 0, "title", "Returns (2024)", False),
         ("a.pdf", 0, 1, "paragraph", "Bring the receipt to the café counter in any store.", False),
         ("a.pdf", 0, 2, "paragraph", "Opened goods are not taken back.", False),
@@ -106,6 +132,53 @@ def test_layout_finds_titles_paragraphs_tables_and_figures(spark):
     ]
 
 
+def _line(x, y, text, size=10):
+    return f"BT /F1 {size} Tf {x} {y} Td ({text}) Tj ET "
+
+
+def _row(x, y, *cells, width=100):
+    placed = zip(range(x, 612, width), cells)
+    return "".join(f"{left} {y} {width} 16 re S {_line(left + 3, y + 4, cell)}" for left, cell in placed)
+
+
+def test_two_compressed_columns_become_searchable_sections_in_reading_order(spark, workspace, tmp_path):
+    first_page = [
+        _line(320, 686, "height", 14) + _line(320, 700, "Working at", 14) + _line(320, 660, "Hold the ladder."),
+        _line(50, 740, "A title that runs across both of the columns", 18),
+        f"q 2 0 0 2 30 0 cm q 1 0 0 1 10 300 cm {_line(0, 50, 'Refunds  take', 5)} Q",
+        f"{_line(10, 344, 'thirty days.', 5)} Q",
+        _row(50, 640, "Item", "Days") + _row(50, 624, "Lip balm", ""),
+        _line(280, 30, "Page 1", 7),
+    ]
+    second_page = _row(50, 700, "a", "b", "c", "d", width=128) + _line(50, 730, "Never climb alone.")
+    content = _paged_pdf(" ".join(first_page).encode(), second_page.encode())
+    files = [
+        (1, "a.pdf", content),
+        (2, "a.pdf", _paged_pdf(_line(50, 700, "No heading here.").encode())),
+        (3, "other.pdf", content.replace(b"/FlateDecode", b"/ASCII85Decode", 1)),
+        (4, "damaged.pdf", content.replace(b"stream\nx", b"stream\n?", 1)),
+    ]
+    chunks = indexing.index_pdf_sections(spark, write_tables(tmp_path, layout_files=files), workspace)
+    title, refunds = "A title that runs across both of the columns", "Refunds take thirty days. Item Days Lip balm"
+    assert tuples(chunks.select("chunk_id", "heading", "first_page", "chunk_to_retrieve", "table_rows")) == [
+        ("1#0", title, 1, refunds, ["Item|Days", "Lip balm|"]),
+        ("1#1", "Working at height", 1, "Hold the ladder. Never climb alone. a b c d", ["a|b|c|d"]),
+        ("2#0", None, 1, "No heading here.", []),
+    ]
+    failed = workspace.read(indexing.FAILED_FILES).select("file_id", "reason")
+    assert tuples(failed) == [(3, layout.UNREADABLE_PAGE), (4, layout.UNREADABLE_PAGE)]
+    question = small_frame(spark, [(1, "climb the ladder")], "question_id int, query_text string")
+    assert indexing.search_index(question, workspace.read(indexing.VECTOR_INDEX), k=1).first().chunk_id == "1#1"
+
+
+def test_every_typeset_file_is_read_or_recorded_and_sections_end_where_sentences_do(spark, any_source, workspace):
+    chunks = records(indexing.index_pdf_sections(spark, any_source, workspace))
+    seen = workspace.read(indexing.LAYOUT_ELEMENTS).select("file_id").distinct()
+    assert seen.count() == read_table(spark, any_source, "layout_files").count()
+    prose = [chunk["chunk_to_retrieve"] for chunk in chunks if not chunk["table_rows"]]
+    assert all(re.search(r"[.!?)\"]$", text) and not text[0].islower() for text in prose)
+
+
 def test_layout_keeps_every_word_of_the_plain_parse_in_order(spark, sample):
     laid_out = {}
     elements = records(layout.parse_pdf_layout(spark, sample))

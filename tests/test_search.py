@@ -8,12 +8,14 @@ from operator import itemgetter
 import numpy as np
 import pytest
 
+from storelens.operators.cell_tree import tree_shape
 from storelens.operators.frames import small_frame
 from storelens.operators.quality import BrokenKeyError
 from storelens.plans.documents.chunking import store_chunks
-from storelens.plans.search import approximate, embeddings, exact, exact_sql, indexing, replay
+from storelens.plans.search import approximate, embeddings, exact, exact_sql, feed, indexing, indexing_sql, replay
 from storelens.plans.search.feed_sql import LIVE_CHUNKS
 from storelens.sources.tables import read_table
+from storelens.streaming.retrieval import sync_and_search_index
 from tests.odd_rows import change, numbered_words, trace, vector
 from tests.support import duck, records, tuples, write_tables
 
@@ -93,8 +95,35 @@ def test_an_index_follows_a_replaced_chunk_table_and_embeds_only_what_changed(sp
         index.follow("unchecked")
 
 
-def _assert_near_exact(spark, source):
-    hits = records(approximate.vector_search_approx(spark, source))
+def test_merging_the_feed_again_gives_the_same_rows(spark, tiny, workspace):
+    first = tuples(indexing.merge_chunk_changes(spark, tiny, workspace))
+    assert {row[-1] for row in first} == {True, False}
+    assert tuples(indexing.merge_chunk_changes(spark, tiny, workspace)) == first
+
+
+def test_the_synced_index_finds_chunks_nearly_as_good_as_the_exact_ones(spark, any_source):
+    hits = records(sync_and_search_index(spark, any_source))
+    truth = duck(any_source, indexing_sql.QUERY_VECTOR_INDEX).to_pylist()
+    places = itemgetter("question_id", "hit_rank")
+    assert sorted(map(places, hits)) == sorted(map(places, truth))
+    assert len({(hit["question_id"], hit["chunk_id"]) for hit in hits}) == len(hits)
+    bar = {row["question_id"]: row["score"] for row in sorted(truth, key=lambda row: row["hit_rank"])}
+    assert sum(hit["score"] >= 0.9 * bar[hit["question_id"]] for hit in hits) >= 0.97 * len(hits)
+
+
+def test_the_synced_index_finds_an_inserted_chunk_and_loses_a_deleted_one(spark, workspace, tmp_path):
+    def best(*changes):
+        source = write_tables(tmp_path, chunk_changes=changes)
+        return [row.chunk_id for row in sync_and_search_index(spark, source, workspace, k=1).collect()]
+
+    write_tables(tmp_path, eval_questions=[{"question_id": 1, "query_text": "ladder safety"}])
+    assert best(change("a", 1, "insert", "refunds"), change("b", 1, "insert", "a tall ladder")) == ["b"]
+    assert best(change("c", 2, "insert", "Ladder safety"), change("b", 2, "update", "gloves")) == ["c"]
+    assert best(change("c", 3, "delete", "Ladder safety")) == ["a"]
+
+
+def _assert_near_exact(spark, source, workspace=None):
+    hits = records(approximate.vector_search_approx(spark, source, workspace))
     truth = duck(source, exact_sql.VECTOR_SEARCH_EXACT).to_pylist()
     places = itemgetter("question_id", "hit_rank")
     assert sorted(map(places, hits)) == sorted(map(places, truth))
@@ -118,6 +147,19 @@ def test_approximate_search_visits_more_cells_when_vectors_have_no_structure(spa
     _assert_near_exact(spark, write_tables(tmp_path, chunk_changes=chunks, eval_questions=questions))
 
 
+def test_a_cell_tree_of_several_levels_fitted_in_parts_finds_nearly_all_exact_hits(spark, sample, workspace):
+    chunks = feed.live_chunks(read_table(spark, sample, "chunk_changes"), "embedding", *exact.SHOWN)
+    approximate.build_cell_index(workspace, chunks, widest=8, part_rows=40)
+    assert workspace.properties(approximate.CELL_INDEX)[approximate.LEVELS] == "2"
+    _assert_near_exact(spark, sample, workspace)
+
+
+@pytest.mark.parametrize("vectors", [10**6, 10**9, 10**12])
+def test_cells_stay_small_however_many_vectors_there_are(vectors):
+    levels, children = tree_shape(vectors)
+    assert children <= 256 and vectors / children**levels <= 256
+
+
 def test_the_cell_index_is_built_once_and_searched_in_part(spark, sample, empty, workspace):
     recall = approximate.approximate_search_recall(spark, sample, workspace).toPandas().recall
     assert recall.mean() >= 0.95
@@ -179,7 +221,35 @@ def test_every_worded_chunk_gets_a_unit_vector(spark, any_source):
         assert len(values) == 32 and math.isclose(np.linalg.norm(values), 1, abs_tol=1e-6)
 
 
-def _assert_matches_within(spark, source, quality):
+def test_every_token_of_a_large_vocabulary_affects_its_vector(spark):
+    texts = spark.range(40_000).selectExpr("concat('a', id, ' b', id) AS text")
+    vectors = texts.select(embeddings.EmbeddingModel.train(texts, "text").embed("text"))
+    assert vectors.distinct().count() == 40_000
+
+
+def test_search_by_learned_vectors_is_exact_and_agrees_with_the_outside_model(spark, any_source, workspace):
+    hits = records(embeddings.search_learned_embeddings(spark, any_source, workspace))
+    live, questions = _live(any_source), duck(any_source, "FROM eval_questions").to_pylist()
+
+    def words(text):
+        return set(re.findall(r"[^\W_]+", (text or "").lower()))
+
+    known = set().union(*(words(chunk["chunk_to_embed"]) for chunk in live))
+    answerable = {question["question_id"] for question in questions if words(question["query_text"]) & known}
+    assert {hit["question_id"] for hit in hits} == answerable
+    stored = np.array([row.chunk_vector for row in workspace.read(embeddings.SEARCH_VECTORS).collect()])
+    for hit in hits:
+        assert hit["score"] == pytest.approx(np.dot(hit["question_vector"], hit["chunk_vector"]), abs=1e-6)
+        assert hit["score"] == pytest.approx(np.sort(stored @ hit["question_vector"])[-hit["hit_rank"]], abs=1e-6)
+    if len(live) >= 300:
+        chunks = _unit_vectors(live, "chunk_id", "embedding")
+        asked = _unit_vectors(questions, "question_id", "query_vector")
+        covered = {key for key, values in asked.items() if (np.array(list(chunks.values())) @ values).max() >= 0.7}
+        pairs = [(hit["question_id"], hit["chunk_id"]) for hit in hits]
+        assert np.mean([asked[q] @ chunks[c] >= 0.3 for q, c in pairs if q in covered and c in chunks]) >= 0.85
+
+
+def _assert_matches_within(spark, source, quality, least_share=1, **audit):
     def bag(text):
         return Counter(re.findall(r"[^\W_]+", (text or "").lower()))
 
@@ -192,19 +262,40 @@ def _assert_matches_within(spark, source, quality):
 
     chunks = {name: unit_weights(counts) for name, counts in bags.items()}
     requests = dict(tuples(duck(source, "SELECT trace_id, request_text FROM agent_traces")))
-    found = tuples(replay.replay_logged_questions(spark, source, quality))
+    found = tuples(replay.replay_logged_questions(spark, source, quality, **audit))
+    served = []
     assert sorted(row[0] for row in found) == sorted(requests)
     for trace_id, chunk_id, score in found:
         asked = unit_weights(bag(requests[trace_id]))
         scores = {name: sum(w * held.get(token, 0) for token, w in asked.items()) for name, held in chunks.items()}
         if best := max(scores.values(), default=0):
-            assert score == pytest.approx(scores[chunk_id]) and score >= quality * best - 1e-9
+            assert score == pytest.approx(scores[chunk_id])
+            served.append(score >= quality * best - 1e-9)
         else:
             assert (chunk_id, score) == (None, None)
+    assert sum(served) >= least_share * len(served)
 
 
 def test_every_request_gets_nearly_its_best_chunk(spark, any_source):
-    _assert_matches_within(spark, any_source, 0.9)
+    _assert_matches_within(spark, any_source, 0.9, share=1, audited=1000)
+
+
+def test_a_log_of_long_pastes_is_served_well_with_work_in_proportion_to_it(spark, tmp_path, monkeypatch):
+    random, pairs, gathered = np.random.default_rng(6), [], replay._gathered
+
+    def counting(*arguments):
+        pairs[-1] = gathered(*arguments).count()
+        return gathered(*arguments)
+
+    monkeypatch.setattr(replay, "_gathered", counting)
+    for size in (1500, 3000):
+        texts = [" ".join(f"t{rank}" for rank in random.zipf(1.2, 30) % 50_000) for _ in range(size)]
+        chunks = [change(f"c{number}", 1, "insert", text) for number, text in enumerate(texts)]
+        pastes = [trace(number, 0, request_text=" ".join(random.choice(texts, 12))) for number in range(size // 50)]
+        pairs.append(0)
+        source = write_tables(tmp_path / str(size), chunk_changes=chunks, agent_traces=pastes)
+        _assert_matches_within(spark, source, 0.9, least_share=0.9, audited=10)
+    assert pairs[1] < 2.5 * pairs[0]
 
 
 def test_matching_can_be_exact_even_with_hot_tokens_and_no_broadcast(spark, tmp_path, no_broadcast):
@@ -217,4 +308,4 @@ def test_matching_can_be_exact_even_with_hot_tokens_and_no_broadcast(spark, tmp_
     traces = [trace(i, 0, request_text=text(8) if i % 3 else "everywhere") for i in range(300)]
     chunks.append(change("long", 1, "insert", f"everywhere {numbered_words(300)}"))
     traces.append(trace(300, 0, request_text=f"t1 {numbered_words(200)}"))
-    _assert_matches_within(spark, write_tables(tmp_path, chunk_changes=chunks, agent_traces=traces), 1)
+    _assert_matches_within(spark, write_tables(tmp_path, chunk_changes=chunks, agent_traces=traces), 1, share=1)
