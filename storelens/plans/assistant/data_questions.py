@@ -1,172 +1,137 @@
-"""Answering free-text business questions from the star schema.
+"""Answering free-text business questions from the star schema: in full, or not at all.
 
-What a question asks for fixes one SQL statement, which is returned for the reader to check or rerun. The
-statements are answered together, from one shared pass per table rather than one pass per question.
+Each question becomes one SQL statement, which is run and is returned with its rows for the reader to check.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import logging
+from collections.abc import Mapping, Sequence
+from functools import partial
+from itertools import batched
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from storelens.functions.expressions import constant_array
 from storelens.functions.money import ranking_amount
-from storelens.operators.frames import materialize, small_frame
+from storelens.operators.frames import concurrently, materialize, small_frame, union_all
 from storelens.operators.joins import balanced_join
-from storelens.plans.assistant.intents import BY_NAME, LOWEST_FIRST, MOST_ROWS, PERIODS, interpret
-from storelens.plans.retail.metrics import star
-from storelens.plans.retail.model import (
-    DIMENSIONS,
-    FILTERS,
-    MEASURES,
-    Measure,
-    Term,
-    relations_to,
-    resolve,
-    routes_from,
-)
+from storelens.operators.running import in_slices, with_position
+from storelens.plans.assistant.intents import Refusal, Request, interpret
+from storelens.plans.assistant.lexicon import with_mentions
 from storelens.sources.tables import Source, read_table
 
-_ORDER_DATE = resolve(DIMENSIONS, "order_date")
-_LAST_ORDER_DATE = "(SELECT max(order_date) FROM retail_orders)"
-_SHAPE = ["measure", "dimensions", "narrowed"]
+log = logging.getLogger(__name__)
 
+STANDING_QUESTIONS = {
+    1: "Sales of nails",
+    2: "Online revenue and units in March 2024 by category, tier and payment method",
+    3: "What percentage of sales comes from Gold customers?",
+    4: "List organic products needing reorder in Express stores",
+    5: "Average order total in 2023 and 2024, by year",
+    6: "Average store size by state",
+    7: "Orders by status",
+}
 
-class _Shape(NamedTuple):
-    """A request without its numbers. It is ``narrowed`` if it has a filter or a period, which are about orders."""
+# Wordings are turned into statements so many at a time, which bounds the memory that they take.
+_WORDINGS_AT_ONCE, _STATEMENTS_PER_PLAN = 2000, 8
+_READINGS = """wording string, understood_as string, sql_text string, tables array<string>, direction int,
+    refusal string"""
+_ROWS = "statement string, group_value string, measure string, measure_value double"
 
-    measure: Measure
-    dimensions: tuple[Term, ...]
-    narrowed: bool
 
-    @property
-    def names(self) -> list[str]:
-        return [dimension.name for dimension in self.dimensions]
+class Answers(NamedTuple):
+    """``questions`` has one row per question and ``rows`` the results of all statements; ``statement`` links them."""
 
-    def statement(self) -> str | None:
-        """The SQL up to its conditions, or None if the measure's table is not related to what is asked."""
-        table, needed = self.measure.table, [*self.dimensions, *([_ORDER_DATE] if self.narrowed else [])]
-        if any(term.table not in routes_from(table) for term in needed):
-            return None
-        group = _group_value([dimension.sql for dimension in self.dimensions])
-        joins = (f"JOIN {r.parent} ON {r.child}.{r.key} = {r.parent}.{r.key}" for r in relations_to(table, needed))
-        select = f"SELECT {group} AS group_value, double({self.measure.over_rows}) AS value"
-        return "\n".join([select, f"FROM {table}", *joins, f"WHERE {group} IS NOT NULL"])
+    questions: DataFrame
+    rows: DataFrame
 
+    def in_full(self, *key: str) -> DataFrame:
+        """One row per question, group and measure, with its ``place`` from 1; one without values if refused."""
+        joined = balanced_join(self.rows, self.questions, ["statement"], many_to_many=True)
+        ranking = F.expr("coalesce(amount * direction, if(direction = 0, 0, double('inf')))")
+        joined = joined.withColumn("amount", ranking_amount("measure_value")).withColumn("ranking", ranking)
+        group, order = [*key, "measure"], ["ranking", "group_value"]
+        placed = with_position(in_slices(joined, [*group, *order]), "place", group, order)
+        refused = self.questions.where("NOT answered")
+        return placed.withColumn("place", F.col("place") + 1).unionByName(refused, allowMissingColumns=True)
 
-def answer_from_data(spark: SparkSession, source: Source, questions: DataFrame) -> DataFrame:
-    """Per question its ``sql``, the ``answer_rows`` of that statement and an ``answer_text``.
 
-    A question that the tables cannot answer has no SQL, and its text says why.
-    """
-    narrowed = F.expr(f"only IS NOT NULL OR coalesce({', '.join(PERIODS)}) IS NOT NULL")
-    asked = materialize(interpret(questions.select("question_id", "query_text")).withColumn("narrowed", narrowed))
-    # The model bounds the number of shapes, however many questions there are.
-    named = asked.where("measure IS NOT NULL").select(_SHAPE).distinct().collect()
-    shapes = [_Shape(resolve(MEASURES, m), tuple(resolve(DIMENSIONS, d) for d in ds), n) for m, ds, n in sorted(named)]
-    shapes = [shape for shape in shapes if shape.statement()]
-    asked = _with_sql(asked, shapes).withColumn("request", F.md5("sql"))
-    requests = asked.where("sql IS NOT NULL").select("request", *_SHAPE, "only", *PERIODS, "direction").distinct()
-
-    values = small_frame(spark, [], "request string, direction int, group_value string, value double")
-    for table in dict.fromkeys(shape.measure.table for shape in shapes):
-        values = values.union(_values(spark, source, [s for s in shapes if s.measure.table == table], requests))
-    return (
-        balanced_join(asked, materialize(_ranked(values)), ["request"], "left")
-        .withColumn("answer_rows", F.expr("slice(ranked, 1, row_limit)"))
-        .select("question_id", "query_text", "measure", "dimensions", "sql", "answer_rows", _answer_text())
-    )
+def answer_from_data(spark: SparkSession, source: Source, questions: DataFrame) -> Answers:
+    """Read each ``query_text`` and run its statement; equal statements run once.
 
-
-def answer_data_questions(spark: SparkSession, source: Source) -> DataFrame:
-    """Turn every test question into SQL over the star schema, and return that SQL with its answer."""
-    return answer_from_data(spark, source, read_table(spark, source, "eval_questions"))
-
-
-def _with_sql(asked: DataFrame, shapes: Sequence[_Shape]) -> DataFrame:
-    """Only the model's own expressions and whole numbers go into a statement, never a question's text."""
-    starts = {" ".join([s.measure.name, *s.names, f"{s.narrowed:d}"]): s.statement() for s in shapes}
-    lookup = F.map_from_arrays(constant_array(starts), constant_array(starts.values()))
-    start = F.try_element_at(lookup, F.expr("concat_ws(' ', measure, dimensions, int(narrowed))"))
-    conditions = [F.when(F.col("only") == term.name, term.sql) for term in FILTERS] + [
-        F.when(F.isnotnull(name), F.format_string(period.condition.format(n="%d", last=_LAST_ORDER_DATE), name))
-        for name, period in PERIODS.items()
-    ]
-    by_value = f"""CASE direction WHEN {BY_NAME} THEN '' WHEN {LOWEST_FIRST} THEN 'round(value, 6) NULLS LAST, '
-                                  ELSE 'round(value, 6) DESC, ' END"""
-    rest = F.format_string("\nGROUP BY 1\nORDER BY %sgroup_value\nLIMIT %d", F.expr(by_value), "row_limit")
-    return asked.withColumn("sql", F.concat(start, F.concat_ws(" AND ", F.lit(""), *conditions), rest))
-
-
-def _values(spark: SparkSession, source: Source, shapes: Sequence[_Shape], requests: DataFrame) -> DataFrame:
-    """The value of every group for all requests of these shapes, whose measures are of one table.
-
-    Rows are first summed per group, day and filter outcome, and each request adds up the sums that it
-    covers. An order has one day and one channel, so even counts of distinct orders add up.
+    Each question gains ``answered`` and either ``understood_as``, ``sql_text`` and the ``tables`` read, or a
+    ``refusal``. ``about_figures`` says that it asks for a measure by some dimension, understood or not, and
+    ``unknown_words`` are those that mean nothing here.
     """
-    measures = list(dict.fromkeys(shape.measure for shape in shapes))
-    dimensions = list(dict.fromkeys(dimension for shape in shapes for dimension in shape.dimensions))
-    quantities = {name: quantity for measure in measures for name, quantity in measure.quantities.items()}
-    requests = requests.where(F.col("measure").isin([measure.name for measure in measures]))
-    grain, covers = [], ["true"]
-    if any(shape.narrowed for shape in shapes):
-        grain = [_ORDER_DATE, *(Term(f"is_{i}", term.table, term.sql) for i, term in enumerate(FILTERS))]
-        covers = [f"only IS DISTINCT FROM '{term.name}' OR is_{i}" for i, term in enumerate(FILTERS)]
-        covers += [f"{name} IS NULL OR {p.condition.format(n=name, last='last_date')}" for name, p in PERIODS.items()]
-        last_date = read_table(spark, source, "retail_orders").agg(F.max("order_date")).first()[0]
-        requests = requests.withColumn("last_date", F.lit(last_date).cast("date"))
-
-    groups = dict.fromkeys(
-        f"named_struct('breakdown', '{' '.join(shape.names)}', 'group_value', {_group_value(shape.names)})"
-        for shape in shapes
-    )
-    values, grain_names = {name: quantity.sql for name, quantity in quantities.items()}, [term.name for term in grain]
-    sums = (
-        star(spark, source, measures[0].table, values, dimensions + grain, how="left")
-        .selectExpr(f"inline(array({', '.join(groups)}))", *grain_names, *quantities)
-        .where("group_value IS NOT NULL")
-        .groupBy("breakdown", "group_value", *grain_names)
-        .agg(*(F.expr(f"{quantity.aggregate(name)} AS {name}") for name, quantity in quantities.items()))
-    )
-    formulas = " ".join(f"WHEN '{measure.name}' THEN double({measure.over_totals})" for measure in measures)
-    return (
-        balanced_join(sums, requests.withColumn("breakdown", F.array_join("dimensions", " ")), ["breakdown"])
-        .where(" AND ".join(f"({condition})" for condition in covers))
-        .groupBy("request", "measure", "direction", "group_value")
-        .agg(*(F.sum(name).alias(name) for name in quantities))
-        .selectExpr("request", "direction", "group_value", f"CASE measure {formulas} END AS value")
+    keyed = questions.withColumn("wording", F.md5(F.expr("coalesce(query_text, '')")))
+    texts = keyed.groupBy("wording").agg(F.max("query_text").alias("query_text"))
+    worded = materialize(with_mentions(spark, source, texts).drop("query_text"))
+    unknown_words = F.expr("filter(mentions, mention -> mention.kind = 'unknown').phrase")
+    unknown = F.get(unknown_words, 0)
+    broken_down = "contains(array_join(mentions.kind, ' '), 'by dimension')"
+
+    readings, results = [small_frame(spark, [], _READINGS)], [small_frame(spark, [], _ROWS)]
+    for wordings in batched(worded.where(unknown.isNull()).toLocalIterator(), _WORDINGS_AT_ONCE):
+        read, requests = _read(wordings)
+        readings.append(materialize(small_frame(spark, read, _READINGS)))
+        plans = batched(requests.values(), _STATEMENTS_PER_PLAN)
+        results += concurrently(spark, [partial(_run, spark, source, some) for some in plans])
+
+    understood = worded.join(union_all(readings), "wording", "left").withColumns(
+        {
+            "refusal": F.coalesce(F.concat(F.lit("I do not know what '"), unknown, F.lit("' refers to")), "refusal"),
+            "answered": F.isnotnull("sql_text"),
+            "statement": F.md5("sql_text"),
+            "about_figures": F.expr(f"array_contains(mentions.kind, 'measure') AND {broken_down}"),
+            "unknown_words": unknown_words,
+        }
     )
+    asked = balanced_join(keyed, understood.drop("mentions"), ["wording"]).drop("wording")
+    return Answers(materialize(asked), union_all(results).dropDuplicates(["statement", "group_value", "measure"]))
 
 
-def _ranked(values: DataFrame) -> DataFrame:
-    by_value = F.when(F.col("direction") != BY_NAME, ranking_amount("value") * F.col("direction"))
-    ranking = Window.partitionBy("request").orderBy(by_value.asc_nulls_last(), "group_value")
-    return (
-        values.withColumn("place", F.row_number().over(ranking))
-        .where(f"place <= {MOST_ROWS}")
-        .groupBy("request")
-        .agg(F.expr("sort_array(collect_list(struct(place, group_value, value))) AS ranked"))
-    )
-
-
-def _group_value(parts: Sequence[str]) -> str:
-    """A group's label. It is null, and the group is no answer, if one of its parts is unknown."""
-    return " || ' / ' || ".join(f"string({part})" for part in parts) or "'total'"
-
-
-def _answer_text() -> Column:
-    """Starts with the request as it was understood, so that a reader notices a misunderstanding."""
-    row = "row.group_value || ': ' || coalesce(format_number(row.value, '#,##0.####'), 'unknown')"
-    rows = f"coalesce(array_join(transform(answer_rows, row -> {row}), '; '), 'No rows')"
-    request = """concat_ws(', ', measure, 'by ' || replace(nullif(array_join(dimensions, ' and '), ''), '_', ' '), only,
-                           'in ' || in_year, 'in week ' || in_week, 'over the last ' || last_weeks || ' weeks',
-                           'not narrowed to ' || passed_over)"""
-    known = ", ".join(measure.name for measure in MEASURES)
-    return F.expr(
-        f"""CASE WHEN measure IS NULL THEN 'The question names none of the measures: {known}.'
-                 WHEN sql IS NULL THEN 'The tables do not record ' || {request} || '.'
-                 ELSE {request} || '. ' || {rows} || '.' END AS answer_text"""
-    )
+def answer_data_questions(spark: SparkSession, source: Source) -> DataFrame:
+    """Turn every test question into SQL, run it, and return the SQL with all its rows, or the reason for refusing."""
+    questions = read_table(spark, source, "eval_questions").select("question_id", "query_text")
+    shown = "answered refusal understood_as sql_text place group_value measure measure_value".split()
+    return answer_from_data(spark, source, questions).in_full("question_id").select(*questions.columns, *shown)
+
+
+def answer_filtered_questions(
+    spark: SparkSession, source: Source, questions: Mapping[int, str] = STANDING_QUESTIONS
+) -> DataFrame:
+    """Answer questions that name values, months, shares, lists or column synonyms; refusals are logged."""
+    asked = small_frame(spark, questions.items(), "request_id int, query_text string")
+    answers = answer_from_data(spark, source, asked)
+    refused = answers.questions.where("NOT answered")
+    for text, reason in refused.select("query_text", "refusal").collect():
+        log.warning("Refused %r: %s", text, reason)
+    rows = balanced_join(answers.rows, answers.questions, ["statement"]).unionByName(refused, allowMissingColumns=True)
+    return rows.select("request_id", "answered", "group_value", "measure", "measure_value", "sql_text")
+
+
+def _read(wordings: Sequence[Row]) -> tuple[list[tuple], dict[str, Request]]:
+    readings, requests = [], {}
+    for wording, mentions in wordings:
+        try:
+            request = interpret(mentions)
+        except Refusal as refusal:
+            readings.append((wording, None, None, None, None, str(refusal)))
+        else:
+            requests[request.sql()] = request
+            readings.append((wording, request.summary(), request.sql(), request.tables, request.direction, None))
+    return readings, requests
+
+
+def _run(spark: SparkSession, source: Source, requests: Sequence[Request]) -> DataFrame:
+    """The statements name tables plainly, so each is wrapped in a query that gives those names to the source's."""
+
+    def run(request: Request) -> DataFrame:
+        tables = {name: read_table(spark, source, name) for name in request.tables}
+        named = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in tables)
+        rows = spark.sql(f"WITH {named} {request.sql()}", **tables)
+        return rows.select(F.md5(F.lit(request.sql())).alias("statement"), "*")
+
+    return materialize(union_all(map(run, requests)))

@@ -108,7 +108,12 @@ class Measure(Term):
 
 
 MEASURES = (
-    Measure("Line Item Revenue", "order_items", "{revenue}", ("revenue", "sales", "net revenue", "spend", "spending")),
+    Measure(
+        "Line Item Revenue",
+        "order_items",
+        "{revenue}",
+        ("revenue", "sales", "net revenue", "spend", "spending", "lifetime spend"),
+    ),
     Measure("Units", "order_items", "{units}", ("units sold", "popular")),
     Measure("Orders With Lines", "order_items", "{orders}", ("orders", "order count")),
     Measure("All Orders", "retail_orders", "{placed}", ("orders are there", "orders placed")),
@@ -117,7 +122,7 @@ MEASURES = (
     Measure("Discount", "order_items", "try_divide({discounts}, {discount_values})", ("discount rate",)),
     Measure("Stock Level", "inventory", "{stock}", ("stock", "inventory level")),
     Measure("Inventory Reorders", "inventory", "{reorders}", ("reorder", "reorders", "reordered")),
-    Measure("Rating", "products", "try_divide({ratings}, {rating_values})"),
+    Measure("Rating", "products", "try_divide({ratings}, {rating_values})", ("ratings", "customer rating")),
 )
 
 FILTERS = (
@@ -130,19 +135,29 @@ DIMENSIONS = (
     Term("subcategory", "products", "products.subcategory", ("product subcategory", "subcategories")),
     Term("brand", "products", "products.brand", ("brands",)),
     Term("product", "products", "coalesce(products.product_name, '') || ' #' || products.product_id", ("products",)),
-    Term("is_organic", "products", "products.is_organic", ("organic", "organic products")),
+    Term("product_name", "products", "products.product_name"),
+    Term("is_organic", "products", "products.is_organic", ("organic",)),
     Term("list_price", "products", "products.unit_price"),
     Term("channel", "retail_orders", "retail_orders.channel", ("channels",)),
-    Term("payment_method", "retail_orders", "retail_orders.payment_method"),
+    Term("payment_method", "retail_orders", "retail_orders.payment_method", ("payment methods",)),
     Term("order_date", "retail_orders", "retail_orders.order_date"),
     Term("order_month", "retail_orders", "trunc(retail_orders.order_date, 'month')", ("month", "monthly")),
-    Term("customer_id", "retail_orders", "retail_orders.customer_id", ("customers",)),
+    Term("order_year", "retail_orders", "year(retail_orders.order_date)", ("year", "yearly")),
+    Term("week_year", "retail_orders", "extract(YEAROFWEEK FROM retail_orders.order_date)"),
+    Term("customer_id", "retail_orders", "retail_orders.customer_id"),
     Term("store_id", "retail_orders", "retail_orders.store_id"),
-    Term("loyalty_tier", "retail_customers", "retail_customers.loyalty_tier", ("tier", "tiers")),
+    Term("customer", "retail_customers", "retail_customers.customer_id", ("customers",)),
+    Term(
+        "loyalty_tier",
+        "retail_customers",
+        "retail_customers.loyalty_tier",
+        ("tier", "tiers", "loyalty tiers", "customer tier", "customer loyalty tier"),
+    ),
     Term("skin_type", "retail_customers", "retail_customers.skin_type"),
     Term("customer_state", "retail_customers", "retail_customers.state", ("state", "states")),
     Term("store", "stores", "coalesce(stores.store_name, '') || ' #' || stores.store_id", ("stores",)),
-    Term("store_type", "stores", "stores.store_type", ("store format",)),
+    Term("store_name", "stores", "stores.store_name"),
+    Term("store_type", "stores", "stores.store_type", ("store format", "store types")),
     Term("store_state", "stores", "stores.state", ("state", "states")),
 )
 
