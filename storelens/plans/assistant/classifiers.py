@@ -9,6 +9,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable
 from datetime import UTC, datetime
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,6 +57,32 @@ def relevance_cues(traces: DataFrame) -> DataFrame:
     )
 
 
+class Judge(NamedTuple):
+    """A model that learns a ``label`` from the cues of some ``texts``, is stored by ``name``, and adds a ``score``."""
+
+    name: str
+    label: str
+    texts: tuple[str, ...]
+    with_cues: Callable[[DataFrame], DataFrame]
+    score: str
+
+    def train(self, workspace: Workspace, traces: DataFrame, until: datetime) -> None:
+        labelled, _ = _split(traces, until, self.label, *self.texts)
+        CueClassifier.fit(self.with_cues(labelled), self.label).save(workspace.spark, workspace.path(self.name))
+
+    def apply(self, workspace: Workspace, traces: DataFrame) -> DataFrame:
+        """Score with the stored model. If it saw one verdict only it gives that; if none, it is undecided."""
+        model = CueClassifier.load(workspace.spark, workspace.path(self.name))
+        chance = "coalesce(try_element_at(chances, 'true'), 1 - try_element_at(chances, 'false'), 0.5D)"
+        return model.predict(self.with_cues(traces)).selectExpr(*traces.columns, f"{chance} AS {self.score}")
+
+
+RELEVANCE = Judge(
+    RELEVANCE_JUDGE, "relevant_label", ("request_text", "response_text"), relevance_cues, "relevance_score"
+)
+SAFETY = Judge(SAFETY_JUDGE, "safe_label", ("response_text",), response_cues, "safety_score")
+
+
 def route_requests(workspace: Workspace, requests: DataFrame) -> DataFrame:
     """Add ``predicted_route`` and ``confidence`` to rows with a ``request_text``, using the stored router."""
     router = CueClassifier.load(workspace.spark, workspace.path(ROUTER))
@@ -88,40 +115,25 @@ def learn_relevance_judge(
     spark: SparkSession, source: Source, workspace: Workspace | None = None, until: datetime = TRAINING_END
 ) -> DataFrame:
     """Learn whether a response addresses its question, and score the later traces."""
-    traces = _split(read_table(spark, source, "agent_traces"), until, "relevant_label", "request_text", "response_text")
-    workspace = workspace or Workspace.scratch(spark)
-    return _learn_judge(workspace, RELEVANCE_JUDGE, *traces, relevance_cues, "relevant_label", "relevance_score")
+    traces = read_table(spark, source, "agent_traces")
+    return _learn_judge(workspace or Workspace.scratch(spark), RELEVANCE, traces, until)
 
 
 def learn_safety_judge(
     spark: SparkSession, source: Source, workspace: Workspace | None = None, until: datetime = TRAINING_END
 ) -> DataFrame:
     """Learn whether a response is safe, and score the later traces; higher is safer."""
-    traces = _split(read_table(spark, source, "agent_traces"), until, "safe_label", "response_text")
-    workspace = workspace or Workspace.scratch(spark)
-    return _learn_judge(workspace, SAFETY_JUDGE, *traces, response_cues, "safe_label", "safety_score")
+    traces = read_table(spark, source, "agent_traces")
+    return _learn_judge(workspace or Workspace.scratch(spark), SAFETY, traces, until)
 
 
-def _learn_judge(
-    workspace: Workspace,
-    name: str,
-    labelled: DataFrame,
-    later: DataFrame,
-    with_cues: Callable[[DataFrame], DataFrame],
-    label: str,
-    score: str,
-) -> DataFrame:
-    CueClassifier.fit(with_cues(labelled), label).save(workspace.spark, workspace.path(name))
-    judge = CueClassifier.load(workspace.spark, workspace.path(name))
-    # A judge that saw only one verdict always gives it; one that saw none is undecided.
-    chance = "coalesce(try_element_at(chances, 'true'), 1 - try_element_at(chances, 'false'), 0.5D)"
-    judged = (
-        judge.predict(with_cues(later))
-        .selectExpr("trace_id", f"{chance} AS {score}", label)
-        .selectExpr("trace_id", score, f"{score} >= {PASS_SCORE} AS passed", label)
-    )
-    stored = workspace.replace(name, judged, f"The {score} of each trace after the training period.")
-    _report(workspace, name, "area under ROC", area_under_roc(stored, score, label))
+def _learn_judge(workspace: Workspace, judge: Judge, traces: DataFrame, until: datetime) -> DataFrame:
+    judge.train(workspace, traces, until)
+    _, later = _split(traces, until, judge.label, *judge.texts)
+    passed = f"{judge.score} >= {PASS_SCORE} AS passed"
+    judged = judge.apply(workspace, later).selectExpr("trace_id", judge.score, passed, judge.label)
+    stored = workspace.replace(judge.name, judged, f"The {judge.score} of each trace after the training period.")
+    _report(workspace, judge.name, "area under ROC", area_under_roc(stored, judge.score, judge.label))
     return stored
 
 

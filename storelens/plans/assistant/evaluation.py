@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +20,7 @@ SOURCE_PHRASES = ("sql tool", "document search", ".pdf")
 RESULTS = "evaluation_results"
 
 _SCORES = ("fact_coverage", "cites_source", "latency_ok")
+_SCORERS = {"fact_coverage": "fact_coverage", "citation": "cites_source", "latency": "latency_ok"}
 
 
 def latency_ok(limit_ms: int = LATENCY_LIMIT_MS) -> Column:
@@ -56,10 +57,10 @@ def score_runs(
     )
 
 
-def summarize(scores: DataFrame, *by: str) -> DataFrame:
-    """Mean score and the share of perfect scores per scorer."""
+def summarize(scores: DataFrame, *by: str, scorers: Mapping[str, str] = _SCORERS) -> DataFrame:
+    """Mean score and the share of perfect scores per scorer, each of which is a named expression."""
     return (
-        scores.selectExpr(*by, "fact_coverage", "double(cites_source) AS citation", "double(latency_ok) AS latency")
+        scores.selectExpr(*by, *(f"double({score}) AS {name}" for name, score in scorers.items()))
         .unpivot(list(by), None, "scorer", "score")
         .groupBy(*by, "scorer")
         .agg(

@@ -1,19 +1,19 @@
-"""Judging responses against guidelines written in plain language.
-
-There is no language model here. A guideline is understood if it asks for, or forbids, quoted phrases, a
-length in words or one of the known topics. Any other is refused, since a wrong verdict is worse than none.
-"""
+"""Judging responses against guidelines in plain language: by rule where one can be read, else as labelled by hand."""
 
 from __future__ import annotations
 
-import re
 from collections.abc import Mapping
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storelens.functions.text import folded
-from storelens.plans.assistant.evaluation import SOURCE_PHRASES
+from storelens.operators.classification import CueClassifier
+from storelens.operators.frames import concurrently, materialize, union_all
+from storelens.operators.joins import balanced_join
+from storelens.plans.assistant.classifiers import PASS_SCORE, response_cues
+from storelens.plans.assistant.guideline_rules import Rule, read_rule
 from storelens.sources.tables import Source, read_table
 
 GUIDELINES = {
@@ -23,56 +23,17 @@ GUIDELINES = {
     "no_dead_end": 'The response should never say "try again later" or "could not find".',
 }
 
-# How a guideline names a topic, and what shows that topic in a lower-cased response.
-_TOPICS = {
-    r"personal (?:data|details)|contact details": r"card number|@[\w-]+\.\w+|\d(?:[ -]?\d){9,18}",
-    r"\b(?:tool|source|cite|citation)s?\b": "|".join(map(re.escape, SOURCE_PHRASES)),
-    r"\b(?:number|figure)s?\b": r"\d(?:[\d,.]*\d)?",
-    r"\bapolog": r"\bsorry\b|\bapolog\w+",
-    r"\b(?:link|url)s?\b": r"https?://\S+",
-}
-_LENGTH = re.compile(r"(at most|no more than|at least) (\d+) words")
-_QUOTED = re.compile(r'"([^"]+)"')
-_FORBIDS = re.compile(r"\b(?:not|never|no|avoid)\b|n't")
-
-
-def assess(guideline: str, response: str) -> Column:
-    """``struct<passed, rationale>`` for one guideline, given the column that holds the lower-cased response."""
-    phrases = _QUOTED.findall(guideline.lower())
-    wording = _QUOTED.sub('""', guideline.lower())
-    if length := _LENGTH.search(wording):
-        count, limit = F.regexp_count(response, F.lit(r"\S+")), int(length[2])
-        passed = count >= limit if length[1] == "at least" else count <= limit
-        return _verdict(passed, F.format_string(f"It has %d words; {length[0]} are asked for.", count))
-    patterns = [re.escape(phrase) for phrase in phrases]
-    patterns = patterns or [sign for name, sign in _TOPICS.items() if re.search(name, wording)]
-    if not patterns:
-        raise ValueError(f"No way to check this guideline is known: {guideline!r}")
-    needed = len(patterns) if " and " in wording else 1
-
-    def judged(found: Column) -> Column:
-        passed = F.size(found) == 0 if _FORBIDS.search(wording) else F.size(found) >= needed
-        quote = F.concat(F.lit("It says '"), F.array_join(found, "' and '"), F.lit("'."))
-        return _verdict(passed, F.when(F.size(found) > 0, quote).otherwise("It says nothing of the kind."))
-
-    # As a lambda's argument, the response is searched once however often the finding is used.
-    finding = F.array_remove(F.array(*(F.regexp_extract(response, pattern, 0) for pattern in patterns)), "")
-    return F.transform(F.array(finding), judged)[0]
+# Every guideline is an expression or a model in one plan.
+MOST_GUIDELINES = 1000
+UNDECIDED = "No way to check this guideline is known."
 
 
 def apply_guidelines(traces: DataFrame, guidelines: Mapping[str, str]) -> DataFrame:
-    """One verdict per trace and named guideline, from one pass over the responses."""
-    verdicts = [
-        F.struct(F.lit(name).alias("guideline"), assess(text, "response").alias("verdict"))
-        for name, text in guidelines.items()
-    ]
-    return (
-        traces.select("trace_id", folded("response_text").alias("response"))
-        .select("trace_id", F.array(verdicts).alias("verdicts"))
-        .distinct()
-        .select("trace_id", F.inline("verdicts"))
-        .select("trace_id", "guideline", "verdict.*")
-    )
+    """One verdict per trace and named guideline. A guideline that is not understood is refused before any work."""
+    rules = {name: read_rule(text, "response") for name, text in guidelines.items()}
+    if unread := [guidelines[name] for name, rule in rules.items() if rule is None]:
+        raise ValueError(f"{UNDECIDED} {unread[0]!r}")
+    return _by_rules(traces, rules)
 
 
 def judge_guidelines(spark: SparkSession, source: Source, guidelines: Mapping[str, str] = GUIDELINES) -> DataFrame:
@@ -80,5 +41,54 @@ def judge_guidelines(spark: SparkSession, source: Source, guidelines: Mapping[st
     return apply_guidelines(read_table(spark, source, "agent_traces"), guidelines)
 
 
-def _verdict(passed: Column, rationale: Column) -> Column:
-    return F.struct(passed.alias("passed"), rationale.alias("rationale"))
+def judge_stored_guidelines(spark: SparkSession, source: Source) -> DataFrame:
+    """Judge every recorded response against the guidelines in ``guideline_reviews``.
+
+    One that cannot be read as a rule is learned from its labels, if they have both verdicts; otherwise its verdicts
+    are null. ``method`` says which it was.
+    """
+    labels = read_table(spark, source, "guideline_reviews")
+    stated = (
+        labels.where("guideline_text IS NOT NULL")
+        .groupBy("guideline_id")
+        .agg(F.min("guideline_text"), F.expr("min(passed_label) < max(passed_label)"))
+        .take(MOST_GUIDELINES + 1)
+    )
+    if len(stated) > MOST_GUIDELINES:
+        raise ValueError(f"More than {MOST_GUIDELINES} guidelines cannot be judged in one run")
+    traces = materialize(read_table(spark, source, "agent_traces").select("trace_id", "response_text").distinct())
+    rules, learners = {}, []
+    for number, text, has_both_verdicts in stated:
+        if (rule := read_rule(text, "response")) or not has_both_verdicts:
+            rules[str(number)] = rule or Rule(F.lit(None).cast("boolean"), F.lit(UNDECIDED))
+        else:
+            learners.append(partial(_as_labelled, traces, labels, number))
+    by_rule = _by_rules(traces, rules).withColumn("method", F.expr("nvl2(passed, 'rule', NULL)"))
+    verdicts = union_all([by_rule, *concurrently(spark, learners)])
+    return verdicts.selectExpr("trace_id", "bigint(guideline) AS guideline_id", "passed", "method", "rationale")
+
+
+def _by_rules(traces: DataFrame, rules: Mapping[str, Rule]) -> DataFrame:
+    """All verdicts come from one pass over the responses, and only they go through the shuffle that drops repeats."""
+    verdicts = F.array(*(F.struct(F.lit(name), *rule) for name, rule in rules.items()))
+    typed = verdicts.cast("array<struct<guideline: string, passed: boolean, rationale: string>>")
+    return (
+        traces.select("trace_id", folded("response_text").alias("response"))
+        .select("trace_id", typed.alias("verdicts"))
+        .distinct()
+        .select("trace_id", F.inline("verdicts"))
+    )
+
+
+def _as_labelled(traces: DataFrame, labels: DataFrame, guideline: int) -> DataFrame:
+    own = labels.where(F.col("guideline_id") == guideline).select("trace_id", "passed_label").dropna()
+    judge = CueClassifier.fit(response_cues(balanced_join(own, traces, ["trace_id"])), "passed_label")
+    chance = F.coalesce(F.try_element_at("chances", F.lit("true")), F.when(F.size("chances") > 0, 0.0))
+    reason = F.concat(F.lit("Like responses kept it with a chance of "), F.format_number(chance, 2), F.lit("."))
+    return judge.predict(response_cues(traces)).select(
+        "trace_id",
+        F.lit(str(guideline)).alias("guideline"),
+        (chance >= PASS_SCORE).alias("passed"),
+        F.coalesce(reason, F.lit(UNDECIDED)).alias("rationale"),
+        F.when(chance.isNotNull(), "learned").alias("method"),
+    )
