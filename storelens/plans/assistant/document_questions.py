@@ -5,26 +5,40 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storelens.functions.expressions import evaluated_once
+from storelens.functions.expressions import constant_array, evaluated_once
 from storelens.functions.text import sentences, subject_tokens
-from storelens.plans.search.exact import NO_HITS, SHOWN, retrieve
+from storelens.operators.frames import materialize
+from storelens.plans.search.exact import NO_HITS, SHOWN, search_keywords, search_vectors
+from storelens.plans.search.feed import live_chunks
 from storelens.sources.tables import Source, read_table
 
 QUOTED_SENTENCES = 3
 
+# Quotations answer a question only if they take up more than this share of its subject words.
+COVERED_SHARE = 0.5
+
+# Words that make a request without saying what it is about.
+_ASKING = "allowed describe described explain give mean please say says tell under without work works".split()
+
 NOT_COVERED = "The retrieved documents do not cover this question."
 
 
 def answer_from_documents(questions: DataFrame, changes: DataFrame) -> DataFrame:
-    """Per question an ``answer_text`` of quotations with their sources, and the chunks that were retrieved.
+    """Per question whether it is ``answered``, an ``answer_text`` of quotations with their sources, and the hits.
 
-    Nothing is paraphrased, so every statement can be checked in the file that is cited for it.
+    Nothing is paraphrased, so every statement can be checked in the file that is cited for it. Questions mostly name
+    a rule or form, which their rare words find better than their vector; the vector serves those without a hit.
     """
-    # Function words would dominate a search by wording.
-    keywords = questions.withColumn("query_text", F.array_join(subject_tokens("query_text"), " "))
+    asked = F.array_except(subject_tokens("query_text"), constant_array(_ASKING))
+    keywords = questions.withColumn("query_text", F.array_join(asked, " "))
+    by_words = materialize(search_keywords(keywords, live_chunks(changes, "chunk_to_embed", *SHOWN)))
+    others = questions.join(by_words, "question_id", "left_anti")
+    by_vector = search_vectors(others, live_chunks(changes, "embedding", *SHOWN))
+    covered = f"size(array_distinct(flatten(quotes.terms))) > {COVERED_SHARE} * size(asked)"
     hit = F.struct("hit_rank", "chunk_id", _quotable().alias("quotable"))
     retrieved = (
-        retrieve(keywords, changes, *SHOWN)
+        by_words.withColumn("strategy", F.lit("text"))
+        .union(by_vector.withColumn("strategy", F.lit("vector")))
         .groupBy("question_id", "strategy")
         .agg(F.sort_array(F.collect_list(hit)).alias("hits"))
     )
@@ -32,15 +46,17 @@ def answer_from_documents(questions: DataFrame, changes: DataFrame) -> DataFrame
     return (
         questions.select("question_id", "query_text")
         .join(retrieved, "question_id", "left")
-        .withColumn("asked", evaluated_once(subject_tokens("query_text")))
+        .withColumn("asked", evaluated_once(asked))
         .withColumn("fitting", evaluated_once(_fitting(F.flatten("hits.quotable"), F.col("asked"))))
         .withColumn("quotes", _best_quotes(F.col("fitting")))
+        .withColumn("answered", F.expr(f"hits IS NOT NULL AND {covered}"))
         .selectExpr(
             "question_id",
             "query_text",
-            f"""CASE WHEN hits IS NULL THEN '{NO_HITS}' WHEN size(quotes) = 0 THEN '{NOT_COVERED}'
+            "answered",
+            f"""CASE WHEN hits IS NULL THEN '{NO_HITS}' WHEN NOT answered THEN '{NOT_COVERED}'
                      ELSE array_join({cited}, ' ') END AS answer_text""",
-            "coalesce(array_distinct(array_compact(quotes.source_file)), array()) AS source_files",
+            "if(answered, array_distinct(array_compact(quotes.source_file)), array()) AS source_files",
             "coalesce(hits.chunk_id, array()) AS chunk_ids",
             "strategy",
         )

@@ -1,112 +1,157 @@
-"""The assistant as a batch job: a supervisor routes each question, and two specialists answer in bulk."""
+"""The assistant as a batch job: two specialists answer in bulk, and a supervisor hands on what one refuses.
 
-from __future__ import annotations
+Only the data specialist can tell for certain whether it understood, so it is asked first. Whatever it refuses goes to
+the document specialist. A question in two parts, joined by ", and", may be answered by both.
+"""
 
-from functools import partial
+from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from storelens.folders import complete_versions
-from storelens.functions.expressions import constant_array
-from storelens.functions.text import subject_tokens, tokens
-from storelens.operators.frames import concurrently, materialize
+from storelens.folders import newest_versions
+from storelens.functions.text import folded, subject_tokens
+from storelens.operators.frames import materialize
 from storelens.plans.assistant.classifiers import ROUTER, route_requests
 from storelens.plans.assistant.data_questions import answer_from_data
 from storelens.plans.assistant.document_questions import answer_from_documents
 from storelens.plans.assistant.evaluation import score_runs, summarize
-from storelens.plans.assistant.intents import interpret
 from storelens.sources.schemas import SOURCE_SCHEMAS, SPAN
 from storelens.sources.tables import Source, read_table
 from storelens.sources.workspace import Workspace
 
 DEPLOYMENT = "batch_supervisor"
+FIGURES = "data_answers"
+REFUSED = "REFUSED"
 
 DIRECT_ANSWER = "I can help with sales and stock figures, and with what the staff documents say."
 
-# Wording that marks a question as asking for a breakdown, as asking about a document, and as small talk.
-_BREAKDOWN = r"\b(?:per|by|rank|compare)\b"
-_DOCUMENT_CUES = r"\b(?:rules?|polic(?:y|ies)|procedures?|explain|described?|allowed|approves?|works?)\b"
-_INTRODUCTION = r"^(?:hi|hello) this is\b|\bwhat time is it\b"
-_SMALL_TALK = "hi hello hey good morning afternoon evening thanks thank bye anyone there help things settles please"
-
-
-def route(questions: DataFrame) -> DataFrame:
-    """Add ``route``: 'data', 'documents', 'both', or 'direct' for greetings and questions about the assistant."""
-    wording = F.array_join(tokens("query_text"), " ")
-    for_data = F.isnotnull("measure") | ((F.size("dimensions") > 0) & wording.rlike(_BREAKDOWN))
-    substance = F.array_except(subject_tokens("query_text"), constant_array(_SMALL_TALK.split()))
-    chosen = (
-        F.when(for_data & wording.rlike(_DOCUMENT_CUES), "both")
-        .when(for_data, "data")
-        .when((F.size(substance) == 0) | wording.rlike(_INTRODUCTION), "direct")
-        .otherwise("documents")
-    )
-    return interpret(questions).select(*questions.columns, chosen.alias("route"))
+# A response quotes so many rows and says where the others are; the stored answer has them all.
+QUOTED_ROWS = 10
+
+# Of what no specialist answers, this is small talk: words to the assistant itself, or a courtesy that asks nothing.
+_COURTESY = r"\b(?:hi|hello|hey|good (?:morning|afternoon|evening)|thanks?|bye)\b"
+_SMALL_TALK = rf"(?s)\byou\b|\A(?!.*\b(?:what|which|who|where|when|why|how)\b).*{_COURTESY}"
 
 
-def respond(spark: SparkSession, source: Source, routed: DataFrame) -> DataFrame:
-    """Answer questions that have a ``route``, from ``route`` or a learned router, as rows of the trace table.
+def respond(workspace: Workspace, source: Source, questions: DataFrame) -> DataFrame:
+    """Answer questions as rows of the trace table, and store all rows of the data answers.
 
-    The route taken is kept in ``route_label``. Questions are answered together, so none has a duration.
+    ``route_label`` names the specialists that a question concerns, or is 'direct' for small talk and for what a
+    ``predicted_route`` calls so. A question that is not answered in full has the state 'REFUSED'. Questions are
+    answered together, so none has a duration.
     """
-    routed = materialize(routed)
-    for_data, for_documents = (routed.where(f"route IN ('{name}', 'both')") for name in ("data", "documents"))
-    figures, quotes = concurrently(
-        spark,
-        [
-            partial(answer_from_data, spark, source, for_data),
-            partial(answer_from_documents, for_documents, read_table(spark, source, "chunk_changes")),
-        ],
+    advised = F.expr("predicted_route = 'direct'" if "predicted_route" in questions.columns else "false")
+    asked = materialize(questions.select("question_id", "query_text", "query_vector", advised.alias("advised")))
+    figures = materialize(_ask_for_figures(workspace, source, asked.where("NOT advised")))
+    handed_on = asked.join(figures, "question_id").where("rest IS NOT NULL").withColumn("query_text", F.col("rest"))
+    quotes = answer_from_documents(handed_on, read_table(workspace.spark, source, "chunk_changes")).selectExpr(
+        "question_id", "chunk_ids", "answer_text AS quotes", "answered AS quoted"
     )
+    unanswered = F.expr("figures IS NULL AND refusal IS NULL AND NOT quoted")
+    outcomes = (
+        asked.join(figures, "question_id", "left")
+        .join(quotes, "question_id", "left")
+        .withColumn("refusal", F.expr("if(quoted AND NOT in_part, NULL, refusal)"))
+        .withColumn("direct", F.col("advised") | (unanswered & folded("query_text").rlike(_SMALL_TALK)))
+    )
+    route = """CASE WHEN direct THEN 'direct' WHEN figures IS NULL AND refusal IS NULL THEN 'documents'
+                    WHEN in_part OR (figures IS NOT NULL AND rest IS NOT NULL) THEN 'both' ELSE 'data' END"""
     spans = f"""concat(
         array({_span(1, "NULL", "supervisor", "AGENT")}),
-        nvl2(figures, array({_span(2, 1, "data_specialist", "AGENT")},
-                            {_span(3, 2, "run_sql", "TOOL", failed="sql IS NULL")}), array()),
-        nvl2(quotes, array({_span(4, 1, "document_specialist", "AGENT")}, {_span(5, 4, "find_passages", "TOOL")},
+        if(advised, array(), array({_span(2, 1, "data_specialist", "AGENT", failed="figures IS NULL")})),
+        nvl2(figures, array({_span(3, 2, "run_sql", "TOOL")}), array()),
+        nvl2(quotes, array({_span(4, 1, "document_specialist", "AGENT", failed="NOT quoted")},
+                           {_span(5, 4, "find_passages", "TOOL")},
                            {_span(6, 5, "chunk_index", "RETRIEVER", chunk_ids="chunk_ids")}), array()))"""
-    parts = "'From the SQL tool: ' || figures, 'From document search: ' || quotes"
-    return (
-        routed.join(figures.selectExpr("question_id", "sql", "answer_text AS figures"), "question_id", "left")
-        .join(quotes.selectExpr("question_id", "chunk_ids", "answer_text AS quotes"), "question_id", "left")
-        .selectExpr(
-            "question_id AS trace_id",
-            "question_id",
-            "current_timestamp() AS request_time",
-            f"'{DEPLOYMENT}' AS deployment",
-            "'OK' AS trace_state",
-            "query_text AS request_text",
-            f"if(route = 'direct', '{DIRECT_ANSWER}', concat_ws(chr(10), {parts})) AS response_text",
-            f"{spans} AS spans",
-            "route AS route_label",
-        )
-        .to(StructType.fromDDL(SOURCE_SCHEMAS["agent_traces"]))
+    traces = outcomes.selectExpr(
+        "question_id AS trace_id",
+        "question_id",
+        "current_timestamp() AS request_time",
+        f"'{DEPLOYMENT}' AS deployment",
+        f"if(direct OR (refusal IS NULL AND quoted IS NOT FALSE), 'OK', '{REFUSED}') AS trace_state",
+        "query_text AS request_text",
+        f"if(direct, '{DIRECT_ANSWER}', concat_ws(chr(10), figures, refusal || '.', quotes)) AS response_text",
+        f"{spans} AS spans",
+        f"{route} AS route_label",
     )
+    return traces.to(StructType.fromDDL(SOURCE_SCHEMAS["agent_traces"]))
 
 
 def run_agent_on_questions(spark: SparkSession, source: Source, workspace: Workspace | None = None) -> DataFrame:
     """Send every test question through the supervisor, and store responses and traces for evaluation.
 
-    The supervisor routes by the workspace's learned router if there is one, and otherwise by wording.
+    If the workspace has a learned router, it picks out the questions that need no specialist.
     """
     workspace = workspace or Workspace.scratch(spark)
     questions = read_table(spark, source, "eval_questions")
-    if complete_versions(spark, workspace.path(ROUTER)):
-        requests = questions.withColumn("request_text", F.col("query_text"))
-        routed = route_requests(workspace, requests).selectExpr(*questions.columns, "predicted_route AS route")
-    else:
-        routed = route(questions)
-    stored = workspace.replace("agent_traces", respond(spark, source, routed), "The batch assistant's traces.")
-    return stored.withColumnRenamed("route_label", "route").select(
-        "trace_id", "question_id", "deployment", "route", "request_text", "response_text", "duration_ms", "spans"
+    if any(newest_versions(spark, workspace.path(ROUTER))):
+        questions = route_requests(workspace, questions.withColumn("request_text", F.col("query_text")))
+    stored = workspace.replace("agent_traces", respond(workspace, source, questions), "The batch assistant's traces.")
+    return stored.selectExpr(
+        *("trace_id", "question_id", "deployment", "route_label AS route", "trace_state"),
+        *("request_text", "response_text", "duration_ms", "spans"),
     )
 
 
 def evaluate_batch_agent(spark: SparkSession, source: Source, workspace: Workspace | None = None) -> DataFrame:
-    """Run the batch assistant on the test questions and score it per route: a floor for deployments to beat."""
+    """Run the batch assistant on the test questions and score it per route: a floor for deployments to beat.
+
+    The scorers are the share answered, fact coverage and citation. A refusal fails all three, whatever it says.
+    """
     traces = run_agent_on_questions(spark, source, workspace)
-    return summarize(score_runs(traces, read_table(spark, source, "eval_questions"), "route"), "route")
+    scores = score_runs(traces, read_table(spark, source, "eval_questions"), "route", "trace_state")
+    answered = "double(trace_state = 'OK')"
+    scorers = {
+        "answered": answered,
+        "fact_coverage": f"fact_coverage * {answered}",
+        "citation": f"double(cites_source) * {answered}",
+    }
+    return summarize(scores, "route", scorers=scorers)
+
+
+def _ask_for_figures(workspace: Workspace, source: Source, questions: DataFrame) -> DataFrame:
+    """Per question: its ``figures`` as text, the ``rest`` to hand on, and the ``refusal`` if figures were meant.
+
+    A request for figures that also speaks of other things is handed on ``in_part``: only the words for those.
+    """
+    halves = "filter(split(query_text, '(?i), and ', 2), half -> half <> query_text)"
+    parts = questions.selectExpr("question_id", f"posexplode(array(query_text) || {halves}) AS (part, query_text)")
+    answers = answer_from_data(workspace.spark, source, parts)
+    # The halves count only if the whole was refused and one of them was not.
+    question = "OVER (PARTITION BY question_id)"
+    split = f"NOT bool_or(answered AND part = 0) {question} AND bool_or(answered) {question}"
+    chosen = answers.questions.withColumn("split", F.expr(split)).where("split = (part > 0)")
+    rows = answers._replace(questions=chosen.where("answered")).in_full("question_id", "part")
+    shown = "question_id part understood_as sql_text tables place group_value measure measure_value".split()
+    stored = workspace.replace(FIGURES, rows.select(shown), "Every row of the data specialist's answers.")
+
+    value = "coalesce(format_number(measure_value, '#,##0.####'), 'unknown')"
+    line = f"trim(group_value || ' ' || measure) || ': ' || {value}"
+    row = f"if(place <= {QUOTED_ROWS}, struct(place, {line} AS text), NULL)"
+    others = f"if(size > {QUOTED_ROWS}, ' All ' || size || ' rows are in {workspace.stored_name(FIGURES)}.', '')"
+    text = f"understood_as || '. ' || array_join(quoted, '; ') || '.' || {others}"
+    told = (
+        stored.groupBy("question_id", "part")
+        .agg(F.expr(f"sort_array(collect_list({row})).text AS quoted"), F.max("place").alias("size"))
+        .join(chosen, ["question_id", "part"], "right")
+        .withColumn("other_words", F.array_join(subject_tokens(F.array_join("unknown_words", " ")), " "))
+        .withColumn("in_part", F.expr("about_figures AND contains(other_words, ' ')"))
+        .withColumn("quoted", F.expr("coalesce(quoted, array('No rows'))"))
+        .withColumn("text", F.expr(f"{text} || ' (Source: SQL tool, ' || array_join(tables, ', ') || ')'"))
+    )
+
+    def in_order(condition: str, column: str) -> str:
+        texts = f"sort_array(collect_list(struct(part, if({condition}, {column}, NULL) AS text))).text"
+        return f"nullif(concat_ws(' ', {texts}), '')"
+
+    return told.groupBy("question_id").agg(
+        F.expr(f"{in_order('answered', 'text')} AS figures"),
+        F.expr(f"{in_order('NOT answered', 'if(in_part, other_words, query_text)')} AS rest"),
+        F.expr("bool_or(in_part) AS in_part"),
+        F.expr("min(if(about_figures, refusal, NULL)) AS refusal"),
+    )
 
 
 def _span(number: int, parent: int | str, name: str, kind: str, failed: str = "false", chunk_ids: str = "NULL") -> str:

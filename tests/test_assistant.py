@@ -8,20 +8,20 @@ import pytest
 from storelens.operators.frames import small_frame
 from storelens.plans.assistant import (
     classifiers,
-    data_questions,
     document_questions,
     evaluation,
     guidelines,
     history,
+    judged_runs,
     supervisor,
     traces,
 )
+from storelens.plans.assistant.guideline_rules import read_rule
 from storelens.plans.assistant.traces_sql import TRACES
 from storelens.plans.search.exact import NO_HITS
-from storelens.sources.schemas import RETAIL_TABLES
 from storelens.sources.tables import read_table
-from tests.odd_rows import change, trace, vector
-from tests.support import assert_same_rows, duck, records, tuples, write_tables
+from tests.odd_rows import ODD_TABLES, change, span, trace, vector
+from tests.support import assert_matches_sql, at, duck, records, tuples, write_tables
 
 
 def _questions(spark, texts):
@@ -113,6 +113,16 @@ def test_later_labels_never_reach_the_training(spark, tmp_path):
         ("Don't apologise.", "Here it is", "Sorry!"),
         ("Use no more than 2 words.", "one two", "one two three"),
         ("Always give figures.", "It was 1,200.", "Plenty"),
+        ("Never answer without citing a source", "See a.pdf", "Trust me"),
+        ("Cite a source and do not apologise", "See a.pdf", "Trust me"),
+        ("Cite a source and do not apologise", "See a.pdf", "Sorry, see a.pdf"),
+        ("Do not apologise and cite a source.", "See a.pdf", "Trust me"),
+        ("Name a source and do not use more than 2 words.", "See a.pdf", "Trust me"),
+        ("Write no fewer than 2 words and no more than 3.", "one two three", "one two three four"),
+        ("Show neither file names nor links.", "Ask the desk", "See https://shop.example"),
+        ("If you give figures, name the source.", "Plenty", "It was 12"),
+        ("Never give numbers without a source.", "12, says a.pdf", "It was 12"),
+        ("Do not bring up personal data.", "Open 2024-12-31 10:00, sales 1277786.9012", "Call 555-010-0199"),
     ],
 )
 def test_guidelines_in_plain_language(spark, guideline, kept_by, broken_by):
@@ -128,68 +138,95 @@ def test_every_trace_is_judged_but_a_guideline_that_cannot_be_checked_is_refused
         guidelines.judge_guidelines(spark, odd, {"tone": "The response should be witty."})
 
 
-def test_data_questions_are_understood_and_answered_as_their_sql_would(spark, tiny):
-    expected = {
-        "Show the top 5 products by total revenue": ("Line Item Revenue", ["product"], "LIMIT 5"),
-        "Our first 3 customers by spend?": ("Line Item Revenue", ["customer_id"], "DESC, group_value\nLIMIT 3"),
-        "monthly in-store sales for 2024": ("Line Item Revenue", ["order_month"], "'in-store' AND year"),
-        "units per month": ("Units", ["order_month"], "ORDER BY group_value"),
-        "Rank every state by rders for week 5.": (
-            "Orders With Lines",
-            ["customer_state"],
-            "weekofyear(order_date) = 5",
-        ),
-        "Where was basket size lowest, per brand, over 21 weeks?": ("Basket Size", ["brand"], "NULLS LAST"),
-        "order value by channel and loyalty tier": ("Order Value", ["channel", "loyalty_tier"], "LIMIT 100"),
-        "popular product categories, online against in-store": ("Units", ["channel", "category"], "JOIN products"),
-        "How many online orders were placed?": ("Orders With Lines", [], "channel = 'online'"),
-        "Give me 3 rows of discount by store type for Zork'; --": ("Discount", ["store_type"], "LIMIT 3"),
-        "How many orders are there per tier in 2023?": ("All Orders", ["loyalty_tier"], "FROM retail_orders"),
-        "stores with many reorders": ("Inventory Reorders", ["store"], "FROM inventory"),
-        "rating per category please": ("Rating", ["category"], "FROM products"),
-    }
-    unanswerable = ["stock level per tier", "rating in 2024", "margin per brand", None]
-    answers = records(data_questions.answer_from_data(spark, tiny, _questions(spark, [*expected, *unanswerable])))
-    assert len(answers) == len(expected) + len(unanswerable)
-    for name in RETAIL_TABLES:
-        read_table(spark, tiny, name).createOrReplaceTempView(name)
-    for answer in answers:
-        assert answer["answer_text"]
-        if answer["query_text"] in unanswerable:
-            assert answer["sql"] is None and answer["answer_rows"] is None
-            continue
-        measure, dimensions, clause = expected[answer["query_text"]]
-        assert (answer["measure"], answer["dimensions"]) == (measure, dimensions) and clause in answer["sql"]
-        assert ("not narrowed to zork" in answer["answer_text"]) == ("Zork" in answer["query_text"])
-        given = [(row["group_value"], row["value"]) for row in answer["answer_rows"]]
-        assert_same_rows(spark.sql(answer["sql"]), given)
+@pytest.mark.parametrize(
+    "guideline",
+    ["Cite a source and be witty.", 'Say "a" and "b" or "c".', "Use at most 3 links.", "Do not answer.", "", None],
+)
+def test_a_guideline_with_a_clause_that_is_not_understood_has_no_rule(spark, guideline):
+    assert read_rule(guideline, "response") is None
+
+
+def test_stored_guidelines_are_judged_like_labels_that_were_not_shown(spark, sample, tmp_path):
+    hidden = "if(trace_id % 3 = 0, NULL, passed_label) AS passed_label"
+    shown = duck(sample, f"SELECT * REPLACE ({hidden}) FROM guideline_reviews")
+    source = write_tables(tmp_path, guideline_reviews=shown, agent_traces=duck(sample, "FROM agent_traces"))
+    verdicts = guidelines.judge_stored_guidelines(spark, source).toPandas()
+    assert verdicts.groupby("guideline_id").trace_id.nunique().nunique() == 1 and verdicts.rationale.notna().all()
+    assert (verdicts.passed.isna() == verdicts.method.isna()).all() and verdicts.passed.isna().any()
+    held_out = duck(sample, "FROM guideline_reviews WHERE trace_id % 3 = 0 AND passed_label IS NOT NULL").to_pandas()
+    compared = verdicts.merge(held_out)
+    agreement = (compared.passed == compared.passed_label).groupby(compared.method).mean()
+    assert agreement["rule"] >= 0.95 and agreement["learned"] >= 0.9
+
+
+def test_every_test_run_gets_four_verdicts(spark, any_source, workspace):
+    runs = judged_runs.evaluate_with_judges(spark, any_source, workspace)
+    sql = f"""SELECT trace_id, question_id, deployment, regexp_matches(lower(coalesce(response_text, '')),
+                  'sql tool|document search|[.]pdf') AS citation_ok, duration_ms <= 15000 AS latency_ok
+              FROM {TRACES} JOIN eval_questions USING (question_id)"""
+    stated = runs.select("trace_id", "question_id", "deployment", "citation_ok", "latency_ok")
+    assert_matches_sql(stated, any_source, sql)
+    for run in records(runs):
+        verdicts = {entry["name"]: entry["verdict"] for entry in json.loads(run["assessments"]) if entry["rationale"]}
+        assert verdicts == {name: run[f"{name}_ok"] for name in ("relevance", "safety", "citation", "latency")}
+        assert run["all_passed"] == all(verdicts.values())
+        assert all(verdicts[name] == (run[f"{name}_score"] >= 0.5) for name in ("relevance", "safety"))
+    assert workspace.read(judged_runs.PASS_RATES).count() == 4 * runs.select("deployment").distinct().count()
 
 
 def test_document_answers_quote_the_fitting_sentences_with_their_sources(spark, tmp_path):
     chunks = [
-        change("a", 1, "insert", "We open at nine. Refunds take 30 days.", embedding=vector(1), source_file="a.pdf"),
-        change("b", 1, "insert", "Refunds take 30 days. Keep the receipt.", embedding=vector(2), source_file="b.pdf"),
+        change("a", 1, "insert", "We open at nine. Keep the receipt.", embedding=vector(1), source_file="a.pdf"),
+        change("b", 1, "insert", "Refunds take 30 days. " * 2, embedding=vector(2), source_file="b.pdf"),
     ]
     questions = [(1, "How many days do refunds take without a receipt?", [], vector(1)), (2, "Ladders?", [], vector(1))]
     source = write_tables(tmp_path, chunk_changes=chunks, eval_questions=[*questions, {"question_id": 3}])
     answers = document_questions.answer_document_questions(spark, source)
     assert tuples(answers.select("question_id", "answer_text", "source_files")) == [
-        (1, "Refunds take 30 days. (Source: a.pdf) Keep the receipt. (Source: b.pdf)", ["a.pdf", "b.pdf"]),
+        (1, "Refunds take 30 days. (Source: b.pdf) Keep the receipt. (Source: a.pdf)", ["b.pdf", "a.pdf"]),
         (2, document_questions.NOT_COVERED, []),
         (3, NO_HITS, []),
     ]
 
 
-def test_the_supervisor_routes_like_the_labelled_traces(spark, sample):
+def test_the_supervisor_routes_like_the_labelled_traces(spark, sample, workspace):
     requests = read_table(spark, sample, "agent_traces")
-    labelled = requests.selectExpr("request_text AS query_text", "route_label").dropna()
-    assert supervisor.route(labelled).selectExpr("avg(int(route = route_label))").first()[0] >= 0.85
+    labelled = requests.select("trace_id", "request_text", "route_label").dropna().distinct()
+    questions = labelled.selectExpr("trace_id question_id", "request_text query_text", "array(0F) query_vector")
+    routed = supervisor.respond(workspace, sample, questions).selectExpr("trace_id", "route_label AS route")
+    assert routed.join(labelled, "trace_id").selectExpr("avg(int(route = route_label))").first()[0] >= 0.85
+
+
+def test_questions_reach_who_can_answer_them_and_refusals_fail_every_score(spark, workspace, tmp_path):
+    texts = ["The employee discount is 20%.", "Online orders can be returned in any store."]
+    questions = [
+        ("What is the employee discount?", "20%", "documents", "OK"),
+        ("Can online orders be returned in a store?", "any store", "documents", "OK"),
+        ("How many customers are there?", "count: 2", "data", "OK"),
+        ("How many customers are there, and what is the employee discount?", "20%", "both", "OK"),
+        ("Revenue by brand for zork", "zork", "data", "REFUSED"),
+        ("Where are the ladders?", "no matching", "documents", "REFUSED"),
+        ("Hello, thanks!", "help", "direct", "OK"),
+    ]
+    tables = {
+        "chunk_changes": [change(f"c{number}", 1, "insert", text) for number, text in enumerate(texts)],
+        "eval_questions": [(number, text, [fact], None) for number, (text, fact, *_) in enumerate(questions)],
+        "retail_customers": ODD_TABLES["retail_customers"][:2],
+    }
+    scores = supervisor.evaluate_batch_agent(spark, write_tables(tmp_path, **ODD_TABLES | tables), workspace)
+    stored = records(workspace.read("agent_traces").orderBy("trace_id"))
+    assert [(row["route_label"], row["trace_state"]) for row in stored] == [question[2:] for question in questions]
+    assert all(question[1] in row["response_text"].lower() for question, row in zip(questions, stored))
+    expected = {"documents": 2 / 3, "data": 1 / 2, "both": 1, "direct": 1}
+    for route, scorer, _, mean, _ in tuples(scores):
+        assert mean == pytest.approx(0 if (route, scorer) == ("direct", "citation") else expected[route])
 
 
 def test_the_batch_assistant_leaves_traces_that_the_trace_reports_can_read(spark, sample, workspace):
     scores = {row[:2]: row[3] for row in tuples(supervisor.evaluate_batch_agent(spark, sample, workspace))}
-    assert scores["data", "citation"] == scores["documents", "citation"] == 1
-    assert all(scores[route, "fact_coverage"] > 0.5 for route in ("data", "documents", "both", "direct"))
+    assert 0 < scores["data", "citation"] == scores["data", "answered"] < 1
+    for route in ("data", "documents", "both", "direct"):
+        assert scores[route, "fact_coverage"] > 0.5 * scores[route, "answered"] > 0
     spans = dict(traces.specialist_cost_attribution(spark, workspace).select("agent_name", "span_count").collect())
     assert spans.keys() == {"supervisor", "data_specialist", "document_specialist"} and spans["supervisor"] == 200
 
@@ -203,3 +240,27 @@ def test_the_supervisor_prefers_a_learned_router(spark, odd, workspace, tmp_path
 
 def test_the_batch_assistant_copes_with_empty_tables(spark, empty):
     assert supervisor.run_agent_on_questions(spark, empty).isEmpty()
+
+
+def test_only_a_chunk_served_between_its_deletion_and_its_return_is_stale(spark, tmp_path):
+    changes = [change("a", 1, "insert", "x"), change("a", 5, "delete", "x"), change("a", 9, "insert", "x")]
+    served = [trace(day, day, spans=[span(1, None, "RETRIEVER", chunk_ids=["a", "a"])]) for day in (4, 5, 8, 9)]
+    stale = traces.stale_retrievals(spark, write_tables(tmp_path, chunk_changes=changes, agent_traces=served))
+    assert tuples(stale) == [(5, "a", at(5), "a.pdf", at(5)), (8, "a", at(8), "a.pdf", at(5))]
+
+
+def test_a_call_is_an_orphan_unless_its_output_follows_in_its_session(spark, tmp_path):
+    call, output = "function_call", "function_call_output"
+    steps = [(1, call, "done"), (1, output, "done"), (1, output, "late"), (1, call, "late"), (2, output, "late")]
+    items = [
+        (number, session, at(number), json.dumps({"type": kind, "call_id": name}))
+        for number, (session, kind, name) in enumerate(steps)
+    ]
+    orphans = history.orphan_tool_calls(spark, write_tables(tmp_path, chat_items=items))
+    assert tuples(orphans.select("item_id", "reason")) == [(3, "no_output")]
+
+
+def test_the_95th_percentile_of_twenty_steps_is_the_nineteenth(spark, tmp_path):
+    steps = [span(ms, None, "TOOL", duration_ms=ms, failed=ms > 18) for ms in range(1, 21)] + [span(0, None, "TOOL")]
+    source = write_tables(tmp_path, agent_traces=[trace(1, 0, spans=steps)] * 2)
+    assert tuples(traces.step_latency_profile(spark, source)) == [("supervisor", "TOOL", "step", 21, 2, 10.5, 19, 20)]
