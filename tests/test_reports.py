@@ -6,9 +6,10 @@ import pytest
 
 from storelens.functions.money import rounded_mean, rounded_sum
 from storelens.operators.frames import small_frame
-from storelens.plans.retail import sales, sales_sql, stock
+from storelens.plans.retail import profiles, sales, sales_sql, stock
 from storelens.plans.retail.metrics import column_synonym_profile, metric
-from tests.support import assert_same_rows, duck, physical_plan, records, tuples
+from storelens.plans.search.feed import chunks_per_source
+from tests.support import assert_same_rows, duck, physical_plan, records, tuples, write_tables
 
 
 @pytest.mark.parametrize(
@@ -39,6 +40,46 @@ def test_the_top_five_products_are_the_first_five_of_the_top_ten(spark, sample):
     )
 
 
+@pytest.mark.parametrize(
+    ("report", "order"),
+    [
+        (profiles.brand_ratings, "-avg_rating"),
+        (profiles.customers_by_tier_and_channel, "loyalty_tier preferred_channel"),
+        (profiles.inventory_by_store_type, "-sku_count"),
+        (profiles.lines_by_category, "-items_sold"),
+        (profiles.orders_by_channel_and_payment, "channel -order_count"),
+        (profiles.product_category_summary, "-product_count"),
+        (profiles.stores_by_type_and_state, "store_type -store_count"),
+        (sales.monthly_revenue, "order_month"),
+        (sales.monthly_revenue_for_year, "order_month"),
+        (sales.order_value_by_tier, "-avg_order_value"),
+        (sales.revenue_by_category, "-total_revenue"),
+        (sales.revenue_by_channel, "-total_revenue"),
+        (chunks_per_source, "source_file"),
+    ],
+)
+def test_a_report_comes_in_its_stated_order(spark, sample, report, order):
+    def place(row, column):
+        """Nulls come first when ascending and last when descending."""
+        value = row[column.lstrip("-")]
+        return (value is None, -(value or 0)) if column.startswith("-") else (value is not None, value)
+
+    places = [[place(row, column) for column in order.split()] for row in records(report(spark, sample))]
+    assert len(places) > 1 and places == sorted(places)
+
+
+def test_each_kind_of_mismatch_between_an_order_and_its_lines(spark, tmp_path):
+    orders = [{"order_id": number, "total_amount": total} for number, total in enumerate([18.01, 18.02, None, 5.0])]
+    lines = [(number, order, 1, 2, 10.0, 0.1) for number, order in enumerate([0, 1, 2, 9])]
+    found = sales.order_total_reconciliation(spark, write_tables(tmp_path, retail_orders=orders, order_items=lines))
+    assert tuples(found) == [
+        (1, 1, 18, 18.02, 0.02, "differs"),
+        (2, 1, 18, None, None, "unknown"),
+        (3, 0, None, 5, None, "no_lines"),
+        (9, 1, 18, None, None, "no_order"),
+    ]
+
+
 def test_the_reorder_list_is_sorted_by_store_name_and_category(spark, sample):
     keys = [(row["store_name"] or "", row["category"] or "") for row in records(stock.reorder_list(spark, sample))]
     assert keys == sorted(keys)
