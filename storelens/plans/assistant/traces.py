@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storelens.functions.times import utc_date, utc_month
-from storelens.operators.frames import materialize
 from storelens.operators.joins import balanced_join
 from storelens.operators.running import in_slices, with_running_max
 from storelens.plans.search.feed import IS_DELETE

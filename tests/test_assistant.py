@@ -24,10 +24,6 @@ from tests.odd_rows import ODD_TABLES, change, span, trace, vector
 from tests.support import assert_matches_sql, at, duck, records, tuples, write_tables
 
 
-def _questions(spark, texts):
-    return small_frame(spark, enumerate(texts), "question_id bigint, query_text string")
-
-
 def test_the_stored_history_is_in_order_and_collapsed_to_role_and_content(spark, odd, workspace):
     history.normalize_history(spark, odd, workspace)
     stored = records(workspace.read(history.HISTORY).where("session_id = 1"))

@@ -12,7 +12,7 @@ from storelens.plans.retail import profiles, sales, stock
 from storelens.sources.schemas import RETAIL_TABLES
 from storelens.sources.tables import read_table
 from tests.odd_rows import ODD_TABLES
-from tests.support import assert_matches_sql, assert_same_rows, duck, records, tuples, write_tables
+from tests.support import assert_matches_sql, assert_same_rows, duck, records, write_tables
 
 REVENUE = "i.unit_price * quantity * (1 - discount_pct)"
 WITH_ORDERS, WITH_PRODUCTS = "JOIN retail_orders USING (order_id)", "JOIN products USING (product_id)"
