@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import string
+import unicodedata
 from pathlib import Path
 
 import numpy as np
@@ -20,6 +21,8 @@ _KINDS = np.full(256, _OTHER, np.uint8)
 _KINDS[list(string.whitespace.encode())] = _SPACE
 _KINDS[list(string.ascii_letters.encode())] = _LETTER
 _KINDS[list(string.punctuation.encode())] = _MARK
+# The lower-case letters of the Latin, Greek and Cyrillic scripts.
+_PLAIN_LETTERS = "".join(chr(code) for code in range(0x500) if unicodedata.category(chr(code)) == "Ll")
 # A tokenizer that keeps case or spacing, or merges letters with marks, encodes this differently word by word.
 _PROBE = " The QUICK  fox's e-mail:\tisn't (it)\r\nsent... Écrit, 2024.\v<a href='x'>U.S.A.</a>\f\n\n"
 
@@ -31,10 +34,10 @@ def split_words(texts: pa.Array) -> Encoded:
     begins = np.ones(len(data) + 1, bool)
     begins[1:-1] = (kinds[:-1] == _SPACE) | ((kinds[:-1] == _LETTER) & (kinds[1:] == _MARK))
     begins[bounds] = True
-    visible = kinds != _SPACE
-    starts = np.append(np.flatnonzero(begins[:-1][visible]), np.count_nonzero(visible))
-    words = binary_array(data[visible], starts).view(pa.string())
-    return encode(words, np.searchsorted(np.flatnonzero(begins[:-1] & visible), bounds))
+    begins[:-1] &= kinds != _SPACE
+    starts = np.flatnonzero(begins)
+    words = pc.ascii_rtrim_whitespace(binary_array(data, starts).view(pa.string()))
+    return encode(words, np.searchsorted(starts, bounds))
 
 
 class TextEncoder:
@@ -46,8 +49,9 @@ class TextEncoder:
         self._tokenizer.no_padding()
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         self._added = "|".join(map(re.escape, added))
+        self._spelling = {ord(letter): self._as_the_model_sees(letter) for letter in _PLAIN_LETTERS}
         self._forget()
-        probe = pa.array([_PROBE])
+        probe = pa.array([_PROBE, _PLAIN_LETTERS])
         self.by_word = self._from_words(split_words(probe)) == self._whole(probe)
 
     def encode(self, texts: pa.Array, words: Encoded) -> pa.ListArray:
@@ -58,10 +62,15 @@ class TextEncoder:
         if not self._added:
             return ids
         # Splitting and lowering could break a special token's string or make one.
-        special = np.flatnonzero(pc.match_substring_regex(texts, self._added, ignore_case=True))
-        rows = np.arange(len(texts))
-        rows[special] = len(texts) + np.arange(len(special))
-        return pa.concat_arrays([ids, self._whole(texts.take(special))]).take(rows) if len(special) else ids
+        special = pc.match_substring_regex(texts, self._added, ignore_case=True)
+        if not special.true_count:
+            return ids
+        return _interleaved(special, self._whole(texts.filter(special)), ids.filter(pc.invert(special)))
+
+    def _as_the_model_sees(self, text: str) -> str:
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        text = normalizer.normalize_str(text) if normalizer is not None else text
+        return "".join(piece for piece, _ in splitter.pre_tokenize_str(text)) if splitter is not None else text
 
     def _forget(self) -> None:
         self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.uint32()))
@@ -76,10 +85,21 @@ class TextEncoder:
         new = np.flatnonzero(places < 0)
         places[new] = len(self._words) + np.arange(len(new))
         self._words = pa.concat_arrays([self._words, words.distinct.take(new)])
-        self._ids = pa.concat_arrays([self._ids, self._whole(words.distinct.take(new))])
+        self._ids = pa.concat_arrays([self._ids, self._new_words(words.distinct.take(new))])
         per_word = self._ids.take(places).take(words.ids)
         return pa.ListArray.from_arrays(per_word.offsets.take(words.offsets), per_word.values)
 
+    def _new_words(self, words: pa.Array) -> pa.ListArray:
+        """Words of plain letters go straight to the model, which costs a fifth of the tokenizer's whole pipeline."""
+        plain = pc.match_substring_regex(words, f"^[{_PLAIN_LETTERS}]+$")
+        spelled = " ".join(words.filter(plain).to_numpy(zero_copy_only=False)).translate(self._spelling)
+        tokenize, ids, offsets = self._tokenizer.model.tokenize, [], [0]
+        for word in spelled.split():
+            ids += [token.id for token in tokenize(word)]
+            offsets.append(len(ids))
+        of_plain = pa.ListArray.from_arrays(offsets, pa.array(ids, pa.uint32()))
+        return _interleaved(plain, of_plain, self._whole(words.filter(pc.invert(plain))))
+
     def _whole(self, texts: pa.Array) -> pa.ListArray:
         parts = [pa.array([], pa.list_(pa.uint32()))]
         for first in range(0, len(texts), _ENCODED_AT_ONCE):
@@ -87,3 +107,9 @@ class TextEncoder:
             encodings = self._tokenizer.encode_batch_fast(batch, add_special_tokens=False)
             parts.append(pa.array([encoding.ids for encoding in encodings], parts[0].type))
         return pa.concat_arrays(parts)
+
+
+def _interleaved(chosen: pa.Array, where_true: pa.Array, where_false: pa.Array) -> pa.Array:
+    """Put the two parts of an array that was split by a mask back in order."""
+    order = np.argsort(chosen.to_numpy(zero_copy_only=False), kind="stable")
+    return pa.concat_arrays([where_false, where_true]).take(np.argsort(order, kind="stable"))
