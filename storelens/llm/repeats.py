@@ -182,19 +182,29 @@ def _search(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.Recor
 
 
 def _buckets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """The same rows in tables of moderate size that never part a key."""
+    """The rows in tables of moderate size, in which the different pieces of a key stay together."""
     held: list[pa.RecordBatch] = []
     for batch in batches:
         held.append(batch)
         if sum(map(len, held)) >= _PIECES_AT_ONCE:
             rows = pa.Table.from_batches(held)
             last_key = run_offsets(rows["key"].to_numpy())[-2]
-            yield rows.slice(0, last_key)
-            held = rows.slice(last_key).to_batches()
+            needed, known = _without_third_copies(rows.slice(last_key))
+            yield from (rows.slice(0, last_key), known)
+            held = needed.to_batches()
     if held:
         yield pa.Table.from_batches(held)
 
 
+def _without_third_copies(pieces: pa.Table) -> tuple[pa.Table, pa.Table]:
+    """Two copies of each piece, and the others as known spans. A piece that every shard sends thus never piles up."""
+    numbers = pc.dictionary_encode(pieces["context"].combine_chunks(), "encode").indices.to_numpy()
+    order = np.argsort(numbers, kind="stable")
+    copy = np.arange(len(order)) - np.searchsorted(numbers[order], numbers[order])
+    known = pieces.take(order[copy > 1]).filter(pc.field("start").is_valid()).drop_columns("context")
+    return pieces.take(order[copy <= 1]), known.append_column("context", pa.nulls(len(known), pa.binary()))
+
+
 def _repeated_windows(pieces: pa.Table, length: int) -> pa.RecordBatch:
     anchor, margin = _anchor_bytes(length), length - _anchor_bytes(length)
     coded = pc.dictionary_encode(pieces["context"].combine_chunks())

@@ -7,7 +7,7 @@ from storelens.llm.licenses import match_licenses, scan_licenses
 from storelens.llm.queries import document_licenses
 from storelens.llm.tables import read_corpus
 from tests.llm.corpus import ODD_TEXTS, assert_runs_without_python, documents, irregular_rows, prose
-from tests.support import assert_same_rows, tuples
+from tests.support import assert_same_rows
 
 
 def _licenses(spark, texts):

@@ -11,6 +11,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from storelens.llm import repeats
 from storelens.llm.queries import removed_repeats
 from storelens.llm.repeats import remove_repeats
 from storelens.llm.string_sort import sort_strings
@@ -78,6 +79,15 @@ def test_random_texts_full_of_short_repeats_equal_brute_force(spark, length, cro
     _assert_exact(spark, texts, length, crowded=crowded, shard_bytes=4000)
 
 
+def test_stretches_and_buckets_may_end_anywhere(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "_HASHED_AT_ONCE", 97)
+    monkeypatch.setattr(repeats, "_PIECES_AT_ONCE", 5)
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "4")
+    texts = [f"{prose(n + 1, n % 7)} {replaced(prose(0, 30), n % 40)} {prose(n + 100, 5)}" for n in range(60)]
+    _assert_exact(session, texts, 40, shard_bytes=600)
+
+
 def test_a_repeated_row_is_not_a_copy_and_an_empty_table_gives_nothing(spark):
     text = prose(0, 100)
     assert tuples(remove_repeats(irregular_rows(spark, text))) == [(7, len(text), [], text.encode())]
