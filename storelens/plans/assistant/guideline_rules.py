@@ -45,13 +45,15 @@ _BOUNDS = {
 # Each word stands for a letter, so that the shape of a guideline can be matched as a string. T is a test.
 _ROLES = {
     "N": "not never no neither avoid don't doesn't mustn't shouldn't cannot",
-    "W": "without unless",
+    "W": "without",
+    "U": "unless",
+    "M": "may can",
     "&": "and but . ;",
     "|": "or nor",
     ",": ",",
     "I": "if when whenever",
     "V": """always answer be bring cite cites citing contain contains do either give gives giving go have include
-        includes is keep may mention mentions must name names naming reply say says saying should show shows state
+        includes is keep mention mentions must name names naming reply say says saying should show shows state
         use uses write""",
     "": "a an answers any behind every it its long on out response responses rests the then up which you",
 }
@@ -105,8 +107,11 @@ class _Clauses:
     def whole(self, shape: str) -> Column:
         if condition := re.fullmatch(r"I([^,]+),([^&]+)", shape):
             return ~self.whole(condition[1]) | self.whole(condition[2])
+        # In "do not apologise, mention links" the negation may or may not reach the second verb.
+        if re.search(r"N[^&]*,V+[^NV]", shape):
+            raise ValueError(shape)
         # A conjunction opens a clause with a polarity of its own if a verb or a negation follows it.
-        return reduce(operator.and_, map(self._alternatives, re.split(r"[&,]+(?=[NV])", shape)))
+        return reduce(operator.and_, map(self._alternatives, re.split(r"[&,]+(?=[NVM])", shape)))
 
     def _alternatives(self, shape: str) -> Column:
         parts = re.split(r",?\|(?=V*N)", shape)
@@ -115,10 +120,13 @@ class _Clauses:
         return reduce(operator.or_, map(self._clause, parts))
 
     def _clause(self, shape: str) -> Column:
-        parts = re.fullmatch(r"(N*)(T(?:,?[&|,]T)*)?(?:W(T(?:,?[&|,]T)*))?", shape.replace("V", ""))
+        parts = re.fullmatch(r"(N*)(T(?:,?[&|,]T)*)?(?:[WU](T(?:,?[&|,]T)*))?", re.sub("[VM]", "", shape))
         if not parts or not (parts[2] or parts[3]):
             raise ValueError(shape)
         forbids = len(parts[1]) % 2 == 1
+        # A permission, or a demand with an exception, is not the demand itself.
+        if not forbids and re.search("[MU]", shape):
+            raise ValueError(shape)
         present = self._listed(parts[2], forbids) if parts[2] else F.lit(True)
         if parts[3]:
             present &= ~self._listed(parts[3], not forbids)

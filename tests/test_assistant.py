@@ -136,7 +136,17 @@ def test_every_trace_is_judged_but_a_guideline_that_cannot_be_checked_is_refused
 
 @pytest.mark.parametrize(
     "guideline",
-    ["Cite a source and be witty.", 'Say "a" and "b" or "c".', "Use at most 3 links.", "Do not answer.", "", None],
+    [
+        "Cite a source and be witty.",
+        'Say "a" and "b" or "c".',
+        "Use at most 3 links.",
+        "You may include links.",
+        "Cite a source unless you apologise.",
+        "Do not apologise, mention links or give figures.",
+        "Do not answer.",
+        "",
+        None,
+    ],
 )
 def test_a_guideline_with_a_clause_that_is_not_understood_has_no_rule(spark, guideline):
     assert read_rule(guideline, "response") is None

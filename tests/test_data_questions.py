@@ -1,5 +1,6 @@
 """Free-text data questions: answered like the fixed reports and hand-written SQL, in full, or refused."""
 
+import random
 from collections import defaultdict
 
 import pytest
@@ -82,6 +83,8 @@ REFUSED = [
     "revenue over 2000",
     "revenue for week 58",
     "revenue between March and May 2024",
+    "revenue through March 2024",
+    "How many customers have orders?",
     "brands with at least 5 orders",
     "average revenue",
     "total rating",
@@ -163,3 +166,15 @@ def test_values_come_from_the_tables_whatever_marks_they_hold(spark, tmp_path):
         "Show me the store size in OR": [("", 10)],
         "SHOW ME THE STORE SIZE": [("", 20)],
     }
+
+
+def test_any_jumble_of_known_phrases_is_answered_or_refused(spark, odd):
+    draws = random.Random(0)
+    phrases = """revenue, orders, stock, margin, store size, by, per state, customers, products, month, gold, online,
+        organic, needing reorder, top, lowest, 0, 3, rows, 2024, march, week 9, last 2 weeks, share, from, average,
+        how many, which, or, items""".split(",")
+    texts = {" ".join(draws.choices(phrases, k=draws.randint(2, 5))) for _ in range(200)}
+    questions = small_frame(spark, enumerate(sorted(texts)), "question_id int, query_text string")
+    read = records(data_questions.answer_from_data(spark, odd, questions).questions)
+    assert len(read) == len(texts) and {row["answered"] for row in read} == {True, False}
+    assert all(row["answered"] == (row["refusal"] is None) for row in read)

@@ -1,6 +1,5 @@
 """The volume, parsing, chunking and page layout. All file contents are made up for the tests."""
 
-import re
 import zlib
 
 import pytest
@@ -13,7 +12,8 @@ from storelens.plans.search import indexing
 from storelens.sources import volume
 from storelens.sources.tables import read_table
 from tests.odd_rows import numbered_words, parse_result, pdf
-from tests.support import physical_plan, records, tuples, write_tables
+from tests.plain_pdf_reader import sections
+from tests.support import assert_same_rows, physical_plan, records, tuples, write_tables
 
 FILES = "file_name string, content binary"
 
@@ -171,12 +171,16 @@ def test_two_compressed_columns_become_searchable_sections_in_reading_order(spar
     assert indexing.search_index(question, workspace.read(indexing.VECTOR_INDEX), k=1).first().chunk_id == "1#1"
 
 
-def test_every_typeset_file_is_read_or_recorded_and_sections_end_where_sentences_do(spark, any_source, workspace):
-    chunks = records(indexing.index_pdf_sections(spark, any_source, workspace))
-    seen = workspace.read(indexing.LAYOUT_ELEMENTS).select("file_id").distinct()
-    assert seen.count() == read_table(spark, any_source, "layout_files").count()
-    prose = [chunk["chunk_to_retrieve"] for chunk in chunks if not chunk["table_rows"]]
-    assert all(re.search(r"[.!?)\"]$", text) and not text[0].islower() for text in prose)
+def test_sections_equal_those_of_a_plain_reader_and_every_file_is_accounted_for(spark, any_source, workspace):
+    files = read_table(spark, any_source, "layout_files").collect()
+    expected = [
+        (file.file_id, position, *section)
+        for file in files
+        for position, section in enumerate(sections(bytes(file.content)) if b"/Kids" in file.content else [])
+    ]
+    chunks = indexing.index_pdf_sections(spark, any_source, workspace)
+    assert_same_rows(chunks.drop("chunk_id", "source_file", "chunk_to_embed"), expected)
+    assert workspace.read(indexing.LAYOUT_ELEMENTS).select("file_id").distinct().count() == len(files)
 
 
 def test_layout_keeps_every_word_of_the_plain_parse_in_order(spark, sample):
