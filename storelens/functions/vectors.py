@@ -34,7 +34,12 @@ def hashed_embedding(text: Column | str) -> Column:
 
     It needs no trained model, so a chunk can be embedded on its own the moment it changes.
     """
-    return F.arrow_udf(_hashed_vectors, "array<float>")(tokens(text))
+    return measured_embedding(text)["vector"]
+
+
+def measured_embedding(text: Column | str) -> Column:
+    """The ``hashed_embedding`` as ``vector``, and the ``norm`` of the counts, from which they can be had back."""
+    return F.arrow_udf(_hashed_vectors, "vector array<float>, norm double")(tokens(text))
 
 
 def _hashed_vectors(token_lists: pa.Array) -> pa.Array:
@@ -43,7 +48,8 @@ def _hashed_vectors(token_lists: pa.Array) -> pa.Array:
     slots = np.fromiter((digest[0] for digest in digests), np.int64)
     cells = bags.row * HASHED_WIDTH + slots[bags.term]
     counts = np.bincount(cells, bags.weight, len(token_lists) * HASHED_WIDTH).reshape(-1, HASHED_WIDTH)
-    return to_lists(unit_rows(counts).astype(np.float32), missing=~counts.any(axis=1))
+    vectors = to_lists(unit_rows(counts).astype(np.float32), missing=~counts.any(axis=1))
+    return pa.StructArray.from_arrays([vectors, pa.array(np.linalg.norm(counts, axis=1))], ["vector", "norm"])
 
 
 class Bags(NamedTuple):

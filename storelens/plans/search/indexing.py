@@ -9,7 +9,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from storelens.functions.vectors import hashed_embedding
+from storelens.functions.vectors import hashed_embedding, measured_embedding
 from storelens.operators.frames import materialize, small_frame
 from storelens.operators.matching import top_matches, vector_cosine
 from storelens.operators.quality import require_key
@@ -45,6 +45,8 @@ _TRIAL_QUESTION = "How many days do I have to return a purchase?"
 _BANDS = 128
 _POSTINGS = f"array_compact(transform(vector, (w, slot) -> if(w > 0, slot * {_BANDS} + int(w * {_BANDS - 1}), NULL)))"
 _LEAST_DEPTH = 16
+# Cosines of the whole counts tie where they should; those of 32-bit unit vectors differ in the eighth decimal.
+_COUNTS = "transform(vector, w -> float(rint(w * norm))) AS features"
 
 
 def is_ready(workspace: Workspace, index: str) -> bool:
@@ -76,14 +78,15 @@ class SyncedIndex:
     """
 
     _SCHEMA = """chunk_id string, commit_version bigint, deleted boolean, chunk_to_retrieve string,
-        chunk_to_embed string, source_file string, vector array<float>, embedded_in_batch bigint, postings array<int>"""
+        chunk_to_embed string, source_file string, vector array<float>, embedded_in_batch bigint, norm double,
+        postings array<int>"""
 
     def __init__(self, workspace: Workspace, name: str = SYNCED_INDEX) -> None:
         self._workspace = workspace
         self._table = KeyedTable(workspace.spark, workspace.path(name), self._SCHEMA, ["chunk_id"])
 
     def read(self) -> DataFrame:
-        return self._table.read().where("NOT deleted").drop("deleted", "postings")
+        return self._table.read().where("NOT deleted").drop("deleted", "norm", "postings")
 
     def search(self, questions: DataFrame, k: int = HITS) -> DataFrame:
         """About the ``k`` nearest chunks to each ``query_text``, with their true cosines.
@@ -92,7 +95,7 @@ class SyncedIndex:
         they hold about the square root of all distinct vectors. Copies of one vector thus crowd out nothing.
         """
         rows = self._table.read().where("postings IS NOT NULL")
-        listed = rows.selectExpr("chunk_id", *SHOWN, "vector AS features", "postings", "explode(postings) AS posting")
+        listed = rows.withColumn("posting", F.explode("postings"))
         depth = max(_LEAST_DEPTH, k, math.sqrt(rows.count()))
         heavier = Window.partitionBy("block").orderBy(F.desc("posting")).rowsBetween(Window.unboundedPreceding, -1)
         leading = materialize(
@@ -103,18 +106,19 @@ class SyncedIndex:
             .where(F.coalesce("ahead", F.lit(0)) < depth)
         )
         # There are at most 256 slots times 128 bands. Block -1 is for a question that shares slots with too few chunks.
-        held = listed.join(F.broadcast(leading), "posting").select("chunk_id", *SHOWN, "features", "block")
-        spare = rows.orderBy("chunk_id").limit(k).selectExpr("chunk_id", *SHOWN, "vector", "-1")
-        asked = questions.select("question_id", hashed_embedding("query_text").alias("vector")).dropna(subset="vector")
+        held = listed.join(F.broadcast(leading), "posting").selectExpr("chunk_id", *SHOWN, _COUNTS, "block")
+        spare = rows.orderBy("chunk_id").limit(k).selectExpr("chunk_id", *SHOWN, _COUNTS, "-1")
+        embedded = questions.select("question_id", measured_embedding("query_text").alias("embedded"))
+        asked = embedded.select("question_id", "embedded.*").dropna(subset="vector")
         blocks = f"explode(array_append(transform({_POSTINGS}, posting -> posting div {_BANDS}), -1L)) AS block"
-        visits = materialize(asked.selectExpr("question_id", "vector AS features", blocks))
+        visits = materialize(asked.selectExpr("question_id", _COUNTS, blocks))
         return top_matches(visits, held.union(spare), vector_cosine, k, overlapping=True)
 
     def merge(self, changes: DataFrame) -> int:
         """Apply feed rows as the next batch and return its number. Readers see all of it or none."""
         batch = self._table.last_batch() + 1
         stored = self._table.read(keys=changes).selectExpr(
-            "chunk_id", "struct(commit_version, deleted, chunk_to_embed, vector, embedded_in_batch) AS stored"
+            "chunk_id", "struct(commit_version, deleted, chunk_to_embed, vector, norm, embedded_in_batch) AS stored"
         )
         newer = (
             latest_changes(changes, *SYNCED)
@@ -122,10 +126,11 @@ class SyncedIndex:
             .where("stored IS NULL OR commit_version > stored.commit_version")
             .withColumns({column: F.expr(f"if(deleted, NULL, {column})") for column in SYNCED})
             .withColumn("same_text", F.expr("stored.deleted IS FALSE AND chunk_to_embed <=> stored.chunk_to_embed"))
-            .withColumn("fresh", hashed_embedding(F.expr("if(same_text, NULL, chunk_to_embed)")))
+            .withColumn("fresh", measured_embedding(F.expr("if(same_text, NULL, chunk_to_embed)")))
             .selectExpr(
                 "*",
-                "if(same_text, stored.vector, fresh) AS vector",
+                "if(same_text, stored.vector, fresh.vector) AS vector",
+                "if(same_text, stored.norm, fresh.norm) AS norm",
                 f"if(same_text, stored.embedded_in_batch, {batch}) AS embedded_in_batch",
             )
         )

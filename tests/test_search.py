@@ -122,6 +122,14 @@ def test_the_synced_index_finds_an_inserted_chunk_and_loses_a_deleted_one(spark,
     assert best(change("c", 3, "delete", "Ladder safety")) == ["a"]
 
 
+def test_different_chunks_with_equal_cosines_tie_in_the_synced_index(spark, tmp_path):
+    texts = ["a b c d e f g h i", "a a a", "b b c d d"]
+    changes = [change(f"c{number}", 1, "insert", text) for number, text in enumerate(texts)]
+    source = write_tables(tmp_path, chunk_changes=changes, eval_questions=[{"question_id": 1, "query_text": "a b c"}])
+    hits = tuples(sync_and_search_index(spark, source).select("hit_rank", "chunk_id", "score"))
+    assert hits == [(number + 1, f"c{number}", pytest.approx(3**-0.5, abs=1e-12)) for number in range(3)]
+
+
 def _assert_near_exact(spark, source, workspace=None):
     hits = records(approximate.vector_search_approx(spark, source, workspace))
     truth = duck(source, exact_sql.VECTOR_SEARCH_EXACT).to_pylist()
