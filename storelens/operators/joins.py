@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from storelens.operators.frames import small_frame
 from storelens.session import shuffle_partitions
 
 # The share of rows that is looked at to spot hot keys. It decides how work is spread, never what is joined.
@@ -39,12 +38,12 @@ def balanced_join(
     if fits_broadcast(right):
         return left.join(right, on, how)
     left_lanes = hot_key_lanes(left if keys_like is None else keys_like, on)
-    right_lanes = hot_key_lanes(right, on) if many_to_many else None
+    right_lanes = hot_key_lanes(right, on) if many_to_many else {}
     lanes = []
-    if left_lanes is not None:
+    if left_lanes:
         left, right = _split(left, right, on, left_lanes, "_left_lane")
         lanes.append("_left_lane")
-    if right_lanes is not None:
+    if right_lanes:
         right, left = _split(right, left, on, right_lanes, "_right_lane")
         lanes.append("_right_lane")
     return left.join(right, on + lanes, how).drop(*lanes)
@@ -56,16 +55,15 @@ def fits_broadcast(frame: DataFrame) -> bool:
     return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
 
 
-def hot_key_lanes(frame: DataFrame, key: Sequence[str]) -> DataFrame | None:
-    """``(_key_hash, _lanes)`` for the keys that would fill over half a shuffle partition; None if none would.
+def hot_key_lanes(frame: DataFrame, key: Sequence[str]) -> dict[int, int]:
+    """The number of lanes by key hash, for the keys that would fill over half a shuffle partition.
 
-    At most two keys per shuffle partition can be that large, which bounds what is collected and broadcast.
+    At most two keys per shuffle partition can be that large, which bounds what is collected.
     """
     counts = frame.select(_key_hash(key)).sample(fraction=_PROFILED_SHARE, seed=0).groupBy("_key_hash").count()
     filled = F.col("count") * shuffle_partitions(frame.sparkSession) / counts.agg(F.sum("count")).scalar()
     # Lanes are an eighth of a partition each, so that a few meeting in one partition do no harm.
-    hot = counts.where(filled > 0.5).select("_key_hash", F.ceil(filled * 8)).collect()
-    return small_frame(frame.sparkSession, hot, "_key_hash bigint, _lanes bigint") if hot else None
+    return dict(counts.where(filled > 0.5).select("_key_hash", F.ceil(filled * 8)).collect())
 
 
 def within_key_range(frame: DataFrame, partner: DataFrame, key: str) -> DataFrame:
@@ -99,16 +97,19 @@ def _key_hash(key: Sequence[str]) -> Column:
 
 
 def _split(
-    divided: DataFrame, copied: DataFrame, key: Sequence[str], lanes: DataFrame, name: str
+    divided: DataFrame, copied: DataFrame, key: Sequence[str], lanes: Mapping[int, int], name: str
 ) -> tuple[DataFrame, DataFrame]:
-    def with_lane(frame: DataFrame, lane: str) -> DataFrame:
-        counted = frame.select("*", _key_hash(key)).join(F.broadcast(lanes), "_key_hash", "left")
-        return counted.withColumn(name, F.expr(lane)).drop("_key_hash", "_lanes")
+    # Spark searches a map from end to end, so the constant is a hash table of many short maps.
+    slots: list[list[str]] = [[] for _ in lanes]
+    for key_hash, count in lanes.items():
+        slots[key_hash % len(slots)].append(f"{key_hash}L, {count}L")
+    table = F.expr("array(" + ", ".join(f"map({', '.join(entries)})" for entries in slots) + ")")
+    count = F.coalesce(F.try_element_at(table[F.pmod(_key_hash(key), F.lit(len(slots)))], _key_hash(key)), F.lit(1))
 
     # A row's lane follows from its whole numbers, which usually include an id, and from the partition it is
     # read in, which separates exact copies. Unlike a random number, both are the same when a lost task is rerun.
     numbers = [f"`{field.name}`" for field in divided.schema if isinstance(field.dataType, IntegralType)]
     return (
-        with_lane(divided, f"pmod(xxhash64({', '.join([*numbers, 'spark_partition_id()'])}), coalesce(_lanes, 1))"),
-        with_lane(copied, "explode(sequence(0, coalesce(_lanes, 1) - 1))"),
+        divided.withColumn(name, F.pmod(F.xxhash64(*numbers, F.spark_partition_id()), count)),
+        copied.withColumn(name, F.explode(F.sequence(F.lit(0), count - 1))),
     )
