@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -60,10 +61,14 @@ def hot_key_lanes(frame: DataFrame, key: Sequence[str]) -> dict[int, int]:
 
     At most two keys per shuffle partition can be that large, which bounds what is collected.
     """
-    counts = frame.select(_key_hash(key)).sample(fraction=_PROFILED_SHARE, seed=0).groupBy("_key_hash").count()
-    filled = F.col("count") * shuffle_partitions(frame.sparkSession) / counts.agg(F.sum("count")).scalar()
+    partitions = shuffle_partitions(frame.sparkSession)
+    counts = frame.select(_key_hash(key)).sample(fraction=_PROFILED_SHARE, seed=0).rollup("_key_hash").count()
+    # The total has a null key, and so comes first even among equals.
+    largest = dict(counts.orderBy(F.desc("count"), "_key_hash").take(2 * partitions + 1))
+    total = largest.pop(None, 0)
+    filled = {key_hash: count * partitions / total for key_hash, count in largest.items()}
     # Lanes are an eighth of a partition each, so that a few meeting in one partition do no harm.
-    return dict(counts.where(filled > 0.5).select("_key_hash", F.ceil(filled * 8)).collect())
+    return {key_hash: math.ceil(share * 8) for key_hash, share in filled.items() if share > 0.5}
 
 
 def within_key_range(frame: DataFrame, partner: DataFrame, key: str) -> DataFrame:
