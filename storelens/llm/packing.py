@@ -42,7 +42,7 @@ class Bm25Index:
         self._dense = np.zeros((is_common.sum(), self._size), np.float32)
         self._dense[self._rows[terms[dense]], documents[dense]] = weights[dense]
         self._starts, self._holders, self._documents, self._weights = offsets_of(holders), holders, documents, weights
-        self._terms = np.sort(documents << 32 | terms) & 0xFFFFFFFF
+        self._terms = _sorted_pairs(documents, terms)[1]
         self._term_offsets = offsets_of(np.bincount(documents, minlength=self._size))
 
     def scores(self, seed: int) -> np.ndarray:
@@ -84,8 +84,9 @@ def pack_documents(
     def pack(shard: Shard) -> dict:
         texts = shard.rows["text"]
         words = split_words(texts)
-        ids = encoder.value.encode(texts, words)
-        in_corpus = shard.reply("frequencies", hash_strings(words.distinct), np.float32).astype(np.float64)
+        hashes = hash_strings(words.distinct)
+        ids = encoder.value.encode(texts, words, hashes)
+        in_corpus = shard.reply("frequencies", hashes, np.float32).astype(np.float64)
         index = Bm25Index(words, pc.binary_length(texts).to_numpy() / mean_bytes, in_corpus, corpus_size)
         order = retrieval_order(index, np.diff(ids.offsets.to_numpy()) + 1, window)
         return _pieces(shard, order, ids.take(order), window, end_id)
@@ -96,9 +97,9 @@ def pack_documents(
 
 def term_counts(words: Encoded) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """``(term, document, count)`` for each term of each document, term by term."""
-    pairs = np.sort(words.ids.astype(np.int64) << 32 | words.owners())
-    runs = run_offsets(pairs)
-    return pairs[runs[:-1]] >> 32, pairs[runs[:-1]] & 0xFFFFFFFF, np.diff(runs)
+    terms, documents = _sorted_pairs(words.ids, words.owners())
+    runs = run_offsets(terms, documents)
+    return terms[runs[:-1]], documents[runs[:-1]], np.diff(runs)
 
 
 def retrieval_order(index: Bm25Index, lengths: np.ndarray, window: int) -> np.ndarray:
@@ -116,6 +117,14 @@ def retrieval_order(index: Bm25Index, lengths: np.ndarray, window: int) -> np.nd
     return np.array(order)
 
 
+def _sorted_pairs(major: np.ndarray, minor: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each pair is sorted as one number, of 32 bits where it fits, since those sort twice as fast."""
+    shift = int(minor.max(initial=0)).bit_length()
+    width = np.int32 if int(major.max(initial=0)).bit_length() + shift < 32 else np.int64
+    pairs = np.sort(major.astype(width) << shift | minor.astype(width))
+    return pairs >> shift, pairs & ((1 << shift) - 1)
+
+
 def _pieces(shard: Shard, order: np.ndarray, ids: pa.ListArray, window: int, end_id: int) -> dict:
     """Cut the documents, laid end to end in their order, at the borders of the sequences."""
     stream = np.insert(ids.values.to_numpy(), ids.offsets.to_numpy()[1:], end_id).astype("<u4", copy=False)

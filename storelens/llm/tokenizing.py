@@ -12,15 +12,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from storelens.llm.arrays import Encoded, binary_array, byte_buffer, encode
+from storelens.llm.arrays import Encoded, binary_array, byte_buffer, encode, hash_strings
 
-_REMEMBERED_WORDS = 1_500_000
+_REMEMBERED_WORDS, _SLOTS = 1_500_000, 1 << 23
 _ENCODED_AT_ONCE = 2048
-_OTHER, _SPACE, _LETTER, _MARK = range(4)
-_KINDS = np.full(256, _OTHER, np.uint8)
-_KINDS[list(string.whitespace.encode())] = _SPACE
-_KINDS[list(string.ascii_letters.encode())] = _LETTER
-_KINDS[list(string.punctuation.encode())] = _MARK
+_IS_SPACE = bytes(chr(code) in string.whitespace for code in range(256))
+_IS_MARK = bytes(chr(code) in string.punctuation for code in range(256))
+# By code point, for the characters that take one or two bytes. İ is none, as its lower case ends with a dot above.
+_IS_LETTER = np.array([chr(code).lower().isalpha() for code in range(0x500)] + [False] * 0x300)
 # The lower-case letters of the Latin, Greek and Cyrillic scripts.
 _PLAIN_LETTERS = "".join(chr(code) for code in range(0x500) if unicodedata.category(chr(code)) == "Ll")
 # A tokenizer that keeps case or spacing, or merges letters with marks, encodes this differently word by word.
@@ -30,11 +29,13 @@ _PROBE = " The QUICK  fox's e-mail:\tisn't (it)\r\nsent... Écrit, 2024.\v<a hre
 def split_words(texts: pa.Array) -> Encoded:
     """The words of each text with A to Z in lower case, parted at white space and where a mark follows a letter."""
     data, bounds = byte_buffer(pc.ascii_lower(texts))
-    kinds = np.frombuffer(data.tobytes().translate(_KINDS.tobytes()), np.uint8)
-    begins = np.ones(len(data) + 1, bool)
-    begins[1:-1] = (kinds[:-1] == _SPACE) | ((kinds[:-1] == _LETTER) & (kinds[1:] == _MARK))
-    begins[bounds] = True
-    begins[:-1] &= kinds != _SPACE
+    is_space, is_mark = (np.frombuffer(data.tobytes().translate(table), bool) for table in (_IS_SPACE, _IS_MARK))
+    marks = np.flatnonzero(is_mark)
+    last, lead = (data.take(marks - back, mode="clip").astype(np.int64) for back in (1, 2))
+    before = np.where(last < 0x80, last, np.where(lead >> 5 == 0b110, (lead & 0x1F) << 6 | last & 0x3F, 0))
+    begins = np.concatenate([[True], is_space])
+    begins[marks[_IS_LETTER[before]]] = begins[bounds] = True
+    begins[:-1] &= ~is_space
     starts = np.flatnonzero(begins)
     words = pc.ascii_rtrim_whitespace(binary_array(data, starts).view(pa.string()))
     return encode(words, np.searchsorted(starts, bounds))
@@ -52,13 +53,15 @@ class TextEncoder:
         self._spelling = {ord(letter): self._as_the_model_sees(letter) for letter in _PLAIN_LETTERS}
         self._forget()
         probe = pa.array([_PROBE, _PLAIN_LETTERS])
-        self.by_word = self._from_words(split_words(probe)) == self._whole(probe)
+        words = split_words(probe)
+        self.by_word = self._from_words(words, hash_strings(words.distinct)) == self._whole(probe)
+        self._forget()
 
-    def encode(self, texts: pa.Array, words: Encoded) -> pa.ListArray:
-        """The ids of each text, given its ``split_words``. No special tokens are added."""
+    def encode(self, texts: pa.Array, words: Encoded, hashes: np.ndarray) -> pa.ListArray:
+        """The ids of each text, without special tokens, given its ``split_words`` and their hashes."""
         if not self.by_word:
             return self._whole(texts)
-        ids = self._from_words(words)
+        ids = self._from_words(words, hashes)
         if not self._added:
             return ids
         # Splitting and lowering could break a special token's string or make one.
@@ -74,20 +77,24 @@ class TextEncoder:
 
     def _forget(self) -> None:
         self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.uint32()))
+        self._slots = np.zeros(0, np.int32)
 
-    def _from_words(self, words: Encoded) -> pa.ListArray:
-        if len(self._words) > _REMEMBERED_WORDS:
+    def _from_words(self, words: Encoded, hashes: np.ndarray) -> pa.ListArray:
+        """A word is looked for in the slot of its hash. If another has taken that, it is simply tokenized again."""
+        if len(self._words) > _REMEMBERED_WORDS or not len(self._slots):
             self._forget()
-        # Hashing this batch's words and probing with the remembered ones is cheaper than the other way round.
-        found = pc.index_in(self._words, words.distinct)
-        places = np.full(len(words.distinct), -1)
-        places[found.drop_null().to_numpy()] = np.flatnonzero(found.is_valid())
-        new = np.flatnonzero(places < 0)
-        places[new] = len(self._words) + np.arange(len(new))
+            self._slots = np.full(_SLOTS, -1, np.int32)
+        slots = hashes % _SLOTS
+        places = self._slots[slots]
+        found = pc.equal(self._words.take(pa.array(places, mask=places < 0)), words.distinct).fill_null(False)
+        new = np.flatnonzero(pc.invert(found))
+        places[new] = self._slots[slots[new]] = len(self._words) + np.arange(len(new))
         self._words = pa.concat_arrays([self._words, words.distinct.take(new)])
         self._ids = pa.concat_arrays([self._ids, self._new_words(words.distinct.take(new))])
-        per_word = self._ids.take(places).take(words.ids)
-        return pa.ListArray.from_arrays(per_word.offsets.take(words.offsets), per_word.values)
+        # Arrow gathers strings of bytes much faster than lists.
+        known = self._ids.take(places)
+        data, offsets = byte_buffer(binary_array(known.values.to_numpy(), known.offsets.to_numpy()).take(words.ids))
+        return pa.ListArray.from_arrays(offsets[words.offsets] // 4, data.view(np.uint32))
 
     def _new_words(self, words: pa.Array) -> pa.ListArray:
         """Words of plain letters go straight to the model, which costs a fifth of the tokenizer's whole pipeline."""

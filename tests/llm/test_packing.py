@@ -9,10 +9,11 @@ from collections import Counter, defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from storelens.llm.arrays import hash_strings
 from storelens.llm.packing import Bm25Index, pack_documents
 from storelens.llm.queries import default_tokenizer, packed_pieces
 from storelens.llm.tables import read_corpus
@@ -20,7 +21,7 @@ from storelens.llm.tokenizing import TextEncoder, split_words
 from tests.llm.corpus import ODD_TEXTS, documents, irregular_rows, prose
 from tests.support import records
 
-FRAGMENTS = [*"aZs'.<|1 \n\x1c\x85\xa0̸́ΣİÉ😀", "'re", "<|endoftext|>", "<|ENDOFTEXT|>"]
+FRAGMENTS = [*"aZs'.<|1 \n\x1c\x85\xa0̸́ΣİÉéß×я😀", "'re", "<|endoftext|>", "<|ENDOFTEXT|>"]
 
 
 @pytest.fixture(scope="module")
@@ -47,9 +48,11 @@ def _assert_gapless_and_unpadded(pieces, window):
 
 @settings(deadline=None, database=None, max_examples=300)
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=2)).map("".join), min_size=1))
+@example([f"a{chr(code)}, {chr(code)}'s {chr(code) * 2}" for code in range(0x800)])
 def test_encoding_word_by_word_equals_encoding_whole_texts(tokenizer, encoder, texts):
     assert encoder.by_word
-    found = encoder.encode(pa.array(texts), split_words(pa.array(texts))).to_pylist()
+    words = split_words(pa.array(texts))
+    found = encoder.encode(pa.array(texts), words, hash_strings(words.distinct)).to_pylist()
     assert found == [_ids(tokenizer, text)[:-1] for text in texts]
 
 
