@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from storelens.operators.frames import materialize
 
+# The column that numbers the slices. ``in_slices`` adds it; a caller that needs no particular order may add its own.
 SLICE = "_slice"
 
 
@@ -58,5 +59,5 @@ def _with_earlier(
     within_slice = (
         Window.partitionBy(slice_key).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    # Only the first group of a slice can have begun before it, so this is one row per shuffle partition at most.
+    # Only the first group of a slice can have begun before it, so this is one row per slice at most.
     return sliced.join(F.broadcast(earlier), slice_key, "left"), within_slice

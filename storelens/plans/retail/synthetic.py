@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from storelens.functions.draws import Draws, cycle
 from storelens.functions.expressions import constant_array
 from storelens.operators.frames import concurrently
-from storelens.operators.running import with_position
+from storelens.operators.running import SLICE, with_position
 from storelens.plans.retail import vocabulary
 from storelens.plans.retail.model import IN_STORE, ONLINE, STOCK_DATE, STORE_FORMATS, StoreFormat
 from storelens.session import shuffle_partitions, task_count
@@ -212,7 +212,8 @@ def _numbers(spark: SparkSession, count: int, name: str) -> DataFrame:
 
 def _enumerated(frame: DataFrame, key: str, name: str) -> DataFrame:
     """Number the rows from 0 without gaps, in an order that depends on their keys alone."""
-    return with_position(frame, name, [], F.expr(f"pmod(xxhash64(bigint({key})), {_SLICES})"), [key])
+    sliced = frame.withColumn(SLICE, F.expr(f"pmod(xxhash64(bigint({key})), {_SLICES})"))
+    return with_position(sliced, name, [], [key])
 
 
 def _order_numbers(orders: DataFrame) -> DataFrame:
