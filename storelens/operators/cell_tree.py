@@ -1,7 +1,9 @@
-"""A tree of cells over unit vectors, with as many levels as the data needs. No centre is gathered in one place.
+"""A tree of cells over unit vectors, with as many levels as the data needs.
 
 Each level splits every cell by k-means on all its vectors. A large cell is clustered in parts, whose centres are then
 clustered by weight (Guha et al., "Clustering Data Streams", 2003), so a level costs two passes whatever its size.
+
+Everything passes through the root, so its few children are sent to the rows. All deeper centres stay in a table.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ from pyspark.sql import functions as F
 from storelens.functions.vectors import to_lists, to_matrix, unit_rows
 from storelens.operators.clustering import local_centres, nearest
 from storelens.operators.frames import materialize, union_all
-from storelens.operators.matching import top_matches, vector_cosine
+from storelens.operators.matching import TIE_DECIMALS, top_matches, vector_cosine
 
 # The vectors that one task clusters at a time, and the most children of a cell.
 PART_ROWS, WIDEST = 8192, 256
@@ -52,14 +54,28 @@ def grow_tree(
         columns = [parents * children + np.arange(len(centres)), parents, parts, weights, to_lists(centres)]
         return pa.table(columns, ["cell", "parent", "part", "weight", "centre"])
 
+    def place(features: pa.Array, cells: pa.Table) -> pa.StructArray:
+        cells = cells.sort_by("cell")
+        chosen = nearest(unit_rows(to_matrix(features)), to_matrix(cells["centre"]))
+        parts = np.ceil(cells["weight"].to_numpy() / part_rows).astype(np.int64)
+        return pa.StructArray.from_arrays([cells["cell"].to_numpy()[chosen], parts[chosen]], ["cell", "parts"])
+
     def assign(rows: pa.Table, cells: pa.Table) -> pa.Table:
         if not len(rows):
             return rows.drop_columns("part")
-        cells = cells.sort_by("cell")
-        chosen = nearest(unit_rows(to_matrix(rows["features"])), to_matrix(cells["centre"]))
-        parts = np.ceil(cells["weight"].to_numpy() / part_rows).astype(np.int64)
-        placed = rows.drop_columns(["cell", "parts", "part"]).append_column("cell", cells["cell"].take(chosen))
-        return placed.append_column("parts", pa.array(parts[chosen]))
+        cell, parts = place(rows["features"], cells).flatten()
+        return rows.drop_columns(["cell", "parts", "part"]).append_column("cell", cell).append_column("parts", parts)
+
+    def split_root(cells: pa.Table) -> DataFrame:
+        placed = F.arrow_udf(lambda features: place(features, cells), "cell bigint, parts bigint")("features")
+        return vectors.withColumn("placed", placed).select(*vectors.columns, "placed.*")
+
+    def split_cells(parted: DataFrame, cells: DataFrame) -> DataFrame:
+        # Each part of a cell gets a copy of the cell's children.
+        copies = cells.join(parted.selectExpr("cell AS parent", "parts").distinct(), "parent")
+        copies = copies.selectExpr("parent", "explode(sequence(0L, parts - 1)) AS part", "cell", "weight", "centre")
+        together = parted.groupBy("cell", "part").cogroup(copies.groupBy("parent", "part"))
+        return together.applyInArrow(assign, parted.drop("part").schema.toNullable())
 
     for level in range(levels):
         members = materialize(members) if level else members
@@ -69,13 +85,13 @@ def grow_tree(
         while parts > 1:
             fewer = centres.withColumn("part", F.expr(f"part div {merged_at_once}")).groupBy("parent", "part")
             centres, parts = fewer.applyInArrow(cluster, _CENTRES), math.ceil(parts / merged_at_once)
-        centres = materialize(centres.drop("part"))
-        # Each part of a cell gets a copy of the cell's children.
-        counts = parted.selectExpr("cell AS parent", "parts").distinct()
-        copies = centres.join(counts, "parent") if level else centres.withColumn("parts", F.lit(most_parts))
-        copies = copies.selectExpr("parent", "explode(sequence(0L, parts - 1)) AS part", "cell", "weight", "centre")
-        together = parted.groupBy("cell", "part").cogroup(copies.groupBy("parent", "part"))
-        members = together.applyInArrow(assign, members.schema.toNullable())
+        if level:
+            centres = materialize(centres)
+            members = split_cells(parted, centres)
+        else:
+            top = centres.toArrow()
+            centres = vectors.sparkSession.createDataFrame(top, centres.schema).coalesce(1)
+            members = split_root(top)
         tree.append(centres.select(F.lit(level).alias("level"), "cell", "parent", "centre"))
     return members.drop("parts"), union_all(tree)
 
@@ -87,12 +103,28 @@ def nearest_leaves(queries: DataFrame, tree: DataFrame, levels: int, width: int)
     the way to a leaf: the narrowest search that is sure to reach it.
     """
     key = queries.columns[0]
-    visits = queries.selectExpr("*", f"{ROOT}L AS block", "0 AS width_needed")
-    for level in range(levels):
+    visits = _nearest_top_cells(queries, tree, width)
+    for level in range(1, levels):
+        visits = materialize(visits)
         cells = tree.where(f"level = {level}").selectExpr("cell", "parent", "centre AS features", "parent AS block")
         kept = top_matches(visits, cells, vector_cosine, width)
         descended = kept.join(visits.withColumnRenamed("block", "parent"), [key, "parent"])
-        visits = materialize(
-            descended.selectExpr(*queries.columns, "cell AS block", "greatest(width_needed, hit_rank) AS width_needed")
-        )
+        worst_rank = "greatest(width_needed, hit_rank) AS width_needed"
+        visits = descended.selectExpr(*queries.columns, "cell AS block", worst_rank)
     return visits
+
+
+def _nearest_top_cells(queries: DataFrame, tree: DataFrame, width: int) -> DataFrame:
+    """The first step down the tree, which shuffles nothing. Ties go to the lowest cell."""
+    top = tree.where("level = 0").select("cell", "centre").toArrow().sort_by("cell")
+    if not len(top):
+        return queries.selectExpr("*", f"{ROOT}L AS block", "0 AS width_needed").limit(0)
+    cells, centres, kept = top["cell"].to_numpy(), top["centre"].combine_chunks(), min(width, len(top))
+
+    def rank(features: pa.Array) -> pa.Array:
+        scores = np.rint(vector_cosine(features, centres) * 10**TIE_DECIMALS)
+        best = np.argsort(-scores, axis=1, kind="stable")[:, :kept]
+        return pa.ListArray.from_arrays(np.arange(len(features) + 1) * kept, cells[best].ravel())
+
+    ranked = queries.select("*", F.posexplode(F.arrow_udf(rank, "array<bigint>")("features")).alias("_at", "block"))
+    return ranked.selectExpr(*queries.columns, "block", "_at + 1 AS width_needed")

@@ -30,6 +30,8 @@ PART_VALUES = 2_000_000
 _SCORES_AT_ONCE = 4_000_000
 _DENSE_SHARE = 0.01
 _ROW_VALUES = "size(features) + 8"
+# Up to this many wanted blocks are named to the scan of the items, which then skips the files of the others.
+_LISTED_BLOCKS = 2000
 
 
 def vector_cosine(queries: pa.Array, items: pa.Array) -> np.ndarray:
@@ -91,7 +93,10 @@ def top_matches(
 def _match_broadcast(
     queries: DataFrame, items: DataFrame, similarity: Similarity, k: int, found: StructType
 ) -> DataFrame:
-    shared = queries.sparkSession.sparkContext.broadcast(queries.toArrow())
+    asked = queries.toArrow()
+    shared = queries.sparkSession.sparkContext.broadcast(asked)
+    if 0 < len(blocks := asked["block"].unique()) <= _LISTED_BLOCKS:
+        items = items.where(f"block IN ({', '.join(map(str, blocks.to_pylist()))})")
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         asking = dict(_by_block(shared.value))

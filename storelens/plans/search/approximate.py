@@ -30,8 +30,6 @@ TARGET_RECALL = 0.98
 
 _SAMPLE_PER_CELL, _SMALLEST_SAMPLE, _TRIAL_QUESTIONS = 8, 1024, 256
 _NO_CELLS = Cells(np.empty((0, EMBEDDING_WIDTH)), np.empty((0, EMBEDDING_WIDTH)), 0)
-# A search names the cells that it visits to the scan, which then skips the other files, if they are no more than this.
-_LISTED_CELLS = 2000
 
 
 def build_cell_index(
@@ -70,12 +68,8 @@ def search_cell_index(
     asked = with_vector_features(questions.select("question_id", "query_vector"), "query_vector")
     # A few cells may have come out empty, so more than k are visited.
     width, levels = max(2 * k, probes or int(properties[PROBES])), int(properties[LEVELS])
-    visits = nearest_leaves(asked, workspace.read(INDEX_CENTRES), levels, width)
-    members = workspace.read(CELL_INDEX).withColumnRenamed("cell", "block")
-    visited = [row.block for row in visits.select("block").distinct().take(_LISTED_CELLS + 1)]
-    if len(visited) <= _LISTED_CELLS:
-        members = members.where(f"block IN ({', '.join(map(str, visited)) or 'NULL'})")
-    return top_matches(visits, members, vector_cosine, k)
+    visits = materialize(nearest_leaves(asked, workspace.read(INDEX_CENTRES), levels, width))
+    return top_matches(visits, workspace.read(CELL_INDEX).withColumnRenamed("cell", "block"), vector_cosine, k)
 
 
 def vector_search_approx(

@@ -17,7 +17,7 @@ from storelens.plans.search.feed_sql import LIVE_CHUNKS
 from storelens.sources.tables import read_table
 from storelens.streaming.retrieval import sync_and_search_index
 from tests.odd_rows import change, numbered_words, trace, vector
-from tests.support import duck, records, tuples, write_tables
+from tests.support import duck, physical_plan, records, tuples, write_tables
 
 QUESTIONS = "question_id bigint, query_text string"
 
@@ -173,6 +173,7 @@ def test_the_cell_index_is_built_once_and_searched_in_part(spark, sample, empty,
     assert recall.mean() >= 0.95
     probes = int(workspace.properties(approximate.CELL_INDEX)[approximate.PROBES])
     assert probes < workspace.read(approximate.INDEX_CENTRES).count() / 2
+    assert "In(cell, [" in physical_plan(approximate.vector_search_approx(spark, sample, workspace))
     approximate.vector_search_approx(spark, empty, workspace)
     assert not workspace.read(approximate.CELL_INDEX).isEmpty()
 
