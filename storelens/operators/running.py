@@ -3,6 +3,8 @@
 A window over a group sends the whole group to one task. Here the rows are first cut into slices of about equal size
 along their full order. Each slice is scanned on its own, and only one summary per slice passes through a window
 over the group, to tell the slice what came before it. Group values must not be null.
+
+A slice is scanned in the partition of its own number, so results come out in the full order without another sort.
 """
 
 from __future__ import annotations
@@ -13,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from storelens.operators.frames import materialize
+from storelens.session import shuffle_partitions
 
 # The column that numbers the slices. ``in_slices`` adds it; a caller that needs no particular order may add its own.
 SLICE = "_slice"
@@ -56,8 +59,9 @@ def _with_earlier(
         .select(*slice_key, combine("_summary").over(before).alias("_earlier"))
         .where("_earlier IS NOT NULL")
     )
-    within_slice = (
-        Window.partitionBy(slice_key).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
+    so_far = Window.unboundedPreceding, Window.currentRow
+    within_slice = Window.partitionBy("_task", *slice_key).orderBy(*order_by).rowsBetween(*so_far)
+    tasks = shuffle_partitions(sliced.sparkSession)
+    placed = sliced.withColumn("_task", F.pmod(SLICE, F.lit(tasks)).cast("int")).repartitionById(tasks, "_task")
     # Only the first group of a slice can have begun before it, so this is one row per slice at most.
-    return sliced.join(F.broadcast(earlier), slice_key, "left"), within_slice
+    return placed.join(F.broadcast(earlier), slice_key, "left"), within_slice

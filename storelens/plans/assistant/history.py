@@ -80,7 +80,7 @@ def normalize_history(spark: SparkSession, source: Source, workspace: Workspace
     history = (
         with_position(kept.where("readable"), "position", ["session_id"], ["created_at", "item_id"])
         .selectExpr("item_id", "session_id", "int(position) AS item_position", "collapsed", "item_json")
-        .orderBy("session_id", "item_position")
+        .sortWithinPartitions("session_id", "item_position")
     )
     unreadable = kept.where("NOT readable").drop("readable", "collapsed", SLICE)
     stored, _ = concurrently(

@@ -61,6 +61,15 @@ def test_running_values_equal_a_window_over_the_whole_group(spark):
     )
 
 
+def test_running_values_come_out_in_order_with_every_slice_in_its_own_task(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = session.range(3_000).selectExpr("least(id % 7, 2) AS key", "id")
+    numbered = with_position(in_slices(rows, ["key", "id"]), "n", ["key"], ["id"])
+    found = numbered.withColumn("task", F.spark_partition_id()).collect()
+    assert found == sorted(found) and len({row.task for row in found}) == 8
+
+
 @pytest.mark.parametrize("keys", [[1, 1], [1, None]])
 def test_a_null_or_repeated_key_is_refused(spark, keys):
     with pytest.raises(BrokenKeyError):
