@@ -26,18 +26,32 @@ def balanced_join(
     """An inner or left join that splits hot keys, the null key included, over several tasks.
 
     A right side under the session's broadcast threshold is left to Spark, which does not shuffle at all.
-    Otherwise every key that would crowd a task with left rows gets as many lanes as it needs, and its right
-    rows are copied to each. With ``many_to_many`` the right side is split likewise. Adaptive skew handling
-    is not enough here, as Spark skips it when a side comes out of an aggregation by the same key.
+    Otherwise this is ``join_in_lanes``. Adaptive skew handling is not enough here, as Spark skips it when a side
+    comes out of an aggregation by the same key.
+    """
+    _require_splittable(how, many_to_many)
+    if fits_broadcast(right):
+        return left.join(right, list(on), how)
+    return join_in_lanes(left, right, on, how, keys_like, many_to_many)
+
+
+def join_in_lanes(
+    left: DataFrame,
+    right: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    keys_like: DataFrame | None = None,
+    many_to_many: bool = False,
+) -> DataFrame:
+    """A join in which every key that would crowd a task with left rows gets as many lanes as it needs.
+
+    The key's right rows are copied to each lane. With ``many_to_many`` the right side is split likewise.
 
     Finding the hot keys reads the key columns once more: ``keys_like`` may name a frame with the same keys
     as ``left`` that is cheaper to read.
     """
-    if how not in ("inner", "left") or (many_to_many and how != "inner"):
-        raise ValueError(f"A {how} join cannot be split into lanes this way")
+    _require_splittable(how, many_to_many)
     on = list(on)
-    if fits_broadcast(right):
-        return left.join(right, on, how)
     left_lanes = hot_key_lanes(left if keys_like is None else keys_like, on)
     right_lanes = hot_key_lanes(right, on) if many_to_many else {}
     lanes = []
@@ -81,6 +95,20 @@ def within_key_range(frame: DataFrame, partner: DataFrame, key: str) -> DataFram
     return frame.where((F.col(key) >= F.lit(lowest)) & (F.col(key) <= F.lit(highest)))
 
 
+def near_keys(frame: DataFrame, partner: DataFrame, key: str, stretches: int = 32) -> DataFrame:
+    """Like ``within_key_range`` for a whole-number key, but a stray key does not bring in all rows on the way to it.
+
+    The partner's range is cut into equal stretches, and each that holds any of its keys gives one pair of bounds.
+    """
+    keys = partner.select(key).dropna()
+    lowest, highest = keys.agg(F.min(key), F.max(key)).first()
+    if lowest is None:
+        return frame.limit(0)
+    stretch = F.expr(f"{key} div {(highest - lowest) // stretches + 1}")
+    bounds = keys.groupBy(stretch).agg(F.min(key), F.max(key)).collect()
+    return frame.where(" OR ".join(f"({key} >= {low}L AND {key} <= {high}L)" for _, low, high in sorted(bounds)))
+
+
 def having_keys(frame: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in ``keys``; null equals null."""
     return _filter_by_keys(frame, keys, on, "left_semi")
@@ -96,6 +124,11 @@ def _filter_by_keys(frame: DataFrame, keys: DataFrame, on: Sequence[str], how: s
     return frame.join(wanted, F.expr(" AND ".join(f"{column} <=> _key_{column}" for column in on)), how)
 
 
+def _require_splittable(how: str, many_to_many: bool) -> None:
+    if how not in ("inner", "left") or (many_to_many and how != "inner"):
+        raise ValueError(f"A {how} join cannot be split into lanes this way")
+
+
 def _key_hash(key: Sequence[str]) -> Column:
     # Hashed as text, so that sides whose key types differ (int and bigint) agree on the lanes.
     return F.xxhash64(*(F.col(column).cast("string") for column in key)).alias("_key_hash")

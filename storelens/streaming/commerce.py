@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storelens.functions.money import EXACT_TOTAL, exact_sum
-from storelens.operators.joins import within_key_range
+from storelens.operators.joins import near_keys
 from storelens.operators.latest import latest_per_key
 from storelens.plans.retail.sales import line_totals
 from storelens.sources.keyed_table import KeyedTable
@@ -34,7 +34,7 @@ def monthly_revenue_stream(
     def add(lines: DataFrame, batch: int) -> None:
         added = (
             line_totals(lines, "order_id")
-            .join(within_key_range(orders, lines, "order_id"), "order_id")
+            .join(near_keys(orders, lines, "order_id"), "order_id")
             .groupBy(key)
             .agg(F.sum("lines").alias("lines"), exact_sum("revenue").alias("revenue"))
         )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from storelens.operators.classification import CueClassifier, area_under_roc
 from storelens.operators.frames import small_frame
-from storelens.operators.joins import balanced_join
+from storelens.operators.joins import balanced_join, near_keys
 from storelens.operators.matching import token_cosine, top_matches, vector_cosine
 from storelens.operators.quality import BrokenKeyError, require_key
 from storelens.operators.running import SLICE, in_slices, with_position, with_running_max
@@ -46,6 +46,13 @@ def test_a_balanced_join_spreads_even_exact_copies(spark, skewed, no_broadcast):
     assert sizes.sum() == 8_000 and sizes.max() < 8_000 / 3
 
 
+def test_a_stray_key_brings_in_only_its_own_rows(spark):
+    keys = [3, *range(9_900, 10_000)]
+    partner = small_frame(spark, [(key,) for key in [None, *keys]], "id bigint")
+    assert tuples(near_keys(spark.range(20_000), partner, "id")) == [(key,) for key in keys]
+    assert near_keys(spark.range(20_000), partner.where("id IS NULL"), "id").isEmpty()
+
+
 def test_running_values_equal_a_window_over_the_whole_group(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
