@@ -16,9 +16,13 @@ from pyspark.sql import functions as F
 
 from storelens.functions.expressions import evaluated_once
 from storelens.llm.columns import indexes, or_empty, plain_words
+from storelens.operators.joins import join_in_lanes
 
 # The sieve that is broadcast has at most this many rows of 64 bits, however large the benchmark is.
 _SIEVE_SLOTS = 1 << 20
+BROADCAST_BYTES = 64 << 20
+# The most that a seed's row takes: its words, an offset and padding for each, and the other fields.
+_ROW_BYTES = "octet_length(concat_ws('', theirs)) + 16 * size(theirs) + 80"
 
 
 @dataclass(frozen=True)
@@ -56,11 +60,16 @@ class Matching:
         return self.window - self.shortest_mask
 
 
-def find_overlaps(documents: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
+def find_overlaps(
+    documents: DataFrame, benchmark: DataFrame, matching: Matching = Matching(), broadcast_bytes: int = BROADCAST_BYTES
+) -> DataFrame:
     """Every window that a document (``doc_id``, ``text``) shares with a test item (``item_id``, ``text``).
 
     Columns: ``doc_id``, ``item_id``, ``item_words`` (the item's length), ``doc_start`` and ``item_start`` (in
     words, from 0), ``length`` and ``substitutions``. Null text has no words, and repeated rows count once.
+
+    With the words around them, the items' seeds take about a hundred times the room of their text, which Spark's
+    estimate misses. So they are measured, and beyond ``broadcast_bytes`` they are shuffled, much copied ones in lanes.
     """
     items = _seeds(benchmark.select("item_id", "text").distinct(), "item_id", matching)
     slot, bit = F.pmod("seed", F.lit(_SIEVE_SLOTS)), F.expr("shiftleft(1L, CAST(seed >>> 58 AS int))")
@@ -70,9 +79,12 @@ def find_overlaps(documents: DataFrame, benchmark: DataFrame, matching: Matching
         F.broadcast(sieve), (slot == F.col("slot")) & (F.col("bits").bitwiseAND(bit) != 0), "left_semi"
     )
     around = F.array(*(F.get("words", F.col("at") + step) for step in range(-matching.reach, matching.window)))
-    hits = likely.select("seed", "doc_id", F.col("at").alias("doc_at"), around.alias("ours")).join(
-        items.select("seed", "item_id", "at", F.size("words").alias("item_words"), around.alias("theirs")), "seed"
-    )
+    ours = likely.select("seed", "doc_id", F.col("at").alias("doc_at"), around.alias("ours"))
+    theirs = items.select("seed", "item_id", "at", F.size("words").alias("item_words"), around.alias("theirs"))
+    if (theirs.selectExpr(f"sum({_ROW_BYTES})").first()[0] or 0) <= broadcast_bytes:
+        hits = ours.join(F.broadcast(theirs), "seed")
+    else:
+        hits = join_in_lanes(ours, theirs.hint("merge"), ["seed"])
     return hits.select("doc_id", "item_id", "item_words", F.inline(_verified_windows(matching))).distinct()
 
 

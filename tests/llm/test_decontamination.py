@@ -11,7 +11,7 @@ from storelens.llm.queries import benchmark_contamination
 from storelens.llm.tables import SCHEMAS, read_corpus
 from storelens.operators.frames import small_frame
 from tests.llm.corpus import ODD_TEXTS, assert_runs_without_python, documents, irregular_rows, prose, replaced
-from tests.support import tuples
+from tests.support import assert_same_rows, physical_plan, tuples
 
 ITEM = prose(100, 13)
 
@@ -80,3 +80,19 @@ def test_odd_rows_and_empty_tables(spark):
     assert tuples(flag_contaminated(irregular_rows(spark, ITEM), benchmark.union(benchmark))) == [(7, True, 1, 1)]
     assert tuples(flag_contaminated(documents(spark, [ITEM]), _benchmark(spark))) == [(0, False, 0, 0)]
     assert flag_contaminated(documents(spark, []), benchmark).isEmpty()
+
+
+def test_a_benchmark_too_large_to_broadcast_is_joined_in_lanes_with_the_same_result(spark):
+    items = [prose(101, 8), ITEM]
+    texts = [*(f"{prose(n, 5)} {items[0]}" for n in range(600)), replaced(ITEM, 2, 9), prose(700, 30), None]
+    found = find_overlaps(documents(spark, texts), _benchmark(spark, *items), broadcast_bytes=1000)
+    plan = physical_plan(found)
+    assert "SortMergeJoin" in plan and "_left_lane" in plan and "BroadcastHashJoin Inner" not in plan
+    assert_same_rows(found, list(_all_overlaps(texts, items)))
+
+
+def test_a_small_file_whose_seeds_are_large_is_not_broadcast(spark, tmp_path):
+    _benchmark(spark, *(prose(n, 100) for n in range(1500))).write.parquet(str(tmp_path / "items"))
+    found = find_overlaps(documents(spark, [ITEM]), spark.read.parquet(str(tmp_path / "items")))
+    assert "BroadcastHashJoin Inner" not in physical_plan(found)
+    assert "BroadcastHashJoin Inner" in physical_plan(find_overlaps(documents(spark, [ITEM]), _benchmark(spark, ITEM)))
