@@ -20,12 +20,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storelens.llm.arrays import Encoded, binary_array, byte_buffer, encode, run_offsets, sum_by_key
-from storelens.session import shuffle_partitions
+from storelens.session import task_count
 
 BOUNDARY = b"\xff"
 LONGEST_ORDER = 6
 # The trie is dealt out by the last two bytes of the context. The levels above have 65,536 grams at most.
 _TOP_LEVELS = 2
+# Subtrees are priced together in forests, which on average yield between so many prices.
+_SMALLEST_FOREST, _LARGEST_FOREST = 10_000, 500_000
 
 Counts = tuple[np.ndarray, np.ndarray]
 
@@ -105,12 +107,12 @@ def model_counts(rows: pa.Table, model: int) -> Counts:
 def price_grams(counts: DataFrame, models: int, order: int) -> DataFrame:
     """``(key, value)``: the bits that each gram of ``(model, key, count)`` costs under each model, as 32-bit floats.
 
-    A gram that is only to be priced has a count of zero. No task holds a whole trie: one subtree has at most
-    ``256 ** (order - 1)`` grams per model. ``counts`` is read twice.
+    A gram that is only to be priced has a count of zero. No task holds a whole trie: the number of forests grows with
+    the grams, and one subtree has at most ``256 ** (order - 1)`` of them per model. ``counts`` is read twice.
     """
     top_gram = F.col("key").bitwiseAND((1 << 8 * _TOP_LEVELS) - 1).alias("key")
     subtree = F.shiftright("key", 8).bitwiseAND((1 << 8 * _TOP_LEVELS) - 1)
-    top = counts.groupBy("model", top_gram).agg(F.sum("count").alias("count")).toArrow()
+    top = counts.groupBy("model", top_gram).agg(F.sum("count").alias("count"), F.count("*").alias("grams")).toArrow()
     tops = counts.sparkSession.sparkContext.broadcast([model_counts(top, model) for model in range(models)])
 
     def price(rows: pa.Table) -> pa.Table:
@@ -118,7 +120,9 @@ def price_grams(counts: DataFrame, models: int, order: int) -> DataFrame:
         tries = (ContextTrie(model_counts(rows, model), order, above) for model, above in enumerate(tops.value))
         return pa.table({"key": grams, "value": binary_array(np.column_stack([trie.prices(grams) for trie in tries]))})
 
-    forest = F.pmod(F.xxhash64(subtree), F.lit(4 * shuffle_partitions(counts.sparkSession)))
+    prices = models * int(top["grams"].to_numpy().sum())
+    forests = task_count(counts.sparkSession, prices, _SMALLEST_FOREST, _LARGEST_FOREST)
+    forest = F.pmod(F.xxhash64(subtree), F.lit(forests))
     return counts.withColumn("forest", forest).groupBy("forest").applyInArrow(price, "key bigint, value binary")
 
 
