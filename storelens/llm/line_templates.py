@@ -32,9 +32,10 @@ class Parsing:
     """How lines are parsed, and which templates are boilerplate.
 
     ``leading_tokens`` is the depth of the tree below the token count, and ``core_percent`` of a line's tokens
-    form its core. A template is boilerplate when ``fewest_documents`` hold it and, on average, ``least_own_share``
-    of their characters does not recur. The last rule tells a frame around different texts from the body of a
-    much copied text, of which document deduplication should keep one; zero turns it off.
+    form its core. A template recurs when ``fewest_documents`` hold it. It is boilerplate in every document of which
+    ``least_own_share`` of the characters does not recur, whatever its other holders are like. A document with less
+    of its own keeps the templates whose holders have as little on average: they are the body of a much copied text,
+    of which document deduplication should keep one. A share of zero spares nothing.
     """
 
     leading_tokens: int = 2
@@ -60,14 +61,11 @@ def find_boilerplate(documents: DataFrame, parsing: Parsing = Parsing()) -> Data
         )
         recurring = uses.groupBy("template").count().where(F.col("count") >= parsing.fewest_documents)
         own_share = 1 - F.sum("share").over(Window.partitionBy("document"))
-        boilerplate = scratch.store(
-            balanced_join(uses, recurring, ["template"])
-            .select("template", own_share.alias("own_share"))
-            .groupBy("template")
-            .agg(F.avg("own_share").alias("own_share"))
-            .where(F.round("own_share", 9) >= parsing.least_own_share)
+        held = scratch.store(balanced_join(uses, recurring, ["template"]).withColumn("own_share", own_share))
+        usual = scratch.store(held.groupBy("template").agg(F.avg("own_share").alias("usual_share")))
+        found = balanced_join(held, usual, ["template"]).where(
+            F.round(F.greatest("own_share", "usual_share"), 9) >= parsing.least_own_share
         )
-        found = balanced_join(uses, boilerplate, ["template"])
         return materialize(found.select("document", "template", "line_numbers"))
 
 

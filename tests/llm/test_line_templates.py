@@ -43,8 +43,9 @@ def _cleaned_plainly(texts):
             holders[shape].add(key)
     recurring = {shape for shape, keys in holders.items() if shape and len(keys) >= 10}
     own = {k: 1 - sum(len(line) + 1 for line, s in parsed[k] if s in recurring) / (len(texts[k]) + 1) for k in texts}
-    dropped = {shape for shape in recurring if sum(map(own.get, holders[shape])) / len(holders[shape]) >= 0.2}
-    return {key: "\n".join(line for line, shape in lines if shape not in dropped) for key, lines in parsed.items()}
+    frames = {shape for shape in recurring if sum(map(own.get, holders[shape])) / len(holders[shape]) >= 0.2}
+    dropped = {key: recurring if round(own[key], 9) >= 0.2 else frames for key in texts}
+    return {key: "\n".join(line for line, shape in lines if shape not in dropped[key]) for key, lines in parsed.items()}
 
 
 def test_the_sample_is_cleaned_as_the_plain_implementation_does(spark, sample):
@@ -82,6 +83,13 @@ def test_the_body_of_a_much_copied_text_is_left_to_document_deduplication(spark)
     assert tuples(drop_boilerplate(copies, Parsing(least_own_share=0)).select("text")) == [("",)] * 20
 
 
+def test_a_much_copied_page_does_not_protect_its_footer_on_other_pages(spark):
+    footer = "Subscribe to our newsletter for more"
+    copied, bodies = f"{prose(0, 40)}\n{footer}", [prose(n, 40) for n in range(1, 13)]
+    cleaned = drop_boilerplate(documents(spark, [*(f"{body}\n{footer}" for body in bodies), *[copied] * 100]))
+    assert [row.text for row in cleaned.orderBy("doc_id").collect()] == [*bodies, *[copied] * 100]
+
+
 def test_repeated_rows_count_once_and_an_empty_table_gives_nothing(spark):
     rows = irregular_rows(spark, "Share this")
     assert tuples(drop_boilerplate(rows, Parsing(fewest_documents=3, least_own_share=0)).select("text")) == tuples(
