@@ -71,13 +71,11 @@ _BSD_DISCLAIMER = """This software is provided by the copyright holders and cont
     theory of liability, whether in contract, strict liability, or tort (including negligence or otherwise) arising in
     any way out of the use of this software, even if advised of the possibility of such damage."""
 
-# The published wording of the short licences, and the standard file headers of the long ones.
-WORDINGS = {
+# The first words of some licences, which are often quoted without the rest.
+_GRANTS = {
     "Unlicense": "This is free and unencumbered software released into the public domain.",
     "Apache-2.0": """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except
         in compliance with the License. You may obtain a copy of the License at""",
-    "BSD-2-Clause": f"{_BSD_CONDITIONS} {_BSD_DISCLAIMER}",
-    "BSD-3-Clause": f"{_BSD_CONDITIONS} {_BSD_ENDORSEMENT} {_BSD_DISCLAIMER}",
     "ISC": """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is
         hereby granted, provided that the above copyright notice and this permission notice appear in all copies.""",
     "MIT": """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
@@ -85,6 +83,38 @@ WORDINGS = {
         limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the
         Software, and to permit persons to whom the Software is furnished to do so, subject to the following
         conditions:""",
+}
+
+# The published wording of the short licences, and the standard file headers of the long ones.
+WORDINGS = {
+    "Unlicense": f"""{_GRANTS["Unlicense"]} Anyone is free to copy, modify, publish, use, compile, sell, or distribute
+        this software, either in source code form or as a compiled binary, for any purpose, commercial or
+        non-commercial, and by any means. In jurisdictions that recognize copyright laws, the author or authors of this
+        software dedicate any and all copyright interest in the software to the public domain. We make this dedication
+        for the benefit of the public at large and to the detriment of our heirs and successors. We intend this
+        dedication to be an overt act of relinquishment in perpetuity of all present and future rights to this software
+        under copyright law. The software is provided "as is", without warranty of any kind, express or implied,
+        including but not limited to the warranties of merchantability, fitness for a particular purpose and
+        noninfringement. In no event shall the authors be liable for any claim, damages or other liability, whether in
+        an action of contract, tort or otherwise, arising from, out of or in connection with the software or the use or
+        other dealings in the software. For more information, please refer to <https://unlicense.org/>""",
+    "Apache-2.0": f"""{_GRANTS["Apache-2.0"]} http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable
+        law or agreed to in writing, software distributed under the License is distributed on an "as is" basis, without
+        warranties or conditions of any kind, either express or implied. See the License for the specific language
+        governing permissions and limitations under the License.""",
+    "BSD-2-Clause": f"{_BSD_CONDITIONS} {_BSD_DISCLAIMER}",
+    "BSD-3-Clause": f"{_BSD_CONDITIONS} {_BSD_ENDORSEMENT} {_BSD_DISCLAIMER}",
+    "ISC": f"""{_GRANTS["ISC"]} The software is provided "as is" and the author disclaims all warranties with regard to
+        this software including all implied warranties of merchantability and fitness. In no event shall the author be
+        liable for any special, direct, indirect, or consequential damages or any damages whatsoever resulting from loss
+        of use, data or profits, whether in an action of contract, negligence or other tortious action, arising out of
+        or in connection with the use or performance of this software.""",
+    "MIT": f"""{_GRANTS["MIT"]} The above copyright notice and this permission notice shall be included in all copies or
+        substantial portions of the Software. The software is provided "as is", without warranty of any kind, express or
+        implied, including but not limited to the warranties of merchantability, fitness for a particular purpose and
+        noninfringement. In no event shall the authors or copyright holders be liable for any claim, damages or other
+        liability, whether in an action of contract, tort or otherwise, arising from, out of or in connection with the
+        software or the use or other dealings in the software.""",
     "AGPL-3.0": """This program is free software: you can redistribute it and/or modify it under the terms of the GNU
         Affero General Public License as published by the Free Software Foundation, either version 3 of the License,
         or (at your option) any later version.""",
@@ -108,7 +138,7 @@ def common_templates() -> list[Template]:
     templates = []
     for identifier, (terms, *names) in _NAMES.items():
         notices = [f"{opening} {name}" for opening in _OPENINGS for name in names]
-        wording = [WORDINGS[identifier]] if identifier in WORDINGS else []
+        wording = [known[identifier] for known in (_GRANTS, WORDINGS) if identifier in known]
         texts = [f"SPDX-License-Identifier: {identifier}", *notices, *wording]
         templates += [Template(identifier, terms, text) for text in texts]
     return templates

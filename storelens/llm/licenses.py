@@ -1,23 +1,25 @@
 """Licence scans: passages are compared with templates by the Dice coefficient of their word bigrams.
 
-The passages of a text are its sentences, its paragraphs and the whole of it, so a one-line notice in an article is
-found as well as a licence file. Case, punctuation, comment marks and line wrapping make no difference.
+A passage is any run of consecutive sentences or lines, so a one-line notice in an article is found as well as a
+licence in the middle of a source file. Case, punctuation, comment marks and line wrapping make no difference.
 
-A Dice coefficient is at most ``2 * min(a, b) / (a + b)`` for sets of sizes a and b. This bound rules out passages
-that are too long or short for any template before they are expanded, and single templates within the join.
+Few runs need scoring. One whose first sentence shares no bigram with a template, or whose last adds no shared one,
+does at least as well without that sentence. And with c shared bigrams, the coefficient for a template of b bigrams
+is at most ``2 * c / (c + b)``. Only the texts that have a run left are parsed a second time.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storelens.functions.expressions import evaluated_once
 from storelens.llm.columns import bind, gram_hashes, or_empty, plain_words
 from storelens.llm.license_texts import TERMS, Template, common_templates
-from storelens.operators.frames import small_frame
+from storelens.llm.scratch import Scratch
+from storelens.operators.frames import materialize, small_frame
 
 DICE_PERCENT = 80
 _BROADCAST_BIGRAMS = 1_000_000
@@ -26,10 +28,11 @@ _BROADCAST_BIGRAMS = 1_000_000
 def match_licenses(
     documents: DataFrame, templates: Sequence[Template] | None = None, percent: int = DICE_PERCENT
 ) -> DataFrame:
-    """``(doc_id, passage, license, terms, dice)``: the best template of each passage that reaches ``percent``.
+    """``(doc_id, passage, license, terms, dice)``: the passages whose best template reaches ``percent``.
 
-    Ties go to the stricter terms, then to the later name. Null text, and a passage or template of under two words,
-    match nothing. Repeated rows count once.
+    ``passage`` is the number of the first sentence, among those with a word. Where matches overlap, those count that
+    are the best for most of their words. Ties go to the stricter terms, then to the later name. Null text, and a
+    passage or template of under two words, match nothing. Repeated rows count once.
     """
     templates = common_templates() if templates is None else templates
     rows = [(number, *template) for number, template in enumerate(templates)]
@@ -38,31 +41,21 @@ def match_licenses(
     postings = known.select(
         "template", "license", "terms", F.size("bigrams").alias("theirs"), F.explode("bigrams").alias("bigram")
     )
-    smallest, largest, total = postings.agg(F.min("theirs"), F.max("theirs"), F.count("*")).first()
-    if total <= _BROADCAST_BIGRAMS:
+    if postings.count() <= _BROADCAST_BIGRAMS:
         postings = F.broadcast(postings)
-
-    def reaches(common: Column, theirs: Column) -> Column:
-        return 200 * common >= percent * (F.col("ours") + theirs)
-
-    nearest_size = F.greatest(F.least("ours", F.lit(largest)), F.lit(smallest))
-    passages = F.transform(_passages(or_empty("text")), _bigrams)
-    dice = 2 * F.col("common") / (F.col("ours") + F.col("theirs"))
-    return (
-        documents.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
-        .select("doc_id", "text_hash", F.posexplode(passages).alias("passage", "bigrams"))
-        .withColumn("ours", F.size("bigrams").cast("long"))
-        .where(reaches(F.least("ours", nearest_size), nearest_size))
-        .select("doc_id", "text_hash", "passage", "ours", F.explode("bigrams").alias("bigram"))
-        .join(postings, "bigram")
-        .where(reaches(F.least("ours", "theirs"), F.col("theirs")))
-        .groupBy("doc_id", "text_hash", "passage", "ours", "template", "license", "terms", "theirs")
-        .agg(F.size(F.collect_set("bigram")).alias("common"))
-        .where(reaches(F.col("common"), F.col("theirs")))
-        .groupBy("doc_id", "text_hash", "passage")
-        .agg(F.max(F.struct(dice.alias("dice"), _strictness(), "license", "terms")).alias("best"))
-        .select("doc_id", "passage", "best.license", "best.terms", "best.dice")
-    )
+    texts = documents.select(F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("document"), "text")
+    with Scratch(documents.sparkSession) as scratch:
+        runs = scratch.store(_promising_runs(texts, postings, percent))
+        return materialize(
+            _matches(texts.join(runs, "document"), percent)
+            .select("document", "match", F.posexplode("sizes").alias("at", "size"))
+            .groupBy("document", (F.col("match.first") + F.col("at")).alias("sentence"), "size")
+            .agg(F.max("match").alias("best"))
+            .groupBy("document", "best")
+            .agg(F.sum("size").alias("won"))
+            .where("2 * won > best.words")
+            .selectExpr("document.doc_id", "best.first AS passage", "best.license", "best.terms", "best.dice")
+        )
 
 
 def scan_licenses(
@@ -99,18 +92,85 @@ def _bigrams(words: Column) -> Column:
     return F.array_distinct(gram_hashes(words, 2))
 
 
-def _passages(text: Column) -> Column:
-    """The words of each sentence, of each paragraph with several sentences, and of a text with several paragraphs."""
+def _sentence_bigrams(text: Column) -> Column:
+    """Per sentence or line, the bigram that each of its words begins. The last reaches into the next sentence."""
+
+    def linked(sentences: Column) -> Column:
+        def bigrams(words: Column, number: Column) -> Column:
+            following = F.array(or_empty(F.get(sentences, number + 1)[0]))
+            return bind(F.concat(words, following), lambda longer: gram_hashes(longer, 2))
+
+        return F.transform(sentences, bigrams)
+
+    sentences = F.transform(F.split(text, r"[.!?]\s|\n"), _normalised)
+    return bind(F.filter(sentences, lambda words: F.size(words) > 0), linked)
+
+
+def _reaches(common: Column, ours: Column, theirs: Column, percent: int) -> Column:
+    return 200 * common.cast("long") >= percent * (ours.cast("long") + theirs)
+
 
-    def sentences_of(paragraph: Column) -> Column:
-        return F.transform(F.split(paragraph, r"[.!?]\s|\n"), _normalised)
+def _promising_runs(texts: DataFrame, postings: DataFrame, percent: int) -> DataFrame:
+    """Per document the ``runs`` that may match: a template, the ``first`` and ``last`` sentence, bigrams in common."""
+    pair = ["document", "template", "license", "terms", "theirs"]
+    in_order = Window.partitionBy(*pair).orderBy("first")
+    same_bigram = Window.partitionBy(*pair, "bigram").orderBy("first", "last")
 
-    def joined(groups: Column) -> Column:
-        return F.transform(F.filter(groups, lambda parts: F.size(parts) > 1), lambda parts: F.flatten(parts))
+    def enough(common: Column) -> Column:
+        return _reaches(common, common, F.col("theirs"), percent)
 
-    def all_levels(paragraphs: Column) -> Column:
-        whole = F.array(F.transform(paragraphs, lambda sentences: F.flatten(sentences)))
-        return F.concat(F.flatten(paragraphs), joined(paragraphs), joined(whole))
+    last = F.col("first") + (F.col("at") == F.col("size") - 1).cast("int")
+    hits = (
+        texts.select("document", F.posexplode(_sentence_bigrams(F.col("text"))).alias("first", "bigrams"))
+        .select("document", "first", F.size("bigrams").alias("size"), "bigrams")
+        .select("document", "first", "size", F.posexplode("bigrams").alias("at", "bigram"))
+        .join(postings, "bigram")
+        .groupBy(*pair)
+        .agg(F.collect_set(F.struct("first", last.alias("last"), "bigram")).alias("hits"))
+        .where(enough(F.size(F.array_distinct("hits.bigram"))))
+        .select(*pair, F.inline("hits"))
+    )
+    # A hit is new to the runs that start after the previous hit of its bigram.
+    return (
+        hits.withColumn("rank", F.dense_rank().over(in_order))
+        .withColumn("previous", F.lag("rank", default=0).over(same_bigram))
+        .where("previous < rank")
+        .withColumn("start", F.explode(F.sequence(F.col("previous") + 1, "rank")))
+        .groupBy(*pair, "start")
+        .agg(F.min("first").alias("first"), F.sort_array(F.collect_list("last")).alias("lasts"))
+        .select(*pair, "first", F.posexplode("lasts").alias("earlier", "last"))
+        .where(enough(F.col("earlier") + 1))
+        .groupBy(*pair, "first", "last")
+        .agg((F.max("earlier") + 1).alias("common"))
+        .groupBy("document")
+        .agg(F.collect_list(F.struct("license", "terms", "theirs", "first", "last", "common")).alias("runs"))
+    )
+
+
+def _matches(texts: DataFrame, percent: int) -> DataFrame:
+    """Each of the texts' ``runs`` that reaches ``percent``, as a ``match`` with the ``sizes`` of its sentences."""
 
-    # A line of nothing but comment marks parts paragraphs as an empty one does.
-    return bind(F.transform(F.split(text, r"\n[ \t\r*#/]*+\n"), sentences_of), all_levels)
+    def measured(sentences: Column) -> Column:
+        def measure(run: Column) -> Column:
+            def part(count: Column) -> Column:
+                return F.slice(sentences, run["first"] + 1, count)
+
+            def distinct(count: Column) -> Column:
+                joined = F.flatten(part(count))
+                return bind(joined, lambda grams: F.size(F.array_distinct(F.slice(grams, 1, F.size(grams) - 1))))
+
+            count = run["last"] - run["first"] + 1
+            sizes = F.transform(part(count), lambda bigrams: F.size(bigrams))
+            # The opening of a far too long run is enough to rule it out.
+            may_fit = _reaches(run["common"], distinct(F.least(count, run["theirs"])), run["theirs"], percent)
+            return F.when(may_fit, run.withField("ours", distinct(count)).withField("sizes", sizes))
+
+        return F.array_compact(F.transform("runs", measure))
+
+    dice = (2 * F.col("common") / (F.col("ours") + F.col("theirs"))).alias("dice")
+    words = F.aggregate("sizes", F.lit(0), lambda total, size: total + size).alias("words")
+    return (
+        texts.select("document", F.inline(bind(_sentence_bigrams(F.col("text")), measured)))
+        .where(_reaches(F.col("common"), F.col("ours"), F.col("theirs"), percent))
+        .select("document", F.struct(dice, _strictness(), "license", "terms", words, "first").alias("match"), "sizes")
+    )

@@ -1,6 +1,7 @@
 """Licence scans on made-up files, and against Dice coefficients of all pairs."""
 
 import random
+import textwrap
 
 from storelens.llm.license_texts import WORDINGS, Template, common_templates
 from storelens.llm.licenses import match_licenses, scan_licenses
@@ -49,6 +50,16 @@ def test_wrapped_commented_and_embedded_wordings_are_found(spark):
     assert _licenses(spark, texts) == [["GPL-2.0"], ["BSD-3-Clause"], ["MIT"], [], []]
 
 
+def test_whole_licences_are_found_inside_longer_texts(spark):
+    before, after = (textwrap.fill(prose(seed, 300)) for seed in (0, 1))
+    texts = [f"{before}\n{textwrap.fill(' '.join(text.split()), 50)}\n{after}" for text in WORDINGS.values()]
+    in_paragraphs = WORDINGS["BSD-3-Clause"].replace(". ", ".\n\n")
+    texts += [f"{before}\nAll rights reserved.\n\n{in_paragraphs}\n\n{after}", "All rights reserved.\n" * 2000]
+    reserved = "LicenseRef-All-Rights-Reserved"
+    assert _licenses(spark, texts) == [*([name] for name in WORDINGS), ["BSD-3-Clause", reserved], [reserved]]
+    assert all("warranties" in WORDINGS[name] for name in ("MIT", "ISC", "Unlicense", "Apache-2.0"))
+
+
 def test_the_strictest_licence_of_a_document_is_reported(spark):
     text = "Released under the MIT License.\nPictures: Licensed under CC BY-NC 4.0."
     found = scan_licenses(irregular_rows(spark, text))
