@@ -57,12 +57,14 @@ class Shards:
     Null text is empty. Rows without an id are left out, and of those that share one the first in byte order counts.
     """
 
-    def __init__(self, documents: DataFrame, *columns: Column, shard_bytes: int = SHARD_BYTES):
+    def __init__(
+        self, documents: DataFrame, *columns: Column, shard_bytes: int = SHARD_BYTES, least_bytes: int = _SMALLEST_SHARD
+    ):
         rows = documents.select(F.col("doc_id").cast("long"), or_empty("text").alias("text"), *columns)
         rows = rows.where("doc_id IS NOT NULL")
         self.documents, self.bytes = rows.selectExpr("count(*)", "coalesce(sum(octet_length(text)), 0)").first()
         work = self.bytes + _ROW_BYTES * self.documents
-        count = task_count(documents.sparkSession, work, _SMALLEST_SHARD, shard_bytes)
+        self.count = count = task_count(documents.sparkSession, work, least_bytes, shard_bytes)
         # An odd number of parts depends on all bytes of a key.
         self.parts = count | 1
         self._rows = rows.withColumn("shard", F.pmod(F.xxhash64("doc_id"), F.lit(count)).cast("int"))

@@ -14,7 +14,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from storelens.llm.arrays import hash_strings
-from storelens.llm.packing import Bm25Index, pack_documents
+from storelens.llm.packing import Bm25Index, pack_documents, retrieval_order
 from storelens.llm.queries import default_tokenizer, packed_pieces
 from storelens.llm.tables import read_corpus
 from storelens.llm.tokenizing import TextEncoder, split_words
@@ -105,6 +105,18 @@ def test_sequences_keep_to_one_subject(spark):
     assert sum(len(mix) == 1 for mix in mixes.values()) >= 0.9 * len(mixes)
 
 
+def test_neighbours_are_the_best_unused_documents_of_all_shards(spark, tokenizer):
+    draws, subjects = random.Random(0), [prose(seed, 60).split() for seed in range(6)]
+    texts = [" ".join(draws.choices(subjects[number % 6], k=20 + number)) for number in range(60)]
+    words, sizes = split_words(pa.array(texts)), np.array([len(text) for text in texts])
+    frequencies = np.array([sum(term in text.split() for text in texts) for term in words.distinct.to_pylist()])
+    lengths = np.array([len(_ids(tokenizer, text)) for text in texts])
+    expected = retrieval_order(Bm25Index(words, sizes / sizes.mean(), frequencies, len(texts)), lengths, 2048)
+    pieces = pack_documents(documents(spark, texts), default_tokenizer(), window=2048, shard_bytes=4000)
+    in_order = sorted(records(pieces), key=lambda piece: (piece["sequence_id"], piece["offset"]))
+    assert [piece["doc_id"] for piece in in_order if piece["start"] == 0] == expected.tolist()
+
+
 def test_a_repeated_row_is_packed_once_and_an_empty_table_gives_nothing(spark):
     [piece] = records(pack_documents(irregular_rows(spark, None), default_tokenizer()))
     assert (piece["doc_id"], piece["ids"]) == (7, b"\2\0\0\0")
