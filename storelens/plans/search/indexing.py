@@ -3,10 +3,9 @@
 from __future__ import annotations
 
 import logging
-import math
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storelens.functions.vectors import hashed_embedding, measured_embedding
@@ -41,10 +40,6 @@ SYNCED = ("chunk_to_retrieve", "chunk_to_embed", "source_file")
 
 _TRIAL_QUESTION = "How many days do I have to return a purchase?"
 
-# A posting is a vector's slot and the band of its weight there, as one number.
-_BANDS = 128
-_POSTINGS = f"array_compact(transform(vector, (w, slot) -> if(w > 0, slot * {_BANDS} + int(w * {_BANDS - 1}), NULL)))"
-_LEAST_DEPTH = 16
 # Cosines of the whole counts tie where they should; those of 32-bit unit vectors differ in the eighth decimal.
 _COUNTS = "transform(vector, w -> float(rint(w * norm))) AS features"
 
@@ -74,45 +69,25 @@ class SyncedIndex:
     """A vector index that takes changes in any order, any number of times, and embeds only new text.
 
     A deleted chunk stays as an empty row with its version, so that a late, older change cannot revive it. Each row
-    holds its own postings, so inserts, updates and deletes keep the inverted index current with no training or rebuild.
+    holds its own vector, so inserts, updates and deletes keep the index current with no training or rebuild.
     """
 
     _SCHEMA = """chunk_id string, commit_version bigint, deleted boolean, chunk_to_retrieve string,
-        chunk_to_embed string, source_file string, vector array<float>, embedded_in_batch bigint, norm double,
-        postings array<int>"""
+        chunk_to_embed string, source_file string, vector array<float>, embedded_in_batch bigint, norm double"""
 
     def __init__(self, workspace: Workspace, name: str = SYNCED_INDEX) -> None:
         self._workspace = workspace
         self._table = KeyedTable(workspace.spark, workspace.path(name), self._SCHEMA, ["chunk_id"])
 
     def read(self) -> DataFrame:
-        return self._table.read().where("NOT deleted").drop("deleted", "norm", "postings")
+        return self._table.read().where("NOT deleted").drop("deleted", "norm")
 
     def search(self, questions: DataFrame, k: int = HITS) -> DataFrame:
-        """About the ``k`` nearest chunks to each ``query_text``, with their true cosines.
-
-        For each slot of its vector, a question meets the chunks in which that slot weighs most: whole bands, until
-        they hold about the square root of all distinct vectors. Copies of one vector thus crowd out nothing.
-        """
-        rows = self._table.read().where("postings IS NOT NULL")
-        listed = rows.withColumn("posting", F.explode("postings"))
-        depth = max(_LEAST_DEPTH, k, math.sqrt(rows.count()))
-        heavier = Window.partitionBy("block").orderBy(F.desc("posting")).rowsBetween(Window.unboundedPreceding, -1)
-        leading = materialize(
-            listed.groupBy("posting")
-            .agg(F.approx_count_distinct(F.xxhash64("postings"), 0.15).alias("vectors"))
-            .withColumn("block", F.expr(f"posting div {_BANDS}"))
-            .withColumn("ahead", F.sum("vectors").over(heavier))
-            .where(F.coalesce("ahead", F.lit(0)) < depth)
-        )
-        # There are at most 256 slots times 128 bands. Block -1 is for a question that shares slots with too few chunks.
-        held = listed.join(F.broadcast(leading), "posting").selectExpr("chunk_id", *SHOWN, _COUNTS, "block")
-        spare = rows.orderBy("chunk_id").limit(k).selectExpr("chunk_id", *SHOWN, _COUNTS, "-1")
+        """The ``k`` nearest of all live chunks to each ``query_text``, with their cosines."""
+        held = self._table.read().where("vector IS NOT NULL").selectExpr("chunk_id", *SHOWN, _COUNTS)
         embedded = questions.select("question_id", measured_embedding("query_text").alias("embedded"))
         asked = embedded.select("question_id", "embedded.*").dropna(subset="vector")
-        blocks = f"explode(array_append(transform({_POSTINGS}, posting -> posting div {_BANDS}), -1L)) AS block"
-        visits = materialize(asked.selectExpr("question_id", _COUNTS, blocks))
-        return top_matches(visits, held.union(spare), vector_cosine, k, overlapping=True)
+        return top_matches(materialize(asked.selectExpr("question_id", _COUNTS)), held, vector_cosine, k)
 
     def merge(self, changes: DataFrame) -> int:
         """Apply feed rows as the next batch and return its number. Readers see all of it or none."""
@@ -134,7 +109,7 @@ class SyncedIndex:
                 f"if(same_text, stored.embedded_in_batch, {batch}) AS embedded_in_batch",
             )
         )
-        self._table.upsert(newer.withColumn("postings", F.expr(_POSTINGS)), batch)
+        self._table.upsert(newer, batch)
         return batch
 
     def follow(self, table: str = CHUNKS) -> int:

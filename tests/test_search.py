@@ -111,6 +111,14 @@ def test_the_synced_index_finds_chunks_nearly_as_good_as_the_exact_ones(spark, a
     assert sum(hit["score"] >= 0.9 * bar[hit["question_id"]] for hit in hits) >= 0.97 * len(hits)
 
 
+def test_the_synced_index_finds_the_best_chunk_even_if_no_word_weighs_much_in_it(spark, tmp_path):
+    words = "ladder safety gloves helmet boots rope".split()
+    texts = [" ".join(words), *(f"{word} {word} other{number}" for word in words for number in range(40))]
+    changes = [change(f"c{999 - number}", 1, "insert", text) for number, text in enumerate(texts)]
+    source = write_tables(tmp_path, chunk_changes=changes, eval_questions=[{"question_id": 1, "query_text": texts[0]}])
+    assert tuples(sync_and_search_index(spark, source, k=1).select("chunk_id", "score")) == [("c999", pytest.approx(1))]
+
+
 def test_the_synced_index_finds_an_inserted_chunk_and_loses_a_deleted_one(spark, workspace, tmp_path):
     def best(*changes):
         source = write_tables(tmp_path, chunk_changes=changes)
