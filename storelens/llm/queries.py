@@ -8,13 +8,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storelens.llm.decontamination import flag_contaminated
+from storelens.llm.divergence import audit_sources
 from storelens.llm.jaccard import similarity_groups
 from storelens.llm.language_id import fit_languages, identify_languages
 from storelens.llm.licenses import scan_licenses
 from storelens.llm.line_templates import drop_boilerplate
 from storelens.llm.lm_scoring import score_documents
+from storelens.llm.manifest import Manifest
 from storelens.llm.packing import pack_documents
 from storelens.llm.quality import fit_log_ratios, judge_quality
+from storelens.llm.quality_classifier import classify_quality
 from storelens.llm.repeats import remove_repeats
 from storelens.llm.tables import read_corpus, trusted_ids
 
@@ -80,5 +83,25 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     return score_documents(read_corpus(spark, folder, "documents"), _in_test_fold(7))
 
 
-def _in_test_fold(folds: int) -> Column:
-    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == 2
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's chance of being good, by a model that was not shown the labels of a third of them."""
+    held_out = _in_test_fold(3, fold=1)
+    trusted = read_corpus(spark, folder, "labels").where(~held_out).where("quality = 1")
+    scores, _ = classify_quality(read_corpus(spark, folder, "documents"), trusted)
+    return scores.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each source's wording is from the other sources of its language, and which terms it favours."""
+    return audit_sources(read_corpus(spark, folder, "documents"))
+
+
+def audited_copy(documents: DataFrame, copy: DataFrame) -> DataFrame:
+    """Every document's entry in a new manifest, with a digest of its proof, and whether the copy has it unchanged."""
+    proof = "sha2(concat_ws('', transform(proof, step -> step.before || step.after)), 256) AS proof_sha256"
+    verdicts = Manifest.build(documents).verify(copy)
+    return verdicts.selectExpr("doc_id", "leaf", "subroot", "root", proof, "folded_root", "verified")
+
+
+def _in_test_fold(folds: int, fold: int = 2) -> Column:
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == fold

@@ -58,3 +58,31 @@ SELECT doc_id, held_out, count(*) AS n_tokens, count(seen) AS n_known, train_tok
     sum(log10((coalesce(seen, 0) + 1) / (train_tokens + kinds + 1))) AS base_score
 FROM tokens LEFT JOIN counts USING (token), totals GROUP BY ALL
 """
+
+SOURCE_DIVERGENCE = rf"""
+WITH texts AS (
+    SELECT row_number() OVER () AS document, coalesce(lang, '') AS lang, coalesce(source, '') AS source,
+        regexp_extract_all({_LOWERED}, '[^\x00-\x40\x5B-\x60\x7B-\x7F]+') AS terms
+    FROM documents
+), uses AS (
+    SELECT document, lang, source, unnest(terms) AS term FROM texts
+), kept AS (
+    SELECT lang, term, count(*) AS in_language FROM uses GROUP BY ALL HAVING count(DISTINCT document) >= 30
+), counts AS (
+    SELECT lang, source, term, in_language, count(document) AS own
+    FROM (SELECT DISTINCT lang, source FROM texts) LEFT JOIN kept USING (lang) LEFT JOIN uses USING (lang, source, term)
+    GROUP BY ALL
+), shares AS (
+    SELECT lang, source, term, own, 1 + 1000000000 * (own + 5) // sum(own + 5) OVER whole AS p,
+        1 + 1000000000 * (in_language + 5) // sum(in_language + 5) OVER whole AS q
+    FROM counts WINDOW whole AS (PARTITION BY lang, source)
+), findings AS (
+    SELECT a.lang, a.source, 'pair' AS part, b.source AS item, sum(abs(a.p - b.p)) AS value
+    FROM shares a JOIN shares b ON a.lang = b.lang AND a.term IS NOT DISTINCT FROM b.term AND a.source <> b.source
+    GROUP BY ALL
+    UNION ALL SELECT lang, source, 'term', term, p - q FROM shares WHERE own > 0 AND p > q
+)
+SELECT lang, source, part, item, value::BIGINT AS value,
+    (row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, item))::INT AS rank
+FROM findings QUALIFY part = 'pair' OR rank <= 50
+"""

@@ -17,7 +17,7 @@ DOCUMENTS = "doc_id bigint, text string"
 
 # Names that the operators use for columns of their own.
 CLASHING = """at words tokens shard kept score held_out line number size id group count row document seed trusted
-    passage n_words component_id position start slice""".split()
+    passage n_words component_id position start slice term digest tree width features""".split()
 
 
 def prose(seed: int, words: int) -> str:
