@@ -1,9 +1,9 @@
-"""Two ways to keep an expression cheap."""
+"""Ways to keep an expression cheap."""
 
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,3 +21,8 @@ def evaluated_once(costly: Column) -> Column:
     Catalyst copies a plain column into later filters and lambdas, where it is computed again each time.
     """
     return F.explode(F.array(costly))
+
+
+def bind(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with the value computed once, however often the body uses it, loops included."""
+    return F.transform(F.array(value), body)[0]

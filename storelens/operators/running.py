@@ -44,6 +44,15 @@ def with_running_max(
     return rows.select(*sliced.columns, F.greatest("_earlier", F.max(value).over(within_slice)).alias(name)).drop(SLICE)
 
 
+def with_sum_before(
+    sliced: DataFrame, name: str, value: str, group_by: Sequence[str], order_by: Sequence[str]
+) -> DataFrame:
+    """Add the sum of ``value``, which must not be null, over the earlier rows of each row's group."""
+    rows, within_slice = _with_earlier(sliced, group_by, order_by, value, F.sum)
+    before = F.expr("coalesce(_earlier, 0)") + F.sum(value).over(within_slice) - F.col(value)
+    return rows.select(*sliced.columns, before.alias(name)).drop(SLICE)
+
+
 def _with_earlier(
     sliced: DataFrame,
     group_by: Sequence[str],
