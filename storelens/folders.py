@@ -1,10 +1,11 @@
-"""Folders on the file system that the cluster shares. Nothing here deletes anything."""
+"""Folders on the file system that the cluster shares."""
 
 from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from datetime import UTC, datetime
 from typing import NamedTuple
 
 from py4j.java_gateway import JavaObject
@@ -12,13 +13,22 @@ from pyspark.sql import SparkSession
 
 _MARKER = "_COMPLETE"
 
+# The version folders that this process has made. No other is ever removed.
+_own_versions: set[str] = set()
+
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder for intermediate results: ``spark.checkpoint.dir`` or, where that is unset, one in the warehouse."""
+    """The folder for intermediate results: ``spark.checkpoint.dir`` or, where that is unset, one in the warehouse.
+
+    On a cluster, a warehouse on one machine's own disk is refused, since the other machines could not read it.
+    """
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if context.getCheckpointDir() is None:
-        context.setCheckpointDir(configured or f"{spark.conf.get('spark.sql.warehouse.dir')}/checkpoints")
+        folder = configured or f"{spark.conf.get('spark.sql.warehouse.dir')}/checkpoints"
+        if not configured and folder.startswith("file:") and context.master.partition("[")[0] != "local":
+            raise ValueError(f"{folder} is not shared; set spark.checkpoint.dir to a folder that all executors reach")
+        context.setCheckpointDir(folder)
     return (configured or context.getCheckpointDir()).rstrip("/")
 
 
@@ -33,8 +43,29 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(location)
 
 
+def touch(spark: SparkSession, path: str) -> None:
+    """Write an empty file, as a mark that is either there or not."""
+    files, location = _locate(spark, path)
+    files.create(location).close()
+
+
+def size(spark: SparkSession, folder: str) -> int:
+    files, location = _locate(spark, folder)
+    return files.getContentSummary(location).getLength()
+
+
+def files_in(spark: SparkSession, folder: str) -> Iterator[tuple[str, int, datetime]]:
+    """The name, size and modification time of a folder's files. HDFS and object stores are asked a page at a time."""
+    files, location = _locate(spark, folder)
+    entries = files.listStatusIterator(location)
+    while entries.hasNext():
+        if (entry := entries.next()).isFile():
+            modified = datetime.fromtimestamp(entry.getModificationTime() / 1000, UTC)
+            yield entry.getPath().getName(), entry.getLen(), modified
+
+
 class Version(NamedTuple):
-    """A completely written subfolder. It stands for the ``span`` numbers that end with ``number``."""
+    """A subfolder that stands for the ``span`` numbers that end with ``number``."""
 
     number: int
     span: int
@@ -48,23 +79,38 @@ def new_version(spark: SparkSession, folder: str, number: int, span: int = 1) ->
     Every attempt has a path of its own, so a stopped one never harms a version that readers rely on.
     """
     path = f"{folder}/{number:012d}-{span}-{uuid.uuid4().hex}"
+    _own_versions.add(path)
     yield path
-    files, marker = _locate(spark, f"{path}/{_MARKER}")
-    files.create(marker).close()
+    touch(spark, f"{path}/{_MARKER}")
+
+
+def attempts(spark: SparkSession, folder: str) -> list[Version]:
+    """All versions that were begun, newest first."""
+    files, root = _locate(spark, folder)
+    names = (entry.getPath().getName() for entry in files.globStatus(root.suffix("/[0-9]*-*-*")) or ())
+    return sorted((Version(*map(int, name.split("-")[:2]), f"{folder}/{name}") for name in names), reverse=True)
 
 
 def newest_versions(
     spark: SparkSession, folder: str, wanted: Callable[[Version], bool] = lambda version: True
 ) -> Iterator[Version]:
     """The wanted versions that were written to the end, newest first. Only wanted ones are looked into."""
-    files, root = _locate(spark, folder)
-    entries = (entry.getPath().getName() for entry in files.globStatus(root.suffix("/[0-9]*-*-*")) or ())
-    versions = (Version(*map(int, name.split("-")[:2]), f"{folder}/{name}") for name in entries)
-    for version in sorted(versions, reverse=True):
+    for version in attempts(spark, folder):
         if wanted(version) and exists(spark, f"{version.path}/{_MARKER}"):
             yield version
 
 
+def remove_own(spark: SparkSession, version: Version) -> bool:
+    """Remove a version if this process made it, and say whether it did. It stops being complete before any row goes."""
+    if version.path not in _own_versions:
+        return False
+    files, location = _locate(spark, version.path)
+    files.delete(location.suffix(f"/{_MARKER}"), False)
+    files.delete(location, True)
+    _own_versions.remove(version.path)
+    return True
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """Hadoop's file system for a path, and the path in its terms."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)

@@ -2,26 +2,29 @@
 
 from __future__ import annotations
 
-import logging
 import re
 import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storelens.folders import shared_folder
 from storelens.settings import Settings
 
-log = logging.getLogger(__name__)
+# How the name of the table that holds a view's rows goes on from the view's.
+_EDITION = "__[0-9a-f]{32}"
 
 
 @dataclass(frozen=True)
 class Workspace:
     """Stores tables as ``{schema}.{prefix}_{name}{postfix}``, so that users can share a schema.
 
+    That name is a view of the table's latest edition. A replacement writes a new edition and then alters the view,
+    which is one step of the catalog, so after a stop at any point the name reads as the old rows or the new ones.
+    A name has one writer at a time.
+
     With ``buckets``, tables that are mostly joined to each other are stored in that many buckets by their key.
     """
 
@@ -80,60 +83,70 @@ class Workspace:
         comment: str,
         column_comments: Mapping[str, str] | None = None,
         bucket_by: str | None = None,
+        partition_by: str | None = None,
     ) -> DataFrame:
         """Create or replace a described table, and return it as read back from the catalog."""
         self.ensure_schema()
         if column_comments:
             rows = rows.select([F.col(c).alias(c, metadata={"comment": column_comments[c]}) for c in rows.columns])
-        self._overwrite(name, rows, bucket_by if self.buckets else None)
-        self.spark.sql(f"COMMENT ON TABLE {self.table(name)} IS ?", [comment])
+        writer = rows.write
+        if bucket_by and self.buckets:
+            writer = rows.repartition(self.buckets, bucket_by).write.bucketBy(self.buckets, bucket_by)
+        superseded, edition = self._editions(name), f"{self.table(name)}__{uuid.uuid4().hex}"
+        writer.saveAsTable(edition, partitionBy=partition_by)
+        self._switch(name, edition)
+        self.set_properties(name, {"comment": comment})
+        self._drop_editions(superseded)
         return self.read(name)
 
     def set_properties(self, name: str, properties: Mapping[str, str]) -> None:
         pairs = ", ".join(f":key{number} = :value{number}" for number in range(len(properties)))
         values = {f"key{number}": key for number, key in enumerate(properties)}
         values |= {f"value{number}": value for number, value in enumerate(properties.values())}
-        self.spark.sql(f"ALTER TABLE {self.table(name)} SET TBLPROPERTIES ({pairs})", values)
+        self.spark.sql(f"ALTER {self._kind(name)} {self.table(name)} SET TBLPROPERTIES ({pairs})", values)
 
     def properties(self, name: str) -> dict[str, str]:
         """The table's properties; none if it does not exist."""
         if not self.exists(name):
             return {}
-        return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.table(name)}").collect())
+        listed = self.spark.sql(f"SHOW TBLPROPERTIES {self.table(name)}").collect()
+        return {key: value for key, value in listed if key != "comment"}
 
     def drop(self, name: str) -> None:
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.table(name)}")
+        self.spark.sql(f"DROP {self._kind(name)} IF EXISTS {self.table(name)}")
+        self._drop_editions(self._editions(name))
 
     def schema_tables(self) -> list[str]:
         """The stored names of all tables in the schema, other users' too."""
+        return [table for table in self._listed("*") if not re.search(f"{_EDITION}$", table)]
+
+    def _kind(self, name: str) -> str:
+        """Another program may have made a plain table under the name."""
+        is_view = self.exists(name) and self.spark.catalog.getTable(self.table(name)).tableType == "VIEW"
+        return "VIEW" if is_view else "TABLE"
+
+    def _switch(self, name: str, edition: str) -> None:
+        """The properties vouch for the old rows, so they go first."""
+        view = self.table(name)
+        if self._kind(name) == "TABLE":
+            self.spark.sql(f"DROP TABLE IF EXISTS {view}")
+            self.spark.sql(f"CREATE VIEW {view} AS SELECT * FROM {edition}")
+            return
+        if keys := list(self.properties(name)):
+            self.spark.sql(f"ALTER VIEW {view} UNSET TBLPROPERTIES ({', '.join('?' * len(keys))})", keys)
+        self.spark.sql(f"ALTER VIEW {view} AS SELECT * FROM {edition}")
+
+    def _editions(self, name: str) -> list[str]:
+        """The edition in use, and any that a stopped replacement left behind."""
+        stored = self.stored_name(name).lower()
+        return [table for table in self._listed(f"{stored}__*") if re.fullmatch(stored + _EDITION, table)]
+
+    def _drop_editions(self, editions: list[str]) -> None:
+        for edition in editions:
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.schema}.{edition}")
+
+    def _listed(self, pattern: str) -> list[str]:
         if not self.spark.catalog.databaseExists(self.schema):
             return []
-        listed = self.spark.sql(f"SHOW TABLES IN {self.schema}").collect()
+        listed = self.spark.sql(f"SHOW TABLES IN {self.schema} LIKE '{pattern}'").collect()
         return sorted(row.tableName for row in listed if not row.isTemporary)
-
-    def _overwrite(self, name: str, rows: DataFrame, bucket_by: str | None) -> None:
-        """An existing table is given up only once its successor is completely written under another name."""
-        if not self.exists(name):
-            self._create(name, rows, bucket_by, beside=False)
-            return
-        draft = f"{name}_{uuid.uuid4().hex}"
-        lies_beside = self.spark.catalog.getTable(self.table(name)).tableType == "EXTERNAL"
-        self._create(draft, rows, bucket_by, lies_beside)
-        self.drop(name)
-        self.spark.sql(f"ALTER TABLE {self.table(draft)} RENAME TO {self.table(name)}")
-        self.spark.catalog.refreshTable(self.table(name))
-
-    def _create(self, name: str, rows: DataFrame, bucket_by: str | None, beside: bool) -> None:
-        writer = rows.write
-        if bucket_by:
-            writer = rows.repartition(self.buckets, bucket_by).write.bucketBy(self.buckets, bucket_by)
-        if beside:
-            writer = writer.option("path", f"{self.folder}/tables/{self.stored_name(name)}-{uuid.uuid4().hex}")
-        try:
-            writer.saveAsTable(self.table(name))
-        except PySparkException as error:
-            if error.getCondition() != "LOCATION_ALREADY_EXISTS":
-                raise
-            # Probably left by a stopped write, but the catalog cannot vouch for that, so they stay.
-            log.warning("Files unknown to the catalog lie in the folder of %s; writing beside them", self.table(name))
-            self._create(name, rows, bucket_by, beside=True)

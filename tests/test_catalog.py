@@ -1,6 +1,7 @@
 """Settings, workspaces, publishing and cleanup."""
 
 from dataclasses import replace
+from itertools import groupby
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -51,6 +52,39 @@ def test_the_shared_folder_is_the_configured_one_or_else_lies_in_the_warehouse()
     assert shared_folder(Mock(**{"conf.get.return_value": "hdfs:///shared/"})) == "hdfs:///shared"
 
 
+def test_a_cluster_refuses_a_folder_on_one_machine():
+    cluster = Mock(conf={"spark.sql.warehouse.dir": "file:/home/kim/warehouse"})
+    cluster.sparkContext.configure_mock(master="yarn", **{"getCheckpointDir.return_value": None})
+    with pytest.raises(ValueError, match="set spark.checkpoint.dir"):
+        shared_folder(cluster)
+
+
+def test_before_every_step_of_a_replacement_the_name_reads_as_the_old_table_or_the_new(spark, workspace, monkeypatch):
+    workspace.replace("t", spark.range(3), "numbers")
+    workspace.set_properties("t", {"checked": "true"})
+    seen, run = [], spark.sql
+
+    def look_then_run(*statement):
+        checked = "checked" in dict(run(f"SHOW TBLPROPERTIES {workspace.table('t')}").collect())
+        seen.append((tuples(workspace.read("t")), checked))
+        return run(*statement)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(spark, "sql", look_then_run)
+        workspace.replace("t", spark.range(1).selectExpr("'new' AS word"), "other columns")
+    old, new = [(0,), (1,), (2,)], [("new",)]
+    assert [state for state, _ in groupby(seen)] == [(old, True), (old, False), (new, False)]
+    assert len(spark.catalog.listTables(workspace.schema)) == 2
+    workspace.drop("t")
+    assert spark.catalog.listTables(workspace.schema) == []
+
+
+def test_a_plain_table_of_another_program_can_be_replaced(spark, workspace):
+    workspace.ensure_schema()
+    spark.range(3).write.saveAsTable(workspace.table("t"))
+    assert workspace.replace("t", spark.range(1), "numbers").count() == 1
+
+
 def test_a_failed_replacement_leaves_the_old_table_as_it_was(spark, workspace):
     workspace.replace("t", spark.range(3), "numbers")
     with pytest.raises(Exception, match="lost executor"):
