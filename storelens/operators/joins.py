@@ -109,6 +109,24 @@ def near_keys(frame: DataFrame, partner: DataFrame, key: str, stretches: int = 3
     return frame.where(" OR ".join(f"({key} >= {low}L AND {key} <= {high}L)" for _, low, high in sorted(bounds)))
 
 
+def few_values(frame: DataFrame, value: Column | str, most: int) -> list | None:
+    """The distinct values other than null, or None if there are more than ``most``."""
+    values = frame.select(value).toDF("value").dropna().distinct().limit(most + 1).toArrow()["value"]
+    return values.to_pylist() if len(values) <= most else None
+
+
+def is_among(column: str, values: Sequence[int] | Sequence[str]) -> Column:
+    """``isin`` for thousands of values, which would each be a call into the JVM. No text can end its literal."""
+    literals = (f"string(X'{value.encode().hex()}')" if isinstance(value, str) else f"{value:d}" for value in values)
+    return F.expr(f"{column} IN ({', '.join(literals)})" if values else "false")
+
+
+def near_values(frame: DataFrame, partner: DataFrame, key: str, most: int = 10_000) -> DataFrame:
+    """Name the partner's keys to the frame's scan, unless they are over ``most``. The caller still has to join."""
+    values = few_values(partner, key, most)
+    return frame if values is None else frame.where(is_among(key, values))
+
+
 def having_keys(frame: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in ``keys``; null equals null."""
     return _filter_by_keys(frame, keys, on, "left_semi")

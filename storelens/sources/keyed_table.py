@@ -4,39 +4,59 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from storelens.folders import Version, exists, new_version, newest_versions
+from storelens import folders
+from storelens.folders import Version, new_version, newest_versions
 from storelens.operators.frames import materialize, small_frame, union_all
-from storelens.operators.joins import having_keys, lacking_keys
-from storelens.sources.file_ranges import key_ranges, touched_files
+from storelens.operators.joins import few_values, having_keys, is_among, lacking_keys
 
-# Spark passes over a subfolder of this kind of name when it scans a batch.
-_RANGES = "_index/ranges"
+# Spark passes over files and subfolders with names of this kind when it scans a batch.
+_FILTERED, _OLDEST_KEPT, _ATTACHED = "_FILTERED", "_OLDEST_KEPT", "_attached"
+_KEY_HASH = "_key_hash"
+# A row group is asked for up to so many keys at once, so its filter may err only very seldom on each.
+_LOOKED_UP_KEYS, _FALSE_ALARMS = 100_000, 1e-6
+
+
+class ExpiredVersionError(LookupError):
+    """A version was asked for that the table no longer keeps."""
+
+
+class Expiry(NamedTuple):
+    """What an expiry did. ``left_over`` are the folders that no kept version needs, but that another run wrote."""
+
+    kept: range
+    expired: range
+    kept_bytes: int
+    removed_bytes: int
+    left_over: list[str]
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table written in numbered batches, each replacing all rows of the keys it holds.
+    """A table written in numbered batches, each replacing all rows of the keys it holds and making a new version.
 
     An upsert writes its own rows only, however large the table is, and shows either wholly or not at all.
     To keep reads short, every ``fold_every`` batches are folded into one folder, every ``fold_every`` of
-    those again, and so on; a row is thus rewritten only logarithmically often. Folded folders are no longer
-    read and are left to the storage's retention rules. A table has one writer at a time.
+    those again, and so on; a row is thus rewritten only logarithmically often. A table has one writer at a time.
 
-    A batch that comes from over ``ranged_bytes`` of input is stored in the order of its key, with each file's range
-    of the first key column. Looking up keys then opens only the files that can hold them.
+    A batch that comes from over ``large_bytes`` of input is sorted by ``order_by``, or else its key, and has a Parquet
+    Bloom filter of the keys in each group of ``group_rows``. A lookup then reads only the groups that hold its keys,
+    however widely they are scattered.
     """
 
     spark: SparkSession
     folder: str
     schema: str
     key: Sequence[str]
+    order_by: Sequence[str] = ()
     fold_every: int = 8
-    ranged_bytes: int = 128 * 2**20
+    large_bytes: int = 128 * 2**20
+    group_rows: int = 4096
 
     @property
     def columns(self) -> list[str]:
@@ -44,50 +64,101 @@ class KeyedTable:
 
     def last_batch(self) -> int:
         """The number of the latest complete batch, or -1."""
-        return max((layer.number for layer in self._layers()), default=-1)
-
-    def read(self, keys: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those whose key occurs in ``keys``."""
-        rows = self._resolve(self._layers(), keys)
+        return next((version.number for version in newest_versions(self.spark, self.folder)), -1)
+
+    def versions(self) -> range:
+        """The batches as of which the table can be read."""
+        marked = newest_versions(self.spark, self.folder, lambda version: self._has(version, _OLDEST_KEPT))
+        return range(next((version.number for version in marked), 0), self.last_batch() + 1)
+
+    def read(self, keys: DataFrame | None = None, version: int | None = None) -> DataFrame:
+        """The rows as of a version, by default the latest; with ``keys``, only those whose key occurs there."""
+        if version is not None and version not in (kept := self.versions()):
+            error, reason = (ExpiredVersionError, "expired") if version < kept.start else (LookupError, "is to come")
+            raise error(f"Version {version} of {self.folder} {reason}; it has versions {kept.start} to {kept.stop - 1}")
+        rows = self._resolve(self._layers(version), keys)
         return rows if keys is None else having_keys(rows, keys, self.key)
 
     def read_appended(self, keys: DataFrame) -> DataFrame:
-        """A plain scan of the files that can hold the keys, for a table in which no key is ever written twice."""
-        return self._scan(*self._layers(), keys=keys)
+        """A plain scan of the rows that may have the keys, for a table in which no key is ever written twice."""
+        return union_all(self._scans(self._layers(), keys))
 
     def read_batch(self, batch: int) -> DataFrame:
         """The rows that one batch wrote."""
-        return self._scan(next(newest_versions(self.spark, self.folder, lambda version: version[:2] == (batch, 1))))
+        return self._resolve([self._written_as(batch)])
 
-    def upsert(self, rows: DataFrame, batch: int) -> None:
-        """Store ``rows`` as the next batch. Replaying the latest batch changes nothing."""
+    def read_attached(self, batch: int, name: str, schema: str) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(f"{self._written_as(batch).path}/{_ATTACHED}/{name}")
+
+    def upsert(self, rows: DataFrame, batch: int, **attached: DataFrame) -> None:
+        """Store ``rows`` as the next batch, together with any ``attached`` tables. A replay changes nothing."""
         last = self.last_batch()
         if batch == last:
             return
         if batch != last + 1:
             raise ValueError(f"{self.folder} is at batch {last}; batch {batch} belongs to another history")
-        self._write(rows, batch, 1)
+        self._write(rows, batch, 1, **attached)
         span = 1
         while batch and batch % (span * self.fold_every) == 0:
             span *= self.fold_every
         if span > 1:
-            self._write(self._resolve([layer for layer in self._layers() if layer.number > batch - span]), batch, span)
+            self._fold([layer for layer in self._layers() if layer.number - layer.span >= batch - span])
+
+    def expire(self, keep: int) -> Expiry:
+        """Give up all but the newest ``keep`` versions, and remove the folders of this run that they do not need.
 
-    def _write(self, rows: DataFrame, batch: int, span: int) -> None:
+        Once the later batches have half as many rows as the first, all are folded into one, so the stored size follows
+        the number of keys. Folders stay for as long as a reader of any kept version may have opened them.
+        """
+        if keep < 1:
+            raise ValueError("The latest version has to be kept")
+        versions, layers = self.versions(), self._layers()
+        if len(layers) > 1 and 2 * union_all(self._scans(layers[1:])).count() >= self._resolve(layers[:1]).count():
+            self._fold(layers)
+        kept, expired = versions[-keep:], versions[:-keep]
+        if expired:
+            folders.touch(self.spark, f"{self._written_as(kept.start).path}/{_OLDEST_KEPT}")
+        begun, beneath = folders.attempts(self.spark, self.folder), self._layers(kept.start - 1)
+        stored = {version: folders.size(self.spark, version.path) for version in begun}
+        unneeded = [version for version in stored if version.number < kept.start and version not in beneath]
+        removed = [version for version in unneeded if folders.remove_own(self.spark, version)]
+        needed_bytes = sum(size for version, size in stored.items() if version not in unneeded)
+        left_over = [version.path for version in unneeded if version not in removed]
+        return Expiry(kept, expired, needed_bytes, sum(stored[version] for version in removed), left_over)
+
+    def _fold(self, layers: Sequence[Version]) -> None:
+        if len(layers) > 1:
+            self._write(self._resolve(layers), layers[-1].number, sum(layer.span for layer in layers))
+
+    def _write(self, rows: DataFrame, batch: int, span: int, **attached: DataFrame) -> None:
         rows = rows.to(StructType.fromDDL(self.schema))
         with new_version(self.spark, self.folder, batch, span) as path:
-            if _input_bytes(rows) <= self.ranged_bytes:
+            if _input_bytes(rows) <= self.large_bytes:
                 rows.write.parquet(path)
             else:
-                materialize(rows).orderBy(*self.key).write.parquet(path)
-                key_ranges(self._scan(Version(batch, span, path)), self.key[0]).write.parquet(f"{path}/{_RANGES}")
-
-    def _layers(self) -> list[Version]:
-        """The fewest folders that hold every batch once, oldest first."""
+                layout = {
+                    "parquet.block.row.count.limit": self.group_rows,
+                    f"parquet.bloom.filter.expected.ndv#{_KEY_HASH}": self.group_rows,
+                    f"parquet.bloom.filter.fpp#{_KEY_HASH}": _FALSE_ALARMS,
+                }
+                ordered = materialize(rows).orderBy(*self.order_by, *self.key)
+                ordered.withColumn(_KEY_HASH, F.xxhash64(*self.key)).write.options(**layout).parquet(path)
+                folders.touch(self.spark, f"{path}/{_FILTERED}")
+            for name, table in attached.items():
+                table.write.parquet(f"{path}/{_ATTACHED}/{name}")
+
+    def _has(self, layer: Version, mark: str) -> bool:
+        return folders.exists(self.spark, f"{layer.path}/{mark}")
+
+    def _written_as(self, batch: int) -> Version:
+        return next(newest_versions(self.spark, self.folder, lambda version: version[:2] == (batch, 1)))
+
+    def _layers(self, last: int | None = None) -> list[Version]:
+        """The fewest folders that hold every batch up to the last one once, oldest first."""
         layers: list[Version] = []
 
         def comes_before(version: Version) -> bool:
-            return not layers or version.number == layers[0].number - layers[0].span
+            return version.number == layers[0].number - layers[0].span if layers else last in (None, version.number)
 
         for version in newest_versions(self.spark, self.folder, comes_before):
             layers.insert(0, version)
@@ -98,24 +169,33 @@ class KeyedTable:
 
         With ``keys``, this holds for those keys only.
         """
-        if len(layers) < 2:
-            return self._scan(*layers, keys=keys)
-        oldest, *later = (self._scan(layer, keys=keys).withColumn("_batch", F.lit(layer.number)) for layer in layers)
-        patches = union_all(later)
-        age = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc("_batch")))
+        oldest, *later = self._scans(layers, keys)
+        if not later:
+            return oldest
+        patches = union_all(patch.withColumn("_place", F.lit(place)) for place, patch in enumerate(later))
+        age = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc("_place")))
         newest = patches if len(later) == 1 else patches.withColumn("_age", age).where("_age = 1")
-        return lacking_keys(oldest, patches, self.key).unionByName(newest.drop("_age")).drop("_batch")
-
-    def _scan(self, *layers: Version, keys: DataFrame | None = None) -> DataFrame:
-        paths = []
-        for layer in layers:
-            if keys is not None and exists(self.spark, ranges := f"{layer.path}/{_RANGES}"):
-                paths += touched_files(self.spark.read.parquet(ranges), keys, self.key[0])
-            else:
-                paths.append(layer.path)
-        if not paths:
-            return small_frame(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        return lacking_keys(oldest, patches, self.key).unionByName(newest.drop("_age", "_place"))
+
+    def _scans(self, layers: Sequence[Version], keys: DataFrame | None = None) -> list[DataFrame]:
+        filtered = [] if keys is None else [layer for layer in layers if self._has(layer, _FILTERED)]
+        wanted = self._may_be_among(keys) if filtered else None
+
+        def scan(layer: Version) -> DataFrame:
+            if layer not in filtered:
+                return self.spark.read.schema(self.schema).parquet(layer.path)
+            hashed = self.spark.read.schema(f"{self.schema}, {_KEY_HASH} bigint").parquet(layer.path)
+            return hashed.where(wanted).drop(_KEY_HASH)
+
+        return [scan(layer) for layer in layers] or [small_frame(self.spark, [], self.schema)]
+
+    def _may_be_among(self, keys: DataFrame) -> Column:
+        """A condition that reaches the scan: the keys' hashes or, if they are too many to list, their range."""
+        schema, first = StructType.fromDDL(self.schema), F.col(self.key[0])
+        typed = [F.col(name).cast(schema[name].dataType) for name in self.key]
+        if (hashes := few_values(keys, F.xxhash64(*typed), _LOOKED_UP_KEYS)) is not None:
+            return is_among(_KEY_HASH, hashes)
+        return first.between(*keys.agg(F.min(first), F.max(first)).first()) | first.isNull()
 
 
 def _input_bytes(frame: DataFrame) -> int:

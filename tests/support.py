@@ -80,6 +80,14 @@ def physical_plan(frame: DataFrame) -> str:
     return frame._sc._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), "formatted")
 
 
+def scanned(frame: DataFrame, metric: str) -> int:
+    """Run a frame of the ``static`` session, and add up a metric of its file scans."""
+    frame.collect()
+    leaves = frame._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = (leaf for leaf in map(leaves.apply, range(leaves.size())) if leaf.nodeName().startswith("Scan parquet"))
+    return sum(scan.metrics().apply(metric).value() for scan in scans)
+
+
 def _sort_key(row: Sequence) -> tuple:
     exact = [(value is None, value) for value in row if not isinstance(value, float | list)]
     return repr(exact), [round(value, 5) for value in row if isinstance(value, float)]

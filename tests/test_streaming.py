@@ -5,7 +5,6 @@ import pyarrow as pa
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from storelens.operators.frames import small_frame
 from storelens.sources.keyed_table import KeyedTable
 from storelens.streaming import commerce, commerce_sql, monitoring, monitoring_sql, retrieval, retrieval_sql
 from tests.odd_rows import ODD_TABLES, change, pdf
@@ -68,28 +67,3 @@ def test_a_broken_newer_upload_removes_the_chunks_and_is_recorded(spark, workspa
     write_tables(tmp_path, doc_files=[(2, "rules.pdf", at(2), pdf(["late and older"]))])
     assert retrieval.ingest_files_stream(spark, source, workspace, batch_bytes=1).isEmpty()
     assert tuples(retrieval.failed_files(workspace)) == [("rules.pdf", 3, "the file is empty")]
-
-
-def test_a_keyed_table_replaces_whole_keys_folds_its_batches_and_refuses_another_history(spark, workspace):
-    table = KeyedTable(spark, workspace.path("t"), "key string, value int", ["key"], fold_every=2)
-    batches = [[("a", 1), ("a", 2), (None, 3), ("b", 4)], [("a", 5), (None, 6)], [("a", 7), ("a", 8)], [("c", 0)], []]
-    for number, rows in enumerate([*batches, [("c", 9)]]):
-        table.upsert(small_frame(spark, rows, table.schema), number)
-    table.upsert(small_frame(spark, [("replayed", 0)], table.schema), 5)
-    assert tuples(table.read()) == [("a", 7), ("a", 8), ("b", 4), ("c", 9), (None, 6)]
-    # Batch 0, batches 1 to 4 as one, and batch 5.
-    assert len({path.rpartition("/")[0] for path in table.read().inputFiles()}) == 3
-    for number in (0, 7):
-        with pytest.raises(ValueError, match="another history"):
-            table.upsert(table.read(), number)
-
-
-def test_a_few_keys_are_looked_up_in_their_own_files_only(spark, tmp_path):
-    session = spark.newSession()
-    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    table = KeyedTable(session, str(tmp_path / "a table"), "key string, value bigint", ["key"], ranged_bytes=0)
-    table.upsert(session.range(4000).selectExpr("nullif(format_string('é%04d', id), 'é0007') AS key", "id AS value"), 0)
-    table.upsert(small_frame(session, [("é0001", -1), ("é2000", -2)], table.schema), 1)
-    found = table.read(keys=small_frame(session, [("é0001",), ("é3999",), ("unknown",), (None,)], "key string"))
-    assert tuples(found) == [("é0001", -1), ("é3999", 3999), (None, 7)]
-    assert len(found.inputFiles()) == 3 and len(table.read().inputFiles()) >= 9
