@@ -26,7 +26,7 @@ PART_ROWS, WIDEST = 8192, 256
 LEAF_ROWS = 256
 ROOT = 0
 
-_CENTRES = "cell bigint, parent bigint, part bigint, weight double, centre array<double>"
+_CENTRES = "cell bigint, parent bigint, part bigint, children int, weight double, centre array<double>"
 
 
 def tree_shape(vectors: int, widest: int = WIDEST) -> tuple[int, int]:
@@ -46,48 +46,17 @@ def grow_tree(
     most_parts, merged_at_once = math.ceil(total / part_rows), max(2, part_rows // children)
     members, tree = vectors.selectExpr("*", f"{ROOT}L AS cell", f"{most_parts}L AS parts"), []
 
-    def cluster(rows: pa.Table) -> pa.Table:
-        points = to_matrix(rows["centre"]) if "weight" in rows.column_names else unit_rows(to_matrix(rows["features"]))
-        weights = rows["weight"].to_numpy() if "weight" in rows.column_names else np.ones(len(rows))
-        centres, weights = local_centres(points, weights, children)
-        parents, parts = (rows[name].to_numpy()[: len(centres)] for name in ("parent", "part"))
-        columns = [parents * children + np.arange(len(centres)), parents, parts, weights, to_lists(centres)]
-        return pa.table(columns, ["cell", "parent", "part", "weight", "centre"])
-
-    def place(features: pa.Array, cells: pa.Table) -> pa.StructArray:
-        cells = cells.sort_by("cell")
-        chosen = nearest(unit_rows(to_matrix(features)), to_matrix(cells["centre"]))
-        parts = np.ceil(cells["weight"].to_numpy() / part_rows).astype(np.int64)
-        return pa.StructArray.from_arrays([cells["cell"].to_numpy()[chosen], parts[chosen]], ["cell", "parts"])
-
-    def assign(rows: pa.Table, cells: pa.Table) -> pa.Table:
-        if not len(rows):
-            return rows.drop_columns("part")
-        cell, parts = place(rows["features"], cells).flatten()
-        return rows.drop_columns(["cell", "parts", "part"]).append_column("cell", cell).append_column("parts", parts)
-
     def split_root(cells: pa.Table) -> DataFrame:
-        placed = F.arrow_udf(lambda features: place(features, cells), "cell bigint, parts bigint")("features")
-        return vectors.withColumn("placed", placed).select(*vectors.columns, "placed.*")
-
-    def split_cells(parted: DataFrame, cells: DataFrame) -> DataFrame:
-        # Each part of a cell gets a copy of the cell's children.
-        copies = cells.join(parted.selectExpr("cell AS parent", "parts").distinct(), "parent")
-        copies = copies.selectExpr("parent", "explode(sequence(0L, parts - 1)) AS part", "cell", "weight", "centre")
-        together = parted.groupBy("cell", "part").cogroup(copies.groupBy("parent", "part"))
-        return together.applyInArrow(assign, parted.drop("part").schema.toNullable())
+        placed = F.arrow_udf(lambda features: _place(features, cells, part_rows), "cell bigint, parts bigint")
+        return vectors.withColumn("placed", placed("features")).select(*vectors.columns, "placed.*")
 
     for level in range(levels):
         members = materialize(members) if level else members
         parted = members.withColumn("part", F.pmod(F.xxhash64(vectors.columns[0], F.lit(level)), F.col("parts")))
-        points = parted.selectExpr("cell AS parent", "part", "features")
-        centres, parts = points.groupBy("parent", "part").applyInArrow(cluster, _CENTRES), most_parts
-        while parts > 1:
-            fewer = centres.withColumn("part", F.expr(f"part div {merged_at_once}")).groupBy("parent", "part")
-            centres, parts = fewer.applyInArrow(cluster, _CENTRES), math.ceil(parts / merged_at_once)
+        centres = fit_children(parted.withColumn("children", F.lit(children)), most_parts, merged_at_once)
         if level:
             centres = materialize(centres)
-            members = split_cells(parted, centres)
+            members = assign_children(parted, centres, part_rows)
         else:
             top = centres.toArrow()
             centres = vectors.sparkSession.createDataFrame(top, centres.schema).coalesce(1)
@@ -96,6 +65,41 @@ def grow_tree(
     return members.drop("parts"), union_all(tree)
 
 
+def fit_children(parted: DataFrame, most_parts: int, merged_at_once: int) -> DataFrame:
+    """The centres of up to ``children`` cells under each ``cell``, from the ``features`` of its rows by ``part``."""
+
+    def cluster(rows: pa.Table) -> pa.Table:
+        points = to_matrix(rows["centre"]) if "weight" in rows.column_names else unit_rows(to_matrix(rows["features"]))
+        weights = rows["weight"].to_numpy() if "weight" in rows.column_names else np.ones(len(rows))
+        centres, weights = local_centres(points, weights, rows["children"][0].as_py())
+        parents, parts, children = (rows[name].to_numpy()[: len(centres)] for name in ("parent", "part", "children"))
+        columns = [parents * children + np.arange(len(centres)), parents, parts, children, weights, to_lists(centres)]
+        return pa.table(columns, ["cell", "parent", "part", "children", "weight", "centre"])
+
+    points = parted.selectExpr("cell AS parent", "part", "children", "features")
+    centres, parts = points.groupBy("parent", "part").applyInArrow(cluster, _CENTRES), most_parts
+    while parts > 1:
+        fewer = centres.withColumn("part", F.expr(f"part div {merged_at_once}")).groupBy("parent", "part")
+        centres, parts = fewer.applyInArrow(cluster, _CENTRES), math.ceil(parts / merged_at_once)
+    return centres
+
+
+def assign_children(parted: DataFrame, centres: DataFrame, part_rows: int = PART_ROWS) -> DataFrame:
+    """The rows with the nearest child of their cell as ``cell``, and with that child's number of ``parts``."""
+
+    def assign(rows: pa.Table, cells: pa.Table) -> pa.Table:
+        if not len(rows):
+            return rows.drop_columns("part")
+        cell, parts = _place(rows["features"], cells, part_rows).flatten()
+        return rows.drop_columns(["cell", "parts", "part"]).append_column("cell", cell).append_column("parts", parts)
+
+    # Each part of a cell gets a copy of the cell's children.
+    copies = centres.join(parted.selectExpr("cell AS parent", "parts").distinct(), "parent")
+    copies = copies.selectExpr("parent", "explode(sequence(0L, parts - 1)) AS part", "cell", "weight", "centre")
+    together = parted.groupBy("cell", "part").cogroup(copies.groupBy("parent", "part"))
+    return together.applyInArrow(assign, parted.drop("part").schema.toNullable())
+
+
 def nearest_leaves(queries: DataFrame, tree: DataFrame, levels: int, width: int) -> DataFrame:
     """The queries, which start with an id and have ``features``, each with up to ``width`` leaves as ``block``.
 
@@ -114,6 +118,30 @@ def nearest_leaves(queries: DataFrame, tree: DataFrame, levels: int, width: int)
     return visits
 
 
+def width_for_recall(
+    trials: DataFrame, members: DataFrame, tree: DataFrame, levels: int, k: int, recall: float, first_guess: int
+) -> int:
+    """The narrowest search that reaches this share of the ``k`` nearest members of each ``(trial, features)``.
+
+    The members start with an id and have ``features`` and their ``cell``. All are compared with every trial.
+    """
+    neighbours = top_matches(trials, members.select(members.columns[0], "cell", "features"), vector_cosine, k)
+    neighbours, width = materialize(neighbours.selectExpr("trial", "cell AS block")), first_guess
+    while True:
+        reached = neighbours.join(nearest_leaves(trials, tree, levels, width), ["trial", "block"], "left")
+        widths = reached.select("width_needed").toArrow()[0].fill_null(width + 1).to_numpy()
+        if (needed := np.quantile(widths, recall)) <= width:
+            return math.ceil(needed)
+        width *= 4
+
+
+def _place(features: pa.Array, cells: pa.Table, part_rows: int) -> pa.StructArray:
+    cells = cells.sort_by("cell")
+    chosen = nearest(unit_rows(to_matrix(features)), to_matrix(cells["centre"]))
+    parts = np.ceil(cells["weight"].to_numpy() / part_rows).astype(np.int64)
+    return pa.StructArray.from_arrays([cells["cell"].to_numpy()[chosen], parts[chosen]], ["cell", "parts"])
+
+
 def _nearest_top_cells(queries: DataFrame, tree: DataFrame, width: int) -> DataFrame:
     """The first step down the tree, which shuffles nothing. Ties go to the lowest cell."""
     top = tree.where("level = 0").select("cell", "centre").toArrow().sort_by("cell")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storelens.functions.vectors import unit_rows
-from storelens.operators.cell_tree import PART_ROWS, WIDEST, grow_tree, nearest_leaves, tree_shape
+from storelens.operators.cell_tree import PART_ROWS, WIDEST, grow_tree, nearest_leaves, tree_shape, width_for_recall
 from storelens.operators.clustering import Cells, fit_cells, sample_points
 from storelens.operators.frames import concurrently, materialize, small_frame
 from storelens.operators.matching import top_matches, vector_cosine
@@ -128,11 +128,5 @@ def _probes_needed(members: DataFrame, tree: DataFrame, levels: int, children: i
     points = sample[random.integers(len(sample), size=_TRIAL_QUESTIONS)]
     points = points + unit_rows(random.normal(size=points.shape))
     trials = small_frame(members.sparkSession, enumerate(points.tolist()), "trial int, features array<double>")
-    neighbours = top_matches(trials, members.select("chunk_id", "cell", "features"), vector_cosine, HITS)
-    neighbours, width = neighbours.selectExpr("trial", "cell AS block"), children
-    while True:
-        reached = neighbours.join(nearest_leaves(trials, tree, levels, width), ["trial", "block"], "left")
-        widths = reached.select("width_needed").toArrow()[0].fill_null(width + 1).to_numpy()
-        if (needed := np.quantile(widths, TARGET_RECALL)) <= width:
-            return math.ceil(max(needed, 2 * math.sqrt(children)))
-        width *= 4
+    needed = width_for_recall(trials, members, tree, levels, HITS, TARGET_RECALL, first_guess=children)
+    return max(needed, math.ceil(2 * math.sqrt(children)))

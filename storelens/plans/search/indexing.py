@@ -3,46 +3,35 @@
 from __future__ import annotations
 
 import logging
-from datetime import datetime
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storelens.functions.vectors import hashed_embedding, measured_embedding
-from storelens.operators.frames import materialize, small_frame
+from storelens.functions.times import utc_month
+from storelens.functions.vectors import hashed_embedding
+from storelens.operators.frames import small_frame, union_all
 from storelens.operators.matching import top_matches, vector_cosine
 from storelens.operators.quality import require_key
-from storelens.plans.documents.chunking import (
-    CHUNKS,
-    chunk_parsed_documents,
-    parse_and_chunk_files,
-    readiness,
-    store_chunks,
-)
+from storelens.plans.documents.chunking import chunk_parsed_documents, parse_and_chunk_files, store_chunks
 from storelens.plans.documents.layout import page_elements
 from storelens.plans.documents.sections import section_chunks
 from storelens.plans.search.exact import HITS, SHOWN, search_tokens, with_token_features
-from storelens.plans.search.feed import MID_YEAR, changes_between, latest_changes, live_chunks
-from storelens.sources.keyed_table import KeyedTable
+from storelens.plans.search.feed import MID_YEAR, live_chunks
+from storelens.plans.search.synced import SYNCED, SyncedIndex
 from storelens.sources.tables import Source, read_table
 from storelens.sources.workspace import Workspace
 
 log = logging.getLogger(__name__)
 
-VECTOR_INDEX, TOKEN_INDEX, SYNCED_INDEX = "vector_index", "token_index", "synced_index"
+VECTOR_INDEX, TOKEN_INDEX, MONTHLY_INDEX = "vector_index", "token_index", "monthly_index"
 LAYOUT_ELEMENTS, FAILED_FILES = "layout_elements", "failed_layout_files"
 
 # The property that is set on an index as the last step of building it.
 READY = "storelens.ready"
 
-# What an index copies from the chunk table besides the key.
-SYNCED = ("chunk_to_retrieve", "chunk_to_embed", "source_file")
-
 _TRIAL_QUESTION = "How many days do I have to return a purchase?"
 
-# Cosines of the whole counts tie where they should; those of 32-bit unit vectors differ in the eighth decimal.
-_COUNTS = "transform(vector, w -> float(rint(w * norm))) AS features"
-
 
 def is_ready(workspace: Workspace, index: str) -> bool:
     return workspace.properties(index).get(READY) == "true"
@@ -65,67 +54,6 @@ def search_index(questions: DataFrame, index: DataFrame, k: int = HITS) -> DataF
     return top_matches(asked.where("features IS NOT NULL"), held.where("features IS NOT NULL"), vector_cosine, k)
 
 
-class SyncedIndex:
-    """A vector index that takes changes in any order, any number of times, and embeds only new text.
-
-    A deleted chunk stays as an empty row with its version, so that a late, older change cannot revive it. Each row
-    holds its own vector, so inserts, updates and deletes keep the index current with no training or rebuild.
-    """
-
-    _SCHEMA = """chunk_id string, commit_version bigint, deleted boolean, chunk_to_retrieve string,
-        chunk_to_embed string, source_file string, vector array<float>, embedded_in_batch bigint, norm double"""
-
-    def __init__(self, workspace: Workspace, name: str = SYNCED_INDEX) -> None:
-        self._workspace = workspace
-        self._table = KeyedTable(workspace.spark, workspace.path(name), self._SCHEMA, ["chunk_id"])
-
-    def read(self) -> DataFrame:
-        return self._table.read().where("NOT deleted").drop("deleted", "norm")
-
-    def search(self, questions: DataFrame, k: int = HITS) -> DataFrame:
-        """The ``k`` nearest of all live chunks to each ``query_text``, with their cosines."""
-        held = self._table.read().where("vector IS NOT NULL").selectExpr("chunk_id", *SHOWN, _COUNTS)
-        embedded = questions.select("question_id", measured_embedding("query_text").alias("embedded"))
-        asked = embedded.select("question_id", "embedded.*").dropna(subset="vector")
-        return top_matches(materialize(asked.selectExpr("question_id", _COUNTS)), held, vector_cosine, k)
-
-    def merge(self, changes: DataFrame) -> int:
-        """Apply feed rows as the next batch and return its number. Readers see all of it or none."""
-        batch = self._table.last_batch() + 1
-        stored = self._table.read(keys=changes).selectExpr(
-            "chunk_id", "struct(commit_version, deleted, chunk_to_embed, vector, norm, embedded_in_batch) AS stored"
-        )
-        newer = (
-            latest_changes(changes, *SYNCED)
-            .join(stored, "chunk_id", "left")
-            .where("stored IS NULL OR commit_version > stored.commit_version")
-            .withColumns({column: F.expr(f"if(deleted, NULL, {column})") for column in SYNCED})
-            .withColumn("same_text", F.expr("stored.deleted IS FALSE AND chunk_to_embed <=> stored.chunk_to_embed"))
-            .withColumn("fresh", measured_embedding(F.expr("if(same_text, NULL, chunk_to_embed)")))
-            .selectExpr(
-                "*",
-                "if(same_text, stored.vector, fresh.vector) AS vector",
-                "if(same_text, stored.norm, fresh.norm) AS norm",
-                f"if(same_text, stored.embedded_in_batch, {batch}) AS embedded_in_batch",
-            )
-        )
-        self._table.upsert(newer, batch)
-        return batch
-
-    def follow(self, table: str = CHUNKS) -> int:
-        """Catch up with a chunk table that was replaced as a whole, by merging what differs from the index.
-
-        A table that is not ready is refused, so that a load which came up empty cannot wipe out the index.
-        """
-        state = readiness(self._workspace, table).first()
-        both_empty = state.chunk_count == 0 and self.read().isEmpty()
-        if not (state.ready or both_empty):
-            raise ValueError(f"{self._workspace.table(table)} is not ready to feed an index: {state.asDict()}")
-        version = self._table.read().selectExpr("coalesce(max(commit_version), 0) + 1").first()[0]
-        changes = changes_between(self.read(), self._workspace.read(table), SYNCED)
-        return self.merge(changes.withColumn("commit_version", F.lit(version)))
-
-
 def build_vector_index(
     spark: SparkSession, source: Source, workspace: Workspace | None = None, rebuild: bool = False
 ) -> DataFrame:
@@ -168,6 +96,29 @@ def merge_chunk_changes(
     return index.read().selectExpr("chunk_id", *SYNCED, "vector", "embedded_in_batch > 0 AS embedded_anew")
 
 
+def expire_index_versions(
+    spark: SparkSession, source: Source, workspace: Workspace | None = None, k: int = 2
+) -> DataFrame:
+    """Merge the feed month by month, keep only the newest ``k`` versions, and return the chunks of each of those.
+
+    A version stands for a month of commits in UTC. A rerun passes over the months that are merged already.
+    """
+    changes = read_table(spark, source, "chunk_changes")
+    months = sorted(month for [month] in changes.select(utc_month("committed_at")).distinct().collect())
+    index = SyncedIndex(workspace or Workspace.scratch(spark), MONTHLY_INDEX)
+    for batch, month in enumerate(months):
+        start = datetime(month.year, month.month, 1, tzinfo=UTC)
+        end = (start + timedelta(days=31)).replace(day=1)
+        index.merge(changes.where((F.col("committed_at") >= start) & (F.col("committed_at") < end)), batch)
+        index.expire(k)
+    kept = {version: months[version] for version in index.versions()} or {None: None}
+    columns = ["chunk_id", "commit_version", *SYNCED]
+    return union_all(
+        index.read(version).select(F.lit(month).cast("date").alias("version_month"), *columns)
+        for version, month in kept.items()
+    )
+
+
 def files_to_search_results(spark: SparkSession, source: Source, workspace: Workspace | None = None) -> DataFrame:
     """End to end: upload, parse, chunk and index the PDF files, then search that index for every test question.
 

@@ -46,3 +46,15 @@ FROM {EMBEDDED_CHUNKS} AS merged LEFT JOIN {MID_YEAR_CHUNKS} AS base ON merged.c
 """
 
 FILES_TO_SEARCH_RESULTS = best_by_wording(f"({PARSE_AND_CHUNK_FILES})")
+
+KEPT_INDEX_VERSIONS = """
+WITH changes AS (
+    SELECT date_trunc('month', committed_at AT TIME ZONE 'UTC')::DATE AS month, * FROM chunk_changes
+), kept AS (
+    SELECT DISTINCT month AS version_month FROM changes ORDER BY 1 DESC LIMIT 2
+)
+SELECT version_month, chunk_id, commit_version, chunk_to_retrieve, chunk_to_embed, source_file
+FROM kept JOIN changes ON month <= version_month
+QUALIFY row_number() OVER (PARTITION BY version_month, chunk_id ORDER BY commit_version DESC) = 1
+    AND change_type <> 'delete'
+"""

@@ -9,7 +9,7 @@ from storelens.plans.documents.chunking import word_windows
 from storelens.plans.documents.parsing import document_text
 from storelens.plans.documents.uploads import UPLOAD_ORDER, newest_pdfs
 from storelens.plans.search.exact import HITS
-from storelens.plans.search.indexing import SYNCED, SYNCED_INDEX, SyncedIndex
+from storelens.plans.search.synced import SYNCED, SearchableIndex, SyncedIndex
 from storelens.sources.keyed_table import KeyedTable
 from storelens.sources.tables import read_table
 from storelens.sources.workspace import Workspace
@@ -54,26 +54,37 @@ def ingest_files_stream(
     return table.read().where("chunk_to_retrieve <> ''").drop("modified_at", "error_status")
 
 
-def synced_index(workspace: Workspace, source: str, batch_bytes: int = BATCH_BYTES) -> SyncedIndex:
-    """The workspace's vector index, after one triggered run over the changes that it has not seen yet."""
-    index = SyncedIndex(workspace)
+def sync(index: SyncedIndex, source: str, batch_bytes: int = BATCH_BYTES, keep: int | None = None) -> None:
+    """One triggered run over the changes that an index has not seen yet. With ``keep``, older versions expire."""
+
+    def merge(changes: DataFrame, batch: int) -> None:
+        index.merge(changes, batch)
+        if keep is not None:
+            index.expire(keep)
+
     columns = ["chunk_id", "commit_version", "change_type", *SYNCED]
-    catch_up(workspace, SYNCED_INDEX, source, "chunk_changes", columns, lambda rows, _: index.merge(rows), batch_bytes)
-    return index
+    catch_up(index.workspace, index.name, source, "chunk_changes", columns, merge, batch_bytes)
 
 
 def sync_vector_index_stream(
-    spark: SparkSession, source: str, workspace: Workspace | None = None, batch_bytes: int = BATCH_BYTES
+    spark: SparkSession,
+    source: str,
+    workspace: Workspace | None = None,
+    batch_bytes: int = BATCH_BYTES,
+    keep: int | None = None,
 ) -> DataFrame:
     """Keep the vector index in step with the chunk change feed, embedding only new or changed text."""
-    return synced_index(workspace or Workspace.scratch(spark), source, batch_bytes).read().drop("embedded_in_batch")
+    index = SyncedIndex(workspace or Workspace.scratch(spark))
+    sync(index, source, batch_bytes, keep)
+    return index.read().drop("embedded_in_batch")
 
 
 def sync_and_search_index(
     spark: SparkSession, source: str, workspace: Workspace | None = None, k: int = HITS
 ) -> DataFrame:
-    """Bring the vector index up to date with the chunk change feed, then search it by each test question's text."""
-    index = synced_index(workspace or Workspace.scratch(spark), source)
+    """Bring the approximate index up to date with the change feed, then search it by each test question's text."""
+    index = SearchableIndex(workspace or Workspace.scratch(spark))
+    sync(index, source)
     return index.search(read_table(spark, source, "eval_questions"), k)
 
 

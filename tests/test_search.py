@@ -14,6 +14,7 @@ from storelens.operators.quality import BrokenKeyError
 from storelens.plans.documents.chunking import store_chunks
 from storelens.plans.search import approximate, embeddings, exact, exact_sql, feed, indexing, indexing_sql, replay
 from storelens.plans.search.feed_sql import LIVE_CHUNKS
+from storelens.plans.search.synced import SyncedIndex
 from storelens.sources.tables import read_table
 from storelens.streaming.retrieval import sync_and_search_index
 from tests.odd_rows import change, numbered_words, trace, vector
@@ -65,7 +66,7 @@ def test_chunks_with_a_repeated_key_are_not_indexed(spark, workspace):
 
 
 def test_merging_again_or_failing_midway_leaves_the_index_as_it_was(spark, odd, workspace):
-    index, changes = indexing.SyncedIndex(workspace), read_table(spark, odd, "chunk_changes")
+    index, changes = SyncedIndex(workspace), read_table(spark, odd, "chunk_changes")
     index.merge(changes)
     before = tuples(index.read())
     index.merge(changes)
@@ -80,7 +81,7 @@ def test_merging_again_or_failing_midway_leaves_the_index_as_it_was(spark, odd,
 
 
 def test_an_index_follows_a_replaced_chunk_table_and_embeds_only_what_changed(spark, workspace):
-    index = indexing.SyncedIndex(workspace)
+    index = SyncedIndex(workspace)
     store_chunks(workspace, _chunks(spark, same="a", edited="b", removed="c"))
     first = index.follow()
     store_chunks(workspace, _chunks(spark, same="a", edited="B!", added="d"))
