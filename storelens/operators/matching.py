@@ -39,18 +39,25 @@ def vector_cosine(queries: pa.Array, items: pa.Array) -> np.ndarray:
 
 
 def token_cosine(queries: pa.Array, items: pa.Array) -> np.ndarray:
-    """The cosine between bags of tokens: a dense product for the few tokens that most pairs share, then the rest."""
-    asked, held = Bags.of(queries).unit(), Bags.of(items).unit()
+    return _products(Bags.of(queries).unit(), Bags.of(items).unit())
+
+
+def token_product(queries: pa.Array, items: pa.Array) -> np.ndarray:
+    return _products(Bags.of(queries), Bags.of(items))
+
+
+def _products(asked: Bags, held: Bags) -> np.ndarray:
+    """Between bags of tokens: a dense product for the few tokens that most pairs share, then the rest."""
     held = held.within(asked.terms)
     asked_from, held_from = (np.searchsorted(bags.term, np.arange(len(asked.terms) + 1)) for bags in (asked, held))
     pairs = np.diff(asked_from) * np.diff(held_from)
-    common = pairs > _DENSE_SHARE * len(queries) * len(items)
+    common = pairs > _DENSE_SHARE * asked.height * held.height
     common_terms = asked.terms.filter(common)
-    cosines = asked.within(common_terms).dense() @ held.within(common_terms).dense().T
+    products = asked.within(common_terms).dense() @ held.within(common_terms).dense().T
     for term in np.flatnonzero((pairs > 0) & ~common):
         q, i = slice(*asked_from[term : term + 2]), slice(*held_from[term : term + 2])
-        cosines[asked.row[q, None], held.row[i]] += np.outer(asked.weight[q], held.weight[i])
-    return cosines
+        products[asked.row[q, None], held.row[i]] += np.outer(asked.weight[q], held.weight[i])
+    return products
 
 
 def top_matches(

@@ -1,18 +1,28 @@
-"""Answering questions from the staff documents, by quoting the retrieved sentences that fit them best."""
+"""Answering questions from the staff documents, by quoting the retrieved sentences that fit them best.
+
+Nothing is paraphrased, so every statement can be checked in the file that is cited for it.
+"""
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storelens.functions.expressions import constant_array, evaluated_once
-from storelens.functions.text import sentences, subject_tokens
+from storelens.functions.text import distinct_phrases, subject_tokens
 from storelens.operators.frames import materialize
-from storelens.plans.search.exact import NO_HITS, SHOWN, search_keywords, search_vectors
+from storelens.plans.search.exact import NO_HITS, SHOWN, search_vectors
 from storelens.plans.search.feed import live_chunks
+from storelens.plans.search.inverted import InvertedIndex, current_index
 from storelens.sources.tables import Source, read_table
+from storelens.sources.workspace import Workspace
 
-QUOTED_SENTENCES = 3
+log = logging.getLogger(__name__)
+
+QUOTED_ANSWERS = "quoted_answers"
+QUOTED_WORDS, QUOTED_SENTENCES = 100, 16
 
 # Quotations answer a question only if they take up more than this share of its subject words.
 COVERED_SHARE = 0.5
@@ -21,81 +31,132 @@ COVERED_SHARE = 0.5
 _ASKING = "allowed describe described explain give mean please say says tell under without work works".split()
 
 NOT_COVERED = "The retrieved documents do not cover this question."
+PARTLY_COVERED = "The documents speak of only a part of this question."
 
 
-def answer_from_documents(questions: DataFrame, changes: DataFrame) -> DataFrame:
-    """Per question whether it is ``answered``, an ``answer_text`` of quotations with their sources, and the hits.
+def with_quotes(questions: DataFrame, hits: DataFrame) -> DataFrame:
+    """Add to each question its ``hits``, the ``quotes`` from them, whether these ``cover`` it, and a ``cited`` text.
 
-    Nothing is paraphrased, so every statement can be checked in the file that is cited for it. Questions mostly name
-    a rule or form, which their rare words find better than their vector; the vector serves those without a hit.
+    Quotes are distinct whole sentences of ``QUOTED_WORDS`` at most, by hit and in their own order. They take up the
+    question's words first. What room is left goes to the rest of the best hit, where the answer itself mostly stands.
     """
-    asked = F.array_except(subject_tokens("query_text"), constant_array(_ASKING))
-    keywords = questions.withColumn("query_text", F.array_join(asked, " "))
-    by_words = materialize(search_keywords(keywords, live_chunks(changes, "chunk_to_embed", *SHOWN)))
-    others = questions.join(by_words, "question_id", "left_anti")
-    by_vector = search_vectors(others, live_chunks(changes, "embedding", *SHOWN))
-    covered = f"size(array_distinct(flatten(quotes.terms))) > {COVERED_SHARE} * size(asked)"
     hit = F.struct("hit_rank", "chunk_id", _quotable().alias("quotable"))
-    retrieved = (
-        by_words.withColumn("strategy", F.lit("text"))
-        .union(by_vector.withColumn("strategy", F.lit("vector")))
-        .groupBy("question_id", "strategy")
-        .agg(F.sort_array(F.collect_list(hit)).alias("hits"))
-    )
-    cited = "transform(quotes, q -> q.sentence || ' (Source: ' || coalesce(q.source_file, 'unknown') || ')')"
+    retrieved = hits.groupBy("question_id").agg(F.sort_array(F.collect_list(hit)).alias("hits"))
+    source = "' (Source: ' || coalesce(quote.source_file, 'unknown') || ')'"
+    cited = f"transform(quotes, (quote, i) -> quote.sentence || if(quote.hit <=> get(quotes, i + 1).hit, '', {source}))"
     return (
-        questions.select("question_id", "query_text")
-        .join(retrieved, "question_id", "left")
-        .withColumn("asked", evaluated_once(asked))
-        .withColumn("fitting", evaluated_once(_fitting(F.flatten("hits.quotable"), F.col("asked"))))
-        .withColumn("quotes", _best_quotes(F.col("fitting")))
-        .withColumn("answered", F.expr(f"hits IS NOT NULL AND {covered}"))
+        questions.join(retrieved, "question_id", "left")
+        .withColumn("asked", evaluated_once(_asked()))
+        .withColumn("quotable", evaluated_once(F.expr("coalesce(flatten(hits.quotable), array())")))
+        .withColumn("quotes", evaluated_once(_best_quotes(F.col("quotable"), F.col("asked"))))
         .selectExpr(
-            "question_id",
-            "query_text",
-            "answered",
-            f"""CASE WHEN hits IS NULL THEN '{NO_HITS}' WHEN NOT answered THEN '{NOT_COVERED}'
-                     ELSE array_join({cited}, ' ') END AS answer_text""",
-            "if(answered, array_distinct(array_compact(quotes.source_file)), array()) AS source_files",
-            "coalesce(hits.chunk_id, array()) AS chunk_ids",
-            "strategy",
+            *questions.columns,
+            "hits",
+            "quotes",
+            f"size(array_intersect(asked, flatten(quotes.terms))) > {COVERED_SHARE} * size(asked) AS cover",
+            f"array_join({cited}, ' ') AS cited",
         )
     )
 
 
-def answer_document_questions(spark: SparkSession, source: Source) -> DataFrame:
+def answer_from_documents(questions: DataFrame, index: InvertedIndex, changes: DataFrame) -> DataFrame:
+    """Per question whether it is ``answered``, an ``answer_text`` of quotations with their sources, and the hits.
+
+    Questions mostly name a rule or form, which their rare words find better than their vector; the vector serves
+    those without a hit.
+    """
+    by_words = materialize(_retrieve(questions, index))
+    others = questions.join(by_words, "question_id", "left_anti")
+    by_vector = search_vectors(others, live_chunks(changes, "embedding", *SHOWN))
+    hits = materialize(by_words.withColumn("strategy", F.lit("text")).union(by_vector.selectExpr("*", "'vector'")))
+    strategies = hits.where("hit_rank = 1").select("question_id", "strategy")
+    asked = questions.select("question_id", "query_text").join(strategies, "question_id", "left")
+    return with_quotes(asked, hits).selectExpr(
+        "question_id",
+        "query_text",
+        "cover AS answered",
+        f"CASE WHEN hits IS NULL THEN '{NO_HITS}' WHEN cover THEN cited ELSE '{NOT_COVERED}' END AS answer_text",
+        "if(cover, array_distinct(array_compact(quotes.source_file)), array()) AS source_files",
+        "coalesce(hits.chunk_id, array()) AS chunk_ids",
+        "strategy",
+    )
+
+
+def answer_document_questions(spark: SparkSession, source: Source, workspace: Workspace | None = None) -> DataFrame:
     """Answer every test question from its three retrieved chunks, citing the source documents."""
+    index = current_index(spark, source, workspace or Workspace.scratch(spark))
     questions = read_table(spark, source, "eval_questions")
-    return answer_from_documents(questions, read_table(spark, source, "chunk_changes"))
+    return answer_from_documents(questions, index, read_table(spark, source, "chunk_changes"))
 
 
-def _quotable() -> Column:
-    """A hit's sentences, each with its source and its subject ``terms``."""
-    return F.transform(
-        sentences(F.expr("coalesce(chunk_to_retrieve, '')")),
-        lambda sentence: F.struct(sentence.alias("sentence"), "source_file", subject_tokens(sentence).alias("terms")),
+def answer_with_quoted_evidence(spark: SparkSession, source: Source, workspace: Workspace | None = None) -> DataFrame:
+    """Answer every test question in short quotes from a stored index, store the answers, and count their facts.
+
+    The expected facts are looked at only once the answers are stored. Quotes that take up little of a question are
+    still given, after a warning.
+    """
+    workspace, questions = workspace or Workspace.scratch(spark), read_table(spark, source, "eval_questions")
+    asked = questions.select("question_id", "query_text")
+    response = f"CASE WHEN cited = '' THEN '{NO_HITS}' WHEN cover THEN cited ELSE '{PARTLY_COVERED} ' || cited END"
+    answers = with_quotes(asked, _retrieve(asked, current_index(spark, source, workspace))).selectExpr(
+        "question_id",
+        f"{response} AS response",
+        "quotes.sentence AS quotes",
+        "quotes.chunk_id AS chunk_ids",
+        "quotes.source_file AS source_files",
     )
+    stored = workspace.replace(QUOTED_ANSWERS, answers, "Each question's answer, with its quotes and their sources.")
+    facts = questions.select("question_id", distinct_phrases("expected_facts").alias("facts"))
+    scored = stored.join(facts, "question_id").selectExpr(
+        "* EXCEPT (source_files, facts)",
+        "size(facts) AS fact_count",
+        "size(filter(facts, fact -> exists(quotes, quote -> contains(lower(quote), fact)))) AS found_count",
+    )
+    complete = scored.where("fact_count > 0").selectExpr("coalesce(avg(int(found_count = fact_count)), 0)").first()[0]
+    log.info("%.1f%% of the answers hold all their expected facts", 100 * complete)
+    return scored
 
 
-def _fitting(quotable: Column, asked: Column) -> Column:
-    """The sentences that have any of the ``asked`` words, with only those words left as their ``terms``."""
-    narrowed = F.transform(quotable, lambda quote: quote.withField("terms", F.array_intersect(asked, quote["terms"])))
-    return F.filter(narrowed, lambda quote: F.size(quote["terms"]) > 0)
+def _asked() -> Column:
+    return F.array_except(subject_tokens("query_text"), constant_array(_ASKING))
 
 
-def _best_quotes(fitting: Column) -> Column:
-    """Pick sentences one at a time, each for taking up most of the asked words that are still open.
+def _retrieve(questions: DataFrame, index: InvertedIndex) -> DataFrame:
+    return index.search_keywords(questions.withColumn("query_text", F.array_join(_asked(), " ")))
 
-    Ties go to the sentence with more asked words in all, then to the better hit.
-    """
+
+def _quotable() -> Column:
+    """A hit's sentences, each with its source and its subject ``terms``."""
+
+    def quote(sentence: Column, place: Column) -> Column:
+        return F.struct(
+            F.col("hit_rank").alias("hit"),
+            place.alias("place"),
+            sentence.alias("sentence"),
+            "chunk_id",
+            "source_file",
+            F.regexp_count(sentence, F.lit(r"\S+")).alias("words"),
+            subject_tokens(sentence).alias("terms"),
+        )
+
+    # From the first mark that is no space to a stop before white space, or to the last such mark.
+    sentence = r"(?s)(?=\S).*?(?:[.?!](?=\s)|\S(?=\s*+\z))"
+    return F.transform(F.regexp_extract_all(F.expr("coalesce(chunk_to_retrieve, '')"), F.lit(sentence), 0), quote)
+
+
+def _best_quotes(quotable: Column, asked: Column) -> Column:
+    """Pick sentences one at a time: for the most asked words that are still open, then the most news per word."""
 
     def pick_one(picked: Column, _: Column) -> Column:
-        def merit(quote: Column, place: Column) -> Column:
-            still_open = F.array_except(quote["terms"], F.flatten(picked["terms"]))
-            return F.struct(F.size(still_open), F.size(quote["terms"]), -place, quote.alias("quote"))
+        room = QUOTED_WORDS - F.aggregate(picked["words"], F.lit(0), lambda total, words: total + words)
+
+        def merit(quote: Column) -> Column:
+            news = F.array_except(quote["terms"], F.flatten(picked["terms"]))
+            answering = F.size(F.array_intersect(news, asked))
+            adds_to_best = (quote["hit"] == 1) & (F.size(news) > 0) & (F.size(picked) > 0)
+            order = F.struct(answering, -quote["hit"], F.size(news) / quote["words"], quote.alias("quote"))
+            return F.when((quote["words"] <= room) & ((answering > 0) | adds_to_best), order)
 
-        unused = F.filter(fitting, lambda quote: ~F.array_contains(picked["sentence"], quote["sentence"]))
-        return F.concat(picked, F.slice(F.sort_array(F.transform(unused, merit), asc=False), 1, 1)["quote"])
+        return F.array_compact(F.array_append(picked, F.array_max(F.transform(quotable, merit))["quote"]))
 
-    nothing = F.array().cast("array<struct<sentence: string, source_file: string, terms: array<string>>>")
-    return F.aggregate(F.array_repeat(F.lit(0), QUOTED_SENTENCES), nothing, pick_one)
+    return F.sort_array(F.aggregate(F.slice(quotable, 1, QUOTED_SENTENCES), F.slice(quotable, 1, 0), pick_one))

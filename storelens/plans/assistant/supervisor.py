@@ -17,6 +17,7 @@ from storelens.plans.assistant.classifiers import ROUTER, route_requests
 from storelens.plans.assistant.data_questions import answer_from_data
 from storelens.plans.assistant.document_questions import answer_from_documents
 from storelens.plans.assistant.evaluation import score_runs, summarize
+from storelens.plans.search.inverted import current_index
 from storelens.sources.schemas import SOURCE_SCHEMAS, SPAN
 from storelens.sources.tables import Source, read_table
 from storelens.sources.workspace import Workspace
@@ -46,7 +47,8 @@ def respond(workspace: Workspace, source: Source, questions: DataFrame) -> DataF
     asked = materialize(questions.select("question_id", "query_text", "query_vector", advised.alias("advised")))
     figures = materialize(_ask_for_figures(workspace, source, asked.where("NOT advised")))
     handed_on = asked.join(figures, "question_id").where("rest IS NOT NULL").withColumn("query_text", F.col("rest"))
-    quotes = answer_from_documents(handed_on, read_table(workspace.spark, source, "chunk_changes")).selectExpr(
+    index = current_index(workspace.spark, source, workspace)
+    quotes = answer_from_documents(handed_on, index, read_table(workspace.spark, source, "chunk_changes")).selectExpr(
         "question_id", "chunk_ids", "answer_text AS quotes", "answered AS quoted"
     )
     unanswered = F.expr("figures IS NULL AND refusal IS NULL AND NOT quoted")

@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storelens.functions.text import distinct_phrases, folded, preview, subject_tokens, tokens
+from storelens.functions.text import distinct_phrases, folded, preview, tokens
 from storelens.functions.vectors import is_usable
 from storelens.operators.frames import materialize
-from storelens.operators.joins import balanced_join
 from storelens.operators.matching import token_cosine, top_matches, vector_cosine
 from storelens.plans.search.feed import live_chunks
 from storelens.sources.tables import Source, read_table
@@ -55,17 +54,6 @@ def search_wording(questions: DataFrame, chunks: DataFrame, k: int = HITS) -> Da
     return search_tokens(questions, with_token_features(chunks, "chunk_to_embed"), k)
 
 
-def search_keywords(questions: DataFrame, chunks: DataFrame, k: int = HITS) -> DataFrame:
-    """Up to ``k`` chunks that have a question's subject words, each weighing the more the fewer chunks have it."""
-    held = materialize(chunks.withColumn("features", subject_tokens("chunk_to_embed")).drop("chunk_to_embed"))
-    holders = held.select(F.explode("features").alias("token")).groupBy("token").count()
-    weights = holders.select("token", (F.log1p(held.count() / F.col("count")) ** 2).alias("weight"))
-    words = questions.select("question_id", F.explode(subject_tokens("query_text")).alias("token"))
-    weighted = F.collect_list(F.struct("token", "weight")).alias("features")
-    asked = materialize(balanced_join(words, weights, ["token"]).groupBy("question_id").agg(weighted))
-    return top_matches(asked, held, token_cosine, k).where("score > 0")
-
-
 def retrieve(questions: DataFrame, changes: DataFrame, *shown: str, k: int = HITS) -> DataFrame:
     """Search the current chunks by vector, and by wording for the questions where that is not confident."""
     by_vector = materialize(
@@ -107,7 +95,10 @@ def vector_search_exact(spark: SparkSession, source: Source, k: int = HITS) -> D
 
 
 def text_search(spark: SparkSession, source: Source, k: int = HITS) -> DataFrame:
-    """The ``k`` current chunks whose wording best matches each test question's text."""
+    """The ``k`` current chunks whose wording best matches each test question's text.
+
+    This is one pass over the feed and stores nothing. To ask again and again, ``search_inverted_index`` reads less.
+    """
     chunks = live_chunks(read_table(spark, source, "chunk_changes"), "chunk_to_embed", *SHOWN)
     return search_wording(read_table(spark, source, "eval_questions"), chunks, k)
 

@@ -19,7 +19,7 @@ from storelens.plans.retail import (
     stock,
     stock_sql,
 )
-from storelens.plans.search import exact, exact_sql, feed, feed_sql, indexing, indexing_sql
+from storelens.plans.search import exact, exact_sql, feed, feed_sql, indexing, indexing_sql, inverted
 from storelens.streaming import commerce, commerce_sql, monitoring, monitoring_sql, retrieval, retrieval_sql
 from tests.odd_rows import ODD_TABLES, recombined
 from tests.support import assert_matches_sql, physical_plan, write_tables
@@ -71,6 +71,7 @@ STATED = {
     uploads.file_listing_by_extension: uploads_sql.FILE_LISTING_BY_EXTENSION,
     exact.vector_search_exact: exact_sql.VECTOR_SEARCH_EXACT,
     exact.text_search: exact_sql.TEXT_SEARCH,
+    inverted.search_inverted_index: exact_sql.TEXT_SEARCH,
     exact.search_with_fallback: exact_sql.SEARCH_WITH_FALLBACK,
     exact.format_search_hits: exact_sql.FORMAT_SEARCH_HITS,
     exact.retrieval_fact_recall: exact_sql.RETRIEVAL_FACT_RECALL,
@@ -81,6 +82,7 @@ STATED = {
     indexing.query_vector_index: indexing_sql.QUERY_VECTOR_INDEX,
     indexing.index_parsed_documents: indexing_sql.INDEX_PARSED_DOCUMENTS,
     indexing.merge_chunk_changes: indexing_sql.MERGE_CHUNK_CHANGES,
+    indexing.expire_index_versions: indexing_sql.KEPT_INDEX_VERSIONS,
     indexing.files_to_search_results: indexing_sql.FILES_TO_SEARCH_RESULTS,
     evaluation.evaluate_agent: evaluation_sql.EVALUATE_AGENT,
     evaluation.evaluation_summary: evaluation_sql.EVALUATION_SUMMARY,
