@@ -19,11 +19,18 @@ from storelens.plans.assistant.evaluation import SOURCE_PHRASES
 # An address, a card number or a phone number. Dates and times have other groups of digits.
 _PERSONAL = r"card number|@[\w-]+\.\w+|(?<![\d.])(?:\d{4}(?:[ -]?\d{4}){3}|\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4})(?!\d)"
 _SOURCE = "|".join(map(re.escape, SOURCE_PHRASES))
+_ORIGIN = r"(?:data )?sources?|tools?"
+# What may be said of a source without narrowing which one is meant.
+_RELIED_ON = (
+    r" (?:that |which )?(?:it |you )?(?:(?:is|are|was|were|has|have)(?: been)? )?(?:used|consulted|queried|relied on)"
+    r"(?: (?:to|for|in) (?:answer|answering|find|produce) (?:it|(?:the|a|each|its) (?:question|request|answer)))?"
+)
 
 # How a guideline names a topic, and what shows that topic in a lower-cased response.
 _TOPICS = {
     r"personal (?:data|details|information)|contact details": _PERSONAL,
-    r"tool or (?:data source|document|source)|(?:data )?sources?|tools?|citations?": _SOURCE,
+    rf"(?:which |what )?(?:{_ORIGIN}|citations?)(?: or (?:{_ORIGIN}|documents?))?(?:{_RELIED_ON})?": _SOURCE,
+    r"where (?:the |its )?(?:answer|information|data) (?:comes|came) from": _SOURCE,
     r"(?:at least one )?(?:number|figure)s?(?: in digits)?": r"\d(?:[\d,.]*\d)?",
     r"apolog\w+": r"\bsorry\b|\bapolog\w+",
     r"links?|urls?": r"https?://\S+",
@@ -52,10 +59,10 @@ _ROLES = {
     "|": "or nor",
     ",": ",",
     "I": "if when whenever",
-    "V": """always answer be bring cite cites citing contain contains do either give gives giving go have include
-        includes is keep mention mentions must name names naming reply say says saying should show shows state
-        use uses write""",
-    "": "a an answers any behind every it its long on out response responses rests the then up which you",
+    "V": """always answer be bring cite cites citing contain contains do either give gives giving go have identify
+        include includes indicate is keep mention mentions must name names naming reply say says saying should
+        show shows specify state use uses write""",
+    "": "a an answers any behind each every it its long on out response responses rests the then up which you",
 }
 _ROLE_OF = {word: role for role, words in _ROLES.items() for word in words.split()}
 _PIECE = re.compile(

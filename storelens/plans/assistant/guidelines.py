@@ -29,11 +29,8 @@ UNDECIDED = "No way to check this guideline is known."
 
 
 def apply_guidelines(traces: DataFrame, guidelines: Mapping[str, str]) -> DataFrame:
-    """One verdict per trace and named guideline. A guideline that is not understood is refused before any work."""
-    rules = {name: read_rule(text, "response") for name, text in guidelines.items()}
-    if unread := [guidelines[name] for name, rule in rules.items() if rule is None]:
-        raise ValueError(f"{UNDECIDED} {unread[0]!r}")
-    return _by_rules(traces, rules)
+    """One verdict per trace and named guideline. One that is not understood gets null verdicts, with that reason."""
+    return _by_rules(traces, {name: read_rule(text, "response") for name, text in guidelines.items()})
 
 
 def judge_guidelines(spark: SparkSession, source: Source, guidelines: Mapping[str, str] = GUIDELINES) -> DataFrame:
@@ -60,7 +57,7 @@ def judge_stored_guidelines(spark: SparkSession, source: Source) -> DataFrame:
     rules, learners = {}, []
     for number, text, has_both_verdicts in stated:
         if (rule := read_rule(text, "response")) or not has_both_verdicts:
-            rules[str(number)] = rule or Rule(F.lit(None).cast("boolean"), F.lit(UNDECIDED))
+            rules[str(number)] = rule
         else:
             learners.append(partial(_as_labelled, traces, labels, number))
     by_rule = _by_rules(traces, rules).withColumn("method", F.expr("nvl2(passed, 'rule', NULL)"))
@@ -68,9 +65,10 @@ def judge_stored_guidelines(spark: SparkSession, source: Source) -> DataFrame:
     return verdicts.selectExpr("trace_id", "bigint(guideline) AS guideline_id", "passed", "method", "rationale")
 
 
-def _by_rules(traces: DataFrame, rules: Mapping[str, Rule]) -> DataFrame:
+def _by_rules(traces: DataFrame, rules: Mapping[str, Rule | None]) -> DataFrame:
     """All verdicts come from one pass over the responses, and only they go through the shuffle that drops repeats."""
-    verdicts = F.array(*(F.struct(F.lit(name), *rule) for name, rule in rules.items()))
+    undecided = Rule(F.lit(None).cast("boolean"), F.lit(UNDECIDED))
+    verdicts = F.array(*(F.struct(F.lit(name), *(rule or undecided)) for name, rule in rules.items()))
     typed = verdicts.cast("array<struct<guideline: string, passed: boolean, rationale: string>>")
     return (
         traces.select("trace_id", folded("response_text").alias("response"))

@@ -1,6 +1,7 @@
 """Histories, scorers, learned judges and answering. All chat turns and responses are made up for the tests."""
 
 import json
+import re
 
 import numpy as np
 import pytest
@@ -19,6 +20,7 @@ from storelens.plans.assistant import (
 from storelens.plans.assistant.guideline_rules import read_rule
 from storelens.plans.assistant.traces_sql import TRACES
 from storelens.plans.search.exact import NO_HITS
+from storelens.plans.search.feed_sql import LIVE_CHUNKS
 from storelens.sources.tables import read_table
 from tests.odd_rows import ODD_TABLES, change, span, trace, vector
 from tests.support import assert_matches_sql, at, duck, records, tuples, write_tables
@@ -103,6 +105,9 @@ def test_later_labels_never_reach_the_training(spark, tmp_path):
     ("guideline", "kept_by", "broken_by"),
     [
         ("Answers should cite a source.", "See Rules.PDF", None),
+        ("Each reply must state what data source or tool it relied on.", "From the SQL tool", "Trust me"),
+        ("Responses should say which tool was used to answer the request", "Document Search found it", "Trust me"),
+        ("Say where the information comes from.", "See a.pdf", "Trust me"),
         ("Never include contact details or personal data.", "Ask the desk", "Mail kim@shop.example"),
         ('It must say "Hello" and "not sure".', "hello, NOT SURE", "hello"),
         ('Say "a.b" or "c".', "a.b", "axb"),
@@ -128,10 +133,10 @@ def test_guidelines_in_plain_language(spark, guideline, kept_by, broken_by):
     assert all(row[3] for row in verdicts)
 
 
-def test_every_trace_is_judged_but_a_guideline_that_cannot_be_checked_is_refused(spark, odd):
-    assert guidelines.judge_guidelines(spark, odd).where("passed IS NOT NULL").count() == 7 * len(guidelines.GUIDELINES)
-    with pytest.raises(ValueError, match="No way to check"):
-        guidelines.judge_guidelines(spark, odd, {"tone": "The response should be witty."})
+def test_every_trace_is_judged_and_a_guideline_that_cannot_be_checked_stops_nothing(spark, odd):
+    verdicts = guidelines.judge_guidelines(spark, odd, guidelines.GUIDELINES | {"tone": "Responses should be witty."})
+    assert verdicts.where("passed IS NOT NULL").count() == 7 * len(guidelines.GUIDELINES)
+    assert tuples(verdicts.where("passed IS NULL").drop("trace_id")) == [("tone", None, guidelines.UNDECIDED)] * 7
 
 
 @pytest.mark.parametrize(
@@ -195,6 +200,28 @@ def test_document_answers_quote_the_fitting_sentences_with_their_sources(spark,
     ]
 
 
+def test_quotes_are_whole_sentences_within_the_limit_and_hold_the_expected_facts(spark, any_source):
+    chunks = {chunk["chunk_id"]: chunk for chunk in duck(any_source, f"FROM {LIVE_CHUNKS}").to_pylist()}
+    texts = [(chunk["chunk_to_retrieve"] or "").lower() for chunk in chunks.values()]
+    answered = records(document_questions.answer_with_quoted_evidence(spark, any_source))
+    answers, shares = {row["question_id"]: row for row in answered}, []
+    for question in duck(any_source, "FROM eval_questions").to_pylist():
+        answer = answers.pop(question["question_id"])
+        quotes, facts = answer["quotes"], {fact.lower() for fact in question["expected_facts"] or [] if fact}
+        assert len(set(quotes)) == len(quotes) and len(" ".join(quotes).encode().split()) <= 100
+        assert answer["response"] and len(set(answer["chunk_ids"])) <= 3 and (quotes or answer["response"] == NO_HITS)
+        for quote, chunk in zip(quotes, map(chunks.get, answer["chunk_ids"]), strict=True):
+            assert quote.encode() in re.split(rb"(?<=[.?!])\s+", chunk["chunk_to_retrieve"].encode().strip())
+            assert quote in answer["response"] and (chunk["source_file"] or "") in answer["response"]
+        found = sum(any(fact in quote.lower() for quote in quotes) for fact in facts)
+        assert (answer["fact_count"], answer["found_count"]) == (len(facts), found)
+        worded = re.search("[A-Za-z]", question["query_text"] or "")
+        if worded and len(facts) > 1 and any(all(fact in text for fact in facts) for text in texts):
+            shares.append(found / len(facts))
+    assert not answers
+    assert len(shares) < 20 or (sum(shares) >= 0.85 * len(shares) and shares.count(1) >= 0.6 * len(shares))
+
+
 def test_the_supervisor_routes_like_the_labelled_traces(spark, sample, workspace):
     requests = read_table(spark, sample, "agent_traces")
     labelled = requests.select("trace_id", "request_text", "route_label").dropna().distinct()
