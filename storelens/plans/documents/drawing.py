@@ -1,7 +1,7 @@
 """What a PDF page draws, and where: pieces of text, rectangles and images, in the coordinates of the page.
 
 Python only finds and inflates each page's content stream. The operators in it are found by a pattern and followed by
-one fold over the page, so nothing is shuffled. Text is read as Latin-1, in a font of fixed width.
+a scan over their rows, so nothing is shuffled. Text is read as Latin-1, in a font of fixed width.
 """
 
 from __future__ import annotations
@@ -10,15 +10,20 @@ import re
 import zlib
 
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from storelens.operators.scanning import scan_list
+
 # The width of a character, as a share of the type size.
 CHARACTER_WIDTH = 0.6
+# The middle of a page that does not state its size.
+_USUAL_MIDDLE = 306.0
 
 _OBJECT = re.compile(rb"(?<!\d)(\d+)\s+\d+\s+obj\b(.*?)(?:endobj|\Z)", re.DOTALL)
 _POINTER = re.compile(rb"(?<!\d)(\d+)\s+\d+\s+R\b")
 _STREAM = re.compile(rb"(.*?)stream\r?\n(.*)endstream", re.DOTALL)
+_PAGE_BOX = re.compile(rb"/MediaBox\s*\[\s*(-?\d+\.?\d*)\s+\S+\s+(-?\d+\.?\d*)")
 _FLATE_ONLY = re.compile(rb"/Filter\s*(?:/FlateDecode\b|\[\s*/FlateDecode\s*\])")
 
 # A string operand: in round brackets, which may nest once, or as hexadecimal digits in angle brackets.
@@ -35,56 +40,66 @@ _WITH_NUMBERS = r"(?<![-\w.])(?:[-+]?[\d.]++\s++){1,6}+(?:T[dDmfL]|cm|re)\b"
 _BARE = r"(?<![/\w])(?:T\*|(?:BT|q|Q)\b)"
 _OPERATOR = "(?s)" + "|".join((_INLINE_IMAGE, _EXTERNAL_IMAGE, _SHOW_TEXT, _WITH_NUMBERS, _BARE))
 
-_MARKS = "array<struct<kind: string, x: double, y: double, width: double, size: double, text: string>>"
+_PAGE = pa.struct({"middle": pa.float64(), "stream": pa.string()})
 
 
 def page_streams(content: str) -> Column:
-    """Each page's content stream in the order of the page tree; null for one that is damaged or otherwise encoded."""
-    return F.arrow_udf(_page_streams, "array<string>")(content)
-
-
-def drawn_marks(stream: str) -> Column:
-    """``(kind, x, y, width, size, text)`` of each 'text', 'box' and 'figure', from its lower left corner.
+    """Each page's horizontal ``middle`` and content ``stream``, in the order of the page tree.
 
-    ``size`` is the type size as displayed, or the height of a box.
+    The stream is null if it is damaged or otherwise encoded.
     """
-    identity = F.array(*map(F.lit, (1.0, 0.0, 0.0, 1.0, 0.0, 0.0)))
-    settings = F.struct(identity.alias("page"), F.lit(1.0).alias("font"), F.lit(0.0).alias("leading"))
-    start = F.struct(
-        F.array(settings).alias("saved"),
-        identity.alias("line"),
-        F.lit(0.0).alias("advance"),
-        F.array().cast(_MARKS).alias("marks"),
-    )
+    return F.arrow_udf(_page_streams, "array<struct<middle: double, stream: string>>")(content)
 
-    def follow(state: Column, step: Column) -> Column:
-        op, now, earlier = step["op"], state["saved"][0], F.slice(state["saved"], 2, F.size(state["saved"]))
-        first, second = F.get(step["numbers"], 0), F.get(step["numbers"], 1)
-        matrix = F.when(F.size(step["numbers"]) == 6, step["numbers"]).otherwise(identity)
 
-        def setting(name: str, value: Column) -> Column:
-            return state.withField("saved", F.concat(F.array(now.withField(name, value)), earlier))
+def drawn_marks(pages: DataFrame) -> DataFrame:
+    """Replace each page's ``stream`` by a row per operator, with its number as ``step`` and any ``mark`` that it draws.
 
-        def on_line(line: Column, then: Column = state) -> Column:
-            return then.withField("line", line).withField("advance", F.lit(0.0))
+    A mark has the ``(kind, x, y, width, size, text)`` of a 'text', 'box' or 'figure', from its lower left corner.
+    ``size`` is the type size as displayed, or the height of a box. A page without operators keeps one row.
+    """
+    settings = F.struct(_identity().alias("page"), F.lit(1.0).alias("font"), F.lit(0.0).alias("leading"))
+    start = F.struct(F.array(settings).alias("saved"), _identity().alias("line"), F.lit(0.0).alias("advance"))
+    state, step, page = F.col("state"), F.col("item"), F.col("state.saved")[0]["page"]
+    mark = (
+        F.when(step["text"].isNotNull(), _shown(state, step["text"]))
+        .when(step["op"] == "re", _boxed(page, step["numbers"]))
+        .when(step["op"].isin("EI", "Do"), _mark("figure", page[4], page[5], F.lit(0.0), F.lit(0.0)))
+    )
+    followed = scan_list(pages.withColumn("stream", _steps("stream")), "stream", start, _follow)
+    return followed.withColumns({"step": F.col("at"), "mark": mark}).drop("at", "state", "item")
+
+
+def _follow(state: Column, step: Column) -> Column:
+    """The state after an operator: the stack of ``saved`` settings, the ``line``, and the pen's ``advance`` on it."""
+    op, now, earlier = step["op"], state["saved"][0], F.slice(state["saved"], 2, F.size(state["saved"]))
+    first, second = F.get(step["numbers"], 0), F.get(step["numbers"], 1)
+    matrix = F.when(F.size(step["numbers"]) == 6, step["numbers"]).otherwise(_identity())
+
+    def setting(name: str, value: Column) -> Column:
+        return F.concat(F.array(now.withField(name, value)), earlier)
+
+    saved = (
+        F.when(op == "Tf", setting("font", first))
+        .when(op == "TL", setting("leading", first))
+        .when(op == "TD", setting("leading", -second))
+        .when(op == "cm", setting("page", _product(matrix, now["page"])))
+        .when(op == "q", F.concat(F.array(now), state["saved"]))
+        .when((op == "Q") & (F.size(earlier) > 0), earlier)
+        .otherwise(state["saved"])
+    )
+    line = (
+        F.when(op == "T*", _moved(state["line"], F.lit(0.0), -now["leading"]))
+        .when(op.isin("Td", "TD"), _moved(state["line"], first, second))
+        .when(op.isin("BT", "Tm"), matrix)
+        .otherwise(state["line"])
+    )
+    onward = state["advance"] + F.coalesce(_text_width(state, step["text"]), F.lit(0.0))
+    advance = F.when(op.isin("T*", "Td", "TD", "BT", "Tm"), 0.0).otherwise(onward)
+    return F.struct(saved.alias("saved"), line.alias("line"), advance.alias("advance"))
 
-        return (
-            F.when(step["text"].isNotNull(), _shown(state, step["text"]))
-            .when(op == "T*", on_line(_moved(state["line"], F.lit(0.0), -now["leading"])))
-            .when(op == "Td", on_line(_moved(state["line"], first, second)))
-            .when(op == "TD", on_line(_moved(state["line"], first, second), setting("leading", -second)))
-            .when(op.isin("BT", "Tm"), on_line(matrix))
-            .when(op == "Tf", setting("font", first))
-            .when(op == "TL", setting("leading", first))
-            .when(op == "cm", setting("page", _product(matrix, now["page"])))
-            .when(op == "q", state.withField("saved", F.concat(F.array(now), state["saved"])))
-            .when((op == "Q") & (F.size(earlier) > 0), state.withField("saved", earlier))
-            .when(op == "re", _boxed(state, step["numbers"]))
-            .when(op.isin("EI", "Do"), _marked(state, "figure", now["page"][4], now["page"][5], F.lit(0.0), F.lit(0.0)))
-            .otherwise(state)
-        )
 
-    return F.aggregate(_steps(stream), start, follow)["marks"]
+def _identity() -> Column:
+    return F.expr("array(1D, 0D, 0D, 1D, 0D, 0D)")
 
 
 def _steps(stream: str) -> Column:
@@ -118,24 +133,27 @@ def _product(inner: Column, outer: Column) -> Column:
     return F.array(*linear, *_point(inner[4], inner[5], outer))
 
 
-def _marked(state: Column, kind: str, *place: Column, text: Column | None = None) -> Column:
-    mark = F.array(F.struct(F.lit(kind), *place, F.lit(text))).cast(_MARKS)
-    return state.withField("marks", F.concat(state["marks"], mark))
+def _mark(kind: str, *place: Column, text: Column | None = None) -> Column:
+    named = (value.alias(name) for name, value in zip(("x", "y", "width", "size"), place))
+    return F.struct(F.lit(kind).alias("kind"), *named, F.lit(text).cast("string").alias("text"))
+
+
+def _text_width(state: Column, text: Column) -> Column:
+    return F.length(text) * CHARACTER_WIDTH * state["saved"][0]["font"]
 
 
 def _shown(state: Column, text: Column) -> Column:
     line, page, font = state["line"], state["saved"][0]["page"], state["saved"][0]["font"]
-    width = F.length(text) * CHARACTER_WIDTH * font
     corner = _point(*_point(state["advance"], F.lit(0.0), line), page)
     across, upward = (F.hypot(line[at], line[at + 1]) * F.hypot(page[at], page[at + 1]) for at in (0, 2))
-    shown = _marked(state, "text", *corner, width * across, F.rint(100 * F.abs(font) * upward) / 100, text=text)
-    return shown.withField("advance", state["advance"] + width)
+    size = F.rint(100 * F.abs(font) * upward) / 100
+    return _mark("text", *corner, _text_width(state, text) * across, size, text=text)
 
 
-def _boxed(state: Column, numbers: Column) -> Column:
+def _boxed(page: Column, numbers: Column) -> Column:
     x, y, width, height = (F.get(numbers, at) for at in range(4))
-    (x0, y0), (x1, y1) = (_point(*corner, state["saved"][0]["page"]) for corner in ((x, y), (x + width, y + height)))
-    return _marked(state, "box", F.least(x0, x1), F.least(y0, y1), F.abs(x1 - x0), F.abs(y1 - y0))
+    (x0, y0), (x1, y1) = (_point(*corner, page) for corner in ((x, y), (x + width, y + height)))
+    return _mark("box", F.least(x0, x1), F.least(y0, y1), F.abs(x1 - x0), F.abs(y1 - y0))
 
 
 def _shown_text(code: Column) -> Column:
@@ -164,23 +182,26 @@ def _unescaped(literal: Column) -> Column:
 
 
 def _page_streams(contents: pa.Array) -> pa.Array:
-    return pa.array([_streams_of(content) for content in contents.to_pylist()], pa.list_(pa.string()))
+    return pa.array([_streams_of(content) for content in contents.to_pylist()], pa.list_(_PAGE))
 
 
-def _streams_of(content: bytes) -> list[str | None]:
+def _streams_of(content: bytes) -> list[tuple[float, str | None]]:
+    """A page that states no box has that of the nearest node above it."""
     objects = dict(_OBJECT.findall(content))
-    waiting = [root for body in objects.values() if b"/Catalog" in body for root in _pointers(body, b"/Pages")]
-    pages, visited = [], set()
+    roots = [root for body in objects.values() if b"/Catalog" in body for root in _pointers(body, b"/Pages")]
+    waiting, pages, visited = [(root, _USUAL_MIDDLE) for root in roots], [], set()
     while waiting:
-        number = waiting.pop()
+        number, middle = waiting.pop()
         if number in visited or number not in objects:
             continue
         visited.add(number)
+        if box := _PAGE_BOX.search(objects[number]):
+            middle = (float(box[1]) + float(box[2])) / 2
         if b"/Kids" in objects[number]:
-            waiting += reversed(_pointers(objects[number], b"/Kids"))
+            waiting += [(kid, middle) for kid in reversed(_pointers(objects[number], b"/Kids"))]
         else:
             parts = [_inflated(objects.get(part, b"")) for part in _pointers(objects[number], b"/Contents")]
-            pages.append(None if None in parts else b"\n".join(parts).decode("latin-1"))
+            pages.append((middle, None if None in parts else b"\n".join(parts).decode("latin-1")))
     return pages
 
 

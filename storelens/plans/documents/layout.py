@@ -18,7 +18,6 @@ from storelens.sources.tables import Source, read_table
 
 UNREADABLE_PAGE = "a page is damaged or has an unknown filter"
 
-_USUAL_PAGE_WIDTH = 612
 # A paragraph ends before a gap this much wider than usual, or with a sentence in a line this much shorter.
 _PARAGRAPH_GAP, _SHORT_LINE = 1.4, 0.85
 
@@ -31,21 +30,17 @@ def page_elements(files: DataFrame) -> DataFrame:
     of type 'error', whose content is the reason.
     """
     key = files.columns[0]
-    error = f"""CASE WHEN size(streams) = 0 THEN 'no readable page'
-                     WHEN exists(streams, stream -> stream IS NULL) THEN '{UNREADABLE_PAGE}' END"""
-    box = F.regexp_extract(F.decode("content", "ISO-8859-1"), r"/MediaBox\s*\[\s*\S+\s+\S+\s+([\d.]+)", 1)
+    error = f"""CASE WHEN size(pages) = 0 THEN 'no readable page'
+                     WHEN exists(pages, page -> page.stream IS NULL) THEN '{UNREADABLE_PAGE}' END"""
     pages = (
-        files.select(
-            F.col(key).alias("file"),
-            (F.coalesce(box.try_cast("double"), F.lit(_USUAL_PAGE_WIDTH)) / 2).alias("middle"),
-            pdf_error("content").alias("error"),
-            page_streams("content").alias("streams"),
-        )
+        files.withColumns({"file": F.col(key), "error": pdf_error("content"), "pages": page_streams("content")})
         .withColumn("error", F.expr(f"coalesce(error, {error})"))
-        .selectExpr("* EXCEPT (streams)", "posexplode_outer(if(error IS NULL, streams, NULL)) AS (page_id, stream)")
-        .withColumn("marks", evaluated_once(drawn_marks("stream")))
+        .selectExpr("file", "error", "posexplode_outer(if(error IS NULL, pages, NULL)) AS (page_id, page)")
+        .select("file", "error", "page_id", "page.*")
     )
-    return _blocks(_lines(_in_columns(_marks(pages).repartition("file")))).withColumnRenamed("file", key)
+    drawn = drawn_marks(pages).withColumn("mark", evaluated_once(F.col("mark")))
+    marks = drawn.where("error IS NOT NULL OR mark IS NOT NULL").selectExpr("* EXCEPT (mark)", "mark.*")
+    return _blocks(_lines(_in_columns(_placed(_with_cells(marks.repartition("file")))))).withColumnRenamed("file", key)
 
 
 def parse_pdf_layout(spark: SparkSession, source: Source) -> DataFrame:
@@ -54,21 +49,46 @@ def parse_pdf_layout(spark: SparkSession, source: Source) -> DataFrame:
     return page_elements(files).drop("emphasis", "type_size", "cells")
 
 
-def _marks(pages: DataFrame) -> DataFrame:
-    """One row per mark. Text in a rectangle that touches another belongs to that cell, and takes its place."""
-    boxes = "filter(marks, mark -> mark.kind = 'box' AND least(mark.width, mark.size) > 2)"
-    apart = """greatest(other.x - box.x - box.width, box.x - other.x - other.width,
-                        other.y - box.y - box.size, box.y - other.y - other.size)"""
-    cells = f"filter(boxes, box -> exists(boxes, other -> abs({apart}) < 1))"
-    around = "box -> mark.x + 0.5 - box.x BETWEEN 0 AND box.width AND mark.y + 0.5 - box.y BETWEEN 0 AND box.size"
-    cell = f"array_min(transform(filter(cells, {around}), box -> struct(box.width * box.size, box AS box))).box"
-    placed = f"transform(marks, mark -> struct(mark AS mark, if(mark.kind = 'figure', NULL, {cell}) AS cell))"
+def _with_cells(marks: DataFrame) -> DataFrame:
+    """Add the ``cell`` of each mark: the smallest rectangle around it that touches another one.
+
+    A grid is laid over the page, and marks meet only the rectangles that reach into their square. The squares have the
+    rectangles' root mean square width and height, so that a rectangle reaches into a few on average.
+    """
+    square = "OVER (PARTITION BY file, page_id, across, up)"
+    apart = """greatest(other.x - x - width, x - other.x - other.width,
+                        other.y - y - size, y - other.y - other.size)"""
+    around = "it -> x + 0.5 - it.x BETWEEN 0 AND it.width AND y + 0.5 - it.y BETWEEN 0 AND it.size"
+
+    def pitch(extent: str) -> str:
+        return f"sqrt(avg(pow(box.{extent}, 2)) OVER (PARTITION BY file, page_id)) AS {extent}_pitch"
+
+    def home(start: str, extent: str) -> str:
+        return f"floor(({start} + 0.5) / {extent}_pitch)"
+
+    def reached(start: str, extent: str) -> str:
+        ends = f"floor(({start} - 0.5) / {extent}_pitch), {home(f'{start} + {extent}', extent)}"
+        return f"explode(nvl2(box, sequence({ends}), array({home(start, extent)})))"
+
+    box = "if(kind = 'box' AND width > 2 AND size > 2, struct(width * size AS area, x, y, width, size), NULL) AS box"
+    return (
+        marks.selectExpr("*", box)
+        .selectExpr("*", pitch("width"), pitch("size"))
+        .selectExpr("*", f"{reached('x', 'width')} AS across")
+        .selectExpr("*", f"{reached('y', 'size')} AS up")
+        .selectExpr("*", f"collect_set(box) {square} AS near")
+        .selectExpr("* EXCEPT (near)", f"box IS NOT NULL AND exists(near, other -> abs({apart}) < 1) AS touches")
+        .selectExpr("*", "bool_or(touches) OVER (PARTITION BY file, page_id, step) AS is_cell")
+        .selectExpr("*", f"collect_set(if(is_cell, box, NULL)) {square} AS cells")
+        .where(f"across <=> {home('x', 'width')} AND up <=> {home('y', 'size')}")
+        .selectExpr(*marks.columns, f"if(kind = 'figure', NULL, array_min(filter(cells, {around}))) AS cell")
+    )
+
+
+def _placed(marks: DataFrame) -> DataFrame:
+    """The marks that show something. Text in a cell takes that cell's place."""
     return (
-        pages.withColumn("boxes", evaluated_once(F.expr(boxes)))
-        .withColumn("cells", evaluated_once(F.expr(cells)))
-        .selectExpr("*", f"posexplode_outer({placed}) AS (step, placed)")
-        .selectExpr("file", "page_id", "middle", "step", "error", "placed.mark.*", "placed.cell")
-        .where("error IS NOT NULL OR kind = 'figure' OR trim(text) <> '' OR cell IS NOT NULL")
+        marks.where("error IS NOT NULL OR kind = 'figure' OR trim(text) <> '' OR cell IS NOT NULL")
         .selectExpr(
             *("file", "page_id", "middle", "step", "x", "y"),
             "CASE WHEN error IS NOT NULL THEN 'error' WHEN kind = 'figure' THEN kind ELSE '' END AS kind",
