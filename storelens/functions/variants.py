@@ -5,7 +5,7 @@ Unlike ``from_json``, a variant tells a missing key from a null one and the numb
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from storelens.functions.expressions import evaluated_once
@@ -14,9 +14,10 @@ from storelens.functions.expressions import evaluated_once
 def parse_strictly(text: Column | str) -> Column:
     """JSON text as a variant, or null if it is not valid JSON.
 
-    Of a key that an object has twice the last value counts, if the session has ``spark.sql.variant.allowDuplicateKeys``
-    on, as the library's own does; otherwise Spark takes such text for invalid.
+    Of a key that an object has twice, the last value counts. Spark's parser has no argument for that, only a setting
+    that it reads when a query runs, so this turns ``spark.sql.variant.allowDuplicateKeys`` on in the active session.
     """
+    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # The parser stops after the first value, so the text is parsed as a list's first element. Only if the second is a
     # hash of the text, which the text cannot hold itself, was all of it that one value.
     seal = F.xxhash64(text).cast("string")

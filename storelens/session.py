@@ -27,7 +27,7 @@ _DEFAULTS = {
 
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or reuse a session. Any other works too, except that it rejects JSON with a repeated key."""
+    """Start or reuse a session. Any other gives the same results."""
     builder = SparkSession.builder.appName("storelens").config(map={**_DEFAULTS, **(conf or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 

@@ -4,26 +4,30 @@ Spark has no writer for named files, and its ``binaryFile`` reader passes over e
 start with a dot or an underscore. A volume has to account for every upload, so tasks use Arrow's file
 systems (local or mounted folders, HDFS, S3, GCS, Azure) instead. Files lie on shelves: subfolders
 chosen by a hash of their name, since a file system lists one folder in one sequence of calls.
+
+Other programs put their files into the folder itself, which may hold any number. It is listed a page at a time.
 """
 
 from __future__ import annotations
 
+import os
 import uuid
 import zlib
 from collections.abc import Iterator
 from fnmatch import fnmatchcase
-from itertools import batched
+from itertools import batched, chain
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storelens.folders import full_uri
-from storelens.operators.frames import materialize
+from storelens.folders import files_in, full_uri, shared_folder
+from storelens.operators.frames import materialize, small_frame
 from storelens.session import task_count
 
 _LISTING = "file_name string, size_bytes bigint, modified_at timestamp"
+_SHELVED = f"{_LISTING}, shelf bigint"
 _LISTED_PER_BATCH = 10_000
 _BYTES_PER_BATCH, _BYTES_PER_TASK = 32 * 2**20, 2**30
 # Opening a file costs about as much as reading this much of it.
@@ -95,6 +99,7 @@ def read_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFram
 
 def _shelved_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
     uri = _arrow_uri(spark, folder)
+    mounted = uri.startswith("file:")
 
     def listing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = fs.FileSystem.from_uri(uri)
@@ -102,14 +107,34 @@ def _shelved_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
             {"file_name": entry.base_name, "size_bytes": entry.size, "modified_at": entry.mtime, "shelf": shelf}
             for batch in batches
             for shelf in batch["id"].to_pylist()
-            for entry in system.get_file_info(fs.FileSelector(_shelf(root, shelf), allow_not_found=shelf != _NO_SHELF))
+            for entry in _entries(system, root, shelf)
             if entry.is_file and fnmatchcase(entry.base_name, pattern)
         )
         for page in batched(matching, _LISTED_PER_BATCH):
             yield pa.RecordBatch.from_pylist(page)
 
-    shelves = spark.range(_NO_SHELF, SHELVES, numPartitions=min(SHELVES, spark.sparkContext.defaultParallelism))
-    return shelves.mapInArrow(listing, f"{_LISTING}, shelf bigint")
+    tasks = min(SHELVES, spark.sparkContext.defaultParallelism)
+    listed = spark.range(_NO_SHELF if mounted else 0, SHELVES, numPartitions=tasks).mapInArrow(listing, _SHELVED)
+    return listed if mounted else listed.union(_loose_files(spark, folder, pattern))
+
+
+def _entries(system: fs.FileSystem, root: str, shelf: int, page: int = _LISTED_PER_BATCH) -> Iterator[fs.FileInfo]:
+    """Arrow gives a listing only as a whole. That suits a shelf; a mounted folder's names are read as they come."""
+    if shelf != _NO_SHELF:
+        yield from system.get_file_info(fs.FileSelector(_shelf(root, shelf), allow_not_found=True))
+        return
+    with os.scandir(root) as names:
+        for some in batched(names, page):
+            yield from system.get_file_info([name.path for name in some])
+
+
+def _loose_files(spark: SparkSession, folder: str, pattern: str, page: int = 10 * _LISTED_PER_BATCH) -> DataFrame:
+    """The files in a remote folder itself. Only Hadoop's client can page through them; each page is stored at once."""
+    pages = f"{shared_folder(spark)}/listing-{uuid.uuid4().hex}"
+    matching = ((*file, _NO_SHELF) for file in files_in(spark, folder) if fnmatchcase(file[0], pattern))
+    for some in chain([()], batched(matching, page)):
+        small_frame(spark, some, _SHELVED).coalesce(1).write.parquet(pages, "append")
+    return spark.read.schema(_SHELVED).parquet(pages)
 
 
 def _shelf(root: str, number: int) -> str:

@@ -1,8 +1,11 @@
 """The volume, parsing, chunking and page layout. All file contents are made up for the tests."""
 
+import time
+import tracemalloc
 import zlib
 
 import pytest
+from pyarrow import fs
 
 from storelens.functions.variants import parse_strictly
 from storelens.operators.frames import small_frame
@@ -34,6 +37,30 @@ def test_a_volume_is_listed_by_many_tasks(spark, tmp_path):
     assert shares.sum() == 300 and len(shares) == spark.sparkContext.defaultParallelism
 
 
+def test_a_flat_folder_is_listed_in_memory_that_does_not_grow_with_it(tmp_path):
+    def peak_for(count):
+        for number in range(count):
+            (tmp_path / f"{number}.pdf").touch()
+        tracemalloc.start()
+        listed = sum(1 for _ in volume._entries(fs.LocalFileSystem(), str(tmp_path), volume._NO_SHELF, page=100))
+        _, peak = tracemalloc.get_traced_memory()
+        tracemalloc.stop()
+        assert listed == count
+        return peak
+
+    small = peak_for(500)
+    assert peak_for(10_000) < 2 * small
+
+
+def test_a_folder_that_is_listed_by_pages_gives_the_same_files(spark, tmp_path):
+    (tmp_path / "folder.pdf").mkdir()
+    for name in ["a.pdf", "_b.pdf", "é #%41.pdf", "d.pdf", "e.pdf", "other.txt"]:
+        (tmp_path / name).write_text(name)
+    paged = volume._loose_files(spark, str(tmp_path), "*.pdf", page=2).select("file_name", "size_bytes")
+    assert tuples(paged) == tuples(volume.list_files(spark, str(tmp_path), "*.pdf").drop("modified_at"))
+    assert paged.count() == 5 and volume._loose_files(spark, str(tmp_path), "*.png").isEmpty()
+
+
 def test_a_file_name_cannot_leave_the_volume(spark, tmp_path):
     with pytest.raises(Exception, match="Not a file name"):
         volume.write_files(small_frame(spark, [("../out.pdf", b"x")], FILES), str(tmp_path / "volume"))
@@ -76,6 +103,12 @@ def test_only_a_single_whole_json_value_is_valid(spark, text, valid):
     assert parsed.first()[0] == valid
 
 
+def test_a_repeated_key_is_read_alike_in_a_session_that_was_not_set_up_for_it(spark, tmp_path):
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "false")
+    source = write_tables(tmp_path, parsed_docs=[("a.pdf", '{"error_status": "no", "error_status": null}', None)])
+    assert tuples(parsing.parse_status_report(spark, source)) == [("a.pdf", None, True)]
+
+
 def test_windows_rebuild_their_document_without_a_shuffle(spark):
     lengths = {0: 0, 1: 1, 100: 1, 101: 2, 180: 2, 181: 3, 20_000: 250}
     documents = small_frame(spark, [(str(n), numbered_words(n)) for n in lengths], "file_name string, text string")
@@ -171,6 +204,32 @@ def test_two_compressed_columns_become_searchable_sections_in_reading_order(spar
     assert indexing.search_index(question, workspace.read(indexing.VECTOR_INDEX), k=1).first().chunk_id == "1#1"
 
 
+def test_each_page_parts_its_columns_at_its_own_middle(spark):
+    page = "".join(_line(x, y, f"{x}/{y}") for x in (50, 400) for y in (700, 688)).encode()
+    content = _paged_pdf(page, page).replace(b"/Kids", b"/MediaBox [0 0 612 792] /Kids")
+    content = content.replace(b"/Contents 13", b"/MediaBox [0 0 1224 792] /Contents 13")
+    elements = layout.page_elements(small_frame(spark, [("a.pdf", content)], FILES))
+    assert tuples(elements.select("page_id", "element_position", "content")) == [
+        (0, 0, "50/700 50/688"),
+        (0, 1, "400/700 400/688"),
+        (1, 0, "50/700 | 400/700\n50/688 | 400/688"),
+    ]
+
+
+def test_a_page_five_times_as_full_takes_about_five_times_as_long(spark):
+    def seconds(rows):
+        table = [[f"{row}{column}" for column in "ab"] for row in range(rows)]
+        drawn = "".join(f"1 0 0 1 0 -16 cm q {_row(50, 700, *cells)} Q " for cells in table)
+        started = time.perf_counter()
+        [element] = layout.page_elements(small_frame(spark, [("a.pdf", _paged_pdf(drawn.encode()))], FILES)).collect()
+        assert element.cells == table
+        return time.perf_counter() - started
+
+    # A row has 13 operators.
+    few = seconds(620)
+    assert seconds(3100) < 7 * few
+
+
 def test_sections_equal_those_of_a_plain_reader_and_every_file_is_accounted_for(spark, any_source, workspace):
     files = read_table(spark, any_source, "layout_files").collect()
     expected = [
