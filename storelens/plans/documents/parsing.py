@@ -16,6 +16,8 @@ from storelens.sources.workspace import Workspace
 
 log = logging.getLogger(__name__)
 
+PARSED = "parsed_docs"
+
 
 def parse_ok(result: Column | str = "parsed_content") -> Column:
     """A parse was good only if it says so: ``error_status`` is present and JSON null."""
@@ -41,8 +43,8 @@ def good_documents(parsed: DataFrame) -> DataFrame:
 def store_parsed(workspace: Workspace, files: DataFrame) -> DataFrame:
     """Parse binary files into the parsed table. Files that fail keep their row, with the reason."""
     parsed = files.select("file_name", "content", parse_pdf("content").alias("parsed_content"))
-    stored = workspace.replace("parsed_docs", parsed, "One row per file: its bytes and the result of parsing them.")
-    log.info("Parsed %d files into %s", stored.count(), workspace.table("parsed_docs"))
+    stored = workspace.replace(PARSED, parsed, "One row per file: its bytes and the result of parsing them.")
+    log.info("Parsed %d files into %s", stored.count(), workspace.table(PARSED))
     return stored
 
 

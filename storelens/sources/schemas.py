@@ -144,4 +144,5 @@ SOURCE_SCHEMAS = {
     "guideline_reviews": """review_id bigint, trace_id bigint, guideline_id bigint, guideline_name string,
         guideline_text string, passed_label boolean""",
     "layout_files": "file_id bigint, file_name string, content binary",
+    "pages": "page_id bigint, url string, html string",
 }

@@ -200,6 +200,7 @@ ODD_TABLES = {
         (5, 1, 9, None, None, True),
     ],
     "layout_files": [(1, "a.pdf", b""), (2, "a.pdf", pdf(["no page tree"]))],
+    "pages": [(1, None, None), (2, "u", ""), (3, "u", "<script>1"), (4, "u", "<li>é &amp;<p x='"), (5, "v", "null")],
     "eval_questions": [
         (1, "days REFUND?", ["Refund", "refund", None, "", "100%"], vector(1)),
         (2, "notice", [], vector(3, 3)),
