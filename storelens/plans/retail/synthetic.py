@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from datetime import date, timedelta
-from functools import partial
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,7 +11,6 @@ from pyspark.sql import functions as F
 
 from storelens.functions.draws import Draws, cycle
 from storelens.functions.expressions import constant_array
-from storelens.operators.frames import concurrently
 from storelens.operators.running import SLICE, with_position
 from storelens.plans.retail import vocabulary
 from storelens.plans.retail.model import IN_STORE, ONLINE, STOCK_DATE, STORE_FORMATS, StoreFormat
@@ -141,9 +139,10 @@ def order_items(orders: DataFrame, products: DataFrame, seed: int = DEFAULT_SEED
     """One to six lines for every order, each for a product of the catalog at its list price.
 
     Product ids may have gaps, so a line draws a position in the catalog. Those draws are uniform, which
-    leaves the join without a hot key. A line's id is its order's number followed by one digit.
+    leaves the join without a hot key. Orders are numbered without gaps, since an id may be too long to take
+    another digit, and a line's id is that number followed by one digit.
     """
-    numbered, catalog_size = concurrently(orders.sparkSession, [partial(_order_numbers, orders), products.count])
+    numbered, catalog_size = _enumerated(orders.select("order_id"), "order_id", "order_number"), products.count()
     catalog = _enumerated(products.select("product_id", "unit_price"), "product_id", "shelf")
     line_count = Draws(seed, "order_id").integer("lines", 1, MOST_LINES)
     draw = Draws(seed, "order_id", "line")
@@ -216,13 +215,6 @@ def _enumerated(frame: DataFrame, key: str, name: str) -> DataFrame:
     return with_position(sliced, name, [], [key])
 
 
-def _order_numbers(orders: DataFrame) -> DataFrame:
-    """An order's number is its id, unless some ids are too long to take another digit."""
-    if orders.where(f"order_id NOT BETWEEN {-(10**17)} AND {10**17}").isEmpty():
-        return orders.selectExpr("order_id", "bigint(order_id) AS order_number")
-    return _enumerated(orders.select("order_id"), "order_id", "order_number")
-
-
 def _by_format(figure: Callable[[StoreFormat], float]) -> Column:
     """A figure of the store's format. A store of no known format is treated as the smallest kind."""
     known = [F.when(F.col("store_type") == name, figure(f)) for name, f in STORE_FORMATS.items()]
