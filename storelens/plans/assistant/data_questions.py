@@ -1,25 +1,33 @@
 """Answering free-text business questions from the star schema: in full, or not at all.
 
-Each question becomes one SQL statement, which is run and is returned with its rows for the reader to check.
+Each question becomes one SQL statement, which is run and is returned with its rows for the reader to check. Questions
+are read on the executors. Only the distinct shapes of their statements come to the driver, which runs each shape once.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
+import math
+from collections.abc import Iterator, Mapping, Sequence
+from datetime import UTC, date, datetime
 from functools import partial
-from itertools import batched
+from itertools import batched, count
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from storelens.functions.money import ranking_amount
 from storelens.operators.frames import concurrently, materialize, small_frame, union_all
 from storelens.operators.joins import balanced_join
-from storelens.operators.running import in_slices, with_position
-from storelens.plans.assistant.intents import Refusal, Request, interpret
+from storelens.operators.running import in_slices, with_position, with_running_max
+from storelens.plans.assistant.intents import answerable, interpret, is_follow_up
 from storelens.plans.assistant.lexicon import with_mentions
+from storelens.plans.assistant.mentions import Mentions, Refusal
+from storelens.plans.assistant.statements import asked_columns
 from storelens.sources.tables import Source, read_table
 
 log = logging.getLogger(__name__)
@@ -34,10 +42,29 @@ STANDING_QUESTIONS = {
     7: "Orders by status",
 }
 
-# Wordings are turned into statements so many at a time, which bounds the memory that they take.
-_WORDINGS_AT_ONCE, _STATEMENTS_PER_PLAN = 2000, 8
-_READINGS = """wording string, understood_as string, sql_text string, tables array<string>, direction int,
-    refusal string"""
+STANDING_CONVERSATIONS = {
+    1: (
+        "Revenue in Q1 2024",
+        "By category, except Nails",
+        "And last month?",
+        "Group online vs in-store instead",
+        "Same in units, February-April 2023",
+    ),
+    2: (
+        "Which stores need the most inventory reorders?",
+        "Only products with rating >= 4",
+        "New question: list organic products",
+    ),
+    3: ("And last month?",),
+}
+# The day on which those conversations were held.
+STANDING_DAY = date(2025, 1, 15)
+
+# One run of a shape takes about so many statements, which bounds what it broadcasts.
+_STATEMENTS_PER_RUN = 10_000
+_RUNS_PER_PLAN, _PLANS_AT_ONCE = 4, 16
+_READING = """understood_as string, sql_text string, direction int, refusal string,
+    shape string, tables array<string>, types array<string>, parameters array<string>"""
 _ROWS = "statement string, group_value string, measure string, measure_value double"
 
 
@@ -57,39 +84,49 @@ class Answers(NamedTuple):
         refused = self.questions.where("NOT answered")
         return placed.withColumn("place", F.col("place") + 1).unionByName(refused, allowMissingColumns=True)
 
+    def unranked(self, *key: str) -> DataFrame:
+        """``in_full`` without places, for a few standing questions, whose refusals are logged."""
+        refused = self.questions.where("NOT answered")
+        for text, reason in refused.select("query_text", "refusal").toLocalIterator():
+            log.warning("Refused %r: %s", text, reason)
+        rows = balanced_join(self.rows, self.questions, ["statement"]).unionByName(refused, allowMissingColumns=True)
+        return rows.select(*key, "answered", "group_value", "measure", "measure_value", "sql_text")
+
 
-def answer_from_data(spark: SparkSession, source: Source, questions: DataFrame) -> Answers:
-    """Read each ``query_text`` and run its statement; equal statements run once.
+def answer_from_data(spark: SparkSession, source: Source, questions: DataFrame, today: date | None = None) -> Answers:
+    """Read each ``query_text`` on its own and run its statement. ``today`` is by default the day in UTC.
 
     Each question gains ``answered`` and either ``understood_as``, ``sql_text`` and the ``tables`` read, or a
     ``refusal``. ``about_figures`` says that it asks for a measure by some dimension, understood or not, and
     ``unknown_words`` are those that mean nothing here.
     """
-    keyed = questions.withColumn("wording", F.md5(F.expr("coalesce(query_text, '')")))
-    texts = keyed.groupBy("wording").agg(F.max("query_text").alias("query_text"))
-    worded = materialize(with_mentions(spark, source, texts).drop("query_text"))
-    unknown_words = F.expr("filter(mentions, mention -> mention.kind = 'unknown').phrase")
-    unknown = F.get(unknown_words, 0)
+    keyed, worded = _worded(spark, source, questions)
     broken_down = "contains(array_join(mentions.kind, ' '), 'by dimension')"
-
-    readings, results = [small_frame(spark, [], _READINGS)], [small_frame(spark, [], _ROWS)]
-    for wordings in batched(worded.where(unknown.isNull()).toLocalIterator(), _WORDINGS_AT_ONCE):
-        read, requests = _read(wordings)
-        readings.append(materialize(small_frame(spark, read, _READINGS)))
-        plans = batched(requests.values(), _STATEMENTS_PER_PLAN)
-        results += concurrently(spark, [partial(_run, spark, source, some) for some in plans])
-
-    understood = worded.join(union_all(readings), "wording", "left").withColumns(
-        {
-            "refusal": F.coalesce(F.concat(F.lit("I do not know what '"), unknown, F.lit("' refers to")), "refusal"),
-            "answered": F.isnotnull("sql_text"),
-            "statement": F.md5("sql_text"),
-            "about_figures": F.expr(f"array_contains(mentions.kind, 'measure') AND {broken_down}"),
-            "unknown_words": unknown_words,
-        }
+    described = worded.selectExpr(
+        "*",
+        f"array_contains(mentions.kind, 'measure') AND {broken_down} AS about_figures",
+        "filter(mentions, mention -> mention.kind = 'unknown').phrase AS unknown_words",
     )
-    asked = balanced_join(keyed, understood.drop("mentions"), ["wording"]).drop("wording")
-    return Answers(materialize(asked), union_all(results).dropDuplicates(["statement", "group_value", "measure"]))
+    readings = materialize(_read(described, ["wording"], today, named=True))
+    return _answers(spark, source, balanced_join(keyed, readings, ["wording"]).drop("wording"))
+
+
+def answer_conversations(spark: SparkSession, source: Source, turns: DataFrame, today: date | None = None) -> Answers:
+    """``answer_from_data`` for ``(conversation_id, turn, query_text)``, where a follow-up changes the turn before it.
+
+    A turn that asks a question of its own opens a thread, and threads are read apart, so a long conversation is spread
+    over many tasks. A follow-up is refused if the turn before it was, or if there is none. Products and stores are
+    given by their ids.
+    """
+    keyed, worded = _worded(spark, source, turns)
+    follows = F.arrow_udf(lambda lists: pa.array([is_follow_up(Mentions(m)) for m in lists.to_pylist()]), "boolean")
+    flagged = balanced_join(keyed, materialize(worded.withColumn("follows", follows("mentions"))), ["wording"])
+    flagged = flagged.selectExpr("*", "struct(conversation_id) AS talk", "if(follows, NULL, turn) AS opening")
+    order = ["turn", "follows", "wording"]
+    threads = with_running_max(in_slices(flagged, ["talk", *order]), "thread", "opening", ["talk"], order)
+    in_order = threads.repartition("talk", "thread").sortWithinPartitions("talk", "thread", *order)
+    readings = _read(in_order, ["talk", "thread"], today, named=False)
+    return _answers(spark, source, readings.drop("talk", "thread", "opening", "follows", "wording"))
 
 
 def answer_data_questions(spark: SparkSession, source: Source) -> DataFrame:
@@ -104,34 +141,85 @@ def answer_filtered_questions(
 ) -> DataFrame:
     """Answer questions that name values, months, shares, lists or column synonyms; refusals are logged."""
     asked = small_frame(spark, questions.items(), "request_id int, query_text string")
-    answers = answer_from_data(spark, source, asked)
-    refused = answers.questions.where("NOT answered")
-    for text, reason in refused.select("query_text", "refusal").collect():
-        log.warning("Refused %r: %s", text, reason)
-    rows = balanced_join(answers.rows, answers.questions, ["statement"]).unionByName(refused, allowMissingColumns=True)
-    return rows.select("request_id", "answered", "group_value", "measure", "measure_value", "sql_text")
-
-
-def _read(wordings: Sequence[Row]) -> tuple[list[tuple], dict[str, Request]]:
-    readings, requests = [], {}
-    for wording, mentions in wordings:
-        try:
-            request = interpret(mentions)
-        except Refusal as refusal:
-            readings.append((wording, None, None, None, None, str(refusal)))
-        else:
-            requests[request.sql()] = request
-            readings.append((wording, request.summary(), request.sql(), request.tables, request.direction, None))
-    return readings, requests
-
-
-def _run(spark: SparkSession, source: Source, requests: Sequence[Request]) -> DataFrame:
-    """The statements name tables plainly, so each is wrapped in a query that gives those names to the source's."""
+    return answer_from_data(spark, source, asked).unranked("request_id")
+
+
+def answer_data_conversations(
+    spark: SparkSession,
+    source: Source,
+    conversations: Mapping[int, Sequence[str]] = STANDING_CONVERSATIONS,
+    today: date = STANDING_DAY,
+) -> DataFrame:
+    """Answer conversations whose follow-ups change the period, groups, exclusions or comparisons of the turn before."""
+    rows = [(number, *turn) for number, texts in conversations.items() for turn in enumerate(texts, start=1)]
+    turns = small_frame(spark, rows, "conversation_id int, turn int, query_text string")
+    return answer_conversations(spark, source, turns, today).unranked("conversation_id", "turn")
+
 
-    def run(request: Request) -> DataFrame:
-        tables = {name: read_table(spark, source, name) for name in request.tables}
-        named = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in tables)
-        rows = spark.sql(f"WITH {named} {request.sql()}", **tables)
-        return rows.select(F.md5(F.lit(request.sql())).alias("statement"), "*")
+def _worded(spark: SparkSession, source: Source, questions: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The questions with a key of their ``wording``, and the ``mentions`` of each wording."""
+    keyed = questions.withColumn("wording", F.md5(F.expr("coalesce(query_text, '')")))
+    texts = keyed.groupBy("wording").agg(F.max("query_text").alias("query_text"))
+    return keyed, with_mentions(spark, source, texts).drop("query_text")
+
+
+def _read(turns: DataFrame, thread: Sequence[str], today: date | None, named: bool) -> DataFrame:
+    """Replace ``mentions`` by a reading. The turns of a thread have to lie together and in order."""
+    today, added = today or datetime.now(UTC).date(), StructType.fromDDL(_READING)
+    fields = to_arrow_schema(added)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current = request = None
+        for batch in batches:
+            readings = []
+            for key, mentions in zip(batch.select(thread).to_pylist(), batch["mentions"].to_pylist()):
+                question = Mentions(mentions)
+                earlier, current = request if key == current and is_follow_up(question) else None, key
+                try:
+                    request = interpret(question, today, earlier)
+                    settled = answerable(request, named)
+                except Refusal as refusal:
+                    # A mere courtesy leaves the conversation where it was.
+                    request = None if Mentions(mentions).open else earlier
+                    readings.append({"refusal": str(refusal)})
+                else:
+                    statement = settled.statement()
+                    told = {"understood_as": settled.summary(), "sql_text": statement.text()}
+                    readings.append(told | {"direction": settled.direction} | statement._asdict())
+            kept, found = batch.drop_columns("mentions"), pa.RecordBatch.from_pylist(readings, fields)
+            yield pa.record_batch(kept.columns + found.columns, kept.column_names + found.column_names)
+
+    return turns.mapInArrow(read, StructType([*turns.drop("mentions").schema, *added]).toNullable())
+
+
+def _answers(spark: SparkSession, source: Source, readings: DataFrame) -> Answers:
+    questions = materialize(readings.withColumns({"answered": F.isnotnull("sql_text"), "statement": F.md5("sql_text")}))
+    columns = ["statement", "sql_text", "shape", "tables", "types", "parameters"]
+    statements = materialize(questions.where("answered").select(columns).distinct())
+    by_shape = statements.groupBy("shape", "tables", "types")
+    shapes = by_shape.agg(F.count("*").alias("size"), F.min("sql_text").alias("text"))
+    runs = (
+        _run(spark, source, statements, shape, part)
+        for shape in shapes.toLocalIterator()
+        for part in range(math.ceil(shape.size / _STATEMENTS_PER_RUN))
+    )
+    results = [small_frame(spark, [], _ROWS)]
+    for plans in batched(map(union_all, batched(runs, _RUNS_PER_PLAN)), _PLANS_AT_ONCE):
+        results += concurrently(spark, [partial(materialize, plan) for plan in plans])
+    return Answers(questions.drop("shape", "types", "parameters"), union_all(results))
 
-    return materialize(union_all(map(run, requests)))
+
+def _run(spark: SparkSession, source: Source, statements: DataFrame, shape: Row, part: int) -> DataFrame:
+    """The statements name tables plainly, so each is wrapped in a query that gives those names to the source's."""
+    tables = {name: read_table(spark, source, name) for name in shape.tables}
+    if shape.size == 1:
+        query, statement = shape.text, F.md5(F.lit(shape.text))
+    else:
+        in_part = F.pmod(F.xxhash64("statement"), F.lit(math.ceil(shape.size / _STATEMENTS_PER_RUN))) == part
+        values = asked_columns((f"parameters[{number}]" for number in count()), shape.types)
+        asked = statements.where((F.col("shape") == shape.shape) & in_part).select("statement", "parameters")
+        tables["asked"] = materialize(asked).selectExpr("statement", *values)
+        query, statement = f"WITH {shape.shape} SELECT * FROM answer", F.col("statement")
+    named = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in tables)
+    rows = spark.sql(f"WITH {named} SELECT * FROM ({query})", **tables)
+    return rows.select(statement.alias("statement"), "group_value", "measure", "measure_value")

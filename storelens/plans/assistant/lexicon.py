@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storelens.functions.expressions import evaluated_once
-from storelens.functions.text import tokens
+from storelens.functions.text import folded, tokens
 from storelens.operators.frames import materialize, small_frame, union_all
 from storelens.operators.joins import balanced_join
 from storelens.plans.assistant.intents import ASKABLE, CONDITIONS
@@ -34,6 +34,7 @@ _DOCUMENTED = {
 }
 
 _MONTHS = "january february march april may june july august september october november december".split()
+_NEAR_TODAY = {"this": "0", "last": "-1"}
 
 _GRAMMAR = {
     "highest": "top, highest, most, best, largest, biggest, greatest",
@@ -49,28 +50,54 @@ _GRAMMAR = {
     "sum": "total, sum",
     "by": "by, per, each, every",
     "from": "from",
-    "range": "between, to, through",
+    "between": "between",
+    "to": "to, through",
+    "dash": "-, –, —",
     "or": "or",
+    "versus": "vs, versus, against, compared to, compared with",
     "recent": "last, past, over, over the last, over the past",
     "week": "week",
     "weeks": "weeks",
-    "unknown": "at least, at most",
-    "filler": """a, across, against, all, an, and, are, at, be, breakdown, come, comes, compare, compared,
-        contribute, did, differ, do, does, for, give, good morning, has, have, hello, hi, how, in, is,
-        items, list, me, move, much, of, on, our, overall, placed, please, s, show, tell, thanks, that, the,
-        there, trend, us, versus, vs, was, we, were, where, with""",
+    "follow": "same, instead, what about, how about",
+    "restart": "new question, another question, start over",
+    "filler": """&, a, across, all, an, and, are, at, be, break down, breakdown, but, come, comes, compare, compared,
+        contribute, did, differ, do, does, during, for, give, good morning, group, grouped, has, have, hello, hi, how,
+        in, is, it, items, just, list, me, move, much, need, needs, now, of, on, only, our, overall, placed, please, s,
+        show, split, tell, thanks, that, the, there, trend, us, was, we, were, where, whose, with""",
 }
 
+# The kinds of phrases that stand for a comparison, by its sign in SQL.
+_SIGNS = {
+    "compare": {
+        "=": "=, ==, equals, equal to",
+        "!=": "!=, <>, ≠, not equal to",
+        "<": "<, below, less than, lower than, under",
+        "<=": "<=, ≤, at most, no more than",
+        ">": ">, above, more than, greater than, higher than",
+        ">=": ">=, ≥, at least, no less than",
+    },
+    "bound": {"<": "before", "<=": "until, up to", ">": "after", ">=": "since"},
+    "except": {"!=": "except, excluding, exclude, without, not, non, other than, apart from"},
+}
+
+# A day, a decimal number, a word, or a mark that could change the meaning. A hyphen within a word is none, unless a
+# month follows it, and neither is the punctuation of sentences.
+_MONTH_NAME = "|".join(f"{month[:3]}(?:{month[3:]})?" for month in _MONTHS)
+_WORD = (
+    r"(?:19|20)\d\d-\d\d-\d\d(?!\d)|\d{1,9}\.\d+|[\p{L}\p{N}]+|[<>!=]=|<>|!(?=[\p{L}\p{N}])|(?<=\w)\.\.+(?=\w)"
+    rf"""|(?<!\p{{L}})-|-(?!\p{{L}})|-(?=(?i:{_MONTH_NAME})\b)|[^-\s\p{{Z}}.,;:?!'"()‘’“”]"""
+)
+
 
 def with_mentions(spark: SparkSession, source: Source, texts: DataFrame) -> DataFrame:
     """Add ``mentions`` to distinct rows of ``query_text``: the ``(kind, phrase, meanings)`` that make up the text.
 
-    The longest phrase wins, so "in-store" does not name "store". A word outside the lexicon is of the kind 'number'
-    or 'unknown'; no spelling is guessed.
+    The longest phrase wins, so "in-store" does not name "store". A word or mark outside the lexicon is a 'number', a
+    'decimal', a 'date' or 'unknown'; no spelling is guessed.
     """
     lexicon = materialize(_lexicon(spark, source))
     longest = lexicon.selectExpr("max(size(split(phrase, ' ')))").first()[0]
-    written = F.regexp_extract_all(F.expr("coalesce(query_text, '')"), F.lit(r"[\p{L}\p{N}]+"), 0)
+    written = F.regexp_extract_all(F.expr("coalesce(query_text, '')"), F.lit(_WORD), 0)
     worded = texts.select("*", F.md5("query_text").alias("text_key"), evaluated_once(written).alias("words"))
     runs = (
         worded.selectExpr("text_key", "query_text <> upper(query_text) AS cased", "words")
@@ -87,8 +114,10 @@ def with_mentions(spark: SparkSession, source: Source, texts: DataFrame) -> Data
 
 
 def _leftmost_longest() -> Column:
-    lone_words = """transform(words, (word, at) -> struct(
-        at, -1 AS shortness, 3, if(word RLIKE '^[0-9]{1,9}$', 'number', 'unknown') AS kind, lower(word) AS phrase,
+    kind = """CASE WHEN word RLIKE '^[0-9]{1,9}$' THEN 'number' WHEN word RLIKE '^[0-9]+[.]' THEN 'decimal'
+                   WHEN word RLIKE '^[0-9]+-' THEN 'date' ELSE 'unknown' END"""
+    lone_words = f"""transform(words, (word, at) -> struct(
+        at, -1 AS shortness, 3, {kind} AS kind, lower(word) AS phrase,
         CAST(array() AS array<struct<name: string, value: string>>) AS meanings))"""
     return F.expr(
         f"""transform(array(sort_array(concat(coalesce(found, array()), {lone_words}))), ordered -> transform(
@@ -108,9 +137,12 @@ def _lexicon(spark: SparkSession, source: Source) -> DataFrame:
         columns = [f"{dimension.sql} AS {dimension.name}" for dimension in dimensions if dimension.table == table]
         stored = read_table(spark, source, table).selectExpr(*columns).unpivot([], None, "name", "value")
         spellings.append(stored.groupBy("name", "value").count())
+    # A value may be written with its marks or without.
+    wordings = F.array_distinct(F.array(tokens("value"), F.regexp_extract_all(folded("value"), F.lit(_WORD), 0)))
     values = (
         union_all(spellings)
-        .groupBy(F.array_join(tokens("value"), " ").alias("phrase"), F.lit("value").alias("kind"), "name")
+        .withColumn("words", F.explode(wordings))
+        .groupBy(F.array_join("words", " ").alias("phrase"), F.lit("value").alias("kind"), "name")
         .agg(F.expr("min(struct(-count, value)).value AS value"))
     )
     return (
@@ -120,9 +152,18 @@ def _lexicon(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def _model_phrases() -> Iterator[tuple[str, str, str, None]]:
+def _model_phrases() -> Iterator[tuple[str, str, str, str | None]]:
     for kind, terms in (("measure", ASKABLE), ("dimension", DIMENSIONS), ("condition", CONDITIONS)):
         yield from ((phrase, kind, term.name, None) for term in terms for phrase in term.phrases)
     for kind, phrases in _GRAMMAR.items():
         yield from ((phrase.strip(), kind, kind, None) for phrase in phrases.split(","))
-    yield from ((month, "month", str(number), None) for number, month in enumerate(_MONTHS, start=1))
+    for kind, signs in _SIGNS.items():
+        yield from ((phrase, kind, sign, None) for sign, phrases in signs.items() for phrase in phrases.split(", "))
+    for number, month in enumerate(_MONTHS, start=1):
+        yield from ((phrase, "month", str(number), None) for phrase in {month, month[:3]})
+    # A quarter means its first month, and a period near today its length and how far from today's it is.
+    for number, ordinal in enumerate(["first", "second", "third", "fourth"], start=1):
+        yield from ((phrase, "quarter", str(3 * number - 2), None) for phrase in (f"q{number}", f"{ordinal} quarter"))
+    for length in ("month", "quarter", "year"):
+        yield from ((f"{word} {length}", "relative", f"order_{length}", far) for word, far in _NEAR_TODAY.items())
+    yield from (("today", "relative", "order_date", "0"), ("yesterday", "relative", "order_date", "-1"))

@@ -75,6 +75,14 @@ class Quantity(NamedTuple):
         return f"count(DISTINCT {value})" if self.distinct else f"sum({value})"
 
 
+# Everyday names of numeric columns.
+COLUMN_SYNONYMS = (
+    Term("quantity_on_hand", "inventory", "quantity_on_hand", ("stock", "inventory level", "stock level")),
+    Term("discount_pct", "order_items", "discount_pct", ("discount rate", "discount percentage")),
+    Term("total_amount", "retail_orders", "total_amount", ("order total",)),
+    Term("square_footage", "stores", "square_footage", ("store size",)),
+)
+
 QUANTITIES = {
     "revenue": Quantity(LINE_REVENUE),
     "units": Quantity("order_items.quantity"),
@@ -86,6 +94,11 @@ QUANTITIES = {
     "reorders": Quantity("int(inventory.needs_reorder)"),
     "ratings": Quantity("products.rating"),
     "rating_values": Quantity("int(products.rating IS NOT NULL)"),
+    "stocked_products": Quantity("inventory.product_id", distinct=True),
+    # Lines of products without a known cost have no margin.
+    "margin": Quantity(f"{LINE_REVENUE} - order_items.quantity * product_costs.unit_cost"),
+    **{f"{c.name}_sum": Quantity(f"{c.table}.{c.sql}") for c in COLUMN_SYNONYMS},
+    **{f"{c.name}_values": Quantity(f"CAST({c.table}.{c.sql} IS NOT NULL AS INT)") for c in COLUMN_SYNONYMS},
 }
 
 
@@ -101,11 +114,6 @@ class Measure(Term):
         """The formula over columns that hold the quantities' totals under their names."""
         return self.sql.format(**{name: name for name in self.quantities})
 
-    @property
-    def over_rows(self) -> str:
-        """The formula as an aggregate over the table's rows."""
-        return self.sql.format(**{name: q.aggregate(q.sql) for name, q in self.quantities.items()})
-
 
 MEASURES = (
     Measure(
@@ -137,11 +145,17 @@ DIMENSIONS = (
     Term("product", "products", "coalesce(products.product_name, '') || ' #' || products.product_id", ("products",)),
     Term("product_name", "products", "products.product_name"),
     Term("is_organic", "products", "products.is_organic", ("organic",)),
-    Term("list_price", "products", "products.unit_price"),
+    Term("list_price", "products", "products.unit_price", ("price",)),
     Term("channel", "retail_orders", "retail_orders.channel", ("channels",)),
     Term("payment_method", "retail_orders", "retail_orders.payment_method", ("payment methods",)),
-    Term("order_date", "retail_orders", "retail_orders.order_date"),
+    Term("order_date", "retail_orders", "retail_orders.order_date", ("date", "day", "daily")),
     Term("order_month", "retail_orders", "trunc(retail_orders.order_date, 'month')", ("month", "monthly")),
+    Term(
+        "order_quarter",
+        "retail_orders",
+        "year(retail_orders.order_date) || '-Q' || quarter(retail_orders.order_date)",
+        ("quarter", "quarterly"),
+    ),
     Term("order_year", "retail_orders", "year(retail_orders.order_date)", ("year", "yearly")),
     Term("week_year", "retail_orders", "extract(YEAROFWEEK FROM retail_orders.order_date)"),
     Term("customer_id", "retail_orders", "retail_orders.customer_id"),
@@ -161,14 +175,6 @@ DIMENSIONS = (
     Term("store_state", "stores", "stores.state", ("state", "states")),
 )
 
-# Everyday names of numeric columns.
-COLUMN_SYNONYMS = (
-    Term("quantity_on_hand", "inventory", "quantity_on_hand", ("stock", "inventory level", "stock level")),
-    Term("discount_pct", "order_items", "discount_pct", ("discount rate", "discount percentage")),
-    Term("total_amount", "retail_orders", "total_amount", ("order total",)),
-    Term("square_footage", "stores", "square_footage", ("store size",)),
-)
-
 
 def plain_words(phrase: str) -> str:
     return " ".join(phrase.lower().replace("_", " ").replace("-", " ").split())

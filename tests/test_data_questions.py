@@ -2,13 +2,14 @@
 
 import random
 from collections import defaultdict
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
 from storelens.operators.frames import small_frame
 from storelens.plans.assistant import data_questions
-from storelens.plans.assistant.data_questions_sql import STANDING_ANSWERS
+from storelens.plans.assistant.data_questions_sql import CONVERSATION_ANSWERS, STANDING_ANSWERS
 from storelens.plans.retail import profiles, sales, stock
 from storelens.sources.schemas import RETAIL_TABLES
 from storelens.sources.tables import read_table
@@ -18,6 +19,7 @@ from tests.support import assert_matches_sql, assert_same_rows, duck, records, w
 REVENUE = "i.unit_price * quantity * (1 - discount_pct)"
 WITH_ORDERS, WITH_PRODUCTS = "JOIN retail_orders USING (order_id)", "JOIN products USING (product_id)"
 PRODUCT, STORE = (f"coalesce({name}_name, '') || ' #' || {name}_id" for name in ("product", "store"))
+TODAY = date(2024, 3, 31)
 
 # A question, the report that answers it, and that report's groups and figure.
 LIKE_REPORTS = {
@@ -44,7 +46,31 @@ LIKE_REPORTS = {
     ),
 }
 
+
+def _revenue(where, by=None, joins=WITH_ORDERS):
+    return f"SELECT {by or "''"}, sum({REVENUE}) FROM order_items i {joins} WHERE {where} {'GROUP BY 1' if by else ''}"
+
+
 LIKE_SQL = {
+    "Revenue where category != Nails": _revenue("category <> 'Nails'", joins=WITH_PRODUCTS),
+    "revenue except Skincare and nails": _revenue("category NOT IN ('Skincare', 'Nails')", joins=WITH_PRODUCTS),
+    "Sales of non-organic products": _revenue("NOT is_organic", joins=WITH_PRODUCTS),
+    "Sales of products with a rating below 3.5": _revenue("rating < 3.5", joins=WITH_PRODUCTS),
+    "Revenue for year < 2024": _revenue("year(order_date) < 2024"),
+    "Revenue after 2024-12-24": _revenue("order_date >= '2024-12-25'"),
+    "Revenue January-March 2024": _revenue("order_date BETWEEN '2024-01-01' AND '2024-03-31'"),
+    "Revenue in Q2 2024": _revenue("order_date BETWEEN '2024-04-01' AND '2024-06-30'"),
+    "revenue between March and May 2024": _revenue("order_date BETWEEN '2024-03-01' AND '2024-05-31'"),
+    "Revenue from Nov 2023 to Feb 2024": _revenue("order_date BETWEEN '2023-11-01' AND '2024-02-29'"),
+    "Revenue 2022-2024": _revenue("year(order_date) BETWEEN 2022 AND 2024"),
+    "Revenue in 1999": _revenue("year(order_date) = 1999"),
+    "Revenue in 2024 for March": _revenue("strftime(order_date, '%Y-%m') = '2024-03'"),
+    "revenue last month": _revenue("strftime(order_date, '%Y-%m') = '2024-02'"),
+    "Revenue in 2024 except March": _revenue("year(order_date) = 2024 AND month(order_date) <> 3"),
+    "Revenue last year vs this year": _revenue("year(order_date) IN (2023, 2024)", "year(order_date)::VARCHAR"),
+    "Show organic products": f"SELECT {PRODUCT}, 1 FROM products WHERE is_organic",
+    "Which stores need the most reorders?": f"""SELECT {STORE}, count(DISTINCT product_id)
+        FROM inventory JOIN stores USING (store_id) WHERE needs_reorder GROUP BY 1""",
     "What is the revenue of Skincare?": f"""SELECT '', sum({REVENUE}) FROM order_items i {WITH_PRODUCTS}
         WHERE category IN ('Skincare')""",
     "revenue in December 2024": f"""SELECT '', sum({REVENUE}) FROM order_items i {WITH_ORDERS}
@@ -75,14 +101,24 @@ REFUSED = [
     " ? ",
     "orders by status",
     "discount by store type for Zork'; --",
-    "revenue except Skincare",
+    "Revenue of Gold customers vs online",
+    "revenue except Nails and Gold customers",
+    "revenue except",
+    "revenue > 2024",
+    "revenue / units",
+    "revenue - Nails",
+    "revenue 2024-2022",
+    "revenue in March 2023 and 2024",
+    "revenue before 2023 or after 2024",
+    "revenue online or in 2024",
+    "revenue on 2024-02-30",
+    "sales of brands with rating >= 4",
+    "And in units?",
     "stock level per tier",
     "rating in 2024",
     "revenue and rating by brand",
-    "revenue last month",
     "revenue over 2000",
     "revenue for week 58",
-    "revenue between March and May 2024",
     "revenue through March 2024",
     "How many customers have orders?",
     "brands with at least 5 orders",
@@ -98,7 +134,7 @@ REFUSED = [
 def _answers(spark, source, texts):
     questions = small_frame(spark, enumerate(texts), "question_id int, query_text string")
     found = defaultdict(list)
-    rows = data_questions.answer_from_data(spark, source, questions).in_full("question_id")
+    rows = data_questions.answer_from_data(spark, source, questions, TODAY).in_full("question_id")
     for row in records(rows.orderBy("place")):
         found[row["query_text"]].append(row)
     return found
@@ -143,9 +179,59 @@ def test_rankings_are_whole_and_in_order(answers):
     assert lowest_first == sorted(lowest_first) and months == sorted(months)
 
 
-def test_the_standing_questions(spark, any_source):
-    answered = data_questions.answer_filtered_questions(spark, any_source)
-    assert_matches_sql(answered.drop("sql_text"), any_source, STANDING_ANSWERS)
+def test_questions_of_one_shape_share_one_run(spark, tiny, monkeypatch):
+    sizes, run = [], data_questions._run
+
+    def noting(spark, source, statements, shape, part):
+        sizes.append(shape.size)
+        return run(spark, source, statements, shape, part)
+
+    monkeypatch.setattr(data_questions, "_run", noting)
+    asked = [(top, name, year) for top in (1, 2, 3) for name in ("Nails", "Skincare") for year in (2023, 2024)]
+    found = _answers(spark, tiny, [f"top {top} brands by sales of {name} in {year}" for top, name, year in asked])
+    assert sizes == [len(asked)]
+    for top, name, year in asked:
+        where = f"category = '{name}' AND year(order_date) = {year}"
+        sql = _revenue(where, "coalesce(brand, '(null)')", f"{WITH_ORDERS} {WITH_PRODUCTS}")
+        expected = duck(tiny, f"{sql} ORDER BY 2 DESC LIMIT {top}")
+        assert_same_rows(expected, _figures(found[f"top {top} brands by sales of {name} in {year}"]))
+
+
+def test_a_follow_up_means_the_same_as_the_question_asked_in_full(spark, odd):
+    # Each turn, and the question that it amounts to; None if it has to be refused.
+    talk = [
+        ("Top 3 brands by sales in 2023", "Top 3 brands by sales in 2023"),
+        ("Without Nails", "Top 3 brands by sales without Nails in 2023"),
+        ("Thanks!", None),
+        ("And not Skincare, last quarter", "Top 3 brands by sales except Nails and Skincare in Q4 2023"),
+        ("In units, by tier instead", "Top 3 tiers by units except Nails and Skincare in Q4 2023"),
+        ("Only Nails", "Top 3 tiers by units of Nails from October to December 2023"),
+        ("What share of sales comes from Gold customers?", "Percentage of sales from Gold"),
+        ("What about Silver?", "Percentage of sales from Silver"),
+        ("And for zork?", None),
+        ("And in 2024?", None),
+        ("How many orders?", "Number of orders"),
+        ("By category", "Orders per category"),
+    ]
+    conversations = {0: [turn for turn, _ in talk]} | {at: [full] for at, (_, full) in enumerate(talk, start=1) if full}
+    rows = [(number, *turn) for number, texts in conversations.items() for turn in enumerate(texts, start=1)]
+    turns = small_frame(spark, reversed(rows), "conversation_id int, turn int, query_text string")
+    read = records(data_questions.answer_conversations(spark, odd, turns, TODAY).questions)
+    statements = {(row["conversation_id"], row["turn"]): row["sql_text"] for row in read}
+    for at, (turn, full) in enumerate(talk, start=1):
+        assert statements[0, at] == statements.get((at, 1)) and bool(full) == bool(statements[0, at]), turn
+
+
+@pytest.mark.parametrize(
+    ("job", "by_hand"),
+    [
+        pytest.param(data_questions.answer_filtered_questions, STANDING_ANSWERS, id="questions"),
+        pytest.param(data_questions.answer_data_conversations, CONVERSATION_ANSWERS, id="conversations"),
+    ],
+)
+def test_the_standing_questions(spark, any_source, job, by_hand):
+    answered = job(spark, any_source)
+    assert_matches_sql(answered.drop("sql_text"), any_source, by_hand)
     rows, session = records(answered.where("answered")), spark.newSession()
     for name in RETAIL_TABLES:
         read_table(session, any_source, name).createOrReplaceTempView(name)
@@ -172,7 +258,7 @@ def test_any_jumble_of_known_phrases_is_answered_or_refused(spark, odd):
     draws = random.Random(0)
     phrases = """revenue, orders, stock, margin, store size, by, per state, customers, products, month, gold, online,
         organic, needing reorder, top, lowest, 0, 3, rows, 2024, march, week 9, last 2 weeks, share, from, average,
-        how many, which, or, items""".split(",")
+        how many, which, or, items, except, vs, -, >=, rating, list, q1, before, last month""".split(",")
     texts = {" ".join(draws.choices(phrases, k=draws.randint(2, 5))) for _ in range(200)}
     questions = small_frame(spark, enumerate(sorted(texts)), "question_id int, query_text string")
     read = records(data_questions.answer_from_data(spark, odd, questions).questions)
