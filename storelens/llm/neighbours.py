@@ -1,114 +1,165 @@
-"""Exact lexical search of a whole corpus for many seeds at once."""
+"""BM25 over a whole corpus, and groups of bounded size that keep each document with its best neighbours.
+
+Every document is entered in an inverted index, sharded by term, under its heaviest terms, and puts the same terms to
+that index as a query. A term answers with the documents in which it weighs most (Büttcher and Clarke, "A
+Document-Centric Approach to Static Index Pruning", 2006), so the work per document does not grow with the corpus.
+Of the answers that come near its best, a document links to the first by id, so that a whole subject agrees on few. The
+links form trees, which are laid end to end and cut into groups.
+
+This finds the neighbours that stand out by sharing what is particular to a text: its subject, its names, its copies.
+It does not find the best of many documents that are all about equally unrelated.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from storelens.llm.arrays import binary_array, byte_buffer, offsets_of, ranges, run_offsets
+from storelens.llm.arrays import offsets_of, ranges, run_offsets, small_batches
+from storelens.llm.components import smallest_reachable
 from storelens.llm.scratch import Scratch
-from storelens.llm.sharing import broadcast_with_code
-
-# The terms that more than one in so many seeds hold are multiplied as a matrix of bounded size; the rest are joined.
-_DENSE_ONE_IN, _DENSE_TERMS = 32, 4096
-# What a task handles at a time. A document counts as some more terms, so that a step of empty ones is bounded too.
-_STEP_TERMS, _ROW_TERMS, _STEP_PAIRS, _STEP_SEEDS = 1 << 18, 256, 1 << 21, 32
-_RANK_MASK = (1 << 32) - 1
-
-
-class _Queries:
-    """An inverted index of the seeds' distinct terms, past which the documents are streamed."""
-
-    def __init__(self, terms: pa.Array):
-        hashes, seeds = _postings(terms)
-        self.size = len(terms)
-        self._terms, numbers, self._holders = np.unique(hashes, return_inverse=True, return_counts=True)
-        common = np.argsort(-self._holders, kind="stable")[:_DENSE_TERMS]
-        common = common[self._holders[common] * _DENSE_ONE_IN > self.size]
-        self._rows = np.full(len(self._terms), -1)
-        self._rows[common] = np.arange(len(common))
-        dense = self._rows[numbers] >= 0
-        self._dense = np.zeros((len(common), self.size), bool)
-        self._dense[self._rows[numbers[dense]], seeds[dense]] = True
-        self._holders[common] = 0
-        self._starts, self._seeds = offsets_of(self._holders), seeds[~dense][np.argsort(numbers[~dense])]
-
-    def scores(self, documents: pa.RecordBatch) -> np.ndarray:
-        """Per seed and document, the sum of the document's weights for the seed's terms."""
-        hashes, owners = _postings(documents["terms"])
-        terms = pc.index_in(hashes, pa.array(self._terms)).fill_null(-1).to_numpy()
-        asked = terms >= 0
-        terms, owners, weights = terms[asked], owners[asked], byte_buffer(documents["weights"])[0].view("f4")[asked]
-        dense = self._rows[terms] >= 0
-        matrix = np.zeros((len(documents), len(self._dense)), np.float32)
-        matrix[owners[dense], self._rows[terms[dense]]] = weights[dense]
-        scores = matrix @ self._dense.astype(np.float32)
-        cuts = run_offsets(offsets_of(self._holders[terms])[:-1] // _STEP_PAIRS)
-        for step in map(slice, cuts, cuts[1:]):
-            sizes = self._holders[terms[step]]
-            cells = np.repeat(owners[step] * self.size, sizes) + self._seeds[ranges(self._starts[terms[step]], sizes)]
-            scores += np.bincount(cells, np.repeat(weights[step], sizes), scores.size).reshape(scores.shape)
-        return scores.T
-
-
-class CorpusSearch:
-    """Searches stored ``(doc_id, terms, weights)``, which hold 64-bit hashes and 32-bit floats as bytes.
-
-    Documents go by their rank in ``doc_ids``, the sorted ids of all of them.
-    """
-
-    def __init__(self, vectors: DataFrame, doc_ids: np.ndarray):
-        self._vectors, self._doc_ids = vectors, doc_ids
-
-    def best(self, seeds: np.ndarray, unused: np.ndarray, depth: int) -> np.ndarray:
-        """Per seed the ``depth`` best of all unused documents, the best first. Ties go to the smaller id."""
-        spark, doc_ids = self._vectors.sparkSession, self._doc_ids
-        found = self._vectors.where(f"doc_id IN ({', '.join(map(str, doc_ids[seeds]))})").select("doc_id", "terms")
-        found = found.toArrow()
-        terms = found["terms"].take(pc.index_in(doc_ids[seeds], found["doc_id"].combine_chunks()))
-        request = broadcast_with_code(spark, (_Queries(terms.combine_chunks()), doc_ids, unused))
-
-        def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            queries, ids, is_unused = request.value
-            hits = np.full((queries.size, depth), -1)
-            for batch in batches:
-                ranks = np.searchsorted(ids, batch["doc_id"].to_numpy())
-                batch, ranks = batch.filter(is_unused[ranks]), ranks[is_unused[ranks]]
-                work = pc.binary_length(batch["terms"]).to_numpy() // 8 + _ROW_TERMS
-                cuts = run_offsets(offsets_of(work)[:-1] // _STEP_TERMS)
-                for step in map(slice, cuts, cuts[1:]):
-                    # The bits of floats that are not negative sort as the floats do, so a hit is one number.
-                    scores = queries.scores(batch[step]).view(np.int32).astype(np.int64, order="C")
-                    hits = _largest([hits, scores << 32 | _RANK_MASK - ranks[step]], depth)
-            bounds = run_offsets(np.arange(queries.size) // _STEP_SEEDS)
-            yield pa.record_batch({"first": bounds[:-1], "hits": binary_array(hits, bounds)})
-
-        def merge(parts: pa.Table) -> pa.Table:
-            hits = _largest(list(_hits(parts).reshape(len(parts), -1, depth)), depth)
-            return pa.table({"first": parts["first"][:1], "hits": binary_array(hits.reshape(1, -1))})
-
-        schema = "first bigint, hits binary"
-        parts = self._vectors.select("doc_id", "terms", "weights").mapInArrow(search, schema)
-        with Scratch(spark) as scratch:
-            merged = scratch.store(parts.groupBy("first").applyInArrow(merge, schema)).toArrow().sort_by("first")
-        request.destroy()
-        best_first = np.sort(_hits(merged).reshape(len(seeds), depth))[:, ::-1]
-        return _RANK_MASK - (best_first[:, : unused.sum()] & _RANK_MASK)
-
-
-def _postings(terms: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """All rows' term hashes, and the row of each."""
-    data, offsets = byte_buffer(terms)
-    return data.view(np.uint64), np.repeat(np.arange(len(terms)), np.diff(offsets) // 8)
-
-
-def _hits(table: pa.Table) -> np.ndarray:
-    return byte_buffer(table["hits"].combine_chunks())[0].view(np.int64)
-
-
-def _largest(hits: list[np.ndarray], depth: int) -> np.ndarray:
-    return np.partition(np.hstack(hits), -depth)[:, -depth:]
+from storelens.llm.term_sort import TermPointers
+from storelens.operators.frames import materialize
+from storelens.operators.joins import balanced_join
+from storelens.operators.running import in_slices, with_sum_before
+
+# BM25's usual saturation of term frequency and normalisation by length.
+K1, B = 1.2, 0.75
+GROUP_BYTES = 4 << 20
+# The terms that a document is indexed by and asks for, and the documents that a term answers with.
+KEY_TERMS, ANSWERS = 8, 3
+# An answer comes near the best if it has this share of its score.
+_NEAR_BEST = 1 / 3
+
+# A posting is sorted as one number: the hash of its term, then its row.
+_TERM_BITS, _ROW_BITS = 40, 24
+_SLOT_BITS = 22
+_BATCH_BYTES = 1 << 20
+# What a row costs besides its text, so that a group of empty texts is bounded too.
+_ROW_BYTES = 128
+
+
+class Postings(NamedTuple):
+    """The runs of letters and digits in some texts, without regard to ASCII case, ordered by their hashes."""
+
+    terms: np.ndarray
+    rows: np.ndarray
+    counts: np.ndarray
+    lengths: np.ndarray
+
+    @classmethod
+    def of(cls, texts: pa.Array) -> Postings:
+        pointers = TermPointers(texts, digits=True)
+        lengths = np.diff(pointers.offsets)
+        pairs = pointers.hashes() >> _ROW_BITS << _ROW_BITS | np.repeat(np.arange(len(texts), dtype=np.uint64), lengths)
+        pairs.sort()
+        runs = run_offsets(pairs)
+        pairs = pairs[runs[:-1]]
+        return cls((pairs >> _ROW_BITS).view("i8"), (pairs & (1 << _ROW_BITS) - 1).view("i8"), np.diff(runs), lengths)
+
+    def slots(self) -> np.ndarray:
+        return self.terms >> _TERM_BITS - _SLOT_BITS
+
+
+class Bm25(NamedTuple):
+    """The statistics of a corpus. Terms are counted in a fixed number of slots, which bounds their size at 16 MB."""
+
+    holders: np.ndarray
+    documents: int
+    mean_length: float
+
+    @classmethod
+    def fit(cls, texts: DataFrame) -> Bm25:
+        """From all rows of a ``text`` that is never null. Two more slots count the rows and their terms."""
+
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            counts = np.zeros((1 << _SLOT_BITS) + 2, np.int64)
+            for batch in small_batches(batches, _BATCH_BYTES):
+                postings = Postings.of(batch["text"])
+                np.add.at(counts, postings.slots(), 1)
+                counts[-2:] += len(batch), postings.lengths.sum()
+            used = np.flatnonzero(counts)
+            yield pa.record_batch({"slot": used, "count": counts[used]})
+
+        counted = texts.select("text").mapInArrow(count, "slot bigint, count bigint").groupBy("slot").sum("count")
+        slots, sums = (column.to_numpy() for column in counted.toArrow().columns)
+        totals = np.zeros((1 << _SLOT_BITS) + 2, np.float32)
+        totals[slots] = sums
+        documents, terms = np.maximum(totals[-2:], 1).tolist()
+        return cls(np.minimum(totals[:-2], documents), int(documents), terms / documents)
+
+    def weights(self, postings: Postings) -> np.ndarray:
+        """What each posting adds to its document's score for a query that holds its term."""
+        rarity = np.log((self.documents + 1) / (self.holders[postings.slots()] + 0.5))
+        damping = K1 * (1 - B + B * postings.lengths / self.mean_length)
+        return rarity * postings.counts * (K1 + 1) / (postings.counts + damping[postings.rows])
+
+    def key_postings(self, texts: pa.Array, most: int) -> pa.ListArray:
+        """Each text's heaviest ``(term, weight)`` among those that others hold too. Ties go to the smaller hash."""
+        postings = Postings.of(texts)
+        shared = np.flatnonzero(self.holders[postings.slots()] > 1)
+        rows, weights = postings.rows[shared], self.weights(postings)[shared].astype(np.float32)
+        # The leading bits of floats that are not negative sort as the floats do.
+        lightness, bits = 0xFFFF - (weights.view(np.int32) >> 15).astype(np.int64), len(shared).bit_length()
+        order = np.sort((rows << 16 | lightness) << bits | np.arange(len(shared)))
+        held = np.bincount(rows, minlength=len(texts))
+        chosen = order[ranges(offsets_of(held)[:-1], np.minimum(held, most))] & (1 << bits) - 1
+        entries = pa.StructArray.from_arrays([postings.terms[shared[chosen]], weights[chosen]], ["term", "weight"])
+        return pa.ListArray.from_arrays(offsets_of(np.minimum(held, most)), entries)
+
+
+def lexical_groups(
+    texts: DataFrame,
+    bm25: Broadcast[Bm25],
+    group_bytes: int = GROUP_BYTES,
+    key_terms: int = KEY_TERMS,
+    answers: int = ANSWERS,
+) -> DataFrame:
+    """``(doc_id, group)`` for ``(doc_id, text)`` without nulls. A group exceeds ``group_bytes`` by one text at most."""
+
+    def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches, _BATCH_BYTES):
+            yield batch.drop_columns("text").append_column("keys", bm25.value.key_postings(batch["text"], key_terms))
+
+    sized = texts.selectExpr("doc_id", f"bigint(octet_length(text)) + {_ROW_BYTES} AS bytes", "text")
+    schema = "doc_id bigint, bytes bigint, keys array<struct<term: bigint, weight: float>>"
+    with Scratch(texts.sparkSession) as scratch:
+        indexed = scratch.store(sized.mapInArrow(index, schema))
+        links = scratch.store(_links(indexed.selectExpr("doc_id", "inline(keys)"), answers))
+        roots = smallest_reachable(scratch, links.toDF("a", "b")).toDF("doc_id", "root")
+        linked = indexed.groupBy("doc_id").agg(F.max("bytes").alias("bytes"))
+        linked = linked.join(links, "doc_id", "left").join(roots, "doc_id", "left")
+        order = ["root", "neighbour", "doc_id"]
+        trees = scratch.store(linked.withColumn("root", F.coalesce("root", "doc_id")))
+        laid_out = with_sum_before(in_slices(trees, order), "start", "bytes", [], order)
+        return materialize(laid_out.selectExpr("doc_id", f"start div {group_bytes} AS group"))
+
+
+def _links(postings: DataFrame, answers: int) -> DataFrame:
+    """``(doc_id, neighbour)``. A term's answers are picked before the shuffle, so copies do not make it hot."""
+    place = F.row_number().over(Window.partitionBy("term").orderBy(F.desc("weight"), "doc_id"))
+    heaviest = (
+        postings.withColumn("place", place)
+        .where(F.col("place") <= answers)
+        .groupBy("term")
+        .agg(F.expr("collect_list(struct(doc_id AS neighbour, weight)) AS answers"))
+        .where("size(answers) > 1")
+    )
+    return (
+        balanced_join(postings.drop("weight"), materialize(heaviest), ["term"])
+        .repartition("doc_id")
+        .selectExpr("doc_id", "inline(answers)")
+        .where("neighbour <> doc_id")
+        .groupBy("doc_id", "neighbour")
+        .agg(F.sum("weight").alias("score"))
+        .withColumn("best", F.expr("max(score) OVER (PARTITION BY doc_id)"))
+        .where(F.col("score") >= _NEAR_BEST * F.col("best"))
+        .groupBy("doc_id")
+        .agg(F.min("neighbour").alias("neighbour"))
+    )

@@ -1,57 +1,49 @@
 """Packing by lexical retrieval: each training sequence is filled with documents that resemble its first one.
 
-A seed document is the query, and its best unused BM25 neighbours in the whole corpus fill its window one after
-another (Staniszewski et al., "Structured Packing in LLM Training", 2023). The neighbour that overflows is cut, and its
-rest seeds the next window, so nothing is padded.
+A seed document is the query, and its best unused BM25 neighbours fill its window one after another (Staniszewski et
+al., "Structured Packing in LLM Training", 2023). The neighbour that overflows is cut, and its rest seeds the next
+window, so nothing is padded.
 
-A corpus that fits one shard is one such stream of windows, filled in one task. A larger one has many streams, whose
-seeds share each pass over the unused documents and then take turns to choose. The search is exact, so its work grows
-with the square of the corpus. Texts stay on the executors; ids, lengths and the seeds' terms are gathered.
+Which documents are unused can be known only to whoever uses them. So the corpus is first sharded by what its documents
+are about (``neighbours``), and each group is then indexed under all its terms and packed by one task.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from storelens.llm.arrays import Encoded, binary_array, hash_strings, offsets_of, ranges, run_offsets
-from storelens.llm.neighbours import CorpusSearch
-from storelens.llm.scratch import Scratch
-from storelens.llm.shards import SHARD_BYTES, Shard, Shards
+from storelens.llm.arrays import binary_array, hash_strings, offsets_of, ranges, run_offsets
+from storelens.llm.columns import or_empty
+from storelens.llm.neighbours import GROUP_BYTES, Bm25, Postings, lexical_groups
 from storelens.llm.sharing import broadcast_with_code
 from storelens.llm.tokenizing import TextEncoder, split_words
 
 WINDOW = 4096
 END_ID = 2
-# BM25's usual saturation of term frequency and normalisation by length.
-K1, B = 1.2, 0.75
-# A term that more than one in so many of a shard's documents hold has its postings as a dense row.
+# A term that more than one in so many of a group's documents hold has its postings as a dense row.
 _DENSE_ONE_IN = 16
-# More streams need fewer passes, but each ends in a few short sequences.
-_WINDOWS_PER_STREAM, _MOST_STREAMS = 16, 2048
-# Hits fetched per seed and pass. A seed that runs out of them asks again.
-_HITS_PER_PASS = 1024
-_VECTORS = "shard int, doc_id bigint, doc_tokens bigint, terms binary, weights binary"
 _PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, ids binary"
 
 
 class Bm25Index:
-    """The postings of some documents, with each term's weight in each document worked out in advance."""
-
-    def __init__(self, words: Encoded, relative_lengths: np.ndarray, frequencies: np.ndarray, corpus_size: int):
-        self._size = len(relative_lengths)
-        terms, documents, weights = _bm25_weights(words, relative_lengths, frequencies, corpus_size)
-        holders = np.bincount(terms, minlength=len(frequencies))
-        is_common = holders * _DENSE_ONE_IN > self._size
+    """The postings of some texts, with each term's weight in each text worked out in advance."""
+
+    def __init__(self, texts: pa.Array, bm25: Bm25):
+        postings = Postings.of(texts)
+        self._size, self._documents, self._weights = len(texts), postings.rows, bm25.weights(postings)
+        self._starts = run_offsets(postings.terms)
+        self._holders = np.diff(self._starts)
+        terms = np.repeat(np.arange(len(self._holders)), self._holders)
+        is_common = self._holders * _DENSE_ONE_IN > self._size
         dense = is_common[terms]
         self._rows = np.where(is_common, np.cumsum(is_common) - 1, -1)
         self._dense = np.zeros((is_common.sum(), self._size), np.float32)
-        self._dense[self._rows[terms[dense]], documents[dense]] = weights[dense]
-        self._starts, self._holders, self._documents, self._weights = offsets_of(holders), holders, documents, weights
-        self._terms = _sorted_pairs(documents, terms)[1]
-        self._term_offsets = offsets_of(np.bincount(documents, minlength=self._size))
+        self._dense[self._rows[terms[dense]], self._documents[dense]] = self._weights[dense]
+        self._terms = np.sort(self._documents << 32 | terms) & 0xFFFFFFFF
+        self._term_offsets = offsets_of(np.bincount(self._documents, minlength=self._size))
 
     def scores(self, seed: int) -> np.ndarray:
         """Every document's score for a query of all the seed's distinct terms."""
@@ -68,76 +60,35 @@ def pack_documents(
     tokenizer_file: str,
     window: int = WINDOW,
     end_id: int = END_ID,
-    shard_bytes: int = SHARD_BYTES,
+    group_bytes: int = GROUP_BYTES,
 ) -> DataFrame:
     """Lay every document's token ids and one ``end_id`` into sequences, and return one row per piece of a document.
 
     Columns: ``doc_id``; ``start`` and ``length`` of the piece among the document's ``doc_tokens``; ``sequence_id``
     (unique, not dense) and the ``offset`` there; ``ids`` as little-endian unsigned 32-bit numbers. A sequence has
-    ``window`` tokens, except that the remainder of a stream is cut into powers of two, which need no padding.
+    ``window`` tokens, except that the remainder of a group is cut into powers of two, which need no padding.
 
-    Null text is empty and has only its end. Ties between neighbours go to the smaller id. Rows without an id are left
-    out, and of rows that share one the first text in byte order counts.
+    Null text is empty and has only its end, and a long one runs on through as many sequences as it needs. Ties between
+    neighbours go to the smaller id. Rows without an id are left out. Of rows that share one, all count in the
+    statistics and the first text in byte order is packed. An empty table gives no rows.
     """
     if window < 1:
         raise ValueError("A window has at least one token")
-    shards = Shards(documents, shard_bytes=shard_bytes, least_bytes=shard_bytes)
-    corpus_size, mean_bytes = shards.documents, max(shards.bytes, 1) / max(shards.documents, 1)
+    texts = documents.select(F.col("doc_id").cast("long"), or_empty("text").alias("text")).dropna()
     encoder = broadcast_with_code(documents.sparkSession, TextEncoder(tokenizer_file))
+    bm25 = broadcast_with_code(documents.sparkSession, Bm25.fit(texts))
 
-    def frequencies(shard: Shard) -> tuple[np.ndarray, np.ndarray]:
-        words = split_words(shard.rows["text"])
-        return hash_strings(words.distinct), np.bincount(term_counts(words)[0], minlength=len(words.distinct))
-
-    def parse(shard: Shard) -> tuple[pa.ListArray, tuple]:
-        texts = shard.rows["text"]
-        words = split_words(texts)
-        hashes = hash_strings(words.distinct)
-        in_corpus = shard.reply("frequencies", hashes, np.float32).astype(np.float64)
-        statistics = words, pc.binary_length(texts).to_numpy() / mean_bytes, in_corpus, corpus_size
-        return encoder.value.encode(texts, words, hashes), statistics
-
-    def pack_all(shard: Shard) -> dict:
-        ids, statistics = parse(shard)
-        lengths = np.diff(ids.offsets.to_numpy()) + 1
-        order = retrieval_order(Bm25Index(*statistics), lengths, window)
-        sized = pa.table({"shard": shard.rows["shard"], "doc_id": shard.rows["doc_id"], "doc_tokens": lengths})
-        return _with_ids(_pieces(sized.take(order), 0, window), ids, end_id)
-
-    def weigh(shard: Shard) -> dict:
-        ids, (words, *statistics) = parse(shard)
-        terms, owners, weights = _bm25_weights(words, *statistics)
-        order, offsets = np.argsort(owners, kind="stable"), offsets_of(np.bincount(owners, minlength=len(ids)))
-        return {
-            "shard": shard.rows["shard"],
-            "doc_id": shard.rows["doc_id"],
-            "doc_tokens": np.diff(ids.offsets.to_numpy()) + 1,
-            "terms": binary_array(hash_strings(words.distinct)[terms[order]], offsets),
-            "weights": binary_array(weights[order].astype(np.float32), offsets),
-        }
-
-    def cut(shard: Shard) -> dict:
-        words = split_words(shard.rows["text"])
-        ids = encoder.value.encode(shard.rows["text"], words, hash_strings(words.distinct))
-        return _with_ids(shard.replies, ids, end_id)
+    def pack(group: pa.Table) -> pa.Table:
+        [rows] = group.sort_by("doc_id").combine_chunks().to_batches()
+        words = split_words(rows["text"])
+        ids = encoder.value.encode(rows["text"], words, hash_strings(words.distinct))
+        lengths = np.diff(ids.offsets.to_numpy()).astype(np.int64) + 1
+        order = retrieval_order(Bm25Index(rows["text"], bm25.value), lengths, window)
+        pieces = _pieces(rows["doc_id"].take(order), lengths[order], rows["group"][0].as_py(), window)
+        return _with_ids(pieces, ids, end_id)
 
-    counted = shards.census(frequencies, width=5).totals(lambda totals: np.minimum(totals, corpus_size).astype("f4"))
-    if shards.count == 1:
-        return shards.map(pack_all, _PIECES, frequencies=counted)
-    with Scratch(documents.sparkSession) as scratch:
-        vectors = scratch.store(shards.map(weigh, _VECTORS, frequencies=counted))
-        sized = vectors.select("shard", "doc_id", "doc_tokens").toArrow().sort_by("doc_id").combine_chunks()
-        search = CorpusSearch(vectors, sized["doc_id"].to_numpy())
-        streams = retrieval_streams(search, sized["doc_tokens"].to_numpy(), window)
-    pieces = pa.concat_tables(_pieces(sized.take(order), number, window) for number, order in enumerate(streams))
-    return shards.map(cut, _PIECES, pieces=documents.sparkSession.createDataFrame(pieces.combine_chunks()))
-
-
-def term_counts(words: Encoded) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """``(term, document, count)`` for each term of each document, term by term."""
-    terms, documents = _sorted_pairs(words.ids, words.owners())
-    runs = run_offsets(terms, documents)
-    return terms[runs[:-1]], documents[runs[:-1]], np.diff(runs)
+    firsts = texts.groupBy("doc_id").agg(F.min("text").alias("text"))
+    return firsts.join(lexical_groups(texts, bm25, group_bytes), "doc_id").groupBy("group").applyInArrow(pack, _PIECES)
 
 
 def retrieval_order(index: Bm25Index, lengths: np.ndarray, window: int) -> np.ndarray:
@@ -155,62 +106,28 @@ def retrieval_order(index: Bm25Index, lengths: np.ndarray, window: int) -> np.nd
     return np.array(order)
 
 
-def retrieval_streams(search: CorpusSearch, lengths: np.ndarray, window: int) -> list[list[int]]:
-    """The documents of each stream in order. After the first, each was the best unused one for the stream's seed."""
-    count = max(1, min(int(lengths.sum()) // (window * _WINDOWS_PER_STREAM), len(lengths) // 2, _MOST_STREAMS))
-    seeds = np.arange(count) * len(lengths) // count
-    streams, filled, unused = [[seed] for seed in seeds.tolist()], lengths[seeds] % window, np.ones(len(lengths), bool)
-    unused[seeds] = False
-    while unused.any():
-        for number, hits in enumerate(search.best(seeds, unused, min(_HITS_PER_PASS, int(unused.sum())))):
-            for hit in hits[unused[hits]].tolist():
-                unused[hit] = False
-                streams[number].append(hit)
-                filled[number] += lengths[hit]
-                if filled[number] >= window:
-                    seeds[number], filled[number] = hit, filled[number] % window
-                    break
-    return streams
-
-
-def _bm25_weights(
-    words: Encoded, relative_lengths: np.ndarray, frequencies: np.ndarray, corpus_size: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """``(term, document, weight)`` for each term of each document, term by term."""
-    terms, documents, counts = term_counts(words)
-    rarity = np.log1p((corpus_size - frequencies + 0.5) / (frequencies + 0.5))
-    weights = rarity[terms] * counts * (K1 + 1) / (counts + (K1 * (1 - B + B * relative_lengths))[documents])
-    return terms, documents, weights
-
-
-def _sorted_pairs(major: np.ndarray, minor: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each pair is sorted as one number, of 32 bits where it fits, since those sort twice as fast."""
-    shift = int(minor.max(initial=0)).bit_length()
-    width = np.int32 if int(major.max(initial=0)).bit_length() + shift < 32 else np.int64
-    pairs = np.sort(major.astype(width) << shift | minor.astype(width))
-    return pairs >> shift, pairs & ((1 << shift) - 1)
-
-
-def _pieces(stream: pa.Table, number: int, window: int) -> pa.Table:
+def _pieces(doc_ids: pa.Array, lengths: np.ndarray, group: int, window: int) -> pa.Table:
     """Cut the documents, laid end to end in their order, at the borders of the sequences."""
-    documents = offsets_of(stream["doc_tokens"].to_numpy())
+    documents = offsets_of(lengths)
     full, remainder = divmod(int(documents[-1]), window)
     powers = [1 << bit for bit in reversed(range(remainder.bit_length())) if remainder >> bit & 1]
     sequences = offsets_of(np.array([window] * full + powers))
     cuts = np.union1d(documents, sequences)
     document, sequence = (np.searchsorted(starts, cuts[:-1], side="right") - 1 for starts in (documents, sequences))
-    places = {
-        "start": cuts[:-1] - documents[document],
-        "length": np.diff(cuts),
-        "sequence_id": number << 32 | sequence,
-        "offset": cuts[:-1] - sequences[sequence],
-    }
-    return pa.table({name: stream[name].take(document) for name in stream.column_names} | places)
+    return pa.table(
+        {
+            "doc_id": doc_ids.take(document),
+            "start": cuts[:-1] - documents[document],
+            "length": np.diff(cuts),
+            "doc_tokens": lengths[document],
+            "sequence_id": group << 32 | sequence,
+            "offset": cuts[:-1] - sequences[sequence],
+        }
+    )
 
 
-def _with_ids(pieces: pa.Table, ids: pa.ListArray, end_id: int) -> dict:
-    """The pieces of a shard's documents, each with its token ids."""
+def _with_ids(pieces: pa.Table, ids: pa.ListArray, end_id: int) -> pa.Table:
+    """The pieces of a group's documents, each with its token ids."""
     pieces = pieces.sort_by([("doc_id", "ascending"), ("start", "ascending")])
     stream = np.insert(ids.values.to_numpy(), ids.offsets.to_numpy()[1:], end_id).astype("<u4", copy=False)
-    columns = {name: pieces[name] for name in pieces.column_names}
-    return columns | {"ids": binary_array(stream, offsets_of(pieces["length"].to_numpy()))}
+    return pieces.append_column("ids", binary_array(stream, offsets_of(pieces["length"].to_numpy())))

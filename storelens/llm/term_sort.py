@@ -12,22 +12,25 @@ from itertools import groupby
 import numpy as np
 import pyarrow as pa
 
-from storelens.llm.arrays import binary_array, byte_buffer, offsets_of, ranges, run_offsets
+from storelens.llm.arrays import binary_array, byte_buffer, mix, offsets_of, ranges, run_offsets
 
 _KEY_BYTES = 8
 # Terms that still tie at this depth are few, and are compared whole instead of key by key.
 _DEEPEST = 64
-# Lowers A to Z, keeps a to z and all beyond ASCII, and makes every other byte 0.
-_TERM_BYTES = bytes(code if code > 127 or chr(code) in string.ascii_letters else 0 for code in range(256)).lower()
+# Without and with digits: a table that lowers A to Z and makes every byte 0 that is no part of a term.
+_TERM_BYTES = [
+    bytes(code if code > 127 or chr(code) in alphabet else 0 for code in range(256)).lower()
+    for alphabet in (string.ascii_letters, string.ascii_letters + string.digits)
+]
 _LEADING = np.array([(1 << 64) - (1 << 64 - 8 * count) for count in range(_KEY_BYTES + 1)], np.uint64)
 
 
 class TermPointers:
     """Where each term of some texts ``starts`` in their common buffer. Text i has those from ``offsets[i]`` on."""
 
-    def __init__(self, texts: pa.Array):
+    def __init__(self, texts: pa.Array, digits: bool = False):
         raw, bounds = byte_buffer(texts)
-        self._data = np.frombuffer(raw.tobytes().translate(_TERM_BYTES) + bytes(_KEY_BYTES), np.uint8)
+        self._data = np.frombuffer(raw.tobytes().translate(_TERM_BYTES[digits]) + bytes(_KEY_BYTES), np.uint8)
         self._keys = np.ndarray(len(raw) + 1, ">u8", self._data, strides=1)
         inside = self._data[: len(raw)] > 0
         continues = np.zeros(len(raw) + 1, bool)
@@ -41,6 +44,15 @@ class TermPointers:
         lengths = self.lengths[pointers]
         return binary_array(self._data[ranges(self.starts[pointers], lengths)], offsets_of(lengths)).view(pa.string())
 
+    def hashes(self) -> np.ndarray:
+        """A 64-bit hash of each whole term."""
+        hashes, longer = self._key(slice(None), 0), np.flatnonzero(self.lengths > _KEY_BYTES)
+        further = (self.lengths[longer] - 1) // _KEY_BYTES
+        depths = _KEY_BYTES * ranges(np.ones_like(further), further)
+        keys = mix(self._key(np.repeat(longer, further), depths) + depths.view(np.uint64))
+        hashes[longer] += np.add.reduceat(keys, offsets_of(further)[:-1])
+        return mix(hashes)
+
     def sort(self, slices: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Sort the pointers between each two offsets of ``slices``. Returns their order, and which open a run.
 
@@ -78,7 +90,7 @@ class TermPointers:
             depths = np.concatenate([depths, depths, depths + _KEY_BYTES])
         return order, opens
 
-    def _key(self, pointers: np.ndarray, depths: np.ndarray | int) -> np.ndarray:
+    def _key(self, pointers: np.ndarray | slice, depths: np.ndarray | int) -> np.ndarray:
         left = np.minimum(self.lengths[pointers] - depths, _KEY_BYTES)
         return self._keys[self.starts[pointers] + depths] & _LEADING[left]
 

@@ -14,12 +14,14 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from storelens.llm.arrays import hash_strings
-from storelens.llm.packing import Bm25Index, pack_documents, retrieval_order
+from storelens.llm.neighbours import Bm25, lexical_groups
+from storelens.llm.packing import Bm25Index, pack_documents
 from storelens.llm.queries import default_tokenizer, packed_pieces
+from storelens.llm.sharing import broadcast_with_code
 from storelens.llm.tables import read_corpus
 from storelens.llm.tokenizing import TextEncoder, split_words
 from tests.llm.corpus import ODD_TEXTS, documents, irregular_rows, prose
-from tests.support import records
+from tests.support import records, tuples
 
 FRAGMENTS = [*"aZs'.<|1 \n\x1c\x85\xa0̸́ΣİÉéß×я😀", "'re", "<|endoftext|>", "<|ENDOFTEXT|>"]
 
@@ -71,7 +73,7 @@ def test_sample_pieces_cover_every_id_once(spark, sample, tokenizer):
 @pytest.mark.parametrize("vocabulary", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_odd_texts_come_back_from_their_pieces(spark, vocabulary):
     path, texts = os.path.join(os.environ["TOKENIZER_DIR"], vocabulary), [*ODD_TEXTS, *["same text"] * 50]
-    pieces = records(pack_documents(documents(spark, texts), path, window=100, shard_bytes=40_000))
+    pieces = records(pack_documents(documents(spark, texts), path, window=100, group_bytes=40_000))
     _assert_gapless_and_unpadded(pieces, 100)
     rebuilt, tokenizer = defaultdict(list), Tokenizer.from_file(path)
     for piece in sorted(pieces, key=lambda piece: piece["start"]):
@@ -79,21 +81,45 @@ def test_odd_texts_come_back_from_their_pieces(spark, vocabulary):
     assert rebuilt == {doc_id: _ids(tokenizer, text) for doc_id, text in enumerate(texts)}
 
 
-def test_scores_follow_the_bm25_formula():
-    draws = np.random.default_rng(0)
-    bags = [Counter(f"t{rank}" for rank in draws.zipf(1.3, size) % 300) for size in range(80)]
-    words = split_words(pa.array([" ".join(bag.elements()) for bag in bags]))
-    frequency = {term: 2 * sum(term in bag for bag in bags) for term in words.distinct.to_pylist()}
-    lengths = np.arange(80) / 40
-    index = Bm25Index(words, lengths, np.array(list(frequency.values())), corpus_size=200)
+def _plain_bm25(texts):
+    """A function that gives every text's score for the words of one of them."""
+    bags = [Counter(text.split()) for text in texts]
+    holders, mean = Counter(term for bag in bags for term in bag), np.mean([bag.total() for bag in bags])
+
+    def weight(term, count, length):
+        rarity = math.log(1 + (len(bags) - holders[term] + 0.5) / (holders[term] + 0.5))
+        return rarity * count * 2.2 / (count + 1.2 * (0.25 + 0.75 * length / mean))
 
-    def weight(term, bag, length):
-        rarity = math.log(1 + (200 - frequency[term] + 0.5) / (frequency[term] + 0.5))
-        return rarity * bag[term] * 2.2 / (bag[term] + 1.2 * (0.25 + 0.75 * length))
+    weights = [{term: weight(term, count, bag.total()) for term, count in bag.items()} for bag in bags]
+    return lambda seed: [sum(held[term] for term in bags[seed].keys() & held.keys()) for held in weights]
 
+
+def test_scores_follow_the_bm25_formula_with_the_statistics_of_the_whole_corpus(spark):
+    draws = np.random.default_rng(0)
+    texts = [" ".join(f"{'t' * (rank % 20)}{rank % 300}" for rank in draws.zipf(1.3, size)) for size in range(160)]
+    index, expected = Bm25Index(pa.array(texts[:80]), Bm25.fit(documents(spark, texts))), _plain_bm25(texts)
     for seed in (0, 3, 79):
-        expected = [sum(weight(term, bag, length) for term in bags[seed]) for bag, length in zip(bags, lengths)]
-        assert index.scores(seed) == pytest.approx(expected, rel=1e-5)
+        assert index.scores(seed) == pytest.approx(expected(seed)[:80], rel=1e-5)
+
+
+@pytest.mark.parametrize("size", [1200, 4800])
+def test_a_seeds_best_neighbours_in_the_whole_corpus_are_in_its_group(spark, no_broadcast, size):
+    draws, everyday, by_rank = random.Random(0), prose(-1, 300).split(), [1 / rank for rank in range(1, 301)]
+
+    def article(subject):
+        own = draws.choices([f"{word}{subject}" for word in prose(subject, 40).split()], by_rank[:40], k=30)
+        return " ".join(own + draws.choices(everyday, by_rank, k=draws.randint(40, 120)))
+
+    texts = [article(number % (size // 12)) for number in range(size)] + [article(size)] * (size // 2)
+    corpus = documents(spark, texts).select("doc_id", "text")
+    groups = dict(tuples(lexical_groups(corpus, broadcast_with_code(spark, Bm25.fit(corpus)), group_bytes=100_000)))
+    scores, found, filled = _plain_bm25(texts), [], Counter()
+    for seed in range(0, size, 50):
+        best = [other for other in np.argsort(scores(seed))[::-1].tolist() if other != seed][:10]
+        found += [groups[other] == groups[seed] for other in best]
+    for doc_id, text in enumerate(texts):
+        filled[groups[doc_id]] += len(text)
+    assert np.mean(found) >= 0.9 and max(filled.values()) <= 100_000
 
 
 def test_sequences_keep_to_one_subject(spark):
@@ -105,16 +131,23 @@ def test_sequences_keep_to_one_subject(spark):
     assert sum(len(mix) == 1 for mix in mixes.values()) >= 0.9 * len(mixes)
 
 
-def test_neighbours_are_the_best_unused_documents_of_all_shards(spark, tokenizer):
+def test_every_group_is_filled_like_by_a_plain_greedy_search(spark, tokenizer):
     draws, subjects = random.Random(0), [prose(seed, 60).split() for seed in range(6)]
-    texts = [" ".join(draws.choices(subjects[number % 6], k=20 + number)) for number in range(60)]
-    words, sizes = split_words(pa.array(texts)), np.array([len(text) for text in texts])
-    frequencies = np.array([sum(term in text.split() for text in texts) for term in words.distinct.to_pylist()])
-    lengths = np.array([len(_ids(tokenizer, text)) for text in texts])
-    expected = retrieval_order(Bm25Index(words, sizes / sizes.mean(), frequencies, len(texts)), lengths, 2048)
-    pieces = pack_documents(documents(spark, texts), default_tokenizer(), window=2048, shard_bytes=4000)
-    in_order = sorted(records(pieces), key=lambda piece: (piece["sequence_id"], piece["offset"]))
-    assert [piece["doc_id"] for piece in in_order if piece["start"] == 0] == expected.tolist()
+    texts = [" ".join(draws.choices(subjects[number % 6], k=20 + number)) for number in range(120)]
+    pieces = records(pack_documents(documents(spark, texts), default_tokenizer(), window=1024, group_bytes=20_000))
+    scores, groups = _plain_bm25(texts), defaultdict(list)
+    for piece in sorted(pieces, key=lambda piece: (piece["sequence_id"], piece["offset"])):
+        groups[piece["sequence_id"] >> 32] += [piece["doc_id"]] * (piece["start"] == 0)
+    assert len(groups) > 2
+    for packed in groups.values():
+        seed, *unused = sorted(packed)
+        expected, filled = [seed], len(_ids(tokenizer, texts[seed]))
+        while unused:
+            expected.append(max(unused, key=scores(seed).__getitem__))
+            unused.remove(expected[-1])
+            overflows, filled = divmod(filled + len(_ids(tokenizer, texts[expected[-1]])), 1024)
+            seed = expected[-1] if overflows else seed
+        assert packed == expected
 
 
 def test_a_repeated_row_is_packed_once_and_an_empty_table_gives_nothing(spark):
