@@ -6,54 +6,74 @@ from typing import NamedTuple
 
 
 class Template(NamedTuple):
+    """A licence's ``text``. Where the rest would fit any licence, a match has to hold every bigram of the ``name``."""
+
     license: str
     terms: str
     text: str
+    name: str = ""
 
 
+RESERVED = "reserved"
 # The kinds of terms, from the least to the most restrictive.
-TERMS = ("public-domain", "permissive", "copyleft", "no-derivatives", "non-commercial", "reserved")
+TERMS = ("public-domain", "permissive", "copyleft", "no-derivatives", "non-commercial", RESERVED)
+
+# The usual openings of a short notice.
+_OPENINGS = ("Licensed under", "Released under", "Distributed under", "under the terms of")
 
-# The usual openings of a one-sentence notice.
-_OPENINGS = ("Licensed under", "Released under", "Distributed under", "This work is licensed under")
+# The Creative Commons licences by their code: terms and titles. Each has been published in these versions.
+_COMMONS = {
+    "BY": ("permissive", "Attribution"),
+    "BY-SA": ("copyleft", "Attribution-ShareAlike"),
+    "BY-ND": ("no-derivatives", "Attribution-NoDerivatives", "Attribution-NoDerivs"),
+    "BY-NC": ("non-commercial", "Attribution-NonCommercial"),
+    "BY-NC-SA": ("non-commercial", "Attribution-NonCommercial-ShareAlike"),
+    "BY-NC-ND": ("non-commercial", "Attribution-NonCommercial-NoDerivatives", "Attribution-NonCommercial-NoDerivs"),
+}
+_COMMONS_VERSIONS = ("2.0", "2.5", "3.0", "4.0")
+
+# The GNU licences by SPDX identifier: title, version and date.
+_GNU = {
+    "AGPL-3.0": ("GNU Affero General Public License", "3", "19 November 2007"),
+    "GPL-2.0": ("GNU General Public License", "2", "June 1991"),
+    "GPL-3.0": ("GNU General Public License", "3", "29 June 2007"),
+    "LGPL-2.0": ("GNU Library General Public License", "2", "June 1991"),
+    "LGPL-2.1": ("GNU Lesser General Public License", "2.1", "February 1999"),
+    "LGPL-3.0": ("GNU Lesser General Public License", "3", "29 June 2007"),
+}
 
 # SPDX identifier: its terms, and the names that notices use for it.
 _NAMES = {
-    "CC0-1.0": ("public-domain", "CC0 1.0", "CC0 1.0 Universal"),
+    "CC0-1.0": ("public-domain", "CC0 1.0", "the Creative Commons CC0 1.0"),
     "Unlicense": ("public-domain", "the Unlicense"),
-    "Apache-2.0": ("permissive", "the Apache License, Version 2.0", "the Apache 2.0 License"),
+    "Apache-2.0": ("permissive", "the Apache License, Version 2.0", "the Apache License 2.0", "the Apache 2.0 License"),
     "BSD-2-Clause": ("permissive", "the BSD 2-Clause License"),
     "BSD-3-Clause": ("permissive", "the BSD 3-Clause License"),
-    "CC-BY-4.0": ("permissive", "CC BY 4.0", "a Creative Commons Attribution 4.0 International License"),
     "ISC": ("permissive", "the ISC License"),
     "MIT": ("permissive", "the MIT License"),
-    "AGPL-3.0": ("copyleft", "the GNU Affero General Public License, version 3"),
-    "CC-BY-SA-4.0": ("copyleft", "CC BY-SA 4.0", "a Creative Commons Attribution-ShareAlike 4.0 International License"),
-    "GPL-2.0": ("copyleft", "the GNU General Public License, version 2", "the GNU GPL v2"),
-    "GPL-3.0": ("copyleft", "the GNU General Public License, version 3", "the GNU GPL v3"),
-    "LGPL-3.0": ("copyleft", "the GNU Lesser General Public License, version 3"),
     "MPL-2.0": ("copyleft", "the Mozilla Public License, version 2.0"),
-    "CC-BY-ND-4.0": (
-        "no-derivatives",
-        "CC BY-ND 4.0",
-        "a Creative Commons Attribution-NoDerivatives 4.0 International License",
-    ),
-    "CC-BY-NC-4.0": (
-        "non-commercial",
-        "CC BY-NC 4.0",
-        "a Creative Commons Attribution-NonCommercial 4.0 International License",
-    ),
-    "CC-BY-NC-ND-4.0": (
-        "non-commercial",
-        "CC BY-NC-ND 4.0",
-        "a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License",
-    ),
-    "CC-BY-NC-SA-4.0": (
-        "non-commercial",
-        "CC BY-NC-SA 4.0",
-        "a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License",
-    ),
-    "LicenseRef-All-Rights-Reserved": ("reserved",),
+    "LicenseRef-All-Rights-Reserved": (RESERVED,),
+    **{
+        name: ("copyleft", f"the {title}, version {version}", f"the GNU {name.partition('-')[0]} v{version}")
+        for name, (title, version, _) in _GNU.items()
+    },
+    **{
+        f"CC-{code}-{version}": (
+            terms,
+            f"CC {code} {version}",
+            *(f"{article} Creative Commons {title} {version}" for article in ("a", "the") for title in titles),
+        )
+        for code, (terms, *titles) in _COMMONS.items()
+        for version in _COMMONS_VERSIONS
+    },
+}
+
+# The title blocks that the full texts of the long licences begin with.
+_TITLES = {
+    "Apache-2.0": "Apache License Version 2.0, January 2004",
+    "CC0-1.0": "Creative Commons Legal Code CC0 1.0 Universal",
+    "MPL-2.0": "Mozilla Public License Version 2.0 1. Definitions",
+    **{name: f"{title} Version {version}, {day}" for name, (title, version, day) in _GNU.items()},
 }
 
 _BSD_CONDITIONS = """Redistribution and use in source and binary forms, with or without modification, are permitted
@@ -115,18 +135,14 @@ WORDINGS = {
         noninfringement. In no event shall the authors or copyright holders be liable for any claim, damages or other
         liability, whether in an action of contract, tort or otherwise, arising from, out of or in connection with the
         software or the use or other dealings in the software.""",
-    "AGPL-3.0": """This program is free software: you can redistribute it and/or modify it under the terms of the GNU
-        Affero General Public License as published by the Free Software Foundation, either version 3 of the License,
-        or (at your option) any later version.""",
-    "GPL-2.0": """This program is free software; you can redistribute it and/or modify it under the terms of the GNU
-        General Public License as published by the Free Software Foundation; either version 2 of the License, or (at
-        your option) any later version.""",
-    "GPL-3.0": """This program is free software: you can redistribute it and/or modify it under the terms of the GNU
-        General Public License as published by the Free Software Foundation, either version 3 of the License, or (at
-        your option) any later version.""",
-    "LGPL-3.0": """This program is free software: you can redistribute it and/or modify it under the terms of the GNU
-        Lesser General Public License as published by the Free Software Foundation, either version 3 of the License,
-        or (at your option) any later version.""",
+    **{
+        name: f"""This program is free software: you can redistribute it and/or modify it under the terms of the
+        {title} as published by the Free Software Foundation, either version {version} of the License, or (at your
+        option) any later version."""
+        for name, (title, version, _) in _GNU.items()
+    },
+    "CC0-1.0": """To the extent possible under law, the author(s) have dedicated all copyright and related and
+        neighboring rights to this software to the public domain worldwide.""",
     "MPL-2.0": """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the
         MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.""",
     "LicenseRef-All-Rights-Reserved": "All rights reserved.",
@@ -134,11 +150,18 @@ WORDINGS = {
 
 
 def common_templates() -> list[Template]:
-    """For each common licence its SPDX tag, its one-sentence notices and its wording or file header."""
+    """For each common licence its SPDX tag, its short notices, its title block, and its wording or file header."""
     templates = []
     for identifier, (terms, *names) in _NAMES.items():
-        notices = [f"{opening} {name}" for opening in _OPENINGS for name in names]
-        wording = [known[identifier] for known in (_GRANTS, WORDINGS) if identifier in known]
-        texts = [f"SPDX-License-Identifier: {identifier}", *notices, *wording]
-        templates += [Template(identifier, terms, text) for text in texts]
+        texts = [(f"SPDX-License-Identifier: {identifier}", f"Identifier: {identifier}")]
+        texts += [(f"{opening} {name}", _without_article(name)) for opening in _OPENINGS for name in names]
+        texts += [(known[identifier], "") for known in (_GRANTS, WORDINGS) if identifier in known]
+        texts += [(title, title) for name, title in _TITLES.items() if name == identifier]
+        templates += [Template(identifier, terms, *text) for text in texts]
     return templates
+
+
+def _without_article(name: str) -> str:
+    """A name of one word keeps its article, without which it would have no bigram."""
+    article, _, rest = name.partition(" ")
+    return rest if article in ("a", "the") and " " in rest else name

@@ -1,61 +1,62 @@
 """Licence scans: passages are compared with templates by the Dice coefficient of their word bigrams.
 
-A passage is any run of consecutive sentences or lines, so a one-line notice in an article is found as well as a
-licence in the middle of a source file. Case, punctuation, comment marks and line wrapping make no difference.
+A passage is any run of words, so a notice in the middle of a sentence is found as well as a licence in the middle of a
+source file. Case, punctuation, comment marks and line wrapping make no difference. A bigram counts as often as both
+sides hold it, so a passage's size is its length, and a text is read once: only the places of its hits are shuffled.
 
-Few runs need scoring. One whose first sentence shares no bigram with a template, or whose last adds no shared one,
-does at least as well without that sentence. And with c shared bigrams, the coefficient for a template of b bigrams
-is at most ``2 * c / (c + b)``. Only the texts that have a run left are parsed a second time.
+Few passages need scoring. One that does not begin and end with a hit does better without those words. And to reach
+p percent with a template of b bigrams, it needs ``b * p / (200 - p)`` hits within ``b * (200 - p) / p`` places.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from storelens.functions.expressions import evaluated_once
-from storelens.llm.columns import bind, gram_hashes, or_empty, plain_words
-from storelens.llm.license_texts import TERMS, Template, common_templates
-from storelens.llm.scratch import Scratch
+from storelens.functions.expressions import bind
+from storelens.llm.columns import gram_hashes, plain_words
+from storelens.llm.license_texts import RESERVED, TERMS, Template, common_templates
 from storelens.operators.frames import materialize, small_frame
 
 DICE_PERCENT = 80
+# A reservation of rights that a licence follows within so many words is that licence's copyright line.
+COPYRIGHT_WORDS = 50
+
 _BROADCAST_BIGRAMS = 1_000_000
+_TEMPLATE = ["template", "license", "terms", "theirs", "in_name"]
 
 
 def match_licenses(
     documents: DataFrame, templates: Sequence[Template] | None = None, percent: int = DICE_PERCENT
 ) -> DataFrame:
-    """``(doc_id, passage, license, terms, dice)``: the passages whose best template reaches ``percent``.
+    """``(doc_id, first_word, words, license, terms, dice)``: the passages that reach ``percent`` with a template.
+
+    For each template, a first word takes its best last word, and a last word keeps the best of those; ties go to the
+    shorter. Where passages overlap, those count that are the best for most of their length: the best has the most
+    bigrams that agree, less those that do not. Ties go to the higher coefficient, the stricter terms, the later name.
 
-    ``passage`` is the number of the first sentence, among those with a word. Where matches overlap, those count that
-    are the best for most of their words. Ties go to the stricter terms, then to the later name. Null text, and a
-    passage or template of under two words, match nothing. Repeated rows count once.
+    Null text, and a text or template of under two words, match nothing. A text of any length is searched whole.
+    Repeated rows count once, and an empty table gives no rows.
     """
-    templates = common_templates() if templates is None else templates
-    rows = [(number, *template) for number, template in enumerate(templates)]
-    known = small_frame(documents.sparkSession, rows, "template int, license string, terms string, text string")
-    known = known.select("*", evaluated_once(bind(_normalised(F.col("text")), _bigrams)).alias("bigrams"))
-    postings = known.select(
-        "template", "license", "terms", F.size("bigrams").alias("theirs"), F.explode("bigrams").alias("bigram")
+    if not 0 < percent <= 100:
+        raise ValueError("The coefficient has to be above 0 and at most 100 percent")
+    postings = materialize(_postings(documents.sparkSession, common_templates() if templates is None else templates))
+    later_first = Window.partitionBy("document").orderBy(F.desc("best.first"))
+    next_grant = F.min(F.when(F.col("best.terms") != RESERVED, F.col("best.first"))).over(later_first)
+    return (
+        _passages(_candidates(documents, postings, percent), percent)
+        .selectExpr("document", "match", "explode(sequence(match.first, match.last)) AS at")
+        .groupBy("document", "at")
+        .agg(F.max("match").alias("best"))
+        .groupBy("document", "best")
+        .count()
+        .where("2 * count > best.last - best.first + 1")
+        .select("document.doc_id", "best.*", next_grant.alias("next_grant"))
+        .where(f"(terms = '{RESERVED}' AND next_grant - last <= {COPYRIGHT_WORDS}) IS NOT TRUE")
+        .selectExpr("doc_id", "first AS first_word", "last - first + 2 AS words", "license", "terms", "dice")
     )
-    if postings.count() <= _BROADCAST_BIGRAMS:
-        postings = F.broadcast(postings)
-    texts = documents.select(F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("document"), "text")
-    with Scratch(documents.sparkSession) as scratch:
-        runs = scratch.store(_promising_runs(texts, postings, percent))
-        return materialize(
-            _matches(texts.join(runs, "document"), percent)
-            .select("document", "match", F.posexplode("sizes").alias("at", "size"))
-            .groupBy("document", (F.col("match.first") + F.col("at")).alias("sentence"), "size")
-            .agg(F.max("match").alias("best"))
-            .groupBy("document", "best")
-            .agg(F.sum("size").alias("won"))
-            .where("2 * won > best.words")
-            .selectExpr("document.doc_id", "best.first AS passage", "best.license", "best.terms", "best.dice")
-        )
 
 
 def scan_licenses(
@@ -64,7 +65,7 @@ def scan_licenses(
     """One row per ``doc_id``: all its ``licenses``, and the ``license``, ``terms`` and ``dice`` of the strictest.
 
     Without a match the list is empty and the rest is null. Rows that share an id count together, and rows without
-    one are left out.
+    one are left out. Long texts, ties and an empty table are treated as in ``match_licenses``.
     """
     found = (
         match_licenses(documents, templates, percent)
@@ -84,93 +85,91 @@ def _strictness() -> Column:
     return F.array_position(F.lit(list(TERMS)), F.col("terms")).alias("strictness")
 
 
-def _normalised(text: Column) -> Column:
+def _normalised(text: str) -> Column:
     return plain_words(F.replace(F.lower(text), F.lit("licenc"), F.lit("licens")))
 
 
-def _bigrams(words: Column) -> Column:
-    return F.array_distinct(gram_hashes(words, 2))
+def _bigrams(text: str) -> Column:
+    return bind(_normalised(text), lambda words: gram_hashes(words, 2))
 
 
-def _sentence_bigrams(text: Column) -> Column:
-    """Per sentence or line, the bigram that each of its words begins. The last reaches into the next sentence."""
+def _fewest_hits(percent: int) -> str:
+    return f"int(ceil(theirs * {percent} / {200 - percent}))"
 
-    def linked(sentences: Column) -> Column:
-        def bigrams(words: Column, number: Column) -> Column:
-            following = F.array(or_empty(F.get(sentences, number + 1)[0]))
-            return bind(F.concat(words, following), lambda longer: gram_hashes(longer, 2))
-
-        return F.transform(sentences, bigrams)
-
-    sentences = F.transform(F.split(text, r"[.!?]\s|\n"), _normalised)
-    return bind(F.filter(sentences, lambda words: F.size(words) > 0), linked)
-
-
-def _reaches(common: Column, ours: Column, theirs: Column, percent: int) -> Column:
-    return 200 * common.cast("long") >= percent * (ours.cast("long") + theirs)
 
+def _postings(spark: SparkSession, templates: Sequence[Template]) -> DataFrame:
+    """Per template and ``bigram``: how many ``times`` it is there, its ``letters``, and whether it is ``naming``."""
+    rows = [(number, *template) for number, template in enumerate(templates)]
+    return (
+        small_frame(spark, rows, "template int, license string, terms string, text string, name string")
+        .coalesce(1)
+        .withColumns({"words": _normalised("text"), "names": F.array_distinct(_bigrams("name"))})
+        .select("*", F.posexplode(_bigrams("text")).alias("at", "bigram"))
+        .selectExpr("*", "size(words) - 1 AS theirs", "size(names) AS in_name")
+        .withColumn("naming", F.expr("array_contains(names, bigram)"))
+        .groupBy(*_TEMPLATE, "bigram", "naming", F.expr("length(words[at] || words[at + 1]) AS letters"))
+        .agg(F.expr("int(count(*)) AS times"))
+    )
 
-def _promising_runs(texts: DataFrame, postings: DataFrame, percent: int) -> DataFrame:
-    """Per document the ``runs`` that may match: a template, the ``first`` and ``last`` sentence, bigrams in common."""
-    pair = ["document", "template", "license", "terms", "theirs"]
-    in_order = Window.partitionBy(*pair).orderBy("first")
-    same_bigram = Window.partitionBy(*pair, "bigram").orderBy("first", "last")
 
-    def enough(common: Column) -> Column:
-        return _reaches(common, common, F.col("theirs"), percent)
+def _candidates(documents: DataFrame, postings: DataFrame, percent: int) -> DataFrame:
+    """Each document's ``hits`` in order, for the templates that it has enough of.
 
-    last = F.col("first") + (F.col("at") == F.col("size") - 1).cast("int")
-    hits = (
-        texts.select("document", F.posexplode(_sentence_bigrams(F.col("text"))).alias("first", "bigrams"))
-        .select("document", "first", F.size("bigrams").alias("size"), "bigrams")
-        .select("document", "first", "size", F.posexplode("bigrams").alias("at", "bigram"))
-        .join(postings, "bigram")
-        .groupBy(*pair)
-        .agg(F.collect_set(F.struct("first", last.alias("last"), "bigram")).alias("hits"))
-        .where(enough(F.size(F.array_distinct("hits.bigram"))))
-        .select(*pair, F.inline("hits"))
+    A match can lack only so many of a template's bigrams, so it holds one of the longest few, which prose seldom does.
+    """
+    ahead = "sum(times) OVER (PARTITION BY template ORDER BY letters DESC, bigram) - times"
+    vocabulary = materialize(
+        postings.selectExpr("bigram", f"{ahead} <= theirs - {_fewest_hits(percent)} AS telling")
+        .groupBy("bigram")
+        .agg(F.bool_or("telling").alias("telling"))
     )
-    # A hit is new to the runs that start after the previous hit of its bigram.
+    if postings.count() <= _BROADCAST_BIGRAMS:
+        postings, vocabulary = F.broadcast(postings), F.broadcast(vocabulary)
+    # A hit counts in the passages that begin after the template's supply of its bigram was last used up.
+    hits = """transform(places, (at, i) -> struct(
+        at AS at, coalesce(get(places, i - times), -1) AS counts_after,
+        if(naming, coalesce(get(places, i - 1), -1), at) AS names_after))"""
+    document = F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("document")
     return (
-        hits.withColumn("rank", F.dense_rank().over(in_order))
-        .withColumn("previous", F.lag("rank", default=0).over(same_bigram))
-        .where("previous < rank")
-        .withColumn("start", F.explode(F.sequence(F.col("previous") + 1, "rank")))
-        .groupBy(*pair, "start")
-        .agg(F.min("first").alias("first"), F.sort_array(F.collect_list("last")).alias("lasts"))
-        .select(*pair, "first", F.posexplode("lasts").alias("earlier", "last"))
-        .where(enough(F.col("earlier") + 1))
-        .groupBy(*pair, "first", "last")
-        .agg((F.max("earlier") + 1).alias("common"))
+        documents.select(document, "text")
+        .select("document", F.posexplode(_bigrams("text")).alias("at", "bigram"))
+        .join(vocabulary, "bigram")
         .groupBy("document")
-        .agg(F.collect_list(F.struct("license", "terms", "theirs", "first", "last", "common")).alias("runs"))
+        .agg(F.collect_set(F.struct("at", "bigram")).alias("hits"), F.bool_or("telling").alias("telling"))
+        .where("telling")
+        .select("document", F.inline("hits"))
+        .groupBy("document", "bigram")
+        .agg(F.sort_array(F.collect_list("at")).alias("places"))
+        .join(postings, "bigram")
+        .groupBy("document", *_TEMPLATE)
+        .agg(
+            F.expr("sum(least(size(places), times)) AS most"),
+            F.count_if("naming").alias("named"),
+            F.expr(f"collect_list({hits}) AS hits"),
+        )
+        .where(f"most >= {_fewest_hits(percent)} AND named = in_name")
+        .select("document", *_TEMPLATE, F.sort_array(F.flatten("hits")).alias("hits"))
     )
 
 
-def _matches(texts: DataFrame, percent: int) -> DataFrame:
-    """Each of the texts' ``runs`` that reaches ``percent``, as a ``match`` with the ``sizes`` of its sentences."""
-
-    def measured(sentences: Column) -> Column:
-        def measure(run: Column) -> Column:
-            def part(count: Column) -> Column:
-                return F.slice(sentences, run["first"] + 1, count)
-
-            def distinct(count: Column) -> Column:
-                joined = F.flatten(part(count))
-                return bind(joined, lambda grams: F.size(F.array_distinct(F.slice(grams, 1, F.size(grams) - 1))))
-
-            count = run["last"] - run["first"] + 1
-            sizes = F.transform(part(count), lambda bigrams: F.size(bigrams))
-            # The opening of a far too long run is enough to rule it out.
-            may_fit = _reaches(run["common"], distinct(F.least(count, run["theirs"])), run["theirs"], percent)
-            return F.when(may_fit, run.withField("ours", distinct(count)).withField("sizes", sizes))
-
-        return F.array_compact(F.transform("runs", measure))
-
-    dice = (2 * F.col("common") / (F.col("ours") + F.col("theirs"))).alias("dice")
-    words = F.aggregate("sizes", F.lit(0), lambda total, size: total + size).alias("words")
+def _passages(candidates: DataFrame, percent: int) -> DataFrame:
+    """``(document, match)``, ordered by merit, with the places of its ``first`` and ``last`` bigram."""
+    longest = f"int(theirs * {200 - percent} div {percent})"
+    common, named = (f"(run.{name} + int(hit.{name}_after < start.at))" for name in ("counts", "names"))
+    dice = f"if({named} = in_name, 2D * {common} / (hit.at - start.at + 1 + theirs), 0D)"
+    best_from_start = f"""aggregate(
+        slice(hits, i + 1, {longest}),
+        struct(0 AS counts, 0 AS names, struct(0D AS dice, start.at AS first, 0 AS last, 0 AS common) AS best),
+        (run, hit) -> struct({common}, {named}, if({dice} > run.best.dice,
+            struct({dice} AS dice, start.at AS first, hit.at AS last, {common} AS common), run.best))).best"""
+    dense_enough = f"get(hits, i + {_fewest_hits(percent)} - 1).at - start.at < {longest}"
+    starts = f"array_compact(transform(hits, (start, i) -> if({dense_enough}, {best_from_start}, NULL)))"
+    both = "(last - first + 1L + theirs)"
+    merit = F.expr(f"4 * common - {both} AS merit")
+    match = F.struct(merit, "dice", _strictness(), "license", "terms", "first", "last")
     return (
-        texts.select("document", F.inline(bind(_sentence_bigrams(F.col("text")), measured)))
-        .where(_reaches(F.col("common"), F.col("ours"), F.col("theirs"), percent))
-        .select("document", F.struct(dice, _strictness(), "license", "terms", words, "first").alias("match"), "sizes")
+        candidates.selectExpr("document", *_TEMPLATE, f"inline({starts})")
+        .where(f"200L * common >= {percent} * {both}")
+        .groupBy("document", "template", "last")
+        .agg(F.max_by(match, F.struct("dice", "first")).alias("match"))
     )

@@ -1,7 +1,9 @@
-"""Licence scans on made-up files, and against Dice coefficients of all pairs."""
+"""Licence scans on made-up files, and against the Dice coefficients of all passages."""
 
 import random
 import textwrap
+from collections import Counter
+from itertools import pairwise
 
 from storelens.llm.license_texts import WORDINGS, Template, common_templates
 from storelens.llm.licenses import match_licenses, scan_licenses
@@ -15,22 +17,52 @@ def _licenses(spark, texts):
     return [row.licenses for row in scan_licenses(documents(spark, texts)).orderBy("doc_id").collect()]
 
 
-def test_size_bounds_lose_no_match(spark):
+def _plain_matches(text, templates, percent):
+    """Scores every run of words against every template."""
+    ours, passages = list(pairwise(text.replace(".", "").split())), []
+    for template in templates:
+        theirs, by_last = Counter(pairwise(template.text.split())), {}
+        for first in range(len(ours)):
+            runs = [Counter(ours[first : last + 1]) for last in range(first, len(ours))]
+            named = [run for run in runs if run.keys() >= set(pairwise(template.name.split()))]
+            sizes = [((run & theirs).total(), run.total() + theirs.total(), run.total()) for run in named]
+            common, both, length = max(sizes, key=lambda size: size[0] / size[1], default=(0, 1, 0))
+            if ours[first] in theirs and 200 * common >= percent * both:
+                found, last = (2 * common / both, first, 4 * common - both), first + length - 1
+                by_last[last] = max(by_last.get(last, found), found)
+        passages += [(merit, dice, template.license, first, last) for last, (dice, first, merit) in by_last.items()]
+    won = Counter(max((p for p in passages if p[3] <= at <= p[4]), default=None) for at in range(len(ours)))
+    return [(p[3], p[4] - p[3] + 2, p[2], p[1]) for p in passages if 2 * won[p] > p[4] - p[3] + 1]
+
+
+def test_size_bounds_lose_no_match_in_texts_of_many_sentences(spark):
     draws = random.Random(0)
-    texts, wordings = ([" ".join(draws.choices("abcd", k=draws.randint(0, 20))) for _ in range(n)] for n in (200, 12))
-    templates = [Template(f"L{number:02}", "permissive", text) for number, text in enumerate(wordings)]
-
-    def bigrams(text):
-        return set(zip(text.split(), text.split()[1:]))
-
-    expected = []
-    for doc_id, ours in enumerate(map(bigrams, texts)):
-        pairs = [(len(ours & bigrams(t.text)), len(ours) + len(bigrams(t.text)), t.license) for t in templates]
-        if fitting := [(2 * both / size, name) for both, size, name in pairs if both and 200 * both >= 70 * size]:
-            expected.append((doc_id, *max(fitting)))
-    found = match_licenses(documents(spark, texts), templates, percent=70)
-    assert len(expected) > 20
-    assert_same_rows(found.select("doc_id", "dice", "license"), expected)
+    wordings = [draws.choices("abcd", k=draws.randint(0, 20)) for _ in range(12)]
+    templates = [Template(f"L{n:02}", "permissive", " ".join(w), " ".join(w[: n % 4])) for n, w in enumerate(wordings)]
+    texts = [" ".join(draws.choices([*"abcde", "a.", "b\n"], k=draws.randint(0, 40))) for _ in range(400)]
+    expected = [(doc_id, *match) for doc_id, text in enumerate(texts) for match in _plain_matches(text, templates, 70)]
+    assert len(expected) > 100
+    assert_same_rows(match_licenses(documents(spark, texts), templates, percent=70).drop("terms"), expected)
+
+
+def test_everyday_notices_and_title_blocks_are_read_rightly(spark):
+    lesser = WORDINGS["LGPL-3.0"].replace("program", "library")
+    expected = {
+        "This project is licensed under the MIT License.": ["MIT"],
+        "The code is available under the MIT licence, see the file for details": ["MIT"],
+        "Copyright 2020 Acme Corp, all rights reserved.": ["LicenseRef-All-Rights-Reserved"],
+        "This photo is licensed under CC BY-NC 3.0.": ["CC-BY-NC-3.0"],
+        "It is licensed under the Creative Commons Attribution-NonCommercial 3.0 Unported License": ["CC-BY-NC-3.0"],
+        lesser: ["LGPL-3.0"],
+        lesser.replace("version 3", "version 2.1"): ["LGPL-2.1"],
+        f"GNU LESSER GENERAL PUBLIC LICENSE\n Version 3, 29 June 2007\n\n{prose(0, 900)}": ["LGPL-3.0"],
+        f"Creative Commons Legal Code\n\nCC0 1.0 Universal\n\n{prose(1, 900)}": ["CC0-1.0"],
+        f"Copyright (c) 2020 Acme Corp.\nAll rights reserved.\n\n{WORDINGS['BSD-2-Clause']}": ["BSD-2-Clause"],
+        "Released under the MIT License. Pictures: all rights reserved.": ["LicenseRef-All-Rights-Reserved", "MIT"],
+        "Distributed under the terms of the Zorblat Public License, version 2.0": [],
+        "SPDX-License-Identifier: Zorblat": [],
+    }
+    assert dict(zip(expected, _licenses(spark, list(expected)))) == expected
 
 
 def test_every_template_is_told_from_its_nearest_relatives(spark):
@@ -54,7 +86,7 @@ def test_whole_licences_are_found_inside_longer_texts(spark):
     before, after = (textwrap.fill(prose(seed, 300)) for seed in (0, 1))
     texts = [f"{before}\n{textwrap.fill(' '.join(text.split()), 50)}\n{after}" for text in WORDINGS.values()]
     in_paragraphs = WORDINGS["BSD-3-Clause"].replace(". ", ".\n\n")
-    texts += [f"{before}\nAll rights reserved.\n\n{in_paragraphs}\n\n{after}", "All rights reserved.\n" * 2000]
+    texts += [f"All rights reserved.\n{before}\n\n{in_paragraphs}\n\n{after}", "All rights reserved.\n" * 2000]
     reserved = "LicenseRef-All-Rights-Reserved"
     assert _licenses(spark, texts) == [*([name] for name in WORDINGS), ["BSD-3-Clause", reserved], [reserved]]
     assert all("warranties" in WORDINGS[name] for name in ("MIT", "ISC", "Unlicense", "Apache-2.0"))
@@ -63,7 +95,7 @@ def test_whole_licences_are_found_inside_longer_texts(spark):
 def test_the_strictest_licence_of_a_document_is_reported(spark):
     text = "Released under the MIT License.\nPictures: Licensed under CC BY-NC 4.0."
     found = scan_licenses(irregular_rows(spark, text))
-    assert_same_rows(found, [(7, "CC-BY-NC-4.0", "non-commercial", 12 / 13, ["CC-BY-NC-4.0", "MIT"])])
+    assert_same_rows(found, [(7, "CC-BY-NC-4.0", "non-commercial", 1.0, ["CC-BY-NC-4.0", "MIT"])])
 
 
 def test_sample_documents_with_a_notice_are_the_ones_reported(spark, sample):
