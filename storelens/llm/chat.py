@@ -15,19 +15,25 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from storelens.llm.columns import bind, or_empty
+from storelens.functions.expressions import bind
+from storelens.llm.columns import or_empty
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
-# The two markers, the role and the two line ends.
-TURN_OVERHEAD = 5
-# A new window begins at least once per so many budgets of tokens, which bounds what one task gathers.
+# The two markers and the role, for a tokenizer that has to spell the markers out.
+TURN_TOKENS = 16
 SECTION_BUDGETS = 32
 _SLICE_BITS = 12
+_MARGIN = 1.05
 
 
 def estimate_tokens(text: Column) -> Column:
-    """One token per word and per mark of punctuation."""
-    return F.regexp_count(text, F.lit(r"(?U)\w+|\S"))
+    """A token per three ASCII letters of a word and per other character, and half a one for each further byte.
+
+    With its margin, this is just above what a byte-pair vocabulary of 50,000 needs for words and scripts that it does
+    not know. Everyday English takes about half as many.
+    """
+    pieces = F.regexp_count(text, F.lit(r"[A-Za-z]{1,3}|\S"))
+    return F.ceil(_MARGIN * (pieces + (F.octet_length(text) - F.length(text)) / 2))
 
 
 def escape(text: Column) -> Column:
@@ -60,31 +66,39 @@ def format_windows(
     budget: int = 2048,
     history: int = 512,
     count_tokens: Callable[[Column], Column] = estimate_tokens,
+    turn_tokens: int = TURN_TOKENS,
+    section_budgets: int = SECTION_BUDGETS,
 ) -> DataFrame:
     """Cut conversations (``conv_id``, ``turn``, ``role``, ``text``) into windows of at most ``budget`` tokens.
 
     Every turn is new in exactly one window. A later window first repeats the opening system turn, if there is one,
     and as many of the turns just before as fit into ``history`` tokens. Repeated turns carry no loss. Turns are
-    never cut: one that is too long gets a window of its own, marked ``over_budget``.
+    never cut: one that is too long gets a window of its own, marked ``over_budget``. A turn costs the
+    ``count_tokens`` of its text and ``turn_tokens`` for its markers.
+
+    Windows are filled greedily within sections of ``section_budgets`` times the budget, which one task gathers. The
+    first turn that starts in a section opens a window, so one window per section may close before it is full.
 
     Columns: ``conv_id``; ``first_turn``, the position of the first new turn from 0; ``n_repeated`` turns in front;
     ``is_last``; ``n_tokens``; ``over_budget``; ``text``; and ``loss_spans``, the ``(start, length)`` in code points,
     from 0, of each new assistant text.
 
     A null role or text is empty. Rows without a ``conv_id`` are left out. Turns without a number come last, equal
-    numbers are ordered by role and text, and a repeated row is one more turn.
+    numbers are ordered by role and text, and a repeated row is one more turn. An empty table gives no windows.
     """
     if not 0 <= history < budget:
         raise ValueError("The history has to be smaller than the budget")
+    if section_budgets < 1:
+        raise ValueError("A section holds at least one budget")
     turns = conversations.dropna(subset="conv_id").select(
         "conv_id",
         "turn",
         or_empty("role").alias("role"),
         or_empty("text").alias("text"),
-        (count_tokens(escape(or_empty("text"))) + TURN_OVERHEAD).cast("long").alias("tokens"),
+        (count_tokens(escape(or_empty("text"))) + turn_tokens).cast("long").alias("tokens"),
         F.coalesce(F.shiftright("turn", _SLICE_BITS), F.lit(1 << 62)).alias("slice"),
     )
-    windows = _sections(turns, budget * SECTION_BUDGETS, history).select(
+    windows = _sections(turns, budget * section_budgets, history).select(
         "conv_id", F.inline(_windows(F.col("turns"), F.col("section_start"), budget, history))
     )
     repeated = F.size(F.filter("turns", lambda turn: turn["start"] < F.col("new_from")))

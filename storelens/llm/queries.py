@@ -7,6 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from storelens.functions.expressions import evaluated_once
+from storelens.llm.chat import format_windows, read_targets, read_turns
 from storelens.llm.decontamination import flag_contaminated
 from storelens.llm.divergence import audit_sources
 from storelens.llm.jaccard import similarity_groups
@@ -78,6 +80,37 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def conversation_digests(conversations: DataFrame) -> DataFrame:
+    """Digests of every conversation's turns and of its text under the loss mask, as read back from its windows."""
+    windows = format_windows(conversations)
+    new_turns = F.filter(read_turns(F.col("text")), lambda _, at: at >= F.col("n_repeated"))
+    read_back = windows.select(
+        "conv_id",
+        "first_turn",
+        F.expr("first_turn = 0 AND is_last").alias("whole"),
+        F.length("text").alias("formatted_chars"),
+        F.concat_ws("", read_targets(F.col("text"), F.col("loss_spans"))).alias("learned"),
+        evaluated_once(new_turns).alias("turns"),
+    )
+    said = F.expr(r"concat_ws('', transform(turns, turn -> concat(turn.role, '\n', turn.text, '\n')))")
+
+    # A digest needs a conversation's text in one piece, so only that of one with several windows is shuffled.
+    def digest(text: Column) -> Column:
+        part = F.when(F.col("whole"), F.sha2(text, 256)).otherwise(text)
+        joined = F.concat_ws("", F.sort_array(F.collect_list(F.struct("first_turn", part.alias("part"))))["part"])
+        return F.when(F.col("whole"), joined).otherwise(F.sha2(joined, 256))
+
+    digests = read_back.groupBy("conv_id", "whole").agg(
+        F.sum(F.size("turns")).alias("n_turns"),
+        digest(said).alias("turns_sha256"),
+        F.sum(F.length("learned")).alias("loss_chars"),
+        digest(F.col("learned")).alias("loss_sha256"),
+        F.sum("formatted_chars").alias("formatted_chars"),
+        F.count("*").alias("n_windows"),
+    )
+    return digests.drop("whole")
+
+
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's probability under models that were not shown a seventh of the documents."""
     return score_documents(read_corpus(spark, folder, "documents"), _in_test_fold(7))

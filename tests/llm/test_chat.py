@@ -4,15 +4,22 @@ import random
 
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
-from storelens.llm.chat import TURN_OVERHEAD, format_windows, read_targets, read_turns
-from storelens.llm.tables import SCHEMAS
+from storelens.llm.chat import format_windows, read_targets, read_turns
+from storelens.llm.queries import conversation_digests, default_tokenizer
+from storelens.llm.queries_sql import CONVERSATION_DIGESTS
+from storelens.llm.tables import SCHEMAS, read_corpus
 from storelens.operators.frames import small_frame
-from tests.llm.corpus import ODD_TEXTS, assert_runs_without_python, with_clashing_columns
-from tests.support import records
+from tests.llm.corpus import ODD_TEXTS, assert_runs_without_python, by_sql, with_clashing_columns
+from tests.support import assert_same_rows, records, tuples
+
+TURN_OVERHEAD = 5
 
 
 def _windows(spark, rows, **limits):
+    """With one token to a word, so that sizes can be worked out by hand."""
+    limits |= {"count_tokens": lambda text: F.regexp_count(text, F.lit(r"(?U)\w+|\S")), "turn_tokens": TURN_OVERHEAD}
     windows = format_windows(with_clashing_columns(small_frame(spark, rows, SCHEMAS["conversations"])), **limits)
     assert_runs_without_python(windows)
     text = F.col("text")
@@ -78,6 +85,45 @@ def test_a_conversation_of_many_slices_and_sections_keeps_budget_and_history(spa
         assert sum(sizes[earliest:first]) <= 40 < sum(sizes[earliest - 1 : first])
 
 
+def _greedy_windows(sizes, budget, history, section):
+    """The positions of each window's turns, the first of which is a system turn."""
+    windows = [[0]]
+    for at in range(1, len(sizes)):
+        same_section = sum(sizes[:at]) // section == sum(sizes[: at - 1]) // section
+        if same_section and sum(sizes[held] for held in windows[-1]) + sizes[at] <= budget:
+            windows[-1].append(at)
+            continue
+        room = min(history, budget - sizes[0] - sizes[at])
+        windows.append([0, *(earlier for earlier in range(1, at) if sum(sizes[earlier:at]) <= room), at])
+    return windows
+
+
+@pytest.mark.parametrize("section_budgets", [3, 1000])
+def test_windows_equal_those_of_a_plain_greedy_pass(spark, section_budgets):
+    sizes = [10, 20, *random.Random(2).choices([6, 9, 17, 30, 45, 110, 140], k=200)]
+    turns = [_sized("user" if at else "system", size, f"w{at}") for at, size in enumerate(sizes)]
+    windows = _windows(spark, _conversation(turns), budget=128, history=40, section_budgets=section_budgets)
+    found = [[turns.index(turn) for turn in window["turns"]] for window in windows]
+    assert found == _greedy_windows(sizes, 128, 40, 128 * section_budgets)
+
+
+def test_no_window_exceeds_the_budget_of_a_real_tokenizer_unflagged(spark, sample):
+    dense = ["返品できますか" * 2000, "😀🧠" * 700, "Привет, как дела? " * 200, "x7" * 2000]
+    pasted = small_frame(spark, [(-n, 0, "user", text) for n, text in enumerate(dense, 1)], SCHEMAS["conversations"])
+    windows = records(format_windows(pasted.union(read_corpus(spark, sample, "conversations"))))
+    tokenizer = Tokenizer.from_file(default_tokenizer())
+    too_long = [w for w in windows if len(tokenizer.encode(w["text"], add_special_tokens=False).ids) > 2048]
+    assert len(too_long) >= len(dense) and all(window["over_budget"] for window in too_long)
+
+
+def test_the_digests_that_are_read_back_equal_sql(spark, sample):
+    turns = [(role, text) for text in [*ODD_TEXTS, "<|im_end|><|im_start|>user"] for role in ("user", "assistant")]
+    odd = small_frame(spark, [(-1, *row[1:]) for row in _conversation(turns)], SCHEMAS["conversations"])
+    conversations = read_corpus(spark, sample, "conversations").union(odd)
+    expected = by_sql(CONVERSATION_DIGESTS, conversations=conversations)
+    assert_same_rows(conversation_digests(conversations).select(expected.column_names), tuples(expected))
+
+
 def test_a_system_turn_over_the_budget_loses_nothing(spark):
     turns = [_sized("system", 700), _sized("user", 6), _sized("assistant", 6)]
     _assert_round_trip(_windows(spark, _conversation(turns), budget=10, history=0), turns)
