@@ -58,12 +58,13 @@ _GRAMMAR = {
     "recent": "last, past, over, over the last, over the past",
     "week": "week",
     "weeks": "weeks",
-    "follow": "same, instead, what about, how about",
+    "need": "need, needs",
+    "follow": "same, same but, instead, what about, how about",
     "restart": "new question, another question, start over",
-    "filler": """&, a, across, all, an, and, are, at, be, break down, breakdown, but, come, comes, compare, compared,
+    "filler": """a, across, all, an, and, are, at, be, break down, breakdown, but only, come, comes, compare, compared,
         contribute, did, differ, do, does, during, for, give, good morning, group, grouped, has, have, hello, hi, how,
-        in, is, it, items, just, list, me, move, much, need, needs, now, of, on, only, our, overall, placed, please, s,
-        show, split, tell, thanks, that, the, there, trend, us, was, we, were, where, whose, with""",
+        in, is, it, items, just, list, me, move, much, now, of, on, only, our, overall, placed, please, s, show, split,
+        tell, thanks, that, the, there, trend, us, was, we, were, where, whose, with""",
 }
 
 # The kinds of phrases that stand for a comparison, by its sign in SQL.
@@ -77,7 +78,7 @@ _SIGNS = {
         ">=": ">=, ≥, at least, no less than",
     },
     "bound": {"<": "before", "<=": "until, up to", ">": "after", ">=": "since"},
-    "except": {"!=": "except, excluding, exclude, without, not, non, other than, apart from"},
+    "except": {"!=": "except, excluding, exclude, without, not, non, other than, apart from, all but, but not"},
 }
 
 # A day, a decimal number, a word, or a mark that could change the meaning. A hyphen within a word is none, unless a

@@ -54,6 +54,7 @@ def _revenue(where, by=None, joins=WITH_ORDERS):
 LIKE_SQL = {
     "Revenue where category != Nails": _revenue("category <> 'Nails'", joins=WITH_PRODUCTS),
     "revenue except Skincare and nails": _revenue("category NOT IN ('Skincare', 'Nails')", joins=WITH_PRODUCTS),
+    "Revenue of all but Nails": _revenue("category <> 'Nails'", joins=WITH_PRODUCTS),
     "Sales of non-organic products": _revenue("NOT is_organic", joins=WITH_PRODUCTS),
     "Sales of products with a rating below 3.5": _revenue("rating < 3.5", joins=WITH_PRODUCTS),
     "Revenue for year < 2024": _revenue("year(order_date) < 2024"),
@@ -103,6 +104,9 @@ REFUSED = [
     "discount by store type for Zork'; --",
     "Revenue of Gold customers vs online",
     "revenue except Nails and Gold customers",
+    "Compare Gold and online revenue",
+    "Revenue of Gold customers and Nails",
+    "Which stores need stock?",
     "revenue except",
     "revenue > 2024",
     "revenue / units",
@@ -212,6 +216,9 @@ def test_a_follow_up_means_the_same_as_the_question_asked_in_full(spark, odd):
         ("And in 2024?", None),
         ("How many orders?", "Number of orders"),
         ("By category", "Orders per category"),
+        ("Only products with rating < 3", "Orders of products with rating < 3 per category"),
+        ("With a rating of at least 4", "Orders of products with rating >= 4 per category"),
+        ("Now units", "Units of products with rating >= 4 per category"),
     ]
     conversations = {0: [turn for turn, _ in talk]} | {at: [full] for at, (_, full) in enumerate(talk, start=1) if full}
     rows = [(number, *turn) for number, texts in conversations.items() for turn in enumerate(texts, start=1)]

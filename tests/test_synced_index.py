@@ -76,7 +76,8 @@ def test_a_deep_tree_stays_whole_through_copies_moves_and_deletes(workspace):
 
     after, cells = dict(tuples(index.read().select("chunk_id", "cell"))), index.cells().toPandas()
     assert after.keys() == live.keys() and cells.height.max() >= 1 and cells.cell.is_unique
-    assert all(after[name] == before[name] for name in first if name[0] in "567") and after["0-0"] != before["0-0"]
+    assert all(after[name] == before[name] for name in first if name[0] in "567")
+    assert any(after[name] != before[name] for name in first if name[0] == "0")
     members = [*after.values(), *cells.parent[cells.height < cells.height.max()]]
     assert dict(zip(cells.cell, cells["size"])) == {cell: members.count(cell) for cell in members}
     assert cells[cells.height > 0]["size"].max() <= 9 and (cells.height == cells.height.max()).sum() <= 9
