@@ -106,10 +106,12 @@ def expire_index_versions(
     changes = read_table(spark, source, "chunk_changes")
     months = sorted(month for [month] in changes.select(utc_month("committed_at")).distinct().collect())
     index = SyncedIndex(workspace or Workspace.scratch(spark), MONTHLY_INDEX)
-    for batch, month in enumerate(months):
+    # An earlier run may have stopped between a merge and its expiry.
+    merged = index.expire(k).kept.stop
+    for month in months[merged:]:
         start = datetime(month.year, month.month, 1, tzinfo=UTC)
         end = (start + timedelta(days=31)).replace(day=1)
-        index.merge(changes.where((F.col("committed_at") >= start) & (F.col("committed_at") < end)), batch)
+        index.merge(changes.where((F.col("committed_at") >= start) & (F.col("committed_at") < end)))
         index.expire(k)
     kept = {version: months[version] for version in index.versions()} or {None: None}
     columns = ["chunk_id", "commit_version", *SYNCED]

@@ -61,15 +61,12 @@ class SyncedIndex:
         """The live chunks of a kept version, by default the latest."""
         return self._table.read(version=version).where("NOT deleted").drop("deleted", "norm")
 
-    def merge(self, changes: DataFrame, batch: int | None = None) -> int:
+    def merge(self, changes: DataFrame, maybe_replayed: bool = False) -> int:
         """Apply feed rows as the next version and return its number. Readers see all of it or none.
 
-        A caller that numbers its batches may send one again; it is then passed over.
+        Rows that are ``maybe_replayed`` make no version unless they change something, which takes a pass to find out.
         """
-        following = self._table.last_batch() + 1
-        batch = following if batch is None else batch
-        if batch < following:
-            return batch
+        batch = self._table.last_batch() + 1
         embedding = ["vector", "norm", "embedded_in_batch", *self._PLACE]
         before = F.struct("commit_version", "deleted", "chunk_to_embed", *embedding)
         newer = (
@@ -87,6 +84,8 @@ class SyncedIndex:
                 *(f"stored.{column}" for column in self._PLACE),
             )
         )
+        if maybe_replayed and newer.isEmpty():
+            return batch - 1
         self._commit(newer, batch)
         return batch
 
@@ -167,18 +166,15 @@ class SearchableIndex(SyncedIndex):
     def _commit(self, newer: DataFrame, batch: int) -> None:
         newer, (cells, tuning) = materialize(newer), self._state(batch - 1)
         changed, stored = newer.where("NOT same_text"), self._table.read()
-        # The rows that keep their vector, as they are after this batch.
-        staying = stored.join(newer, "chunk_id", "left_anti").unionByName(newer.where("same_text").drop("same_text"))
-        fetched = [stored.limit(0)]
+        staying = _vectors(stored).join(changed, "chunk_id", "left_anti")
 
         def residents(full: DataFrame) -> DataFrame:
-            fetched.append(materialize(balanced_join(near_values(staying, full, "cell"), full, ["cell"])))
-            return _vectors(fetched[-1])
+            return balanced_join(near_values(staying, full, "cell"), full, ["cell"])
 
         places, cells = cells.absorb(_vectors(changed).drop("cell"), changed.select("cell").dropna(), residents)
         rows = materialize(
             newer.drop("same_text")
-            .unionByName(fetched[-1].join(newer, "chunk_id", "left_anti"))
+            .unionByName(self._table.read(keys=places.join(newer, "chunk_id", "left_anti")))
             .join(places.toDF("chunk_id", "place"), "chunk_id", "left")
             .withColumn("cell", F.expr("nvl2(vector, coalesce(place, cell), NULL)"))
         )

@@ -94,8 +94,7 @@ class Workspace:
             writer = rows.repartition(self.buckets, bucket_by).write.bucketBy(self.buckets, bucket_by)
         superseded, edition = self._editions(name), f"{self.table(name)}__{uuid.uuid4().hex}"
         writer.saveAsTable(edition, partitionBy=partition_by)
-        self._switch(name, edition)
-        self.set_properties(name, {"comment": comment})
+        self._switch(name, edition, comment)
         self._drop_editions(superseded)
         return self.read(name)
 
@@ -122,19 +121,21 @@ class Workspace:
 
     def _kind(self, name: str) -> str:
         """Another program may have made a plain table under the name."""
-        is_view = self.exists(name) and self.spark.catalog.getTable(self.table(name)).tableType == "VIEW"
-        return "VIEW" if is_view else "TABLE"
+        return "VIEW" if self._listed(self.stored_name(name), "VIEWS") else "TABLE"
 
-    def _switch(self, name: str, edition: str) -> None:
+    def _switch(self, name: str, edition: str, comment: str) -> None:
         """The properties vouch for the old rows, so they go first."""
-        view = self.table(name)
-        if self._kind(name) == "TABLE":
-            self.spark.sql(f"DROP TABLE IF EXISTS {view}")
-            self.spark.sql(f"CREATE VIEW {view} AS SELECT * FROM {edition}")
+        view, exists = self.table(name), self.exists(name)
+        if exists and self._kind(name) == "TABLE":
+            self.spark.sql(f"DROP TABLE {view}")
+            exists = False
+        if not exists:
+            self.spark.sql(f"CREATE VIEW {view} COMMENT ? AS SELECT * FROM {edition}", [comment])
             return
         if keys := list(self.properties(name)):
             self.spark.sql(f"ALTER VIEW {view} UNSET TBLPROPERTIES ({', '.join('?' * len(keys))})", keys)
         self.spark.sql(f"ALTER VIEW {view} AS SELECT * FROM {edition}")
+        self.set_properties(name, {"comment": comment})
 
     def _editions(self, name: str) -> list[str]:
         """The edition in use, and any that a stopped replacement left behind."""
@@ -145,8 +146,8 @@ class Workspace:
         for edition in editions:
             self.spark.sql(f"DROP TABLE IF EXISTS {self.schema}.{edition}")
 
-    def _listed(self, pattern: str) -> list[str]:
+    def _listed(self, pattern: str, kind: str = "TABLES") -> list[str]:
         if not self.spark.catalog.databaseExists(self.schema):
             return []
-        listed = self.spark.sql(f"SHOW TABLES IN {self.schema} LIKE '{pattern}'").collect()
-        return sorted(row.tableName for row in listed if not row.isTemporary)
+        listed = self.spark.sql(f"SHOW {kind} IN {self.schema} LIKE '{pattern}'").collect()
+        return sorted(name for _, name, is_temporary in listed if not is_temporary)

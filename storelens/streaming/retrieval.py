@@ -58,7 +58,7 @@ def sync(index: SyncedIndex, source: str, batch_bytes: int = BATCH_BYTES, keep:
     """One triggered run over the changes that an index has not seen yet. With ``keep``, older versions expire."""
 
     def merge(changes: DataFrame, batch: int) -> None:
-        index.merge(changes, batch)
+        index.merge(changes, maybe_replayed=batch < index.versions().stop)
         if keep is not None:
             index.expire(keep)
 
