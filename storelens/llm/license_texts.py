@@ -35,6 +35,7 @@ _COMMONS_VERSIONS = ("2.0", "2.5", "3.0", "4.0")
 # The GNU licences by SPDX identifier: title, version and date.
 _GNU = {
     "AGPL-3.0": ("GNU Affero General Public License", "3", "19 November 2007"),
+    "GPL-1.0": ("GNU General Public License", "1", "February 1989"),
     "GPL-2.0": ("GNU General Public License", "2", "June 1991"),
     "GPL-3.0": ("GNU General Public License", "3", "29 June 2007"),
     "LGPL-2.0": ("GNU Library General Public License", "2", "June 1991"),
@@ -148,14 +149,18 @@ WORDINGS = {
     "LicenseRef-All-Rights-Reserved": "All rights reserved.",
 }
 
+# What tells a file header from those that other licences have modelled on it.
+_HEADER_NAMES = {"Apache-2.0": "Apache License"} | {name: f"version {entry[1]}" for name, entry in _GNU.items()}
+
 
 def common_templates() -> list[Template]:
     """For each common licence its SPDX tag, its short notices, its title block, and its wording or file header."""
     templates = []
     for identifier, (terms, *names) in _NAMES.items():
+        wordings = [known[identifier] for known in (_GRANTS, WORDINGS) if identifier in known]
         texts = [(f"SPDX-License-Identifier: {identifier}", f"Identifier: {identifier}")]
         texts += [(f"{opening} {name}", _without_article(name)) for opening in _OPENINGS for name in names]
-        texts += [(known[identifier], "") for known in (_GRANTS, WORDINGS) if identifier in known]
+        texts += [(text, _HEADER_NAMES.get(identifier, "")) for text in wordings]
         texts += [(title, title) for name, title in _TITLES.items() if name == identifier]
         templates += [Template(identifier, terms, *text) for text in texts]
     return templates

@@ -159,7 +159,7 @@ def _passages(candidates: DataFrame, percent: int) -> DataFrame:
     dice = f"if({named} = in_name, 2D * {common} / (hit.at - start.at + 1 + theirs), 0D)"
     best_from_start = f"""aggregate(
         slice(hits, i + 1, {longest}),
-        struct(0 AS counts, 0 AS names, struct(0D AS dice, start.at AS first, 0 AS last, 0 AS common) AS best),
+        struct(0 AS counts, 0 AS names, struct(0D AS dice, start.at AS first, start.at AS last, 0 AS common) AS best),
         (run, hit) -> struct({common}, {named}, if({dice} > run.best.dice,
             struct({dice} AS dice, start.at AS first, hit.at AS last, {common} AS common), run.best))).best"""
     dense_enough = f"get(hits, i + {_fewest_hits(percent)} - 1).at - start.at < {longest}"

@@ -61,6 +61,7 @@ def test_everyday_notices_and_title_blocks_are_read_rightly(spark):
         "Released under the MIT License. Pictures: all rights reserved.": ["LicenseRef-All-Rights-Reserved", "MIT"],
         "Distributed under the terms of the Zorblat Public License, version 2.0": [],
         "SPDX-License-Identifier: Zorblat": [],
+        WORDINGS["Apache-2.0"].replace("Apache", "Zorblat"): [],
     }
     assert dict(zip(expected, _licenses(spark, list(expected)))) == expected
 
