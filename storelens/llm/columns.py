@@ -2,17 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def bind(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with the value computed once, however often the body uses it, loops included."""
-    return F.transform(F.array(value), body)[0]
-
-
 def or_empty(text: Column | str) -> Column:
     return F.coalesce(text, F.lit(""))
 

@@ -66,7 +66,8 @@ def find_overlaps(
     """Every window that a document (``doc_id``, ``text``) shares with a test item (``item_id``, ``text``).
 
     Columns: ``doc_id``, ``item_id``, ``item_words`` (the item's length), ``doc_start`` and ``item_start`` (in
-    words, from 0), ``length`` and ``substitutions``. Null text has no words, and repeated rows count once.
+    words, from 0), ``length`` and ``substitutions``. Null text has no words, and repeated rows count once. A text
+    of any length is searched whole, and if either table is empty there are no rows.
 
     With the words around them, the items' seeds take about a hundred times the room of their text, which Spark's
     estimate misses. So they are measured, and beyond ``broadcast_bytes`` they are shuffled, much copied ones in lanes.
@@ -92,7 +93,8 @@ def flag_contaminated(documents: DataFrame, benchmark: DataFrame, matching: Matc
     """One row per ``doc_id``: ``contaminated``, ``n_items`` that it overlaps, and ``item_share``.
 
     The share is the greatest part of any one item's words that the overlaps cover. Rows that share an id count
-    together, rows without one are left out, and an empty benchmark contaminates nothing.
+    together, rows without one are left out, and an empty benchmark contaminates nothing. A text of any length is
+    searched whole, and an empty table of documents gives no rows.
     """
     covered = F.array_distinct(F.flatten(F.collect_set(F.expr("sequence(item_start, item_start + length - 1)"))))
     found = (

@@ -62,7 +62,7 @@ def identify_languages(
 
     Ties go to the first language in the alphabet. A text that is null or has no letter, and any text if no language
     was learned, is ``und`` with a score of zero and no bits. Rows without an id are left out. Rows that share one
-    should share their text too, and give one row.
+    give a row for each different result. A text of any length is read whole, and an empty table gives no rows.
 
     Models of up to ``broadcast_grams`` go to the texts, which are then not shuffled. Larger ones stay spread over the
     cluster and are asked for the prices of each shard's grams, with the same result.
@@ -97,12 +97,13 @@ def _identify_in_shards(texts: DataFrame, models: LanguageModels) -> DataFrame:
     def identify(shard: Shard) -> dict:
         grams = byte_grams(shard.rows["text"], order)
         prices = shard.reply("prices", grams.distinct.to_numpy(), (np.float32, (len(languages),)))
-        return _predictions(shard.rows, grams, prices.T, languages)
+        return _predictions(shard.rows, grams, prices.T, languages) | {"doc_id": shard.rows["own_id"]}
 
-    shards = Shards(texts)
+    # Shards hold one text per id, so each text goes by an id of its own.
+    shards = Shards(texts.selectExpr("xxhash64(doc_id, text) AS doc_id", "text", "doc_id AS own_id"), F.col("own_id"))
     census = shards.census(wanted, width=order + 1)
     priced = price_grams(counts.unionByName(census.table().withColumn("model", F.lit(0))), len(languages), order)
-    return shards.map(identify, _PREDICTIONS, prices=census.lookup(priced))
+    return shards.map(identify, _PREDICTIONS, prices=census.lookup(priced)).distinct()
 
 
 def _predictions(rows: pa.RecordBatch, grams: Encoded, prices: Iterable[np.ndarray], languages: list[str]) -> dict:

@@ -17,8 +17,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from storelens.functions.expressions import evaluated_once
-from storelens.llm.columns import bind, indexes, spaced_words
+from storelens.functions.expressions import bind, evaluated_once
+from storelens.llm.columns import indexes, spaced_words
 from storelens.llm.scratch import Scratch
 from storelens.operators.frames import materialize
 from storelens.operators.joins import balanced_join
@@ -48,7 +48,9 @@ def find_boilerplate(documents: DataFrame, parsing: Parsing = Parsing()) -> Data
     """``(document, template, line_numbers)``: where each boilerplate template occurs, lines counted from 0.
 
     ``document`` holds the ``doc_id`` and a hash of the ``text``, so repeated rows count once, while different texts
-    count apart even if their ids are equal or null. Lines without a token are never boilerplate.
+    count apart even if their ids are equal or null. Lines without a token are never boilerplate. In a tied vote, a
+    line whose core exactly half of its leaf shares keeps a template of its own, and a token with exactly half the
+    core's support stays in it.
     """
     texts = documents.select(_identity().alias("document"), "text")
     with Scratch(documents.sparkSession) as scratch:
@@ -73,8 +75,9 @@ def drop_boilerplate(documents: DataFrame, parsing: Parsing = Parsing()) -> Data
     """Every row, with the boilerplate lines taken out of ``text`` and counted in ``n_dropped_lines``.
 
     A column of that name is replaced. Null text stays null, and a text that loses all its lines becomes empty.
+    Texts and lines of any length are parsed whole, and an empty table gives no rows.
     """
-    found = find_boilerplate(documents, parsing)
+    found, documents = find_boilerplate(documents, parsing), documents.drop("n_dropped_lines")
     dropped = found.groupBy("document").agg(F.flatten(F.collect_list("line_numbers")).alias("numbers"))
     rows = documents.select(F.struct("*").alias("row"), _identity().alias("document")).join(dropped, "document", "left")
 

@@ -35,7 +35,8 @@ def score_documents(
     that the PPM model gives to the single-spaced words and the end; and that code length as ``bits_per_byte``.
 
     Null text is empty and has only its end. Without training text every byte costs eight bits. Rows without an id are
-    left out, and of rows that share one the first text in byte order counts.
+    left out, and of rows that share one the first text in byte order counts. A text of any length is scored whole, and
+    an empty table gives no rows.
     """
     check_order(order)
     shards = Shards(documents, F.coalesce(held_out, F.lit(False)).alias("held_out"), shard_bytes=shard_bytes)

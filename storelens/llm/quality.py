@@ -17,8 +17,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storelens.functions.expressions import evaluated_once
-from storelens.llm.columns import bind, gram_hashes, indexes, or_empty, spaced_words
+from storelens.functions.expressions import bind, evaluated_once
+from storelens.llm.columns import gram_hashes, indexes, or_empty, spaced_words
 
 BUCKETS = 1 << 14
 # Prose scores about zero, being most of the corpus as well as of the trusted text, and junk below -1. Halfway leaves
@@ -69,6 +69,8 @@ def judge_quality(documents: DataFrame, log_ratios: Sequence[float], threshold:
     - ``base_failed``: under ten words, or over a fifth of them repeated.
     - ``kept``: the base rules pass and ``log_ratio`` is at least the threshold.
     - ``log_ratio``: the mean over the text's n-grams; zero without words.
+
+    A text of any length is judged whole, and an empty table gives no rows.
     """
     return documents.select("doc_id", F.inline(F.array(_verdict(or_empty("text"), log_ratios, threshold))))
 

@@ -63,7 +63,8 @@ def remove_repeats(
     All occurrences go, overlapping ones too; a string never crosses documents. Per ``doc_id``: ``n_bytes`` of its UTF-8
     text, the maximal ``removed`` runs as ``(start, length)``, and the ``kept`` bytes, which may end or begin within a
     character. Null text is empty. Rows without an id are left out, and of rows that share one the first text in byte
-    order counts. ``crowded`` and ``shard_bytes`` bound a task's memory and do not affect the result.
+    order counts. A text of any length is searched whole, and an empty table gives no rows. ``crowded`` and
+    ``shard_bytes`` bound a task's memory and do not affect the result.
     """
     if length < 2:
         raise ValueError("A repeat has at least two bytes")

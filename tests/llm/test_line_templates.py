@@ -90,6 +90,11 @@ def test_a_much_copied_page_does_not_protect_its_footer_on_other_pages(spark):
     assert [row.text for row in cleaned.orderBy("doc_id").collect()] == [*bodies, *[copied] * 100]
 
 
+def test_a_count_from_an_earlier_run_is_replaced(spark):
+    cleaned = drop_boilerplate(irregular_rows(spark, "Share this").selectExpr("*", "'many' AS n_dropped_lines"))
+    assert cleaned.columns == ["doc_id", "text", "n_dropped_lines"] and {row[2] for row in tuples(cleaned)} == {0}
+
+
 def test_repeated_rows_count_once_and_an_empty_table_gives_nothing(spark):
     rows = irregular_rows(spark, "Share this")
     assert tuples(drop_boilerplate(rows, Parsing(fewest_documents=3, least_own_share=0)).select("text")) == tuples(

@@ -6,7 +6,7 @@ import pytest
 import corpus_pipeline
 from storelens.llm.tables import SCHEMAS, read_corpus
 from storelens.operators.frames import small_frame
-from tests.llm.corpus import prose, replaced
+from tests.llm.corpus import prose, replaced, with_clashing_columns
 
 CLEAN, COPY, NEAR_COPY, LEAK, NO_TEXT, SHOUTING = range(-6, 0)
 FOOTER = "Sent from shop number {} by our friendly staff"
@@ -65,5 +65,15 @@ def test_stages_keep_the_columns_of_documents_and_lengths_follow_the_text(stages
     assert cleaned.where("NOT n_chars <=> length(text) OR text LIKE '%friendly staff%'").isEmpty()
 
 
+def test_every_stage_takes_a_very_long_text_among_further_columns(spark, tmp_path):
+    folder, text = _write(spark, tmp_path), prose(0, 60_000)
+    docs = with_clashing_columns(small_frame(spark, [(1, text, None, None, len(text))], SCHEMAS["documents"]))
+    *filters, (_, pack) = corpus_pipeline.STAGES
+    for _, stage in filters:
+        assert stage(spark, docs, folder).collect() == [(1, text, None, None, len(text))]
+    packed, tokens = pack(spark, docs, folder).selectExpr("sum(length)", "max(doc_tokens)").first()
+    assert packed == tokens > 60_000
+
+
 def test_empty_tables_give_an_empty_result(spark, tmp_path):
     assert corpus_pipeline.run(spark, _write(spark, tmp_path)).isEmpty()

@@ -132,6 +132,8 @@ def test_predictions_follow_exact_code_lengths(spark, broadcast_grams):
     assert [row[:2] for row in tuples(identify_languages(irregular_rows(spark, "la"), models, broadcast_grams))] == [
         (7, "aa")
     ]
+    both = irregular_rows(spark, "la").union(irregular_rows(spark, "12"))
+    assert [row[:2] for row in tuples(identify_languages(both, models, broadcast_grams))] == [(7, "aa"), (7, "und")]
     assert identify_languages(documents(spark, []), models, broadcast_grams).isEmpty()
 
 

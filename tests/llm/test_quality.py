@@ -1,6 +1,7 @@
 """Quality rules against SQL, held-out labels and hand-counted texts."""
 
 import math
+from collections import Counter
 
 import pytest
 
@@ -8,6 +9,7 @@ from storelens.llm.quality import fit_log_ratios, judge_quality, keep_good_docum
 from storelens.llm.queries import quality_verdicts
 from storelens.llm.queries_sql import TEXT_STATISTICS
 from storelens.llm.tables import read_corpus, trusted_ids
+from storelens.operators.frames import small_frame
 from tests.llm.corpus import ODD_TEXTS, assert_runs_without_python, by_sql, documents, irregular_rows, prose
 from tests.support import assert_same_rows, physical_plan, tuples
 
@@ -49,6 +51,23 @@ def test_ratios_compare_trusted_with_expected_counts(spark):
     assert ratios == pytest.approx([math.log(4 / 13)] * 3 + [math.log(16 / 7)] * 3, abs=1e-4)
 
 
+def test_scores_and_verdicts_equal_plain_counting(spark):
+    texts = [prose(seed, 40) for seed in range(40)] + [prose(seed, 40).replace(" ", "!! ") for seed in range(40, 70)]
+    pairs = [(number, *pair) for number, text in enumerate(texts) for pair in zip([None, *text.split()], text.split())]
+    # Only the hash function is Spark's.
+    hashed = small_frame(spark, pairs, "doc_id int, before string, word string").selectExpr(
+        "doc_id", "explode(array(hash(word), hash(before, word, 2), hash(right(word, 2), 0)))"
+    )
+    grams = [(doc_id, value % 512) for doc_id, value in hashed.collect()]
+    raw, trusted = (Counter(bucket for doc_id, bucket in grams if doc_id < limit) for limit in (70, 20))
+    ratio = {b: math.log((trusted[b] + 4) / (raw[b] * trusted.total() / raw.total() + 4)) for b in raw}
+    expected = [sum(ratio[bucket] for doc_id, bucket in grams if doc_id == number) / 120 for number in range(70)]
+    corpus = documents(spark, texts)
+    found = judge_quality(corpus, fit_log_ratios(corpus, corpus.where("doc_id < 20"), 512)).orderBy("doc_id").collect()
+    assert [row.log_ratio for row in found] == pytest.approx(expected, abs=1e-4)
+    assert [row.kept for row in found] == [score >= -0.5 for score in expected] == [True] * 40 + [False] * 30
+
+
 def test_verdicts_agree_with_labels_that_were_not_shown(spark, sample):
     corpus = read_corpus(spark, sample, "documents")
     ratios = fit_log_ratios(corpus, trusted_ids(spark, sample).where("doc_id % 2 = 0"))
