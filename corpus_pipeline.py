@@ -2,7 +2,8 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where the folder holds the corpus tables, and works on all that the stage
 before it kept. All but the last return the columns of ``documents``, and drop any other. Documents without an id or
-without text do not pass the first stage; repeated rows are packed once; an empty table gives empty results.
+without text do not pass the first stage; repeated rows are packed once; a text of any length is treated whole; and
+an empty table gives empty results.
 """
 
 from __future__ import annotations
