@@ -24,6 +24,9 @@ log = logging.getLogger(__name__)
 QUOTED_ANSWERS = "quoted_answers"
 QUOTED_WORDS, QUOTED_SENTENCES = 100, 16
 
+# A hit with this share of the best one's score is quoted beyond the sentences that have the question's words.
+NEAR_BEST = 0.8
+
 # Quotations answer a question only if they take up more than this share of its subject words.
 COVERED_SHARE = 0.5
 
@@ -38,7 +41,7 @@ def with_quotes(questions: DataFrame, hits: DataFrame) -> DataFrame:
     """Add to each question its ``hits``, the ``quotes`` from them, whether these ``cover`` it, and a ``cited`` text.
 
     Quotes are distinct whole sentences of ``QUOTED_WORDS`` at most, by hit and in their own order. They take up the
-    question's words first. What room is left goes to the rest of the best hit, where the answer itself mostly stands.
+    question's words first. What room is left goes to the rest of the best hits, where the answer itself stands.
     """
     hit = F.struct("hit_rank", "chunk_id", _quotable().alias("quotable"))
     retrieved = hits.groupBy("question_id").agg(F.sort_array(F.collect_list(hit)).alias("hits"))
@@ -135,6 +138,7 @@ def _quotable() -> Column:
             sentence.alias("sentence"),
             "chunk_id",
             "source_file",
+            "score",
             F.regexp_count(sentence, F.lit(r"\S+")).alias("words"),
             subject_tokens(sentence).alias("terms"),
         )
@@ -153,8 +157,9 @@ def _best_quotes(quotable: Column, asked: Column) -> Column:
         def merit(quote: Column) -> Column:
             news = F.array_except(quote["terms"], F.flatten(picked["terms"]))
             answering = F.size(F.array_intersect(news, asked))
-            adds_to_best = (quote["hit"] == 1) & (F.size(news) > 0) & (F.size(picked) > 0)
-            order = F.struct(answering, -quote["hit"], F.size(news) / quote["words"], quote.alias("quote"))
+            is_near_best = quote["score"] >= NEAR_BEST * quotable[0]["score"]
+            adds_to_best = is_near_best & (F.size(news) > 0) & (F.size(picked) > 0)
+            order = F.struct(answering, F.size(news) / quote["words"], -quote["hit"], quote.alias("quote"))
             return F.when((quote["words"] <= room) & ((answering > 0) | adds_to_best), order)
 
         return F.array_compact(F.array_append(picked, F.array_max(F.transform(quotable, merit))["quote"]))
