@@ -21,7 +21,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from storelens.llm.arrays import offsets_of, ranges, run_offsets, small_batches
+from storelens.llm.arrays import binary_array, byte_buffer, offsets_of, ranges, run_offsets, small_batches
 from storelens.llm.components import smallest_reachable
 from storelens.llm.scratch import Scratch
 from storelens.llm.term_sort import TermPointers
@@ -39,7 +39,7 @@ _NEAR_BEST = 1 / 3
 
 # A posting is sorted as one number: the hash of its term, then its row.
 _TERM_BITS, _ROW_BITS = 40, 24
-_SLOT_BITS = 22
+_SLOT_BITS, _PART_SLOTS = 22, 1 << 14
 _BATCH_BYTES = 1 << 20
 # What a row costs besides its text, so that a group of empty texts is bounded too.
 _ROW_BYTES = 128
@@ -85,12 +85,21 @@ class Bm25(NamedTuple):
                 np.add.at(counts, postings.slots(), 1)
                 counts[-2:] += len(batch), postings.lengths.sum()
             used = np.flatnonzero(counts)
-            yield pa.record_batch({"slot": used, "count": counts[used]})
-
-        counted = texts.select("text").mapInArrow(count, "slot bigint, count bigint").groupBy("slot").sum("count")
-        slots, sums = (column.to_numpy() for column in counted.toArrow().columns)
-        totals = np.zeros((1 << _SLOT_BITS) + 2, np.float32)
-        totals[slots] = sums
+            cuts = run_offsets(used // _PART_SLOTS)
+            messages = binary_array(np.column_stack([used % _PART_SLOTS, counts[used]]), cuts)
+            yield pa.record_batch({"part": used[cuts[:-1]] // _PART_SLOTS, "counts": messages})
+
+        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            sums = np.zeros(_PART_SLOTS)
+            for batch in batches:
+                sums += np.bincount(*byte_buffer(batch["counts"])[0].view(np.int64).reshape(-1, 2).T, _PART_SLOTS)
+            yield pa.record_batch({"part": batch["part"][:1], "counts": [sums.astype(np.float32).tobytes()]})
+
+        schema, totals = "part bigint, counts binary", np.zeros((1 << _SLOT_BITS) + _PART_SLOTS, np.float32)
+        parts = texts.select("text").mapInArrow(count, schema).groupBy("part").applyInArrow(add_up, schema)
+        for part, sums in parts.collect():
+            totals.reshape(-1, _PART_SLOTS)[part] = np.frombuffer(sums, np.float32)
+        totals = totals[: (1 << _SLOT_BITS) + 2]
         documents, terms = np.maximum(totals[-2:], 1).tolist()
         return cls(np.minimum(totals[:-2], documents), int(documents), terms / documents)
 

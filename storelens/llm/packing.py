@@ -82,6 +82,8 @@ def pack_documents(
         [rows] = group.sort_by("doc_id").combine_chunks().to_batches()
         words = split_words(rows["text"])
         ids = encoder.value.encode(rows["text"], words, hash_strings(words.distinct))
+        # Arrow would keep what tokenizing has freed, which NumPy cannot use for the index.
+        pa.default_memory_pool().release_unused()
         lengths = np.diff(ids.offsets.to_numpy()).astype(np.int64) + 1
         order = retrieval_order(Bm25Index(rows["text"], bm25.value), lengths, window)
         pieces = _pieces(rows["doc_id"].take(order), lengths[order], rows["group"][0].as_py(), window)
