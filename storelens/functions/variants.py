@@ -5,7 +5,7 @@ Unlike ``from_json``, a variant tells a missing key from a null one and the numb
 
 from __future__ import annotations
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storelens.functions.expressions import evaluated_once
@@ -14,10 +14,8 @@ from storelens.functions.expressions import evaluated_once
 def parse_strictly(text: Column | str) -> Column:
     """JSON text as a variant, or null if it is not valid JSON.
 
-    Of a key that an object has twice, the last value counts. Spark's parser has no argument for that, only a setting
-    that it reads when a query runs, so this turns ``spark.sql.variant.allowDuplicateKeys`` on in the active session.
+    An object with a repeated key is valid only in a session that allows it, as ``with_parsed`` sees to.
     """
-    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # The parser stops after the first value, so the text is parsed as a list's first element. Only if the second is a
     # hash of the text, which the text cannot hold itself, was all of it that one value.
     seal = F.xxhash64(text).cast("string")
@@ -29,9 +27,14 @@ def parse_strictly(text: Column | str) -> Column:
     return F.transform(F.array(parsed), sealed)[0]
 
 
-def parsed_once(text: Column | str) -> Column:
-    """``parse_strictly`` for a column that later filters look at, so that each text is parsed a single time."""
-    return evaluated_once(parse_strictly(text))
+def with_parsed(frame: DataFrame, name: str, text: Column | str) -> DataFrame:
+    """Add ``parse_strictly`` as a column that later filters look at, so that each text is parsed a single time.
+
+    Of a key that an object has twice, the last value counts. Spark's parser has no argument for that, only a setting
+    that it reads when a query runs, so this turns that setting on in the frame's session.
+    """
+    frame.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return frame.withColumn(name, evaluated_once(parse_strictly(text)))
 
 
 def value_at(variant: Column | str, path: str) -> Column:

@@ -35,7 +35,7 @@ def read_items(items: DataFrame, mentioning: str | None = None) -> DataFrame:
     text = F.col("item_json")
     if mentioning:
         text = F.when(contains_any(text, [mentioning, "\\u"]), text)
-    return items.withColumn("item", variants.parsed_once(text)).withColumns(
+    return variants.with_parsed(items, "item", text).withColumns(
         {
             "readable": variants.is_object("item"),
             "type": variants.text_at("item", "$.type"),

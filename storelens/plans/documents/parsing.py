@@ -36,7 +36,7 @@ def document_text(result: Column | str = "parsed_content") -> Column:
 def good_documents(parsed: DataFrame) -> DataFrame:
     """The rows that parsed well, with ``parsed_content`` as a variant even if it was stored as JSON text."""
     if not isinstance(parsed.schema["parsed_content"].dataType, VariantType):
-        parsed = parsed.withColumn("parsed_content", variants.parsed_once("parsed_content"))
+        parsed = variants.with_parsed(parsed, "parsed_content", "parsed_content")
     return parsed.where(parse_ok())
 
 
@@ -65,6 +65,6 @@ def parse_status_report(spark: SparkSession, source: Source) -> DataFrame:
     parsed = read_table(spark, source, "parsed_docs").selectExpr("file_name", "string(parsed_content) AS json")
     # The version is taken from the text, since a variant would shorten the number 2.0 to 2.
     version = F.when(variants.is_object("result"), F.get_json_object("json", "$.metadata.schema_version"))
-    return parsed.withColumn("result", variants.parsed_once("json")).select(
+    return variants.with_parsed(parsed, "result", "json").select(
         "file_name", version.alias("schema_version"), parse_ok("result").alias("parse_ok")
     )

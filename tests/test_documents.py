@@ -104,9 +104,10 @@ def test_only_a_single_whole_json_value_is_valid(spark, text, valid):
 
 
 def test_a_repeated_key_is_read_alike_in_a_session_that_was_not_set_up_for_it(spark, tmp_path):
-    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "false")
+    session = spark.newSession()
+    session.conf.set("spark.sql.variant.allowDuplicateKeys", "false")
     source = write_tables(tmp_path, parsed_docs=[("a.pdf", '{"error_status": "no", "error_status": null}', None)])
-    assert tuples(parsing.parse_status_report(spark, source)) == [("a.pdf", None, True)]
+    assert tuples(parsing.parse_status_report(session, source)) == [("a.pdf", None, True)]
 
 
 def test_windows_rebuild_their_document_without_a_shuffle(spark):
