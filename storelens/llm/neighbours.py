@@ -4,7 +4,8 @@ Every document is entered in an inverted index, sharded by term, under its heavi
 that index as a query. A term answers with the documents in which it weighs most (Büttcher and Clarke, "A
 Document-Centric Approach to Static Index Pruning", 2006), so the work per document does not grow with the corpus.
 Of the answers that come near its best, a document links to the first by id, so that a whole subject agrees on few. The
-links form trees, which are laid end to end and cut into groups.
+links form trees. These are laid end to end by the commonest term of their root, which keeps a language or a kind of
+text together, and are cut into groups.
 
 This finds the neighbours that stand out by sharing what is particular to a text: its subject, its names, its copies.
 It does not find the best of many documents that are all about equally unrelated.
@@ -66,6 +67,12 @@ class Postings(NamedTuple):
     def slots(self) -> np.ndarray:
         return self.terms >> _TERM_BITS - _SLOT_BITS
 
+    def commonest(self) -> np.ndarray:
+        """Each text's most frequent term; 0 if it has none."""
+        best = np.zeros(len(self.lengths), np.int64)
+        np.maximum.at(best, self.rows, np.minimum(self.counts, 1 << 20) << _TERM_BITS | self.terms)
+        return best & (1 << _TERM_BITS) - 1
+
 
 class Bm25(NamedTuple):
     """The statistics of a corpus. Terms are counted in a fixed number of slots, which bounds their size at 16 MB."""
@@ -109,15 +116,14 @@ class Bm25(NamedTuple):
         damping = K1 * (1 - B + B * postings.lengths / self.mean_length)
         return rarity * postings.counts * (K1 + 1) / (postings.counts + damping[postings.rows])
 
-    def key_postings(self, texts: pa.Array, most: int) -> pa.ListArray:
+    def key_postings(self, postings: Postings, most: int) -> pa.ListArray:
         """Each text's heaviest ``(term, weight)`` among those that others hold too. Ties go to the smaller hash."""
-        postings = Postings.of(texts)
         shared = np.flatnonzero(self.holders[postings.slots()] > 1)
         rows, weights = postings.rows[shared], self.weights(postings)[shared].astype(np.float32)
         # The leading bits of floats that are not negative sort as the floats do.
         lightness, bits = 0xFFFF - (weights.view(np.int32) >> 15).astype(np.int64), len(shared).bit_length()
         order = np.sort((rows << 16 | lightness) << bits | np.arange(len(shared)))
-        held = np.bincount(rows, minlength=len(texts))
+        held = np.bincount(rows, minlength=len(postings.lengths))
         chosen = order[ranges(offsets_of(held)[:-1], np.minimum(held, most))] & (1 << bits) - 1
         entries = pa.StructArray.from_arrays([postings.terms[shared[chosen]], weights[chosen]], ["term", "weight"])
         return pa.ListArray.from_arrays(offsets_of(np.minimum(held, most)), entries)
@@ -134,18 +140,21 @@ def lexical_groups(
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, _BATCH_BYTES):
-            yield batch.drop_columns("text").append_column("keys", bm25.value.key_postings(batch["text"], key_terms))
+            postings = Postings.of(batch["text"])
+            described = batch.drop_columns("text").append_column("kind", pa.array(postings.commonest()))
+            yield described.append_column("keys", bm25.value.key_postings(postings, key_terms))
 
     sized = texts.selectExpr("doc_id", f"bigint(octet_length(text)) + {_ROW_BYTES} AS bytes", "text")
-    schema = "doc_id bigint, bytes bigint, keys array<struct<term: bigint, weight: float>>"
+    schema = "doc_id bigint, bytes bigint, kind bigint, keys array<struct<term: bigint, weight: float>>"
     with Scratch(texts.sparkSession) as scratch:
         indexed = scratch.store(sized.mapInArrow(index, schema))
         links = scratch.store(_links(indexed.selectExpr("doc_id", "inline(keys)"), answers))
         roots = smallest_reachable(scratch, links.toDF("a", "b")).toDF("doc_id", "root")
-        linked = indexed.groupBy("doc_id").agg(F.max("bytes").alias("bytes"))
-        linked = linked.join(links, "doc_id", "left").join(roots, "doc_id", "left")
-        order = ["root", "neighbour", "doc_id"]
-        trees = scratch.store(linked.withColumn("root", F.coalesce("root", "doc_id")))
+        nodes = scratch.store(indexed.groupBy("doc_id").agg(*(F.max(name).alias(name) for name in ("bytes", "kind"))))
+        linked = nodes.drop("kind").join(links, "doc_id", "left").join(roots, "doc_id", "left")
+        rooted = scratch.store(linked.withColumn("root", F.coalesce("root", "doc_id")))
+        trees = scratch.store(balanced_join(rooted, nodes.selectExpr("doc_id AS root", "kind"), ["root"]))
+        order = ["kind", "root", "neighbour", "doc_id"]
         laid_out = with_sum_before(in_slices(trees, order), "start", "bytes", [], order)
         return materialize(laid_out.selectExpr("doc_id", f"start div {group_bytes} AS group"))
 
