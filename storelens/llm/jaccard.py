@@ -9,7 +9,8 @@ only their number is kept, and most documents end there. Documents with equal se
 
 A document's set is its distinct runs of five words, between ASCII white space and with A to Z in lower case; a shorter
 text is one shingle. Shingles are compared by 57-bit hashes. Null or wordless text has none and is linked with nothing.
-Rows without a ``doc_id`` are left out, and of rows that share one the first text in byte order counts.
+Rows without a ``doc_id`` are left out, and of rows that share one the first text in byte order counts. A text of any
+length is compared whole, and an empty table gives no rows.
 """
 
 from __future__ import annotations
@@ -181,25 +182,29 @@ def _pairs_with_centres(prefixes: DataFrame, percent: int) -> DataFrame:
 def _pairs_across_groups(scratch: Scratch, prefixes: DataFrame, percent: int) -> DataFrame:
     """``(a, b, group_a, group_b)``: the sets of different groups that share a prefix shingle and pass the bounds.
 
-    A shingle's largest group is on one side of the join only, so its members never meet each other.
+    A shingle's largest group is on one side of the join only, so its members never meet each other. And at a pair's
+    first common shingle, the smaller set is still ``early``: its rest would do for a partner of its own size. Two late
+    holders therefore never meet either, which spares the pages that share a template but too little of their own.
     """
+    prefixes = prefixes.withColumn("early", _reaches(F.col("rest"), F.col("size"), F.col("size"), percent))
     contested = scratch.store(
         prefixes.groupBy("shingle", "group")
-        .count()
+        .agg(F.count("*").alias("count"), F.bool_or("early").alias("early"))
         .groupBy("shingle")
-        .agg(F.max_by("group", "count").alias("largest"), F.count("*").alias("groups"))
-        .where("groups > 1")
+        .agg(F.max_by("group", "count").alias("largest"), F.expr("count(*) > 1 AND bool_or(early) AS open"))
+        .where("open")
     )
     holders = scratch.store(balanced_join(prefixes, contested, ["shingle"]))
     fields = F.struct("size", "shared", "rest", "sketch", "group", F.expr("group = largest").alias("in_largest"))
-    left = holders.where("group <> largest").select("shingle", F.col("id").alias("a"), fields.alias("x"))
-    right = holders.select("shingle", F.col("id").alias("b"), fields.alias("y"))
+    left = holders.where("group <> largest").select("shingle", "early", F.col("id").alias("a"), fields.alias("x"))
+    met_by = F.expr("explode(if(early, array(true, false), array(true))) AS early")
+    right = holders.select("shingle", met_by, F.col("id").alias("b"), fields.alias("y"))
     # Each bit in which the parity sketches differ takes a shingle that only one of the sets has.
     differing = reduce(add, (F.expr(f"bit_count(x.sketch[{at}] ^ y.sketch[{at}])") for at in range(_SKETCH_WORDS)))
     # The rests bound the overlap where this is the pair's first common shingle, and one passing row is enough.
     most = F.least("x.rest", "y.rest", F.floor((F.expr("x.shared + y.shared") - differing) / 2))
     return (
-        balanced_join(left, right, ["shingle"], many_to_many=True)
+        balanced_join(left, right, ["shingle", "early"], many_to_many=True)
         .where("y.in_largest OR x.group < y.group")
         .where(_reaches(most, F.col("x.size"), F.col("y.size"), percent))
         .selectExpr(

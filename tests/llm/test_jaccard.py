@@ -66,6 +66,22 @@ def test_a_large_group_of_near_copies_is_not_compared_pair_by_pair(spark, monkey
     assert sum(compared) < 5 * 1500
 
 
+def test_pages_of_one_template_meet_only_the_few_that_could_link_with_them(spark, monkeypatch):
+    joined, join = [], jaccard.balanced_join
+
+    def counting(*sides, many_to_many=False):
+        rows = join(*sides, many_to_many=many_to_many)
+        joined.append(rows.count() if many_to_many else 0)
+        return rows
+
+    monkeypatch.setattr(jaccard, "balanced_join", counting)
+    template = prose(0, 174)
+    pages = [f"{template} {prose(seed, 30)}" for seed in range(1, 1001)]
+    texts = documents(spark, [*pages, f"{template} {prose(-5000, 15)}"])
+    assert jaccard.similarity_groups(texts).where("component_id <> doc_id").isEmpty()
+    assert 0 < sum(joined) < 20 * len(pages)
+
+
 def test_repeated_rows_count_once_and_an_empty_table_gives_nothing(spark):
     assert tuples(jaccard.similarity_groups(irregular_rows(spark, "a b"))) == [(7, 1, 7)]
     assert jaccard.similarity_groups(documents(spark, [])).isEmpty()
