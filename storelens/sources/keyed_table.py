@@ -199,5 +199,11 @@ class KeyedTable:
 
 
 def _input_bytes(frame: DataFrame) -> int:
-    leaves = frame._jdf.queryExecution().optimizedPlan().collectLeaves()
-    return sum(int(str(leaves.apply(number).stats().sizeInBytes())) for number in range(leaves.size()))
+    """A checkpoint is measured, since Spark keeps the estimate of the plan behind it, which a join multiplies."""
+    leaves, total = frame._jdf.queryExecution().optimizedPlan().collectLeaves(), 0
+    for leaf in map(leaves.apply, range(leaves.size())):
+        if leaf.nodeName() == "LogicalRDD" and leaf.rdd().getCheckpointFile().isDefined():
+            total += folders.size(frame.sparkSession, leaf.rdd().getCheckpointFile().get())
+        else:
+            total += int(str(leaf.stats().sizeInBytes()))
+    return total
