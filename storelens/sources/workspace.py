@@ -15,6 +15,8 @@ from storelens.settings import Settings
 
 # How the name of the table that holds a view's rows goes on from the view's.
 _EDITION = "__[0-9a-f]{32}"
+# The largest tables are text, on which Snappy, having no entropy coding, saves little.
+_COMPRESSION = "zstd"
 
 
 @dataclass(frozen=True)
@@ -93,7 +95,7 @@ class Workspace:
         if bucket_by and self.buckets:
             writer = rows.repartition(self.buckets, bucket_by).write.bucketBy(self.buckets, bucket_by)
         superseded, edition = self._editions(name), f"{self.table(name)}__{uuid.uuid4().hex}"
-        writer.saveAsTable(edition, partitionBy=partition_by)
+        writer.saveAsTable(edition, partitionBy=partition_by, compression=_COMPRESSION)
         self._switch(name, edition, comment)
         self._drop_editions(superseded)
         return self.read(name)
