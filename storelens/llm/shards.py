@@ -5,11 +5,15 @@ rows to one task. Instead each shard reports each of its keys once, packed into
 space. A part adds up what it hears and replies with bare values, in the order it was asked. A key is thus shuffled
 once per shard at most, in a few bytes, and the text is shuffled once however many passes read it.
 
+A key that every shard holds would still come to its part once per shard. So where there are very many shards, relays
+first add up the reports of a bounded number of them, and hand the replies back.
+
 Everything is a function of the rows alone, so a task that is run again asks and hears the same.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -30,6 +34,9 @@ SHARD_BYTES = 4 << 20
 _SMALLEST_SHARD = 1 << 17
 # What a row costs besides its text, so that a shard of empty texts is bounded too.
 _ROW_BYTES = 64
+# The most shards that one task hears from.
+FAN_IN = 1 << 14
+_REPORTS = "shard int, part int, keys binary, counts binary"
 _REPLIES = "shard int, part int, values binary"
 
 
@@ -87,7 +94,7 @@ class Shards:
 
     def census(
         self, counted: Callable[[Shard], tuple[np.ndarray, np.ndarray]], width: int = 8, **replies: DataFrame
-    ) -> Census:
+    ) -> Census | RelayedCensus:
         """Have each shard report its distinct 64-bit keys and their counts.
 
         Only the low ``width`` bytes of a key travel. Keys of one part that agree in them are counted together,
@@ -97,15 +104,10 @@ class Shards:
         def report(shard: Shard) -> dict:
             keys, counts = counted(shard)
             order, parts = _by_part(keys, shard.parts)
-            offsets = run_offsets(parts)
-            return {
-                "shard": np.full(len(offsets) - 1, shard.number),
-                "part": parts[offsets[:-1]],
-                "keys": binary_array(keys[order].astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width], offsets),
-                "counts": binary_array(counts[order].astype(np.uint32), offsets),
-            }
+            return _pack(shard.number, parts, keys[order], counts[order].astype(np.uint32), width)
 
-        return Census(self.map(report, "shard int, part int, keys binary, counts binary", **replies), width, self.parts)
+        census = Census(self.map(report, _REPORTS, **replies), width, self.parts)
+        return census if self.count <= FAN_IN else RelayedCensus(census, lanes=math.ceil(self.count / FAN_IN))
 
 
 @dataclass(frozen=True)
@@ -152,6 +154,52 @@ class Census:
         return self.reports.groupBy("part").cogroup(dealt.groupBy("part")).applyInArrow(answer, _REPLIES)
 
 
+class RelayedCensus:
+    """A census with the same answers, in which a part hears of a key once per lane of shards.
+
+    Each lane has a relay for every run of ``lanes`` parts, so a relay handles about as many keys as a shard has.
+    """
+
+    def __init__(self, direct: Census, lanes: int):
+        width, schema = direct.width, to_arrow_schema(StructType.fromDDL(_REPORTS))
+
+        def combine(reports: pa.Table) -> pa.Table:
+            parts, keys, totals, _, _ = _combined(reports, width)
+            return pa.table(_pack(reports["relay"][0].as_py(), parts, keys, totals, width), schema)
+
+        relay = F.expr(f"int(part div {lanes} * {lanes} + shard % {lanes})")
+        self._reports = direct.reports.withColumn("relay", relay)
+        self._relays = Census(self._reports.groupBy("relay").applyInArrow(combine, _REPORTS), width, direct.parts)
+
+    def totals(self, shrink: Callable[[np.ndarray], np.ndarray] = np.asarray) -> DataFrame:
+        return self._handed_back(self._relays.totals(shrink))
+
+    def table(self) -> DataFrame:
+        return self._relays.table()
+
+    def lookup(self, values: DataFrame) -> DataFrame:
+        return self._handed_back(self._relays.lookup(values))
+
+    def _handed_back(self, replies: DataFrame) -> DataFrame:
+        width = self._relays.width
+
+        def answer(reports: pa.Table, heard: pa.Table) -> pa.Table:
+            _, keys, _, numbers, offsets = _combined(reports, width)
+            values = byte_buffer(heard.sort_by("part")["values"].combine_chunks())[0].reshape(len(keys), -1)
+            return _replies(reports, values[numbers], offsets)
+
+        return self._reports.groupBy("relay").cogroup(replies.groupBy("shard")).applyInArrow(answer, _REPLIES)
+
+
+def _combined(reports: pa.Table, width: int) -> tuple[np.ndarray, ...]:
+    """The distinct parts and keys in order, their totals, each reported key's number among them, and the offsets."""
+    keys, counts, offsets = _unpack(reports, width)
+    distinct, ranks = np.unique(keys, return_inverse=True)
+    parts = np.repeat(reports["part"].to_numpy().astype(np.int64), np.diff(offsets))
+    pairs, totals, numbers = sum_by_key(parts * len(distinct) + ranks, counts)
+    return pairs // len(distinct), distinct[pairs % len(distinct)], totals, numbers, offsets
+
+
 def _by_part(keys: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray]:
     """The order in which keys are sent, and the part of each in that order."""
     numbers = (keys.astype(np.uint64) % np.uint64(parts)).astype(np.min_scalar_type(parts))
@@ -159,12 +207,24 @@ def _by_part(keys: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray]:
     return order, numbers[order]
 
 
+def _pack(sender: int, parts: np.ndarray, keys: np.ndarray, counts: np.ndarray, width: int) -> dict:
+    """One report per part, of keys that are in the order of their parts."""
+    offsets = run_offsets(parts)
+    return {
+        "shard": np.full(len(offsets) - 1, sender),
+        "part": parts[offsets[:-1]],
+        "keys": binary_array(keys.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width], offsets),
+        "counts": binary_array(counts, offsets),
+    }
+
+
 def _unpack(reports: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     data, offsets = byte_buffer(reports["keys"].combine_chunks())
     keys = np.zeros((len(data) // width, 8), np.uint8)
     keys[:, :width] = data.reshape(-1, width)
-    counts = byte_buffer(reports["counts"].combine_chunks())[0].view(np.uint32)
-    return keys.view("<i8").ravel(), counts, offsets // width
+    # A shard's counts have four bytes, and a relay's eight.
+    counts = byte_buffer(reports["counts"].combine_chunks())[0]
+    return keys.view("<i8").ravel(), counts.view(f"u{len(counts) // len(keys)}"), offsets // width
 
 
 def _replies(reports: pa.Table, values: np.ndarray, offsets: np.ndarray) -> pa.Table:
