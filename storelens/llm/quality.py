@@ -30,7 +30,9 @@ REPEAT_WINDOW = 5
 SYMBOLS = "[#*$%&|<>]"
 # Added to a bucket's observed and expected trusted counts, so that rare buckets weigh little either way.
 _PRIOR_COUNT = 4
-_BROADCAST_IDS = 1_000_000
+BROADCAST_IDS = 1_000_000
+# More ids are broadcast as a sieve of at most this many rows of 64 bits.
+_SIEVE_SLOTS = 1 << 20
 
 
 def fit_log_ratios(documents: DataFrame, trusted: DataFrame, buckets: int = BUCKETS) -> list[float]:
@@ -39,12 +41,8 @@ def fit_log_ratios(documents: DataFrame, trusted: DataFrame, buckets: int = BUCK
     ``documents`` has ``doc_id`` and ``text``; ``trusted`` lists ids, where repeats and nulls do not matter.
     Without any trusted word all ratios are zero, and only the base rules reject documents.
     """
-    ids = trusted.select("doc_id", F.lit(True).alias("trusted")).distinct()
-    if trusted.count() <= _BROADCAST_IDS:
-        ids = F.broadcast(ids)
     counts = (
-        documents.select("doc_id", "text")
-        .join(ids, "doc_id", "left")
+        _with_trust(documents.select("doc_id", "text"), trusted)
         .select("trusted", evaluated_once(spaced_words(or_empty("text"))).alias("words"))
         .select("*", F.explode(indexes(F.size("words"))).alias("at"))
         .select("trusted", F.explode(F.array(*_buckets_at(F.col("words"), F.col("at"), buckets))).alias("bucket"))
@@ -80,6 +78,19 @@ def keep_good_documents(documents: DataFrame, log_ratios: Sequence[float], thres
     return documents.where(_verdict(or_empty("text"), log_ratios, threshold)["kept"])
 
 
+def _with_trust(texts: DataFrame, trusted: DataFrame) -> DataFrame:
+    """Add ``trusted``, true or null. With too many ids to broadcast, only texts that may have one are shuffled."""
+    ids = trusted.select("doc_id", F.lit(True).alias("trusted")).distinct()
+    if trusted.count() <= BROADCAST_IDS:
+        return texts.join(F.broadcast(ids), "doc_id", "left")
+    hashed = "xxhash64(string(doc_id))"
+    slot, bit = F.expr(f"pmod({hashed}, {_SIEVE_SLOTS})"), F.expr(f"shiftleft(1L, int({hashed} >>> 58))")
+    sieve = F.broadcast(ids.groupBy(slot.alias("slot")).agg(F.bit_or(bit).alias("bits")))
+    passes = F.isnotnull("doc_id") & (slot == F.col("slot")) & (F.col("bits").bitwiseAND(bit) != 0)
+    likely, others = (texts.join(sieve, passes, how) for how in ("left_semi", "left_anti"))
+    return likely.join(ids, "doc_id", "left").unionByName(others, allowMissingColumns=True)
+
+
 def _buckets_at(words: Column, at: Column, buckets: int) -> list[Column]:
     """The n-grams that end with a word: itself, it and the word before, and its last two characters.
 

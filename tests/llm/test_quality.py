@@ -5,6 +5,7 @@ from collections import Counter
 
 import pytest
 
+from storelens.llm import quality
 from storelens.llm.quality import fit_log_ratios, judge_quality, keep_good_documents
 from storelens.llm.queries import quality_verdicts
 from storelens.llm.queries_sql import TEXT_STATISTICS
@@ -51,6 +52,17 @@ def test_ratios_compare_trusted_with_expected_counts(spark):
     assert ratios == pytest.approx([math.log(4 / 13)] * 3 + [math.log(16 / 7)] * 3, abs=1e-4)
 
 
+@pytest.mark.parametrize("slots", [1, 1 << 20])
+def test_too_many_trusted_ids_to_broadcast_give_the_same_ratios(spark, no_broadcast, monkeypatch, slots):
+    numbered = documents(spark, [prose(seed, 12) for seed in range(90)]).select("doc_id", "text")
+    texts = numbered.union(irregular_rows(spark, "a b c"))
+    trusted = small_frame(spark, [(doc_id,) for doc_id in [*range(30), 7, None, -1]], "doc_id int")
+    expected = fit_log_ratios(texts, trusted, 512)
+    monkeypatch.setattr(quality, "BROADCAST_IDS", 10)
+    monkeypatch.setattr(quality, "_SIEVE_SLOTS", slots)
+    assert fit_log_ratios(texts, trusted, 512) == expected
+
+
 def test_scores_and_verdicts_equal_plain_counting(spark):
     texts = [prose(seed, 40) for seed in range(40)] + [prose(seed, 40).replace(" ", "!! ") for seed in range(40, 70)]
     pairs = [(number, *pair) for number, text in enumerate(texts) for pair in zip([None, *text.split()], text.split())]
