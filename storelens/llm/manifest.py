@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from storelens.folders import shared_folder
 from storelens.llm.scratch import Scratch
 from storelens.operators.frames import materialize, small_frame, union_all
-from storelens.operators.joins import balanced_join
+from storelens.operators.joins import balanced_join, having_keys
 from storelens.operators.running import in_slices, with_position
 
 FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
@@ -74,8 +74,7 @@ class Manifest:
             # Unlike a null language, a struct that holds one equals itself in a join.
             hashed = documents.select(F.struct("lang").alias("tree"), "doc_id", leaf_digest(fields).alias("digest"))
             rows = _grow(scratch.store(hashed), ["doc_id", "digest"], f"{folder}/{_ROWS}", fanout)
-        tops = (level.where("width = 1").selectExpr("0 AS tree", "tree AS language", "digest") for level in rows)
-        languages = _grow(union_all(tops), ["language"], f"{folder}/{_LANGUAGES}", fanout)
+        languages = _grow(_subroots(rows), ["language"], f"{folder}/{_LANGUAGES}", fanout)
         shape = list(fields), fanout, len(rows), len(languages)
         # Written last, so a manifest that was not finished cannot be opened.
         small_frame(spark, [shape], _SHAPE).write.parquet(f"{folder}/shape")
@@ -115,6 +114,31 @@ class Manifest:
         offered = copy.select("doc_id", leaf_digest(self.fields).alias("leaf")).distinct()
         return offered.join(listed, "leaf", "left_anti").select(offered.columns)
 
+    def changes_since(self, earlier: Manifest) -> DataFrame:
+        """``(doc_id, change)`` for each id that was 'added', 'removed' or 'changed', from the two manifests alone.
+
+        Leaves are compared only in the languages whose subroots differ. An id has changed if any of its rows has, or
+        their number, and rows without an id count as one id. Equal manifests, empty ones too, give no rows.
+        """
+        if list(earlier.fields) != list(self.fields):
+            raise ValueError(f"Leaves of {list(earlier.fields)} cannot be compared with leaves of {list(self.fields)}")
+        sides = {1: self._levels(_ROWS, self.row_levels), -1: earlier._levels(_ROWS, earlier.row_levels)}
+        subroots = union_all(_subroots(levels) for levels in sides.values()).groupBy("language", "digest").count()
+        differing = subroots.where("count = 1").selectExpr("language AS tree")
+        leaves = union_all(
+            balanced_join(levels[0], differing.distinct(), ["tree"]).selectExpr("doc_id", "digest", f"{side} AS side")
+            for side, levels in sides.items()
+        )
+        balance = leaves.groupBy("doc_id", "digest").agg(F.sum("side").alias("surplus"))
+        touched = materialize(balance.where("surplus <> 0").select("doc_id").distinct())
+        # An id may have further rows in a language that is unchanged.
+        held = union_all(
+            having_keys(levels[0], touched, ["doc_id"]).selectExpr("doc_id", f"{side} AS side")
+            for side, levels in sides.items()
+        )
+        change = "CASE WHEN min(side) > 0 THEN 'added' WHEN max(side) < 0 THEN 'removed' ELSE 'changed' END AS change"
+        return held.groupBy("doc_id").agg(F.expr(change))
+
     def _levels(self, kind: str, count: int) -> list[DataFrame]:
         return [self.spark.read.parquet(f"{self.folder}/{kind}/{level}") for level in range(count)]
 
@@ -125,6 +149,11 @@ class Manifest:
         return proven.selectExpr("doc_id", "digest AS leaf", "subroot", "root", "proof", *carried)
 
 
+def _subroots(levels: Sequence[DataFrame]) -> DataFrame:
+    """The top of each language's tree, as a leaf of the one tree above them."""
+    return union_all(level.where("width = 1").selectExpr("0 AS tree", "tree AS language", "digest") for level in levels)
+
+
 def _slots(fanout: int) -> list[str]:
     return [f"slot_{slot}" for slot in range(fanout)]
 

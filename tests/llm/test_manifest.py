@@ -1,6 +1,7 @@
 """The Merkle manifest against plain Python. All rows, and all damage to their copies, are made up for the tests."""
 
 import random
+from dataclasses import replace
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -52,6 +53,19 @@ def test_a_stored_manifest_tells_changed_missing_and_added_rows(spark, tmp_path)
         Manifest.build(copy, manifest.folder)
 
 
+def test_two_manifests_tell_what_changed_between_them(spark):
+    same = [_row(1), _row(2, lang=None), _row(8, lang="fr")]
+    old = [*same, _row(None), _row(3), _row(4), _row(5), _row(6), _row(8)]
+    new = [*same, _row(None, "b"), _row(3, None), _row(4, lang="de"), _row(5), _row(5), _row(7, lang="é")]
+    earlier, later, nothing = (Manifest.build(_frame(spark, rows)) for rows in (old, new, []))
+    changed = [(doc_id, "changed") for doc_id in (None, 3, 4, 5, 8)]
+    assert_same_rows(later.changes_since(earlier), [*changed, (6, "removed"), (7, "added")])
+    assert_same_rows(nothing.changes_since(earlier), {(row["doc_id"], "removed") for row in old})
+    assert later.changes_since(later).isEmpty()
+    with pytest.raises(ValueError, match="cannot be compared"):
+        later.changes_since(replace(earlier, fields=["text"]))
+
+
 def test_a_lone_row_is_its_own_root_and_an_empty_table_has_none(spark):
     lone = _frame(spark, [_row(5)])
     leaf = plain_manifest.leaf(_row(5))
