@@ -22,14 +22,14 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storelens.llm.arrays import binary_array, byte_buffer, small_batches
 from storelens.llm.columns import or_empty
 from storelens.llm.scratch import Scratch
 from storelens.llm.text_shape import WIDTH, shape_features
-from storelens.operators.frames import materialize
+from storelens.operators.frames import materialize, small_frame
 from storelens.operators.joins import balanced_join
 from storelens.session import task_count
 
@@ -41,6 +41,7 @@ RIDGE = 0.003
 _MOST_STEPS, _SETTLED = 50, 1e-4
 _SCORE_BINS, _DOUBT = 1024, 0.1
 _BATCH_BYTES = 4 << 20
+_MODEL = "weights array<double>, prior double"
 _FEWEST_TASK_ROWS, _MOST_TASK_ROWS, _SUMS_AT_ONCE = 20_000, 2_000_000, 32
 
 
@@ -51,6 +52,17 @@ class QualityModel:
     weights: np.ndarray
     prior: float
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the model to a new folder, so that later deliveries of text are scored on the same scale."""
+        small_frame(spark, [(self.weights.tolist(), self.prior)], _MODEL).write.parquet(folder)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> QualityModel:
+        weights, prior = spark.read.schema(_MODEL).parquet(folder).first()
+        if len(weights) != WIDTH + 1:
+            raise ValueError(f"{folder} has weights for {len(weights) - 1} features, but texts have {WIDTH}")
+        return cls(np.array(weights), prior)
+
     def score(self, documents: DataFrame) -> DataFrame:
         """``(doc_id, score, predicted)`` for each row: the chance that its text is good, and 1 from 0.5 on, else 0."""
         return self._score_features(_features(documents))

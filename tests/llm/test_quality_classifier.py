@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from storelens.llm.quality_classifier import RIDGE, _summed, best_bin_prior, classify_quality
+from storelens.llm.quality_classifier import RIDGE, QualityModel, _summed, best_bin_prior, classify_quality
 from storelens.llm.queries import quality_scores
 from storelens.llm.tables import read_corpus
 from storelens.llm.text_shape import WIDTH, shape_features
@@ -54,6 +54,16 @@ def test_a_known_mixture_gives_its_prior_and_the_least_non_negative_risk(spark,
     assert risk(model.weights) <= min(map(risk, [*nearby, 0.9 * model.weights, 1.1 * model.weights])) + 2e-4
 
 
+def test_a_saved_model_scores_as_before_and_one_for_other_features_is_refused(spark, tmp_path):
+    model, texts = QualityModel(np.random.default_rng(0).normal(size=WIDTH + 1), 0.7), documents(spark, ODD_TEXTS)
+    model.save(spark, str(tmp_path / "model"))
+    loaded = QualityModel.load(spark, str(tmp_path / "model"))
+    assert loaded.prior == 0.7 and tuples(loaded.score(texts)) == tuples(model.score(texts))
+    QualityModel(np.zeros(3), 0.5).save(spark, str(tmp_path / "other"))
+    with pytest.raises(ValueError, match="2 features"):
+        QualityModel.load(spark, str(tmp_path / "other"))
+
+
 def test_the_prior_is_not_read_from_a_lucky_few():
     two_errors = 2 * (0.7 * 0.3 / 10_000) ** 0.5
     prior = best_bin_prior(np.array([0, 998, 2]), np.array([3000, 6998, 2]))
