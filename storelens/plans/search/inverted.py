@@ -4,130 +4,156 @@ Chunks are numbered into blocks, a file's chunks side by side. A token has one r
 weight there, and lies on a shelf: a folder chosen by its hash. The top weights bound what any chunk of a block can
 score (Ding and Suel, "Faster Top-k Document Retrieval Using Block-Max Indexes", 2011). So a question first scores its
 most promising blocks, and then only those whose bound reaches the hits that it has.
+
+A batch of changes adds a segment of postings: those of its new texts, in new blocks, and those of the texts that it
+replaces or deletes once more, with negative weights. Such a retraction lies under the same token and block as the
+posting that it cancels, so a search meets it without reading anything else.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
+from posixpath import basename
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from storelens import folders
 from storelens.functions.text import subject_tokens, tokens
 from storelens.functions.vectors import Bags
-from storelens.operators.frames import materialize
-from storelens.operators.joins import balanced_join, near_values
+from storelens.operators.frames import materialize, small_frame, union_all
+from storelens.operators.joins import balanced_join, few_values, is_among, near_values
 from storelens.operators.matching import TIE_DECIMALS, token_product, top_matches
 from storelens.plans.search.exact import HITS, SHOWN
-from storelens.plans.search.feed import live_chunks
-from storelens.plans.search.indexing import READY, is_ready
+from storelens.plans.search.synced import FollowingIndex
+from storelens.sources.keyed_table import Expiry
 from storelens.sources.tables import Source, read_table
 from storelens.sources.workspace import Workspace
 
+INVERTED_INDEX = "inverted_index"
 BLOCK_CHUNKS = 256
-SHELVES, CHUNK_COUNT, FEED_ROWS = "storelens.shelves", "storelens.chunks", "storelens.feedRows"
+# A new segment absorbs the one before it until that is over this many times as large. So there are logarithmically
+# many segments, and a posting is rewritten logarithmically often.
+SEGMENT_RATIO = 3
 
 _MOST_SHELVES = 4096
 # In a search for keywords, having a word counts this many times as much as having nothing but that word.
 _PRESENCE = 4
+_SEGMENTS = "name string, shelves int, texts bigint, chunks bigint"
+_POSTINGS = """token string, block bigint, top double, holders bigint,
+    entries array<struct<chunk_id: string, weight: double>>, shelf int"""
 
 
-@dataclass(frozen=True)
-class InvertedIndex:
-    """Two tables of a workspace: the postings under the index's ``name``, and the chunks that they point to."""
-
-    workspace: Workspace
-    name: str = "inverted_index"
-
-    def build(self, chunks: DataFrame, rebuild: bool = False, block_chunks: int = BLOCK_CHUNKS) -> InvertedIndex:
-        """Index every token of each ``chunk_to_embed``. A finished index is reused; a half-built one is built again."""
-        if is_ready(self.workspace, self.name):
-            if not rebuild:
-                return self
-            self.workspace.set_properties(self.name, {READY: "false"})
-        ordered = materialize(chunks.select("chunk_id", *SHOWN, "chunk_to_embed")).orderBy("source_file", "chunk_id")
-        numbered = ordered.withColumn("block", F.expr(f"monotonically_increasing_id() div {block_chunks}"))
-        stored = self.workspace.replace(f"{self.name}_chunks", numbered, "The indexed chunks, by block.")
-        count = stored.count()
-        shelves = min(math.isqrt(count) // 8 + 1, _MOST_SHELVES)
-        place = ["shelf", "token", "block"]
-        postings = (
-            _unit_terms(stored.select("block", "chunk_id", tokens("chunk_to_embed").alias("tokens")))
-            .withColumn("shelf", _shelf(shelves))
-            .repartitionByRange(*place)
-            .groupBy(place)
-            .agg(F.max("weight").alias("top"), F.expr("collect_list(struct(chunk_id, weight)) AS entries"))
-            .withColumn("holders", F.size("entries"))
-            .sortWithinPartitions(*place)
-        )
-        self.workspace.replace(self.name, postings, "The chunks of each token, by block.", partition_by="shelf")
-        self.workspace.set_properties(self.name, {SHELVES: str(shelves), CHUNK_COUNT: str(count), READY: "true"})
-        return self
+class Segment(NamedTuple):
+    """A folder with the postings of at most so many ``texts``, after which the index holds so many ``chunks``."""
+
+    name: str
+    shelves: int
+    texts: int
+    chunks: int
+
+
+class InvertedIndex(FollowingIndex):
+    """The postings of every token of each ``chunk_to_embed``.
+
+    A version's list of segments is committed with its chunks, so after a stop the previous one is searched as before.
+    """
+
+    _DERIVED, _PLACE = "block bigint", ("block",)
+
+    def __init__(self, workspace: Workspace, name: str = INVERTED_INDEX, block_chunks: int = BLOCK_CHUNKS) -> None:
+        super().__init__(workspace, name)
+        self._folder, self._block_chunks = f"{workspace.path(name)}/postings", block_chunks
 
-    def search(self, questions: DataFrame, k: int = HITS) -> DataFrame:
+    def search(self, questions: DataFrame, k: int = HITS, version: int | None = None) -> DataFrame:
         """Up to ``k`` chunks that share words with each ``query_text``, by the cosine of their token counts."""
+        version = self._kept(version)
         terms = materialize(_unit_terms(questions.select("question_id", tokens("query_text").alias("tokens"))))
-        return self._best(terms, self.postings(terms), k)
+        return _best(terms, self.postings(terms, version), self.read(version), k)
 
-    def search_keywords(self, questions: DataFrame, k: int = HITS) -> DataFrame:
+    def search_keywords(self, questions: DataFrame, k: int = HITS, version: int | None = None) -> DataFrame:
         """Up to ``k`` chunks that have a question's subject words, each weighing the more the fewer chunks have it."""
+        version = self._kept(version)
         words = materialize(questions.select("question_id", F.explode(subject_tokens("query_text")).alias("token")))
-        postings, count = self.postings(words), int(self._properties()[CHUNK_COUNT])
-        rarity = materialize(postings.groupBy("token").agg(F.log1p(count / F.sum("holders")).alias("weight")))
-        present = F.transform("entries", lambda entry: entry.withField("weight", entry["weight"] + _PRESENCE))
-        postings = postings.withColumns({"top": F.col("top") + _PRESENCE, "entries": present})
-        return self._best(materialize(balanced_join(words, rarity, ["token"])), postings, k)
-
-    def postings(self, terms: DataFrame) -> DataFrame:
-        """The rows of each ``token``. Other shelves are not opened, and other tokens' pages are skipped."""
-        asked = terms.select("token", _shelf(int(self._properties()[SHELVES])).alias("shelf"))
-        shelved = near_values(self.workspace.read(self.name), asked, "shelf")
-        return balanced_join(near_values(shelved, asked, "token"), asked.select("token").distinct(), ["token"])
-
-    def _properties(self) -> dict[str, str]:
-        properties = self.workspace.properties(self.name)
-        if properties.get(READY) != "true":
-            raise LookupError(f"{self.workspace.table(self.name)} has not been built")
-        return properties
-
-    def _best(self, terms: DataFrame, postings: DataFrame, k: int) -> DataFrame:
-        """The chunks with the highest sum of weight times weight over each question's ``(token, weight)``."""
-        asked = terms.groupBy("question_id").agg(F.expr("collect_list(struct(token, weight)) AS features"))
-        met = balanced_join(postings.select("token", "block", "top"), terms, ["token"], many_to_many=True)
-        bounds = materialize(met.groupBy("question_id", "block").agg(F.expr("sum(weight * top) AS bound")))
-
-        def score(visits: DataFrame) -> DataFrame:
-            visits = materialize(balanced_join(visits.select("question_id", "block"), asked, ["question_id"]))
-            chunks = (
-                near_values(postings, visits, "block")
-                .repartition("block")
-                .selectExpr("block", "token", "inline(entries)")
-                .groupBy("chunk_id", "block")
-                .agg(F.expr("collect_list(struct(token, weight)) AS features"))
-            )
-            return top_matches(visits, chunks.selectExpr("*", "block AS home"), token_product, k).where("score > 0")
-
-        promise = F.row_number().over(Window.partitionBy("question_id").orderBy(F.desc("bound"), "block"))
-        first_hits = score(bounds.withColumn("promise", promise).where(F.col("promise") <= k))
-        bars = materialize(first_hits.where(F.col("hit_rank") == k).select("question_id", "score"))
-        reaching = f"score IS NULL OR bound >= score - 2e-{TIE_DECIMALS}"
-        hits = score(balanced_join(bounds, bars, ["question_id"], "left").where(reaching))
-        hits = materialize(hits.withColumnRenamed("home", "block"))
-        shown = near_values(self.workspace.read(f"{self.name}_chunks"), hits, "block").select("chunk_id", *SHOWN)
-        return balanced_join(hits, shown, ["chunk_id"]).select("question_id", "hit_rank", "chunk_id", *SHOWN, "score")
+        postings, count = self.postings(words, version), self.segments(version)[-1].chunks
+        held = postings.groupBy("token").agg(F.sum("holders").alias("holders")).where("holders > 0")
+        rarity = materialize(held.select("token", F.log1p(count / F.col("holders")).alias("weight")))
+        present = F.transform("entries", lambda entry: entry.withField("weight", _with_presence(entry["weight"])))
+        postings = postings.withColumns({"top": _with_presence(F.col("top")), "entries": present})
+        return _best(materialize(balanced_join(words, rarity, ["token"])), postings, self.read(version), k)
+
+    def postings(self, terms: DataFrame | None = None, version: int | None = None) -> DataFrame:
+        """The rows of each ``token``, or of all. Other shelves are not opened, and other tokens' pages are skipped."""
+        segments = self.segments(version)
+        if terms is None:
+            return union_all(map(self._read, segments))
+        # Shelves are a power of two, so a token's place among the most tells its place in every segment.
+        places = few_values(terms, _shelf(_MOST_SHELVES), _MOST_SHELVES)
+        shelved = union_all(
+            self._read(segment).where(is_among("shelf", sorted({place % segment.shelves for place in places})))
+            for segment in segments
+        )
+        return balanced_join(near_values(shelved, terms, "token"), terms.select("token").distinct(), ["token"])
+
+    def segments(self, version: int | None = None) -> list[Segment]:
+        """Those of a kept version, by default the latest; the oldest and largest comes first."""
+        listed = self._table.read_attached(self._kept(version), "segments", _SEGMENTS)
+        return sorted(Segment(*row) for row in listed.collect())
+
+    def _kept(self, version: int | None) -> int:
+        if not (versions := self.versions()):
+            raise LookupError(f"{self.workspace.path(self.name)} has not been built")
+        return versions[-1] if version is None else self._table.require(version)
+
+    def _read(self, segment: Segment) -> DataFrame:
+        return self.workspace.spark.read.schema(_POSTINGS).parquet(f"{self._folder}/{segment.name}")
+
+    def _commit(self, newer: DataFrame, batch: int) -> None:
+        new_block = f"xxhash64({batch}, monotonically_increasing_id() div {self._block_chunks})"
+        block = F.expr(f"CASE WHEN deleted THEN NULL WHEN same_text THEN stored.block ELSE {new_block} END")
+        ordered = materialize(newer).orderBy("deleted", "same_text", "source_file", "chunk_id")
+        rows = materialize(ordered.withColumn("block", block))
+        arriving = "struct(block, chunk_to_embed, 1 AS sign)"
+        leaving = "struct(stored.block AS block, stored.chunk_to_embed AS chunk_to_embed, -1 AS sign)"
+        moved = rows.where("NOT block <=> stored.block").selectExpr("chunk_id", f"inline(array({arriving}, {leaving}))")
+        segments = self._extended(self.segments(batch - 1) if batch else [], moved.where("block IS NOT NULL"))
+        self._table.upsert(rows, batch, segments=small_frame(self.workspace.spark, segments, _SEGMENTS).coalesce(1))
+
+    def _extended(self, segments: Sequence[Segment], signed: DataFrame) -> list[Segment]:
+        """The segments with one more, for texts that enter a ``block`` with the ``sign`` 1 or leave it with -1."""
+        kept, absorbed = list(segments), []
+        texts, gain = signed.selectExpr("count(*)", "coalesce(sum(sign), 0)").first()
+        if kept and not texts:
+            return kept
+        chunks = gain + (kept[-1].chunks if kept else 0)
+        while kept and kept[-1].texts <= SEGMENT_RATIO * texts:
+            absorbed.append(kept.pop())
+            texts += absorbed[-1].texts
+        # With no segment left beneath, every retraction meets its posting.
+        texts = texts if kept else chunks
+        shelves = min(1 << (math.isqrt(texts) // 8).bit_length(), _MOST_SHELVES)
+        with folders.new_version(self.workspace.spark, self._folder, self._table.last_batch() + 1) as path:
+            postings = _postings(signed, list(map(self._read, absorbed)), shelves)
+            postings.write.parquet(path, partitionBy="shelf", compression="zstd")
+        return [*kept, Segment(basename(path), shelves, texts, chunks)]
+
+    def _expire(self, keep: int) -> Expiry:
+        spark, report = self.workspace.spark, super()._expire(keep)
+        needed = {segment.name for version in report.kept for segment in self.segments(version)}
+        return report.after_removing(spark, self._folder, lambda stored: basename(stored.path) in needed)
 
 
 def current_index(spark: SparkSession, source: Source, workspace: Workspace) -> InvertedIndex:
-    """The workspace's inverted index of the feed's current chunks. It is built anew only if the feed has changed."""
+    """The workspace's inverted index of the feed's current chunks. If the feed has grown, it takes what is new."""
     changes, index = read_table(spark, source, "chunk_changes"), InvertedIndex(workspace)
     # A feed only grows, and its files know how many rows they have.
-    delivered = str(changes.count())
-    if workspace.properties(index.name).get(FEED_ROWS) != delivered:
-        index.build(live_chunks(changes, "chunk_to_embed", *SHOWN), rebuild=True)
-        workspace.set_properties(index.name, {FEED_ROWS: delivered})
+    mark = f"{workspace.path(index.name)}/_MERGED_{changes.count()}_ROWS"
+    if not folders.exists(spark, mark):
+        index.merge(changes, maybe_replayed=bool(index.versions()))
+        folders.touch(spark, mark)
     return index
 
 
@@ -139,6 +165,53 @@ def search_inverted_index(
     return index.search(read_table(spark, source, "eval_questions"), k)
 
 
+def _postings(signed: DataFrame, absorbed: Sequence[DataFrame], shelves: int) -> DataFrame:
+    """A segment's rows. A block has a bounded number of chunks, so no token makes a large group."""
+    place = ["shelf", "token", "block"]
+    terms = _unit_terms(signed.select("block", "chunk_id", "sign", tokens("chunk_to_embed").alias("tokens")))
+    fresh = terms.selectExpr("token", "block", "chunk_id", "sign * weight AS weight")
+    entries = union_all([fresh, *(segment.selectExpr("token", "block", "inline(entries)") for segment in absorbed)])
+    entries = entries.withColumn("shelf", _shelf(shelves)).repartitionByRange(*place)
+    if absorbed:
+        entries = entries.groupBy(*place, "chunk_id").agg(F.sum("weight").alias("weight")).where("weight <> 0")
+    summary = "max(weight) top", "sum(bigint(sign(weight))) holders", "collect_list(struct(chunk_id, weight)) entries"
+    return entries.groupBy(place).agg(*map(F.expr, summary)).sortWithinPartitions(*place)
+
+
+def _best(terms: DataFrame, postings: DataFrame, chunks: DataFrame, k: int) -> DataFrame:
+    """The chunks with the highest sum of weight times weight over each question's ``(token, weight)``."""
+    features = F.expr("collect_list(struct(token, weight)) AS features")
+    asked = terms.groupBy("question_id").agg(features)
+    met = balanced_join(postings.where("top > 0").select("token", "block", "top"), terms, ["token"], many_to_many=True)
+    bounds = materialize(met.groupBy("question_id", "block").agg(F.expr("sum(weight * top) AS bound")))
+
+    def score(visits: DataFrame) -> DataFrame:
+        visits = materialize(balanced_join(visits.select("question_id", "block"), asked, ["question_id"]))
+        held = (
+            near_values(postings, visits, "block")
+            .repartition("block")
+            .selectExpr("block", "token", "inline(entries)")
+            .groupBy("chunk_id", "block")
+            .agg(features, F.expr("min(weight) < 0 AS retracted"))
+            .where("NOT retracted")
+            .selectExpr("chunk_id", "block", "features", "block AS home")
+        )
+        return top_matches(visits, held, token_product, k).where("score > 0")
+
+    promise = F.row_number().over(Window.partitionBy("question_id").orderBy(F.desc("bound"), "block"))
+    first_hits = score(bounds.withColumn("promise", promise).where(F.col("promise") <= k))
+    bars = materialize(first_hits.where(F.col("hit_rank") == k).select("question_id", "score"))
+    reaching = f"score IS NULL OR bound >= score - 2e-{TIE_DECIMALS}"
+    hits = score(balanced_join(bounds, bars, ["question_id"], "left").where(reaching))
+    hits = materialize(hits.withColumnRenamed("home", "block"))
+    shown = near_values(chunks, hits, "block").select("chunk_id", *SHOWN)
+    return balanced_join(hits, shown, ["chunk_id"]).select("question_id", "hit_rank", "chunk_id", *SHOWN, "score")
+
+
+def _with_presence(weight: Column) -> Column:
+    return weight + _PRESENCE * F.signum(weight)
+
+
 def _shelf(shelves: int) -> Column:
     return F.pmod(F.hash("token"), F.lit(shelves))
 

@@ -1,13 +1,15 @@
-"""Vector indexes that are kept in step with the chunk table's changes, instead of being built again."""
+"""Indexes that are kept in step with the chunk table's changes, instead of being built again."""
 
 from __future__ import annotations
 
 import logging
+from abc import ABC, abstractmethod
 from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from storelens.functions.vectors import measured_embedding
 from storelens.operators.cell_tree import WIDEST, width_for_recall
@@ -38,28 +40,30 @@ _TRIAL_QUESTIONS, _TRIAL_TOKENS = 256, 7
 _COUNTS = "transform(vector, w -> float(rint(w * norm))) AS features"
 
 
-class SyncedIndex:
-    """A vector table that takes changes in any order, any number of times, and embeds only new text.
+class FollowingIndex(ABC):
+    """A table of chunks that takes changes in any order, any number of times, and indexes only new text.
 
     A deleted chunk stays as an empty row with its version, so that a late, older change cannot revive it, even after
     the version that deleted it has expired.
     """
 
-    _SCHEMA = """chunk_id string, commit_version bigint, deleted boolean, chunk_to_retrieve string,
-        chunk_to_embed string, source_file string, vector array<float>, embedded_in_batch bigint, norm double"""
-    # What else stays as it is while a chunk's text does. Large batches are stored in this order.
+    _CHUNK = """chunk_id string, commit_version bigint, deleted boolean, chunk_to_retrieve string,
+        chunk_to_embed string, source_file string"""
+    # The columns that stay as they are while a chunk's text does, and those of them that order a large batch.
+    _DERIVED: str
     _PLACE: tuple[str, ...] = ()
 
-    def __init__(self, workspace: Workspace, name: str = SYNCED_INDEX) -> None:
+    def __init__(self, workspace: Workspace, name: str) -> None:
         self.workspace, self.name = workspace, name
-        self._table = KeyedTable(workspace.spark, workspace.path(name), self._SCHEMA, ["chunk_id"], self._PLACE)
+        schema = f"{self._CHUNK}, {self._DERIVED}"
+        self._table = KeyedTable(workspace.spark, workspace.path(name), schema, ["chunk_id"], self._PLACE)
 
     def versions(self) -> range:
         return self._table.versions()
 
     def read(self, version: int | None = None) -> DataFrame:
         """The live chunks of a kept version, by default the latest."""
-        return self._table.read(version=version).where("NOT deleted").drop("deleted", "norm")
+        return self._table.read(version=version).where("NOT deleted").drop("deleted")
 
     def merge(self, changes: DataFrame, maybe_replayed: bool = False) -> int:
         """Apply feed rows as the next version and return its number. Readers see all of it or none.
@@ -67,22 +71,13 @@ class SyncedIndex:
         Rows that are ``maybe_replayed`` make no version unless they change something, which takes a pass to find out.
         """
         batch = self._table.last_batch() + 1
-        embedding = ["vector", "norm", "embedded_in_batch", *self._PLACE]
-        before = F.struct("commit_version", "deleted", "chunk_to_embed", *embedding)
+        before = F.struct("commit_version", "deleted", "chunk_to_embed", *StructType.fromDDL(self._DERIVED).names)
         newer = (
             latest_changes(changes, *SYNCED)
             .join(self._table.read(keys=changes).select("chunk_id", before.alias("stored")), "chunk_id", "left")
             .where("stored IS NULL OR commit_version > stored.commit_version")
             .withColumns({column: F.expr(f"if(deleted, NULL, {column})") for column in SYNCED})
             .withColumn("same_text", F.expr("stored.deleted IS FALSE AND chunk_to_embed <=> stored.chunk_to_embed"))
-            .withColumn("fresh", measured_embedding(F.expr("if(same_text, NULL, chunk_to_embed)")))
-            .selectExpr(
-                "* EXCEPT (stored, fresh)",
-                "if(same_text, stored.vector, fresh.vector) AS vector",
-                "if(same_text, stored.norm, fresh.norm) AS norm",
-                f"if(same_text, stored.embedded_in_batch, {batch}) AS embedded_in_batch",
-                *(f"stored.{column}" for column in self._PLACE),
-            )
         )
         if maybe_replayed and newer.isEmpty():
             return batch - 1
@@ -104,15 +99,43 @@ class SyncedIndex:
 
     def expire(self, keep: int) -> Expiry:
         """Give up all but the newest ``keep`` versions, and log what that freed."""
-        report = self._table.expire(keep)
+        report = self._expire(keep)
         done = list(report.kept), report.kept_bytes, list(report.expired), report.removed_bytes
         log.info("%s keeps versions %s in %d bytes; %s expired, and %d bytes were removed", self.name, *done)
         if report.left_over:
             log.warning("These folders of earlier runs are no longer needed: %s", ", ".join(report.left_over))
         return report
 
+    def _expire(self, keep: int) -> Expiry:
+        return self._table.expire(keep)
+
+    @abstractmethod
     def _commit(self, newer: DataFrame, batch: int) -> None:
-        self._table.upsert(newer, batch)
+        """Index and store the changed chunks. Each has its ``stored`` state, and says if that had the ``same_text``."""
+
+
+class SyncedIndex(FollowingIndex):
+    """A vector table that follows the chunks, and embeds only new text."""
+
+    _DERIVED = "vector array<float>, embedded_in_batch bigint, norm double"
+
+    def __init__(self, workspace: Workspace, name: str = SYNCED_INDEX) -> None:
+        super().__init__(workspace, name)
+
+    def read(self, version: int | None = None) -> DataFrame:
+        return super().read(version).drop("norm")
+
+    def _commit(self, newer: DataFrame, batch: int) -> None:
+        self._table.upsert(self._embedded(newer, batch), batch)
+
+    def _embedded(self, newer: DataFrame, batch: int) -> DataFrame:
+        return newer.withColumn("fresh", measured_embedding(F.expr("if(same_text, NULL, chunk_to_embed)"))).selectExpr(
+            "* EXCEPT (stored, fresh)",
+            "if(same_text, stored.vector, fresh.vector) AS vector",
+            "if(same_text, stored.norm, fresh.norm) AS norm",
+            f"if(same_text, stored.embedded_in_batch, {batch}) AS embedded_in_batch",
+            *(f"stored.{column}" for column in self._PLACE),
+        )
 
 
 class _Tuning(NamedTuple):
@@ -131,7 +154,7 @@ class SearchableIndex(SyncedIndex):
     chunks and is written anew with each version.
     """
 
-    _SCHEMA, _PLACE = f"{SyncedIndex._SCHEMA}, cell bigint", ("cell",)
+    _DERIVED, _PLACE = f"{SyncedIndex._DERIVED}, cell bigint", ("cell",)
     _TUNING = "levels int, probes int, changes bigint"
 
     def __init__(
@@ -164,7 +187,7 @@ class SearchableIndex(SyncedIndex):
         return GrowingCells(self._table.read_attached(version, "cells", CELLS), tuning.levels, *self._shape), tuning
 
     def _commit(self, newer: DataFrame, batch: int) -> None:
-        newer, (cells, tuning) = materialize(newer), self._state(batch - 1)
+        newer, (cells, tuning) = materialize(self._embedded(newer, batch)), self._state(batch - 1)
         changed, stored = newer.where("NOT same_text"), self._table.read()
         staying = _vectors(stored).join(changed, "chunk_id", "left_anti")
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -35,6 +35,17 @@ class Expiry(NamedTuple):
     removed_bytes: int
     left_over: list[str]
 
+    def after_removing(self, spark: SparkSession, folder: str, is_needed: Callable[[Version], bool]) -> Expiry:
+        """Remove the versions in a folder that this run wrote and that are not needed, and add that to the report."""
+        stored = {version: folders.size(spark, version.path) for version in folders.attempts(spark, folder)}
+        unneeded = [version for version in stored if not is_needed(version)]
+        removed = [version for version in unneeded if folders.remove_own(spark, version)]
+        return self._replace(
+            kept_bytes=self.kept_bytes + sum(size for version, size in stored.items() if version not in unneeded),
+            removed_bytes=self.removed_bytes + sum(stored[version] for version in removed),
+            left_over=self.left_over + [version.path for version in unneeded if version not in removed],
+        )
+
 
 @dataclass(frozen=True)
 class KeyedTable:
@@ -71,12 +82,16 @@ class KeyedTable:
         marked = newest_versions(self.spark, self.folder, lambda version: self._has(version, _OLDEST_KEPT))
         return range(next((version.number for version in marked), 0), self.last_batch() + 1)
 
-    def read(self, keys: DataFrame | None = None, version: int | None = None) -> DataFrame:
-        """The rows as of a version, by default the latest; with ``keys``, only those whose key occurs there."""
-        if version is not None and version not in (kept := self.versions()):
+    def require(self, version: int) -> int:
+        """The version, if it can be read."""
+        if version not in (kept := self.versions()):
             error, reason = (ExpiredVersionError, "expired") if version < kept.start else (LookupError, "is to come")
             raise error(f"Version {version} of {self.folder} {reason}; it has versions {kept.start} to {kept.stop - 1}")
-        rows = self._resolve(self._layers(version), keys)
+        return version
+
+    def read(self, keys: DataFrame | None = None, version: int | None = None) -> DataFrame:
+        """The rows as of a version, by default the latest; with ``keys``, only those whose key occurs there."""
+        rows = self._resolve(self._layers(None if version is None else self.require(version)), keys)
         return rows if keys is None else having_keys(rows, keys, self.key)
 
     def read_appended(self, keys: DataFrame) -> DataFrame:
@@ -118,13 +133,8 @@ class KeyedTable:
         kept, expired = versions[-keep:], versions[:-keep]
         if expired:
             folders.touch(self.spark, f"{self._written_as(kept.start).path}/{_OLDEST_KEPT}")
-        begun, beneath = folders.attempts(self.spark, self.folder), self._layers(kept.start - 1)
-        stored = {version: folders.size(self.spark, version.path) for version in begun}
-        unneeded = [version for version in stored if version.number < kept.start and version not in beneath]
-        removed = [version for version in unneeded if folders.remove_own(self.spark, version)]
-        needed_bytes = sum(size for version, size in stored.items() if version not in unneeded)
-        left_over = [version.path for version in unneeded if version not in removed]
-        return Expiry(kept, expired, needed_bytes, sum(stored[version] for version in removed), left_over)
+        beneath, report = self._layers(kept.start - 1), Expiry(kept, expired, 0, 0, [])
+        return report.after_removing(self.spark, self.folder, lambda held: held.number >= kept.start or held in beneath)
 
     def _fold(self, layers: Sequence[Version]) -> None:
         if len(layers) > 1:

@@ -1,4 +1,4 @@
-"""The chunk table and the vector index, kept current as files and chunk changes arrive."""
+"""The chunk table and its indexes, kept current as files and chunk changes arrive."""
 
 from __future__ import annotations
 
@@ -9,7 +9,8 @@ from storelens.plans.documents.chunking import word_windows
 from storelens.plans.documents.parsing import document_text
 from storelens.plans.documents.uploads import UPLOAD_ORDER, newest_pdfs
 from storelens.plans.search.exact import HITS
-from storelens.plans.search.synced import SYNCED, SearchableIndex, SyncedIndex
+from storelens.plans.search.inverted import InvertedIndex
+from storelens.plans.search.synced import SYNCED, FollowingIndex, SearchableIndex, SyncedIndex
 from storelens.sources.keyed_table import KeyedTable
 from storelens.sources.tables import read_table
 from storelens.sources.workspace import Workspace
@@ -54,7 +55,7 @@ def ingest_files_stream(
     return table.read().where("chunk_to_retrieve <> ''").drop("modified_at", "error_status")
 
 
-def sync(index: SyncedIndex, source: str, batch_bytes: int = BATCH_BYTES, keep: int | None = None) -> None:
+def sync(index: FollowingIndex, source: str, batch_bytes: int = BATCH_BYTES, keep: int | None = None) -> None:
     """One triggered run over the changes that an index has not seen yet. With ``keep``, older versions expire."""
 
     def merge(changes: DataFrame, batch: int) -> None:
@@ -88,6 +89,15 @@ def sync_and_search_index(
     return index.search(read_table(spark, source, "eval_questions"), k)
 
 
+def sync_and_search_text(
+    spark: SparkSession, source: str, workspace: Workspace | None = None, k: int = HITS, keep: int | None = None
+) -> DataFrame:
+    """Add the feed's new files to the inverted index, then find each test question's exact hits by wording in it."""
+    index = InvertedIndex(workspace or Workspace.scratch(spark))
+    sync(index, source, keep=keep)
+    return index.search(read_table(spark, source, "eval_questions"), k)
+
+
 def _ingested(workspace: Workspace) -> KeyedTable:
     schema = """chunk_id string, chunk_position int, chunk_to_retrieve string, source_file string, upload_id bigint,
         modified_at timestamp, error_status string"""

@@ -102,6 +102,7 @@ STATED = {
     monitoring.session_activity_stream: monitoring_sql.SESSION_ACTIVITY_STREAM,
     retrieval.ingest_files_stream: retrieval_sql.INGEST_FILES_STREAM,
     retrieval.sync_vector_index_stream: retrieval_sql.SYNC_VECTOR_INDEX_STREAM,
+    retrieval.sync_and_search_text: exact_sql.TEXT_SEARCH,
 }
 
 

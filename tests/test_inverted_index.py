@@ -4,11 +4,16 @@ import random
 
 import pytest
 
+from storelens import folders
 from storelens.operators.frames import small_frame
 from storelens.plans.search import exact, inverted
+from storelens.plans.search.exact_sql import TEXT_SEARCH
+from storelens.sources.keyed_table import ExpiredVersionError, KeyedTable
+from storelens.sources.tables import read_table
 from storelens.sources.workspace import Workspace
+from storelens.streaming.retrieval import sync_and_search_text
 from tests.odd_rows import change
-from tests.support import assert_same_rows, scanned, tuples, write_tables
+from tests.support import assert_matches_sql, assert_same_rows, scanned, source_rows, tuples, write_tables
 
 CHUNKS = "chunk_id string, chunk_to_retrieve string, source_file string, chunk_to_embed string"
 QUESTIONS = "question_id bigint, query_text string"
@@ -18,6 +23,10 @@ def _text(draws, subject, words):
     return " ".join(draws.choices([f"s{subject}w{number}" for number in range(12)] + ["the", "a"] * 2, k=words))
 
 
+def _merge(index, *changes):
+    return index.merge(index.workspace.spark.createDataFrame(source_rows("chunk_changes", changes)))
+
+
 @pytest.fixture(scope="module")
 def indexed(static):
     draws = random.Random(0)
@@ -25,7 +34,9 @@ def indexed(static):
     texts += [(subject, "the same notice") for subject in range(80)] * 15 + [(0, None), (0, "?")]
     ids = draws.sample(range(10_000), len(texts))
     chunks = small_frame(static, [(str(n), text, f"{file}.pdf", text) for n, (file, text) in zip(ids, texts)], CHUNKS)
-    return chunks, inverted.InvertedIndex(Workspace.scratch(static)).build(chunks, block_chunks=16)
+    index = inverted.InvertedIndex(Workspace.scratch(static), block_chunks=16)
+    index.merge(chunks.selectExpr("*", "1L AS commit_version", "'insert' AS change_type"))
+    return chunks, index
 
 
 def test_the_bounds_skip_most_blocks_and_lose_no_hit_or_tie(static, indexed, monkeypatch):
@@ -45,7 +56,7 @@ def test_the_bounds_skip_most_blocks_and_lose_no_hit_or_tie(static, indexed, mon
 
 def test_one_question_opens_only_the_files_of_its_own_words(static, indexed):
     _, index = indexed
-    whole = index.workspace.read(index.name).select("token")
+    whole = index.postings().select("token")
     asked = index.postings(small_frame(static, [("s7w3",), ("notice",)], "token string"))
     assert {token for [token] in tuples(asked.select("token"))} == {"s7w3", "notice"}
     assert scanned(asked, "numPartitions") <= 2 < 8 <= scanned(whole, "numPartitions")
@@ -55,7 +66,47 @@ def test_the_index_is_reused_until_the_feed_changes(spark, workspace, tmp_path):
     with pytest.raises(LookupError, match="has not been built"):
         inverted.InvertedIndex(workspace).postings(small_frame(spark, [], "token string"))
     source = write_tables(tmp_path, chunk_changes=[change("a", 1, "insert", "ladder")])
-    files = [workspace.read(inverted.current_index(spark, source, workspace).name).inputFiles() for _ in range(2)]
+    files = [inverted.current_index(spark, source, workspace).postings().inputFiles() for _ in range(2)]
     write_tables(tmp_path, chunk_changes=[change("a", 2, "update", "gloves")])
-    rebuilt = workspace.read(inverted.current_index(spark, source, workspace).name)
-    assert files[0] == files[1] and tuples(rebuilt.select("token")) == [("gloves",)]
+    merged = inverted.current_index(spark, source, workspace).postings()
+    assert files[0] == files[1] and tuples(merged.select("token")) == [("gloves",)]
+
+
+def test_a_small_delivery_writes_only_its_own_postings_and_gives_the_hits_of_a_new_index(spark, workspace, tmp_path):
+    draws, index = random.Random(2), inverted.InvertedIndex(workspace)
+    texts = {f"{subject}-{number}": _text(draws, subject, 12) for subject in range(20) for number in range(6)}
+    asked = [*(_text(draws, subject, 4) for subject in range(6)), "ladder", "ladder gloves s2w1"]
+    first = [change(name, 2, "insert", text) for name, text in (texts | {"lone": "ladder", "blank": None}).items()]
+    questions = [{"question_id": number, "query_text": text} for number, text in enumerate(asked)]
+    source = write_tables(tmp_path, chunk_changes=first, eval_questions=questions)
+    before = tuples(sync_and_search_text(spark, source, workspace))
+
+    deletes = [change(name, 3, "delete", "x") for name in ["lone", "blank", "never", *list(texts)[:6]]]
+    updates = [change("1-0", 3, "update", "gloves s2w1"), change("1-1", 1, "update", "late ladder")]
+    moves = [change(f"3-{number}", 3, "update", texts[f"3-{number}"], source_file="b.pdf") for number in range(6)]
+    write_tables(tmp_path, chunk_changes=[*deletes, *updates, *moves, *first[:9]])
+    assert_matches_sql(sync_and_search_text(spark, source, workspace), source, TEXT_SEARCH)
+    base, added = index.segments()
+    assert [base] == index.segments(0) and (added.texts, added.chunks) == (10, 114)
+
+    questions, anew = read_table(spark, source, "eval_questions"), Workspace.scratch(spark)
+    assert_same_rows(index.search(questions, version=0), before)
+    by_keywords = inverted.current_index(spark, source, anew).search_keywords(questions)
+    assert_same_rows(index.search_keywords(questions), tuples(by_keywords))
+
+
+def test_a_stop_harms_no_version_and_expiry_frees_the_absorbed_segments(spark, workspace, monkeypatch):
+    index = inverted.InvertedIndex(workspace)
+    _merge(index, change("a", 1, "insert", "ladder"))
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(KeyedTable, "upsert", lambda *_, **__: 1 / 0)
+        _merge(index, change("a", 2, "update", "lost"))
+    assert tuples(index.postings().select("token")) == [("ladder",)]
+    _merge(index, change("a", 3, "delete", "ladder"))
+    _merge(index, change("a", 4, "insert", "gloves"))
+    report = index.expire(2)
+    assert index.postings(version=1).isEmpty() and tuples(index.postings().select("token")) == [("gloves",)]
+    stored = folders.attempts(spark, f"{workspace.path(index.name)}/postings")
+    assert [segment.number for segment in stored] == [2, 1] and report.removed_bytes and not report.left_over
+    with pytest.raises(ExpiredVersionError):
+        index.postings(version=0)
