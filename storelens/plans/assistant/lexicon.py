@@ -23,7 +23,7 @@ from storelens.sources.tables import Source, read_table
 
 # The dimensions whose stored values a question may name.
 _VALUED = """category subcategory brand product_name channel payment_method loyalty_tier skin_type customer_state
-    store_type store_state store_name""".split()
+    customer_city store_type store_state store_city store_name""".split()
 
 # Of several spellings of a value, the documented one is meant, or else the most frequent.
 _DOCUMENTED = {
@@ -59,12 +59,16 @@ _GRAMMAR = {
     "week": "week",
     "weeks": "weeks",
     "need": "need, needs",
+    "selling": "sell, sells, sold, make, makes, made, generate, generates, generated, earn, earns, earned, place",
+    # The verb cannot be told from the month.
+    "unknown": "may we",
     "follow": "same, same but, instead, what about, how about",
     "restart": "new question, another question, start over",
     "filler": """a, across, all, an, and, are, at, be, break down, breakdown, but only, come, comes, compare, compared,
         contribute, did, differ, do, does, during, for, give, good morning, group, grouped, has, have, hello, hi, how,
         in, is, it, items, just, list, me, move, much, now, of, on, only, our, overall, placed, please, s, show, split,
-        tell, thanks, that, the, there, trend, us, was, we, were, where, whose, with""",
+        tell, thanks, that, the, there, trend, us, was, we, were, where, whose, with, came, had, can you show,
+        can you tell, could you show, could you tell""",
 }
 
 # The kinds of phrases that stand for a comparison, by its sign in SQL.
@@ -85,8 +89,8 @@ _SIGNS = {
 # month follows it, and neither is the punctuation of sentences.
 _MONTH_NAME = "|".join(f"{month[:3]}(?:{month[3:]})?" for month in _MONTHS)
 _WORD = (
-    r"(?:19|20)\d\d-\d\d-\d\d(?!\d)|\d{1,9}\.\d+|[\p{L}\p{N}]+|[<>!=]=|<>|!(?=[\p{L}\p{N}])|(?<=\w)\.\.+(?=\w)"
-    rf"""|(?<!\p{{L}})-|-(?!\p{{L}})|-(?=(?i:{_MONTH_NAME})\b)|[^-\s\p{{Z}}.,;:?!'"()‘’“”]"""
+    r"(?:19|20)\d\d-\d\d-\d\d(?!\d)|(?:\d{1,9}|(?<![\w.]))\.\d+|[\p{L}\p{N}]+|[<>!=]=|<>|!(?=[\p{L}\p{N}])"
+    rf"""|(?<=\w)\.\.+(?=\w)|(?<!\p{{L}})-|-(?!\p{{L}})|-(?=(?i:{_MONTH_NAME})\b)|[^-\s\p{{Z}}.,;:?!'"()‘’“”]"""
 )
 
 
@@ -115,7 +119,7 @@ def with_mentions(spark: SparkSession, source: Source, texts: DataFrame) -> Data
 
 
 def _leftmost_longest() -> Column:
-    kind = """CASE WHEN word RLIKE '^[0-9]{1,9}$' THEN 'number' WHEN word RLIKE '^[0-9]+[.]' THEN 'decimal'
+    kind = """CASE WHEN word RLIKE '^[0-9]{1,9}$' THEN 'number' WHEN word RLIKE '^[0-9]*[.]' THEN 'decimal'
                    WHEN word RLIKE '^[0-9]+-' THEN 'date' ELSE 'unknown' END"""
     lone_words = f"""transform(words, (word, at) -> struct(
         at, -1 AS shortness, 3, {kind} AS kind, lower(word) AS phrase,

@@ -7,8 +7,12 @@ confident answer to another question.
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from itertools import count
 from typing import NamedTuple
 
+# The numbers that may stand for a year.
+YEARS = range(1900, 2100)
+
 # The kinds of phrases that only join others.
 _LINKS = ("filler", "which", "by", "from", "between", "or", "follow", "restart")
 
@@ -43,7 +47,10 @@ class Mentions:
         return self._mentions[at] if 0 <= at < len(self._mentions) else Mention("", "", {})
 
     def says(self, *phrases: str) -> bool:
-        return any(mention.phrase in phrases for mention in self._mentions)
+        return bool(self.places(*phrases))
+
+    def places(self, *phrases: str) -> list[int]:
+        return [at for at, mention in enumerate(self._mentions) if mention.phrase in phrases]
 
     def find(self, *kinds: str) -> list[int]:
         return [at for at, mention in enumerate(self._mentions) if mention.kind in kinds]
@@ -68,9 +75,14 @@ class Mentions:
         """The place of the nearest earlier mention that is none of the skipped phrases."""
         return next(earlier for earlier in range(at - 1, min(at, 0) - 2, -1) if self[earlier].phrase not in skipped)
 
+    def after(self, at: int, *skipped: str) -> int:
+        return next(later for later in count(at + 1) if self[later].phrase not in skipped)
+
     def is_row_count(self, at: int) -> bool:
+        """Of a number. It is one in "top 2000" and "the 2000 best", but a year in "2024 top brands"."""
         ranking = ("highest", "lowest", "best selling")
-        return self[at - 1].kind in (*ranking, "first") or self[at + 1].kind in (*ranking, "rows")
+        leads = self[at + 1].kind in ranking and (int(self[at].phrase) not in YEARS or self[at - 1].phrase == "the")
+        return self[at - 1].kind in (*ranking, "first") or self[at + 1].kind == "rows" or leads
 
     def require_all_used(self) -> None:
         if self.open:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass, replace
 from datetime import date, timedelta
 
-from storelens.plans.assistant.mentions import Mentions, Refusal
+from storelens.plans.assistant.mentions import YEARS, Mentions, Refusal
 from storelens.plans.assistant.statements import Condition
 from storelens.plans.retail.model import DIMENSIONS, Term, resolve
 
@@ -18,7 +18,7 @@ _MONTHS_IN = {_MONTH: 1, _QUARTER: 3, _YEAR: 12}
 _ANY_YEAR = 4
 
 _DATE = resolve(DIMENSIONS, _DAY)
-_MONTH_OF_YEAR = Term("month_of_year", _DATE.table, f"month({_DATE.sql})")
+_MONTH_OF_YEAR = resolve(DIMENSIONS, "month_of_year")
 _WEEK = Term("week_of_year", _DATE.table, f"weekofyear({_DATE.sql})")
 _AGE = Term("days_before_latest", _DATE.table, f"datediff((SELECT max(order_date) FROM {_DATE.table}), {_DATE.sql})")
 
@@ -93,8 +93,9 @@ def _around(day: date, grain: str, shift: int = 0) -> tuple[date, date]:
 
 
 def _named(question: Mentions, today: date) -> list[_Period]:
+    periods = [_just_past(question, at, today) for at in question.take_sequence("recent", "number", "dimension")]
     numbers = (at for at in question.unused("number") if not question.is_row_count(at))
-    years, periods = [at for at in numbers if 1900 <= int(question[at].phrase) < 2100], []
+    years = [at for at in numbers if int(question[at].phrase) in YEARS]
     for at in sorted([*years, *question.find("month", "quarter", "relative", "date")]):
         question.use(at)
         kind, phrase, meaning, shift = question[at].kind, question[at].phrase, question[at].meaning, 0
@@ -107,7 +108,15 @@ def _named(question: Mentions, today: date) -> list[_Period]:
         else:
             grain, day = f"order_{kind}", date(_ANY_YEAR, int(meaning), 1)
         periods.append(_Period(at, at, grain, *_around(day, grain, shift)))
-    return periods
+    return sorted(periods, key=lambda period: period.start)
+
+
+def _just_past(question: Mentions, at: int, today: date) -> _Period:
+    """Like "last month", "the last 3 months" are whole ones that are over."""
+    length, grain = int(question[at + 1].phrase), question[at + 2].meaning
+    if grain not in (_DAY, _MONTH, _QUARTER) or question[at].phrase == "over" or not 0 < length < 1000:
+        raise Refusal(f"'{question[at].phrase} {length} {question[at + 2].phrase}' is not understood as a period")
+    return _Period(at, at + 2, grain, _around(today, grain, -length)[0], _around(today, grain, -1)[1])
 
 
 def _calendar_day(written: str) -> date:
@@ -136,10 +145,14 @@ def _with_signs(question: Mentions, periods: list[_Period]) -> list[_Period]:
 
 
 def _with_years(question: Mentions, periods: list[_Period]) -> list[_Period]:
-    """A month or quarter takes the next year named, or else the last. "2024 except March" still means that year."""
+    """A month or quarter takes the next year named, or else the last. "2024 except March" still means that year.
+
+    After several years, an exception or a bound holds in each of them.
+    """
     years, dated, absorbed = [period for period in periods if period.grain == _YEAR], [], set()
     for period in periods:
-        if period.recurs and years:
+        holds_in_each = period.sign != "=" and len(years) > 1 and years[-1].end < period.start
+        if period.recurs and years and not holds_in_each:
             year = next((year for year in years if year.start > period.end), years[-1])
             attached = question.before(year.start, "of") == period.end
             if attached or year.sign == "=":
@@ -152,17 +165,22 @@ def _with_years(question: Mentions, periods: list[_Period]) -> list[_Period]:
 
 def _in_ranges(question: Mentions, periods: list[_Period]) -> list[_Period]:
     """Joins "March-May" and "between March and May", unless the question compares the two."""
+    for period in periods:
+        opening, closing = question[period.start - 1].kind, question[period.end + 1].phrase
+        if (opening, closing) == ("from", "on") or (opening == "between" and period == periods[-1]):
+            raise Refusal("It is not clear where that range of periods ends")
     joined, compares = periods[:1], question.says("compare", "compared", "differ")
     for period in periods[1:]:
         earlier, link = joined[-1], question[period.start - 1]
         between = link.phrase == "and" and question[earlier.start - 1].kind == "between"
-        if earlier.end + 2 != period.start or not (between or link.kind in ("dash", "to") or link.phrase == "until"):
+        is_linked = between or link.kind in ("dash", "to") or link.phrase == "until"
+        if earlier.end + 2 != period.start or earlier.sign not in ("=", "!=") or not is_linked:
             joined.append(period)
             continue
         question.use(period.start - 1)
         if compares and (between or link.phrase == "to") and question[earlier.start - 1].kind != "from":
             joined.append(period)
-        elif period.last < earlier.first or period.recurs != earlier.recurs:
+        elif period.last < earlier.first or period.recurs != earlier.recurs or period.grain == _YEAR != earlier.grain:
             raise Refusal("It is not clear where that range of periods begins")
         else:
             joined[-1] = replace(earlier, end=period.end, last=period.last)

@@ -94,6 +94,8 @@ QUANTITIES = {
     "reorders": Quantity("int(inventory.needs_reorder)"),
     "ratings": Quantity("products.rating"),
     "rating_values": Quantity("int(products.rating IS NOT NULL)"),
+    "prices": Quantity("products.unit_price"),
+    "price_values": Quantity("int(products.unit_price IS NOT NULL)"),
     "stocked_products": Quantity("inventory.product_id", distinct=True),
     # Lines of products without a known cost have no margin.
     "margin": Quantity(f"{LINE_REVENUE} - order_items.quantity * product_costs.unit_cost"),
@@ -120,7 +122,7 @@ MEASURES = (
         "Line Item Revenue",
         "order_items",
         "{revenue}",
-        ("revenue", "sales", "net revenue", "spend", "spending", "lifetime spend"),
+        ("revenue", "sales", "net revenue", "spend", "spent", "spending", "lifetime spend"),
     ),
     Measure("Units", "order_items", "{units}", ("units sold", "popular")),
     Measure("Orders With Lines", "order_items", "{orders}", ("orders", "order count")),
@@ -130,7 +132,7 @@ MEASURES = (
     Measure("Discount", "order_items", "try_divide({discounts}, {discount_values})", ("discount rate",)),
     Measure("Stock Level", "inventory", "{stock}", ("stock", "inventory level")),
     Measure("Inventory Reorders", "inventory", "{reorders}", ("reorder", "reorders", "reordered")),
-    Measure("Rating", "products", "try_divide({ratings}, {rating_values})", ("ratings", "customer rating")),
+    Measure("Rating", "products", "try_divide({ratings}, {rating_values})", ("ratings", "rated", "customer rating")),
 )
 
 FILTERS = (
@@ -148,15 +150,18 @@ DIMENSIONS = (
     Term("list_price", "products", "products.unit_price", ("price",)),
     Term("channel", "retail_orders", "retail_orders.channel", ("channels",)),
     Term("payment_method", "retail_orders", "retail_orders.payment_method", ("payment methods",)),
-    Term("order_date", "retail_orders", "retail_orders.order_date", ("date", "day", "daily")),
-    Term("order_month", "retail_orders", "trunc(retail_orders.order_date, 'month')", ("month", "monthly")),
+    Term("order_date", "retail_orders", "retail_orders.order_date", ("date", "day", "days", "daily")),
+    Term("order_month", "retail_orders", "trunc(retail_orders.order_date, 'month')", ("month", "months", "monthly")),
     Term(
         "order_quarter",
         "retail_orders",
         "year(retail_orders.order_date) || '-Q' || quarter(retail_orders.order_date)",
-        ("quarter", "quarterly"),
+        ("quarter", "quarters", "quarterly"),
     ),
-    Term("order_year", "retail_orders", "year(retail_orders.order_date)", ("year", "yearly")),
+    Term("order_year", "retail_orders", "year(retail_orders.order_date)", ("year", "years", "yearly")),
+    Term("day_of_week", "retail_orders", "dayname(retail_orders.order_date)", ("day of the week", "weekday")),
+    Term("day_of_month", "retail_orders", "day(retail_orders.order_date)", ("day of the month",)),
+    Term("month_of_year", "retail_orders", "month(retail_orders.order_date)", ("month of the year",)),
     Term("week_year", "retail_orders", "extract(YEAROFWEEK FROM retail_orders.order_date)"),
     Term("customer_id", "retail_orders", "retail_orders.customer_id"),
     Term("store_id", "retail_orders", "retail_orders.store_id"),
@@ -169,10 +174,12 @@ DIMENSIONS = (
     ),
     Term("skin_type", "retail_customers", "retail_customers.skin_type"),
     Term("customer_state", "retail_customers", "retail_customers.state", ("state", "states")),
+    Term("customer_city", "retail_customers", "retail_customers.city", ("city", "cities")),
     Term("store", "stores", "coalesce(stores.store_name, '') || ' #' || stores.store_id", ("stores",)),
     Term("store_name", "stores", "stores.store_name"),
     Term("store_type", "stores", "stores.store_type", ("store format", "store types")),
     Term("store_state", "stores", "stores.state", ("state", "states")),
+    Term("store_city", "stores", "stores.city", ("city", "cities")),
 )
 
 

@@ -18,6 +18,7 @@ from tests.support import assert_matches_sql, assert_same_rows, duck, records, w
 
 REVENUE = "i.unit_price * quantity * (1 - discount_pct)"
 WITH_ORDERS, WITH_PRODUCTS = "JOIN retail_orders USING (order_id)", "JOIN products USING (product_id)"
+WITH_CUSTOMERS = f"{WITH_ORDERS} JOIN retail_customers USING (customer_id)"
 PRODUCT, STORE = (f"coalesce({name}_name, '') || ' #' || {name}_id" for name in ("product", "store"))
 TODAY = date(2024, 3, 31)
 
@@ -95,6 +96,36 @@ LIKE_SQL = {
     "margin please": f"""SELECT '', sum({REVENUE} - quantity * unit_cost)
         FROM order_items i JOIN product_costs USING (product_id)""",
     "average stock level": "SELECT '', avg(quantity_on_hand) FROM inventory",
+    "Revenue 2023-2024 except March": _revenue("year(order_date) IN (2023, 2024) AND month(order_date) <> 3"),
+    "Revenue since March 2024 until May 2024": _revenue("order_date BETWEEN '2024-03-01' AND '2024-05-31'"),
+    "Revenue in the last 30 days": _revenue("order_date BETWEEN '2024-03-01' AND '2024-03-30'"),
+    "Sales of products rated above .5": _revenue("rating > 0.5", joins=WITH_PRODUCTS),
+    "2024 top months by revenue": _revenue("year(order_date) = 2024", "strftime(order_date, '%Y-%m-01')"),
+    "Revenue by day of the week in 2024": _revenue("year(order_date) = 2024", "strftime(order_date, '%a')"),
+    "What percentage of revenue from Gold customers is online?": f"""
+        SELECT '', 100 * sum({REVENUE}) FILTER (channel = 'online') / sum({REVENUE})
+        FROM order_items i {WITH_CUSTOMERS} WHERE loyalty_tier = 'Gold'""",
+    "What percentage of customers are Gold?": """
+        SELECT '', 100 * count_if(loyalty_tier = 'Gold') / count(*) FROM retail_customers""",
+    "How many products need reordering?": "SELECT '', count(DISTINCT product_id) FROM inventory WHERE needs_reorder",
+    "How many stores per city?": "SELECT coalesce(city, '(null)'), count(*) FROM stores GROUP BY 1",
+    "Average price by category": "SELECT coalesce(category, '(null)'), avg(unit_price) FROM products GROUP BY 1",
+}
+
+# A wording that could be misread, and a plainer one for the same statement.
+SAME_MEANING = {
+    "Revenue of top 5 products by units": "Top 5 products by units and revenue",
+    "Revenue of orders in 2024": "Revenue in 2024",
+    "Online orders and revenue": "Orders and revenue online",
+    "What share of revenue comes from products that are organic?": "Share of revenue from organic products",
+    "How many orders were placed by Gold customers?": "Number of orders of Gold customers",
+    "Revenue from customers in the Gold tier": "Revenue of Gold customers",
+    "What is the total revenue across all channels?": "Total revenue",
+    "Average rating of products by category": "Rating by category",
+    "Top 5 brands by revenue in the Nails category": "Top 5 brands by revenue of Nails",
+    "Which stores have the most products needing reorder?": "Which stores need the most reorders?",
+    "How much revenue did we make in the last 3 months?": "Revenue from December 2023 to February 2024",
+    "Can you show me which brand sold the most units?": "Top 1 brand by units",
 }
 
 REFUSED = [
@@ -132,6 +163,23 @@ REFUSED = [
     "top 3 products by revenue per category",
     "percentage of order value from organic products",
     "What is the employee discount?",
+    "Revenue by discount",
+    "How many orders have a discount?",
+    "Total revenue and online revenue",
+    "How many sales in 2024?",
+    "Number of ratings by brand",
+    "How many products did we sell?",
+    "May we have revenue by category?",
+    "What percentage of Gold revenue is in 2024?",
+    "Revenue of organic and non-organic products",
+    "Revenue in March 2023-2024",
+    "Revenue after 2022 to 2023",
+    "Revenue from March 2024 on",
+    "Revenue between 2023 and now",
+    "Revenue except in March and Nails",
+    "Revenue of the last 3 products",
+    "Does Nails have the most revenue by category?",
+    "Top 5 Gold customers by revenue per category",
 ]
 
 
@@ -173,6 +221,15 @@ def test_a_question_that_is_only_partly_understood_is_refused(answers, question)
     assert not row["answered"] and row["refusal"] and row["sql_text"] is None
 
 
+def test_wordings_of_one_meaning_give_one_statement(spark, odd):
+    texts = [*SAME_MEANING, *SAME_MEANING.values()]
+    questions = small_frame(spark, enumerate(texts), "question_id int, query_text string")
+    read = data_questions.answer_from_data(spark, odd, questions, TODAY).questions
+    statements = dict(read.select("query_text", "sql_text").collect())
+    assert [text for text in texts if statements[text] is None] == []
+    assert [text for text, plain in SAME_MEANING.items() if statements[text] != statements[plain]] == []
+
+
 def test_rankings_are_whole_and_in_order(answers):
     every = answers["Rank every product by revenue"]
     assert [row["place"] for row in every] == list(range(1, len(every) + 1)) and len(every) > 300
