@@ -21,7 +21,7 @@ from storelens.operators.frames import materialize
 
 ORDER = 4
 _SCORES = """doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, log_counts double, bits double,
-    size bigint"""
+    size bigint, kinds double"""
 
 
 def score_documents(
@@ -61,19 +61,22 @@ def score_documents(
             "log_counts": tokens.sums(np.log10(counts + 1)),
             "bits": grams.sums(shard.reply("prices", grams.distinct.to_numpy(), np.float32)),
             "size": np.diff(grams.offsets),
+            # The shares of a token's occurrences in training add up to one, so their sum counts the distinct tokens.
+            "kinds": tokens.sums(1 / np.maximum(counts, 1)),
         }
 
     vocabulary, contexts = shards.census(trained_tokens), shards.census(trained_grams, width=order + 1)
     prices = price_grams(materialize(contexts.table().withColumn("model", F.lit(0))), 1, order)
-    trained = vocabulary.table().selectExpr("struct(sum(count) AS tokens, count_if(count > 0) AS kinds)")
-    scored = shards.map(score, _SCORES, counts=vocabulary.totals(), prices=contexts.lookup(prices))
-    return scored.withColumn("trained", trained.scalar()).select(
+    scored = materialize(shards.map(score, _SCORES, counts=vocabulary.totals(), prices=contexts.lookup(prices)))
+    trained = scored.where("NOT held_out").agg(F.zeroifnull(F.sum("n_tokens")), F.zeroifnull(F.sum("kinds")))
+    train_tokens, kinds = trained.first()
+    return scored.select(
         "doc_id",
         "held_out",
         "n_tokens",
         "n_known",
-        F.col("trained.tokens").alias("train_tokens"),
-        F.expr("log_counts - n_tokens * log10(trained.tokens + trained.kinds + 1)").alias("base_score"),
+        F.lit(train_tokens).cast("long").alias("train_tokens"),
+        (F.col("log_counts") - F.col("n_tokens") * math.log10(train_tokens + round(kinds) + 1)).alias("base_score"),
         (F.col("bits") * -math.log10(2)).alias("score"),
         F.expr("bits / size").alias("bits_per_byte"),
     )
