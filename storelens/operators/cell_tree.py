@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from storelens.functions.vectors import to_lists, to_matrix, unit_rows
 from storelens.operators.clustering import local_centres, nearest
-from storelens.operators.frames import materialize, union_all
+from storelens.operators.frames import materialize, materialize_step, union_all
 from storelens.operators.matching import TIE_DECIMALS, top_matches, vector_cosine
 
 # The vectors that one task clusters at a time, and the most children of a cell.
@@ -51,11 +51,11 @@ def grow_tree(
         return vectors.withColumn("placed", placed("features")).select(*vectors.columns, "placed.*")
 
     for level in range(levels):
-        members = materialize(members) if level else members
+        members = materialize_step(members) if level else members
         parted = members.withColumn("part", F.pmod(F.xxhash64(vectors.columns[0], F.lit(level)), F.col("parts")))
         centres = fit_children(parted.withColumn("children", F.lit(children)), most_parts, merged_at_once)
         if level:
-            centres = materialize(centres)
+            centres = materialize_step(centres)
             members = assign_children(parted, centres, part_rows)
         else:
             top = centres.toArrow()
@@ -109,7 +109,7 @@ def nearest_leaves(queries: DataFrame, tree: DataFrame, levels: int, width: int)
     key = queries.columns[0]
     visits = _nearest_top_cells(queries, tree, width)
     for level in range(1, levels):
-        visits = materialize(visits)
+        visits = materialize_step(visits)
         cells = tree.where(f"level = {level}").selectExpr("cell", "parent", "centre AS features", "parent AS block")
         kept = top_matches(visits, cells, vector_cosine, width)
         descended = kept.join(visits.withColumnRenamed("block", "parent"), [key, "parent"])

@@ -14,6 +14,9 @@ from pyspark.sql.types import StructType
 
 from storelens.folders import shared_folder
 
+# What Spark takes a frame of unknown size to have.
+_UNKNOWN_BYTES = 2**63 - 1
+
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
     """A few Python rows as a local relation, whose size Spark knows and which needs no Python worker."""
@@ -28,6 +31,24 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def materialize_step(frame: DataFrame) -> DataFrame:
+    """``materialize`` for the state of a loop, whose size estimate must not grow from one step to the next.
+
+    A checkpoint keeps the estimate of the plan behind it, and a join multiplies those of its sides, so a few steps
+    make a number of thousands of digits. An estimate beyond any real size is therefore dropped.
+    """
+    stored, spark = materialize(frame), frame.sparkSession
+    if estimated_bytes(stored) <= _UNKNOWN_BYTES:
+        return stored
+    scan = stored._jdf.queryExecution().analyzed()
+    return DataFrame(spark._jsparkSession.internalCreateDataFrame(scan.rdd(), scan.schema(), False), spark)
+
+
+def estimated_bytes(frame: DataFrame) -> int:
+    """The size that Spark plans with."""
+    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right), frames)
 

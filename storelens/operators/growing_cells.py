@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storelens.operators.cell_tree import PART_ROWS, ROOT, WIDEST, assign_children, fit_children, nearest_leaves
-from storelens.operators.frames import materialize, small_frame, union_all
+from storelens.operators.frames import materialize, materialize_step, small_frame, union_all
 from storelens.operators.joins import balanced_join
 
 # The vectors that a split gives each piece on average. Small leaves let a search skip more.
@@ -104,10 +104,10 @@ def _split_full(members: DataFrame, cells: DataFrame, room: int) -> tuple[DataFr
     """
     key, settled, kept, before = members.columns[0], [], [], None
     while True:
-        members = materialize(members)
+        members = materialize_step(members)
         kinds = F.count_distinct(F.xxhash64("features")).alias("kinds")
         counts = members.groupBy("cell").agg(F.count("*").alias("size"), kinds)
-        counted = materialize(cells.select("cell", "parent", "centre").join(counts, "cell"))
+        counted = materialize_step(cells.select("cell", "parent", "centre").join(counts, "cell"))
         is_full = F.expr(f"kinds > {room} OR centre IS NULL")
         left = counted.where(is_full).agg(F.count("*"), F.sum("kinds"), F.max("size").alias("largest")).first()
         if left.largest is None or left == before:
@@ -121,7 +121,7 @@ def _split_full(members: DataFrame, cells: DataFrame, room: int) -> tuple[DataFr
         parted = planned.where("parts IS NOT NULL").withColumn("part", F.pmod(F.xxhash64(key), F.col("parts")))
         centres = fit_children(parted, math.ceil(left.largest / PART_ROWS), PART_ROWS // WIDEST)
         # A cell that is split is gone for good, so no id comes up twice.
-        centres = materialize(centres.withColumn("cell", F.xxhash64("parent", "cell")))
+        centres = materialize_step(centres.withColumn("cell", F.xxhash64("parent", "cell")))
         settled.append(planned.where("parts IS NULL").select(key, "cell"))
         kept.append(counted.where(~is_full))
         members = assign_children(parted, centres).select(members.columns)

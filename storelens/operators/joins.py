@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
+from storelens.operators.frames import estimated_bytes
 from storelens.session import shuffle_partitions
 
 # The share of rows that is looked at to spot hot keys. It decides how work is spread, never what is joined.
@@ -66,8 +67,7 @@ def join_in_lanes(
 
 def fits_broadcast(frame: DataFrame) -> bool:
     """Whether Spark's size estimate of a frame is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    threshold = frame.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
+    return estimated_bytes(frame) <= frame.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def hot_key_lanes(frame: DataFrame, key: Sequence[str]) -> dict[int, int]:

@@ -8,6 +8,7 @@ import pytest
 
 from storelens import folders
 from storelens.functions.vectors import unit_rows
+from storelens.operators import growing_cells
 from storelens.operators.frames import small_frame
 from storelens.operators.growing_cells import GROWTH
 from storelens.plans.search import indexing, synced
@@ -86,6 +87,18 @@ def test_a_deep_tree_stays_whole_through_copies_moves_and_deletes(workspace):
     assert _recall(index, live, [_text(draws, subject, 6) for subject in (0, 3, 4, 5, 6, 7) * 8]) >= 0.9
 
 
+def test_cells_may_be_split_many_times_over_in_one_merge(spark, monkeypatch):
+    monkeypatch.setattr(growing_cells, "WIDEST", 2)
+    points = np.random.default_rng(0).normal(size=(40, 4)).tolist()
+    arrivals = small_frame(spark, enumerate(points), "id int, features array<float>")
+    empty = growing_cells.GrowingCells(small_frame(spark, [], growing_cells.CELLS), 0, leaf_vectors=1)
+    nobody = arrivals.selectExpr("*", "0L AS cell").limit(0)
+    places, tree = empty.absorb(arrivals, nobody.select("cell"), lambda _: nobody)
+    ids, cells = zip(*tuples(places))
+    assert sorted(ids) == list(range(40)) and max(map(cells.count, cells)) <= GROWTH
+    assert dict(tuples(tree.cells.select("cell", "size"))) == {cell: cells.count(cell) for cell in cells}
+
+
 def test_a_stopped_merge_leaves_the_index_searchable_and_an_emptied_one_fills_again(spark, workspace, monkeypatch):
     index, question = synced.SearchableIndex(workspace), small_frame(spark, [(1, "ladder")], QUESTIONS)
     assert index.search(question).isEmpty()
