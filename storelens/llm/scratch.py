@@ -1,42 +1,5 @@
-"""Intermediate tables of operators that take several steps."""
+"""The corpus operators keep their intermediate tables the way the rest of the library does."""
 
-from __future__ import annotations
+from storelens.operators.scratch import Scratch
 
-import uuid
-from typing import Self
-
-from pyspark.sql import DataFrame, SparkSession
-
-from storelens.folders import shared_folder
-
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
-
-class Scratch:
-    """A new subfolder of the shared folder, removed when the ``with`` block ends.
-
-    Its tables outlive any executor. Unlike checkpoints they are read by column and have a true size, so Spark
-    broadcasts them only when they are small. A result has to be materialized before the block ends.
-    """
-
-    def __init__(self, spark: SparkSession):
-        self._spark = spark
-        self._folder = f"{shared_folder(spark)}/scratch-{uuid.uuid4().hex}"
-
-    def __enter__(self) -> Self:
-        return self
-
-    def __exit__(self, *failure: object) -> None:
-        own_folder = self._spark._jvm.org.apache.hadoop.fs.Path(self._folder)
-        own_folder.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(own_folder, True)
-
-    def store(self, frame: DataFrame) -> DataFrame:
-        """Compute a frame now and read it back. Spark frees the shuffle files that led to it at once."""
-        path, settings = f"{self._folder}/{uuid.uuid4().hex}", self._spark.conf
-        before = settings.get(_RELEASE_SHUFFLES)
-        settings.set(_RELEASE_SHUFFLES, "true")
-        try:
-            frame.write.parquet(path)
-        finally:
-            settings.set(_RELEASE_SHUFFLES, before)
-        return self._spark.read.schema(frame.schema).parquet(path)
+__all__ = ["Scratch"]

@@ -2,6 +2,7 @@
 
 Each question becomes one SQL statement, which is run and is returned with its rows for the reader to check. Questions
 are read on the executors. Only the distinct shapes of their statements come to the driver, which runs each shape once.
+Where many shapes join the same facts to their parents, they share that join.
 """
 
 from __future__ import annotations
@@ -24,7 +25,9 @@ from storelens.functions.money import ranking_amount
 from storelens.operators.frames import concurrently, materialize, small_frame, union_all
 from storelens.operators.joins import balanced_join
 from storelens.operators.running import in_slices, with_position, with_running_max
+from storelens.operators.scratch import Scratch
 from storelens.plans.assistant.intents import answerable, interpret, is_follow_up
+from storelens.plans.assistant.joined_facts import JOINED, JoinedFacts, over_joined, shared_joins
 from storelens.plans.assistant.lexicon import with_mentions
 from storelens.plans.assistant.mentions import Mentions, Refusal
 from storelens.plans.assistant.statements import asked_columns
@@ -62,6 +65,8 @@ STANDING_DAY = date(2025, 1, 15)
 
 # One run of a shape takes about so many statements, which bounds what it broadcasts.
 _STATEMENTS_PER_RUN = 10_000
+# The driver holds the shapes of so many runs at a time, to see which joins they can share.
+_RUNS_PER_JOIN = 4096
 _RUNS_PER_PLAN, _PLANS_AT_ONCE = 4, 16
 _READING = """understood_as string, sql_text string, direction int, refusal string,
     shape string, tables array<string>, types array<string>, parameters array<string>"""
@@ -93,6 +98,13 @@ class Answers(NamedTuple):
         return rows.select(*key, "answered", "group_value", "measure", "measure_value", "sql_text")
 
 
+class _Star(NamedTuple):
+    """Where the tables lie, and the joins of them that are stored already."""
+
+    source: Source
+    joins: Sequence[JoinedFacts]
+
+
 def answer_from_data(spark: SparkSession, source: Source, questions: DataFrame, today: date | None = None) -> Answers:
     """Read each ``query_text`` on its own and run its statement. ``today`` is by default the day in UTC.
 
@@ -198,20 +210,24 @@ def _answers(spark: SparkSession, source: Source, readings: DataFrame) -> Answer
     statements = materialize(questions.where("answered").select(columns).distinct())
     by_shape = statements.groupBy("shape", "tables", "types")
     shapes = by_shape.agg(F.count("*").alias("size"), F.min("sql_text").alias("text"))
-    runs = (
-        _run(spark, source, statements, shape, part)
+    parts = (
+        (shape, part)
         for shape in shapes.toLocalIterator()
         for part in range(math.ceil(shape.size / _STATEMENTS_PER_RUN))
     )
     results = [small_frame(spark, [], _ROWS)]
-    for plans in batched(map(union_all, batched(runs, _RUNS_PER_PLAN)), _PLANS_AT_ONCE):
-        results += concurrently(spark, [partial(materialize, plan) for plan in plans])
+    for together in batched(parts, _RUNS_PER_JOIN):
+        with Scratch(spark) as scratch:
+            star = _Star(source, shared_joins(spark, source, [shape for shape, _ in together], scratch))
+            runs = (_run(spark, star, statements, shape, part) for shape, part in together)
+            for plans in batched(map(union_all, batched(runs, _RUNS_PER_PLAN)), _PLANS_AT_ONCE):
+                results += concurrently(spark, [partial(materialize, plan) for plan in plans])
     return Answers(questions.drop("shape", "types", "parameters"), union_all(results))
 
 
-def _run(spark: SparkSession, source: Source, statements: DataFrame, shape: Row, part: int) -> DataFrame:
+def _run(spark: SparkSession, star: _Star, statements: DataFrame, shape: Row, part: int) -> DataFrame:
     """The statements name tables plainly, so each is wrapped in a query that gives those names to the source's."""
-    tables = {name: read_table(spark, source, name) for name in shape.tables}
+    tables = {name: read_table(spark, star.source, name) for name in shape.tables}
     if shape.size == 1:
         query, statement = shape.text, F.md5(F.lit(shape.text))
     else:
@@ -220,6 +236,9 @@ def _run(spark: SparkSession, source: Source, statements: DataFrame, shape: Row,
         asked = statements.where((F.col("shape") == shape.shape) & in_part).select("statement", "parameters")
         tables["asked"] = materialize(asked).selectExpr("statement", *values)
         query, statement = f"WITH {shape.shape} SELECT * FROM answer", F.col("statement")
+    for joined in star.joins:
+        if joined.serves(shape.tables):
+            query, tables[JOINED] = over_joined(query, shape.tables), joined.inner_join(shape.tables)
     named = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in tables)
     rows = spark.sql(f"WITH {named} SELECT * FROM ({query})", **tables)
     return rows.select(statement.alias("statement"), "group_value", "measure", "measure_value")

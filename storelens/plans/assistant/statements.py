@@ -14,7 +14,7 @@ from datetime import date
 from itertools import count
 from typing import NamedTuple
 
-from storelens.plans.retail.model import Measure, Term, plain_words, relations_to
+from storelens.plans.retail.model import Measure, Relation, Term, plain_words, relations_to, routes_from
 
 HIGHEST_FIRST, BY_NAME, LOWEST_FIRST = -1, 0, 1
 NULL_GROUP = "(null)"
@@ -23,6 +23,7 @@ _LABELS = {"Line Item Revenue": "revenue", "Stock Level": "stock", "Inventory Re
 _TYPES = {str: "STRING", int: "BIGINT", float: "DOUBLE", date: "DATE"}
 # Up to this constant rank, Spark keeps only each task's best rows of a window.
 _EARLY_CUT = 1000
+_COSTS = Relation("order_items", "product_id", "product_costs")
 
 
 class Condition(NamedTuple):
@@ -61,6 +62,17 @@ def asked_columns(texts: Iterable[str], types: Sequence[str]) -> list[str]:
     return [f"CAST({text} AS {kind}) AS p{number}" for number, (kind, text) in enumerate(zip(types, texts))]
 
 
+def relations_among(tables: Sequence[str]) -> list[Relation]:
+    """The relation that reaches each of a statement's tables after the first, which holds the facts."""
+    routes = routes_from(tables[0]) | {_COSTS.parent: (_COSTS,)}
+    return [routes[table][-1] for table in tables[1:]]
+
+
+def from_clause(tables: Sequence[str]) -> str:
+    joins = (f"JOIN {parent} ON {child}.{key} = {parent}.{key}" for child, key, parent in relations_among(tables))
+    return "\n  ".join([f"FROM {tables[0]}", *joins])
+
+
 @dataclass
 class Request:
     """A question as it was understood. With a ``part``, the measure is given as the percentage that it makes up.
@@ -126,8 +138,8 @@ class Request:
         unpivot = f"UNPIVOT INCLUDE NULLS (measure_value FOR measure IN ({', '.join(values)}))"
         steps["answer"] = [f"SELECT * FROM {shown}", unpivot]
         shape = ", ".join("\n  ".join([f"{name} AS (", *lines]) + "\n)" for name, lines in steps.items())
-        tables = [self.measures[0].table, *(parent for _, _, parent in self._joins())]
-        return Statement(shape, tables, [_TYPES[type(value)] for value in parameters], list(map(str, parameters)))
+        types = [_TYPES[type(value)] for value in parameters]
+        return Statement(shape, self._tables(), types, list(map(str, parameters)))
 
     def _filters(self) -> list[Condition]:
         return [*self.conditions.values(), *self.periods]
@@ -138,8 +150,7 @@ class Request:
         quantities = {name: quantity for measure in self.measures for name, quantity in measure.quantities.items()}
         columns = [f"{term.sql} AS {_column(term)}" for term in terms]
         columns += [f"{q.sql if q.distinct else q.aggregate(q.sql)} AS {name}" for name, q in quantities.items()]
-        lines = [f"SELECT {', '.join(columns)}", f"FROM {self.measures[0].table}"]
-        lines += [f"JOIN {parent} ON {child}.{key} = {parent}.{key}" for child, key, parent in self._joins()]
+        lines = [f"SELECT {', '.join(columns)}", from_clause(self._tables())]
         if fixed := [c.test.format(it=c.term.sql) for c in self._filters() if not c.values]:
             lines.append(f"WHERE {' AND '.join(fixed)}")
         return [*lines, "GROUP BY ALL"]
@@ -157,10 +168,10 @@ class Request:
             values[_LABELS.get(measure.name, label)] = measure.sql.format(**totals)
         return values
 
-    def _joins(self) -> list[tuple[str, str, str]]:
-        costed = any("margin" in measure.quantities for measure in self.measures)
-        costs = [("order_items", "product_id", "product_costs")] if costed else []
-        return [*relations_to(self.measures[0].table, self.terms), *costs]
+    def _tables(self) -> list[str]:
+        facts, costed = self.measures[0].table, any("margin" in measure.quantities for measure in self.measures)
+        costs = [_COSTS.parent] if costed else []
+        return [facts, *(relation.parent for relation in relations_to(facts, self.terms)), *costs]
 
 
 def _column(term: Term) -> str:

@@ -258,6 +258,29 @@ def test_questions_of_one_shape_share_one_run(spark, tiny, monkeypatch):
         assert_same_rows(expected, _figures(found[f"top {top} brands by sales of {name} in {year}"]))
 
 
+@pytest.mark.parametrize("copies", [1, 2], ids=["unique keys", "repeated stores"])
+def test_many_shapes_share_one_join_of_the_facts(spark, tmp_path, monkeypatch, copies):
+    joining, run = [], data_questions._run
+
+    def noting(spark, source, statements, shape, part):
+        rows = run(spark, source, statements, shape, part)
+        if any("order_items.parquet" in path for path in rows.inputFiles()):
+            joining.append(shape.tables[-1])
+        return rows
+
+    monkeypatch.setattr(data_questions, "_run", noting)
+    source = write_tables(tmp_path, **ODD_TABLES | {"stores": list(ODD_TABLES["stores"]) * copies})
+    texts = [f"revenue by {group}" for group in ("brand", "channel", "tier", "store", "product")]
+    texts += ["orders by category", "margin by tier", "units by brand in 2023", "units by brand in 2024"]
+    texts += ["revenue of organic products", "percentage of sales from Gold"]
+    questions = small_frame(spark, enumerate(texts), "question_id int, query_text string")
+    found = data_questions.answer_from_data(spark, source, questions, TODAY)
+    assert joining == ["stores"] * (copies - 1)
+    rows = found.rows.collect()
+    for statement, sql in found.questions.select("statement", "sql_text").collect():
+        assert_same_rows(duck(source, sql), [row[1:] for row in rows if row.statement == statement], sql)
+
+
 def test_a_follow_up_means_the_same_as_the_question_asked_in_full(spark, odd):
     # Each turn, and the question that it amounts to; None if it has to be refused.
     talk = [
