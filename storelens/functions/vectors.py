@@ -15,6 +15,9 @@ from storelens.functions.text import tokens
 
 HASHED_WIDTH = 256
 
+# A task makes dense matrices of so many rows at a time, however large a batch it is handed.
+ROWS_AT_ONCE = 1024
+
 
 def is_usable(vector: str, width: int) -> Column:
     """Whether a vector has a direction: ``width`` values, none null and not all zero."""
@@ -43,6 +46,11 @@ def measured_embedding(text: Column | str) -> Column:
 
 
 def _hashed_vectors(token_lists: pa.Array) -> pa.Array:
+    starts = range(0, max(len(token_lists), 1), ROWS_AT_ONCE)
+    return pa.concat_arrays([_hashed_slice(token_lists.slice(start, ROWS_AT_ONCE)) for start in starts])
+
+
+def _hashed_slice(token_lists: pa.Array) -> pa.Array:
     bags = Bags.of(token_lists)
     digests = (hashlib.md5(term.encode(), usedforsecurity=False).digest() for term in bags.terms.to_pylist())
     slots = np.fromiter((digest[0] for digest in digests), np.int64)

@@ -11,11 +11,12 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from storelens.functions.vectors import Bags, to_matrix, unit_rows
+from storelens.functions.vectors import ROWS_AT_ONCE, Bags, to_matrix, unit_rows
 from storelens.operators.frames import materialize
 from storelens.operators.joins import balanced_join
 
@@ -139,24 +140,44 @@ def _match_in_parts(
 
 
 def _best(queries: pa.Table, items: pa.Table, similarity: Similarity, k: int) -> pa.Table:
-    """Each query's ``k`` best items. The items are sorted by id, so the first of equal scores is the winner."""
-    items = items.sort_by(items.column_names[0])
-    features, k = items["features"].combine_chunks(), min(k, len(items))
-    winners, scores = np.empty((len(queries), k), np.int64), np.empty((len(queries), k))
-    step = max(1, _SCORES_AT_ONCE // max(len(items), 1))
-    for start in range(0, len(queries) if k else 0, step):
-        matrix = similarity(queries["features"].slice(start, step).combine_chunks(), features)
-        contest, rows = np.rint(matrix * 10**TIE_DECIMALS), np.arange(len(matrix))
-        for place in range(k):
-            best = contest.argmax(axis=1)
-            winners[start + rows, place], scores[start + rows, place] = best, matrix[rows, best]
-            contest[rows, best] = -np.inf
+    """Each query's ``k`` best items. They are scored in slices by id, so the first of equal scores wins."""
+    items = items.combine_chunks()
+    by_id, k = pc.sort_indices(items.column(0)).to_numpy().astype(np.int64), min(k, len(items))
+    winners, scores = np.empty((len(queries), 0), np.int64), np.empty((len(queries), 0))
+    for start in range(0, len(items), ROWS_AT_ONCE):
+        rows = by_id[start : start + ROWS_AT_ONCE]
+        places, reached = _best_of(queries["features"], items["features"].take(rows).combine_chunks(), similarity, k)
+        winners, scores = np.hstack([winners, rows[places]]), np.hstack([scores, reached])
+        if scores.shape[1] > k:
+            kept, scores = _highest(scores, k)
+            winners = np.take_along_axis(winners, kept, axis=1)
     asked_by = queries.column(0).take(np.repeat(np.arange(len(queries)), k))
     hits = items.drop_columns(["features", "block"]).take(winners.ravel())
     return hits.add_column(0, queries.column_names[0], asked_by).append_column("score", pa.array(scores.ravel()))
 
 
+def _best_of(
+    queries: pa.ChunkedArray, items: pa.Array, similarity: Similarity, k: int
+) -> tuple[np.ndarray, np.ndarray]:
+    k, step = min(k, len(items)), _SCORES_AT_ONCE // len(items)
+    places, scores = np.empty((len(queries), k), np.int64), np.empty((len(queries), k))
+    for start in range(0, len(queries), step):
+        matrix = similarity(queries.slice(start, step).combine_chunks(), items)
+        places[start : start + step], scores[start : start + step] = _highest(matrix, k)
+    return places, scores
+
+
+def _highest(matrix: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The columns and values of each row's ``k`` highest scores. A tie goes to the earlier column."""
+    contest, rows = np.rint(matrix * 10**TIE_DECIMALS), np.arange(len(matrix))
+    columns = np.empty((len(matrix), k), np.int64)
+    for place in range(k):
+        columns[:, place] = contest.argmax(axis=1)
+        contest[rows, columns[:, place]] = -np.inf
+    return columns, np.take_along_axis(matrix, columns, axis=1)
+
+
 def _by_block(table: pa.Table) -> Iterator[tuple[int, pa.Table]]:
-    table = table.sort_by("block")
+    table = table.sort_by("block") if len(table["block"].unique()) > 1 else table
     for block, start, count in zip(*np.unique(table["block"].to_numpy(), return_index=True, return_counts=True)):
         yield block, table.slice(start, count)
