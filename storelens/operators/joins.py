@@ -53,8 +53,8 @@ def join_in_lanes(
     """
     _require_splittable(how, many_to_many)
     on = list(on)
-    left_lanes = hot_key_lanes(left if keys_like is None else keys_like, on)
-    right_lanes = hot_key_lanes(right, on) if many_to_many else {}
+    left_lanes = hot_key_lanes(left if keys_like is None else keys_like, on, many_to_many)
+    right_lanes = hot_key_lanes(right, on, many_to_many) if many_to_many else {}
     lanes = []
     if left_lanes:
         left, right = _split(left, right, on, left_lanes, "_left_lane")
@@ -70,10 +70,13 @@ def fits_broadcast(frame: DataFrame) -> bool:
     return estimated_bytes(frame) <= frame.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def hot_key_lanes(frame: DataFrame, key: Sequence[str]) -> dict[int, int]:
+def hot_key_lanes(frame: DataFrame, key: Sequence[str], many_to_many: bool = False) -> dict[int, int]:
     """The number of lanes by key hash, for the keys that would fill over half a shuffle partition.
 
     At most two keys per shuffle partition can be that large, which bounds what is collected.
+
+    In a small frame any sampled key looks hot. With ``many_to_many`` each lane costs a copy of many rows of the other
+    side, so a key then gets no more lanes than it has sampled rows.
     """
     partitions = shuffle_partitions(frame.sparkSession)
     counts = frame.select(_key_hash(key)).sample(fraction=_PROFILED_SHARE, seed=0).rollup("_key_hash").count()
@@ -82,7 +85,10 @@ def hot_key_lanes(frame: DataFrame, key: Sequence[str]) -> dict[int, int]:
     total = largest.pop(None, 0)
     filled = {key_hash: count * partitions / total for key_hash, count in largest.items()}
     # Lanes are an eighth of a partition each, so that a few meeting in one partition do no harm.
-    return {key_hash: math.ceil(share * 8) for key_hash, share in filled.items() if share > 0.5}
+    lanes = {key_hash: math.ceil(share * 8) for key_hash, share in filled.items() if share > 0.5}
+    if many_to_many:
+        return {key_hash: min(count, largest[key_hash]) for key_hash, count in lanes.items() if largest[key_hash] > 1}
+    return lanes
 
 
 def within_key_range(frame: DataFrame, partner: DataFrame, key: str) -> DataFrame:

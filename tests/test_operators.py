@@ -26,6 +26,13 @@ def test_a_balanced_join_equals_a_plain_one(spark, skewed, no_broadcast, how):
     assert tuples(balanced_join(skewed, names, ["key"], how)) == tuples(skewed.join(names, "key", how))
 
 
+def test_many_rows_are_not_copied_to_lanes_for_a_key_that_the_other_side_has_once(spark, skewed, no_broadcast):
+    few = spark.range(0, 100, numPartitions=1).toDF("key")
+    joined = balanced_join(skewed, few, ["key"], many_to_many=True)
+    assert "_left_lane" in physical_plan(joined) and "_right_lane" not in physical_plan(joined)
+    assert tuples(joined) == tuples(skewed.join(few, "key"))
+
+
 def test_a_balanced_join_may_split_both_sides(spark, no_broadcast):
     left, right = (
         spark.range(0, 400, numPartitions=8).selectExpr(f"id AS {name}", "if(id % 2 = 0, 0, id) AS key")
