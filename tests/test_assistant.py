@@ -9,6 +9,7 @@ import pytest
 from storelens.operators.frames import small_frame
 from storelens.plans.assistant import (
     classifiers,
+    data_questions,
     document_questions,
     evaluation,
     guidelines,
@@ -264,6 +265,25 @@ def test_the_batch_assistant_leaves_traces_that_the_trace_reports_can_read(spark
     assert spans.keys() == {"supervisor", "data_specialist", "document_specialist"} and spans["supervisor"] == 200
 
 
+def test_the_halves_of_many_questions_are_answered_from_one_join(spark, workspace, tmp_path, monkeypatch):
+    scanned, run = [], data_questions._run
+
+    def noting(*arguments):
+        rows = run(*arguments)
+        scanned.extend(rows.inputFiles())
+        return rows
+
+    monkeypatch.setattr(data_questions, "_run", noting)
+    asked = [(group, measure) for group in ("brand", "channel", "tier") for measure in ("orders", "revenue")]
+    texts = [f"Rank every {group} by {measure}, and explain the ladder rule." for group, measure in asked]
+    texts.append("Rank every product by units, and explain the ladder rule.")
+    questions = [(number, text, None, None) for number, text in enumerate(texts + ["Units by store", "Units by tier"])]
+    source = write_tables(tmp_path, **ODD_TABLES | {"eval_questions": questions})
+    responses = records(supervisor.run_agent_on_questions(spark, source, workspace))
+    assert len(responses) == len(questions) and all("SQL tool" in row["response_text"] for row in responses)
+    assert scanned and not any("order_items.parquet" in path for path in scanned)
+
+
 def test_the_supervisor_prefers_a_learned_router(spark, odd, workspace, tmp_path):
     only_direct = write_tables(tmp_path, agent_traces=[trace(1, 0, route_label="direct")])
     classifiers.learn_question_router(spark, only_direct, workspace)
