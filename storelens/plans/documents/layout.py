@@ -14,6 +14,7 @@ from storelens.functions.expressions import evaluated_once
 from storelens.functions.pdf import pdf_error
 from storelens.plans.documents.drawing import drawn_marks, page_streams
 from storelens.plans.documents.uploads import current_pdfs
+from storelens.session import task_count
 from storelens.sources.tables import Source, read_table
 
 UNREADABLE_PAGE = "a page is damaged or has an unknown filter"
@@ -21,6 +22,10 @@ UNREADABLE_PAGE = "a page is damaged or has an unknown filter"
 # A paragraph ends before a gap this much wider than usual, or with a sentence in a line this much shorter.
 _PARAGRAPH_GAP, _SHORT_LINE = 1.4, 0.85
 
+# The least and most bytes of files that one task lays out. It sorts their marks a dozen times over, so it needs far
+# more memory than the shuffled bytes by which Spark would size it.
+_TASK_BYTES = 64 * 2**10, 2 * 2**20
+
 
 def page_elements(files: DataFrame) -> DataFrame:
     """The typed elements of files, which start with a key and have ``content``, in reading order per page.
@@ -40,7 +45,9 @@ def page_elements(files: DataFrame) -> DataFrame:
     )
     drawn = drawn_marks(pages).withColumn("mark", evaluated_once(F.col("mark")))
     marks = drawn.where("error IS NOT NULL OR mark IS NOT NULL").selectExpr("* EXCEPT (mark)", "mark.*")
-    return _blocks(_lines(_in_columns(_placed(_with_cells(marks.repartition("file")))))).withColumnRenamed("file", key)
+    size = files.selectExpr("coalesce(sum(length(content)), 0)").first()[0]
+    by_file = marks.repartition(task_count(files.sparkSession, size, *_TASK_BYTES), "file")
+    return _blocks(_lines(_in_columns(_placed(_with_cells(by_file))))).withColumnRenamed("file", key)
 
 
 def parse_pdf_layout(spark: SparkSession, source: Source) -> DataFrame:

@@ -231,6 +231,19 @@ def test_a_page_five_times_as_full_takes_about_five_times_as_long(spark):
     assert seconds(3100) < 7 * few
 
 
+def test_more_files_are_laid_out_by_more_tasks_and_not_by_larger_ones(spark):
+    content = _paged_pdf(_line(50, 700, "One line.").encode())
+
+    def most_files_in_a_task(count):
+        padded = f"X'{content.hex()}' || binary(repeat(' ', int(100000 + id))) AS content"
+        elements = layout.page_elements(spark.range(count).selectExpr("id", padded))
+        tasks = [task for [task] in elements.selectExpr("spark_partition_id()").collect()]
+        assert len(tasks) == count
+        return max(map(tasks.count, tasks))
+
+    assert most_files_in_a_task(100) < 45 and most_files_in_a_task(400) < 45
+
+
 def test_sections_equal_those_of_a_plain_reader_and_every_file_is_accounted_for(spark, any_source, workspace):
     files = read_table(spark, any_source, "layout_files").collect()
     expected = [
