@@ -13,6 +13,7 @@ from storelens.operators.frames import small_frame
 from storelens.operators.growing_cells import GROWTH
 from storelens.plans.search import indexing, synced
 from storelens.sources.keyed_table import ExpiredVersionError
+from storelens.streaming.retrieval import sync_and_search_index
 from tests.odd_rows import change
 from tests.support import records, source_rows, tuples, write_tables
 
@@ -99,6 +100,18 @@ def test_cells_may_be_split_many_times_over_in_one_merge(spark, monkeypatch):
     assert dict(tuples(tree.cells.select("cell", "size"))) == {cell: cells.count(cell) for cell in cells}
 
 
+def test_a_streamed_feed_that_takes_many_splits_is_searched_in_full(spark, tmp_path, monkeypatch, no_broadcast):
+    monkeypatch.setattr(growing_cells, "WIDEST", 2)
+    draws = random.Random(2)
+    texts = [_text(draws, number % 40, 40) for number in range(800)]
+    changes = [change(f"c{number}", 1, "insert", text) for number, text in enumerate(texts)]
+    asked = [{"question_id": number, "query_text": texts[number]} for number in range(40)]
+    hits = records(sync_and_search_index(spark, write_tables(tmp_path, chunk_changes=changes, eval_questions=asked)))
+    cosines = _vectors(texts[:40]) @ _vectors(texts).T
+    assert len({(hit["question_id"], hit["chunk_id"]) for hit in hits}) == 3 * len(asked)
+    assert np.mean([hit["score"] >= np.sort(cosines[hit["question_id"]])[-3] - 1e-9 for hit in hits]) >= 0.9
+
+
 def test_a_stopped_merge_leaves_the_index_searchable_and_an_emptied_one_fills_again(spark, workspace, monkeypatch):
     index, question = synced.SearchableIndex(workspace), small_frame(spark, [(1, "ladder")], QUESTIONS)
     assert index.search(question).isEmpty()
