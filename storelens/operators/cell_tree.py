@@ -112,7 +112,8 @@ def nearest_leaves(queries: DataFrame, tree: DataFrame, levels: int, width: int)
         visits = materialize_step(visits)
         cells = tree.where(f"level = {level}").selectExpr("cell", "parent", "centre AS features", "parent AS block")
         kept = top_matches(visits, cells, vector_cosine, width)
-        descended = kept.join(visits.withColumnRenamed("block", "parent"), [key, "parent"])
+        # Each visit has a copy of its query's features, which Spark's estimate misses: they must not be broadcast.
+        descended = kept.join(visits.withColumnRenamed("block", "parent").hint("merge"), [key, "parent"])
         worst_rank = "greatest(width_needed, hit_rank) AS width_needed"
         visits = descended.selectExpr(*queries.columns, "cell AS block", worst_rank)
     return visits

@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from storelens.functions.vectors import ROWS_AT_ONCE, Bags, to_matrix, unit_rows
 from storelens.operators.frames import materialize
-from storelens.operators.joins import balanced_join
+from storelens.operators.joins import join_in_lanes
 
 Similarity = Callable[[pa.Array, pa.Array], np.ndarray]
 
@@ -33,6 +33,8 @@ _DENSE_SHARE = 0.01
 _ROW_VALUES = "size(features) + 8"
 # Up to this many wanted blocks are named to the scan of the items, which then skips the files of the others.
 _LISTED_BLOCKS = 2000
+# The numbers of parts of up to this many blocks are sent to the rows.
+_BROADCAST_BLOCKS = 100_000
 
 
 def vector_cosine(queries: pa.Array, items: pa.Array) -> np.ndarray:
@@ -123,9 +125,16 @@ def _match_in_parts(
         return frame.groupBy("block").agg(F.expr(f"ceil(sum({_ROW_VALUES}) / {part_values}) AS {name}_parts"))
 
     grid = materialize(part_counts(queries, "query").join(part_counts(items, "item"), "block"))
+    few_blocks = grid.count() <= _BROADCAST_BLOCKS
+
+    def with_grid(frame: DataFrame) -> DataFrame:
+        # Spark takes an array for one value, so left to itself it would gather the features on the driver.
+        if few_blocks:
+            return frame.join(F.broadcast(grid), "block")
+        return join_in_lanes(frame, grid.hint("shuffle_hash"), ["block"])
 
     def in_parts(frame: DataFrame, own: str, other: str) -> GroupedData:
-        placed = balanced_join(frame, grid, ["block"]).selectExpr(
+        placed = with_grid(frame).selectExpr(
             *frame.columns,
             f"pmod(xxhash64({frame.columns[0]}), {own}_parts) AS {own}_part",
             f"explode(sequence(0L, {other}_parts - 1)) AS {other}_part",
