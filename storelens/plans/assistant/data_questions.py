@@ -2,7 +2,7 @@
 
 Each question becomes one SQL statement, which is run and is returned with its rows for the reader to check. Questions
 are read on the executors. Only the distinct shapes of their statements come to the driver, which runs each shape once.
-Where many shapes join the same facts to their parents, they share that join.
+Where many shapes join the same facts to their parents, they share that join and count different ids in bitmaps.
 """
 
 from __future__ import annotations
@@ -69,7 +69,7 @@ _STATEMENTS_PER_RUN = 10_000
 _RUNS_PER_JOIN = 4096
 _RUNS_PER_PLAN, _PLANS_AT_ONCE = 4, 16
 _READING = """understood_as string, sql_text string, direction int, refusal string,
-    shape string, tables array<string>, types array<string>, parameters array<string>"""
+    shape string, bitmap_shape string, tables array<string>, types array<string>, parameters array<string>"""
 _ROWS = "statement string, group_value string, measure string, measure_value double"
 
 
@@ -206,9 +206,9 @@ def _read(turns: DataFrame, thread: Sequence[str], today: date | None, named: bo
 
 def _answers(spark: SparkSession, source: Source, readings: DataFrame) -> Answers:
     questions = materialize(readings.withColumns({"answered": F.isnotnull("sql_text"), "statement": F.md5("sql_text")}))
-    columns = ["statement", "sql_text", "shape", "tables", "types", "parameters"]
+    columns = ["statement", "sql_text", "shape", "bitmap_shape", "tables", "types", "parameters"]
     statements = materialize(questions.where("answered").select(columns).distinct())
-    by_shape = statements.groupBy("shape", "tables", "types")
+    by_shape = statements.groupBy("shape", "bitmap_shape", "tables", "types")
     shapes = by_shape.agg(F.count("*").alias("size"), F.min("sql_text").alias("text"))
     parts = (
         (shape, part)
@@ -222,7 +222,7 @@ def _answers(spark: SparkSession, source: Source, readings: DataFrame) -> Answer
             runs = (_run(spark, star, statements, shape, part) for shape, part in together)
             for plans in batched(map(union_all, batched(runs, _RUNS_PER_PLAN)), _PLANS_AT_ONCE):
                 results += concurrently(spark, [partial(materialize, plan) for plan in plans])
-    return Answers(questions.drop("shape", "types", "parameters"), union_all(results))
+    return Answers(questions.drop("shape", "bitmap_shape", "types", "parameters"), union_all(results))
 
 
 def _run(spark: SparkSession, star: _Star, statements: DataFrame, shape: Row, part: int) -> DataFrame:
@@ -238,7 +238,8 @@ def _run(spark: SparkSession, star: _Star, statements: DataFrame, shape: Row, pa
         query, statement = f"WITH {shape.shape} SELECT * FROM answer", F.col("statement")
     for joined in star.joins:
         if joined.serves(shape.tables):
-            query, tables[JOINED] = over_joined(query, shape.tables), joined.inner_join(shape.tables)
+            query = over_joined(query.replace(shape.shape, shape.bitmap_shape), shape.tables)
+            tables[JOINED] = joined.inner_join(shape.tables)
     named = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in tables)
     rows = spark.sql(f"WITH {named} SELECT * FROM ({query})", **tables)
     return rows.select(statement.alias("statement"), "group_value", "measure", "measure_value")

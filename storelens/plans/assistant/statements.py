@@ -14,7 +14,7 @@ from datetime import date
 from itertools import count
 from typing import NamedTuple
 
-from storelens.plans.retail.model import Measure, Relation, Term, plain_words, relations_to, routes_from
+from storelens.plans.retail.model import Measure, Quantity, Relation, Term, plain_words, relations_to, routes_from
 
 HIGHEST_FIRST, BY_NAME, LOWEST_FIRST = -1, 0, 1
 NULL_GROUP = "(null)"
@@ -43,9 +43,13 @@ class Condition(NamedTuple):
 
 
 class Statement(NamedTuple):
-    """``shape`` defines ``answer`` from the ``tables`` and from ``asked``, whose columns p0, p1... have the types."""
+    """``shape`` defines ``answer`` from the ``tables`` and from ``asked``, whose columns p0, p1... have the types.
+
+    Where no parent has a key twice, ``bitmap_shape`` gives the same answer, and counts different ids with less work.
+    """
 
     shape: str
+    bitmap_shape: str
     tables: list[str]
     types: list[str]
     parameters: list[str]
@@ -117,9 +121,14 @@ class Request:
         varying = [condition for condition in self._filters() if condition.values]
         parameters = [value for condition in [*varying, *self.part.values()] for value in condition.values]
         parameters += [] if self.limit is None else [self.limit]
-        names, keys = (f"p{number}" for number in count()), ["statement"] if parameters else []
+        keys, types = ["statement"] if parameters else [], [_TYPES[type(value)] for value in parameters]
+        shapes = (self._shape(varying, keys, bitmaps) for bitmaps in (False, self._counts_add_up(varying)))
+        return Statement(*shapes, self._tables(), types, list(map(str, parameters)))
+
+    def _shape(self, varying: Sequence[Condition], keys: list[str], bitmaps: bool) -> str:
+        names = (f"p{number}" for number in count())
         joined_on, in_part = (_all_of(conditions, names) for conditions in (varying, self.part.values()))
-        groups, values = [_column(term) for term in self.all_groups], self._values(in_part)
+        groups, values = [_column(term) for term in self.all_groups], self._values(in_part, bitmaps)
 
         label = " || '|' || ".join(f"coalesce(CAST({group} AS STRING), '{NULL_GROUP}')" for group in groups) or "''"
         columns = [*keys, f"{label} AS group_value"]
@@ -128,7 +137,7 @@ class Request:
         source = f"asked {'' if groups else 'LEFT '}JOIN facts ON {joined_on}" if keys else "facts"
         totals = [f"SELECT {'/*+ BROADCAST(asked) */ ' * len(keys)}{', '.join(columns)}", f"FROM {source}"]
         totals += [f"GROUP BY {', '.join(keys + groups)}"] if keys + groups else []
-        steps, shown = {"facts": self._facts([*varying, *self.part.values()]), "totals": totals}, "totals"
+        steps, shown = {"facts": self._facts([*varying, *self.part.values()], bitmaps), "totals": totals}, "totals"
         if self.limit is not None:
             by_value = f"round({next(iter(values))}, 6) * {self.direction} NULLS LAST, " if self.direction else ""
             place = f"row_number() OVER (PARTITION BY statement ORDER BY {by_value}group_value) AS place"
@@ -137,25 +146,33 @@ class Request:
             shown = f"(SELECT ranked.* FROM ranked JOIN asked USING (statement) WHERE {cut})"
         unpivot = f"UNPIVOT INCLUDE NULLS (measure_value FOR measure IN ({', '.join(values)}))"
         steps["answer"] = [f"SELECT * FROM {shown}", unpivot]
-        shape = ", ".join("\n  ".join([f"{name} AS (", *lines]) + "\n)" for name, lines in steps.items())
-        types = [_TYPES[type(value)] for value in parameters]
-        return Statement(shape, self._tables(), types, list(map(str, parameters)))
+        return ", ".join("\n  ".join([f"{name} AS (", *lines]) + "\n)" for name, lines in steps.items())
 
     def _filters(self) -> list[Condition]:
         return [*self.conditions.values(), *self.periods]
 
-    def _facts(self, compared: Sequence[Condition]) -> list[str]:
-        """The quantities by each group and compared term. What is counted distinctly is one more of those."""
+    def _quantities(self) -> dict[str, Quantity]:
+        return {name: quantity for measure in self.measures for name, quantity in measure.quantities.items()}
+
+    def _counts_add_up(self, compared: Sequence[Condition]) -> bool:
+        """Whether no counted id can have two values of a compared term within a group, as an order has one date."""
+        routes = routes_from(self.measures[0].table)
+        tables = {condition.term.table for condition in compared if condition.term not in self.all_groups}
+        reached_by = [[f"{child}.{key}" for child, key, _ in routes.get(table, ())] for table in tables]
+        counted = [quantity.sql for quantity in self._quantities().values() if quantity.distinct]
+        return not self.part and all(key in keys for key in counted for keys in reached_by)
+
+    def _facts(self, compared: Sequence[Condition], bitmaps: bool) -> list[str]:
+        """The quantities by each group and compared term."""
         terms = dict.fromkeys([*self.all_groups, *(condition.term for condition in compared)])
-        quantities = {name: quantity for measure in self.measures for name, quantity in measure.quantities.items()}
         columns = [f"{term.sql} AS {_column(term)}" for term in terms]
-        columns += [f"{q.sql if q.distinct else q.aggregate(q.sql)} AS {name}" for name, q in quantities.items()]
+        columns += [_subtotal(name, quantity, bitmaps) for name, quantity in self._quantities().items()]
         lines = [f"SELECT {', '.join(columns)}", from_clause(self._tables())]
         if fixed := [c.test.format(it=c.term.sql) for c in self._filters() if not c.values]:
             lines.append(f"WHERE {' AND '.join(fixed)}")
         return [*lines, "GROUP BY ALL"]
 
-    def _values(self, in_part: str) -> dict[str, str]:
+    def _values(self, in_part: str, bitmaps: bool) -> dict[str, str]:
         if self.part:
             [whole] = self.measures[0].quantities
             part = f"coalesce(sum(CASE WHEN {in_part} THEN {whole} END), 0)"
@@ -164,7 +181,7 @@ class Request:
         for measure in self.measures:
             name = plain_words(measure.name).replace(" ", "_")
             label = "average" if name.startswith("mean_") and "average" not in values else name
-            totals = {name: quantity.aggregate(f"facts.{name}") for name, quantity in measure.quantities.items()}
+            totals = {name: _total(name, quantity, bitmaps) for name, quantity in measure.quantities.items()}
             values[_LABELS.get(measure.name, label)] = measure.sql.format(**totals)
         return values
 
@@ -174,6 +191,20 @@ class Request:
         return [facts, *(relation.parent for relation in relations_to(facts, self.terms)), *costs]
 
 
+def _subtotal(name: str, quantity: Quantity, bitmaps: bool) -> str:
+    """An id that is counted distinctly is one more group. With ``bitmaps``, 64 ids share a row and have a bit each."""
+    if not quantity.distinct:
+        return f"{quantity.aggregate(quantity.sql)} AS {name}"
+    if not bitmaps:
+        return f"{quantity.sql} AS {name}"
+    bits = f"bit_or(shiftleft(1L, int({quantity.sql} & 63)))"
+    return f"shiftright({quantity.sql}, 6) AS {name}_word, bit_count({bits}) AS {name}"
+
+
+def _total(name: str, quantity: Quantity, bitmaps: bool) -> str:
+    return f"coalesce(sum(facts.{name}), 0)" if bitmaps and quantity.distinct else quantity.aggregate(f"facts.{name}")
+
+
 def _column(term: Term) -> str:
     return term.name.replace(" ", "_")
 

@@ -12,7 +12,8 @@ from pyspark.sql.types import StructType
 
 from storelens.folders import newest_versions
 from storelens.functions.text import folded, subject_tokens
-from storelens.operators.frames import materialize
+from storelens.operators.frames import concurrently, materialize
+from storelens.operators.joins import balanced_join
 from storelens.plans.assistant.classifiers import ROUTER, route_requests
 from storelens.plans.assistant.data_questions import answer_from_data
 from storelens.plans.assistant.document_questions import answer_from_documents
@@ -45,9 +46,13 @@ def respond(workspace: Workspace, source: Source, questions: DataFrame) -> DataF
     """
     advised = F.expr("predicted_route = 'direct'" if "predicted_route" in questions.columns else "false")
     asked = materialize(questions.select("question_id", "query_text", "query_vector", advised.alias("advised")))
-    figures = materialize(_ask_for_figures(workspace, source, asked.where("NOT advised")))
+    # Reading the questions keeps few cores busy, so the index is brought up to date meanwhile.
+    preparations = [
+        lambda: materialize(_ask_for_figures(workspace, source, asked.where("NOT advised"))),
+        lambda: current_index(workspace.spark, source, workspace),
+    ]
+    figures, index = concurrently(workspace.spark, preparations)
     handed_on = asked.join(figures, "question_id").where("rest IS NOT NULL").withColumn("query_text", F.col("rest"))
-    index = current_index(workspace.spark, source, workspace)
     quotes = answer_from_documents(handed_on, index, read_table(workspace.spark, source, "chunk_changes")).selectExpr(
         "question_id", "chunk_ids", "answer_text AS quotes", "answered AS quoted"
     )
@@ -125,7 +130,12 @@ def _ask_for_figures(workspace: Workspace, source: Source, questions: DataFrame)
     question = "OVER (PARTITION BY question_id)"
     split = f"NOT bool_or(answered AND part = 0) {question} AND bool_or(answered) {question}"
     chosen = answers.questions.withColumn("split", F.expr(split)).where("split = (part > 0)")
-    rows = answers._replace(questions=chosen.where("answered")).in_full("question_id", "part")
+    # A statement's text is far longer than a row of its answer, so it is added only once the rows are ranked.
+    answered = chosen.where("answered")
+    brief = answered.select("question_id", "part", "understood_as", "statement", "direction", "answered")
+    ranked = answers._replace(questions=brief).in_full("question_id", "part")
+    texts = answered.select("statement", "sql_text", "tables").distinct()
+    rows = balanced_join(ranked, texts, ["statement"], keys_like=answers.rows)
     shown = "question_id part understood_as sql_text tables place group_value measure measure_value".split()
     stored = workspace.replace(FIGURES, rows.select(shown), "Every row of the data specialist's answers.")
 

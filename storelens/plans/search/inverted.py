@@ -17,6 +17,7 @@ from collections.abc import Iterator, Sequence
 from posixpath import basename
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -43,8 +44,8 @@ _MOST_SHELVES = 4096
 # In a search for keywords, having a word counts this many times as much as having nothing but that word.
 _PRESENCE = 4
 _SEGMENTS = "name string, shelves int, texts bigint, chunks bigint"
-_POSTINGS = """token string, block bigint, top double, holders bigint,
-    entries array<struct<chunk_id: string, weight: double>>, shelf int"""
+_ENTRIES = "entries array<struct<chunk_id: string, weight: double>>"
+_POSTINGS = f"token string, block bigint, top double, holders bigint, {_ENTRIES}, shelf int"
 
 
 class Segment(NamedTuple):
@@ -168,14 +169,33 @@ def search_inverted_index(
 def _postings(signed: DataFrame, absorbed: Sequence[DataFrame], shelves: int) -> DataFrame:
     """A segment's rows. A block has a bounded number of chunks, so no token makes a large group."""
     place = ["shelf", "token", "block"]
-    terms = _unit_terms(signed.select("block", "chunk_id", "sign", tokens("chunk_to_embed").alias("tokens")))
-    fresh = terms.selectExpr("token", "block", "chunk_id", "sign * weight AS weight")
-    entries = union_all([fresh, *(segment.selectExpr("token", "block", "inline(entries)") for segment in absorbed)])
-    entries = entries.withColumn("shelf", _shelf(shelves)).repartitionByRange(*place)
+    texts = signed.select("block", "chunk_id", "sign", tokens("chunk_to_embed").alias("tokens"))
+    # Stored, since finding the ranges would otherwise tokenize every text a second time.
+    fresh = materialize(texts.mapInArrow(_invert, f"token string, block bigint, {_ENTRIES}"))
+    lists = union_all([fresh, *(segment.select(fresh.columns) for segment in absorbed)])
+    lists = lists.withColumn("shelf", _shelf(shelves)).repartitionByRange(*place)
     if absorbed:
+        entries = lists.selectExpr(*place, "inline(entries)")
         entries = entries.groupBy(*place, "chunk_id").agg(F.sum("weight").alias("weight")).where("weight <> 0")
-    summary = "max(weight) top", "sum(bigint(sign(weight))) holders", "collect_list(struct(chunk_id, weight)) entries"
-    return entries.groupBy(place).agg(*map(F.expr, summary)).sortWithinPartitions(*place)
+        lists = entries.selectExpr(*place, "array(struct(chunk_id, weight)) AS entries")
+    merged = lists.groupBy(place).agg(F.expr("flatten(collect_list(entries)) AS entries"))
+    holders = "aggregate(entries.weight, 0L, (held, weight) -> held + bigint(sign(weight))) AS holders"
+    return merged.selectExpr(*place, "array_max(entries.weight) AS top", holders, "entries").sortWithinPartitions(place)
+
+
+def _invert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each batch's ``entries`` by token and block. A block's chunks lie together, so few lists leave a task."""
+    for batch in batches:
+        batch = batch.sort_by("block")
+        bags = Bags.of(batch["tokens"]).unit()
+        if not len(bags.row):
+            continue
+        blocks, weights = batch["block"].to_numpy()[bags.row], batch["sign"].to_numpy()[bags.row] * bags.weight
+        starts = np.flatnonzero(np.r_[True, (bags.term[1:] != bags.term[:-1]) | (blocks[1:] != blocks[:-1])])
+        entries = pa.StructArray.from_arrays([batch["chunk_id"].take(bags.row), weights], ["chunk_id", "weight"])
+        lists = pa.ListArray.from_arrays(np.r_[starts, len(entries)], entries)
+        columns = [bags.terms.take(bags.term[starts]), blocks[starts], lists]
+        yield pa.record_batch(columns, ["token", "block", "entries"])
 
 
 def _best(terms: DataFrame, postings: DataFrame, chunks: DataFrame, k: int) -> DataFrame:

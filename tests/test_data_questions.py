@@ -14,7 +14,7 @@ from storelens.plans.retail import profiles, sales, stock
 from storelens.sources.schemas import RETAIL_TABLES
 from storelens.sources.tables import read_table
 from tests.odd_rows import ODD_TABLES
-from tests.support import assert_matches_sql, assert_same_rows, duck, records, write_tables
+from tests.support import assert_matches_sql, assert_same_rows, duck, physical_plan, records, write_tables
 
 REVENUE = "i.unit_price * quantity * (1 - discount_pct)"
 WITH_ORDERS, WITH_PRODUCTS = "JOIN retail_orders USING (order_id)", "JOIN products USING (product_id)"
@@ -351,3 +351,32 @@ def test_any_jumble_of_known_phrases_is_answered_or_refused(spark, odd):
     read = records(data_questions.answer_from_data(spark, odd, questions).questions)
     assert len(read) == len(texts) and {row["answered"] for row in read} == {True, False}
     assert all(row["answered"] == (row["refusal"] is None) for row in read)
+
+
+def test_orders_are_counted_exactly_in_bitmaps_where_their_counts_add_up(spark, tmp_path, monkeypatch):
+    plans, run = {}, data_questions._run
+
+    def noting(spark, source, statements, shape, part):
+        rows = run(spark, source, statements, shape, part)
+        plans[shape.text] = physical_plan(rows)
+        return rows
+
+    monkeypatch.setattr(data_questions, "_run", noting)
+    draws, ids = random.Random(0), [*range(-70, 140), 2**32, 2**32 + 63, 2**63 - 1, -(2**63)]
+    days, channels = [date(2024, 1, 5), date(2024, 3, 9), date(2023, 7, 1), None], ["online", "in-store", None]
+    orders = [{"order_id": key, "order_date": draws.choice(days), "channel": draws.choice(channels)} for key in ids]
+    categories = ["Nails", "Skincare", "Skincare", "Fragrance", None]
+    products = [{"product_id": key, "category": category, "brand": "B"} for key, category in enumerate(categories)]
+    lines = [(number, draws.choice([*ids, None]), draws.randrange(6), 2, 1.0, 0.0) for number in range(900)]
+    source = write_tables(tmp_path, **ODD_TABLES | dict(retail_orders=orders, products=products, order_items=lines))
+    adding_up = ["basket size by channel", "orders by category", "basket size by product", "top 2 categories by orders"]
+    adding_up += ["orders by brand in 2023", "orders by brand in 2024", "orders of organic products in 2019"]
+    # An order may have lines of both other categories.
+    overlapping = "orders by channel, except Nails"
+    questions = small_frame(spark, enumerate([*adding_up, overlapping]), "question_id int, query_text string")
+    found = data_questions.answer_from_data(spark, source, questions, TODAY)
+    rows = found.rows.collect()
+    for text, statement, sql in found.questions.select("query_text", "statement", "sql_text").collect():
+        expected = duck(source, f"CREATE MACRO try_divide(a, b) AS a / nullif(b, 0); {sql}")
+        assert_same_rows(expected, [row[1:] for row in rows if row.statement == statement], sql)
+        assert ("count(distinct" in plans.get(sql, "")) == (text == overlapping), text
